@@ -1,0 +1,123 @@
+"""Variations on the standard model: other orders of its effects, effects of time, and clusters."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcast.functions.catalog import release_year
+from starcast.functions.dates import in_calendar, utc_date
+from starcast.functions.ratings import genre_key, pair_fold
+from starcast.models.additive import SHRUNK, AdditiveModel, Effect, Lambdas, fit_effects, fit_standard_model
+from starcast.operators.clustering import Clusters, genre_clusters, movie_clusters, user_clusters
+from starcast.operators.enrich import with_genre_key
+from starcast.operators.joins import Lookup, lookup
+from starcast.operators.reshape import stack, tabulate
+from starcast.operators.sizing import use_all_cores
+from starcast.operators.splits import Split
+from starcast.session import run_together
+from starcast.sources.scratch import materialize
+
+_NO_CLUSTER = -1
+# No difference of two four-digit years is this large.
+_UNKNOWN_AGE = 10_000
+
+
+def compare_variants(split: Split, movies: DataFrame, variants: Sequence[Sequence[Effect]]) -> DataFrame:
+    """Fit each ordered list of effects; give its `variant_name`, `train_rmse` and `test_rmse`.
+
+    A list that is the beginning of another needs no fit of its own.
+    """
+    keyed = split.with_rows(materialize(with_genre_key(use_all_cores(split.rows), movies)))
+    served: dict[tuple[Effect, ...], list[Sequence[Effect]]] = {}
+    for variant in sorted(map(tuple, variants), key=len, reverse=True):
+        longer = next((other for other in served if other[: len(variant)] == variant), variant)
+        served.setdefault(longer, []).append(variant)
+
+    def measure(effects: tuple[Effect, ...]) -> DataFrame:
+        stages = {",".join(effect.name for effect in variant): variant[-1].name for variant in served[effects]}
+        return _staged_errors(fit_effects(keyed.train, effects), keyed, stages)
+
+    return stack(run_together(movies.sparkSession, measure, served)).withColumnRenamed("stage", "variant_name")
+
+
+def time_effect_gains(
+    ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = SHRUNK, shrinkage: float = 5.0, folds: int = 5
+) -> DataFrame:
+    """Errors of the standard model, then with the movie's `age` when rated, then the calendar `month`.
+
+    One of `folds` folds is held out.
+    """
+    day = utc_date()
+    keys = {
+        "dataset": F.when(pair_fold(folds) == 0, "test").otherwise("train"),
+        "genre_key": genre_key(),
+        "years_since_release": F.coalesce(F.year(day) - F.col("released"), F.lit(_UNKNOWN_AGE)),
+        "rating_month": F.trunc(day, "month"),
+    }
+    catalog = movies.select("movie_id", "genres", release_year().alias("released"))
+    rows = lookup(use_all_cores(ratings.filter(in_calendar())), "movie_id", catalog).withColumns(keys)
+    split = Split(materialize(rows.select("user_id", "movie_id", "rating", *keys)), "train", "test")
+    effects = [Effect("age", ("years_since_release",), shrinkage), Effect("month", ("rating_month",), shrinkage)]
+    model = fit_standard_model(split.train, movies, lambdas).extend(split.train, effects)
+    return _staged_errors(model, split, {name: name for name in ("gf", "age", "month")})
+
+
+def cluster_effect_gains(split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """Size and errors of a model with effects per pair of clusters, beside those with and without `gf`.
+
+    Users, movies and genre strings are clustered on the training rows. Two small tables, of user
+    cluster by genre cluster and of user cluster by movie cluster, then take the place of `gf`.
+    """
+    spark, train = movies.sparkSession, materialize(split.train)
+    tasks = [
+        lambda: fit_standard_model(train, movies, lambdas),
+        lambda: _assignment(user_clusters(train, movies), "user_id", "user_cluster"),
+        lambda: _assignment(movie_clusters(train, movies), "movie_id", "movie_cluster"),
+        lambda: _assignment(genre_clusters(movies), "genres", "genre_cluster"),
+    ]
+    standard, of_user, of_movie, of_genres = run_together(spark, lambda task: task(), tasks)
+    catalog = materialize(lookup(movies.select("movie_id", "genres"), "genres", of_genres))
+    rows = Lookup(split.rows, "user_id")(lookup(split.rows, "movie_id", catalog, of_movie), of_user)
+    rows = rows.fillna(_NO_CLUSTER, ["user_cluster", "movie_cluster", "genre_cluster"])
+    keyed = split.with_rows(materialize(rows.withColumn("genre_key", genre_key()).drop("genres", "rated_at")))
+
+    effects = [
+        Effect("cluster_gf", ("user_cluster", "genre_cluster"), lambdas.guk),
+        Effect("cluster_mf", ("user_cluster", "movie_cluster"), lambdas.guk),
+    ]
+    clustered = standard.up_to("uf").extend(keyed.train, effects)
+    reports = [(standard, ["uf", "gf"]), (clustered, ["cluster_gf", "cluster_mf"])]
+    return stack([_sizes_and_errors(model, keyed, stages) for model, stages in reports])
+
+
+def _assignment(clusters: Clusters, key: str, name: str) -> DataFrame:
+    return materialize(clusters.members.select(key, F.col("cluster_id").alias(name)))
+
+
+def _sizes_and_errors(model: AdditiveModel, split: Split, stages: Sequence[str]) -> DataFrame:
+    sizes = {effect.name: model.tables[effect.name].count() for effect in model.effects}
+    terms = {stage: [effect.name for effect in model.up_to(stage).effects] for stage in stages}
+    figures = [
+        {
+            "model": "+".join(["br", *terms[stage]]),
+            "n_coefficients": F.lit(1 + sum(sizes[name] for name in terms[stage])).cast("long"),
+            **_errors(model.up_to(stage), split),
+        }
+        for stage in stages
+    ]
+    return tabulate(model.forecast(split.rows), figures)
+
+
+def _staged_errors(model: AdditiveModel, split: Split, stages: Mapping[str, str]) -> DataFrame:
+    """Both sets' errors with the terms up to each given one, from one scoring of the rows."""
+    figures = [{"stage": label, **_errors(model.up_to(last), split)} for label, last in stages.items()]
+    return tabulate(model.forecast(split.rows), figures)
+
+
+def _errors(model: AdditiveModel, split: Split) -> dict[str, Column]:
+    error = F.col("rating") - model.forecast_column()
+    sides = {"train_rmse": ~split.held_out, "test_rmse": split.held_out}
+    return {name: F.sqrt(F.avg(F.when(member, error * error))) for name, member in sides.items()}

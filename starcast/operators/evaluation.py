@@ -1,0 +1,201 @@
+"""How well the standard model does on a split, and whether that would hold on other splits."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starcast.functions.dates import in_calendar, utc_date
+from starcast.functions.metrics import TARGET_RMSE
+from starcast.functions.ratings import genre_key, hashed_uniform, pair_fold
+from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas, add_up, rating_totals
+from starcast.operators.joins import Lookup, lookup
+from starcast.operators.reshape import stack, tabulate
+from starcast.operators.splits import HOLDOUT_FRACTION, Split, holdout_split
+from starcast.operators.trials import STAGES, TEST, TRAIN, Trial, split_cells, sum_cells, trial_cells
+from starcast.session import run_together
+from starcast.sources.scratch import materialize
+
+_BOOTSTRAP_GROUPS = 4_096
+_LARGEST_BOOTSTRAP_WEIGHT = 12
+
+
+def final_errors(split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """Fit on the split's training rows; give `n` and `rmse` of each `dataset` that has rows."""
+    return errors_by_stage(split, movies, lambdas, stages=["gf"]).drop("stage")
+
+
+def errors_by_stage(
+    split: Split, movies: DataFrame, lambdas: Lambdas = UNSHRUNK, stages: Sequence[str] = STAGES
+) -> DataFrame:
+    """`n` and `rmse` of each `dataset` that has rows, forecasting with the terms up to each `stage`."""
+    cells, trial = split_cells(split, movies)
+    figures = [
+        {"stage": stage, "dataset": dataset, "n": trial.n(side), "rmse": trial.rmse(side, lambdas, stage)}
+        for stage in stages
+        for side, dataset in ((TRAIN, split.train_name), (TEST, split.test_name))
+    ]
+    return tabulate(cells, figures).filter(F.col("n") > 0)
+
+
+def overfit_gaps(split: Split, movies: DataFrame, lambdas: Lambdas = UNSHRUNK) -> DataFrame:
+    """Training and test error side by side. A stage that widens the `gap` is fitting noise."""
+    cells, trial = split_cells(split, movies)
+    figures = [
+        {
+            "stage": stage,
+            "train_rmse": trial.rmse(TRAIN, lambdas, stage),
+            "test_rmse": trial.rmse(TEST, lambdas, stage),
+        }
+        for stage in STAGES
+    ]
+    return tabulate(cells, figures).withColumn("gap", F.col("test_rmse") - F.col("train_rmse"))
+
+
+def judge_against_target(
+    split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK, target: float = TARGET_RMSE
+) -> DataFrame:
+    """The held-out error, the band of twice that, its ratio to the mean rating, and the verdict."""
+    cells, trial = split_cells(split, movies)
+    error = trial.rmse(TEST, lambdas)
+    figures = {
+        "rmse": error,
+        "error_band": 2 * error,
+        "cv": error / trial.mean_rating(TEST),
+        "target": target,
+        "meets_target": error < target,
+    }
+    return tabulate(cells, [figures]).filter(F.col("rmse").isNotNull())
+
+
+def cross_validate(ratings: DataFrame, movies: DataFrame, folds: int = 5, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """Hold out each fold in turn. All the fits share their scans and shuffles."""
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
+    trials = [Trial(F.col("fold") == fold, label=fold) for fold in range(folds)]
+    cells = trial_cells(ratings.withColumn("fold", pair_fold(folds)), movies, trials)
+    figures = [
+        {
+            "fold": trial.label,
+            "n_train": trial.n(TRAIN),
+            "n_test": trial.n(TEST),
+            "train_rmse": trial.rmse(TRAIN, lambdas),
+            "test_rmse": trial.rmse(TEST, lambdas),
+        }
+        for trial in trials
+    ]
+    return tabulate(cells, figures).filter((F.col("n_train") > 0) & (F.col("n_test") > 0))
+
+
+def seed_stability(
+    ratings: DataFrame,
+    movies: DataFrame,
+    seeds: Sequence[int],
+    fraction: float = HOLDOUT_FRACTION,
+    lambdas: Lambdas = SHRUNK,
+    target: float = TARGET_RMSE,
+) -> DataFrame:
+    """Repeat the holdout and the fit for each seed, to see how much of the error is luck."""
+
+    def measure(seed: int) -> DataFrame:
+        cells, trial = split_cells(holdout_split(ratings, fraction, seed), movies)
+        figures = {"n_train": trial.n(TRAIN), "n_validation": trial.n(TEST), "rmse": trial.rmse(TEST, lambdas)}
+        return tabulate(cells, [{"seed": seed, **figures}])
+
+    return stack(run_together(ratings.sparkSession, measure, seeds)).withColumn("meets_target", F.col("rmse") < target)
+
+
+def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """Forecast each UTC year's ratings with a model that was fitted on all earlier years.
+
+    Movie means build up from yearly sums. Personal effects matter only for the users who rate in
+    a year, so a rating is repeated for its own user's later years and not for every year.
+    """
+    year, test_year = F.col("year"), F.col("test_year")
+    dated = ratings.filter(in_calendar()).select("user_id", "movie_id", "rating", F.year(utc_date()).alias("year"))
+    movie_years = materialize(rating_totals(dated, "movie_id", "year"))
+
+    # The calendar has 8,030 years, which bounds these windows, the broadcast and the lists of years.
+    def earlier(name: str, *keys: str) -> Column:
+        return F.sum(name).over(Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1))
+
+    history = add_up(movie_years, ["year"]).select(
+        year.alias("test_year"), earlier("n").alias("n_train"), (earlier("total") / earlier("n")).alias("mean")
+    )
+    history = F.broadcast(materialize(history.filter(F.col("n_train") > 0)))
+    movie_mean = earlier("total", "movie_id") / earlier("n", "movie_id")
+    movie_history = movie_years.select("movie_id", year.alias("test_year"), movie_mean.alias("movie_mean"))
+    user_years = materialize(dated.groupBy("user_id").agg(F.collect_set("year").alias("years")))
+
+    rows = Lookup(dated, "user_id")(lookup(dated, "movie_id", movies.select("movie_id", "genres")), user_years)
+    rows = rows.withColumn("test_year", F.explode("years")).filter(test_year >= year).join(history, "test_year")
+    trial = Trial(year == test_year)
+    rows = lookup(rows, ["movie_id", "test_year"], movie_history).withColumns(
+        {
+            "genre_key": genre_key(),
+            trial.name("br"): F.col("mean"),
+            trial.name("level"): F.coalesce("movie_mean", "mean"),
+        }
+    )
+    errors = (
+        sum_cells(rows, [trial], by=["test_year"])
+        .groupBy("test_year")
+        .agg(
+            trial.n(TEST).alias("n_test"),
+            trial.rmse(TEST, lambdas).alias("rmse"),
+            trial.rmse(TEST, lambdas, "br").alias("baseline_rmse"),
+        )
+    )
+    return errors.join(history, "test_year").select("test_year", "n_train", "n_test", "rmse", "baseline_rmse")
+
+
+def bootstrap_interval(
+    split: Split,
+    movies: DataFrame,
+    lambdas: Lambdas = SHRUNK,
+    confidence: float = 0.95,
+    replicates: int = 2_000,
+    seed: int = 1,
+) -> DataFrame:
+    """A confidence interval for the held-out error, resampling whole users and not refitting.
+
+    This is the bucketed Poisson bootstrap (Chamandy et al. 2012, Estimating Uncertainty for
+    Massive Data Streams). Users are summed into random groups, whose totals vary just as the
+    users' do, so the cost of the replicates does not grow with the data.
+    """
+    cells, trial = split_cells(split, movies)
+    n, total = F.col("n"), F.col("total")
+    users = (
+        cells.groupBy("user_id")
+        .agg(trial.n(TEST).alias("n"), F.sum(trial.squared_error(TEST, lambdas)).alias("total"))
+        .filter(n > 0)
+    )
+    group = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(_BOOTSTRAP_GROUPS)).alias("group")
+    groups = users.groupBy(group).agg(F.count("*").alias("users"), F.sum(n).alias("n"), F.sum(total).alias("total"))
+
+    observed = F.col("replicate") == 0
+    resampled = (
+        groups.repartition(groups.sparkSession.sparkContext.defaultParallelism, "group")
+        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        .withColumn("chance", hashed_uniform(F.lit(seed), "group", "replicate"))
+        .withColumn("weight", F.when(observed, 1).otherwise(_poisson(F.col("chance"))))
+    )
+    error = F.sqrt(F.try_divide(F.sum(F.col("weight") * total), F.sum(F.col("weight") * n)))
+    errors = resampled.groupBy("replicate").agg(F.sum("users").alias("users"), error.alias("rmse"))
+    tail = (1 - confidence) / 2
+    return errors.agg(
+        F.coalesce(F.max("users"), F.lit(0)).alias("n_users"),
+        F.max(F.when(observed, F.col("rmse"))).alias("rmse"),
+        F.percentile(F.when(~observed, F.col("rmse")), tail).alias("rmse_low"),
+        F.percentile(F.when(~observed, F.col("rmse")), 1 - tail).alias("rmse_high"),
+    )
+
+
+def _poisson(uniform: Column) -> Column:
+    """A Poisson count with mean 1, by inverting its distribution function."""
+    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(_LARGEST_BOOTSTRAP_WEIGHT))
+    return sum((uniform >= step).cast("int") for step in steps)

@@ -1,0 +1,80 @@
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcast.operators.sizing import fits_broadcast, shuffle_partitions
+
+MAX_HOT_KEYS = 1_000
+_PROBE_FRACTION = 0.01
+_SALTS_PER_PARTITION = 4
+_SALT = "_salt"
+
+
+class Lookup:
+    """Attaches tables with one row per key to rows whose keys are distributed like `probe`'s.
+
+    A table whose size is within `spark.sql.autoBroadcastJoinThreshold` is broadcast. Beyond that
+    the join shuffles, and the rows of hot keys are salted over all partitions, each of which gets
+    a copy of those keys' table rows. Hot keys are measured once, when first needed, so a loop
+    should keep its Lookup.
+    """
+
+    def __init__(self, probe: DataFrame, keys: str | Sequence[str]):
+        self._probe = probe
+        self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._hot: list[int] | None = None
+
+    def __call__(self, rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
+        """Join each table to `rows`. `how` is left, inner, left_semi or left_anti."""
+        large = []
+        for table in tables:
+            if fits_broadcast(table):
+                rows = rows.join(F.broadcast(table), self._keys, how)
+            else:
+                large.append(table)
+        if large and not fits_broadcast(self._probe) and self._hot_hashes():
+            return self._join_salted(rows, large, how)
+        for table in large:
+            rows = rows.join(table, self._keys, how)
+        return rows
+
+    def _join_salted(self, rows: DataFrame, tables: list[DataFrame], how: str) -> DataFrame:
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        is_hot = self._key_hash().isin(self._hot_hashes())
+        # The input partition is the same on a retry and, unlike a hash of the row, it also tells
+        # apart copies of one row.
+        salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        for table in tables:
+            salted = salted.join(table.withColumn(_SALT, every_salt), [*self._keys, _SALT], how)
+        return salted.drop(_SALT)
+
+    def _hot_hashes(self) -> list[int]:
+        """Keys that would fill half a partition. The sample steers placement only, never results."""
+        if self._hot is None:
+            sample = self._probe.select(self._key_hash().alias("key")).sample(_PROBE_FRACTION, seed=0)
+            largest = sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+            counts = dict(largest)
+            half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(self._probe.sparkSession))
+            self._hot = [key for key, count in counts.items() if count > half_partition]
+        return self._hot
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self._probe.schema[key].dataType) for key in self._keys))
+
+
+def lookup(rows: DataFrame, keys: str | Sequence[str], *tables: DataFrame, how: str = "left") -> DataFrame:
+    """Join tables that have one row per key to `rows`; see `Lookup`."""
+    return Lookup(rows, keys)(rows, *tables, how=how)
+
+
+def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal none of `others` in the columns that both have. Null equals null here."""
+    values = F.struct(*(name for name in rows.columns if name in others.columns))
+    unwanted = others.select(values.alias("_values")).distinct()
+    return lookup(rows.withColumn("_values", values), "_values", unwanted, how="left_anti").select(rows.columns)

@@ -1,0 +1,99 @@
+"""Exact ranks, positions and top lists that never sort a whole table or group in one task."""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starcast.sources.scratch import materialize
+
+MAX_HISTOGRAM_ROWS = 20_000
+_RANGES_PER_STEP = 64
+
+
+@dataclass(frozen=True)
+class RankedValue:
+    """The value at some rank, with the number of rows below it, equal to it and in all."""
+
+    value: Any
+    below: int
+    copies: int
+    total: int
+
+
+def values_at_ranks(rows: DataFrame, value: Column, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
+    """Exact order statistics. `ranks` maps the number of rows to the wanted ranks, counted from 1.
+
+    Rows are first counted per value. While there are too many values to look at, they are cut
+    into ranges, and only the range that holds a wanted rank is searched further.
+    """
+    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("n")).persist()
+    try:
+        return _search(counts, ranks)
+    finally:
+        counts.unpersist()
+
+
+def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
+    spans = _histogram(counts)
+    if not spans:
+        return []
+    ends = list(accumulate(n for _, _, n in spans))
+
+    def locate(rank: int) -> RankedValue:
+        index = bisect_left(ends, rank)
+        low, high, n = spans[index]
+        below = ends[index] - n
+        if low == high:
+            return RankedValue(low, below, n, ends[-1])
+        [inner] = _search(counts.filter(F.col("value").between(low, high)), lambda _: [rank - below])
+        return replace(inner, below=below + inner.below, total=ends[-1])
+
+    return [locate(rank) for rank in ranks(ends[-1])]
+
+
+def _histogram(counts: DataFrame) -> list[tuple[Any, Any, int]]:
+    """Sorted, disjoint `(lowest value, highest value, rows)`, at most MAX_HISTOGRAM_ROWS of them."""
+    values = counts.take(MAX_HISTOGRAM_ROWS + 1)
+    if len(values) <= MAX_HISTOGRAM_ROWS:
+        return sorted((value, value, n) for value, n in values)
+    ranges = counts.repartitionByRange(_RANGES_PER_STEP, "value").withColumn("range", F.spark_partition_id())
+    spans = ranges.groupBy("range").agg(F.min("value"), F.max("value"), F.sum("n")).drop("range")
+    return sorted(map(tuple, spans.collect()))
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Number all rows from 1 in a total order: sort by ranges, then add each range's offset."""
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    # One row per shuffle partition, which bounds both the window and the broadcast.
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
+    offset = F.sum("n").over(Window.orderBy("_range")) - F.col("last")
+    offsets = F.broadcast(ranges.select("_range", offset.alias("_offset")))
+    position = (F.col("_serial") + F.col("_offset")).alias(name)
+    return ranged.join(offsets, "_range").select(*rows.columns, position)
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first `k` rows of each group, with their `place` from 1.
+
+    Spark applies the limit within each input partition before it shuffles, so the task of a hot
+    group receives at most `k` rows from each.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).filter(F.col("place") <= k)
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first `k` rows of a table, with their `place` from 1. Only those rows meet in one task."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")

@@ -1,0 +1,40 @@
+"""Turning one row into many, and many aggregates into rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_CHUNK = 50_000
+
+
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Repeat each row `times` times, numbering the copies from 1 in column `name`.
+
+    Long runs are cut into chunks and shuffled first, so that no task expands one alone.
+    """
+    counted = rows.withColumn("_times", times.cast("long"))
+    times, first, one = F.col("_times"), F.col("_first"), F.lit(1).cast("long")
+    short = counted.filter(times.between(1, ROWS_PER_CHUNK)).withColumn("_first", one)
+    chunks = (
+        counted.filter(times > ROWS_PER_CHUNK)
+        .withColumn("_first", F.explode(F.sequence(one, times, F.lit(ROWS_PER_CHUNK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    )
+    copies = F.explode(F.sequence(first, F.least(times, first + ROWS_PER_CHUNK - 1)))
+    return short.unionByName(chunks).select(*rows.columns, copies.alias(name))
+
+
+def tabulate(rows: DataFrame, figures: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """Compute a small report in a single scan: one row per mapping of names to labels and aggregates."""
+    records = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in figures]
+    return rows.agg(F.array(*records).alias("figures")).select(F.inline("figures"))
+
+
+def stack(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of DataFrames that have the same column names, repeats kept."""
+    return reduce(DataFrame.unionByName, frames)

@@ -1,0 +1,39 @@
+"""Decisions that depend on how large a table is. None of them runs a job."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's size for a table is within the session's broadcast limit."""
+    return _size_in_bytes(table) <= _sql_settings(table.sparkSession).autoBroadcastJoinThreshold()
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table so small that Spark would read it with a few tasks. Larger ones stay put."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if _size_in_bytes(rows) < cores * _sql_settings(spark).filesOpenCostInBytes():
+        return rows.repartition(cores, *rows.columns)
+    return rows
+
+
+def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lay rows out by their keys alone, so that Spark ML's seeded sampling picks the same ones every time."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    return _sql_settings(spark).numShufflePartitions()
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _sql_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

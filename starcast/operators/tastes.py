@@ -1,0 +1,116 @@
+"""Users' tastes for single genres, as rows and as vectors."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcast.functions.catalog import single_genres
+from starcast.functions.metrics import or_zero, shrunk_mean
+from starcast.models.additive import (
+    SHRUNK,
+    AdditiveModel,
+    Lambdas,
+    add_up,
+    fit_movie_effects,
+    fit_user_effects,
+    movie_deviations,
+    personal_effects,
+)
+from starcast.operators.joins import lookup
+from starcast.session import small_frame
+from starcast.sources.scratch import materialize
+
+MAX_GENRES = 4_096
+
+
+def genre_tastes(ratings: DataFrame, movies: DataFrame, model: AdditiveModel, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """Per user and single `genre`, the `taste`: the shrunk mean residual after `br + mf + uf`.
+
+    Ratings of movies without genres are under the null genre, so every user has a row and `user_n`.
+    """
+    cells = personal_effects(add_up(movie_deviations(ratings, model, movies), ["user_id", "genres"]), lambdas)
+    taste = shrunk_mean(F.sum(F.col("total") - F.col("n") * F.col("uf")), F.sum("n"), lambdas.guk)
+    return (
+        cells.withColumn("genre", F.explode_outer(single_genres()))
+        .groupBy("user_id", "user_n", "genre")
+        .agg(taste.alias("taste"))
+    )
+
+
+def forecast_with_tastes(
+    ratings: DataFrame, movies: DataFrame, rows: DataFrame, row_id: str, lambdas: Lambdas = SHRUNK
+) -> DataFrame:
+    """Forecast rows as `br + mf + uf + taste`, with the user's mean taste for the movie's genres.
+
+    Unlike `gf`, this gives a personal term to combinations of genres that are new to the user.
+    """
+    model = fit_user_effects(ratings, lambdas.user)
+    of_askers = lookup(ratings, "user_id", materialize(rows.select("user_id").distinct()), how="left_semi")
+    tastes = materialize(genre_tastes(of_askers, movies, model, lambdas).drop("user_n"))
+    genres = lookup(rows, "movie_id", movies.select("movie_id", "genres"), how="inner").select(
+        row_id, "user_id", F.explode(single_genres()).alias("genre")
+    )
+    means = lookup(genres, ["user_id", "genre"], tastes).groupBy(row_id).agg(F.avg(or_zero("taste")).alias("mean"))
+    taste = or_zero("mean")
+    return (
+        model.forecast(rows)
+        .join(means, row_id, "left")
+        .select(*rows.columns, taste.alias("taste"), (F.col("fcast_rating") + taste).alias("fcast_rating"))
+    )
+
+
+def taste_vectors(ratings: DataFrame, movies: DataFrame, min_ratings: int = 1) -> tuple[DataFrame, list[str]]:
+    """Each user's number `n` of ratings and `vector` of tastes, and the genres that it runs over."""
+    model = fit_movie_effects(ratings)
+    genres = genre_names(movies.join(model.tables["mf"], "movie_id", "left_semi"))
+    known = F.when(F.col("genre").isNotNull(), F.struct("genre", "taste"))
+    users = (
+        genre_tastes(ratings, movies, model)
+        .filter(F.col("user_n") >= min_ratings)
+        .groupBy("user_id", F.col("user_n").alias("n"))
+        .agg(F.map_from_entries(F.collect_list(known)).alias("tastes"))
+    )
+    vector = _vector([or_zero(F.try_element_at("tastes", F.lit(genre))) for genre in genres])
+    return materialize(users.select("user_id", "n", vector.alias("vector"))), genres
+
+
+def genre_names(movies: DataFrame) -> list[str]:
+    """The sorted single genres of these movies. Too many for a dense vector is an error."""
+    found = movies.select(F.explode(single_genres())).distinct().take(MAX_GENRES + 1)
+    if len(found) > MAX_GENRES:
+        raise ValueError(f"There are more than {MAX_GENRES} single genres; the catalog needs cleaning")
+    return sorted(genre for (genre,) in found)
+
+
+def genre_indicators(genres: Sequence[str]) -> Column:
+    """A vector with 1 for each of `genres` that is in the row's genre string, and 0 for the others."""
+    return _vector([F.array_contains(single_genres(), genre).cast("double") for genre in genres])
+
+
+def _vector(entries: list[Column]) -> Column:
+    # Spark ML cannot work with empty vectors, and a constant entry changes no distance.
+    return F.array(*entries or [F.lit(0.0)])
+
+
+def principal_components(vectors: DataFrame, genres: Sequence[str], k: int = 5) -> DataFrame:
+    """Each genre's `loading` on the first `k` principal components, and their `variance_share`.
+
+    A component has length 1, and its largest loading is positive.
+    """
+    k = min(k, len(genres))
+    loadings, shares = np.eye(k, len(genres)), np.zeros(k)
+    if k and len(vectors.take(2)) == 2:
+        fitted = PCA(k=k, inputCol="features").fit(vectors.select(array_to_vector("vector").alias("features")))
+        loadings, shares = fitted.pc.toArray().T, np.nan_to_num(fitted.explainedVariance.toArray())
+    rows = [
+        (number, genre, float(loading * np.sign(component[np.abs(component).argmax()])), float(share))
+        for number, (component, share) in enumerate(zip(loadings, shares), start=1)
+        for genre, loading in zip(genres, component)
+    ]
+    return small_frame(vectors.sparkSession, rows, "component int, genre string, loading double, variance_share double")

@@ -1,0 +1,124 @@
+"""Errors of the standard model, measured without scoring a single row.
+
+All ratings in a cell, that is of one user and one genre string, get the same `uf + gf`. So the
+count, sum and sum of squares of each cell's deviations from the movie means determine both the
+coefficients and the errors, for any shrinkage. The ratings are joined once, with one row per
+movie, and the large user and cell coefficient tables are never joined back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starcast.functions.metrics import or_zero, shrunk_mean
+from starcast.functions.ratings import MISSING_TEXT, genre_key
+from starcast.models.additive import CELL_KEY, Lambdas
+from starcast.operators.joins import lookup
+from starcast.operators.splits import Split
+from starcast.sources.scratch import materialize
+
+STAGES = ("br", "mf", "uf", "gf")
+TRAIN, TEST = "train", "test"
+
+
+@dataclass(frozen=True, eq=False)
+class Trial:
+    """One way to hold rows out and to shrink the movie effect. Trials of one run differ in `label`.
+
+    The methods give expressions over the cells that `trial_cells` returns.
+    """
+
+    held_out: Column
+    label: int = 0
+    lambda_movie: float = 0.0
+
+    def name(self, figure: str) -> str:
+        """The name of one of this trial's columns."""
+        return f"{figure}_{self.label}"
+
+    def __getitem__(self, figure: str) -> Column:
+        return F.col(self.name(figure))
+
+    def n(self, side: str) -> Column:
+        """Aggregate: the number of ratings on the TRAIN or TEST side."""
+        return or_zero(F.sum(self[f"{side}_n"]))
+
+    def mean_rating(self, side: str) -> Column:
+        """Aggregate: a side's mean rating."""
+        return F.try_divide(F.sum(self[f"{side}_ratings"]), self.n(side))
+
+    def rmse(self, side: str, lambdas: Lambdas, stage: str = "gf") -> Column:
+        """Aggregate: a side's error with the terms up to `stage`. Null without rows or a fit."""
+        return F.sqrt(F.try_divide(F.sum(self.squared_error(side, lambdas, stage)), self.n(side)))
+
+    def squared_error(self, side: str, lambdas: Lambdas, stage: str = "gf") -> Column:
+        """The summed squared error of a cell's ratings on one side; null if it has none."""
+        if stage == "br":
+            return self[f"{side}_baseline"]
+        uf = shrunk_mean(self["user_sum"], self["user_n"], lambdas.user)
+        gf = shrunk_mean(self["train_sum"] - self["train_n"] * uf, self["train_n"], lambdas.guk)
+        personal = {"mf": F.lit(0.0), "uf": uf, "gf": uf + gf}[stage]
+        n, total = self[f"{side}_n"], self[f"{side}_sum"]
+        mean = F.try_divide(total, n)
+        return F.abs(self[f"{side}_squares"] - total * mean) + n * (mean - personal) * (mean - personal)
+
+
+def split_cells(split: Split, movies: DataFrame | None) -> tuple[DataFrame, Trial]:
+    """The cells of a single split, and the trial that reads them."""
+    trial = Trial(split.held_out)
+    return trial_cells(split.rows, movies, [trial]), trial
+
+
+def trial_cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial]) -> DataFrame:
+    """Reduce valid ratings to cells. Further trials add columns, but no scans, joins or shuffles.
+
+    Without a catalog each user has a single cell, which is enough for the stages before `gf`.
+    """
+    movie_sums = {}
+    for trial in trials:
+        movie_sums[trial.name("movie_n")] = F.count_if(~trial.held_out)
+        movie_sums[trial.name("movie_total")] = F.sum(F.when(~trial.held_out, F.col("rating")))
+    per_movie = materialize(ratings.groupBy("movie_id").agg(*_aliased(movie_sums)))
+    overall = per_movie.agg(*(F.sum(name).alias(name) for name in movie_sums)).first()
+
+    means, levels = {}, {}
+    for trial in trials:
+        n, total = overall[trial.name("movie_n")], overall[trial.name("movie_total")]
+        br = means[trial.name("br")] = F.lit(total / n if n else None).cast("double")
+        surplus = trial["movie_total"] - trial["movie_n"] * br
+        levels[trial.name("level")] = br + shrunk_mean(surplus, trial["movie_n"], trial.lambda_movie)
+    tables = [per_movie.select("movie_id", *_aliased(levels))]
+    if movies is not None:
+        tables.append(movies.select("movie_id", "genres"))
+    cell_genres = F.lit(MISSING_TEXT) if movies is None else genre_key()
+    return sum_cells(lookup(ratings, "movie_id", *tables).withColumns({**means, "genre_key": cell_genres}), trials)
+
+
+def sum_cells(rows: DataFrame, trials: Sequence[Trial], by: Sequence[str] = ()) -> DataFrame:
+    """The cells of ratings that carry each trial's `br` and `level` (br + mf), apart for each `by`."""
+    cell_sums, user_sums = {}, {}
+    user = Window.partitionBy(*by, "user_id")
+    for trial in trials:
+        rating = F.col("rating")
+        deviation, from_mean = rating - trial["level"], rating - trial["br"]
+        summed = {
+            "sum": deviation,
+            "squares": deviation * deviation,
+            "baseline": from_mean * from_mean,
+            "ratings": rating,
+        }
+        for side, member in ((TRAIN, ~trial.held_out), (TEST, trial.held_out)):
+            cell_sums[trial.name(f"{side}_n")] = F.count_if(member)
+            for figure, value in summed.items():
+                cell_sums[trial.name(f"{side}_{figure}")] = F.sum(F.when(member, value))
+        user_sums[trial.name("user_n")] = F.sum(trial["train_n"]).over(user)
+        user_sums[trial.name("user_sum")] = F.sum(trial["train_sum"]).over(user)
+    return rows.groupBy(*by, *CELL_KEY).agg(*_aliased(cell_sums)).withColumns(user_sums)
+
+
+def _aliased(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

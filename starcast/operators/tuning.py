@@ -1,0 +1,129 @@
+"""Choosing the shrinkage, without refitting for each value."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starcast.functions.metrics import comparable, or_zero, shrunk_mean
+from starcast.models.additive import SHRUNK, Lambdas
+from starcast.operators.reshape import stack, tabulate
+from starcast.operators.splits import Split
+from starcast.operators.trials import TEST, Trial, split_cells, trial_cells
+from starcast.session import small_frame
+from starcast.sources.scratch import materialize
+
+DEFAULT_GRID = tuple(range(1, 11))
+# Infinite shrinkage switches an effect off.
+_WITHOUT_EFFECT = math.inf
+_SEARCH_POINTS, _SEARCH_STEPS, _SEARCH_MARGIN = 25, 4, 2
+
+
+class ErrorSurface:
+    """The held-out error of the standard model as a function of both lambdas.
+
+    A cell's `uf + gf` is `a * user sum + b * cell sum`, where the weights depend only on the lambdas
+    and on how many training ratings the user and the cell have. The squared error is a quadratic
+    in those weights, so seven sums per pair of counts describe it completely. The ratings are
+    read once, and a grid of any size is then evaluated on that small table.
+    """
+
+    def __init__(self, split: Split, movies: DataFrame | None = None):
+        cells, trial = split_cells(split, movies)
+        user, cell, tested, n = or_zero(trial["user_sum"]), or_zero(trial["train_sum"]), trial["test_sum"], trial["test_n"]
+        sums = {
+            "n": n,
+            "squares": trial["test_squares"],
+            "user_test": user * tested,
+            "cell_test": cell * tested,
+            "user_user": n * user * user,
+            "user_cell": n * user * cell,
+            "cell_cell": n * cell * cell,
+        }
+        self._moments = materialize(
+            cells.filter(n > 0)
+            .groupBy(trial["user_n"].alias("user_n"), trial["train_n"].alias("cell_n"))
+            .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        )
+
+    def grid(self, user_grid: Sequence[float] = DEFAULT_GRID, guk_grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
+        """The `rmse` of every combination of `lambda_user` and `lambda_guk`."""
+        b = shrunk_mean(F.lit(1.0), F.col("cell_n"), F.col("lambda_guk"))
+        a = shrunk_mean(1 - F.col("cell_n") * b, F.col("user_n"), F.col("lambda_user"))
+        squared_error = (
+            F.col("squares")
+            + a * (a * F.col("user_user") - 2 * F.col("user_test"))
+            + b * (b * F.col("cell_cell") - 2 * F.col("cell_test"))
+            + 2 * a * b * F.col("user_cell")
+        )
+        return (
+            self._moments.withColumn("lambda_user", F.explode(F.lit(_checked(user_grid))))
+            .withColumn("lambda_guk", F.explode(F.lit(_checked(guk_grid))))
+            .groupBy("lambda_user", "lambda_guk")
+            .agg(F.sqrt(F.abs(F.sum(squared_error)) / F.sum("n")).alias("rmse"))
+        )
+
+    def user_curve(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
+        """The `rmse` of `br + mf + uf` for each `reg_param` of the user effect."""
+        return self.grid(grid, [_WITHOUT_EFFECT]).select(F.col("lambda_user").alias("reg_param"), "rmse")
+
+    def guk_curve(self, grid: Sequence[float] = DEFAULT_GRID, lambda_user: float = SHRUNK.user) -> DataFrame:
+        """The `rmse` of the whole model for each `reg_param` of the user-genre effect."""
+        return self.grid([lambda_user], grid).select(F.col("lambda_guk").alias("reg_param"), "rmse")
+
+    def curves(self, grid: Sequence[float] = DEFAULT_GRID, lambda_user: float = SHRUNK.user) -> DataFrame:
+        """Both curves by `effect`, with the minimum of each marked `is_best`."""
+        curves = {"uf": self.user_curve(grid), "gf": self.guk_curve(grid, lambda_user)}
+        return stack([mark_best(curve).select(F.lit(name).alias("effect"), "*") for name, curve in curves.items()])
+
+    def minimum(self, largest: float = 100.0) -> DataFrame:
+        """The best real-valued lambdas from 0 to `largest`, found by zooming in on a grid.
+
+        The grid is even in log(1 + lambda), because the error changes fastest near 0.
+        """
+        limit, best = math.log1p(largest), []
+        spans = [(0.0, limit), (0.0, limit)]
+        for _ in range(_SEARCH_STEPS):
+            axes = [np.expm1(np.linspace(*span, _SEARCH_POINTS)).clip(0, largest).tolist() for span in spans]
+            best = self.grid(*axes).orderBy(F.asc_nulls_last("rmse"), "lambda_user", "lambda_guk").take(1)
+            if not best:
+                break
+            spans = [_around(math.log1p(value), span, limit) for value, span in zip(best[0], spans)]
+        return small_frame(self._moments.sparkSession, best, "lambda_user double, lambda_guk double, rmse double")
+
+
+def mark_best(errors: DataFrame) -> DataFrame:
+    """Mark the grid point with the lowest `rmse`; ties go to the smallest settings, left to right."""
+    settings = [name for name in errors.columns if name != "rmse"]
+    order = Window.orderBy(comparable(F.col("rmse")).asc_nulls_last(), *settings)
+    return errors.withColumn("is_best", F.row_number().over(order) == 1)
+
+
+def best_reg_param(curve: DataFrame) -> float:
+    """The value at the minimum of a tuning curve."""
+    best = mark_best(curve).filter("is_best").first()
+    if best is None:
+        raise ValueError("There are no held-out ratings to tune on")
+    return best.reg_param
+
+
+def movie_curve(split: Split, movies: DataFrame, grid: Sequence[float], lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """The held-out `rmse` for each `reg_param` of the movie effect; `uf` and `gf` follow each `mf`."""
+    trials = [Trial(split.held_out, label, value) for label, value in enumerate(_checked(grid))]
+    figures = [{"reg_param": trial.lambda_movie, "rmse": trial.rmse(TEST, lambdas)} for trial in trials]
+    return tabulate(trial_cells(split.rows, movies, trials), figures)
+
+
+def _checked(grid: Sequence[float]) -> list[float]:
+    if not grid or not all(value >= 0 for value in grid):
+        raise ValueError(f"A grid needs at least one value, and none below 0: {grid}")
+    return sorted(set(grid))
+
+
+def _around(center: float, span: tuple[float, float], limit: float) -> tuple[float, float]:
+    reach = _SEARCH_MARGIN * (span[1] - span[0]) / (_SEARCH_POINTS - 1)
+    return max(center - reach, 0.0), min(center + reach, limit)

@@ -1,0 +1,63 @@
+"""Small-file operations on whatever file system Spark can reach: HDFS, object stores or local."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder and its parents."""
+        self._system.mkdirs(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder does not exist."""
+        if not self._system.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+
+    def has(self, name: str) -> bool:
+        """Whether an entry of this name exists."""
+        return self._system.exists(self._entry(name))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._system.create(self._entry(name), False).close()
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Write a new JSON file. It is an error if it exists."""
+        stream = self._system.create(self._entry(name), False)
+        try:
+            stream.write(json.dumps(value, indent=2).encode())
+        finally:
+            stream.close()
+
+    def read_json(self, name: str) -> Any:
+        """Read a file made by `write_json`."""
+        stream = self._system.open(self._entry(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def _entry(self, name: str):
+        return self._location.suffix(f"/{name}")

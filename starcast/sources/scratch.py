@@ -1,0 +1,102 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Writing a result out cuts its lineage, survives the loss of any executor, and tells the optimizer
+its true size. Each Spark application works in a new subfolder of `spark.checkpoint.dir`.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.sources.files import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class _NewFolder(Folder):
+    """A folder under a random name that this run chose. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+_lock = threading.Lock()
+_roots: dict[tuple[str, str], _NewFolder] = {}
+_tables: WeakKeyDictionary[DataFrame, _NewFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[_NewFolder]] = ContextVar("scratch_scope")
+_local_folders: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that all executors can reach."""
+    return _NewFolder(spark, _root(spark).path, purpose).path
+
+
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a DataFrame once, as Parquet in the shared folder, and return it as read from there.
+
+    It is read by its own session unless another `reader` is given.
+    """
+    spark = reader or frame.sparkSession
+    folder = _NewFolder(spark, _root(spark).path, "table")
+    _scope.get([]).append(folder)
+    frame.write.parquet(folder.path)
+    written = spark.read.schema(frame.schema).parquet(folder.path)
+    _tables[written] = folder
+    return written
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for frame in frames:
+        if folder := _tables.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, whatever this thread materialized inside it."""
+    made: list[_NewFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def release_all(spark: SparkSession) -> None:
+    """Free all scratch space of this application, once its results are written or shown."""
+    _root(spark).remove()
+
+
+def _root(spark: SparkSession) -> _NewFolder:
+    with _lock:
+        shared = _shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _roots:
+            _roots[key] = _NewFolder(spark, shared, "starcast")
+        return _roots[key]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = tempfile.TemporaryDirectory(ignore_cleanup_errors=True)
+    return f"file://{_local_folders[context.applicationId].name}"
