@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas, fit_standard_model
 from starcast.operators.diagnostics import most_underestimated
-from starcast.operators.evaluation import errors_by_stage, final_errors
+from starcast.operators.evaluation import errors_by_stage, final_errors, overfit_gaps
 from starcast.operators.profiles import column_profile
 from starcast.operators.reshape import stack
 from starcast.operators.splits import HOLDOUT_SEED, Split, holdout_split, tuning_split
@@ -54,6 +54,10 @@ def _result_sections(outer: Split, movies: DataFrame, lambdas: Lambdas) -> list[
 def _tuning_sections(inner: Split, movies: DataFrame, lambdas: Lambdas) -> list[Sections]:
     """Diagnosis and tuning are given the inner split only, so they cannot read the validation set."""
 
+    def overfit() -> DataFrame:
+        gaps = overfit_gaps(inner, movies).toDF("stage", inner.train_name, inner.test_name, "gap")
+        return _figures(gaps.unpivot("stage", [inner.train_name, inner.test_name], "dataset", "rmse"), F.col("stage"))
+
     def largest_residual() -> DataFrame:
         worst = most_underestimated(fit_standard_model(inner.train, movies, UNSHRUNK), inner.test, movies, k=1)
         return _figures(worst.withColumn("dataset", F.lit(inner.test_name)), F.lit("largest"), "resid")
@@ -63,7 +67,7 @@ def _tuning_sections(inner: Split, movies: DataFrame, lambdas: Lambdas) -> list[
 
     surface = cache(lambda: ErrorSurface(inner, movies))
     return [
-        {"overfit": lambda: _figures(errors_by_stage(inner, movies), F.col("stage"))},
+        {"overfit": overfit},
         {"residual": largest_residual},
         {
             "sweep_uf": lambda: curve(surface().user_curve()),

@@ -65,16 +65,20 @@ def time_effect_gains(
     return _staged_errors(model, split, {name: name for name in ("gf", "age", "month")})
 
 
-def cluster_effect_gains(split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:
+def cluster_effect_gains(
+    split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK, shrinkage: float = 25.0, folds: int = 4
+) -> DataFrame:
     """Size and errors of a model with effects per pair of clusters, beside those with and without `gf`.
 
     Users, movies and genre strings are clustered on the training rows. Two small tables, of user
     cluster by genre cluster and of user cluster by movie cluster, then take the place of `gf`.
+    They are fitted on a fold that the user clusters have not seen. Otherwise a user's noise would
+    first choose their cluster and then be learned as that cluster's taste.
     """
-    spark, train = movies.sparkSession, materialize(split.train)
+    spark, train, reserved = movies.sparkSession, materialize(split.train), pair_fold(folds) == 0
     tasks = [
         lambda: fit_standard_model(train, movies, lambdas),
-        lambda: _assignment(user_clusters(train, movies), "user_id", "user_cluster"),
+        lambda: _assignment(user_clusters(train.filter(~reserved), movies), "user_id", "user_cluster"),
         lambda: _assignment(movie_clusters(train, movies), "movie_id", "movie_cluster"),
         lambda: _assignment(genre_clusters(movies), "genres", "genre_cluster"),
     ]
@@ -85,10 +89,10 @@ def cluster_effect_gains(split: Split, movies: DataFrame, lambdas: Lambdas = SHR
     keyed = split.with_rows(materialize(rows.withColumn("genre_key", genre_key()).drop("genres", "rated_at")))
 
     effects = [
-        Effect("cluster_gf", ("user_cluster", "genre_cluster"), lambdas.guk),
-        Effect("cluster_mf", ("user_cluster", "movie_cluster"), lambdas.guk),
+        Effect("cluster_gf", ("user_cluster", "genre_cluster"), shrinkage),
+        Effect("cluster_mf", ("user_cluster", "movie_cluster"), shrinkage),
     ]
-    clustered = standard.up_to("uf").extend(keyed.train, effects)
+    clustered = standard.up_to("uf").extend(keyed.train.filter(reserved), effects)
     reports = [(standard, ["uf", "gf"]), (clustered, ["cluster_gf", "cluster_mf"])]
     return stack([_sizes_and_errors(model, keyed, stages) for model, stages in reports])
 

@@ -55,7 +55,9 @@ def genre_clusters(movies: DataFrame, k: int = 20, seed: int = 1) -> Clusters:
 def k_means(vectors: DataFrame, dimensions: list[str], k: int, seed: int) -> Clusters:
     """Put rows, identified by their first column, into at most `k` clusters by their `vector`."""
     features = in_fixed_order(vectors, vectors.columns[:1]).withColumn("features", array_to_vector("vector"))
-    if vectors.isEmpty():
+    fingerprint = F.xxhash64("vector")
+    # Spark ML's k-means fails unless there are at least two different vectors.
+    if not vectors.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
         assigned = features.withColumn("cluster_id", F.lit(0))
     else:
         method = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE, predictionCol="cluster_id")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from starcast.functions.dates import in_calendar, utc_date
 from starcast.functions.metrics import TARGET_RMSE
-from starcast.functions.ratings import genre_key, hashed_uniform, pair_fold
+from starcast.functions.ratings import hashed_uniform, pair_fold
 from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas, add_up, rating_totals
+from starcast.operators.enrich import with_genre_key
 from starcast.operators.joins import Lookup, lookup
 from starcast.operators.reshape import stack, tabulate
+from starcast.operators.sizing import use_all_cores
 from starcast.operators.splits import HOLDOUT_FRACTION, Split, holdout_split
 from starcast.operators.trials import STAGES, TEST, TRAIN, Trial, split_cells, sum_cells, trial_cells
 from starcast.session import run_together
@@ -117,32 +119,20 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = S
     """
     year, test_year = F.col("year"), F.col("test_year")
     dated = ratings.filter(in_calendar()).select("user_id", "movie_id", "rating", F.year(utc_date()).alias("year"))
+    dated = materialize(use_all_cores(dated))
     movie_years = materialize(rating_totals(dated, "movie_id", "year"))
-
-    # The calendar has 8,030 years, which bounds these windows, the broadcast and the lists of years.
-    def earlier(name: str, *keys: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1))
-
-    history = add_up(movie_years, ["year"]).select(
-        year.alias("test_year"), earlier("n").alias("n_train"), (earlier("total") / earlier("n")).alias("mean")
-    )
-    history = F.broadcast(materialize(history.filter(F.col("n_train") > 0)))
-    movie_mean = earlier("total", "movie_id") / earlier("n", "movie_id")
-    movie_history = movie_years.select("movie_id", year.alias("test_year"), movie_mean.alias("movie_mean"))
+    # The calendar has 8,030 years, which bounds every list, window and broadcast of years here.
+    years = [row.year for row in movie_years.select("year").distinct().collect()]
+    overall = F.broadcast(_totals_before(add_up(movie_years, ["year"]), years).toDF("test_year", "n_train", "br"))
+    per_movie = _totals_before(movie_years, years, "movie_id").drop("n")
     user_years = materialize(dated.groupBy("user_id").agg(F.collect_set("year").alias("years")))
 
-    rows = Lookup(dated, "user_id")(lookup(dated, "movie_id", movies.select("movie_id", "genres")), user_years)
-    rows = rows.withColumn("test_year", F.explode("years")).filter(test_year >= year).join(history, "test_year")
+    rows = Lookup(dated, "user_id")(with_genre_key(dated, movies), user_years)
+    rows = rows.withColumn("test_year", F.explode("years")).filter(test_year >= year).join(overall, "test_year")
     trial = Trial(year == test_year)
-    rows = lookup(rows, ["movie_id", "test_year"], movie_history).withColumns(
-        {
-            "genre_key": genre_key(),
-            trial.name("br"): F.col("mean"),
-            trial.name("level"): F.coalesce("movie_mean", "mean"),
-        }
-    )
+    levels = {trial.name("br"): F.col("br"), trial.name("level"): F.coalesce("mean", "br")}
     errors = (
-        sum_cells(rows, [trial], by=["test_year"])
+        sum_cells(lookup(rows, ["movie_id", "test_year"], per_movie).withColumns(levels), [trial], by=["test_year"])
         .groupBy("test_year")
         .agg(
             trial.n(TEST).alias("n_test"),
@@ -150,7 +140,18 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = S
             trial.rmse(TEST, lambdas, "br").alias("baseline_rmse"),
         )
     )
-    return errors.join(history, "test_year").select("test_year", "n_train", "n_test", "rmse", "baseline_rmse")
+    return errors.join(overall, "test_year").select("test_year", "n_train", "n_test", "rmse", "baseline_rmse")
+
+
+def _totals_before(yearly_totals: DataFrame, years: list[int], *keys: str) -> DataFrame:
+    """Per key and `test_year`, the count `n` and the `mean` of all earlier ratings, if there are any."""
+    in_order = Window.partitionBy(*keys).orderBy("year")
+    n, total = (F.sum(name).over(in_order) for name in ("n", "total"))
+    running = yearly_totals.withColumns({"n": n, "mean": total / n, "until": F.lead("year").over(in_order)})
+    served = F.filter(
+        F.lit(years).cast("array<int>"), lambda later: (later > F.col("year")) & (later <= F.coalesce("until", later))
+    )
+    return materialize(running.select(*keys, F.explode(served).alias("test_year"), "n", "mean"))
 
 
 def bootstrap_interval(

@@ -34,7 +34,8 @@ class ErrorSurface:
 
     def __init__(self, split: Split, movies: DataFrame | None = None):
         cells, trial = split_cells(split, movies)
-        user, cell, tested, n = or_zero(trial["user_sum"]), or_zero(trial["train_sum"]), trial["test_sum"], trial["test_n"]
+        user, cell = or_zero(trial["user_sum"]), or_zero(trial["train_sum"])
+        tested, n = trial["test_sum"], trial["test_n"]
         sums = {
             "n": n,
             "squares": trial["test_squares"],
@@ -44,11 +45,14 @@ class ErrorSurface:
             "user_cell": n * user * cell,
             "cell_cell": n * cell * cell,
         }
-        self._moments = materialize(
+        moments = (
             cells.filter(n > 0)
             .groupBy(trial["user_n"].alias("user_n"), trial["train_n"].alias("cell_n"))
             .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         )
+        # An empty group keeps every grid point in the result, with a null error, if nothing is held out.
+        nothing = small_frame(cells.sparkSession, [(0,)], "n bigint")
+        self._moments = materialize(moments).unionByName(nothing, allowMissingColumns=True)
 
     def grid(self, user_grid: Sequence[float] = DEFAULT_GRID, guk_grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
         """The `rmse` of every combination of `lambda_user` and `lambda_guk`."""
@@ -64,7 +68,7 @@ class ErrorSurface:
             self._moments.withColumn("lambda_user", F.explode(F.lit(_checked(user_grid))))
             .withColumn("lambda_guk", F.explode(F.lit(_checked(guk_grid))))
             .groupBy("lambda_user", "lambda_guk")
-            .agg(F.sqrt(F.abs(F.sum(squared_error)) / F.sum("n")).alias("rmse"))
+            .agg(F.sqrt(F.try_divide(F.abs(F.sum(squared_error)), F.sum("n"))).alias("rmse"))
         )
 
     def user_curve(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
@@ -85,30 +89,25 @@ class ErrorSurface:
 
         The grid is even in log(1 + lambda), because the error changes fastest near 0.
         """
-        limit, best = math.log1p(largest), []
+        limit = math.log1p(largest)
         spans = [(0.0, limit), (0.0, limit)]
         for _ in range(_SEARCH_STEPS):
             axes = [np.expm1(np.linspace(*span, _SEARCH_POINTS)).clip(0, largest).tolist() for span in spans]
-            best = self.grid(*axes).orderBy(F.asc_nulls_last("rmse"), "lambda_user", "lambda_guk").take(1)
-            if not best:
-                break
-            spans = [_around(math.log1p(value), span, limit) for value, span in zip(best[0], spans)]
-        return small_frame(self._moments.sparkSession, best, "lambda_user double, lambda_guk double, rmse double")
+            best = self.grid(*axes).orderBy("rmse", "lambda_user", "lambda_guk").first()
+            spans = [_around(math.log1p(value), span, limit) for value, span in zip(best, spans)]
+        return small_frame(self._moments.sparkSession, [best], "lambda_user double, lambda_guk double, rmse double")
 
 
 def mark_best(errors: DataFrame) -> DataFrame:
     """Mark the grid point with the lowest `rmse`; ties go to the smallest settings, left to right."""
     settings = [name for name in errors.columns if name != "rmse"]
-    order = Window.orderBy(comparable(F.col("rmse")).asc_nulls_last(), *settings)
+    order = Window.orderBy(comparable(F.col("rmse")), *settings)
     return errors.withColumn("is_best", F.row_number().over(order) == 1)
 
 
 def best_reg_param(curve: DataFrame) -> float:
     """The value at the minimum of a tuning curve."""
-    best = mark_best(curve).filter("is_best").first()
-    if best is None:
-        raise ValueError("There are no held-out ratings to tune on")
-    return best.reg_param
+    return mark_best(curve).filter("is_best").first().reg_param
 
 
 def movie_curve(split: Split, movies: DataFrame, grid: Sequence[float], lambdas: Lambdas = SHRUNK) -> DataFrame:

@@ -69,7 +69,8 @@ def backfit_effects(spark: SparkSession, data_dir: str, passes: int = 10, lambda
     """Every coefficient after the first fitting pass and after repeated ones."""
     inputs = Inputs(spark, data_dir)
     changes = coefficient_changes(*backfit(inputs.valid_ratings(), inputs.movies(), passes, lambdas))
-    return changes.select("effect", "effect_key", F.col("old_coefficient").alias("first_round"), "coefficient")
+    effects = changes.filter(F.col("effect") != "br")
+    return effects.select("effect", "effect_key", F.col("old_coefficient").alias("first_round"), "coefficient")
 
 
 def one_hot_regression(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:

@@ -12,7 +12,7 @@ def _grid(name: str, movie: str = "[0]", user: str = "[5]", guk: str = "[5]") ->
 {name}_rows AS (
     SELECT *, if(dataset = 'inner_train', rating, NULL) AS known, (SELECT avg(rating) FROM inner_train) AS br
     FROM (SELECT *, unnest({guk}) AS g FROM (SELECT *, unnest({user}) AS u
-        FROM (SELECT *, unnest({movie}) AS m FROM inner_split)))),
+        FROM (SELECT *, unnest({movie}) AS m FROM (SELECT 1) LEFT JOIN inner_split ON true)))),
 {name}_mf AS (
     SELECT *, coalesce(sum(known - br) OVER w / (m + count(known) OVER w), 0) AS mf
     FROM {name}_rows WINDOW w AS (PARTITION BY m, u, g, movie_id)),
