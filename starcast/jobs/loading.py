@@ -16,22 +16,21 @@ from starcast.session import run_together
 from starcast.sources.archives import MEMBERS, Unpacked, unpack
 from starcast.sources.csv_files import SPLIT_COLUMNS, parse_labelled_csv
 from starcast.sources.delimited import MOVIE_COLUMNS, latest_entries, parse_movies, parse_ratings
-from starcast.sources.inputs import check_schema
+from starcast.sources.inputs import Inputs
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import KeyedTable, Table
 
 
-def validate_log(ratings: DataFrame, movies: DataFrame, output: str) -> DataFrame:
+def validate_log(inputs: Inputs, output: str) -> DataFrame:
     """Write the log's `valid` rows and a `quarantine` with all `reasons`; return the counts of faults."""
-    check_schema(ratings, "ratings")
-    check_schema(movies, "movies")
+    ratings, movies = inputs.checked_table("ratings"), inputs.checked_table("movies")
     reasons = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rating_faults().items())))
     tables = {
         "valid": ratings.filter(is_valid_rating()),
         "quarantine": ratings.filter(~is_valid_rating()).withColumn("reasons", reasons),
         "checks": quality_checks(ratings, movies),
     }
-    return _replace_all(ratings.sparkSession, output, tables)["checks"]
+    return _replace_all(inputs.spark, output, tables)["checks"]
 
 
 def extract_archives(archives: DataFrame, output: str, members: Collection[str] = MEMBERS) -> DataFrame:

@@ -27,20 +27,13 @@ class RankedValue:
     total: int
 
 
-def values_at_ranks(rows: DataFrame, value: Column, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
-    """Exact order statistics. `ranks` maps the number of rows to the wanted ranks, counted from 1.
+def values_at_ranks(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
+    """Exact order statistics, from a table with the `count` of each distinct `value`.
 
-    Rows are first counted per value. While there are too many values to look at, they are cut
-    into ranges, and only the range that holds a wanted rank is searched further.
+    `ranks` maps the total count to the wanted ranks, which start at 1. While there are too many
+    values to look at, they are cut into ranges, and only the range that holds a wanted rank is
+    searched further.
     """
-    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("n")).persist()
-    try:
-        return _search(counts, ranks)
-    finally:
-        counts.unpersist()
-
-
-def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
     spans = _histogram(counts)
     if not spans:
         return []
@@ -52,7 +45,7 @@ def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[Ra
         below = ends[index] - n
         if low == high:
             return RankedValue(low, below, n, ends[-1])
-        [inner] = _search(counts.filter(F.col("value").between(low, high)), lambda _: [rank - below])
+        [inner] = values_at_ranks(counts.filter(F.col("value").between(low, high)), lambda _: [rank - below])
         return replace(inner, below=below + inner.below, total=ends[-1])
 
     return [locate(rank) for rank in ranks(ends[-1])]
@@ -60,11 +53,11 @@ def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[Ra
 
 def _histogram(counts: DataFrame) -> list[tuple[Any, Any, int]]:
     """Sorted, disjoint `(lowest value, highest value, rows)`, at most MAX_HISTOGRAM_ROWS of them."""
-    values = counts.take(MAX_HISTOGRAM_ROWS + 1)
+    values = counts.select("value", "count").take(MAX_HISTOGRAM_ROWS + 1)
     if len(values) <= MAX_HISTOGRAM_ROWS:
         return sorted((value, value, n) for value, n in values)
     ranges = counts.repartitionByRange(_RANGES_PER_STEP, "value").withColumn("range", F.spark_partition_id())
-    spans = ranges.groupBy("range").agg(F.min("value"), F.max("value"), F.sum("n")).drop("range")
+    spans = ranges.groupBy("range").agg(F.min("value"), F.max("value"), F.sum("count")).drop("range")
     return sorted(map(tuple, spans.collect()))
 
 

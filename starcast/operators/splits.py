@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,14 +66,12 @@ class Split:
 
 
 @dataclass(frozen=True)
-class _Cutoff:
-    """The last digest drawn in a stratum, the rows that have it, and how many of them are drawn."""
+class _Boundary:
+    """The bucket in which a stratum's quota runs out: its number, its rows, and how many are drawn."""
 
-    stratum: int
     bucket: int
-    digest: str
-    copies: int
-    copies_drawn: int
+    size: int
+    quota: int
 
 
 def holdout_split(ratings: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> Split:
@@ -120,11 +118,15 @@ def stratified_draw(ratings: DataFrame, by: str, fraction: float, seed: int) ->
     the ratings are hashed once, and neither sorted nor shuffled.
     """
     _check_fraction(fraction)
-    digest = rating_digest(seed)
-    bucket = F.conv(F.substring(digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
-    hashed = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("bucket", bucket))
+    digest, bucket = rating_digest(seed), F.col("bucket")
+    leading_digits = F.conv(F.substring(digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
+    hashed = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("bucket", leading_digits))
     hashed = hashed.withColumn("stratum", _stratum(by, _quartile_cuts(hashed, by)))
-    return _mark_drawn(hashed, digest, _cutoffs(hashed, digest, Fraction(str(fraction))))
+
+    boundaries = _boundary_buckets(hashed, Fraction(str(fraction)))
+    boundary = _per_stratum([each.bucket for each in boundaries])
+    decided = hashed.filter(bucket != boundary).select(*RATING_COLUMNS, "stratum", (bucket < boundary).alias("drawn"))
+    return decided.unionByName(_draw_at_boundaries(hashed.filter(bucket == boundary), digest, boundaries))
 
 
 def approximate_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
@@ -157,7 +159,8 @@ def _quartile_cuts(ratings: DataFrame, by: str) -> list[float]:
     No row lies between a quartile and the value just below it, so that value serves, and 64-bit
     ids are never turned into doubles. A quartile that equals the minimum cuts nothing off.
     """
-    found = values_at_ranks(ratings, F.col(by), lambda n: [int(share * (n - 1)) + 1 for share in _QUARTILES])
+    counts = materialize(ratings.groupBy(F.col(by).alias("value")).count())
+    found = values_at_ranks(counts, lambda n: [int(share * (n - 1)) + 1 for share in _QUARTILES])
     return sorted(
         {
             each.value
@@ -167,46 +170,34 @@ def _quartile_cuts(ratings: DataFrame, by: str) -> list[float]:
     )
 
 
-def _cutoffs(hashed: DataFrame, digest: Column, fraction: Fraction) -> list[_Cutoff]:
-    histogram = sorted(hashed.groupBy("stratum", "bucket").count().collect())
-    last_buckets, ranks, rows_in_last_buckets = {}, [], 0
-    for stratum, entries in groupby(histogram, key=lambda entry: entry.stratum):
+def _boundary_buckets(hashed: DataFrame, fraction: Fraction) -> list[_Boundary]:
+    histogram, boundaries = sorted(hashed.groupBy("stratum", "bucket").count().collect()), []
+    for _, entries in groupby(histogram, key=lambda entry: entry.stratum):
         sizes = {bucket: size for _, bucket, size in entries}
-        to_draw = math.ceil(fraction * sum(sizes.values()))
+        quota = math.ceil(fraction * sum(sizes.values()))
         for bucket, size in sizes.items():
-            if to_draw <= size:
-                last_buckets[stratum] = bucket
-                ranks.append(rows_in_last_buckets + to_draw)
-                rows_in_last_buckets += size
+            if quota <= size:
+                boundaries.append(_Boundary(bucket, size, quota))
                 break
-            to_draw -= size
+            quota -= size
+    return boundaries
+
+
+def _draw_at_boundaries(rows: DataFrame, digest: Column, boundaries: list[_Boundary]) -> DataFrame:
+    """Draw the rest of each quota. It may run out among identical rows, so those are counted and dealt out."""
     # With the stratum's digit in front of the digest, one search serves all strata.
-    undecided = hashed.filter(F.col("bucket") == _per_stratum(last_buckets))
-    found = values_at_ranks(undecided, F.concat(F.col("stratum").cast("string"), digest), lambda _: ranks)
-    return [
-        _Cutoff(stratum, bucket, last.value[1:], last.copies, rank - last.below)
-        for (stratum, bucket), last, rank in zip(last_buckets.items(), found, ranks)
-    ]
-
-
-def _mark_drawn(hashed: DataFrame, digest: Column, cutoffs: list[_Cutoff]) -> DataFrame:
-    last_bucket = _per_stratum({cutoff.stratum: cutoff.bucket for cutoff in cutoffs})
-    last_digest = _per_stratum({cutoff.stratum: cutoff.digest for cutoff in cutoffs})
-    undecided = F.col("bucket") == last_bucket
-    drawn = F.when(undecided, digest <= last_digest).otherwise(F.col("bucket") < last_bucket).alias("drawn")
-    if all(cutoff.copies_drawn == cutoff.copies for cutoff in cutoffs):
-        return hashed.select(*RATING_COLUMNS, "stratum", drawn)
-    # A quota runs out among identical rows. Nothing tells those apart, so they are counted and
-    # dealt out again.
-    is_last = undecided & (digest == last_digest)
-    counted = hashed.filter(is_last).groupBy(*RATING_COLUMNS, "stratum").count()
-    within_quota = F.col("copy") <= _per_stratum({cutoff.stratum: cutoff.copies_drawn for cutoff in cutoffs})
-    dealt = repeat_rows(counted, F.col("count"), "copy").withColumn("drawn", within_quota).drop("count", "copy")
-    return hashed.filter(~is_last).select(*RATING_COLUMNS, "stratum", drawn).unionByName(materialize(dealt))
-
-
-def _per_stratum(values: Mapping[int, int | str]) -> Column:
-    chosen = F.lit(None)
-    for stratum, value in values.items():
-        chosen = F.when(F.col("stratum") == stratum, value).otherwise(chosen)
-    return chosen
+    ticket = F.concat(F.col("stratum").cast("string"), digest)
+    counted = materialize(rows.groupBy(*RATING_COLUMNS, "stratum").count().withColumn("value", ticket))
+    starts = accumulate((each.size for each in boundaries), initial=0)
+    ranks = [start + each.quota for start, each in zip(starts, boundaries)]
+    found = values_at_ranks(counted, lambda _: ranks)
+    last_drawn = F.struct(
+        _per_stratum([last.value for last in found]).cast("string").alias("value"),
+        _per_stratum([rank - last.below for rank, last in zip(ranks, found)]).cast("long").alias("copy"),
+    )
+    drawn = F.struct("value", "copy") <= last_drawn
+    return materialize(repeat_rows(counted, F.col("count"), "copy").select(*RATING_COLUMNS, "stratum", drawn.alias("drawn")))
+
+
+def _per_stratum(values: list[int | str]) -> Column:
+    return F.get(F.lit(values), F.col("stratum") - 1)

@@ -42,9 +42,7 @@ def ingest_text_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the stored log have each kind of fault."""
-    inputs = Inputs(spark, data_dir)
-    ratings, movies = (spark.read.parquet(inputs.path(name)) for name in ("ratings", "movies"))
-    return validate_log(ratings, movies, scratch_folder(spark, "validated"))
+    return validate_log(Inputs(spark, data_dir), scratch_folder(spark, "validated"))
 
 
 def append_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, on_scale
 from starcast.functions.text import plain_decimal, plain_integer, split_fixed
+from starcast.sources.inputs import FILES_PER_BATCH
 
 SEPARATOR = "::"
 MOVIE_COLUMNS = ("movie_id", "title", "genres")
@@ -54,6 +55,12 @@ def read_lines(spark: SparkSession, path: str, line_ending: str | None = None) -
     return lines.select(line_id.alias("line_id"), "file_name", "raw_line")
 
 
+def follow_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Follow a folder in which headerless text files keep arriving, as `file_name` and `raw_line`."""
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line"))
+
+
 def tab_separated(line: Column) -> Column:
     """A line with a tab in place of each separator, matched from the left."""
     return F.regexp_replace(line, re.escape(SEPARATOR), "\t")

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starcast.functions.ratings import is_valid_rating
 
+FILES_PER_BATCH = 1_000
 _LINES = "line_id bigint, file_name string, raw_line string"
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
@@ -41,6 +41,18 @@ class Inputs:
         """A table as it is, faults included."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def checked_table(self, name: str) -> DataFrame:
+        """Like `table`, but a ValueError names every column that the files lack or have mistyped."""
+        found, table = dict(self.spark.read.parquet(self.path(name)).dtypes), self.table(name)
+        faults = [
+            f"{column} should be {kind} but is {found.get(column, 'absent')}"
+            for column, kind in table.dtypes
+            if found.get(column) != kind
+        ]
+        if faults:
+            raise ValueError(f"Unexpected schema of {name}: {'; '.join(faults)}")
+        return table
+
     def movies(self) -> DataFrame:
         """The catalog, one row per movie."""
         return self.table("movies")
@@ -58,7 +70,7 @@ class Inputs:
         return once_per(self.table("score_requests"), "request_id")
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder in which Parquet files with the schema of table `name` keep arriving."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -71,15 +83,3 @@ def feed_ratings(feed: DataFrame) -> DataFrame:
 def once_per(rows: DataFrame, identifier: str) -> DataFrame:
     """Drop redeliveries, which are equal in all columns. A stream remembers only the identifier."""
     return rows.dropDuplicates([identifier])
-
-
-def check_schema(frame: DataFrame, name: str) -> None:
-    """Raise a ValueError that names every column of table `name` that is absent or mistyped."""
-    found = dict(frame.dtypes)
-    faults = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'absent')}"
-        for field in StructType.fromDDL(SCHEMAS[name])
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise ValueError(f"Unexpected schema of {name}: {'; '.join(faults)}")

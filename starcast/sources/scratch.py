@@ -1,19 +1,22 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a result out cuts its lineage, survives the loss of any executor, and tells the optimizer
-its true size. Each Spark application works in a new subfolder of `spark.checkpoint.dir`.
+its true size. Each Spark application works in a new subfolder of `spark.checkpoint.dir`, which it
+removes when the program ends.
 """
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.files import Folder
@@ -77,9 +80,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def release_all(spark: SparkSession) -> None:
-    """Free all scratch space of this application, once its results are written or shown."""
-    _root(spark).remove()
+@atexit.register
+def release_all() -> None:
+    """Free all scratch space of this run. DataFrames that were built on it can no longer be read."""
+    while _roots:
+        with suppress(Py4JError, ConnectionError):
+            _roots.popitem()[1].remove()
 
 
 def _root(spark: SparkSession) -> _NewFolder:
