@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starcast.sources.scratch import materialize
 
-MAX_HISTOGRAM_ROWS = 20_000
-_RANGES_PER_STEP = 64
+MAX_HISTOGRAM_ROWS = 1_000_000
+_RANGES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -27,38 +25,34 @@ class RankedValue:
     total: int
 
 
-def values_at_ranks(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
-    """Exact order statistics, from a table with the `count` of each distinct `value`.
+def values_at_ranks(rows: DataFrame, column: str, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
+    """Exact order statistics of a number column. `ranks` maps the row count to the ranks, from 1.
 
-    `ranks` maps the total count to the wanted ranks, which start at 1. While there are too many
-    values to look at, they are cut into ranges, and only the range that holds a wanted rank is
-    searched further.
+    Rows are first counted per value. While there are too many values to look at, they are cut
+    into ranges, and only the range that holds a wanted rank is searched further.
     """
-    spans = _histogram(counts)
-    if not spans:
-        return []
-    ends = list(accumulate(n for _, _, n in spans))
+    return _search(rows.groupBy(F.col(column).alias("value")).count(), ranks)
 
-    def locate(rank: int) -> RankedValue:
-        index = bisect_left(ends, rank)
-        low, high, n = spans[index]
-        below = ends[index] - n
-        if low == high:
-            return RankedValue(low, below, n, ends[-1])
-        [inner] = values_at_ranks(counts.filter(F.col("value").between(low, high)), lambda _: [rank - below])
-        return replace(inner, below=below + inner.below, total=ends[-1])
 
-    return [locate(rank) for rank in ranks(ends[-1])]
+def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
+    spans = counts.limit(MAX_HISTOGRAM_ROWS + 1).select(F.col("value").alias("low"), "value", "count").toArrow()
+    if len(spans) > MAX_HISTOGRAM_ROWS:
+        counts = materialize(counts)
+        ranges = counts.repartitionByRange(_RANGES_PER_STEP, "value").withColumn("range", F.spark_partition_id())
+        summary = ranges.groupBy("range").agg(F.min("value").alias("low"), F.max("value"), F.sum("count"))
+        spans = summary.drop("range").toArrow()
+    lows, highs, sizes = (column.to_numpy() for column in spans.sort_by("low").columns)
+    ends, total = sizes.cumsum(), int(sizes.sum())
 
+    def locate(rank: int) -> RankedValue:
+        at = ends.searchsorted(rank)
+        low, high, below = lows[at].item(), highs[at].item(), int(ends[at] - sizes[at])
+        if low == high:
+            return RankedValue(low, below, int(sizes[at]), total)
+        [inner] = _search(counts.filter(F.col("value").between(low, high)), lambda _: [rank - below])
+        return replace(inner, below=below + inner.below, total=total)
 
-def _histogram(counts: DataFrame) -> list[tuple[Any, Any, int]]:
-    """Sorted, disjoint `(lowest value, highest value, rows)`, at most MAX_HISTOGRAM_ROWS of them."""
-    values = counts.select("value", "count").take(MAX_HISTOGRAM_ROWS + 1)
-    if len(values) <= MAX_HISTOGRAM_ROWS:
-        return sorted((value, value, n) for value, n in values)
-    ranges = counts.repartitionByRange(_RANGES_PER_STEP, "value").withColumn("range", F.spark_partition_id())
-    spans = ranges.groupBy("range").agg(F.min("value"), F.max("value"), F.sum("count")).drop("range")
-    return sorted(map(tuple, spans.collect()))
+    return [locate(rank) for rank in ranks(total)] if total else []
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:

@@ -38,3 +38,9 @@ def tabulate(rows: DataFrame, figures: Sequence[Mapping[str, Any]]) -> DataFrame
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same column names, repeats kept."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns. Unlike with `withColumns`, a later filter on them does not repeat the work."""
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(record)))

@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is. None of them runs a job."""
+"""Decisions about joins and partitions that depend on how large a table is."""
 
 from __future__ import annotations
 
@@ -6,12 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.sources.scratch import materialize
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for a table is within the session's broadcast limit."""
     return _size_in_bytes(table) <= _sql_settings(table.sparkSession).autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A table with a size that can be trusted. The optimizer cannot foresee how much a filter leaves."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table so small that Spark would read it with a few tasks. Larger ones stay put."""
     spark = rows.sparkSession

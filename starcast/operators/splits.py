@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, hashed_uniform, rating_digest
 from starcast.operators.joins import Lookup
 from starcast.operators.ordering import values_at_ranks
 from starcast.operators.reshape import repeat_rows, stack
-from starcast.operators.sizing import use_all_cores
+from starcast.operators.sizing import measured, use_all_cores
 from starcast.sources.scratch import materialize
 
 # The validation set is a tenth of all ratings; the inner test set is 30% of the training set.
 HOLDOUT_FRACTION, HOLDOUT_SEED = 0.1, 1
 TUNING_FRACTION, TUNING_SEED = 0.3, 42
+MAX_SORTED_ROWS = 500_000
 
 _QUARTILES = (Fraction(1, 4), Fraction(2, 4), Fraction(3, 4))
 _APPROXIMATE_ACCURACY = 1_000
-# The leading hex digits of a digest are its bucket, so a stratum has at most 256 buckets.
+# Each level of the search buckets rows by two more hex digits, so a stratum has at most 256 buckets.
 _BUCKET_DIGITS = 2
 
 
@@ -67,10 +69,10 @@ class Split:
 
 @dataclass(frozen=True)
 class _Boundary:
-    """The bucket in which a stratum's quota runs out: its number, its rows, and how many are drawn."""
+    """The bucket in which a stratum's quota runs out, its rows, and what is left of the quota for it."""
 
     bucket: int
-    size: int
+    rows: int
     quota: int
 
 
@@ -106,27 +108,22 @@ def flag_unseen(draw: DataFrame) -> DataFrame:
     drawn = flagged = draw.filter("drawn").select(*RATING_COLUMNS)
     for key, flag in (("user_id", "user_unseen"), ("movie_id", "movie_unseen")):
         unseen = draw.groupBy(key).agg(F.bool_and("drawn").alias(flag)).filter(flag)
-        flagged = Lookup(drawn, key)(flagged, unseen).fillna(False, flag)
+        flagged = Lookup(drawn, key)(flagged, measured(unseen)).fillna(False, flag)
     return flagged
 
 
 def stratified_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
     """Mark as `drawn` exactly ceil(fraction * n) valid ratings in each quartile range of column `by`.
 
-    Those with the lowest seeded digest are drawn. A histogram of the digests shows in which bucket
-    each stratum's quota runs out, and only that bucket is searched for the last drawn digest. So
-    the ratings are hashed once, and neither sorted nor shuffled.
+    Those with the lowest seeded digest are drawn. A histogram of the digests' leading digits shows
+    in which bucket each stratum's quota runs out, and only that bucket is looked at more closely.
+    So the ratings are hashed once, and neither sorted nor shuffled.
     """
     _check_fraction(fraction)
-    digest, bucket = rating_digest(seed), F.col("bucket")
-    leading_digits = F.conv(F.substring(digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
-    hashed = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("bucket", leading_digits))
-    hashed = hashed.withColumn("stratum", _stratum(by, _quartile_cuts(hashed, by)))
-
-    boundaries = _boundary_buckets(hashed, Fraction(str(fraction)))
-    boundary = _per_stratum([each.bucket for each in boundaries])
-    decided = hashed.filter(bucket != boundary).select(*RATING_COLUMNS, "stratum", (bucket < boundary).alias("drawn"))
-    return decided.unionByName(_draw_at_boundaries(hashed.filter(bucket == boundary), digest, boundaries))
+    digest, share = rating_digest(seed), Fraction(str(fraction))
+    hashed = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("bucket", _bucket(digest, 0)))
+    rows = hashed.withColumns({"stratum": _stratum(by, _quartile_cuts(hashed, by)), "copies": F.lit(1)})
+    return _draw_lowest(rows, digest, 0, lambda stratum, size: math.ceil(share * size))
 
 
 def approximate_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
@@ -159,8 +156,7 @@ def _quartile_cuts(ratings: DataFrame, by: str) -> list[float]:
     No row lies between a quartile and the value just below it, so that value serves, and 64-bit
     ids are never turned into doubles. A quartile that equals the minimum cuts nothing off.
     """
-    counts = materialize(ratings.groupBy(F.col(by).alias("value")).count())
-    found = values_at_ranks(counts, lambda n: [int(share * (n - 1)) + 1 for share in _QUARTILES])
+    found = values_at_ranks(ratings, by, lambda n: [int(share * (n - 1)) + 1 for share in _QUARTILES])
     return sorted(
         {
             each.value
@@ -170,34 +166,50 @@ def _quartile_cuts(ratings: DataFrame, by: str) -> list[float]:
     )
 
 
-def _boundary_buckets(hashed: DataFrame, fraction: Fraction) -> list[_Boundary]:
-    histogram, boundaries = sorted(hashed.groupBy("stratum", "bucket").count().collect()), []
-    for _, entries in groupby(histogram, key=lambda entry: entry.stratum):
-        sizes = {bucket: size for _, bucket, size in entries}
-        quota = math.ceil(fraction * sum(sizes.values()))
-        for bucket, size in sizes.items():
-            if quota <= size:
-                boundaries.append(_Boundary(bucket, size, quota))
-                break
-            quota -= size
+def _bucket(digest: Column, level: int) -> Column:
+    return F.conv(F.substring(digest, level * _BUCKET_DIGITS + 1, _BUCKET_DIGITS), 16, 10).cast("int")
+
+
+def _draw_lowest(rows: DataFrame, digest: Column, level: int, quota: Callable[[int, int], int]) -> DataFrame:
+    """Decide the rows outside each stratum's boundary bucket, and pass on those inside it.
+
+    `quota` maps a stratum and its size to the number of ratings to draw. Below the first level,
+    identical ratings are one row with a count of `copies`.
+    """
+    boundaries = _boundaries(rows, quota)
+    bucket, boundary = F.col("bucket"), _per_stratum([each.bucket for each in boundaries])
+    outside = rows.filter(bucket != boundary)
+    if level > 0:
+        outside = materialize(repeat_rows(outside, F.col("copies"), "copy"))
+    decided = outside.select(*RATING_COLUMNS, "stratum", (bucket < boundary).alias("drawn"))
+
+    inside = rows.filter(bucket == boundary).groupBy(*RATING_COLUMNS, "stratum").agg(F.sum("copies").alias("copies"))
+    if all(each.rows <= MAX_SORTED_ROWS for each in boundaries):
+        return decided.unionByName(_draw_by_sorting(inside, digest, [each.quota for each in boundaries]))
+    finer = materialize(inside.withColumn("bucket", _bucket(digest, level + 1)))
+    return decided.unionByName(_draw_lowest(finer, digest, level + 1, lambda stratum, _: boundaries[stratum - 1].quota))
+
+
+def _boundaries(rows: DataFrame, quota: Callable[[int, int], int]) -> list[_Boundary]:
+    histogram = rows.groupBy("stratum", "bucket").agg(F.count("*").alias("rows"), F.sum("copies").alias("size"))
+    boundaries = []
+    for stratum, group in groupby(sorted(histogram.collect()), key=lambda entry: entry.stratum):
+        buckets = list(group)
+        ends = [0, *accumulate(entry.size for entry in buckets)]
+        wanted = quota(stratum, ends[-1])
+        at = bisect_left(ends, wanted) - 1
+        boundaries.append(_Boundary(buckets[at].bucket, buckets[at].rows, wanted - ends[at]))
     return boundaries
 
 
-def _draw_at_boundaries(rows: DataFrame, digest: Column, boundaries: list[_Boundary]) -> DataFrame:
-    """Draw the rest of each quota. It may run out among identical rows, so those are counted and dealt out."""
-    # With the stratum's digit in front of the digest, one search serves all strata.
-    ticket = F.concat(F.col("stratum").cast("string"), digest)
-    counted = materialize(rows.groupBy(*RATING_COLUMNS, "stratum").count().withColumn("value", ticket))
-    starts = accumulate((each.size for each in boundaries), initial=0)
-    ranks = [start + each.quota for start, each in zip(starts, boundaries)]
-    found = values_at_ranks(counted, lambda _: ranks)
-    last_drawn = F.struct(
-        _per_stratum([last.value for last in found]).cast("string").alias("value"),
-        _per_stratum([rank - last.below for rank, last in zip(ranks, found)]).cast("long").alias("copy"),
-    )
-    drawn = F.struct("value", "copy") <= last_drawn
-    return materialize(repeat_rows(counted, F.col("count"), "copy").select(*RATING_COLUMNS, "stratum", drawn.alias("drawn")))
+def _draw_by_sorting(counted: DataFrame, digest: Column, quotas: list[int]) -> DataFrame:
+    """Fill each quota from at most MAX_SORTED_ROWS rows. It may run out among the copies of one."""
+    copies = F.col("copies")
+    before = F.sum(copies).over(Window.partitionBy("stratum").orderBy(digest, *RATING_COLUMNS)) - copies
+    ranked = repeat_rows(counted.withColumn("before", before), copies, "copy")
+    drawn = F.col("before") + F.col("copy") <= _per_stratum(quotas)
+    return materialize(ranked.select(*RATING_COLUMNS, "stratum", drawn.alias("drawn")))
 
 
-def _per_stratum(values: list[int | str]) -> Column:
-    return F.get(F.lit(values), F.col("stratum") - 1)
+def _per_stratum(values: list[int]) -> Column:
+    return F.get(F.lit(values).cast("array<long>"), F.col("stratum") - 1)

@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import MISSING_TEXT, RATING_COLUMNS
 from starcast.functions.text import scientific_decimal, scientific_integer
-from starcast.sources.delimited import OK, Parsed, evaluated_once
+from starcast.operators.reshape import evaluated_once
+from starcast.sources.delimited import OK, Parsed
 from starcast.sources.inputs import SCHEMAS
 from starcast.sources.tables import Table
 
 SPLIT_COLUMNS = (*RATING_COLUMNS, "title", "genres")
 SPLIT_SCHEMA = f"{SCHEMAS['ratings']}, title string, genres string"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # Text may hold line breaks, so a reader cannot split a file. The writer keeps them small instead.
 _ROWS_PER_FILE = 1_000_000
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, on_scale
 from starcast.functions.text import plain_decimal, plain_integer, split_fixed
+from starcast.operators.reshape import evaluated_once
 from starcast.sources.inputs import FILES_PER_BATCH
 
 SEPARATOR = "::"
@@ -109,9 +110,3 @@ def latest_entries(entries: DataFrame, order: Sequence[str] = ("line_id",)) -> D
     """A catalog with one row per movie: of several entries, the last in `order`."""
     latest = F.max_by(F.struct("title", "genres"), F.struct(*order))
     return entries.groupBy("movie_id").agg(latest.alias("latest")).select("movie_id", "latest.*")
-
-
-def evaluated_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns. Unlike with `withColumns`, a later filter on them does not repeat the work."""
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(record)))

@@ -1,13 +1,35 @@
 """Comparing results, and reading them into Python."""
 
 import math
+from unittest import mock
 
 import duckdb
+import hypothesis
 
 from starcast.session import small_frame
+from starcast.sources.files import Folder
 from starcast.sources.inputs import SCHEMAS
 
 TOLERANCE = 1e-7
+# Every example costs a Spark job.
+FEW_EXAMPLES = hypothesis.settings(max_examples=25, deadline=None, derandomize=True, database=None)
+
+
+class Stopped(Exception):
+    """Stands for a crash of the job."""
+
+
+def stopped_before_commit(table, label=""):
+    """Within the block, a job stops after writing a version of this table, just before it would count."""
+    touch = Folder.touch
+
+    def touch_or_stop(folder, name):
+        parent, _, version = folder.path.rpartition("/")
+        if parent.endswith(table) and version.endswith(label):
+            raise Stopped(folder.path)
+        touch(folder, name)
+
+    return mock.patch.object(Folder, "touch", touch_or_stop)
 
 
 def frame(spark, table, rows):
