@@ -131,7 +131,13 @@ def forecast(spark: SparkSession, data: str, model: str, requests: str, output:
 
 
 def stream(
-    spark: SparkSession, job: str, data: str, follow: list[str], output: str, frozen_model: str | None, every: str | None
+    spark: SparkSession,
+    job: str,
+    data: str,
+    follow: list[str],
+    output: str,
+    frozen_model: str | None,
+    every: str | None,
 ) -> DataFrame:
     """Run a streaming job on folders in which files keep arriving."""
     running = _STREAMS[job](Inputs(spark, data), output, frozen_model or f"{output}/model")
@@ -167,9 +173,22 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 _COMMANDS: Sequence[Callable[..., DataFrame]] = (
-    *(train, evaluate, report, tune, fit, refresh, forecast),
-    *(ingest, import_csv, validate, append, upsert, merge, split),
-    *(stream, query),
+    train,
+    evaluate,
+    report,
+    tune,
+    fit,
+    refresh,
+    forecast,
+    ingest,
+    import_csv,
+    validate,
+    append,
+    upsert,
+    merge,
+    split,
+    stream,
+    query,
 )
 _POSITIONAL = {
     "job": {"choices": _STREAMS},

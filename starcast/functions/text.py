@@ -7,8 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCIENTIFIC = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
-_DIGITS_OF_LONG = 19
+_SCIENTIFIC = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
 def split_fixed(text: Column, separator: str, fields: int) -> list[Column]:
@@ -35,16 +34,13 @@ def scientific_decimal(text: Column) -> Column:
 def scientific_integer(text: Column) -> Column:
     """A number such as `2e+09` as a bigint, or null unless it is exactly a 64-bit integer.
 
-    The point is moved within the digits, because a double would lose the end of a long id.
+    A double would lose the end of a long id, so the text is rounded as a decimal. It was an integer
+    if that leaves its significant digits as they are.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _SCIENTIFIC, group) for group in range(1, 5))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
-    zeros = shift + F.length(whole) - F.length(digits)
-    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    digits = F.trim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+    size, rounded = F.abs(scientific_decimal(text)), text.try_cast("decimal(20, 0)").try_cast("long")
     return (
         F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("long"))
-        .when(~text.rlike(_SCIENTIFIC), None)
-        .when(digits == "", 0)
-        .when(zeros.between(0, _DIGITS_OF_LONG), spelled_out.try_cast("long"))
+        .when((size == 0) & (digits == ""), 0)
+        .when(size.between(1, 2.0**63), F.when(F.trim(rounded.cast("string"), F.lit("-0")) == digits, rounded))
     )

@@ -40,9 +40,10 @@ class RefreshedModel:
         self._evidence = Table(spark, f"{folder}/ratings")
         self._catalog = Table(spark, f"{folder}/movies")
 
+    @scratch_scope()
     def start_from(self, ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> None:
         """Fit and save the model of these valid ratings, unless one has been saved already."""
-        if not Versions(self.spark, self.model_folder).finished():
+        if not Versions(self.spark, self.model_folder).exist():
             stored = ratings.withColumns({"event_id": F.lit(None).cast("long"), "generation": F.lit(0)})
             self._evidence.replace(stored.select(*_EVIDENCE))
             self._catalog.replace(movies.select("movie_id", "genres"))
@@ -52,10 +53,11 @@ class RefreshedModel:
         """The newest saved model. It stays readable after later refreshes."""
         return AdditiveModel.load(self.spark, self.model_folder)
 
+    @scratch_scope()
     def refresh(self, feed: DataFrame, batch: str | int) -> None:
         """Learn the valid ratings of a batch of the feed, apart from events that are known already."""
         generation = F.col("generation")
-        learned = int(Versions(self.spark, self.model_folder).finished()[-1].label)
+        learned = int(Versions(self.spark, self.model_folder).newest().label)
         known = self._evidence.read().filter(generation > 0).select("event_id")
         fresh = feed_ratings(feed).join(known, "event_id", "left_anti").withColumn("generation", F.lit(learned + 1))
         self._evidence.append(fresh.select(*_EVIDENCE), batch)
@@ -63,9 +65,8 @@ class RefreshedModel:
         evidence = self._evidence.read()
         earlier, new = evidence.filter(generation <= learned), evidence.filter(generation > learned)
         if not new.isEmpty():
-            with scratch_scope():
-                model = add_ratings(self.load(), earlier, new, self._catalog.read())
-                model.save(self.model_folder, label=str(learned + 1))
+            model = add_ratings(self.load(), earlier, new, self._catalog.read())
+            model.save(self.model_folder, label=str(learned + 1))
 
 
 def add_ratings(model: AdditiveModel, earlier: DataFrame, new: DataFrame, movies: DataFrame) -> AdditiveModel:

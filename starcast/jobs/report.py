@@ -16,13 +16,17 @@ from starcast.operators.evaluation import errors_by_stage, final_errors, overfit
 from starcast.operators.profiles import column_profile
 from starcast.operators.reshape import stack
 from starcast.operators.splits import HOLDOUT_SEED, Split, holdout_split, tuning_split
+from starcast.operators.trials import SplitCells
 from starcast.operators.tuning import ErrorSurface
 from starcast.session import run_together
 from starcast.sources.inputs import Inputs
+from starcast.sources.scratch import scratch_scope
 
+# Sections that share intermediate results, and so run one after the other.
 Sections = dict[str, Callable[[], DataFrame]]
 
 
+@scratch_scope()
 def write_report(
     spark: SparkSession, data_dir: str, output: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
 ) -> DataFrame:
@@ -44,18 +48,23 @@ def write_report(
 
 
 def _result_sections(outer: Split, movies: DataFrame, lambdas: Lambdas) -> list[Sections]:
+    cells = cache(lambda: SplitCells.of(outer, movies).once())
     return [
         {"profile": lambda: _profile(outer.train, movies)},
-        {"stages": lambda: _figures(errors_by_stage(outer, movies), F.col("stage"))},
-        {"final": lambda: _figures(final_errors(outer, movies, lambdas), F.lit("rmse"))},
+        {
+            "stages": lambda: _figures(errors_by_stage(cells()), F.col("stage")),
+            "final": lambda: _figures(final_errors(cells(), lambdas), F.lit("rmse")),
+        },
     ]
 
 
 def _tuning_sections(inner: Split, movies: DataFrame, lambdas: Lambdas) -> list[Sections]:
     """Diagnosis and tuning are given the inner split only, so they cannot read the validation set."""
+    cells = cache(lambda: SplitCells.of(inner, movies).once())
+    surface = cache(lambda: ErrorSurface(cells()))
 
     def overfit() -> DataFrame:
-        gaps = overfit_gaps(inner, movies).toDF("stage", inner.train_name, inner.test_name, "gap")
+        gaps = overfit_gaps(cells()).toDF("stage", inner.train_name, inner.test_name, "gap")
         return _figures(gaps.unpivot("stage", [inner.train_name, inner.test_name], "dataset", "rmse"), F.col("stage"))
 
     def largest_residual() -> DataFrame:
@@ -65,11 +74,10 @@ def _tuning_sections(inner: Split, movies: DataFrame, lambdas: Lambdas) -> list[
     def curve(points: DataFrame) -> DataFrame:
         return _figures(points.withColumn("dataset", F.lit(inner.test_name)), F.col("reg_param"))
 
-    surface = cache(lambda: ErrorSurface(inner, movies))
     return [
-        {"overfit": overfit},
         {"residual": largest_residual},
         {
+            "overfit": overfit,
             "sweep_uf": lambda: curve(surface().user_curve()),
             "sweep_gf": lambda: curve(surface().guk_curve(lambda_user=lambdas.user)),
         },

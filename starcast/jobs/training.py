@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,19 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, AdditiveModel, Lambdas, fit_standard_model
-from starcast.operators.evaluation import final_errors
+from starcast.operators.evaluation import final_errors, overfit_gaps
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
+from starcast.operators.trials import SplitCells
 from starcast.operators.tuning import DEFAULT_GRID, ErrorSurface, best_reg_param
 from starcast.session import run_together
 from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Unpacked, read_archives, unpack
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings
 from starcast.sources.inputs import once_per
+from starcast.sources.scratch import scratch_scope
 from starcast.sources.tables import Table
 
 
+@scratch_scope()
 def train_from_archives(
     spark: SparkSession, archives: str, output: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
 ) -> DataFrame:
@@ -30,28 +34,33 @@ def train_from_archives(
     """
     work = Workspace(spark, output, {"archives": archives, "seed": seed, "lambdas": asdict(lambdas)})
     unpacked = Unpacked(work.table("text", lambda: unpack(read_archives(spark, archives), "archive").blocks), "archive")
-    rating_lines = parse_ratings(unpacked.lines(RATINGS_MEMBER))
+    rating_lines = cache(parse_ratings(unpacked.lines(RATINGS_MEMBER)).once)
     movie_lines = parse_movies(unpacked.lines(MOVIES_MEMBER))
-    parsed = {
-        "ratings": lambda: rating_lines.accepted.select(*RATING_COLUMNS),
+    ratings = work.table("ratings", lambda: rating_lines().accepted.select(*RATING_COLUMNS))
+    small_stages = {
         "movies": lambda: latest_entries(movie_lines.accepted, ["archive", "member_name", "line_no"]),
         "quarantine/archives": unpacked.damaged,
-        "quarantine/rating_lines": lambda: rating_lines.rejected,
+        "quarantine/rating_lines": lambda: rating_lines().rejected,
         "quarantine/movie_lines": lambda: movie_lines.rejected,
     }
-    ratings, movies, *_ = run_together(spark, lambda stage: work.table(*stage), parsed.items())
+    movies, *_ = run_together(spark, lambda stage: work.table(*stage), small_stages.items())
 
     split = work.split("train", "validation", lambda: holdout_split(ratings, seed=seed))
-    work.model("model", lambda: fit_standard_model(split.train, movies, lambdas))
-    return work.table("errors", lambda: final_errors(split, movies, lambdas))
+    last_stages = [
+        lambda: work.model("model", lambda: fit_standard_model(split.train, movies, lambdas)),
+        lambda: work.table("errors", lambda: final_errors(SplitCells.of(split, movies), lambdas)),
+    ]
+    return run_together(spark, lambda stage: stage(), last_stages)[-1]
 
 
+@scratch_scope()
 def fit_and_save(ratings: DataFrame, movies: DataFrame, model_folder: str, lambdas: Lambdas = SHRUNK) -> AdditiveModel:
     """Fit the standard model on the valid ratings, save it, and return it as loaded again."""
     fit_standard_model(ratings.filter(is_valid_rating()), movies, lambdas).save(model_folder)
     return AdditiveModel.load(ratings.sparkSession, model_folder)
 
 
+@scratch_scope()
 def tune_and_save(
     ratings: DataFrame, movies: DataFrame, output: str, grid: Sequence[float] = DEFAULT_GRID, seed: int = HOLDOUT_SEED
 ) -> DataFrame:
@@ -61,17 +70,17 @@ def tune_and_save(
     """
     spark = ratings.sparkSession
     split = holdout_split(ratings.filter(is_valid_rating()), seed=seed)
-    surface = ErrorSurface(tuning_split(split.train), movies)
+    surface = ErrorSurface(SplitCells.of(tuning_split(split.train), movies))
     lambda_user = best_reg_param(Table(spark, f"{output}/curves/uf").replace(surface.user_curve(grid)))
     lambda_guk = best_reg_param(Table(spark, f"{output}/curves/gf").replace(surface.guk_curve(grid, lambda_user)))
 
     lambdas = Lambdas(lambda_user, lambda_guk)
     fit_standard_model(split.train, movies, lambdas).save(f"{output}/model")
-    summary = final_errors(split, movies, lambdas).agg(
+    summary = overfit_gaps(SplitCells.of(split, movies), lambdas, ["gf"]).select(
         F.lit(lambda_user).alias("lambda_user"),
         F.lit(lambda_guk).alias("lambda_guk"),
-        F.max(F.when(~split.held_out, F.col("rmse"))).alias("train_rmse"),
-        F.max(F.when(split.held_out, F.col("rmse"))).alias("validation_rmse"),
+        "train_rmse",
+        F.col("test_rmse").alias("validation_rmse"),
     )
     return Table(spark, f"{output}/summary").replace(summary)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models.additive import AdditiveModel
 from starcast.operators.splits import Split
 from starcast.session import run_together
+from starcast.sources.files import Folder
 from starcast.sources.tables import Table, Versions
 
 
@@ -23,10 +24,10 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, Any]):
         self.spark, self.folder = spark, folder
         recorded = Versions(spark, self.path("settings"))
-        if not recorded.finished():
+        if not recorded.exist():
             with recorded.add() as target:
                 target.write_json("settings.json", settings)
-        elif (earlier := recorded.newest().read_json("settings.json")) != settings:
+        elif (earlier := Folder(spark, recorded.newest().path).read_json("settings.json")) != settings:
             raise ValueError(f"{folder} holds a run with the settings {earlier}; use a new folder for {settings}")
 
     def path(self, stage: str) -> str:
@@ -46,7 +47,7 @@ class Workspace:
 
     def model(self, stage: str, fit: Callable[[], AdditiveModel]) -> AdditiveModel:
         """A stage that gives a saved model."""
-        if not Versions(self.spark, self.path(stage)).finished():
+        if not Versions(self.spark, self.path(stage)).exist():
             fit().save(self.path(stage))
         return AdditiveModel.load(self.spark, self.path(stage))
 

@@ -21,6 +21,7 @@ from starcast.functions.ratings import genre_key
 from starcast.operators.joins import Lookup, lookup
 from starcast.operators.reshape import stack
 from starcast.session import run_together, small_frame
+from starcast.sources.files import Folder
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import Versions
 
@@ -108,14 +109,12 @@ class AdditiveModel:
         for effect in self.effects:
             table = self.tables[effect.name].select(*effect.keys, effect.name)
             coefficients.setdefault(effect.keys, []).append(table)
-        keyed = rows
+        joined = rows
         if movies is not None:
             by_movie = [movies.select("movie_id", "genres"), *coefficients.pop(("movie_id",), [])]
-            keyed = lookup(rows, "movie_id", *by_movie).withColumn("genre_key", genre_key()).drop("genres")
-        joined = keyed
+            joined = lookup(rows, "movie_id", *by_movie).withColumn("genre_key", genre_key())
         for keys, tables in coefficients.items():
-            probe = rows if set(keys) <= set(rows.columns) else keyed
-            joined = Lookup(probe, keys)(joined, *tables)
+            joined = Lookup(rows if set(keys) & set(rows.columns) else joined, keys)(joined, *tables)
         terms = [effect.name for effect in self.effects]
         kept = [*rows.columns, *(["genre_key"] if movies is not None else [])]
         return joined.select(*kept, self.br.alias("br"), *terms).withColumn("fcast_rating", self.forecast_column())
@@ -165,7 +164,7 @@ class AdditiveModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> AdditiveModel:
         """The newest model saved in a folder."""
-        source = Versions(spark, folder).newest()
+        source = Folder(spark, Versions(spark, folder).newest().path)
         saved = source.read_json("model.json")
         effects = tuple(Effect(each["name"], tuple(each["keys"]), each["shrinkage"]) for each in saved["effects"])
         tables = {effect.name: spark.read.parquet(f"{source.path}/{effect.name}") for effect in effects}

@@ -54,18 +54,21 @@ def genre_clusters(movies: DataFrame, k: int = 20, seed: int = 1) -> Clusters:
 
 def k_means(vectors: DataFrame, dimensions: list[str], k: int, seed: int) -> Clusters:
     """Put rows, identified by their first column, into at most `k` clusters by their `vector`."""
-    features = in_fixed_order(vectors, vectors.columns[:1]).withColumn("features", array_to_vector("vector"))
-    fingerprint = F.xxhash64("vector")
-    # Spark ML's k-means fails unless there are at least two different vectors.
-    if not vectors.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
-        assigned = features.withColumn("cluster_id", F.lit(0))
-    else:
-        method = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE, predictionCol="cluster_id")
-        assigned = method.fit(features).transform(vectors.withColumn("features", array_to_vector("vector")))
-    center = vector_to_array(Summarizer.mean(F.col("features")))
+    assigned = _assign(vectors, k, seed)
+    center = vector_to_array(Summarizer.mean(array_to_vector("vector")))
     centers = materialize(assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), center.alias("center")))
     gaps = F.zip_with("vector", "center", lambda value, mean: (value - mean) * (value - mean))
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
     # There are at most k centers.
-    members = assigned.join(F.broadcast(centers), "cluster_id")
-    return Clusters(members.select(*vectors.drop("vector").columns, "cluster_id", distance.alias("distance")), centers, dimensions)
+    members = assigned.join(F.broadcast(centers), "cluster_id").withColumn("distance", distance)
+    return Clusters(members.select(*vectors.drop("vector").columns, "cluster_id", "distance"), centers, dimensions)
+
+
+def _assign(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+    fingerprint, features = F.xxhash64("vector"), array_to_vector("vector").alias("features")
+    # Spark ML's k-means fails unless there are at least two different vectors.
+    if not vectors.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        return vectors.withColumn("cluster_id", F.lit(0))
+    method = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE, predictionCol="cluster_id")
+    fitted = method.fit(in_fixed_order(vectors, vectors.columns[:1]).select(features))
+    return fitted.transform(vectors.select("*", features)).drop("features")

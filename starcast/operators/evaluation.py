@@ -17,8 +17,8 @@ from starcast.operators.enrich import with_genre_key
 from starcast.operators.joins import Lookup, lookup
 from starcast.operators.reshape import stack, tabulate
 from starcast.operators.sizing import use_all_cores
-from starcast.operators.splits import HOLDOUT_FRACTION, Split, holdout_split
-from starcast.operators.trials import STAGES, TEST, TRAIN, Trial, split_cells, sum_cells, trial_cells
+from starcast.operators.splits import HOLDOUT_FRACTION, holdout_split
+from starcast.operators.trials import STAGES, TEST, TRAIN, SplitCells, Trial, sum_cells, trial_cells
 from starcast.session import run_together
 from starcast.sources.scratch import materialize
 
@@ -26,52 +26,41 @@ _BOOTSTRAP_GROUPS = 4_096
 _LARGEST_BOOTSTRAP_WEIGHT = 12
 
 
-def final_errors(split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:
-    """Fit on the split's training rows; give `n` and `rmse` of each `dataset` that has rows."""
-    return errors_by_stage(split, movies, lambdas, stages=["gf"]).drop("stage")
+def final_errors(cells: SplitCells, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """`n` and `rmse` of each `dataset` that has rows, for the model of the training rows."""
+    return errors_by_stage(cells, lambdas, stages=["gf"]).drop("stage")
 
 
-def errors_by_stage(
-    split: Split, movies: DataFrame, lambdas: Lambdas = UNSHRUNK, stages: Sequence[str] = STAGES
-) -> DataFrame:
+def errors_by_stage(cells: SplitCells, lambdas: Lambdas = UNSHRUNK, stages: Sequence[str] = STAGES) -> DataFrame:
     """`n` and `rmse` of each `dataset` that has rows, forecasting with the terms up to each `stage`."""
-    cells, trial = split_cells(split, movies)
     figures = [
-        {"stage": stage, "dataset": dataset, "n": trial.n(side), "rmse": trial.rmse(side, lambdas, stage)}
+        {"stage": stage, "dataset": dataset, "n": cells.trial.n(side), "rmse": cells.trial.rmse(side, lambdas, stage)}
         for stage in stages
-        for side, dataset in ((TRAIN, split.train_name), (TEST, split.test_name))
+        for side, dataset in cells.datasets.items()
     ]
-    return tabulate(cells, figures).filter(F.col("n") > 0)
+    return tabulate(cells.rows, figures).filter(F.col("n") > 0)
 
 
-def overfit_gaps(split: Split, movies: DataFrame, lambdas: Lambdas = UNSHRUNK) -> DataFrame:
-    """Training and test error side by side. A stage that widens the `gap` is fitting noise."""
-    cells, trial = split_cells(split, movies)
+def overfit_gaps(cells: SplitCells, lambdas: Lambdas = UNSHRUNK, stages: Sequence[str] = STAGES) -> DataFrame:
+    """`train_rmse` and `test_rmse` side by side. A `stage` that widens their `gap` is fitting noise."""
     figures = [
-        {
-            "stage": stage,
-            "train_rmse": trial.rmse(TRAIN, lambdas, stage),
-            "test_rmse": trial.rmse(TEST, lambdas, stage),
-        }
-        for stage in STAGES
+        {"stage": stage} | {f"{side}_rmse": cells.trial.rmse(side, lambdas, stage) for side in (TRAIN, TEST)}
+        for stage in stages
     ]
-    return tabulate(cells, figures).withColumn("gap", F.col("test_rmse") - F.col("train_rmse"))
+    return tabulate(cells.rows, figures).withColumn("gap", F.col("test_rmse") - F.col("train_rmse"))
 
 
-def judge_against_target(
-    split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK, target: float = TARGET_RMSE
-) -> DataFrame:
+def judge_against_target(cells: SplitCells, lambdas: Lambdas = SHRUNK, target: float = TARGET_RMSE) -> DataFrame:
     """The held-out error, the band of twice that, its ratio to the mean rating, and the verdict."""
-    cells, trial = split_cells(split, movies)
-    error = trial.rmse(TEST, lambdas)
+    error = cells.trial.rmse(TEST, lambdas)
     figures = {
         "rmse": error,
         "error_band": 2 * error,
-        "cv": error / trial.mean_rating(TEST),
+        "cv": error / cells.trial.mean_rating(TEST),
         "target": target,
         "meets_target": error < target,
     }
-    return tabulate(cells, [figures]).filter(F.col("rmse").isNotNull())
+    return tabulate(cells.rows, [figures]).filter(F.col("rmse").isNotNull())
 
 
 def cross_validate(ratings: DataFrame, movies: DataFrame, folds: int = 5, lambdas: Lambdas = SHRUNK) -> DataFrame:
@@ -104,9 +93,10 @@ def seed_stability(
     """Repeat the holdout and the fit for each seed, to see how much of the error is luck."""
 
     def measure(seed: int) -> DataFrame:
-        cells, trial = split_cells(holdout_split(ratings, fraction, seed), movies)
+        cells = SplitCells.of(holdout_split(ratings, fraction, seed), movies)
+        trial = cells.trial
         figures = {"n_train": trial.n(TRAIN), "n_validation": trial.n(TEST), "rmse": trial.rmse(TEST, lambdas)}
-        return tabulate(cells, [{"seed": seed, **figures}])
+        return tabulate(cells.rows, [{"seed": seed, **figures}])
 
     return stack(run_together(ratings.sparkSession, measure, seeds)).withColumn("meets_target", F.col("rmse") < target)
 
@@ -155,12 +145,7 @@ def _totals_before(yearly_totals: DataFrame, years: list[int], *keys: str) -> Da
 
 
 def bootstrap_interval(
-    split: Split,
-    movies: DataFrame,
-    lambdas: Lambdas = SHRUNK,
-    confidence: float = 0.95,
-    replicates: int = 2_000,
-    seed: int = 1,
+    cells: SplitCells, lambdas: Lambdas = SHRUNK, confidence: float = 0.95, replicates: int = 2_000, seed: int = 1
 ) -> DataFrame:
     """A confidence interval for the held-out error, resampling whole users and not refitting.
 
@@ -168,10 +153,9 @@ def bootstrap_interval(
     Massive Data Streams). Users are summed into random groups, whose totals vary just as the
     users' do, so the cost of the replicates does not grow with the data.
     """
-    cells, trial = split_cells(split, movies)
-    n, total = F.col("n"), F.col("total")
+    trial, n, total = cells.trial, F.col("n"), F.col("total")
     users = (
-        cells.groupBy("user_id")
+        cells.rows.groupBy("user_id")
         .agg(trial.n(TEST).alias("n"), F.sum(trial.squared_error(TEST, lambdas)).alias("total"))
         .filter(n > 0)
     )

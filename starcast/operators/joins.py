@@ -16,17 +16,22 @@ _SALT = "_salt"
 
 
 class Lookup:
-    """Attaches tables with one row per key to rows whose keys are distributed like `probe`'s.
+    """Attaches tables with one row per key to rows that derive from `probe`.
 
-    A table whose size is within `spark.sql.autoBroadcastJoinThreshold` is broadcast. Beyond that
-    the join shuffles, and the rows of hot keys are salted over all partitions, each of which gets
-    a copy of those keys' table rows. Hot keys are measured once, when first needed, so a loop
-    should keep its Lookup.
+    What is small is decided by `spark.sql.autoBroadcastJoinThreshold`:
+
+    - A small table is broadcast.
+    - If only the probe is small, its keys are broadcast to filter the table before it is shuffled.
+    - Otherwise the rows of hot keys are salted over all partitions, each of which gets a copy of
+      those keys' table rows. Hot keys are measured once, so a loop should keep its Lookup.
+
+    The probe stands in for rows that are costly to compute twice. It must have all their key
+    values, in at least one of the key columns.
     """
 
     def __init__(self, probe: DataFrame, keys: str | Sequence[str]):
-        self._probe = probe
         self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._probe = probe.select(*(key for key in self._keys if key in probe.columns))
         self._hot: list[int] | None = None
 
     def __call__(self, rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
@@ -35,9 +40,12 @@ class Lookup:
         for table in tables:
             if fits_broadcast(table):
                 rows = rows.join(F.broadcast(table), self._keys, how)
+            elif fits_broadcast(self._probe):
+                needed = table.join(F.broadcast(self._probe.distinct()), self._probe.columns, "left_semi")
+                rows = rows.join(needed, self._keys, how)
             else:
                 large.append(table)
-        if large and not fits_broadcast(self._probe) and self._hot_hashes():
+        if large and self._hot_hashes():
             return self._join_salted(rows, large, how)
         for table in large:
             rows = rows.join(table, self._keys, how)
@@ -65,7 +73,7 @@ class Lookup:
         return self._hot
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).cast(self._probe.schema[key].dataType) for key in self._keys))
+        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._probe.schema))
 
 
 def lookup(rows: DataFrame, keys: str | Sequence[str], *tables: DataFrame, how: str = "left") -> DataFrame:

@@ -1,15 +1,16 @@
 """Approximate nearest neighbors among users' vectors, searched until a measured recall is reached.
 
-Random hyperplanes give each vector a code that close vectors tend to start alike in. Users are
-sorted by code and cut into leaves of equal size, and a task searches one leaf. A leaf is bounded
-even when many users have the same vector, and each new set of planes finds more true neighbors.
+Planes halfway between random pairs of users give each vector a code, whose first bits tend to agree
+for close vectors. Users are sorted by code and cut into leaves of equal size, and a task searches
+one leaf. A leaf is bounded even when many users have the same vector, and each new set of planes
+finds more true neighbors.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ordering import top_per_group, with_position
 from starcast.operators.sizing import shuffle_partitions
+from starcast.session import small_frame
 from starcast.sources.scratch import materialize, release
 
 LEAF_SIZE = 2_048
 _ORDERS_PER_PASS = 6
-_CODE_BITS = 48
+_MAX_PASSES = 50
+_CODE_BITS = 56
 _PROBES = 512
+_USERS_PER_BLOCK = 64
 _SAME_DISTANCE = 1e-9
 _PAIR_SCHEMA = "user_id long, neighbor_id long, distance double"
 
@@ -37,17 +41,20 @@ def nearest_users(vectors: DataFrame, k: int = 5, recall: float = 0.95, seed: in
     if not (0 < 2 * k < LEAF_SIZE and 0 < recall < 1):
         raise ValueError(f"k must be from 1 to {LEAF_SIZE // 2 - 1}, and recall between 0 and 1")
     vectors = vectors.select("user_id", "vector")
-    n_users, radii = vectors.count(), materialize(_true_radii(vectors, k, seed))
+    probes = vectors.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(_PROBES).toArrow()
+    n_users, radii = vectors.count(), F.broadcast(materialize(_true_radii(vectors, probes, k)))
     is_true = (F.col("distance") <= F.col("radius") + _SAME_DISTANCE).cast("double")
-    best = None
-    for attempt in count():
-        found = _search_leaves(vectors, n_users, k, [seed, attempt])
-        previous, best = best, materialize(_nearest(found.unionByName(best.drop("place")) if best else found, k))
-        if previous:
-            release(previous)
-        reached = best.join(F.broadcast(radii), "user_id").agg(F.avg(is_true)).first()[0]
+    best = small_frame(vectors.sparkSession, [], _PAIR_SCHEMA)
+    for attempt in range(_MAX_PASSES):
+        found = _search_leaves(_coded(vectors, probes, [seed, attempt]), n_users, k)
+        previous, best = best, materialize(_nearest(found.unionByName(best.drop("place")), k))
+        release(previous)
+        reached = best.join(radii, "user_id").agg(F.avg(is_true)).first()[0]
         if reached is None or reached >= recall:
-            return best.select("user_id", "place", "neighbor_id", "distance")
+            break
+    else:
+        warnings.warn(f"The search ended at a recall of {reached:.3f}, below {recall}", stacklevel=2)
+    return best.select("user_id", "place", "neighbor_id", "distance")
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
@@ -55,9 +62,8 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(distinct, ["user_id"], ["distance", "neighbor_id"], k)
 
 
-def _true_radii(vectors: DataFrame, k: int, seed: int) -> DataFrame:
-    """The distance from each of at most _PROBES users to their true k-th nearest, in one scan."""
-    probes = vectors.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(_PROBES).toArrow()
+def _true_radii(vectors: DataFrame, probes: pa.Table, k: int) -> DataFrame:
+    """The distance from each probe user to their true k-th nearest, in one scan."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,26 +73,32 @@ def _true_radii(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     return nearest.groupBy("user_id").agg(F.max("distance").alias("radius"))
 
 
-def _search_leaves(vectors: DataFrame, n_users: int, k: int, seeds: list[int]) -> DataFrame:
+def _coded(vectors: DataFrame, probes: pa.Table, seeds: list[int]) -> DataFrame:
+    """Each user once per order, with a `code` whose highest bits are the order's number."""
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(pa.Table.from_batches([batch]))
             for order in range(_ORDERS_PER_PASS):
-                planes = np.random.default_rng([*seeds, order]).standard_normal((points.shape[1], _CODE_BITS))
-                codes = (points @ planes > 0) @ (1 << np.arange(_CODE_BITS)) + (order << _CODE_BITS)
+                one, other = np.random.default_rng([*seeds, order]).choice(_matrix(probes), (2, _CODE_BITS))
+                sides = points @ (one - other).T > (one * one - other * other).sum(axis=1) / 2
+                codes = sides @ (1 << np.arange(_CODE_BITS)) + (order << _CODE_BITS)
                 yield batch.append_column("code", pa.array(codes))
 
+    return vectors.mapInArrow(encode, "user_id long, vector array<double>, code long")
+
+
+def _search_leaves(coded: DataFrame, n_users: int, k: int) -> DataFrame:
     def search(leaf: pa.Table) -> pa.Table:
         return _closest_pairs(leaf, leaf, k)
 
-    coded = vectors.mapInArrow(encode, "user_id long, vector array<double>, code long")
     # Every order takes up exactly n_users positions, so no leaf straddles two of them.
     leaves_per_order = math.ceil(n_users / LEAF_SIZE)
     scaled = (F.col("position") - 1).cast("decimal(20)") * leaves_per_order
     return (
         with_position(coded, ["code", "user_id"])
         .select(F.call_function("div", scaled, F.lit(max(n_users, 1))).alias("leaf"), "user_id", "vector")
-        .repartition(shuffle_partitions(vectors.sparkSession), "leaf")
+        .repartition(shuffle_partitions(coded.sparkSession), "leaf")
         .groupBy("leaf")
         .applyInArrow(search, _PAIR_SCHEMA)
     )
@@ -96,12 +108,15 @@ def _closest_pairs(users: pa.Table, others: pa.Table, k: int) -> pa.Table:
     """Each user's `k` closest others. One more is taken, because a user may meet themselves."""
     points, candidates = _matrix(users), _matrix(others)
     taken = min(k + 1, len(candidates))
-    remoteness = (candidates * candidates).sum(axis=1) - 2 * points @ candidates.T
-    at_other = np.argpartition(remoteness, taken - 1, axis=1)[:, :taken].ravel()
+    norms, closest = (candidates * candidates).sum(axis=1), []
+    for block in np.array_split(points, math.ceil(len(points) / _USERS_PER_BLOCK)):
+        closest.append(np.argpartition(norms - 2 * block @ candidates.T, taken - 1, axis=1)[:, :taken].ravel())
+    at_other = np.concatenate(closest)
     at_user = np.repeat(np.arange(len(points)), taken)
     user_ids, other_ids = users["user_id"].to_numpy()[at_user], others["user_id"].to_numpy()[at_other]
     distances = np.linalg.norm(points[at_user] - candidates[at_other], axis=1)
-    return pa.table({"user_id": user_ids, "neighbor_id": other_ids, "distance": distances}).filter(user_ids != other_ids)
+    pairs = pa.table({"user_id": user_ids, "neighbor_id": other_ids, "distance": distances})
+    return pairs.filter(user_ids != other_ids)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.sources.scratch import materialize
 
-MAX_HISTOGRAM_ROWS = 1_000_000
+MAX_HISTOGRAM_ROWS = 50_000
 _RANGES_PER_STEP = 256
 
 
@@ -29,30 +33,35 @@ def values_at_ranks(rows: DataFrame, column: str, ranks: Callable[[int], Sequenc
     """Exact order statistics of a number column. `ranks` maps the row count to the ranks, from 1.
 
     Rows are first counted per value. While there are too many values to look at, they are cut
-    into ranges, and only the range that holds a wanted rank is searched further.
+    into ranges, and only the ranges that hold a wanted rank are searched further.
     """
     return _search(rows.groupBy(F.col(column).alias("value")).count(), ranks)
 
 
 def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
-    spans = counts.limit(MAX_HISTOGRAM_ROWS + 1).select(F.col("value").alias("low"), "value", "count").toArrow()
-    if len(spans) > MAX_HISTOGRAM_ROWS:
-        counts = materialize(counts)
-        ranges = counts.repartitionByRange(_RANGES_PER_STEP, "value").withColumn("range", F.spark_partition_id())
-        summary = ranges.groupBy("range").agg(F.min("value").alias("low"), F.max("value"), F.sum("count"))
-        spans = summary.drop("range").toArrow()
-    lows, highs, sizes = (column.to_numpy() for column in spans.sort_by("low").columns)
-    ends, total = sizes.cumsum(), int(sizes.sum())
-
-    def locate(rank: int) -> RankedValue:
-        at = ends.searchsorted(rank)
-        low, high, below = lows[at].item(), highs[at].item(), int(ends[at] - sizes[at])
-        if low == high:
-            return RankedValue(low, below, int(sizes[at]), total)
-        [inner] = _search(counts.filter(F.col("value").between(low, high)), lambda _: [rank - below])
-        return replace(inner, below=below + inner.below, total=total)
-
-    return [locate(rank) for rank in ranks(total)] if total else []
+    histogram = counts.limit(MAX_HISTOGRAM_ROWS + 1).toArrow()
+    if len(histogram) <= MAX_HISTOGRAM_ROWS:
+        return _read_off(zip(*histogram.to_pydict().values()), ranks)
+
+    counts = materialize(counts)
+    ranged = counts.repartitionByRange(_RANGES_PER_STEP, "value").withColumn("range", F.spark_partition_id())
+    summary = ranged.groupBy("range").agg(F.min("value"), F.max("value"), F.sum("count")).collect()
+    ranges = _read_off((((low, high), size) for _, low, high, size in summary), ranks)
+    kept, total = {each.value: each.copies for each in ranges}, ranges[0].total
+    skipped = [each.below - sum(size for bounds, size in kept.items() if bounds < each.value) for each in ranges]
+    remaining = counts.filter(reduce(or_, (F.col("value").between(*bounds) for bounds in kept)))
+    found = _search(remaining, lambda _: [rank - rows for rank, rows in zip(ranks(total), skipped)])
+    return [replace(each, below=each.below + rows, total=total) for each, rows in zip(found, skipped)]
+
+
+def _read_off(histogram: Iterable[tuple[Any, int]], ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
+    entries = sorted(histogram)
+    if not entries:
+        return []
+    values, sizes = zip(*entries)
+    ends = list(accumulate(sizes))
+    places = [bisect_left(ends, rank) for rank in ranks(ends[-1])]
+    return [RankedValue(values[at], ends[at] - sizes[at], sizes[at], ends[-1]) for at in places]
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.sizing import shuffle_partitions
+
 ROWS_PER_CHUNK = 50_000
 
 
@@ -23,7 +25,7 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     chunks = (
         counted.filter(times > ROWS_PER_CHUNK)
         .withColumn("_first", F.explode(F.sequence(one, times, F.lit(ROWS_PER_CHUNK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
     copies = F.explode(F.sequence(first, F.least(times, first + ROWS_PER_CHUNK - 1)))
     return short.unionByName(chunks).select(*rows.columns, copies.alias(name))

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.scratch import materialize
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size for a table is within the session's broadcast limit."""
-    return _size_in_bytes(table) <= _sql_settings(table.sparkSession).autoBroadcastJoinThreshold()
+    """Whether the optimizer's size for a table is within the session's broadcast limit.
+
+    That size starts from the bytes of the files read and allows for the worst case of each join.
+    It does not allow for exploded rows, so a table that has any never fits.
+    """
+    if _size_in_bytes(table) > _sql_settings(table.sparkSession).autoBroadcastJoinThreshold():
+        return False
+    return "Generate" not in _optimized_plan(table).toString()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -33,14 +40,23 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
+def files_for(rows: DataFrame) -> int:
+    """How many files of the size of a read partition the rows fill."""
+    return _size_in_bytes(rows) // _sql_settings(rows.sparkSession).filesMaxPartitionBytes() + 1
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return _sql_settings(spark).numShufflePartitions()
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _optimized_plan(table).stats().sizeInBytes()
+
+
+def _optimized_plan(table: DataFrame) -> JavaObject:
+    return table._jdf.queryExecution().optimizedPlan()
 
 
-def _sql_settings(spark: SparkSession):
+def _sql_settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().conf()

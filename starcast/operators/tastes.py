@@ -69,14 +69,16 @@ def taste_vectors(ratings: DataFrame, movies: DataFrame, min_ratings: int = 1) -
     """Each user's number `n` of ratings and `vector` of tastes, and the genres that it runs over."""
     model = fit_movie_effects(ratings)
     genres = genre_names(movies.join(model.tables["mf"], "movie_id", "left_semi"))
-    known = F.when(F.col("genre").isNotNull(), F.struct("genre", "taste"))
+    entries = [f"taste_{index}" for index in range(len(genres))]
     users = (
         genre_tastes(ratings, movies, model)
         .filter(F.col("user_n") >= min_ratings)
-        .groupBy("user_id", F.col("user_n").alias("n"))
-        .agg(F.map_from_entries(F.collect_list(known)).alias("tastes"))
+        .groupBy("user_id", "user_n")
+        .pivot("genre", genres)
+        .sum("taste")
+        .toDF("user_id", "n", *entries)
     )
-    vector = _vector([or_zero(F.try_element_at("tastes", F.lit(genre))) for genre in genres])
+    vector = _vector([or_zero(entry) for entry in entries])
     return materialize(users.select("user_id", "n", vector.alias("vector"))), genres
 
 

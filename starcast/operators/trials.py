@@ -8,8 +8,8 @@ movie, and the large user and cell coefficient tables are never joined back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,10 +67,23 @@ class Trial:
         return F.abs(self[f"{side}_squares"] - total * mean) + n * (mean - personal) * (mean - personal)
 
 
-def split_cells(split: Split, movies: DataFrame | None) -> tuple[DataFrame, Trial]:
-    """The cells of a single split, and the trial that reads them."""
-    trial = Trial(split.held_out)
-    return trial_cells(split.rows, movies, [trial]), trial
+@dataclass(frozen=True)
+class SplitCells:
+    """The cells of a single split, the trial that reads them, and the name of each side's set."""
+
+    rows: DataFrame
+    trial: Trial
+    datasets: Mapping[str, str]
+
+    @classmethod
+    def of(cls, split: Split, movies: DataFrame | None) -> SplitCells:
+        """Reduce a split to cells; see `trial_cells`."""
+        trial = Trial(split.held_out)
+        return cls(trial_cells(split.rows, movies, [trial]), trial, {TRAIN: split.train_name, TEST: split.test_name})
+
+    def once(self) -> SplitCells:
+        """Compute the cells now, for several figures to share."""
+        return replace(self, rows=materialize(self.rows))
 
 
 def trial_cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial]) -> DataFrame:

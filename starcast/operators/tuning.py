@@ -13,7 +13,7 @@ from starcast.functions.metrics import comparable, or_zero, shrunk_mean
 from starcast.models.additive import SHRUNK, Lambdas
 from starcast.operators.reshape import stack, tabulate
 from starcast.operators.splits import Split
-from starcast.operators.trials import TEST, Trial, split_cells, trial_cells
+from starcast.operators.trials import TEST, SplitCells, Trial, trial_cells
 from starcast.session import small_frame
 from starcast.sources.scratch import materialize
 
@@ -32,8 +32,8 @@ class ErrorSurface:
     read once, and a grid of any size is then evaluated on that small table.
     """
 
-    def __init__(self, split: Split, movies: DataFrame | None = None):
-        cells, trial = split_cells(split, movies)
+    def __init__(self, cells: SplitCells):
+        trial = cells.trial
         user, cell = or_zero(trial["user_sum"]), or_zero(trial["train_sum"])
         tested, n = trial["test_sum"], trial["test_n"]
         sums = {
@@ -46,12 +46,12 @@ class ErrorSurface:
             "cell_cell": n * cell * cell,
         }
         moments = (
-            cells.filter(n > 0)
+            cells.rows.filter(n > 0)
             .groupBy(trial["user_n"].alias("user_n"), trial["train_n"].alias("cell_n"))
             .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         )
         # An empty group keeps every grid point in the result, with a null error, if nothing is held out.
-        nothing = small_frame(cells.sparkSession, [(0,)], "n bigint")
+        nothing = small_frame(moments.sparkSession, [(0,)], "n bigint")
         self._moments = materialize(moments).unionByName(nothing, allowMissingColumns=True)
 
     def grid(self, user_grid: Sequence[float] = DEFAULT_GRID, guk_grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:

@@ -16,6 +16,7 @@ from starcast.operators import evaluation
 from starcast.operators.diagnostics import TERM_COLUMNS
 from starcast.operators.enrich import with_catalog
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
+from starcast.operators.trials import SplitCells
 from starcast.sources import replay
 from starcast.sources.inputs import Inputs
 from starcast.sources.scratch import materialize, scratch_folder
@@ -25,8 +26,7 @@ def final_model_rmse(
     spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
 ) -> DataFrame:
     """The main result: training and validation error of the shrunk model."""
-    inputs = Inputs(spark, data_dir)
-    return evaluation.final_errors(holdout_split(inputs.valid_ratings(), seed=seed), inputs.movies(), lambdas)
+    return evaluation.final_errors(_holdout_cells(Inputs(spark, data_dir), seed), lambdas)
 
 
 def archive_to_final_rmse(
@@ -37,29 +37,30 @@ def archive_to_final_rmse(
     return train_from_archives(spark, archives, scratch_folder(spark, "training"), seed, lambdas)
 
 
-def analysis_report(spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK) -> DataFrame:
+def analysis_report(
+    spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
+) -> DataFrame:
     """All figures of the study: profile, staged errors, overfitting, tuning curves and final error."""
     return write_report(spark, data_dir, scratch_folder(spark, "report"), seed, lambdas)
 
 
 def rmse_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error as the unshrunk effects are added one at a time."""
-    inputs = Inputs(spark, data_dir)
-    return evaluation.errors_by_stage(holdout_split(inputs.valid_ratings()), inputs.movies())
+    return evaluation.errors_by_stage(_holdout_cells(Inputs(spark, data_dir)))
 
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between training and test error at each unshrunk stage, on the inner split."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.overfit_gaps(tuning_split(holdout_split(inputs.valid_ratings()).train), inputs.movies())
+    inner = tuning_split(holdout_split(inputs.valid_ratings()).train)
+    return evaluation.overfit_gaps(SplitCells.of(inner, inputs.movies()))
 
 
 def error_summary(
     spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK, target: float = TARGET_RMSE
 ) -> DataFrame:
     """The validation error against the accuracy target, with its band and coefficient of variation."""
-    inputs = Inputs(spark, data_dir)
-    return evaluation.judge_against_target(holdout_split(inputs.valid_ratings()), inputs.movies(), lambdas, target)
+    return evaluation.judge_against_target(_holdout_cells(Inputs(spark, data_dir)), lambdas, target)
 
 
 def score_validation_rows(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
@@ -108,5 +109,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUN
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """A confidence interval around the validation error."""
-    inputs = Inputs(spark, data_dir)
-    return evaluation.bootstrap_interval(holdout_split(inputs.valid_ratings()), inputs.movies(), confidence=confidence)
+    return evaluation.bootstrap_interval(_holdout_cells(Inputs(spark, data_dir)), confidence=confidence)
+
+
+def _holdout_cells(inputs: Inputs, seed: int = HOLDOUT_SEED) -> SplitCells:
+    return SplitCells.of(holdout_split(inputs.valid_ratings(), seed=seed), inputs.movies())

@@ -25,7 +25,8 @@ def statement(*parts: str) -> str:
 
 def described(name: str, source: str) -> str:
     """Rows with their movie's title and genres, and their guk."""
-    return f"{name} AS MATERIALIZED (SELECT r.*, title, genres, {GUK} AS guk FROM {source} r LEFT JOIN movies USING (movie_id))"
+    return f"""{name} AS MATERIALIZED (
+    SELECT r.*, title, genres, {GUK} AS guk FROM {source} r LEFT JOIN movies USING (movie_id))"""
 
 
 def digest(seed: int) -> str:
@@ -76,7 +77,8 @@ def fit(source: str, effects: Sequence[tuple] = standard(), name: str = "model")
     for step, (effect, key, shrinkage) in enumerate(effects):
         parts += [
             f"""{name}_{effect} AS MATERIALIZED (
-    SELECT {key}, count(*) AS n, sum(resid) / ({shrinkage} + count(*)) AS {effect} FROM {name}_{step} GROUP BY {key})""",
+    SELECT {key}, count(*) AS n, sum(resid) / ({shrinkage} + count(*)) AS {effect}
+    FROM {name}_{step} GROUP BY {key})""",
             f"""{name}_{step + 1} AS (
     SELECT r.* REPLACE (resid - {effect} AS resid) FROM {name}_{step} r JOIN {name}_{effect} USING ({key}))""",
         ]

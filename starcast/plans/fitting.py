@@ -28,8 +28,8 @@ from starcast.sources.scratch import scratch_folder
 
 def fit_rating_model(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Every coefficient of the model of all valid ratings, as saved and loaded again."""
-    inputs = Inputs(spark, data_dir)
-    return fit_and_save(inputs.table("ratings"), inputs.movies(), scratch_folder(spark, "model"), lambdas).coefficients()
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "model")
+    return fit_and_save(inputs.table("ratings"), inputs.movies(), folder, lambdas).coefficients()
 
 
 def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:

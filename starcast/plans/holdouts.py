@@ -46,7 +46,11 @@ def tuning_split(
 
 
 def approx_stratified_split(
-    spark: SparkSession, data_dir: str, by: str = "rated_at", fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    by: str = "rated_at",
+    fraction: float = HOLDOUT_FRACTION,
+    seed: int = HOLDOUT_SEED,
 ) -> DataFrame:
     """Every valid rating as `train` or `test`, in approximate quartiles of a continuous column."""
     draw = splits.approximate_draw(Inputs(spark, data_dir).valid_ratings(), by, fraction, seed)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.ratings import RATING_COLUMNS
 from starcast.jobs.current_ratings import CurrentRatings
-from starcast.jobs.loading import Catalog, RatingLog, extract_archives, import_labelled_csv, ingest_delivery, validate_log
+from starcast.jobs.loading import (
+    Catalog,
+    RatingLog,
+    extract_archives,
+    import_labelled_csv,
+    ingest_delivery,
+    validate_log,
+)
 from starcast.sources import replay
 from starcast.sources.delimited import MOVIE_COLUMNS, parse_movies, parse_ratings, read_lines
 from starcast.sources.inputs import Inputs
@@ -20,7 +27,8 @@ def archive_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered rating line as typed values, with a status that says why it is rejected."""
-    return parse_ratings(Inputs(spark, data_dir).table("rating_lines")).rows.select("line_id", "status", *RATING_COLUMNS)
+    parsed = parse_ratings(Inputs(spark, data_dir).table("rating_lines"))
+    return parsed.rows.select("line_id", "status", *RATING_COLUMNS)
 
 
 def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from starcast.plans.common_sql import (
 
 PARSE_RATING_LINES = statement(parsed_ratings("rating_lines"), f"SELECT line_id, status, {RATING} FROM parsed_ratings")
 
-PARSE_MOVIE_LINES = statement(parsed_movies("movie_lines"), "SELECT line_id, movie_id, title, genres FROM parsed_movies")
+PARSE_MOVIE_LINES = statement(
+    parsed_movies("movie_lines"), "SELECT line_id, movie_id, title, genres FROM parsed_movies"
+)
 
 INGEST_TEXT_DELIVERY = statement(
     parsed_ratings("rating_lines"),

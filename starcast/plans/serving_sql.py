@@ -1,6 +1,16 @@
 """Plain SQL for the serving queries. These try every candidate, so they suit small data only."""
 
-from starcast.plans.common_sql import FEED, NEIGHBORS, SCORED_REQUESTS, SINGLE_GENRES, STORED, described, fit, score, statement
+from starcast.plans.common_sql import (
+    FEED,
+    NEIGHBORS,
+    SCORED_REQUESTS,
+    SINGLE_GENRES,
+    STORED,
+    described,
+    fit,
+    score,
+    statement,
+)
 
 FORECAST_REQUESTS = statement(
     SCORED_REQUESTS, "SELECT request_id, user_id, movie_id, br, mf, uf, gf, fcast_rating FROM scored_terms"
@@ -47,4 +57,6 @@ SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, n
 FROM (SELECT *, unnest({SINGLE_GENRES}) AS genre FROM contenders) QUALIFY place <= 10""",
 )
 
-SIMILAR_MOVIES = statement(STORED, NEIGHBORS, "SELECT movie_id, place, neighbor_id, n_common, similarity FROM neighbors")
+SIMILAR_MOVIES = statement(
+    STORED, NEIGHBORS, "SELECT movie_id, place, neighbor_id, n_common, similarity FROM neighbors"
+)

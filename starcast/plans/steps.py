@@ -32,7 +32,14 @@ from starcast.operators.reshape import tabulate
 from starcast.sources import replay
 from starcast.sources.archives import RATINGS_MEMBER, read_archives, unpack
 from starcast.sources.csv_files import SPLIT_COLUMNS, CsvTable, parse_labelled_csv
-from starcast.sources.delimited import MOVIE_COLUMNS, movie_fields, parse_movies, parse_ratings, read_lines, tab_separated
+from starcast.sources.delimited import (
+    MOVIE_COLUMNS,
+    movie_fields,
+    parse_movies,
+    parse_ratings,
+    read_lines,
+    tab_separated,
+)
 from starcast.sources.inputs import Inputs
 from starcast.sources.scratch import scratch_folder
 

@@ -59,7 +59,9 @@ FILTER_EQUALS = statement(
     STORED, "SELECT * FROM stored WHERE guk = (SELECT guk FROM stored GROUP BY guk ORDER BY count(*) DESC, guk LIMIT 1)"
 )
 
-PREVIEW = statement(STORED, f"SELECT row_number() OVER (ORDER BY {RATING})::INT AS place, * FROM stored QUALIFY place <= 6")
+PREVIEW = statement(
+    STORED, f"SELECT row_number() OVER (ORDER BY {RATING})::INT AS place, * FROM stored QUALIFY place <= 6"
+)
 
 TABLE_PROFILE = statement(described("log", "ratings"), profile("log"))
 
@@ -74,7 +76,9 @@ SPLIT_BY_RATING = statement(HOLDOUT, f"SELECT {RATING}, stratum, drawn FROM oute
 
 JOIN_SEMI_COVERAGE = statement(HOLDOUT, f"SELECT {RATING} FROM validation")
 
-JOIN_ANTI_NATURAL = statement(HOLDOUT, f"SELECT {RATING} FROM outer_draw ANTI JOIN validation USING ({RATING}) WHERE drawn")
+JOIN_ANTI_NATURAL = statement(
+    HOLDOUT, f"SELECT {RATING} FROM outer_draw ANTI JOIN validation USING ({RATING}) WHERE drawn"
+)
 
 HOLDOUT_REPAIR = statement(HOLDOUT, f"SELECT dataset, {RATING} FROM split")
 

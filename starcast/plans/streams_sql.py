@@ -59,7 +59,8 @@ FROM scored WHERE {IN_CALENDAR} GROUP BY 1""",
 STREAM_MOVIE_EFFECTS = statement(
     CURRENT_RATINGS,
     """
-SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, avg(rating) - (SELECT avg(rating) FROM current_ratings) AS mf
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating,
+    avg(rating) - (SELECT avg(rating) FROM current_ratings) AS mf
 FROM current_ratings GROUP BY movie_id""",
 )
 

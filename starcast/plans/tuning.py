@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.jobs.training import tune_and_save
 from starcast.models.additive import SHRUNK
 from starcast.operators.splits import Split, holdout_split, tuning_split
+from starcast.operators.trials import SplitCells
 from starcast.operators.tuning import DEFAULT_GRID, ErrorSurface, mark_best, movie_curve
 from starcast.sources.inputs import Inputs
 from starcast.sources.scratch import scratch_folder
@@ -16,7 +17,7 @@ from starcast.sources.scratch import scratch_folder
 
 def sweep_user_lambda(spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
     """The tuning curve of the user effect, without a genre term."""
-    return ErrorSurface(_inner_split(Inputs(spark, data_dir))).user_curve(grid)
+    return ErrorSurface(SplitCells.of(_inner_split(Inputs(spark, data_dir)), movies=None)).user_curve(grid)
 
 
 def sweep_user_genre_lambda(
@@ -58,4 +59,4 @@ def _inner_split(inputs: Inputs) -> Split:
 
 
 def _surface(inputs: Inputs) -> ErrorSurface:
-    return ErrorSurface(_inner_split(inputs), inputs.movies())
+    return ErrorSurface(SplitCells.of(_inner_split(inputs), inputs.movies()))

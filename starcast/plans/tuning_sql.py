@@ -28,7 +28,9 @@ def _grid(name: str, movie: str = "[0]", user: str = "[5]", guk: str = "[5]") ->
     FROM {name}_gf WHERE known IS NULL GROUP BY m, u, g)"""
 
 
-SWEEP_USER_LAMBDA = statement(INNER, _grid("curve", user=_GRID, guk=_OFF), "SELECT u::INT AS reg_param, rmse FROM curve")
+SWEEP_USER_LAMBDA = statement(
+    INNER, _grid("curve", user=_GRID, guk=_OFF), "SELECT u::INT AS reg_param, rmse FROM curve"
+)
 
 SWEEP_USER_GENRE_LAMBDA = statement(INNER, _grid("curve", guk=_GRID), "SELECT g::INT AS reg_param, rmse FROM curve")
 

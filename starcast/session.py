@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -36,7 +37,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that the tail of one overlaps the others."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in started]
 
 

@@ -36,8 +36,7 @@ class CsvTable(Table):
     """A table kept as CSV files with headers. Any text comes back unchanged; null and '' stay apart."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str = SPLIT_SCHEMA):
-        super().__init__(spark, path)
-        self._schema = schema
+        super().__init__(spark, path, schema)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)

@@ -17,6 +17,7 @@ from starcast.functions.ratings import RATING_COLUMNS, on_scale
 from starcast.functions.text import plain_decimal, plain_integer, split_fixed
 from starcast.operators.reshape import evaluated_once
 from starcast.sources.inputs import FILES_PER_BATCH
+from starcast.sources.scratch import materialize
 
 SEPARATOR = "::"
 MOVIE_COLUMNS = ("movie_id", "title", "genres")
@@ -40,6 +41,15 @@ class Parsed:
         """The other lines as they came, each with its `reason`."""
         return self.rows.filter(F.col("status") != OK).drop(*self.values).withColumnRenamed("status", "reason")
 
+    @property
+    def compact_rows(self) -> DataFrame:
+        """The rows without the text of the good lines, which their values replace."""
+        return self.rows.withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line")))
+
+    def once(self) -> Parsed:
+        """Do the parsing now, so that reading both the accepted and the rejected lines does not repeat it."""
+        return Parsed(materialize(self.compact_rows), self.values)
+
 
 def read_lines(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
     """Read headerless text files as `line_id`, `file_name` and `raw_line`; large files are split.

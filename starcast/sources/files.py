@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -59,5 +60,5 @@ class Folder:
         finally:
             stream.close()
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._location.suffix(f"/{name}")

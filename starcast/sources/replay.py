@@ -11,6 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starcast.operators.sizing import files_for
 from starcast.sources.files import Folder
 from starcast.sources.inputs import Inputs, read_stream
 from starcast.sources.scratch import scratch_folder
@@ -31,7 +32,8 @@ def as_zip_files(archives: DataFrame) -> str:
     spark = archives.sparkSession
     folder = Folder(spark, scratch_folder(spark, "archives"))
     folder.create()
-    address = folder.uri
+    # Spark cannot write bare binary files. Arrow can, but knows Hadoop's s3a under the name s3.
+    address = folder.uri.replace("s3a://", "s3://")
 
     def write(rows: Iterable[Row]) -> None:
         system, path = FileSystem.from_uri(address)
@@ -46,7 +48,7 @@ def as_zip_files(archives: DataFrame) -> str:
 def as_stream(inputs: Inputs, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land a stored table as files and read it as a stream of several batches, in no special order."""
     rows, folder = inputs.table(name), scratch_folder(inputs.spark, name)
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
+    files_per_batch = files_for(rows)
     rows.repartition(batches * files_per_batch).write.parquet(folder)
     return read_stream(inputs.spark, folder, name, files_per_batch)
 

@@ -69,7 +69,7 @@ def release(*frames: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free, at the end of the block, whatever this thread materialized inside it."""
+    """Free, at the end of a block or a decorated function, whatever was materialized inside it."""
     made: list[_NewFolder] = []
     outer = _scope.set(made)
     try:

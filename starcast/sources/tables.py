@@ -15,9 +15,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.sources.files import Folder
 
+MAX_PENDING_UPSERTS = 100
 _MARKER = "_COMMITTED"
 _FULL = "full"
 
@@ -36,19 +38,22 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def finished(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        return [
-            Version(name.partition("-")[2], f"{self.folder.path}/{name}")
-            for _, name in self._attempts()
-            if self.folder.has(f"{name}/{_MARKER}")
-        ]
+    def newest_first(self, label: str | None = None) -> Iterator[Version]:
+        """The finished writes, or those of them with a given label."""
+        for _, name in reversed(self._attempts()):
+            version = Version(name.partition("-")[2], f"{self.folder.path}/{name}")
+            if label in (None, version.label) and self.folder.has(f"{name}/{_MARKER}"):
+                yield version
 
-    def newest(self) -> Folder:
-        """The folder of the last finished write."""
-        if finished := self.finished():
-            return Folder(self.folder.spark, finished[-1].path)
-        raise FileNotFoundError(f"Nothing has been saved in {self.folder.path}")
+    def exist(self, label: str | None = None) -> bool:
+        """Whether any write, or one with a given label, has finished."""
+        return any(self.newest_first(label))
+
+    def newest(self, label: str | None = None) -> Version:
+        """The last finished write, or the last with a given label."""
+        for version in self.newest_first(label):
+            return version
+        raise FileNotFoundError(f"No {label or 'version'} has been written to {self.folder.path}")
 
     @contextmanager
     def add(self, label: str = _FULL) -> Iterator[Folder]:
@@ -64,19 +69,19 @@ class Versions:
 
 
 class Table:
-    """A Parquet table: its last full version and the batches that were appended since."""
+    """A Parquet table with one schema: its last full version and the batches appended since."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
-        self._versions = Versions(spark, path)
+        self._versions, self._schema = Versions(spark, path), schema
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions.finished())
+        return self._versions.exist()
 
     def has_batch(self, batch: str | int) -> bool:
         """Whether a batch of this name has been appended."""
-        return any(version.label == _label(batch) for version in self._versions.finished())
+        return self._versions.exist(_label(batch))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its whole content. Return them as read back."""
@@ -96,7 +101,7 @@ class Table:
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch added."""
-        return self._read([each.path for each in self._versions.finished() if each.label == _label(batch)])
+        return self._read([self._versions.newest(_label(batch)).path])
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current content, which is built first if no earlier run has finished it."""
@@ -107,24 +112,29 @@ class Table:
         self.replace(self.read())
 
     def _current_paths(self) -> list[str]:
-        finished = self._versions.finished()
-        if not finished:
+        paths = []
+        for version in self._versions.newest_first():
+            paths.append(version.path)
+            if version.label == _FULL:
+                break
+        if not paths:
             raise FileNotFoundError(f"No table has been written to {self._versions.folder.path}")
-        start = max((index for index, each in enumerate(finished) if each.label == _FULL), default=0)
-        return [version.path for version in finished[start:]]
+        return paths[::-1]
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
+        self._schema = self._schema or rows.schema
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*paths)
+        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self._schema).parquet(*paths)
 
 
 class KeyedTable(Table):
     """A table with one row per non-null key, where a batch's rows replace the earlier ones.
 
     An upsert writes only the changed rows. Readers pay for that with a join against the changes,
-    until `compact` folds them in.
+    so these are folded in whenever MAX_PENDING_UPSERTS have piled up.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -134,6 +144,8 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: str | int) -> None:
         """Insert or replace rows, one per key, unless a batch of this name has been applied."""
         self.append(rows, batch)
+        if len(self._current_paths()) > MAX_PENDING_UPSERTS:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
@@ -150,7 +162,7 @@ class KeyedTable(Table):
             return narrow(base).select(base.columns)
         number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]*/[^/]*\z", 1).cast("long")
         values = F.struct(*(name for name in base.columns if name not in self.key))
-        changes = narrow(self.spark.read.schema(base.schema).parquet(*later).withColumn("_number", number))
+        changes = narrow(self._read(later).withColumn("_number", number))
         newest = changes.groupBy(self.key).agg(F.max_by(values, "_number").alias("newest"))
         untouched = narrow(base).join(changes, self.key, "left_anti")
         return untouched.unionByName(newest.select(*self.key, "newest.*")).select(base.columns)

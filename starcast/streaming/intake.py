@@ -11,7 +11,7 @@ from starcast.functions.ratings import RATING_COLUMNS, digest_bucket, rating_dig
 from starcast.operators.joins import lookup
 from starcast.operators.outcomes import answers_within
 from starcast.operators.splits import HOLDOUT_SEED, Split
-from starcast.sources.delimited import OK, Parsed, parse_ratings
+from starcast.sources.delimited import Parsed, parse_ratings
 from starcast.sources.inputs import feed_ratings, once_per
 from starcast.sources.tables import Table
 from starcast.streaming.job import StreamingJob
@@ -28,8 +28,7 @@ class LineLoader(StreamingJob):
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        parsed = parse_ratings(lines).rows
-        return parsed.withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line")))
+        return parse_ratings(lines).compact_rows
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         parsed = Parsed(rows, RATING_COLUMNS)

@@ -1,6 +1,7 @@
 """Input tables that the tests build. All rows are made up, the corrupt lines and archives on purpose."""
 
 import io
+import itertools
 import math
 import random
 import zipfile
@@ -20,6 +21,8 @@ _TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+_USERS = [-4, 0, LARGEST, *range(1, 58)]
+_MOVIES = [-9, 5_000_000_000, *range(1, 49)]
 _GENRES = ["Farce", "Epic", "Epic|Farce", "Farce|Epic", "Spy|Spy|", "épic ", "Ghost|Spy", "NA", "", None]
 _TITLES = [
     "Plain ({})",
@@ -33,6 +36,33 @@ _TITLES = [
     "",
     None,
 ]
+_MOVIE_LINES = [
+    "1::Old (1990)::Epic",
+    "1::New (1991)::Farce",
+    " 2 ::A::B::C",
+    "3::Short",
+    "4",
+    "",
+    "x::Bad::Epic",
+    '5::"Open::NA',
+    "7:::Colon::",
+    "::No id::Epic",
+    "950::Fresh (2020)::Spy",
+    "9::Plain (1990)::Spy|Spy|",
+]
+_SAVED_LINES = [
+    '"","userId","movieId","rating","timestamp","title","genres"',
+    '"1",1,2e+09,3.5,7,"A ""B"", C\\","Epic"',
+    '"2",NA,"NA",NA,,"NA",""',
+    '"3",+1,-2,.5,1.0,bare,',
+    '"4",1,2,four,7,"T","G"',
+    '"5",1.5,2,3,7,"T","G"',
+    '"6",1,2,3',
+    '"7",1,2,3,7,"T","G",1',
+    '"8",1,2,3,7,"T","Cut',
+    '"9",1,2,3,7,st"ray,"G"',
+    '"10",1e19,2,3,7,T,G',
+]
 
 
 def write_tables(folder, **rows):
@@ -66,35 +96,59 @@ def logged(seconds):
 def write_awkward_tables(folder):
     """Write tables in which one user, one movie and one group of copies each hold a large share."""
     chance = random.Random(7)
-    users, movie_ids = [-4, 0, LARGEST, *range(1, 58)], [-9, 5_000_000_000, *range(1, 49)]
-    movies = [
+    ratings = _awkward_ratings(chance)
+    feed = _awkward_feed(chance)
+    requests = _awkward_requests(chance, feed)
+    rating_lines = _awkward_rating_lines(ratings)
+    return write_tables(
+        folder,
+        ratings=chance.sample(ratings, len(ratings)),
+        movies=_awkward_movies(),
+        rating_feed=feed,
+        score_requests=requests,
+        rating_lines=[(-1, "bad.dat", ""), *((at, f"{at % 3 // 2}.dat", line) for at, line in enumerate(rating_lines))],
+        movie_lines=numbered(_MOVIE_LINES),
+        saved_split_lines=numbered(_SAVED_LINES, "train.csv"),
+        rating_archives=_awkward_archives(rating_lines),
+    )
+
+
+def _awkward_movies():
+    titles = itertools.cycle(_TITLES)
+    return [
         (movie, title and title.format(1980 + at), _GENRES[at * 7 % 11 % len(_GENRES)])
-        for at, movie in enumerate([*movie_ids[:-3], 900, 901])
-        for title in [_TITLES[at % len(_TITLES)]]
+        for at, (movie, title) in enumerate(zip([*_MOVIES[:-3], 900, 901], titles))
     ]
 
-    def rating(user, movie):
-        return min(10, max(1, 6 + user % 3 - movie % 4 + chance.randint(-3, 4))) / 2
 
+def _rating(chance, user, movie):
+    return min(10, max(1, 6 + user % 3 - movie % 4 + chance.randint(-3, 4))) / 2
+
+
+def _awkward_ratings(chance):
     def stored(user, movie):
-        return user, movie, rating(user, movie), chance.randrange(1_500_000_000, NEW_YEAR)
+        return user, movie, _rating(chance, user, movie), chance.randrange(1_500_000_000, NEW_YEAR)
 
-    ratings = [stored(chance.choice(users), chance.choice(movie_ids)) for _ in range(1_100)]
-    ratings += [stored(1, chance.choice(movie_ids)) for _ in range(500)]
-    ratings += [stored(chance.choice(users), 2) for _ in range(500)]
+    ratings = [stored(chance.choice(_USERS), chance.choice(_MOVIES)) for _ in range(1_100)]
+    ratings += [stored(1, chance.choice(_MOVIES)) for _ in range(500)]
+    ratings += [stored(chance.choice(_USERS), 2) for _ in range(500)]
     ratings += [stored(1_000 + lone, chance.choice([3, 4, 2_000 + lone])) for lone in range(90)]
-    ratings += [stored(chance.choice(users), 3_000 + lone) for lone in range(40)]
+    ratings += [stored(chance.choice(_USERS), 3_000 + lone) for lone in range(40)]
     ratings += ratings[:200] + [(5, 5, 3.0, 1_600_000_000)] * 900
     ratings += [(6, 7, 4.0, time) for time in (0, -1, LARGEST, SMALLEST, 253_402_300_799, 253_402_300_800)]
     ratings += [(6, 8, value, 9) for value in (None, math.nan, 0.0, -1.0, 3.25, 99.0, 2.0, 2.5)]
-    ratings += [(None, 9, 4.0, 9), (6, None, 4.0, 9), (6, 9, 4.0, None), (None, None, None, None)]
+    return ratings + [(None, 9, 4.0, 9), (6, None, 4.0, 9), (6, 9, 4.0, None), (None, None, None, None)]
 
+
+def _awkward_feed(chance):
     feed = []
     for event in range(400):
-        user, movie = chance.choice([1, 1, 777, chance.choice(users)]), chance.choice([2, 900, chance.choice(movie_ids)])
+        user = chance.choice([1, 1, 777, chance.choice(_USERS)])
+        movie = chance.choice([2, 900, chance.choice(_MOVIES)])
         op = chance.choice(["rate"] * 12 + ["delete", "delete", "RATE", "flag", None])
         time, delay = chance.randrange(40) * 43_200, chance.choice([0, 5, 3_600, 3_600.000001, 700_000])
-        feed.append((event, op, user, movie, None if op == "delete" else rating(user, movie), NEW_YEAR + time, logged(time + delay)))
+        rating = None if op == "delete" else _rating(chance, user, movie)
+        feed.append((event, op, user, movie, rating, NEW_YEAR + time, logged(time + delay)))
     odd_events = [
         ("rate", None, 2, 3.0, NEW_YEAR),
         ("rate", 1, None, 3.0, NEW_YEAR),
@@ -107,42 +161,30 @@ def write_awkward_tables(folder):
         ("delete", 888, 888, None, NEW_YEAR),
     ]
     feed += [(-1 - at, *event, logged(86_399.999999)) for at, event in enumerate(odd_events)]
-    feed += feed[:30] + [feed[3]] * 200
+    return feed + feed[:30] + [feed[3]] * 200
+
 
+def _awkward_requests(chance, feed):
     waits = [0, 1, 604_800, 604_801, -1, 90_000]
     requests = [(at, *feed[at][2:4], feed[at][5] - chance.choice(waits)) for at in range(150)]
-    requests += [(200, None, 2, 5), (201, 1, None, 5), (202, None, None, 5), (203, 8, 8, SMALLEST), (204, 8, 8, LARGEST)]
-    requests += requests[:20] + [requests[0]] * 90
-
-    rating_lines = ["::".join(map(str, row)) for row in ratings[1_050:1_150]]
-    rating_lines += [f"{70 + at % 9}::{at % 12}::{1 + at % 4}.5::{at}" for at in range(200)] + ["70::1::3::5"] * 150
-    rating_lines += ["", "user::movie::rating::time", "1::2::3", "1::2::3::4::", "1:::2::3::4", " 1 \t02:: 4.50 ::7 "]
-    rating_lines += ["1::2::3,5::4", "1::2::４::4", "1::2::5.::4", "1::2::7::4", "1::2::1e0::4", "1" * 19 + "::2::3::4"]
-    movie_lines = ["1::Old (1990)::Epic", "1::New (1991)::Farce", " 2 ::A::B::C", "3::Short", "4", "", "x::Bad::Epic"]
-    movie_lines += ['5::"Open::NA', "7:::Colon::", "::No id::Epic", "950::Fresh (2020)::Spy", "9::Plain (1990)::Spy|Spy|"]
-
-    saved = ['"","userId","movieId","rating","timestamp","title","genres"', '"1",1,2e+09,3.5,7,"A ""B"", C\\","Epic"']
-    saved += ['"2",NA,"NA",NA,,"NA",""', '"3",+1,-2,.5,1.0,bare,', '"4",1,2,four,7,"T","G"', '"5",1.5,2,3,7,"T","G"']
-    saved += ['"6",1,2,3', '"7",1,2,3,7,"T","G",1', '"8",1,2,3,7,"T","Cut', '"9",1,2,3,7,st"ray,"G"', '"10",1e19,2,3,7,T,G']
-
-    def text(lines):
-        return "\n".join(lines).encode()
-
-    archives = [
-        (9, "b.zip", zipped([("x/ratings.dat", text(rating_lines)), ("x/movies.dat", text(movie_lines))])),
-        (10, "a.zip", zipped([("movies.dat", b"1::Latest::Spy\r\n2::\xff::Spy"), ("old_ratings.dat", b"1::1::1::1")])),
-        (-3, "a.zip", zipped([("ratings.dat", text(rating_lines[100:200])), ("movies.dat", b"1::First::Ghost\n")])),
-        (11, "cut.zip", zipped([("ratings.dat", text(rating_lines))])[:-30]),
+    requests += [(200, None, 2, 5), (201, 1, None, 5), (202, None, None, 5)]
+    requests += [(203, 8, 8, SMALLEST), (204, 8, 8, LARGEST)]
+    return requests + requests[:20] + [requests[0]] * 90
+
+
+def _awkward_rating_lines(ratings):
+    lines = ["::".join(map(str, row)) for row in ratings[1_050:1_150]]
+    lines += [f"{70 + at % 9}::{at % 12}::{1 + at % 4}.5::{at}" for at in range(200)] + ["70::1::3::5"] * 150
+    lines += ["", "user::movie::rating::time", "1::2::3", "1::2::3::4::", "1:::2::3::4", " 1 \t02:: 4.50 ::7 "]
+    return lines + ["1::2::3,5::4", "1::2::４::4", "1::2::5.::4", "1::2::7::4", "1::2::1e0::4", "1" * 19 + "::2::3::4"]
+
+
+def _awkward_archives(rating_lines):
+    ratings, some_ratings, movies = map("\n".join, (rating_lines, rating_lines[100:200], _MOVIE_LINES))
+    return [
+        (9, "b.zip", zipped([("x/ratings.dat", ratings), ("x/movies.dat", movies)])),
+        (10, "a.zip", zipped([("movies.dat", b"1::Latest::Spy\r\n2::\xff::Spy"), ("old_ratings.dat", "1::1::1::1")])),
+        (-3, "a.zip", zipped([("ratings.dat", some_ratings), ("movies.dat", "1::First::Ghost\n")])),
+        (11, "cut.zip", zipped([("ratings.dat", ratings)])[:-30]),
         (12, "none.zip", None),
     ]
-    return write_tables(
-        folder,
-        ratings=chance.sample(ratings, len(ratings)),
-        movies=movies,
-        rating_feed=feed,
-        score_requests=requests,
-        rating_lines=[(at, f"part_{at % 3 // 2}.dat", line) for at, line in enumerate(rating_lines)] + [(-1, "bad.dat", "")],
-        movie_lines=numbered(movie_lines),
-        saved_split_lines=numbered(saved, "train.csv"),
-        rating_archives=archives,
-    )

@@ -1,6 +1,7 @@
 """Joins, ranks and reshaping, and how they spread hot keys."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,14 @@ def test_only_tables_within_the_limit_are_broadcast(spark, skewed, settings):
     assert "Broadcast" not in physical_plan(lookup(skewed, "key", large))
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10000"})
+    table = spark.range(100_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = lookup(small_frame(spark, [(5,), (5,), (-1,), (None,)], "key bigint"), "key", table)
+    assert re.search(r"Exchange.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", physical_plan(joined))
+    assert_same_rows(joined, [(5, -5), (5, -5), (-1, None), (None, None)])
+
+
 def test_whole_rows_match_through_nulls(spark):
     rows = small_frame(spark, [(1, None), (1, "a"), (2, None), (2, None)], "id int, title string")
     assert_same_rows(without_rows(rows, rows.filter("id = 1 AND title IS NULL")), [(1, "a"), (2, None), (2, None)])
@@ -79,4 +88,4 @@ def test_long_repeats_are_spread_over_tasks(spark, monkeypatch):
     counts = [0, 1, 10, 11, 1_000]
     repeated = reshape.repeat_rows(small_frame(spark, [(n,) for n in counts], "n int"), F.col("n"), "copy")
     assert sorted(rows_of(repeated)) == [(n, copy) for n in counts for copy in range(1, n + 1)]
-    assert largest_partition_share(repeated) < 2 / spark.sparkContext.defaultParallelism
+    assert largest_partition_share(repeated) < 1 / 4

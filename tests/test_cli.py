@@ -63,4 +63,5 @@ def test_a_fitted_model_answers_requests(spark, run, tmp_path):
 def test_queries_take_parameters_and_can_be_saved(spark, run, tmp_path):
     run("query top_movies_per_genre --data {data} --parameter k=2 --save-to {here}/best")
     assert {row.place for row in Table(spark, f"{tmp_path}/best").read().collect()} == {1, 2}
-    assert run("evaluate --data {data} --lambdas 0,1") == run("query final_model_rmse --data {data} --parameter lambdas=0,1")
+    evaluated = run("evaluate --data {data} --lambdas 0,1")
+    assert evaluated == run("query final_model_rmse --data {data} --parameter lambdas=0,1")

@@ -60,7 +60,7 @@ def test_rmse_is_missing_if_one_error_is(spark):
 
 
 def test_split_fixed_pads_and_keeps_surplus_separators(spark):
-    expected = {"3::A::B::C": ["3", "A", "B::C"], "2::Short": ["2", "Short", ""], "1:::x": ["1", ":x", ""], "": [""] * 3}
+    expected = {"3::A::B::C": ["3", "A", "B::C"], "2::A": ["2", "A", ""], "1:::x": ["1", ":x", ""], "": [""] * 3}
     assert_maps(spark, "line string", F.array(*text.split_fixed(F.col("line"), "::", 3)), expected)
 
 
@@ -80,5 +80,5 @@ def test_scientific_integers_are_exact_at_the_edges(spark):
 @given(strategies.lists(strategies.from_regex(r"[+-]?[019]{1,19}(\.[015]{0,4})?([eE][+-]?1?[0-9])?", fullmatch=True)))
 def test_scientific_integers_agree_with_exact_arithmetic(spark, fields):
     values = {field: Fraction(field) for field in fields}
-    expected = {field: value if value % 1 == 0 and SMALLEST <= value <= LARGEST else None for field, value in values.items()}
+    expected = {field: x if x % 1 == 0 and SMALLEST <= x <= LARGEST else None for field, x in values.items()}
     assert_maps(spark, "field string", text.scientific_integer(F.col("field")), expected)

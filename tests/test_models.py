@@ -16,6 +16,7 @@ from starcast.operators.diagnostics import most_underestimated
 from starcast.operators.enrich import with_genre_key
 from starcast.operators.evaluation import errors_by_stage
 from starcast.operators.splits import Split, tuning_split
+from starcast.operators.trials import SplitCells
 from starcast.operators.tuning import ErrorSurface, mark_best
 from starcast.session import small_frame
 from starcast.sources.inputs import Inputs
@@ -73,7 +74,7 @@ def test_coefficients_worked_out_by_hand(split, movies):
 def test_forecasts_and_errors_worked_out_by_hand(split, movies, lambdas, forecasts, train_errors, test_errors):
     scored = fit_standard_model(split.train, movies, lambdas).score(split.test, movies)
     assert [row.fcast_rating for row in scored.orderBy("rated_at").collect()] == pytest.approx(forecasts, abs=1e-6)
-    staged = errors_by_stage(split, movies, lambdas).collect()
+    staged = errors_by_stage(SplitCells.of(split, movies), lambdas).collect()
     assert [row.rmse for row in staged if row.dataset == "train"] == pytest.approx(train_errors, abs=1e-6)
     assert [row.rmse for row in staged if row.dataset == "validation"] == pytest.approx(test_errors, abs=1e-6)
 
@@ -124,7 +125,7 @@ def test_the_estimator_works_in_a_pipeline_on_any_columns(spark):
 def test_the_error_surface_equals_separate_fits_and_needs_no_join(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     split, movies = tuning_split(inputs.valid_ratings()), inputs.movies()
-    grid = ErrorSurface(split, movies).grid([0, 7.5], [0, 0.25])
+    grid = ErrorSurface(SplitCells.of(split, movies)).grid([0, 7.5], [0, 0.25])
     assert "Join" not in physical_plan(grid)
     for *lambdas, error in grid.collect():
         scored = fit_standard_model(split.train, movies, Lambdas(*lambdas)).score(split.test, movies)
@@ -147,5 +148,5 @@ def test_factors_find_an_interaction_that_offsets_cannot(spark):
 def test_the_forest_depends_on_the_ratings_and_not_on_their_layout(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     ratings, movies, requests = inputs.valid_ratings(), inputs.movies(), inputs.requests()
-    one, other = (fit_feature_model(rows, movies).forecast(requests, movies) for rows in (ratings, ratings.repartition(5)))
-    assert_same_rows(one, other)
+    one, other = (fit_feature_model(rows, movies) for rows in (ratings, ratings.repartition(5)))
+    assert_same_rows(one.forecast(requests, movies), other.forecast(requests, movies))

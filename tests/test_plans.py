@@ -8,6 +8,7 @@ from starcast.models.additive import rating_totals
 from starcast.operators.enrich import rows_of_guk
 from starcast.operators.evaluation import cross_validate, final_errors
 from starcast.operators.splits import Split
+from starcast.operators.trials import SplitCells
 from starcast.sources.delimited import parse_ratings
 from starcast.sources.inputs import Inputs
 from tests.helpers import physical_plan
@@ -32,7 +33,7 @@ def test_the_user_of_a_key_reaches_the_scan(inputs):
 
 def test_evaluation_shuffles_only_cells_and_reads_no_titles(inputs):
     ratings = inputs.valid_ratings()
-    plan = physical_plan(final_errors(Split.of(ratings, ratings), inputs.movies()))
+    plan = physical_plan(final_errors(SplitCells.of(Split.of(ratings, ratings), inputs.movies())))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["user_id", "user_id"]
     assert not re.search("title|Python|Arrow|NestedLoop|Cartesian", plan)
 

@@ -36,6 +36,7 @@ def test_recommendations_are_exact_with_ties_and_long_rated_heads(spark, tmp_pat
 
 def test_similarities_are_exact_with_many_and_sharded_tiles(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 500)
+    monkeypatch.setattr(similarity, "PRODUCTS_PER_STRIP", 100)
     assert_matches_sql(serving.similar_movies(spark, sample_dir), sample_dir, serving_sql.SIMILAR_MOVIES)
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starcast.session import small_frame
-from starcast.sources import archives, replay, scratch
+from starcast.sources import archives, replay, scratch, tables
 from starcast.sources.csv_files import CsvTable, parse_labelled_csv
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings, read_lines
 from starcast.sources.inputs import Inputs
@@ -105,12 +105,13 @@ def test_an_archive_counts_whole_or_is_listed_as_damaged(spark):
 def test_no_corrupt_byte_fails_the_job(spark):
     whole = zipped([("ratings.dat", b"1::2::3::4\n" * 20)])
     contents = [whole[:at] + bytes([value]) + whole[at + 1 :] for at in range(len(whole)) for value in (1, 12, 14, 255)]
-    lines = unpack(spark, *contents).lines()
-    assert rows_of(lines.groupBy("archive_id", "raw_line").count().drop("archive_id").distinct()) == [("1::2::3::4", 20)]
+    lines = unpack(spark, *contents).lines().groupBy("archive_id", "raw_line").count()
+    assert rows_of(lines.drop("archive_id").distinct()) == [("1::2::3::4", 20)]
 
 
 def test_schema_check_names_every_fault(spark, tmp_path):
-    small_frame(spark, [], "user_id bigint, movie_id string, rating double").write.parquet(f"{tmp_path}/ratings.parquet")
+    mistyped = small_frame(spark, [], "user_id bigint, movie_id string, rating double")
+    mistyped.write.parquet(f"{tmp_path}/ratings.parquet")
     with pytest.raises(ValueError, match="movie_id should be bigint but is string; rated_at .* absent"):
         Inputs(spark, str(tmp_path)).checked_table("ratings")
 
@@ -145,7 +146,9 @@ def test_a_batch_is_taken_once_even_after_compaction(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_the_newest_upsert_of_a_key_wins(spark, tmp_path):
+@pytest.mark.parametrize("pending", [tables.MAX_PENDING_UPSERTS, 1])
+def test_the_newest_upsert_of_a_key_wins(spark, tmp_path, monkeypatch, pending):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", pending)
     table, columns = KeyedTable(spark, str(tmp_path / "2024-01"), ["a", "b"]), "value string, a int, b int"
     table.replace(small_frame(spark, [("kept", 1, 1), ("old", 1, 2), ("old", 2, 1)], columns))
     table.upsert(small_frame(spark, [("newer", 1, 2), ("added", 3, 1)], columns), "z")
