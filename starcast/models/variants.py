@@ -66,14 +66,15 @@ def time_effect_gains(
 
 
 def cluster_effect_gains(
-    split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK, shrinkage: float = 25.0, folds: int = 4
+    split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK, shrinkage: float = 100.0, folds: int = 4
 ) -> DataFrame:
     """Size and errors of a model with effects per pair of clusters, beside those with and without `gf`.
 
     Users, movies and genre strings are clustered on the training rows. Two small tables, of user
     cluster by genre cluster and of user cluster by movie cluster, then take the place of `gf`.
     They are fitted on a fold that the user clusters have not seen. Otherwise a user's noise would
-    first choose their cluster and then be learned as that cluster's taste.
+    first choose their cluster and then be learned as that cluster's taste. Such tastes vary about a
+    tenth as much as single ratings do, which calls for a shrinkage of about 100.
     """
     spark, train, reserved = movies.sparkSession, materialize(split.train), pair_fold(folds) == 0
     tasks = [
