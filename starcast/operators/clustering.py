@@ -66,9 +66,10 @@ def k_means(vectors: DataFrame, dimensions: list[str], k: int, seed: int) -> Clu
 
 def _assign(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     fingerprint, features = F.xxhash64("vector"), array_to_vector("vector").alias("features")
+    n_rows, differ = vectors.agg(F.count("*"), F.min(fingerprint) < F.max(fingerprint)).first()
     # Spark ML's k-means fails unless there are at least two different vectors.
-    if not vectors.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+    if not differ:
         return vectors.withColumn("cluster_id", F.lit(0))
     method = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE, predictionCol="cluster_id")
-    fitted = method.fit(in_fixed_order(vectors, vectors.columns[:1]).select(features))
+    fitted = method.fit(in_fixed_order(vectors, vectors.columns[:1], n_rows).select(features))
     return fitted.transform(vectors.select("*", features)).drop("features")

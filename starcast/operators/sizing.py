@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.scratch import materialize
 
+_FEWEST_PARTITIONS, _ROWS_PER_PARTITION = 8, 500_000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for a table is within the session's broadcast limit.
@@ -35,9 +37,10 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lay rows out by their keys alone, so that Spark ML's seeded sampling picks the same ones every time."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Lay rows out by their keys and number alone, so that Spark ML's seeded sampling is repeatable."""
+    partitions = max(_FEWEST_PARTITIONS, n_rows // _ROWS_PER_PARTITION)
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def files_for(rows: DataFrame) -> int:

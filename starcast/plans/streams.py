@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.additive import fit_standard_model
+from starcast.operators.sizing import files_for
 from starcast.sources import replay
 from starcast.sources.inputs import Inputs
 from starcast.sources.scratch import scratch_folder
@@ -63,7 +64,10 @@ def stream_test_then_learn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(job: StreamingJob, inputs: Inputs) -> DataFrame:
-    job.catch_up(*(replay.as_stream(inputs, name) for name in job.follows))
+    # Each partition of the state costs time in every batch, and here the total input is known.
+    files = sum(files_for(inputs.table(name)) for name in job.follows)
+    partitions = max(files, inputs.spark.sparkContext.defaultParallelism)
+    job.catch_up(*(replay.as_stream(inputs, name) for name in job.follows), partitions=partitions)
     return job.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -45,16 +47,22 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far, from its tables."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process a batch `every` so often, such as '1 minute'; without it, stop when caught up."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process a batch `every` so often, such as '1 minute'; without it, stop when caught up.
+
+        The first start fixes the number of `partitions` of the state, by default to that of a shuffle.
+        """
         writer = self.prepare(*streams).writeStream.foreachBatch(self._handle)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_ON_DISK):
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _temporarily(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, and return when it is written."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         # The batch is consumed once and in full, even on a replay that the tables ignore, because
@@ -64,13 +72,17 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within the block, the settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session just long enough for a starting stream to copy its settings."""
+    with _starting:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
