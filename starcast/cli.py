@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.evaluation.tuning import DEFAULT_GRID
 from starcast.jobs import loading, training
 from starcast.jobs.current_ratings import CurrentRatings
 from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
@@ -16,7 +17,6 @@ from starcast.jobs.report import write_report
 from starcast.jobs.splitting import TABLE_FORMATS, save_holdout
 from starcast.models.additive import SHRUNK, Lambdas
 from starcast.operators.splits import HOLDOUT_FRACTION, HOLDOUT_SEED
-from starcast.operators.tuning import DEFAULT_GRID
 from starcast.plans.accuracy import final_model_rmse
 from starcast.plans.directory import named_queries
 from starcast.session import build_session

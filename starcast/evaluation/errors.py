@@ -9,18 +9,18 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.evaluation.trials import STAGES, TEST, TRAIN, SplitCells, Trial, sum_cells, trial_cells
 from starcast.functions.dates import in_calendar, utc_date
 from starcast.functions.metrics import TARGET_RMSE
 from starcast.functions.ratings import hashed_uniform, pair_fold
 from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas, add_up, rating_totals
 from starcast.operators.enrich import with_genre_key
-from starcast.operators.joins import Lookup, lookup
-from starcast.operators.reshape import stack, tabulate
-from starcast.operators.sizing import use_all_cores
 from starcast.operators.splits import HOLDOUT_FRACTION, holdout_split
-from starcast.operators.trials import STAGES, TEST, TRAIN, SplitCells, Trial, sum_cells, trial_cells
 from starcast.session import run_together
-from starcast.sources.scratch import materialize
+from starcast.toolkit.joins import Lookup, lookup
+from starcast.toolkit.reshape import stack, tabulate
+from starcast.toolkit.scratch import materialize
+from starcast.toolkit.sizing import spread_if_small
 
 _BOOTSTRAP_GROUPS = 4_096
 _LARGEST_BOOTSTRAP_WEIGHT = 12
@@ -109,7 +109,7 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = S
     """
     year, test_year = F.col("year"), F.col("test_year")
     dated = ratings.filter(in_calendar()).select("user_id", "movie_id", "rating", F.year(utc_date()).alias("year"))
-    dated = materialize(use_all_cores(dated))
+    dated = materialize(spread_if_small(dated))
     movie_years = materialize(rating_totals(dated, "movie_id", "year"))
     # The calendar has 8,030 years, which bounds every list, window and broadcast of years here.
     years = [row.year for row in movie_years.select("year").distinct().collect()]

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.metrics import or_zero, shrunk_mean
-from starcast.functions.ratings import MISSING_TEXT, genre_key
-from starcast.models.additive import CELL_KEY, Lambdas
-from starcast.operators.joins import lookup
+from starcast.functions.ratings import CELL_KEY, MISSING_TEXT, genre_key
+from starcast.models.additive import Lambdas
 from starcast.operators.splits import Split
-from starcast.sources.scratch import materialize
+from starcast.toolkit.joins import lookup
+from starcast.toolkit.scratch import materialize
 
 STAGES = ("br", "mf", "uf", "gf")
 TRAIN, TEST = "train", "test"

@@ -9,13 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.evaluation.trials import TEST, SplitCells, Trial, trial_cells
 from starcast.functions.metrics import comparable, or_zero, shrunk_mean
 from starcast.models.additive import SHRUNK, Lambdas
-from starcast.operators.reshape import stack, tabulate
 from starcast.operators.splits import Split
-from starcast.operators.trials import TEST, SplitCells, Trial, trial_cells
 from starcast.session import small_frame
-from starcast.sources.scratch import materialize
+from starcast.toolkit.reshape import stack, tabulate
+from starcast.toolkit.scratch import materialize
 
 DEFAULT_GRID = tuple(range(1, 11))
 # Infinite shrinkage switches an effect off.

@@ -11,14 +11,15 @@ from starcast.functions.catalog import release_year
 from starcast.functions.dates import in_calendar, utc_date
 from starcast.functions.ratings import genre_key, pair_fold
 from starcast.models.additive import SHRUNK, AdditiveModel, Effect, Lambdas, fit_effects, fit_standard_model
-from starcast.operators.clustering import Clusters, genre_clusters, movie_clusters, user_clusters
+from starcast.models.clusters import genre_clusters, movie_clusters, user_clusters
+from starcast.operators.clustering import Clusters
 from starcast.operators.enrich import with_genre_key
-from starcast.operators.joins import Lookup, lookup
-from starcast.operators.reshape import stack, tabulate
-from starcast.operators.sizing import use_all_cores
 from starcast.operators.splits import Split
 from starcast.session import run_together
-from starcast.sources.scratch import materialize
+from starcast.toolkit.joins import Lookup, lookup
+from starcast.toolkit.reshape import stack, tabulate
+from starcast.toolkit.scratch import materialize
+from starcast.toolkit.sizing import spread_if_small
 
 _NO_CLUSTER = -1
 # No difference of two four-digit years is this large.
@@ -30,7 +31,7 @@ def compare_variants(split: Split, movies: DataFrame, variants: Sequence[Sequenc
 
     A list that is the beginning of another needs no fit of its own.
     """
-    keyed = split.with_rows(materialize(with_genre_key(use_all_cores(split.rows), movies)))
+    keyed = split.with_rows(materialize(with_genre_key(spread_if_small(split.rows), movies)))
     served: dict[tuple[Effect, ...], list[Sequence[Effect]]] = {}
     for variant in sorted(map(tuple, variants), key=len, reverse=True):
         longer = next((other for other in served if other[: len(variant)] == variant), variant)
@@ -58,7 +59,7 @@ def time_effect_gains(
         "rating_month": F.trunc(day, "month"),
     }
     catalog = movies.select("movie_id", "genres", release_year().alias("released"))
-    rows = lookup(use_all_cores(ratings.filter(in_calendar())), "movie_id", catalog).withColumns(keys)
+    rows = lookup(spread_if_small(ratings.filter(in_calendar())), "movie_id", catalog).withColumns(keys)
     split = Split(materialize(rows.select("user_id", "movie_id", "rating", *keys)), "train", "test")
     effects = [Effect("age", ("years_since_release",), shrinkage), Effect("month", ("rating_month",), shrinkage)]
     model = fit_standard_model(split.train, movies, lambdas).extend(split.train, effects)

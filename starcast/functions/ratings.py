@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
+# A cell is one user and one genre string. It is the `guk` kept as two columns.
+CELL_KEY = ("user_id", "genre_key")
 # Half a star to five stars.
 RATING_SCALE = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 # How a missing value is spelled inside a key and in the older CSV exports.

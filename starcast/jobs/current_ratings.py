@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, has_keys_and_time, on_scale
-from starcast.sources.scratch import materialize, release
 from starcast.sources.tables import KeyedTable, Table
+from starcast.toolkit.scratch import materialize, release
 
 _PAIR = ["user_id", "movie_id"]
 # The entry that is greatest in these columns wins. Stored rows have no event id, so they lose ties

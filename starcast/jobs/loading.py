@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating, user_genre_key
 from starcast.operators.enrich import with_catalog
-from starcast.operators.joins import lookup
 from starcast.operators.profiles import quality_checks, rating_faults
-from starcast.operators.reshape import repeat_rows
-from starcast.operators.sizing import use_all_cores
 from starcast.session import run_together
 from starcast.sources.archives import MEMBERS, Unpacked, unpack
 from starcast.sources.csv_files import SPLIT_COLUMNS, parse_labelled_csv
 from starcast.sources.delimited import MOVIE_COLUMNS, latest_entries, parse_movies, parse_ratings
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import materialize, scratch_scope
 from starcast.sources.tables import KeyedTable, Table
+from starcast.toolkit.joins import lookup
+from starcast.toolkit.reshape import repeat_rows
+from starcast.toolkit.scratch import materialize, scratch_scope
+from starcast.toolkit.sizing import spread_if_small
 
 
 def validate_log(inputs: Inputs, output: str) -> DataFrame:
@@ -47,7 +47,7 @@ def extract_archives(archives: DataFrame, output: str, members: Collection[str]
 def ingest_delivery(rating_lines: DataFrame, movie_lines: DataFrame, output: str) -> DataFrame:
     """Write a delivery as one typed table, `ratings`, with title and genres; return it as read back."""
     spark = rating_lines.sparkSession
-    ratings, movies = parse_ratings(use_all_cores(rating_lines)).once(), parse_movies(movie_lines)
+    ratings, movies = parse_ratings(spread_if_small(rating_lines)).once(), parse_movies(movie_lines)
     tables = {
         "movies": latest_entries(movies.accepted),
         "quarantine/movie_lines": movies.rejected,
@@ -60,7 +60,7 @@ def ingest_delivery(rating_lines: DataFrame, movie_lines: DataFrame, output: str
 @scratch_scope()
 def import_labelled_csv(lines: DataFrame, output: str) -> DataFrame:
     """Write the records of the older CSV exports as the typed table `ratings`; return it as read back."""
-    parsed = parse_labelled_csv(use_all_cores(lines)).once()
+    parsed = parse_labelled_csv(spread_if_small(lines)).once()
     tables = {
         "ratings": parsed.accepted.select("file_name", *SPLIT_COLUMNS, user_genre_key().alias("guk")),
         "quarantine": parsed.rejected,
@@ -85,7 +85,7 @@ class RatingLog:
         """Add every good line that no row of the log equals. Loading a delivery again adds nothing."""
         if self.table.has_batch(delivery):
             return
-        parsed, columns = parse_ratings(use_all_cores(lines)).once(), list(RATING_COLUMNS)
+        parsed, columns = parse_ratings(spread_if_small(lines)).once(), list(RATING_COLUMNS)
         self.quarantine.append(parsed.rejected, delivery)
         offered = materialize(parsed.accepted.groupBy(columns).count())
         # The log is far larger than a delivery, so it is only scanned for the offered rows.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.ratings import CELL_KEY
 from starcast.models.additive import (
-    CELL_KEY,
     SHRUNK,
     AdditiveModel,
     Lambdas,
@@ -17,11 +17,11 @@ from starcast.models.additive import (
     with_cell_effects,
 )
 from starcast.operators.enrich import with_genre_key
-from starcast.operators.joins import lookup
-from starcast.operators.reshape import stack
 from starcast.sources.inputs import feed_ratings
-from starcast.sources.scratch import materialize, scratch_scope
 from starcast.sources.tables import Table, Versions
+from starcast.toolkit.joins import lookup
+from starcast.toolkit.reshape import stack
+from starcast.toolkit.scratch import materialize, scratch_scope
 
 _EVIDENCE = ("event_id", "user_id", "movie_id", "rating", "generation")
 

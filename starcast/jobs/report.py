@@ -9,18 +9,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.evaluation.diagnostics import most_underestimated
+from starcast.evaluation.errors import errors_by_stage, final_errors, overfit_gaps
+from starcast.evaluation.trials import SplitCells
+from starcast.evaluation.tuning import ErrorSurface
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas, fit_standard_model
-from starcast.operators.diagnostics import most_underestimated
-from starcast.operators.evaluation import errors_by_stage, final_errors, overfit_gaps
 from starcast.operators.profiles import column_profile
-from starcast.operators.reshape import stack
 from starcast.operators.splits import HOLDOUT_SEED, Split, holdout_split, tuning_split
-from starcast.operators.trials import SplitCells
-from starcast.operators.tuning import ErrorSurface
 from starcast.session import run_together
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_scope
+from starcast.toolkit.reshape import stack
+from starcast.toolkit.scratch import scratch_scope
 
 # Sections that share intermediate results, and so run one after the other.
 Sections = dict[str, Callable[[], DataFrame]]

@@ -9,8 +9,8 @@ from starcast.jobs.workspace import write_split
 from starcast.operators.enrich import with_catalog
 from starcast.operators.splits import HOLDOUT_FRACTION, HOLDOUT_SEED, Split, holdout_split
 from starcast.sources.csv_files import SPLIT_COLUMNS, CsvTable
-from starcast.sources.scratch import scratch_scope
 from starcast.sources.tables import Table
+from starcast.toolkit.scratch import scratch_scope
 
 TABLE_FORMATS = {"parquet": Table, "csv": CsvTable}
 

@@ -9,19 +9,19 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.evaluation.errors import final_errors, overfit_gaps
+from starcast.evaluation.trials import SplitCells
+from starcast.evaluation.tuning import DEFAULT_GRID, ErrorSurface, best_reg_param
 from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, AdditiveModel, Lambdas, fit_standard_model
-from starcast.operators.evaluation import final_errors, overfit_gaps
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
-from starcast.operators.trials import SplitCells
-from starcast.operators.tuning import DEFAULT_GRID, ErrorSurface, best_reg_param
 from starcast.session import run_together
 from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Unpacked, read_archives, unpack
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings
 from starcast.sources.inputs import once_per
-from starcast.sources.scratch import scratch_scope
 from starcast.sources.tables import Table
+from starcast.toolkit.scratch import scratch_scope
 
 
 @scratch_scope()

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models.additive import AdditiveModel
 from starcast.operators.splits import Split
 from starcast.session import run_together
-from starcast.sources.files import Folder
 from starcast.sources.tables import Table, Versions
+from starcast.toolkit.files import Folder
 
 
 class Workspace:

@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.metrics import is_missing, or_zero, residual, shrunk_mean
-from starcast.functions.ratings import genre_key
-from starcast.operators.joins import Lookup, lookup
-from starcast.operators.reshape import stack
+from starcast.functions.ratings import CELL_KEY, genre_key
 from starcast.session import run_together, small_frame
-from starcast.sources.files import Folder
-from starcast.sources.scratch import materialize
 from starcast.sources.tables import Versions
-
-CELL_KEY = ("user_id", "genre_key")
+from starcast.toolkit.files import Folder
+from starcast.toolkit.joins import Lookup, lookup
+from starcast.toolkit.reshape import stack
+from starcast.toolkit.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -22,9 +22,9 @@ from starcast.models.additive import (
     movie_deviations,
     personal_effects,
 )
-from starcast.operators.joins import lookup
 from starcast.session import small_frame
-from starcast.sources.scratch import materialize
+from starcast.toolkit.joins import lookup
+from starcast.toolkit.scratch import materialize
 
 MAX_GENRES = 4_096
 

@@ -1 +1 @@
-"""DataFrame-in, DataFrame-out building blocks."""
+"""Operations on ratings and vectors that need no fitted model: DataFrames in, DataFrames out."""

@@ -1,4 +1,4 @@
-"""K-means groups of users, movies and genre strings."""
+"""K-means clustering, with each cluster's exact mean and each member's distance from it."""
 
 from __future__ import annotations
 
@@ -10,9 +10,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.sizing import in_fixed_order
-from starcast.operators.tastes import genre_indicators, genre_names, taste_vectors
-from starcast.sources.scratch import materialize
+from starcast.toolkit.scratch import materialize
+from starcast.toolkit.sizing import in_fixed_order
 
 _MAX_ITERATIONS = 40
 _SETTLED_DISTANCE = 1e-3
@@ -31,27 +30,6 @@ class Clusters:
         return self.centers.withColumn("dimensions", F.lit(self.dimensions).cast("array<string>"))
 
 
-def user_clusters(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = 1) -> Clusters:
-    """Group users by their tastes for single genres."""
-    return k_means(*taste_vectors(ratings, movies), k, seed)
-
-
-def movie_clusters(ratings: DataFrame, movies: DataFrame, k: int = 20, seed: int = 1) -> Clusters:
-    """Group rated movies by their mean rating and single genres. Every movie weighs the same."""
-    means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"))
-    rated = materialize(means.join(movies.select("movie_id", "genres"), "movie_id", "left"))
-    genres = genre_names(rated)
-    vector = F.concat(F.array("mean_rating"), genre_indicators(genres))
-    vectors = materialize(rated.select("movie_id", "mean_rating", vector.alias("vector")))
-    return k_means(vectors, ["mean_rating", *genres], k, seed)
-
-
-def genre_clusters(movies: DataFrame, k: int = 20, seed: int = 1) -> Clusters:
-    """Group the catalog's genre strings by the single genres that they hold."""
-    genres, strings = genre_names(movies), movies.select("genres").dropna().distinct()
-    return k_means(materialize(strings.withColumn("vector", genre_indicators(genres))), genres, k, seed)
-
-
 def k_means(vectors: DataFrame, dimensions: list[str], k: int, seed: int) -> Clusters:
     """Put rows, identified by their first column, into at most `k` clusters by their `vector`."""
     assigned = _assign(vectors, k, seed)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import genre_key, user_genre_key
-from starcast.operators.joins import lookup
+from starcast.toolkit.joins import lookup
 
 
 def with_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import Lookup, lookup
-from starcast.operators.reshape import stack
-from starcast.sources.scratch import materialize, release
+from starcast.toolkit.joins import Lookup, lookup
+from starcast.toolkit.reshape import stack
+from starcast.toolkit.scratch import materialize, release
 
 _NODE_KEYS = {"user": "user_id", "movie": "movie_id"}
 _NODE = ["node_type", "node_id"]

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ordering import top_per_group, with_position
-from starcast.operators.sizing import shuffle_partitions
 from starcast.session import small_frame
-from starcast.sources.scratch import materialize, release
+from starcast.toolkit.ordering import top_per_group, with_position
+from starcast.toolkit.scratch import materialize, release
+from starcast.toolkit.sizing import shuffle_partitions
 
 LEAF_SIZE = 2_048
 _ORDERS_PER_PASS = 6

@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.dates import WEEK, period_number
-from starcast.functions.metrics import forecast_band, or_zero, residual
-from starcast.models.additive import AdditiveModel
-from starcast.sources.scratch import materialize
 
 _PAIR = ["user_id", "movie_id"]
 
@@ -61,22 +58,6 @@ def first_outcomes(requests: DataFrame, ratings: DataFrame, horizon: int = WEEK)
     )
 
 
-def uptake_by_band(
-    model: AdditiveModel, requests: DataFrame, ratings: DataFrame, movies: DataFrame, horizon: int = WEEK
-) -> DataFrame:
-    """Per half-star band of the forecast shown: how often a rating followed, and how well it agreed."""
-    shown = model.forecast(materialize(first_outcomes(requests, ratings, horizon)), movies)
-    weight = F.col("n_requests")
-    n_rated = F.sum(F.when(F.col("rating").isNotNull(), weight))
-    return shown.groupBy(forecast_band().alias("band")).agg(
-        F.sum(weight).alias("n_requests"),
-        or_zero(n_rated).alias("n_rated"),
-        (or_zero(n_rated) / F.sum(weight)).alias("uptake"),
-        (F.sum(weight * F.col("rating")) / n_rated).alias("mean_rating"),
-        F.sqrt(F.sum(weight * residual() * residual()) / n_rated).alias("rmse"),
-    )
-
-
 def _periods_answered(horizon: int) -> Column:
     period = period_number(F.col("rated_at"), horizon)
     return F.explode(F.array(period, period - 1))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from starcast.functions.catalog import release_year
 from starcast.functions.dates import in_calendar, utc_date
 from starcast.functions.metrics import or_zero
-from starcast.functions.ratings import RATING_COLUMNS, genre_key, is_valid_rating, on_scale, user_genre_key
-from starcast.models.additive import CELL_KEY
+from starcast.functions.ratings import CELL_KEY, RATING_COLUMNS, genre_key, is_valid_rating, on_scale, user_genre_key
 from starcast.operators.enrich import with_genre_key
-from starcast.operators.joins import lookup
-from starcast.operators.reshape import stack, tabulate
-from starcast.sources.scratch import materialize
+from starcast.toolkit.joins import lookup
+from starcast.toolkit.reshape import stack, tabulate
+from starcast.toolkit.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, hashed_uniform, rating_digest
-from starcast.operators.joins import Lookup
-from starcast.operators.ordering import values_at_ranks
-from starcast.operators.reshape import repeat_rows, stack
-from starcast.operators.sizing import measured, use_all_cores
-from starcast.sources.scratch import materialize
+from starcast.toolkit.joins import Lookup
+from starcast.toolkit.ordering import values_at_ranks
+from starcast.toolkit.reshape import repeat_rows, stack
+from starcast.toolkit.scratch import materialize
+from starcast.toolkit.sizing import measured, spread_if_small
 
 # The validation set is a tenth of all ratings; the inner test set is 30% of the training set.
 HOLDOUT_FRACTION, HOLDOUT_SEED = 0.1, 1
@@ -121,7 +121,7 @@ def stratified_draw(ratings: DataFrame, by: str, fraction: float, seed: int) ->
     """
     _check_fraction(fraction)
     digest, share = rating_digest(seed), Fraction(str(fraction))
-    hashed = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("bucket", _bucket(digest, 0)))
+    hashed = materialize(spread_if_small(ratings.select(*RATING_COLUMNS)).withColumn("bucket", _bucket(digest, 0)))
     rows = hashed.withColumns({"stratum": _stratum(by, _quartile_cuts(hashed, by)), "copies": F.lit(1)})
     return _draw_lowest(rows, digest, 0, lambda stratum, size: math.ceil(share * size))
 

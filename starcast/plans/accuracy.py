@@ -7,26 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.evaluation import errors
+from starcast.evaluation.diagnostics import TERM_COLUMNS
+from starcast.evaluation.trials import SplitCells
 from starcast.functions.metrics import TARGET_RMSE, is_missing, rmse
 from starcast.functions.ratings import RATING_COLUMNS
 from starcast.jobs.report import write_report
 from starcast.jobs.training import train_from_archives
 from starcast.models.additive import SHRUNK, Lambdas, fit_effects, fit_standard_model
-from starcast.operators import evaluation
-from starcast.operators.diagnostics import TERM_COLUMNS
 from starcast.operators.enrich import with_catalog
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
-from starcast.operators.trials import SplitCells
 from starcast.sources import replay
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import materialize, scratch_folder
+from starcast.toolkit.scratch import materialize, scratch_folder
 
 
 def final_model_rmse(
     spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
 ) -> DataFrame:
     """The main result: training and validation error of the shrunk model."""
-    return evaluation.final_errors(_holdout_cells(Inputs(spark, data_dir), seed), lambdas)
+    return errors.final_errors(_holdout_cells(Inputs(spark, data_dir), seed), lambdas)
 
 
 def archive_to_final_rmse(
@@ -46,21 +46,21 @@ def analysis_report(
 
 def rmse_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error as the unshrunk effects are added one at a time."""
-    return evaluation.errors_by_stage(_holdout_cells(Inputs(spark, data_dir)))
+    return errors.errors_by_stage(_holdout_cells(Inputs(spark, data_dir)))
 
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between training and test error at each unshrunk stage, on the inner split."""
     inputs = Inputs(spark, data_dir)
     inner = tuning_split(holdout_split(inputs.valid_ratings()).train)
-    return evaluation.overfit_gaps(SplitCells.of(inner, inputs.movies()))
+    return errors.overfit_gaps(SplitCells.of(inner, inputs.movies()))
 
 
 def error_summary(
     spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK, target: float = TARGET_RMSE
 ) -> DataFrame:
     """The validation error against the accuracy target, with its band and coefficient of variation."""
-    return evaluation.judge_against_target(_holdout_cells(Inputs(spark, data_dir)), lambdas, target)
+    return errors.judge_against_target(_holdout_cells(Inputs(spark, data_dir)), lambdas, target)
 
 
 def score_validation_rows(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
@@ -92,24 +92,24 @@ def baseline_rmse_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_model(spark: SparkSession, data_dir: str, folds: int = 5, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Training and test error with each fold held out in turn."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.cross_validate(inputs.valid_ratings(), inputs.movies(), folds, lambdas)
+    return errors.cross_validate(inputs.valid_ratings(), inputs.movies(), folds, lambdas)
 
 
 def holdout_seed_stability(spark: SparkSession, data_dir: str, seeds: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
     """The validation error under several seeds, to tell whether meeting the target is luck."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.seed_stability(inputs.valid_ratings(), inputs.movies(), seeds)
+    return errors.seed_stability(inputs.valid_ratings(), inputs.movies(), seeds)
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """The error of forecasting each year from earlier years only, as the model would be used."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.backtest_by_year(inputs.valid_ratings(), inputs.movies(), lambdas)
+    return errors.backtest_by_year(inputs.valid_ratings(), inputs.movies(), lambdas)
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """A confidence interval around the validation error."""
-    return evaluation.bootstrap_interval(_holdout_cells(Inputs(spark, data_dir)), confidence=confidence)
+    return errors.bootstrap_interval(_holdout_cells(Inputs(spark, data_dir)), confidence=confidence)
 
 
 def _holdout_cells(inputs: Inputs, seed: int = HOLDOUT_SEED) -> SplitCells:

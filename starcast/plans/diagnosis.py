@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.evaluation import diagnostics
 from starcast.models.additive import UNSHRUNK, AdditiveModel, fit_standard_model
-from starcast.operators import diagnostics
 from starcast.operators.splits import Split, holdout_split, tuning_split
 from starcast.sources.inputs import Inputs
 

@@ -9,9 +9,9 @@ from starcast.functions.catalog import bare_title, release_year
 from starcast.functions.ratings import RATING_COLUMNS
 from starcast.operators import graph, profiles
 from starcast.operators.enrich import rows_of_guk, with_catalog
-from starcast.operators.ordering import top_rows
 from starcast.operators.splits import holdout_split
 from starcast.sources.inputs import Inputs
+from starcast.toolkit.ordering import top_rows
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

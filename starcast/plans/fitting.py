@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import user_genre_key
+from starcast.functions.ratings import CELL_KEY, user_genre_key
 from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
 from starcast.jobs.training import fit_and_save
 from starcast.models.additive import (
-    CELL_KEY,
     SHRUNK,
     Lambdas,
     add_up,
@@ -20,10 +19,10 @@ from starcast.models.additive import (
     sum_over_user,
 )
 from starcast.models.joint import backfit, fit_ridge
-from starcast.operators.reshape import stack
 from starcast.sources import replay
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_folder
+from starcast.toolkit.reshape import stack
+from starcast.toolkit.scratch import scratch_folder
 
 
 def fit_rating_model(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:

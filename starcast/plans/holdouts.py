@@ -10,7 +10,7 @@ from starcast.jobs.splitting import save_holdout
 from starcast.operators import splits
 from starcast.operators.splits import HOLDOUT_FRACTION, HOLDOUT_SEED, TUNING_FRACTION, TUNING_SEED
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_folder
+from starcast.toolkit.scratch import scratch_folder
 
 
 def holdout_split(

@@ -17,7 +17,7 @@ from starcast.jobs.loading import (
 from starcast.sources import replay
 from starcast.sources.delimited import MOVIE_COLUMNS, parse_movies, parse_ratings, read_lines
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_folder
+from starcast.toolkit.scratch import scratch_folder
 
 
 def archive_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.segmenting import save_clusters
-from starcast.operators.clustering import movie_clusters, user_clusters
+from starcast.models.clusters import movie_clusters, user_clusters
+from starcast.models.tastes import principal_components, taste_vectors
 from starcast.operators.neighbors import nearest_users
-from starcast.operators.tastes import principal_components, taste_vectors
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_folder
+from starcast.toolkit.scratch import scratch_folder
 
 
 def cluster_users(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.evaluation.diagnostics import TERM_COLUMNS
 from starcast.functions import metrics
 from starcast.functions.catalog import release_year
 from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating, user_genre_key
@@ -23,12 +24,8 @@ from starcast.models.additive import (
     rating_totals,
 )
 from starcast.operators import splits
-from starcast.operators.diagnostics import TERM_COLUMNS
 from starcast.operators.enrich import rows_of_guk, with_catalog
-from starcast.operators.joins import without_rows
-from starcast.operators.ordering import top_rows
 from starcast.operators.profiles import busiest_guk, column_profile
-from starcast.operators.reshape import tabulate
 from starcast.sources import replay
 from starcast.sources.archives import RATINGS_MEMBER, read_archives, unpack
 from starcast.sources.csv_files import SPLIT_COLUMNS, CsvTable, parse_labelled_csv
@@ -41,7 +38,10 @@ from starcast.sources.delimited import (
     tab_separated,
 )
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_folder
+from starcast.toolkit.joins import without_rows
+from starcast.toolkit.ordering import top_rows
+from starcast.toolkit.reshape import tabulate
+from starcast.toolkit.scratch import scratch_folder
 
 
 def scan_zip_member(spark: SparkSession, data_dir: str, member: str = RATINGS_MEMBER) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.additive import fit_standard_model
-from starcast.operators.sizing import files_for
 from starcast.sources import replay
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_folder
 from starcast.streaming.intake import HoldoutRouter, LineLoader, OutcomeMatcher
 from starcast.streaming.job import StreamingJob
 from starcast.streaming.learning import DailyLearningCurve, MovieEffectUpdater, UserEffectUpdater
 from starcast.streaming.scoring import ErrorMonitor, RequestForecaster
+from starcast.toolkit.scratch import scratch_folder
+from starcast.toolkit.sizing import files_for
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.evaluation.trials import SplitCells
+from starcast.evaluation.tuning import DEFAULT_GRID, ErrorSurface, mark_best, movie_curve
 from starcast.jobs.training import tune_and_save
 from starcast.models.additive import SHRUNK
 from starcast.operators.splits import Split, holdout_split, tuning_split
-from starcast.operators.trials import SplitCells
-from starcast.operators.tuning import DEFAULT_GRID, ErrorSurface, mark_best, movie_curve
 from starcast.sources.inputs import Inputs
-from starcast.sources.scratch import scratch_folder
+from starcast.toolkit.scratch import scratch_folder
 
 
 def sweep_user_lambda(spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import MISSING_TEXT, RATING_COLUMNS
 from starcast.functions.text import scientific_decimal, scientific_integer
-from starcast.operators.reshape import evaluated_once
 from starcast.sources.delimited import OK, Parsed
 from starcast.sources.inputs import SCHEMAS
 from starcast.sources.tables import Table
+from starcast.toolkit.reshape import evaluated_once
 
 SPLIT_COLUMNS = (*RATING_COLUMNS, "title", "genres")
 SPLIT_SCHEMA = f"{SCHEMAS['ratings']}, title string, genres string"

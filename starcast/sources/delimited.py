@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, on_scale
 from starcast.functions.text import plain_decimal, plain_integer, split_fixed
-from starcast.operators.reshape import evaluated_once
 from starcast.sources.inputs import FILES_PER_BATCH
-from starcast.sources.scratch import materialize
+from starcast.toolkit.reshape import evaluated_once
+from starcast.toolkit.scratch import materialize
 
 SEPARATOR = "::"
 MOVIE_COLUMNS = ("movie_id", "title", "genres")

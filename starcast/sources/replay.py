@@ -11,10 +11,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starcast.operators.sizing import files_for
-from starcast.sources.files import Folder
 from starcast.sources.inputs import Inputs, read_stream
-from starcast.sources.scratch import scratch_folder
+from starcast.toolkit.files import Folder
+from starcast.toolkit.scratch import scratch_folder
+from starcast.toolkit.sizing import files_for
 
 REPLAY_BATCHES = 3
 LINE_ENDING = "\n"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.sources.files import Folder
+from starcast.toolkit.files import Folder
 
 MAX_PENDING_UPSERTS = 100
 _MARKER = "_COMMITTED"

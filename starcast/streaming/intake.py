@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from starcast.functions.dates import WEEK
 from starcast.functions.metrics import or_zero
 from starcast.functions.ratings import RATING_COLUMNS, digest_bucket, rating_digest
-from starcast.operators.joins import lookup
 from starcast.operators.outcomes import answers_within
 from starcast.operators.splits import HOLDOUT_SEED, Split
 from starcast.sources.delimited import Parsed, parse_ratings
 from starcast.sources.inputs import feed_ratings, once_per
 from starcast.sources.tables import Table
 from starcast.streaming.job import StreamingJob
+from starcast.toolkit.joins import lookup
 
 
 class LineLoader(StreamingJob):

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.sources.scratch import materialize, scratch_scope
+from starcast.toolkit.scratch import materialize, scratch_scope
 
 # No row is ever too late, so state is never dropped. It belongs on disk and not on the heap.
 _STATE_ON_DISK = {

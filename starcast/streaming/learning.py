@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions.dates import utc_date_of_timestamp
 from starcast.functions.metrics import or_zero
-from starcast.functions.ratings import user_genre_key
+from starcast.functions.ratings import CELL_KEY, user_genre_key
 from starcast.jobs.current_ratings import CurrentRatings
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import (
-    CELL_KEY,
     SHRUNK,
     AdditiveModel,
     Lambdas,

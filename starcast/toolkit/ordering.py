@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import materialize
+from starcast.toolkit.scratch import materialize
 
 MAX_HISTOGRAM_ROWS = 50_000
 _RANGES_PER_STEP = 256

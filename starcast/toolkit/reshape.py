@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.sizing import shuffle_partitions
+from starcast.toolkit.sizing import shuffle_partitions
 
 ROWS_PER_CHUNK = 50_000
 

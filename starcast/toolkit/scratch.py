@@ -19,7 +19,7 @@ from weakref import WeakKeyDictionary
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.files import Folder
+from starcast.toolkit.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.scratch import materialize
+from starcast.toolkit.scratch import materialize
 
+_FEW_TASKS = 3
 _FEWEST_PARTITIONS, _ROWS_PER_PARTITION = 8, 500_000
 
 
@@ -28,12 +29,12 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table so small that Spark would read it with a few tasks. Larger ones stay put."""
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Spread a table so small that Spark would read it with a task or two. Larger ones stay put."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if _size_in_bytes(rows) < cores * _sql_settings(spark).filesOpenCostInBytes():
-        return rows.repartition(cores, *rows.columns)
+    is_small = _size_in_bytes(rows) < _FEW_TASKS * _sql_settings(spark).filesOpenCostInBytes()
+    if is_small and len(rows.inputFiles()) < _FEW_TASKS:
+        return rows.repartition(_FEWEST_PARTITIONS, *rows.columns)
     return rows
 
 

@@ -7,8 +7,8 @@ import duckdb
 import hypothesis
 
 from starcast.session import small_frame
-from starcast.sources.files import Folder
 from starcast.sources.inputs import SCHEMAS
+from starcast.toolkit.files import Folder
 
 TOLERANCE = 1e-7
 # Every example costs a Spark job.

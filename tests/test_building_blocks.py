@@ -6,9 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import ordering, reshape
-from starcast.operators.joins import lookup, without_rows
 from starcast.session import small_frame
+from starcast.toolkit import ordering, reshape
+from starcast.toolkit.joins import RepeatedLookup, lookup, without_rows
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 
 
@@ -50,10 +50,19 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10000"})
     table = spark.range(100_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     joined = lookup(small_frame(spark, [(5,), (5,), (-1,), (None,)], "key bigint"), "key", table)
-    assert re.search(r"Exchange.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", physical_plan(joined))
+    assert re.search(r"Exchange.*\n(.*(Project|Generate).*\n)*.*BroadcastHashJoin.*LeftSemi", physical_plan(joined))
     assert_same_rows(joined, [(5, -5), (5, -5), (-1, None), (None, None)])
 
 
+def test_a_loop_shuffles_its_rows_only_once(spark, skewed, no_broadcast):
+    with RepeatedLookup(skewed, "key") as by_key:
+        for size in (10, 500):
+            table = spark.range(size).select(F.col("id").alias("key"), F.col("id").alias("value"))
+            joined = by_key.attach(table)
+            assert_same_rows(joined, skewed.join(table, "key", "left"))
+            assert "Exchange" not in physical_plan(joined).partition("InMemoryTableScan")[0]
+
+
 def test_whole_rows_match_through_nulls(spark):
     rows = small_frame(spark, [(1, None), (1, "a"), (2, None), (2, None)], "id int, title string")
     assert_same_rows(without_rows(rows, rows.filter("id = 1 AND title IS NULL")), [(1, "a"), (2, None), (2, None)])

@@ -9,7 +9,7 @@ from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
 from starcast.jobs.segmenting import save_clusters
 from starcast.jobs.splitting import load_holdout, save_holdout
 from starcast.models.additive import AdditiveModel, Lambdas
-from starcast.operators.clustering import movie_clusters
+from starcast.models.clusters import movie_clusters
 from starcast.plans import accuracy_sql, fitting_sql, ingestion_sql
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
@@ -44,7 +44,7 @@ def test_training_from_archives_quarantines_and_resumes(spark, tmp_path):
         run()
     finished = versions(output)
     errors = {row.dataset: row for row in run().collect()}
-    assert {path.parts[-3] for path in set(versions(output)) - set(finished)} == {"model", "errors"}
+    assert {path.parts[-3] for path in set(versions(output)) - set(finished)} == {"model"}
     assert errors["train"].n + errors["validation"].n == 200
 
     model = AdditiveModel.load(spark, f"{output}/model")

@@ -6,18 +6,18 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from starcast.evaluation.diagnostics import most_underestimated
+from starcast.evaluation.errors import errors_by_stage
+from starcast.evaluation.trials import SplitCells
+from starcast.evaluation.tuning import ErrorSurface, mark_best
 from starcast.functions.metrics import rmse
 from starcast.models.additive import SHRUNK, UNSHRUNK, AdditiveModel, Effect, Lambdas, fit_effects, fit_standard_model
 from starcast.models.estimator import AdditiveRegressor
 from starcast.models.factors import fit_factor_model
 from starcast.models.features import fit_feature_model
 from starcast.models.joint import backfit
-from starcast.operators.diagnostics import most_underestimated
 from starcast.operators.enrich import with_genre_key
-from starcast.operators.evaluation import errors_by_stage
 from starcast.operators.splits import Split, tuning_split
-from starcast.operators.trials import SplitCells
-from starcast.operators.tuning import ErrorSurface, mark_best
 from starcast.session import small_frame
 from starcast.sources.inputs import Inputs
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
+from starcast.evaluation.errors import cross_validate, final_errors
+from starcast.evaluation.trials import SplitCells
 from starcast.models.additive import rating_totals
 from starcast.operators.enrich import rows_of_guk
-from starcast.operators.evaluation import cross_validate, final_errors
 from starcast.operators.splits import Split
-from starcast.operators.trials import SplitCells
 from starcast.sources.delimited import parse_ratings
 from starcast.sources.inputs import Inputs
 from tests.helpers import physical_plan

@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starcast.session import small_frame
-from starcast.sources import archives, replay, scratch, tables
+from starcast.sources import archives, replay, tables
 from starcast.sources.csv_files import CsvTable, parse_labelled_csv
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings, read_lines
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import KeyedTable, Table
+from starcast.toolkit import scratch
 from tests import brute_force
 from tests.datasets import numbered, zipped
 from tests.helpers import FEW_EXAMPLES, assert_same_rows, frame, rows_of

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS
-from starcast.operators import ordering, splits
+from starcast.operators import splits
 from starcast.sources.inputs import Inputs
+from starcast.toolkit import ordering
 from tests.datasets import LARGEST
 from tests.helpers import assert_same_rows, frame, rows_of
 
