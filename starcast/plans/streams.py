@@ -12,7 +12,7 @@ from starcast.streaming.job import StreamingJob
 from starcast.streaming.learning import DailyLearningCurve, MovieEffectUpdater, UserEffectUpdater
 from starcast.streaming.scoring import ErrorMonitor, RequestForecaster
 from starcast.toolkit.scratch import scratch_folder
-from starcast.toolkit.sizing import files_for
+from starcast.toolkit.sizing import tasks_for
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,7 @@ def stream_test_then_learn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(job: StreamingJob, inputs: Inputs) -> DataFrame:
     # Each partition of the state costs time in every batch, and here the total input is known.
-    files = sum(files_for(inputs.table(name)) for name in job.follows)
-    partitions = max(files, inputs.spark.sparkContext.defaultParallelism)
+    partitions = max(tasks_for(inputs.table(name)) for name in job.follows)
     job.catch_up(*(replay.as_stream(inputs, name) for name in job.follows), partitions=partitions)
     return job.read()
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.toolkit.scratch import materialize
 
 _FEW_TASKS = 3
-_FEWEST_PARTITIONS, _ROWS_PER_PARTITION = 8, 500_000
+# Less input than this is not worth a task of its own.
+_LEAST_BYTES_PER_TASK = 128 << 10
+_ML_TASKS, _LEAST_ML_ROWS, _MOST_ML_ROWS = 8, 10_000, 1_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -31,16 +33,15 @@ def measured(table: DataFrame) -> DataFrame:
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Spread a table so small that Spark would read it with a task or two. Larger ones stay put."""
-    spark = rows.sparkSession
-    is_small = _size_in_bytes(rows) < _FEW_TASKS * _sql_settings(spark).filesOpenCostInBytes()
-    if is_small and len(rows.inputFiles()) < _FEW_TASKS:
-        return rows.repartition(_FEWEST_PARTITIONS, *rows.columns)
+    is_small = _size_in_bytes(rows) < _FEW_TASKS * _sql_settings(rows.sparkSession).filesOpenCostInBytes()
+    if is_small and len(rows.inputFiles()) < _FEW_TASKS <= tasks_for(rows):
+        return rows.repartition(tasks_for(rows), *rows.columns)
     return rows
 
 
 def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Lay rows out by their keys and number alone, so that Spark ML's seeded sampling is repeatable."""
-    partitions = max(_FEWEST_PARTITIONS, n_rows // _ROWS_PER_PARTITION)
+    partitions = max(n_rows // _MOST_ML_ROWS, min(_ML_TASKS, n_rows // _LEAST_ML_ROWS + 1))
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
@@ -49,6 +50,12 @@ def files_for(rows: DataFrame) -> int:
     return _size_in_bytes(rows) // _sql_settings(rows.sparkSession).filesMaxPartitionBytes() + 1
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the rows can keep busy: one per core, unless they are tiny or fill more files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(files_for(rows), min(cores, _size_in_bytes(rows) // _LEAST_BYTES_PER_TASK + 1))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return _sql_settings(spark).numShufflePartitions()
