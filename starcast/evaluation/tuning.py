@@ -99,7 +99,7 @@ class ErrorSurface:
 
 
 def mark_best(errors: DataFrame) -> DataFrame:
-    """Mark the grid point with the lowest `rmse`; ties go to the smallest settings, left to right."""
+    """Of one row per grid point, mark that with the lowest `rmse`; ties go to the smallest settings."""
     settings = [name for name in errors.columns if name != "rmse"]
     order = Window.orderBy(comparable(F.col("rmse")), *settings)
     return errors.withColumn("is_best", F.row_number().over(order) == 1)

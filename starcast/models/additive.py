@@ -38,6 +38,11 @@ class Effect:
         if not self.shrinkage >= 0:
             raise ValueError(f"The shrinkage of {self.name} must be 0 or more, not {self.shrinkage}")
 
+    def fit(self, residuals: DataFrame) -> DataFrame:
+        """This effect's table, from counts `n` and sums `total` of residuals in any finer grouping."""
+        coefficient = shrunk_mean(F.col("total"), F.col("n"), self.shrinkage).alias(self.name)
+        return materialize(add_up(residuals, self.keys).select(*self.keys, "n", coefficient))
+
 
 @dataclass(frozen=True)
 class Lambdas:
@@ -47,7 +52,8 @@ class Lambdas:
     guk: float = 5.0
 
     def __post_init__(self):
-        self.effects()
+        if not (self.user >= 0 and self.guk >= 0):
+            raise ValueError(f"The shrinkage of uf and gf must be 0 or more, not {self.user} and {self.guk}")
 
     def effects(self) -> tuple[Effect, Effect, Effect]:
         """The standard model's effects in fitting order. The movie effect is never shrunk."""
@@ -130,16 +136,13 @@ class AdditiveModel:
         """
         model, n, total = self, F.col("n"), F.col("total")
         left = self.score(ratings).withColumns({"n": F.lit(1), "total": F.col("resid")})
-        for index, effect in enumerate(effects):
+        for index, effect in enumerate(effects[:-1]):
             needed = list(dict.fromkeys(key for later in effects[index:] for key in later.keys))
-            if index < len(effects) - 1:
-                left = materialize(add_up(left, needed))
-            fitted = add_up(left, effect.keys).withColumn(effect.name, shrunk_mean(total, n, effect.shrinkage))
-            model = model.with_effect(effect, materialize(fitted.drop("total")))
-            if index < len(effects) - 1:
-                left = lookup(left, effect.keys, model.tables[effect.name].drop("n"))
-                left = left.withColumn("total", total - n * or_zero(effect.name))
-        return model
+            sums = materialize(add_up(left, needed))
+            model = model.with_effect(effect, effect.fit(sums))
+            left = lookup(sums, effect.keys, model.tables[effect.name].drop("n"))
+            left = left.withColumn("total", total - n * or_zero(effect.name))
+        return model.with_effect(effects[-1], effects[-1].fit(left)) if effects else model
 
     def coefficients(self) -> DataFrame:
         """The whole model as one table of `effect`, `effect_key`, `n` and `coefficient`."""

@@ -161,7 +161,7 @@ def dominant_movies(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     """The movies that hold at least `share` of all ratings, without a shuffle of the long tail.
 
     A frequent-items sketch names at most 2 / `share` suspects, among them every true one, and a
-    second scan counts only those.
+    second scan counts only those. All other movies form one group, which completes the total.
     """
     [suspects] = ratings.freqItems(["movie_id"], share / 2).first()
     suspect = F.when(F.col("movie_id").isin(suspects), F.col("movie_id"))

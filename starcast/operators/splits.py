@@ -26,6 +26,7 @@ MAX_SORTED_ROWS = 500_000
 
 _QUARTILES = (Fraction(1, 4), Fraction(2, 4), Fraction(3, 4))
 _APPROXIMATE_ACCURACY = 1_000
+_BALANCED_DEVIATIONS = 4.5
 # Each level of the search buckets rows by two more hex digits, so a stratum has at most 256 buckets.
 _BUCKET_DIGITS = 2
 
@@ -129,16 +130,26 @@ def stratified_draw(ratings: DataFrame, by: str, fraction: float, seed: int) ->
 def approximate_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
     """Mark about `fraction` of valid ratings as `drawn`, and give their approximate quartile of `by`.
 
-    Copies of one row share their hash, so they are drawn in proportion and not all or none.
+    A row's seeded hash decides, so nothing is shuffled or written. Copies of a row share their hash,
+    though. Only if they unbalance the draw are they counted and drawn in proportion instead.
     """
     _check_fraction(fraction)
     quartiles = F.percentile_approx(by, [float(share) for share in _QUARTILES], _APPROXIMATE_ACCURACY)
-    cuts = ratings.agg(quartiles).first()[0] or []
-    distinct = ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
-    quota = F.col("copies") * fraction + hashed_uniform(F.lit(seed), *RATING_COLUMNS)
-    return repeat_rows(distinct, F.col("copies"), "copy").select(
-        *RATING_COLUMNS, _stratum(by, cuts).alias("stratum"), (F.col("copy") <= quota).alias("drawn")
-    )
+    rows = ratings.select(*RATING_COLUMNS, _stratum(by, ratings.agg(quartiles).first()[0] or []).alias("stratum"))
+    chance = hashed_uniform(F.lit(seed), *RATING_COLUMNS)
+    draw = rows.withColumn("drawn", chance < fraction)
+    if _is_balanced(draw, fraction):
+        return draw
+    copies = repeat_rows(rows.groupBy(rows.columns).count(), F.col("count"), "copy")
+    return copies.select(*rows.columns, (F.col("copy") - 1 + chance < F.col("count") * fraction).alias("drawn"))
+
+
+def _is_balanced(draw: DataFrame, fraction: float) -> bool:
+    """Whether every stratum and every rating has as many drawn rows as chance allows."""
+    n = F.count("*")
+    allowed = _BALANCED_DEVIATIONS * F.sqrt(n * fraction * (1 - fraction))
+    groups = draw.groupingSets([["stratum"], ["rating"]], "stratum", "rating")
+    return groups.agg((F.abs(F.count_if("drawn") - n * fraction) > allowed).alias("is_off")).filter("is_off").isEmpty()
 
 
 def _check_fraction(fraction: float) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -12,7 +13,7 @@ from starcast.toolkit.sizing import fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.01
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 12
 _SALT = "_salt"
 
 
@@ -20,7 +21,7 @@ class Lookup:
     """Attaches tables with one row per key to rows that derive from `probe`.
 
     A table within `spark.sql.autoBroadcastJoinThreshold` is broadcast. Beyond that the join
-    shuffles, and the rows of hot keys are salted over all partitions, each of which gets a copy of
+    shuffles, and the rows of hot keys are salted over many partitions, each of which gets a copy of
     those keys' table rows. If the probe is within the limit, the table is first cut down to its
     keys, so a small batch never shuffles a large table.
 
@@ -48,30 +49,34 @@ class Lookup:
 
     @property
     def _join_keys(self) -> list[str]:
-        return [*self._keys, _SALT] if self._hot_hashes else self._keys
+        return [*self._keys, _SALT] if self._hot_keys else self._keys
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         # The input partition is the same on a retry and, unlike a hash of the row, it also tells
         # apart copies of one row.
-        return rows.withColumn(_SALT, F.spark_partition_id() % self._salts()) if self._hot_hashes else rows
+        return rows.withColumn(_SALT, F.spark_partition_id() % self._salts()) if self._hot_keys else rows
 
     def _copied(self, table: DataFrame) -> DataFrame:
         if fits_broadcast(self._probe):
             table = table.join(F.broadcast(self._probe.distinct()), self._probe.columns, "left_semi")
         every_salt = F.explode(F.sequence(F.lit(0), self._salts() - 1))
-        return table.withColumn(_SALT, every_salt) if self._hot_hashes else table
+        return table.withColumn(_SALT, every_salt) if self._hot_keys else table
 
     def _salts(self) -> Column:
-        many = _SALTS_PER_PARTITION * shuffle_partitions(self._probe.sparkSession)
-        return F.when(self._key_hash().isin(self._hot_hashes), many).otherwise(1)
+        salts = F.create_map(*(F.lit(number) for entry in self._hot_keys.items() for number in entry))
+        return F.when(self._key_hash().isin(list(self._hot_keys)), salts[self._key_hash()]).otherwise(1)
 
     @cached_property
-    def _hot_hashes(self) -> list[int]:
-        """Keys that would fill half a partition. The sample steers placement only, never results."""
+    def _hot_keys(self) -> dict[int, int]:
+        """For the hash of each key that would fill half a partition, salts in proportion to its rows.
+
+        The sample only steers where rows are joined. It never changes a result.
+        """
         sample = self._probe.select(self._key_hash().alias("key")).sample(_PROBE_FRACTION, seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(self._probe.sparkSession))
-        return [key for key, count in counts.items() if count > half_partition]
+        partition = counts.pop(None, 0) / shuffle_partitions(self._probe.sparkSession)
+        hot = {key: count / partition for key, count in counts.items() if count > partition / 2}
+        return {key: math.ceil(_SALTS_PER_PARTITION * filled) for key, filled in hot.items()}
 
     def _key_hash(self) -> Column:
         return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._probe.schema))

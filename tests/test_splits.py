@@ -13,7 +13,7 @@ from starcast.operators import splits
 from starcast.sources.inputs import Inputs
 from starcast.toolkit import ordering
 from tests.datasets import LARGEST
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
 def draw_by_movie(spark, movie_ids, fraction):
@@ -59,6 +59,15 @@ def test_splits_do_not_depend_on_row_order_partitions_or_search_depth(spark, awk
     assert Counter(rows_of(splits.tuning_split(ratings, seed=43).rows)) != Counter(exact)
 
 
+def test_the_approximate_draw_shuffles_only_when_copies_unbalance_it(spark, sample_dir, awkward_dir):
+    plain, with_copies = (
+        splits.approximate_draw(Inputs(spark, folder).valid_ratings(), "rated_at", 0.1, 1)
+        for folder in (sample_dir, awkward_dir)
+    )
+    assert "Exchange" not in physical_plan(plain)
+    assert with_copies.filter("drawn AND user_id = 5 AND rated_at = 1600000000").count() == 90
+
+
 def test_repair_is_decided_once_against_the_undrawn_rows(spark):
     undrawn = [(1, 10, 3.0, 0), (2, 20, 3.0, 0)]
     stays, moves = [(1, 20, 4.0, 1)], [(1, 30, 4.0, 1), (1, 30, 4.0, 1), (3, 10, 4.0, 1), (3, 20, 4.0, 1)]
