@@ -1,33 +1,35 @@
 """The Spark session and the data folders that the tests share."""
 
+import multiprocessing
 import os
+from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from starcast.session import build_session
 from tests.datasets import write_awkward_tables, write_tables
-
-# Thousands of tiny jobs gain nothing from the optimizing compiler or from a heap that grows and shrinks.
-_JVM_OPTIONS = "-Xms3g -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.sessions import compare_with_sql, local_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
-        "spark.buffer.pageSize": "1m",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+def spark():
+    session = local_session()
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request):
+    """The selected comparisons with SQL. They run beside the other tests, which leave most cores idle."""
+    pool, started = ProcessPoolExecutor(2, multiprocessing.get_context("spawn")), {}
+    for test in request.session.items:
+        if test.get_closest_marker("sql_comparison"):
+            name, tables, overrides = (test.callspec.params[key] for key in ("name", "tables", "overrides"))
+            started[name, tables] = pool.submit(compare_with_sql, name, request.getfixturevalue(tables), overrides)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the generated data sets."""

@@ -4,6 +4,7 @@ import warnings
 import zipfile
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given, strategies
@@ -162,16 +163,18 @@ def test_the_newest_upsert_of_a_key_wins(spark, tmp_path, monkeypatch, pending):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark, tmp_path):
-    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
-    before = set(shared.glob("*/*"))
+    somewhere = scratch.scratch_folder(spark, "anything")
+    assert somewhere.startswith(spark.conf.get(scratch.CHECKPOINT_SETTING, "file://"))
+    shared = Path(urlparse(somewhere).path).parent
+    before = set(shared.glob("*"))
     spark.range(3).write.parquet(str(tmp_path / "theirs"))
     theirs, kept = spark.read.parquet(str(tmp_path / "theirs")), scratch.materialize(spark.range(3))
     with scratch.scratch_scope():
         scratch.materialize(theirs)
-        assert len(set(shared.glob("*/*")) - before) == 2
+        assert len(set(shared.glob("*")) - before) == 2
     assert kept.count() == 3
     scratch.release(kept, theirs)
-    assert set(shared.glob("*/*")) == before and theirs.count() == 3
+    assert set(shared.glob("*")) == before and theirs.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
