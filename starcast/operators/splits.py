@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,13 +23,13 @@ from starcast.toolkit.sizing import measured, spread_if_small
 # The validation set is a tenth of all ratings; the inner test set is 30% of the training set.
 HOLDOUT_FRACTION, HOLDOUT_SEED = 0.1, 1
 TUNING_FRACTION, TUNING_SEED = 0.3, 42
-MAX_SORTED_ROWS = 500_000
 
 _QUARTILES = (Fraction(1, 4), Fraction(2, 4), Fraction(3, 4))
+_STRATA = (1, 2, 3, 4)
 _APPROXIMATE_ACCURACY = 1_000
 _BALANCED_DEVIATIONS = 4.5
-# Each level of the search buckets rows by two more hex digits, so a stratum has at most 256 buckets.
-_BUCKET_DIGITS = 2
+# Rows are bucketed by the leading hex digits of their digest, so a stratum has at most 4,096 buckets.
+_BUCKET_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,19 @@ class _Boundary:
     quota: int
 
 
+@dataclass(frozen=True)
+class _Cutoff:
+    """The highest digest that is drawn in a stratum, the rows that have it, and how many of them are drawn."""
+
+    digest: str
+    copies: int
+    quota: int
+
+    @property
+    def bucket(self) -> int:
+        return int(self.digest[:_BUCKET_DIGITS], 16)
+
+
 def holdout_split(ratings: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> Split:
     """Hold out a share of valid ratings for validation, stratified by rating and then repaired."""
     return repair_holdout(stratified_draw(ratings, "rating", fraction, seed))
@@ -116,15 +130,26 @@ def flag_unseen(draw: DataFrame) -> DataFrame:
 def stratified_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
     """Mark as `drawn` exactly ceil(fraction * n) valid ratings in each quartile range of column `by`.
 
-    Those with the lowest seeded digest are drawn. A histogram of the digests' leading digits shows
-    in which bucket each stratum's quota runs out, and only that bucket is looked at more closely.
-    So the ratings are hashed once, and neither sorted nor shuffled.
+    Those with the lowest seeded digest are drawn, so the draw is a comparison with one cutoff per
+    stratum. The ratings are hashed once to find the cutoffs, and neither sorted nor shuffled.
     """
     _check_fraction(fraction)
-    digest, share = rating_digest(seed), Fraction(str(fraction))
-    hashed = materialize(spread_if_small(ratings.select(*RATING_COLUMNS)).withColumn("bucket", _bucket(digest, 0)))
-    rows = hashed.withColumns({"stratum": _stratum(by, _quartile_cuts(hashed, by)), "copies": F.lit(1)})
-    return _draw_lowest(rows, digest, 0, lambda stratum, size: math.ceil(share * size))
+    digest, bucket = rating_digest(seed), F.col("bucket")
+    leading_digits = F.conv(F.substring(digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
+    hashed = materialize(spread_if_small(ratings.select(*RATING_COLUMNS)).withColumn("bucket", leading_digits))
+    rows = hashed.withColumn("stratum", _stratum(by, _quartile_cuts(hashed, by)))
+
+    cutoffs = _cutoffs(rows, digest, _boundaries(rows, Fraction(str(fraction))))
+    last_bucket = _per_stratum({stratum: cutoff.bucket for stratum, cutoff in cutoffs.items()})
+    last_digest = _per_stratum({stratum: cutoff.digest for stratum, cutoff in cutoffs.items()})
+    drawn = F.when(bucket == last_bucket, digest <= last_digest).otherwise(bucket < last_bucket)
+    decided = [*RATING_COLUMNS, "stratum", drawn.alias("drawn")]
+
+    divided = {stratum: cutoff for stratum, cutoff in cutoffs.items() if cutoff.quota < cutoff.copies}
+    if not divided:
+        return rows.select(decided)
+    is_divided = F.col("stratum").isin(list(divided)) & (bucket == last_bucket) & (digest == last_digest)
+    return rows.filter(~is_divided).select(decided).unionByName(_divide_copies(rows.filter(is_divided), divided))
 
 
 def approximate_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
@@ -177,50 +202,38 @@ def _quartile_cuts(ratings: DataFrame, by: str) -> list[float]:
     )
 
 
-def _bucket(digest: Column, level: int) -> Column:
-    return F.conv(F.substring(digest, level * _BUCKET_DIGITS + 1, _BUCKET_DIGITS), 16, 10).cast("int")
-
+def _boundaries(rows: DataFrame, share: Fraction) -> dict[int, _Boundary]:
+    """Where the quota of each stratum runs out, read off a histogram of its buckets."""
+    histogram = rows.groupBy("stratum", "bucket").count().toArrow().to_pydict()
+    boundaries = {}
+    for stratum, entries in groupby(sorted(zip(*histogram.values())), key=itemgetter(0)):
+        _, buckets, sizes = zip(*entries)
+        ends = [0, *accumulate(sizes)]
+        quota = math.ceil(share * ends[-1])
+        at = bisect_left(ends, quota) - 1
+        boundaries[stratum] = _Boundary(buckets[at], sizes[at], quota - ends[at])
+    return boundaries
 
-def _draw_lowest(rows: DataFrame, digest: Column, level: int, quota: Callable[[int, int], int]) -> DataFrame:
-    """Decide the rows outside each stratum's boundary bucket, and pass on those inside it.
 
-    `quota` maps a stratum and its size to the number of ratings to draw. Below the first level,
-    identical ratings are one row with a count of `copies`.
-    """
-    boundaries = _boundaries(rows, quota)
-    bucket, boundary = F.col("bucket"), _per_stratum([each.bucket for each in boundaries])
-    outside = rows.filter(bucket != boundary)
-    if level > 0:
-        outside = materialize(repeat_rows(outside, F.col("copies"), "copy"))
-    decided = outside.select(*RATING_COLUMNS, "stratum", (bucket < boundary).alias("drawn"))
-
-    inside = rows.filter(bucket == boundary).groupBy(*RATING_COLUMNS, "stratum").agg(F.sum("copies").alias("copies"))
-    if all(each.rows <= MAX_SORTED_ROWS for each in boundaries):
-        return decided.unionByName(_draw_by_sorting(inside, digest, [each.quota for each in boundaries]))
-    finer = materialize(inside.withColumn("bucket", _bucket(digest, level + 1)))
-    return decided.unionByName(_draw_lowest(finer, digest, level + 1, lambda stratum, _: boundaries[stratum - 1].quota))
-
-
-def _boundaries(rows: DataFrame, quota: Callable[[int, int], int]) -> list[_Boundary]:
-    histogram = rows.groupBy("stratum", "bucket").agg(F.count("*").alias("rows"), F.sum("copies").alias("size"))
-    boundaries = []
-    for stratum, group in groupby(sorted(histogram.collect()), key=lambda entry: entry.stratum):
-        buckets = list(group)
-        ends = [0, *accumulate(entry.size for entry in buckets)]
-        wanted = quota(stratum, ends[-1])
-        at = bisect_left(ends, wanted) - 1
-        boundaries.append(_Boundary(buckets[at].bucket, buckets[at].rows, wanted - ends[at]))
-    return boundaries
+def _cutoffs(rows: DataFrame, digest: Column, boundaries: Mapping[int, _Boundary]) -> dict[int, _Cutoff]:
+    """The cutoff of each stratum, from one search of the boundary buckets lined up by stratum and digest."""
+    inside = F.col("bucket") == _per_stratum({stratum: each.bucket for stratum, each in boundaries.items()})
+    lined_up = rows.filter(inside).select(F.concat_ws(":", "stratum", digest).alias("key"))
+    starts = accumulate((each.rows for each in boundaries.values()), initial=0)
+    ranks = [start + each.quota for start, each in zip(starts, boundaries.values())]
+    return {
+        stratum: _Cutoff(last.value.partition(":")[2], last.copies, rank - last.below)
+        for stratum, rank, last in zip(boundaries, ranks, values_at_ranks(lined_up, "key", lambda _: ranks))
+    }
 
 
-def _draw_by_sorting(counted: DataFrame, digest: Column, quotas: list[int]) -> DataFrame:
-    """Fill each quota from at most MAX_SORTED_ROWS rows. It may run out among the copies of one."""
-    copies = F.col("copies")
-    before = F.sum(copies).over(Window.partitionBy("stratum").orderBy(digest, *RATING_COLUMNS)) - copies
-    ranked = repeat_rows(counted.withColumn("before", before), copies, "copy")
-    drawn = F.col("before") + F.col("copy") <= _per_stratum(quotas)
-    return materialize(ranked.select(*RATING_COLUMNS, "stratum", drawn.alias("drawn")))
+def _divide_copies(rows: DataFrame, cutoffs: Mapping[int, _Cutoff]) -> DataFrame:
+    """Draw some of the identical rows at each cutoff. Nothing tells them apart, so they are numbered anew."""
+    copies = _per_stratum({stratum: cutoff.copies for stratum, cutoff in cutoffs.items()})
+    quota = _per_stratum({stratum: cutoff.quota for stratum, cutoff in cutoffs.items()})
+    numbered = repeat_rows(rows.select(*RATING_COLUMNS, "stratum").distinct(), copies, "copy")
+    return materialize(numbered.select(*RATING_COLUMNS, "stratum", (F.col("copy") <= quota).alias("drawn")))
 
 
-def _per_stratum(values: list[int]) -> Column:
-    return F.get(F.lit(values).cast("array<long>"), F.col("stratum") - 1)
+def _per_stratum(values: Mapping[int, int | str]) -> Column:
+    return F.get(F.lit([values.get(stratum) for stratum in _STRATA]), F.col("stratum") - 1)

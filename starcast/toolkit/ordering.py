@@ -30,7 +30,7 @@ class RankedValue:
 
 
 def values_at_ranks(rows: DataFrame, column: str, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
-    """Exact order statistics of a number column. `ranks` maps the row count to the ranks, from 1.
+    """Exact order statistics of numbers or ASCII text. `ranks` maps the row count to the ranks, from 1.
 
     Rows are first counted per value. While there are too many values to look at, they are cut
     into ranges, and only the ranges that hold a wanted rank are searched further.

@@ -38,10 +38,10 @@ def test_strata_and_quotas(spark, values, fraction, expected):
     assert draw_by_movie(spark, values, fraction) == expected
 
 
-@pytest.mark.parametrize("sorted_rows", [splits.MAX_SORTED_ROWS, 1])
+@pytest.mark.parametrize("histogram_rows", [ordering.MAX_HISTOGRAM_ROWS, 1])
 @pytest.mark.parametrize("fraction", [0.25, 0.5])
-def test_the_lowest_digests_are_drawn_even_among_copies(spark, monkeypatch, sorted_rows, fraction):
-    monkeypatch.setattr(splits, "MAX_SORTED_ROWS", sorted_rows)
+def test_the_lowest_digests_are_drawn_even_among_copies(spark, monkeypatch, histogram_rows, fraction):
+    monkeypatch.setattr(ordering, "MAX_HISTOGRAM_ROWS", histogram_rows)
     rows = [(user, 1, 2.5, 7) for user in range(20_000)] * 3 + [(5, 1, 2.5, 7)] * 70_001
     by_digest = sorted(rows, key=lambda row: hashlib.md5(f"9:{row[0]}:1:7:5".encode()).hexdigest())
     quota = math.ceil(fraction * len(rows))
@@ -49,6 +49,20 @@ def test_the_lowest_digests_are_drawn_even_among_copies(spark, monkeypatch, sort
     assert Counter(rows_of(draw)) == Counter((*row, 1, place < quota) for place, row in enumerate(by_digest))
 
 
+def test_a_quota_can_end_among_copies_in_some_strata_only(spark):
+    copies = [(1, 1, 3.0, 0)] * 10 + [(1, 3, 3.0, 0)] * 10
+    distinct = [(user, movie, 3.0, 0) for movie in (2, 4) for user in range(10)]
+    draw = splits.stratified_draw(frame(spark, "ratings", copies + distinct), "movie_id", 0.3, seed=1)
+    assert_same_rows(draw.select(*RATING_COLUMNS), copies + distinct)
+    assert_same_rows(draw.filter("drawn").groupBy("movie_id").count(), [(movie, 3) for movie in range(1, 5)])
+
+
+def test_a_draw_without_copies_is_one_scan(spark):
+    ratings = frame(spark, "ratings", [(user, user % 7, 3.0, 0) for user in range(100)])
+    plan = physical_plan(splits.stratified_draw(ratings, "movie_id", 0.3, seed=1))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_splits_do_not_depend_on_row_order_partitions_or_search_depth(spark, awkward_dir, monkeypatch):
     ratings = Inputs(spark, awkward_dir).valid_ratings()
     exact, approximate = rows_of(splits.tuning_split(ratings).rows), splits.approximate_draw(ratings, "rating", 0.1, 1)
