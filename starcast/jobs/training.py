@@ -17,7 +17,7 @@ from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, AdditiveModel, Lambdas, fit_standard_model
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
 from starcast.session import run_together
-from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Unpacked, read_archives, unpack
+from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Unpacked, empty_archives, read_archives, unpack
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings
 from starcast.sources.inputs import once_per
 from starcast.sources.tables import Table
@@ -39,7 +39,7 @@ def train_from_archives(
     ratings = work.table("ratings", lambda: rating_lines().accepted.select(*RATING_COLUMNS))
     small_stages = {
         "movies": lambda: latest_entries(movie_lines.accepted, ["archive", "member_name", "line_no"]),
-        "quarantine/archives": unpacked.damaged,
+        "quarantine/archives": lambda: unpacked.damaged().unionByName(empty_archives(spark, archives)),
         "quarantine/rating_lines": lambda: rating_lines().rejected,
         "quarantine/movie_lines": lambda: movie_lines.rejected,
     }

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.session import small_frame
+
 RATINGS_MEMBER, MOVIES_MEMBER = "ratings.dat", "movies.dat"
 MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 BLOCK_SIZE = 1 << 20
@@ -63,8 +65,19 @@ class Unpacked:
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The zip files under a folder as `archive` (the path) and `content`; each is at most 2 GiB."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return files.select(F.col("path").alias("archive"), "content")
+    return _zip_files(spark, folder).select(F.col("path").alias("archive"), "content")
+
+
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The zip files of length 0 as `archive` and `reason`. Spark lists them, but gives no row for them."""
+    files = _zip_files(spark, folder)
+    listed = small_frame(spark, [(path,) for path in files.inputFiles()], "archive string")
+    empty = listed.join(files.select(F.input_file_name().alias("archive")), "archive", "left_anti")
+    return empty.withColumn("reason", F.lit("The file is empty"))
+
+
+def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
 
 
 def unpack(archives: DataFrame, key: str, members: Collection[str] = MEMBERS) -> Unpacked:

@@ -36,6 +36,8 @@ def test_training_from_archives_quarantines_and_resumes(spark, tmp_path):
     lines = "".join(f"{at % 7}::{at % 5}::{1 + at % 4}::{at}\n" for at in range(200))
     (drop / "a.zip").write_bytes(zipped([("ratings.dat", lines + "1::2::9::3"), ("movies.dat", "1::A::Epic\nx")]))
     (drop / "b.zip").write_bytes(b"made up, and not a zip file")
+    (drop / "c 100%.zip").write_bytes(zipped([("movies.dat", "2::B::Spy")]))
+    (drop / "d.zip").touch()
 
     def run(**settings):
         return training.train_from_archives(spark, str(drop), str(output), lambdas=Lambdas(2, 3), **settings)
@@ -54,7 +56,8 @@ def test_training_from_archives_quarantines_and_resumes(spark, tmp_path):
     assert errors["validation"].rmse == pytest.approx(squared**0.5)
     assert reasons(Table(spark, f"{output}/quarantine/rating_lines")) == {"off_scale": 1}
     assert reasons(Table(spark, f"{output}/quarantine/movie_lines")) == {"bad_movie_id": 1}
-    assert Table(spark, f"{output}/quarantine/archives").read().first().archive.endswith("b.zip")
+    damaged = Table(spark, f"{output}/quarantine/archives").read()
+    assert_same_rows(damaged.select(F.substring_index("archive", "/", -1)), [("b.zip",), ("d.zip",)])
     with pytest.raises(ValueError, match="use a new folder"):
         run(seed=2)
 
