@@ -6,24 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.dates import WEEK, period_number
+from starcast.toolkit.joins import join_in_tiles
 
 _PAIR = ["user_id", "movie_id"]
 
 
-def answers_within(requests: DataFrame, ratings: DataFrame, horizon: int = WEEK) -> DataFrame:
+def new_answers(requests: DataFrame, ratings: DataFrame, is_new: Column, horizon: int = WEEK) -> DataFrame:
     """Pair each request with all ratings of its user and movie up to `horizon` seconds later.
 
-    Works on tables and on streams. Time is part of the join key, so a request meets the ratings
-    of two periods only, however long the history of its user and movie is.
+    Only pairs in which the request or the rating `is_new` are formed. Time is part of the join key,
+    so a request meets the ratings of two periods only, however long its user's history is.
     """
-    asked = requests.withColumn("period", period_number(F.col("requested_at"), horizon))
-    rated = ratings.withColumn("period", _periods_answered(horizon))
-    wait = F.try_subtract("rated_at", "requested_at")
-    return (
-        asked.join(rated, [*_PAIR, "period"])
-        .filter(wait.between(0, horizon))
-        .select("request_id", "event_id", *_PAIR, "rating", wait.alias("wait_seconds"))
+    asked = requests.withColumns({"period": period_number(F.col("requested_at"), horizon), "new_request": is_new})
+    requests_met = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
+    rated = ratings.withColumn("period", _periods_answered(horizon)).withColumn("new_request", requests_met)
+    keys, wait = [*_PAIR, "period", "new_request"], F.try_subtract("rated_at", "requested_at")
+    pairs = join_in_tiles(
+        asked.select(*keys, "request_id", "requested_at"), rated.select(*keys, "event_id", "rating", "rated_at"), keys
     )
+    answers = pairs.filter(wait.between(0, horizon))
+    return answers.select("request_id", "event_id", *_PAIR, "rating", wait.alias("wait_seconds"))
 
 
 def first_outcomes(requests: DataFrame, ratings: DataFrame, horizon: int = WEEK) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,4 +85,19 @@ def feed_ratings(feed: DataFrame) -> DataFrame:
 
 def once_per(rows: DataFrame, identifier: str) -> DataFrame:
     """Drop redeliveries, which are equal in all columns. A stream remembers only the identifier."""
-    return rows.dropDuplicates([identifier])
+    return (thin_copies(rows, identifier) if rows.isStreaming else rows).dropDuplicates([identifier])
+
+
+def thin_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """Keep one row per identifier in each Arrow batch, without a shuffle.
+
+    Spark combines a table's copies before it shuffles them, but not a stream's. A flood of one
+    redelivered event would otherwise pass through a single task.
+    """
+
+    def keep_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            identifiers = batch[identifier]
+            yield batch.take(pc.index_in(identifiers.unique(), value_set=identifiers))
+
+    return rows.mapInArrow(keep_first, rows.schema)

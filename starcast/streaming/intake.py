@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.dates import WEEK
+from starcast.functions.dates import WEEK, period_number
 from starcast.functions.metrics import or_zero
 from starcast.functions.ratings import RATING_COLUMNS, digest_bucket, rating_digest
-from starcast.operators.outcomes import answers_within
+from starcast.operators.outcomes import new_answers
 from starcast.operators.splits import HOLDOUT_SEED, Split
 from starcast.sources.delimited import Parsed, parse_ratings
 from starcast.sources.inputs import feed_ratings, once_per
 from starcast.sources.tables import Table
 from starcast.streaming.job import StreamingJob
 from starcast.toolkit.joins import lookup
+from starcast.toolkit.scratch import materialize
+
+_PAIR = ["user_id", "movie_id"]
+MAX_LISTED_PERIODS = 1_000
 
 
 class LineLoader(StreamingJob):
@@ -80,21 +84,40 @@ class HoldoutRouter(StreamingJob):
 
 
 class OutcomeMatcher(StreamingJob):
-    """Appends to `outcomes` each pair of a request and a rating that answers it, whichever comes first."""
+    """Appends to `outcomes` each pair of a request and a rating that answers it, whichever comes first.
+
+    Spark's join of two streams would keep all rows as state, and each user and movie in one task.
+    So `arrivals` keeps the rows instead, and a batch is joined with those that it can reach.
+    """
 
     follows = ("score_requests", "rating_feed")
 
     def __init__(self, spark: SparkSession, folder: str, horizon: int = WEEK):
         super().__init__(spark, folder)
         self.outcomes = Table(spark, f"{folder}/outcomes")
+        self.arrivals = Table(spark, f"{folder}/arrivals")
         self._horizon = horizon
 
     def prepare(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
-        return answers_within(once_per(requests, "request_id"), feed_ratings(feed), self._horizon)
+        asked, rated = once_per(requests.dropna(subset=_PAIR), "request_id"), feed_ratings(feed.drop("logged_at"))
+        period = period_number(F.coalesce("requested_at", "rated_at"), self._horizon)
+        return asked.unionByName(rated, allowMissingColumns=True).withColumn("period", period)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.outcomes.append(rows, batch)
+        self.arrivals.append(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
+        related = materialize(lookup(self._close_in_time(rows), _PAIR, rows.select(_PAIR).distinct(), how="left_semi"))
+        requests, ratings = (related.dropna(subset=identifier) for identifier in ("request_id", "event_id"))
+        self.outcomes.append(new_answers(requests, ratings, F.col("batch") == batch, self._horizon), batch)
 
     def read(self) -> DataFrame:
         """The pairs found so far."""
         return self.outcomes.read()
+
+    def _close_in_time(self, rows: DataFrame) -> DataFrame:
+        """The arrivals of the periods next to those of `rows`, or all if these are too many to list.
+
+        The list reaches the scan, which skips the files of other times.
+        """
+        period, arrivals = F.col("period"), self.arrivals.read()
+        found = rows.select(F.explode(F.array(period - 1, period, period + 1))).distinct().take(MAX_LISTED_PERIODS + 1)
+        return arrivals if len(found) > MAX_LISTED_PERIODS else arrivals.filter(period.isin([row[0] for row in found]))

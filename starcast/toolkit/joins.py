@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.toolkit.reshape import repeat_rows
+from starcast.toolkit.scratch import materialize
 from starcast.toolkit.sizing import fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
+ROWS_PER_STRIP = 500
 _PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 12
 _SALT = "_salt"
@@ -122,3 +125,28 @@ def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name in others.columns))
     unwanted = others.select(values.alias("_values")).distinct()
     return lookup(rows.withColumn("_values", values), "_values", unwanted, how="left_anti").select(rows.columns)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two tables of distinct rows that may both hold a key many times.
+
+    On each side, a key's rows are hashed into strips of about ROWS_PER_STRIP. A strip of the left
+    and one of the right form a tile, and the tiles of a crowded key are spread over all tasks.
+    """
+    sides = {"left": left, "right": right}
+    members = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()]
+    strips = [F.ceil(F.count_if(F.col("_side") == side) / ROWS_PER_STRIP).alias(f"_{side}_strips") for side in sides]
+    counted = members[0].unionByName(members[1]).groupBy(*keys).agg(*strips)
+    crowded = materialize(counted.filter(F.greatest("_left_strips", "_right_strips") > 1))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    tile = [*keys, "_left_strip", "_right_strip"]
+
+    def tiled(side: str, other: str) -> DataFrame:
+        rows = lookup(sides[side], keys, crowded).fillna(1, ["_left_strips", "_right_strips"])
+        own_strip = F.pmod(F.xxhash64(*sides[side].columns), f"_{side}_strips") + 1
+        copies = repeat_rows(rows.withColumn(f"_{side}_strip", own_strip), F.col(f"_{other}_strips"), f"_{other}_strip")
+        # A fixed number of partitions keeps Spark from merging tiles, whose input is small beside their output.
+        return copies.drop("_left_strips", "_right_strips").repartition(shuffle_partitions(left.sparkSession), *tile)
+
+    return tiled("left", "right").join(tiled("right", "left"), tile).drop("_left_strip", "_right_strip")

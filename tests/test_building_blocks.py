@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.session import small_frame
-from starcast.toolkit import ordering, reshape
+from starcast.toolkit import joins, ordering, reshape
 from starcast.toolkit.joins import RepeatedLookup, lookup, without_rows
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 
@@ -63,6 +63,19 @@ def test_a_loop_shuffles_its_rows_only_once(spark, skewed, no_broadcast):
             assert "Exchange" not in physical_plan(joined).partition("InMemoryTableScan")[0]
 
 
+@pytest.mark.parametrize(("on_left", "on_right"), [(300, 200), (400, 1), (1, 400), (400, 0), (2, 3)])
+def test_a_tiled_join_equals_a_plain_join_and_spreads_a_crowded_key(spark, monkeypatch, on_left, on_right):
+    monkeypatch.setattr(joins, "ROWS_PER_STRIP", 10)
+    left, right = (
+        small_frame(spark, [(key, at) for at, key in enumerate([7] * crowd + [1, 1, 2, None])], f"key int, {name} int")
+        for name, crowd in (("a", on_left), ("b", on_right))
+    )
+    joined = joins.join_in_tiles(left, right, ["key"])
+    assert joined.columns == ["key", "a", "b"]
+    assert_same_rows(joined, left.join(right, "key"))
+    assert on_left * on_right < 400 or largest_partition_share(joined) < 1 / 3
+
+
 def test_whole_rows_match_through_nulls(spark):
     rows = small_frame(spark, [(1, None), (1, "a"), (2, None), (2, None)], "id int, title string")
     assert_same_rows(without_rows(rows, rows.filter("id = 1 AND title IS NULL")), [(1, "a"), (2, None), (2, None)])

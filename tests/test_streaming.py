@@ -4,13 +4,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starcast.models.additive import fit_standard_model
-from starcast.plans import streams_sql
+from starcast.plans import streams, streams_sql
 from starcast.sources.delimited import follow_lines
-from starcast.sources.inputs import Inputs, read_stream
+from starcast.sources.inputs import Inputs, read_stream, thin_copies
+from starcast.streaming import intake
 from starcast.streaming.intake import HoldoutRouter, LineLoader, OutcomeMatcher
 from starcast.streaming.learning import DailyLearningCurve, MovieEffectUpdater, UserEffectUpdater
 from starcast.streaming.scoring import ErrorMonitor, RequestForecaster
-from tests.helpers import assert_matches_sql, frame, rows_of, stopped_before_commit
+from starcast.toolkit import joins
+from tests.datasets import LARGEST, NEW_YEAR, logged, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of, stopped_before_commit
 
 # Each job, what it is made from, the last table that a batch writes, and its expected result.
 JOBS = [
@@ -69,6 +72,24 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkwar
     assert_matches_sql(job.read(), awkward_dir, streams_sql.STREAM_DAILY_RMSE)
 
 
+@pytest.mark.parametrize("listed_periods", [intake.MAX_LISTED_PERIODS, 1])
+def test_outcomes_of_a_crowded_user_and_movie_are_complete(spark, tmp_path, monkeypatch, listed_periods):
+    monkeypatch.setattr(joins, "ROWS_PER_STRIP", 5)
+    monkeypatch.setattr(intake, "MAX_LISTED_PERIODS", listed_periods)
+    times = list(enumerate(range(NEW_YEAR, NEW_YEAR + 21 * 86_400, 10_800)))
+    requests = [(at, 1, 2, time) for at, time in times]
+    feed = [(at, "rate", 1, 2, 4.0, time, logged(0)) for at, time in times]
+    folder = write_tables(tmp_path, score_requests=requests, rating_feed=feed)
+    assert_matches_sql(streams.stream_request_outcomes(spark, folder), folder, streams_sql.STREAM_REQUEST_OUTCOMES)
+
+
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
+    distinct = [(LARGEST, None, 2, 5), (LARGEST - 1, 1, None, 5), (None, 1, 2, 5)]
+    thinned = thin_copies(frame(spark, "score_requests", distinct * 1_000).coalesce(1), "request_id")
+    assert "Exchange" not in physical_plan(thinned)
+    assert_same_rows(thinned, distinct)
+
+
 def test_text_files_are_loaded_while_they_arrive(spark, tmp_path):
     drop, job = tmp_path / "drop", LineLoader(spark, f"{tmp_path}/output")
     drop.mkdir()
