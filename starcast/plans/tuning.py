@@ -1,4 +1,4 @@
-"""Choosing how strongly to shrink the effects. All of it works on the inner split."""
+"""Choosing how strongly to shrink the effects. No choice looks at the validation set."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import DEFAULT_GRID, ErrorSurface, mark_best, movie_curve
+from starcast.evaluation.variance import challenge_lambdas, variance_components
 from starcast.jobs.training import tune_and_save
-from starcast.models.additive import SHRUNK
+from starcast.models.additive import SHRUNK, Lambdas
 from starcast.operators.splits import Split, holdout_split, tuning_split
 from starcast.sources.inputs import Inputs
 from starcast.toolkit.scratch import scratch_folder
@@ -48,6 +49,21 @@ def refine_lambdas(spark: SparkSession, data_dir: str, largest: float = 100.0) -
     return _surface(Inputs(spark, data_dir)).minimum(largest)
 
 
+def lambda_significance(
+    spark: SparkSession, data_dir: str, grid: Sequence[float] = (2, 8), lambdas: Lambdas = SHRUNK
+) -> DataFrame:
+    """Whether moving either lambda to another value changes the inner test error by more than chance."""
+    inputs = Inputs(spark, data_dir)
+    challengers = [Lambdas(value, lambdas.guk) for value in grid] + [Lambdas(lambdas.user, value) for value in grid]
+    return challenge_lambdas(SplitCells.of(_inner_split(inputs), inputs.movies()), challengers, lambdas)
+
+
+def estimate_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance of users, user-genre keys and noise in the training set, and the lambdas that it implies."""
+    inputs = Inputs(spark, data_dir)
+    return variance_components(holdout_split(inputs.valid_ratings()).train, inputs.movies())
+
+
 def tune_and_refit(spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
     """The chosen lambdas, and the errors of the model refitted with them on the whole training set."""
     inputs = Inputs(spark, data_dir)

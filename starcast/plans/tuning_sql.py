@@ -1,6 +1,6 @@
 """Plain SQL for the tuning queries. Every point of a curve is fitted and scored row by row."""
 
-from starcast.plans.common_sql import INNER, error_of, standard, statement
+from starcast.plans.common_sql import HOLDOUT, INNER, error_of, standard, statement
 
 _GRID = "range(1, 11)"
 _OFF = "['infinity'::DOUBLE]"
@@ -62,3 +62,43 @@ SELECT u::INT AS lambda_user, g::INT AS lambda_guk, {error_of("train", "train",
     {error_of("train", "validation", _CHOSEN)} AS validation_rmse
 FROM chosen""",
 )
+
+LAMBDA_SIGNIFICANCE = statement(
+    INNER,
+    _grid("tried", user="[2, 5, 8]", guk="[2, 5, 8]"),
+    """losses AS MATERIALIZED (
+    SELECT u, g, user_id, count(*) AS n, sum(pow(rating - br - mf - uf - gf, 2)) AS loss
+    FROM tried_gf WHERE known IS NULL GROUP BY u, g, user_id)""",
+    """paired AS (
+    SELECT c.*, i.loss - c.loss AS saved, sum(i.loss - c.loss) OVER w / sum(c.n) OVER w AS mean_saved
+    FROM losses c JOIN losses i ON c.user_id = i.user_id AND i.u = 5 AND i.g = 5
+    WHERE (c.u = 5) <> (c.g = 5) WINDOW w AS (PARTITION BY c.u, c.g))""",
+    """gains AS (
+    SELECT u::DOUBLE AS lambda_user, g::DOUBLE AS lambda_guk, sqrt(sum(loss) / sum(n)) AS rmse,
+        any_value(mean_saved) AS gain, stddev_samp(saved - n * mean_saved) * sqrt(count(*)) / sum(n) AS standard_error
+    FROM paired GROUP BY u, g)""",
+    """SELECT *, CASE WHEN gain > 1.96 * standard_error THEN 'better' WHEN gain < -1.96 * standard_error THEN 'worse'
+    ELSE 'undecided' END AS verdict FROM gains""",
+)
+
+ESTIMATE_LAMBDAS = statement(
+    HOLDOUT,
+    "deviations AS (SELECT user_id, guk, rating - avg(rating) OVER (PARTITION BY movie_id) AS x FROM train)",
+    """nested AS (
+    SELECT *, avg(x) OVER () AS mean, avg(x) OVER u AS user_mean, avg(x) OVER c AS cell_mean,
+        count(*) OVER u AS user_n, count(*) OVER c AS cell_n
+    FROM deviations WINDOW u AS (PARTITION BY user_id), c AS (PARTITION BY guk))""",
+    """squares AS (
+    SELECT count(*) AS n, count(DISTINCT guk) AS cells, count(DISTINCT user_id) AS users,
+        sum(pow(x - cell_mean, 2)) AS within_cells, sum(pow(cell_mean - user_mean, 2)) AS between_cells,
+        sum(pow(user_mean - mean, 2)) AS between_users,
+        avg(user_n) AS user_size, avg(cell_n) AS cell_size, sum(cell_n / user_n) AS shares
+    FROM nested)""",
+    """components AS (
+    SELECT within_cells / (n - cells) AS noise,
+        (between_cells - (cells - users) * noise) / (n - shares) AS of_cells, greatest(of_cells, 0) AS gf,
+        greatest((between_users - (shares - cell_size) * of_cells - (users - 1) * noise) / (n - user_size), 0) AS uf
+    FROM squares)""",
+    """SELECT unnest(['uf', 'gf', 'noise']) AS source, unnest([uf, gf, noise]) AS variance,
+    unnest([(gf + noise) / nullif(uf, 0), noise / nullif(gf, 0), NULL]) AS reg_param FROM components""",
+)

@@ -10,6 +10,7 @@ from starcast.evaluation.diagnostics import most_underestimated
 from starcast.evaluation.errors import errors_by_stage
 from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import ErrorSurface, mark_best
+from starcast.evaluation.variance import challenge_lambdas, variance_components
 from starcast.functions.metrics import rmse
 from starcast.models.additive import SHRUNK, UNSHRUNK, AdditiveModel, Effect, Lambdas, fit_effects, fit_standard_model
 from starcast.models.estimator import AdditiveRegressor
@@ -137,6 +138,29 @@ def test_noise_does_not_break_a_tie_between_lambdas(spark):
     assert rows_of(mark_best(curve).filter("is_best").select("reg_param")) == [(2,)]
 
 
+def test_planted_variances_are_recovered_from_unbalanced_groups(spark):
+    chance, rows = np.random.default_rng(1), []
+    for user, generosity in enumerate(chance.normal(0, 0.3**0.5, 4_000)):
+        for movie, taste in enumerate(chance.normal(0, 0.1**0.5, 1 + user % 6)):
+            rows += [(user, movie, 3 + generosity + taste + noise) for noise in chance.normal(0, 0.5**0.5, 1 + movie)]
+    movies = frame(spark, "movies", [(movie, "Title", f"Genre {movie}") for movie in range(6)])
+    uf, gf, noise = variance_components(ratings_of(spark, rows), movies).collect()
+    assert (uf.variance, gf.variance, noise.variance) == pytest.approx((0.3, 0.1, 0.5), rel=0.1)
+    assert (uf.reg_param, gf.reg_param) == pytest.approx((2, 5), rel=0.15)
+
+
+@pytest.mark.parametrize("rows", [[], TEST], ids=["no ratings", "one rating per user"])
+def test_variances_are_unknown_without_repeated_evidence(spark, movies, rows):
+    assert set(rows_of(variance_components(ratings_of(spark, rows), movies).drop("source"))) == {(None, None)}
+
+
+def test_a_challenger_must_differ_by_more_than_chance(spark, larger_dir):
+    inputs = Inputs(spark, larger_dir)
+    cells = SplitCells.of(tuning_split(inputs.valid_ratings()), inputs.movies())
+    assert [row.verdict for row in challenge_lambdas(cells, [SHRUNK, UNSHRUNK]).collect()] == ["undecided", "worse"]
+    assert challenge_lambdas(cells, [SHRUNK], incumbent=UNSHRUNK).first().verdict == "better"
+
+
 def test_factors_find_an_interaction_that_offsets_cannot(spark):
     rows = [(user << 33, movie, 3 + (-1) ** (user + movie)) for user in range(40) for movie in range(30)]
     model = fit_factor_model(ratings_of(spark, [row for at, row in enumerate(rows) if at % 7]), rank=2, penalty=1.0)
