@@ -19,7 +19,7 @@ from starcast.operators.splits import HOLDOUT_FRACTION, holdout_split
 from starcast.session import run_together
 from starcast.toolkit.joins import Lookup, lookup
 from starcast.toolkit.reshape import stack, tabulate
-from starcast.toolkit.scratch import materialize
+from starcast.toolkit.scratch import leaves_only_result, materialize
 from starcast.toolkit.sizing import spread_if_small
 
 _BOOTSTRAP_GROUPS = 4_096
@@ -92,6 +92,7 @@ def seed_stability(
 ) -> DataFrame:
     """Repeat the holdout and the fit for each seed, to see how much of the error is luck."""
 
+    @leaves_only_result
     def measure(seed: int) -> DataFrame:
         cells = SplitCells.of(holdout_split(ratings, fraction, seed), movies)
         trial = cells.trial

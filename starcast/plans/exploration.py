@@ -12,6 +12,7 @@ from starcast.operators.enrich import rows_of_guk, with_catalog
 from starcast.operators.splits import holdout_split
 from starcast.sources.inputs import Inputs
 from starcast.toolkit.ordering import top_rows
+from starcast.toolkit.scratch import leaves_only_result
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,7 @@ def preview_user_genre_rows(spark: SparkSession, data_dir: str, guk: str | None
     return top_rows(rows_of_guk(ratings, movies, chosen), ["rated_at", "movie_id", "rating"], rows)
 
 
+@leaves_only_result
 def training_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set's size, and each column's type, nulls and distinct values."""
     inputs = Inputs(spark, data_dir)
@@ -75,6 +77,7 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(Inputs(spark, data_dir).valid_ratings())
 
 
+@leaves_only_result
 def well_supported_core(spark: SparkSession, data_dir: str, min_partners: int = 10) -> DataFrame:
     """The users and movies that have enough partners who are well supported themselves."""
     return graph.supported_core(Inputs(spark, data_dir).valid_ratings(), min_partners)

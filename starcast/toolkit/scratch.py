@@ -11,9 +11,10 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
@@ -80,6 +81,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def leaves_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function write its result out, and free everything else that it materialized."""
+
+    @wraps(query)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        outer = _scope.get([])
+        with scratch_scope():
+            result = materialize(query(*arguments, **options))
+            outer.append(_scope.get().pop())
+        return result
+
+    return run
+
+
 @atexit.register
 def release_all() -> None:
     """Free all scratch space of this run. DataFrames that were built on it can no longer be read."""
