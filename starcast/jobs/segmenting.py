@@ -9,7 +9,8 @@ from starcast.sources.tables import Table
 
 
 def save_clusters(clusters: Clusters, output: str) -> DataFrame:
-    """Write `centers`, with each cluster's size and mean vector, and `members`, which is returned."""
+    """Write `centers`, with each cluster's size and mean vector, their `dimensions`, and the returned `members`."""
     spark = clusters.members.sparkSession
-    Table(spark, f"{output}/centers").replace(clusters.described_centers())
+    Table(spark, f"{output}/centers").replace(clusters.centers)
+    Table(spark, f"{output}/dimensions").replace(clusters.dimensions)
     return Table(spark, f"{output}/members").replace(clusters.members)

@@ -5,27 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.tastes import genre_indicators, genre_names, taste_vectors
+from starcast.functions.catalog import single_genres
+from starcast.models.tastes import taste_vectors
 from starcast.operators.clustering import Clusters, k_means
-from starcast.toolkit.scratch import materialize
+from starcast.operators.vectors import Vectors
+
+# The name of a movie vector's entry for its mean rating. No genre can have it, because `|` separates them.
+RATING_DIMENSION = "|mean_rating"
 
 
 def user_clusters(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = 1) -> Clusters:
     """Group users by their tastes for single genres."""
-    return k_means(*taste_vectors(ratings, movies), k, seed)
+    return k_means(taste_vectors(ratings, movies), k, seed)
 
 
 def movie_clusters(ratings: DataFrame, movies: DataFrame, k: int = 20, seed: int = 1) -> Clusters:
     """Group rated movies by their mean rating and single genres. Every movie weighs the same."""
-    means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("mean_rating"))
-    rated = materialize(means.join(movies.select("movie_id", "genres"), "movie_id", "left"))
-    genres = genre_names(rated)
-    vector = F.concat(F.array("mean_rating"), genre_indicators(genres))
-    vectors = materialize(rated.select("movie_id", "mean_rating", vector.alias("vector")))
-    return k_means(vectors, ["mean_rating", *genres], k, seed)
+    entries = (
+        ratings.groupBy("movie_id")
+        .agg(F.avg("rating").alias("mean_rating"))
+        .join(movies.select("movie_id", "genres"), "movie_id", "left")
+        .withColumn("name", F.explode(F.array_append(single_genres(), RATING_DIMENSION)))
+        .withColumn("value", F.when(F.col("name") == RATING_DIMENSION, F.col("mean_rating")).otherwise(1.0))
+    )
+    return k_means(Vectors.of(entries, ["movie_id", "mean_rating"]), k, seed)
 
 
 def genre_clusters(movies: DataFrame, k: int = 20, seed: int = 1) -> Clusters:
     """Group the catalog's genre strings by the single genres that they hold."""
-    genres, strings = genre_names(movies), movies.select("genres").dropna().distinct()
-    return k_means(materialize(strings.withColumn("vector", genre_indicators(genres))), genres, k, seed)
+    strings = movies.select("genres").dropna().distinct()
+    entries = strings.select("genres", F.explode_outer(single_genres()).alias("name"), F.lit(1.0).alias("value"))
+    return k_means(Vectors.of(entries, ["genres"]), k, seed)

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.catalog import single_genres
@@ -22,12 +17,10 @@ from starcast.models.additive import (
     movie_deviations,
     personal_effects,
 )
-from starcast.session import small_frame
+from starcast.operators.vectors import Vectors
 from starcast.toolkit.joins import lookup
 from starcast.toolkit.scratch import materialize
 
-MAX_GENRES = 4_096
-
 
 def genre_tastes(ratings: DataFrame, movies: DataFrame, model: AdditiveModel, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Per user and single `genre`, the `taste`: the shrunk mean residual after `br + mf + uf`.
@@ -65,54 +58,7 @@ def forecast_with_tastes(
     )
 
 
-def taste_vectors(ratings: DataFrame, movies: DataFrame, min_ratings: int = 1) -> tuple[DataFrame, list[str]]:
-    """Each user's number `n` of ratings and `vector` of tastes, and the genres that it runs over."""
-    model = fit_movie_effects(ratings)
-    genres = genre_names(movies.join(model.tables["mf"], "movie_id", "left_semi"))
-    entries = [f"taste_{index}" for index in range(len(genres))]
-    users = (
-        genre_tastes(ratings, movies, model)
-        .filter(F.col("user_n") >= min_ratings)
-        .groupBy("user_id", "user_n")
-        .pivot("genre", genres)
-        .sum("taste")
-        .toDF("user_id", "n", *entries)
-    )
-    vector = _vector([or_zero(entry) for entry in entries])
-    return materialize(users.select("user_id", "n", vector.alias("vector"))), genres
-
-
-def genre_names(movies: DataFrame) -> list[str]:
-    """The sorted single genres of these movies. Too many for a dense vector is an error."""
-    found = movies.select(F.explode(single_genres())).distinct().take(MAX_GENRES + 1)
-    if len(found) > MAX_GENRES:
-        raise ValueError(f"There are more than {MAX_GENRES} single genres; the catalog needs cleaning")
-    return sorted(genre for (genre,) in found)
-
-
-def genre_indicators(genres: Sequence[str]) -> Column:
-    """A vector with 1 for each of `genres` that is in the row's genre string, and 0 for the others."""
-    return _vector([F.array_contains(single_genres(), genre).cast("double") for genre in genres])
-
-
-def _vector(entries: list[Column]) -> Column:
-    # Spark ML cannot work with empty vectors, and a constant entry changes no distance.
-    return F.array(*entries or [F.lit(0.0)])
-
-
-def principal_components(vectors: DataFrame, genres: Sequence[str], k: int = 5) -> DataFrame:
-    """Each genre's `loading` on the first `k` principal components, and their `variance_share`.
-
-    A component has length 1, and its largest loading is positive.
-    """
-    k = min(k, len(genres))
-    loadings, shares = np.eye(k, len(genres)), np.zeros(k)
-    if k and len(vectors.take(2)) == 2:
-        fitted = PCA(k=k, inputCol="features").fit(vectors.select(array_to_vector("vector").alias("features")))
-        loadings, shares = fitted.pc.toArray().T, np.nan_to_num(fitted.explainedVariance.toArray())
-    rows = [
-        (number, genre, float(loading * np.sign(component[np.abs(component).argmax()])), float(share))
-        for number, (component, share) in enumerate(zip(loadings, shares), start=1)
-        for genre, loading in zip(genres, component)
-    ]
-    return small_frame(vectors.sparkSession, rows, "component int, genre string, loading double, variance_share double")
+def taste_vectors(ratings: DataFrame, movies: DataFrame, min_ratings: int = 1) -> Vectors:
+    """Each user's number `n` of ratings and sparse `vector` of tastes, whose dimensions are the single genres."""
+    tastes = genre_tastes(ratings, movies, fit_movie_effects(ratings)).filter(F.col("user_n") >= min_ratings)
+    return Vectors.of(tastes.toDF("user_id", "n", "name", "value"), ["user_id", "n"])

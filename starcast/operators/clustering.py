@@ -1,53 +1,115 @@
-"""K-means clustering, with each cluster's exact mean and each member's distance from it."""
+"""K-means clustering of sparse vectors, with each cluster's exact mean and each member's distance from it."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.toolkit.scratch import materialize
-from starcast.toolkit.sizing import in_fixed_order
+from starcast.operators.vectors import SparseRows, Vectors
+from starcast.session import small_frame
 
-_MAX_ITERATIONS = 40
-_SETTLED_DISTANCE = 1e-3
+SETTLED_SHARE = 0.99
+# The sample only gives the starting centers; every later step is over all rows.
+SEEDING_ROWS = 4_096
+_SEEDING_TRIES, _SEEDING_STEPS = 4, 15
+_SAME_DISTANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """The `members` with `cluster_id` and `distance`, and `centers` with `size` and mean vector `center`."""
+    """The `members` with `cluster_id` and `distance`, and `centers` with `size` and mean vector `center`.
+
+    `dimensions` gives the `name` of each `index` of a center.
+    """
 
     members: DataFrame
     centers: DataFrame
-    dimensions: list[str]
-
-    def described_centers(self) -> DataFrame:
-        """The centers, with the names of their vectors' entries."""
-        return self.centers.withColumn("dimensions", F.lit(self.dimensions).cast("array<string>"))
-
-
-def k_means(vectors: DataFrame, dimensions: list[str], k: int, seed: int) -> Clusters:
-    """Put rows, identified by their first column, into at most `k` clusters by their `vector`."""
-    assigned = _assign(vectors, k, seed)
-    center = vector_to_array(Summarizer.mean(array_to_vector("vector")))
-    centers = materialize(assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), center.alias("center")))
-    gaps = F.zip_with("vector", "center", lambda value, mean: (value - mean) * (value - mean))
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
-    # There are at most k centers.
-    members = assigned.join(F.broadcast(centers), "cluster_id").withColumn("distance", distance)
-    return Clusters(members.select(*vectors.drop("vector").columns, "cluster_id", "distance"), centers, dimensions)
-
-
-def _assign(vectors: DataFrame, k: int, seed: int) -> DataFrame:
-    fingerprint, features = F.xxhash64("vector"), array_to_vector("vector").alias("features")
-    n_rows, differ = vectors.agg(F.count("*"), F.min(fingerprint) < F.max(fingerprint)).first()
-    # Spark ML's k-means fails unless there are at least two different vectors.
-    if not differ:
-        return vectors.withColumn("cluster_id", F.lit(0))
-    method = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE, predictionCol="cluster_id")
-    fitted = method.fit(in_fixed_order(vectors, vectors.columns[:1], n_rows).select(features))
-    return fitted.transform(vectors.select("*", features)).drop("features")
+    dimensions: DataFrame
+
+
+def k_means(vectors: Vectors, k: int, seed: int, settled_share: float = SETTLED_SHARE) -> Clusters:
+    """Put rows, identified by their first column, into at most `k` clusters.
+
+    Each scan moves the centers to their members' means, and counts the rows for which another
+    cluster's mean is nearer than their own. Scans go on until that leaves `settled_share` of them.
+    """
+    centers = _starting_centers(vectors, k, seed)
+    means, sizes, _ = _step(vectors, centers, centers)
+    while True:
+        next_means, next_sizes, n_unsettled = _step(vectors, centers, means)
+        if n_unsettled <= (1 - settled_share) * sizes.sum():
+            break
+        centers, means, sizes = means, next_means, next_sizes
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = SparseRows.of(batch["vector"])
+            own = _gaps(points, centers).argmin(axis=1)
+            described = batch.drop_columns("vector").append_column("cluster_id", pa.array(own, pa.int32()))
+            yield described.append_column("distance", pa.array(_distances(points, means, own)))
+
+    rows = vectors.rows
+    members = rows.mapInArrow(assign, f"{rows.drop('vector').schema.toDDL()}, cluster_id int, distance double")
+    found = [(number, int(size), means[:, number]) for number, size in enumerate(sizes) if size]
+    columns = "cluster_id int, size long, center array<double>"
+    return Clusters(members, small_frame(rows.sparkSession, found, columns), vectors.dimensions)
+
+
+def _step(vectors: Vectors, earlier: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The means and sizes of the clusters around `centers`, and how many rows leave their `earlier` cluster."""
+    sums, counts = vectors.weighted_sums(partial(_memberships, earlier=earlier, centers=centers), centers.shape[1] + 1)
+    return _moved(centers, sums[:, :-1], counts[:-1]), counts[:-1], counts[-1]
+
+
+def _memberships(points: SparseRows, earlier: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    gaps = _gaps(points, centers)
+    leaves = gaps[np.arange(len(points)), _gaps(points, earlier).argmin(axis=1)] > gaps.min(axis=1) + _SAME_DISTANCE
+    return np.column_stack([np.eye(centers.shape[1])[gaps.argmin(axis=1)], leaves])
+
+
+def _moved(centers: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
+
+
+def _gaps(points: SparseRows, centers: np.ndarray) -> np.ndarray:
+    """The squared distance of each row from each center, which is a column."""
+    return (points.squared_norms()[:, None] - 2 * points.times(centers) + (centers * centers).sum(axis=0)).clip(min=0)
+
+
+def _distances(points: SparseRows, centers: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The distance of each row from its own center, without the cancellation that `_gaps` has near 0."""
+    rows = points.rows
+    facing = centers[points.indices, own[rows]]
+    inside, shared, n_shared = (
+        np.bincount(rows, each, len(points)) for each in ((points.values - facing) ** 2, facing**2, facing != 0)
+    )
+    has_more = np.count_nonzero(centers, axis=0)[own] > n_shared
+    return np.sqrt(inside + has_more * ((centers * centers).sum(axis=0)[own] - shared).clip(min=0))
+
+
+def _starting_centers(vectors: Vectors, k: int, seed: int) -> np.ndarray:
+    """The best of a few runs of k-means++ (Arthur and Vassilvitskii 2007) on the rows with the lowest hash."""
+    draw = F.xxhash64(F.lit(seed), vectors.rows.columns[0])
+    sample = vectors.rows.orderBy(draw).limit(SEEDING_ROWS).select("vector").toArrow()["vector"]
+    if not len(sample):
+        return np.zeros((vectors.size, 1))
+    points, random = SparseRows.of(sample), np.random.default_rng(seed)
+
+    def one_run() -> np.ndarray:
+        centers, chances = np.zeros((vectors.size, 0)), np.ones(len(points))
+        while centers.shape[1] < k and chances.max() > _SAME_DISTANCE:
+            chosen = points.take(random.choice(len(points), 1, p=chances / chances.sum()))
+            centers = np.hstack([centers, chosen.dense(np.arange(vectors.size)).T])
+            chances = _gaps(points, centers).min(axis=1)
+        for _ in range(_SEEDING_STEPS):
+            belongs = np.eye(centers.shape[1])[_gaps(points, centers).argmin(axis=1)]
+            centers = _moved(centers, points.weighted_sums(belongs, vectors.size), belongs.sum(axis=0))
+        return centers
+
+    return min((one_run() for _ in range(_SEEDING_TRIES)), key=lambda centers: _gaps(points, centers).min(axis=1).sum())

@@ -1,33 +1,33 @@
 """Approximate nearest neighbors among users' vectors, searched until a measured recall is reached.
 
-Planes halfway between random pairs of users give each vector a code, whose first bits tend to agree
-for close vectors. Users are sorted by code and cut into leaves of equal size, and a task searches
-one leaf. A leaf is bounded even when many users have the same vector, and each new set of planes
-finds more true neighbors.
+Each pass deals users into leaves of bounded size, and a task searches one leaf. Two kinds of pass
+take turns. In one, planes halfway between random pairs of users give each vector a code whose first
+bits tend to agree for close vectors, and leaves are cut from the order of the codes. In the other,
+the neighbors found for a user meet each other (Dong, Charikar and Li 2011).
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.vectors import SparseRows
 from starcast.session import small_frame
+from starcast.toolkit.joins import lookup
 from starcast.toolkit.ordering import top_per_group, with_position
 from starcast.toolkit.scratch import materialize, release
 from starcast.toolkit.sizing import shuffle_partitions
 
 LEAF_SIZE = 2_048
-_ORDERS_PER_PASS = 6
-_MAX_PASSES = 50
+_ORDERS_PER_PASS = 4
 _CODE_BITS = 56
 _PROBES = 512
-_USERS_PER_BLOCK = 64
 _SAME_DISTANCE = 1e-9
 _PAIR_SCHEMA = "user_id long, neighbor_id long, distance double"
 
@@ -35,26 +35,29 @@ _PAIR_SCHEMA = "user_id long, neighbor_id long, distance double"
 def nearest_users(vectors: DataFrame, k: int = 5, recall: float = 0.95, seed: int = 1) -> DataFrame:
     """For each `user_id`, `k` other users with a close `vector`, and their true Euclidean `distance`.
 
-    A random set of probe users is searched exactly. Passes are added until the share `recall` of
-    the neighbors found for them are as near as their true k-th nearest.
+    Random probe users, who have no part in choosing the planes, are searched exactly. The search
+    ends only when the share `recall` of the neighbors found for them are as near as their true
+    k-th nearest. It does end, because the later passes give any two users a chance to meet.
     """
     if not (0 < 2 * k < LEAF_SIZE and 0 < recall < 1):
         raise ValueError(f"k must be from 1 to {LEAF_SIZE // 2 - 1}, and recall between 0 and 1")
     vectors = vectors.select("user_id", "vector")
-    probes = vectors.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(_PROBES).toArrow()
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(2 * _PROBES).toArrow()
+    probes, anchors = drawn[: len(drawn) // 2], drawn[len(drawn) // 2 :]
     n_users, radii = vectors.count(), F.broadcast(materialize(_true_radii(vectors, probes, k)))
     is_true = (F.col("distance") <= F.col("radius") + _SAME_DISTANCE).cast("double")
     best = small_frame(vectors.sparkSession, [], _PAIR_SCHEMA)
-    for attempt in range(_MAX_PASSES):
-        found = _search_leaves(_coded(vectors, probes, [seed, attempt]), n_users, k)
+    for attempt in count():
+        if attempt % 2:
+            leaves = _leaves_of_neighbors(best, n_users, k, attempt)
+        else:
+            leaves = _leaves_by_code(_coded(vectors, anchors, seed, attempt), n_users)
+        found = _search_leaves(leaves, vectors, k)
         previous, best = best, materialize(_nearest(found.unionByName(best.drop("place")), k))
         release(previous)
         reached = best.join(radii, "user_id").agg(F.avg(is_true)).first()[0]
         if reached is None or reached >= recall:
-            break
-    else:
-        warnings.warn(f"The search ended at a recall of {reached:.3f}, below {recall}", stacklevel=2)
-    return best.select("user_id", "place", "neighbor_id", "distance")
+            return best.select("user_id", "place", "neighbor_id", "distance")
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
@@ -73,51 +76,55 @@ def _true_radii(vectors: DataFrame, probes: pa.Table, k: int) -> DataFrame:
     return nearest.groupBy("user_id").agg(F.max("distance").alias("radius"))
 
 
-def _coded(vectors: DataFrame, probes: pa.Table, seeds: list[int]) -> DataFrame:
-    """Each user once per order, with a `code` whose highest bits are the order's number."""
+def _coded(vectors: DataFrame, anchors: pa.Table, seed: int, attempt: int) -> DataFrame:
+    """Each user once per order, with a `code` whose highest bits are the order's number.
+
+    After the first pass one order is purely random.
+    """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = SparseRows.of(anchors["vector"])
         for batch in batches:
-            points = _matrix(pa.Table.from_batches([batch]))
+            nearness = 2 * SparseRows.of(batch["vector"]).inner_products(ends) - ends.squared_norms()
             for order in range(_ORDERS_PER_PASS):
-                one, other = np.random.default_rng([*seeds, order]).choice(_matrix(probes), (2, _CODE_BITS))
-                sides = points @ (one - other).T > (one * one - other * other).sum(axis=1) / 2
-                codes = sides @ (1 << np.arange(_CODE_BITS)) + (order << _CODE_BITS)
-                yield batch.append_column("code", pa.array(codes))
-
-    return vectors.mapInArrow(encode, "user_id long, vector array<double>, code long")
+                one, other = np.random.default_rng([seed, attempt, order]).choice(len(ends), (2, _CODE_BITS))
+                codes = (nearness[:, one] > nearness[:, other]) @ (1 << np.arange(_CODE_BITS)) + (order << _CODE_BITS)
+                yield pa.record_batch({"user_id": batch["user_id"], "code": codes})
 
+    coded, code, limit = vectors.mapInArrow(encode, "user_id long, code long"), F.col("code"), F.lit(1 << _CODE_BITS)
+    shuffled = F.when(code < limit, F.pmod(F.xxhash64(F.lit(attempt), "user_id"), limit)).otherwise(code)
+    return coded.withColumn("code", shuffled) if attempt else coded
 
-def _search_leaves(coded: DataFrame, n_users: int, k: int) -> DataFrame:
-    def search(leaf: pa.Table) -> pa.Table:
-        return _closest_pairs(leaf, leaf, k)
 
+def _leaves_by_code(coded: DataFrame, n_users: int) -> DataFrame:
     # Every order takes up exactly n_users positions, so no leaf straddles two of them.
-    leaves_per_order = math.ceil(n_users / LEAF_SIZE)
-    scaled = (F.col("position") - 1).cast("decimal(20)") * leaves_per_order
-    return (
-        with_position(coded, ["code", "user_id"])
-        .select(F.call_function("div", scaled, F.lit(max(n_users, 1))).alias("leaf"), "user_id", "vector")
-        .repartition(shuffle_partitions(coded.sparkSession), "leaf")
-        .groupBy("leaf")
-        .applyInArrow(search, _PAIR_SCHEMA)
-    )
+    scaled = (F.col("position") - 1).cast("decimal(20)") * math.ceil(n_users / LEAF_SIZE)
+    leaf = F.call_function("div", scaled, F.lit(max(n_users, 1)))
+    return with_position(coded, ["code", "user_id"]).select(leaf.alias("leaf"), "user_id")
+
+
+def _leaves_of_neighbors(best: DataFrame, n_users: int, k: int, attempt: int) -> DataFrame:
+    """Leaves in which each user's neighbors meet, with `k` of the users whose neighbor they are."""
+    admirers = top_per_group(best, ["neighbor_id"], [F.xxhash64(F.lit(attempt), "user_id")], k)
+    circles = best.select("user_id", "neighbor_id").union(admirers.select("neighbor_id", "user_id"))
+    leaf = F.pmod(F.xxhash64(F.lit(attempt), "center"), F.lit(math.ceil(2 * k * n_users / LEAF_SIZE)))
+    return circles.toDF("center", "user_id").select(leaf.alias("leaf"), "user_id").distinct()
+
+
+def _search_leaves(leaves: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    dealt = lookup(leaves, "user_id", vectors).repartition(shuffle_partitions(vectors.sparkSession), "leaf")
+    return dealt.groupBy("leaf").applyInArrow(lambda leaf: _closest_pairs(leaf, leaf, k), _PAIR_SCHEMA)
 
 
 def _closest_pairs(users: pa.Table, others: pa.Table, k: int) -> pa.Table:
     """Each user's `k` closest others. One more is taken, because a user may meet themselves."""
-    points, candidates = _matrix(users), _matrix(others)
+    others = others.sort_by("user_id")
+    points, candidates = SparseRows.of(users["vector"]), SparseRows.of(others["vector"])
     taken = min(k + 1, len(candidates))
-    norms, closest = (candidates * candidates).sum(axis=1), []
-    for block in np.array_split(points, math.ceil(len(points) / _USERS_PER_BLOCK)):
-        closest.append(np.argpartition(norms - 2 * block @ candidates.T, taken - 1, axis=1)[:, :taken].ravel())
-    at_other = np.concatenate(closest)
+    remoteness = candidates.squared_norms() - 2 * points.inner_products(candidates)
+    at_other = np.argpartition(remoteness, taken - 1, axis=1)[:, :taken].ravel()
     at_user = np.repeat(np.arange(len(points)), taken)
     user_ids, other_ids = users["user_id"].to_numpy()[at_user], others["user_id"].to_numpy()[at_other]
-    distances = np.linalg.norm(points[at_user] - candidates[at_other], axis=1)
+    distances = points.take(at_user).distances(candidates.take(at_other))
     pairs = pa.table({"user_id": user_ids, "neighbor_id": other_ids, "distance": distances})
     return pairs.filter(user_ids != other_ids)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.segmenting import save_clusters
 from starcast.models.clusters import movie_clusters, user_clusters
-from starcast.models.tastes import principal_components, taste_vectors
+from starcast.models.tastes import taste_vectors
 from starcast.operators.neighbors import nearest_users
+from starcast.operators.vectors import principal_components
 from starcast.sources.inputs import Inputs
-from starcast.toolkit.scratch import scratch_folder
+from starcast.toolkit.scratch import leaves_only_result, scratch_folder
 
 
 def cluster_users(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -24,14 +25,16 @@ def cluster_movies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     return save_clusters(movie_clusters(inputs.valid_ratings(), inputs.movies(), k), scratch_folder(spark, "clusters"))
 
 
+@leaves_only_result
 def genre_taste_components(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Which genres are liked together: the principal components of users' tastes."""
     inputs = Inputs(spark, data_dir)
-    return principal_components(*taste_vectors(inputs.valid_ratings(), inputs.movies()), k)
+    components = principal_components(taste_vectors(inputs.valid_ratings(), inputs.movies()), k)
+    return components.withColumnRenamed("name", "genre")
 
 
+@leaves_only_result
 def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 5, min_ratings: int = 20) -> DataFrame:
     """For each active user, other active users with nearly the same genre tastes."""
     inputs = Inputs(spark, data_dir)
-    vectors, _ = taste_vectors(inputs.valid_ratings(), inputs.movies(), min_ratings)
-    return nearest_users(vectors, k)
+    return nearest_users(taste_vectors(inputs.valid_ratings(), inputs.movies(), min_ratings).rows, k)
