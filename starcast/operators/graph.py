@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.toolkit.joins import Lookup, lookup
 from starcast.toolkit.reshape import stack
 from starcast.toolkit.scratch import materialize, release
+from starcast.toolkit.sizing import measured
 
+LINKS_PER_TASK = 2_000_000
+_FRAGILE_BELOW = 3
 _NODE_KEYS = {"user": "user_id", "movie": "movie_id"}
 _NODE = ["node_type", "node_id"]
 _STEPS_PER_PRIORITY = 4
@@ -78,31 +83,58 @@ def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def supported_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
     """The largest set of users and movies in which each has `min_partners` distinct partners.
 
-    Nodes with too few partners are peeled off until none is left. Each step only takes the links
-    of the nodes that have just left off the counts of the others.
+    Nodes with too few partners are peeled off until none is left, and their links go with them.
+    Only the links of fragile nodes, which have few partners to spare, take part in a step. Each
+    task peels its share of those to a fixed point, so a cascade seldom costs a step of its own.
     """
-    links = materialize(ratings.select("user_id", "movie_id").distinct())
-    arcs = stack(
-        [
-            links.select(
-                F.lit(kind).alias("node_type"),
-                F.col(_NODE_KEYS[kind]).alias("node_id"),
-                F.struct(F.lit(other).alias("node_type"), F.col(_NODE_KEYS[other]).alias("node_id")).alias("partner"),
-            )
-            for kind, other in (("user", "movie"), ("movie", "user"))
-        ]
-    )
-    from_nodes, is_weak = Lookup(arcs, _NODE), F.col("n_partners") < min_partners
-    nodes = materialize(arcs.groupBy(_NODE).agg(F.count("*").alias("n_partners"), F.count("*").alias("n_partners_all")))
-    while not (leaving := materialize(nodes.filter(is_weak).select(_NODE))).isEmpty():
-        losses = from_nodes(arcs, leaving, how="left_semi").select("partner.*", F.lit(-1).alias("n_partners"))
-        remaining = (
-            nodes.filter(~is_weak)
-            .unionByName(losses, allowMissingColumns=True)
-            .groupBy(_NODE)
-            .agg(F.sum("n_partners").alias("n_partners"), F.max("n_partners_all").alias("n_partners_all"))
-            .filter(F.col("n_partners_all").isNotNull())
-        )
-        previous, nodes = nodes, materialize(remaining)
-        release(previous, leaving)
-    return nodes
+    links = materialize(ratings.select(*_NODE_KEYS.values()).distinct())
+    everyone = nodes = materialize(_partner_counts(links))
+    n_partners = F.col("n_partners")
+    while True:
+        fragile = nodes.filter(n_partners < _FRAGILE_BELOW * min_partners)
+        n_weak, n_fragile_links = fragile.agg(F.count_if(n_partners < min_partners), F.sum(n_partners)).first()
+        if not n_weak:
+            return nodes.join(everyone.withColumnRenamed("n_partners", "n_partners_all"), _NODE)
+        peeled = _peel(links, measured(fragile), n_fragile_links // LINKS_PER_TASK + 1, min_partners)
+        finished, links = [links] if nodes is everyone else [links, nodes], materialize(peeled)
+        nodes = materialize(_partner_counts(links))
+        release(*finished)
+
+
+def _partner_counts(links: DataFrame) -> DataFrame:
+    ends = [F.struct(F.lit(kind).alias("node_type"), F.col(key).alias("node_id")) for kind, key in _NODE_KEYS.items()]
+    return links.select(F.inline(F.array(*ends))).groupBy(_NODE).agg(F.count("*").alias("n_partners"))
+
+
+def _peel(links: DataFrame, fragile: DataFrame, n_shares: int, min_partners: int) -> DataFrame:
+    """The links that survive peeling in shares. A task sees only its own losses, so it never peels too much."""
+    counted = links
+    for kind, key in _NODE_KEYS.items():
+        counts = fragile.filter(F.col("node_type") == kind).select("node_id", "n_partners").toDF(key, kind)
+        counted = Lookup(links, key)(counted, counts)
+
+    def peel_share(share: pa.Table) -> pa.Table:
+        return share.select(list(_NODE_KEYS.values())).filter(_survivors(share, min_partners))
+
+    fragile_end = F.coalesce(*(F.when(F.col(kind).isNotNull(), F.col(key)) for kind, key in _NODE_KEYS.items()))
+    shares = counted.filter(fragile_end.isNotNull()).groupBy(F.pmod(F.xxhash64(fragile_end), F.lit(n_shares)))
+    survivors = shares.applyInArrow(peel_share, links.schema)
+    return counted.filter(fragile_end.isNull()).select(links.columns).unionByName(survivors)
+
+
+def _survivors(links: pa.Table, min_partners: int) -> np.ndarray:
+    """Which links are left after peeling. Each layer visits only the links of the nodes that have just become weak."""
+    users, movies = (np.unique(links[key].to_numpy(), return_inverse=True)[1] for key in _NODE_KEYS.values())
+    ends = np.column_stack([users, users.max() + 1 + movies])
+    partners = np.zeros(ends.max() + 1, np.int64)
+    partners[ends] = np.column_stack([links[kind].fill_null(np.iinfo(np.int64).max) for kind in _NODE_KEYS])
+    sizes, links_by_node = np.bincount(ends.ravel()), np.argsort(ends.ravel()) // 2
+    stops, alive, weak = np.cumsum(sizes), np.ones(len(links), bool), np.flatnonzero(partners < min_partners)
+    while len(weak):
+        places = np.arange(sizes[weak].sum()) + np.repeat(stops[weak] - np.cumsum(sizes[weak]), sizes[weak])
+        lost = np.unique(links_by_node[places])
+        touched, losses = np.unique(ends[lost[alive[lost]]], return_counts=True)
+        alive[lost] = False
+        weak = touched[(partners[touched] >= min_partners) & (partners[touched] - losses < min_partners)]
+        partners[touched] -= losses
+    return alive
