@@ -39,13 +39,23 @@ class CsvTable(Table):
         super().__init__(spark, path, schema)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+        write_csv(rows, path)
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        # Null is written as nothing and '' as two quotes. Spark reads both as null unless it is
-        # given some other null marker, so it gets one that no text contains.
-        options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-        return self.spark.read.options(**_DIALECT, **options).csv(list(paths), self._schema)
+        return read_csv(self.spark, paths, self._schema)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Add rows to a folder, in the format of `CsvTable`."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="append")
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: str = SPLIT_SCHEMA) -> DataFrame:
+    """Read what `write_csv` wrote."""
+    # Null is written as nothing and '' as two quotes. Spark reads both as null unless it is
+    # given some other null marker, so it gets one that no text contains.
+    options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.options(**_DIALECT, **options).csv(list(paths), schema)
 
 
 def parse_labelled_csv(lines: DataFrame) -> Parsed:

@@ -8,7 +8,8 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -20,30 +21,42 @@ from pyspark.sql.types import StructType
 from starcast.toolkit.files import Folder
 
 MAX_PENDING_UPSERTS = 100
-_MARKER = "_COMMITTED"
-_FULL = "full"
+BATCHES_PER_MERGE = 16
+_MARKER, _CLAIMS = "_COMMITTED", "_claims"
+_FULL, _MERGED = "full", "merged"
+_SLOTS = 256
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Version:
-    """One finished write."""
+    """One write."""
 
+    number: int
     label: str
     path: str
 
 
 class Versions:
-    """The numbered subfolders `000001-<label>`, `000002-<label>`, ... of one folder."""
+    """The numbered subfolders `000001-<label>`, `000002-<label>`, ... of one folder.
+
+    The folder is listed once. Every write first claims its number, so from then on a look at the
+    next claim shows whether the listing still holds, however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._known: dict[str | None, list[Version]] = {}
+        self._finished: set[int] = set()
 
     def newest_first(self, label: str | None = None) -> Iterator[Version]:
         """The finished writes, or those of them with a given label."""
-        for _, name in reversed(self._attempts()):
-            version = Version(name.partition("-")[2], f"{self.folder.path}/{name}")
-            if label in (None, version.label) and self.folder.has(f"{name}/{_MARKER}"):
-                yield version
+        return filter(self._is_finished, reversed(self._attempts(label)))
+
+    def before(self, number: int) -> Version | None:
+        """The last finished write with a lower number."""
+        attempts = self._known[None]
+        earlier = range(bisect_left(attempts, number, key=lambda version: version.number))
+        return next(filter(self._is_finished, map(attempts.__getitem__, reversed(earlier))), None)
 
     def exist(self, label: str | None = None) -> bool:
         """Whether any write, or one with a given label, has finished."""
@@ -57,19 +70,45 @@ class Versions:
 
     @contextmanager
     def add(self, label: str = _FULL) -> Iterator[Folder]:
-        """Give a new folder to write into, which counts if the block ends without an error."""
-        number = max((number for number, _ in self._attempts()), default=0) + 1
-        target = self.folder / f"{number:06d}-{label}"
+        """Give a new, empty folder to write into, which counts if the block ends without an error."""
+        number = _next_number(self._attempts())
+        name = f"{number:06d}-{label}"
+        target = self.folder / name
+        (self.folder / f"{_CLAIMS}/{number}").create()
+        target.create()
+        self._remember(name)
         yield target
         target.touch(_MARKER)
 
-    def _attempts(self) -> list[tuple[int, str]]:
-        prefixes = {name: name.partition("-")[0] for name in self.folder.names()}
-        return sorted((int(prefix), name) for name, prefix in prefixes.items() if prefix.isdecimal())
+    def _attempts(self, label: str | None = None) -> list[Version]:
+        if not self._known or self.folder.has(f"{_CLAIMS}/{_next_number(self._known[None])}"):
+            self._known = {None: []}
+            numbers = {name: name.partition("-")[0] for name in self.folder.names()}
+            for _, name in sorted((int(number), name) for name, number in numbers.items() if number.isdecimal()):
+                self._remember(name)
+        return self._known.get(label, [])
+
+    def _remember(self, name: str) -> None:
+        number, _, label = name.partition("-")
+        for key in (None, label):
+            self._known.setdefault(key, []).append(Version(int(number), label, f"{self.folder.path}/{name}"))
+
+    def _is_finished(self, version: Version) -> bool:
+        if version.number not in self._finished and self.folder.has(f"{version.path.rpartition('/')[2]}/{_MARKER}"):
+            self._finished.add(version.number)
+        return version.number in self._finished
+
+
+def _next_number(attempts: Sequence[Version]) -> int:
+    return attempts[-1].number + 1 if attempts else 1
 
 
 class Table:
-    """A Parquet table with one schema: its last full version and the batches appended since."""
+    """A Parquet table with one schema: its last full version and the batches appended since.
+
+    Whenever BATCHES_PER_MERGE batches, or as many merges of one size, have piled up, they are
+    written again as one. So the folders to read grow with the logarithm of the batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
@@ -85,15 +124,18 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its whole content. Return them as read back."""
+        self._schema = self._schema or rows.schema
         with self._versions.add() as target:
             self._write(rows, target.path)
         return self._read([target.path])
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         """Add rows, unless a batch of this name is in the table already."""
+        self._schema = self._schema or rows.schema
         if not self.has_batch(batch):
             with self._versions.add(_label(batch)) as target:
                 self._write(rows, target.path)
+            self._tidy()
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -111,19 +153,26 @@ class Table:
         """Fold the appended batches into a new full version. Their names stay known."""
         self.replace(self.read())
 
+    def _tidy(self) -> None:
+        while True:
+            newest = [version for version in self._current()[-BATCHES_PER_MERGE:] if version.label != _FULL]
+            if len(newest) < BATCHES_PER_MERGE or _extent(newest[0])[0] > _extent(newest[-1])[0]:
+                return
+            with self._versions.add(f"{_MERGED}-{_extent(newest[-1])[0] + 1}-{_extent(newest[0])[1]}") as target:
+                self._write(self._read([version.path for version in newest]), target.path)
+
+    def _current(self) -> list[Version]:
+        current, version = [], self._versions.newest()
+        while version:
+            current.append(version)
+            version = None if version.label == _FULL else self._versions.before(_extent(version)[1])
+        return current[::-1]
+
     def _current_paths(self) -> list[str]:
-        paths = []
-        for version in self._versions.newest_first():
-            paths.append(version.path)
-            if version.label == _FULL:
-                break
-        if not paths:
-            raise FileNotFoundError(f"No table has been written to {self._versions.folder.path}")
-        return paths[::-1]
+        return [version.path for version in self._current()]
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-        self._schema = self._schema or rows.schema
+        rows.write.parquet(path, mode="append")
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
@@ -144,8 +193,6 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: str | int) -> None:
         """Insert or replace rows, one per key, unless a batch of this name has been applied."""
         self.append(rows, batch)
-        if len(self._current_paths()) > MAX_PENDING_UPSERTS:
-            self.compact()
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
@@ -155,6 +202,10 @@ class KeyedTable(Table):
         """The newest rows that agree with some row of `wanted`, which holds key columns only."""
         return self._newest_rows(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
 
+    def _tidy(self) -> None:
+        if len(self._current_paths()) > MAX_PENDING_UPSERTS:
+            self.compact()
+
     def _newest_rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         first, *later = self._current_paths()
         base = self._read([first])
@@ -168,6 +219,32 @@ class KeyedTable(Table):
         return untouched.unionByName(newest.select(*self.key, "newest.*")).select(base.columns)
 
 
+class PeriodTable(Table):
+    """A table whose files are kept apart by the whole number `period`, in a fixed ring of subfolders."""
+
+    def read_periods(self, periods: Iterable[int]) -> DataFrame:
+        """The rows of these periods. The files of other subfolders are not opened."""
+        periods = list(periods)
+        wanted = {f"slot={period % _SLOTS}" for period in periods}
+        folders = (Folder(self.spark, path) for path in self._current_paths())
+        paths = [f"{folder.path}/{name}" for folder in folders for name in folder.names() if name in wanted]
+        return self._read(paths).filter(F.col("period").isin(periods)) if paths else self.read().limit(0)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        slotted = rows.withColumn("slot", F.pmod("period", F.lit(_SLOTS)))
+        slotted.write.parquet(path, mode="append", partitionBy="slot")
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
+
+
+def _extent(version: Version) -> tuple[int, int]:
+    """How many times a version's rows have been merged, and the number of the first write that it covers."""
+    kind, *numbers = version.label.split("-")
+    return (int(numbers[0]), int(numbers[1])) if kind == _MERGED else (0, version.number)
+
+
 def _label(batch: str | int) -> str:
     """A batch name in characters that are safe in any path. Different names never share a label."""
     return "batch-" + quote(str(batch), safe="").replace("%", "+")
