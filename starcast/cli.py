@@ -6,18 +6,22 @@ import argparse
 import ast
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.evaluation.errors import final_errors
+from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import DEFAULT_GRID
 from starcast.jobs import loading, training
 from starcast.jobs.current_ratings import CurrentRatings
+from starcast.jobs.publishing import retrain_and_publish
 from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
 from starcast.jobs.report import write_report
-from starcast.jobs.splitting import TABLE_FORMATS, save_holdout
+from starcast.jobs.splitting import Holdout, save_holdout
+from starcast.jobs.workspace import SPLIT_WRITERS
 from starcast.models.additive import SHRUNK, Lambdas
 from starcast.operators.splits import HOLDOUT_FRACTION, HOLDOUT_SEED
-from starcast.plans.accuracy import final_model_rmse
 from starcast.plans.directory import named_queries
 from starcast.session import build_session
 from starcast.sources.delimited import follow_lines, read_lines
@@ -93,20 +97,26 @@ def split(spark: SparkSession, data: str, output: str, fraction: float, seed: in
     return saved.rows.groupBy("dataset").count()
 
 
-def evaluate(spark: SparkSession, data: str, seed: int, lambdas: Lambdas) -> DataFrame:
+def evaluate(spark: SparkSession, data: str, saved: bool, seed: int, lambdas: Lambdas) -> DataFrame:
     """Show the training and validation error of the model."""
-    return final_model_rmse(spark, data, seed, lambdas)
+    holdout = _holdout(spark, data, saved, seed)
+    return final_errors(SplitCells.of(holdout.split(), holdout.movies), lambdas)
 
 
-def report(spark: SparkSession, data: str, output: str, seed: int, lambdas: Lambdas) -> DataFrame:
+def report(spark: SparkSession, data: str, saved: bool, output: str, seed: int, lambdas: Lambdas) -> DataFrame:
     """Write every figure of the modelling study."""
-    return write_report(spark, data, output, seed, lambdas).orderBy("section", "dataset", "item")
+    figures = write_report(_holdout(spark, data, saved, seed, f"{output}/quarantine"), output, lambdas)
+    return figures.orderBy("section", "dataset", "item")
 
 
-def tune(spark: SparkSession, data: str, output: str, grid: Sequence[float], seed: int) -> DataFrame:
+def tune(spark: SparkSession, data: str, saved: bool, output: str, grid: Sequence[float], seed: int) -> DataFrame:
     """Choose both lambdas, refit with them and save the model."""
-    tables = Inputs(spark, data)
-    return training.tune_and_save(tables.table("ratings"), tables.movies(), output, grid, seed)
+    return training.tune_and_save(_holdout(spark, data, saved, seed, f"{output}/quarantine"), output, grid)
+
+
+def retrain(spark: SparkSession, data: str, model: str, cutoff: datetime, lambdas: Lambdas) -> DataFrame:
+    """Retrain on the ratings as of a cutoff, and publish the model if later ratings show a lower error."""
+    return retrain_and_publish(Inputs(spark, data), model, cutoff, lambdas)
 
 
 def fit(spark: SparkSession, data: str, model: str, lambdas: Lambdas) -> DataFrame:
@@ -157,6 +167,10 @@ def query(spark: SparkSession, name: str, data: str, parameter: list[tuple], sav
     return Table(spark, save_to).replace(result) if save_to else result
 
 
+def _holdout(spark: SparkSession, data: str, saved: bool, seed: int, quarantine: str | None = None) -> Holdout:
+    return Holdout.saved(spark, data, quarantine) if saved else Holdout.drawn(Inputs(spark, data), seed)
+
+
 def _lambdas(text: str) -> Lambdas:
     user, guk = map(float, text.split(","))
     return Lambdas(user, guk)
@@ -179,6 +193,7 @@ _COMMANDS: Sequence[Callable[..., DataFrame]] = (
     tune,
     fit,
     refresh,
+    retrain,
     forecast,
     ingest,
     import_csv,
@@ -197,6 +212,12 @@ _POSITIONAL = {
 # How each parameter of a command is given. One without a default is required.
 _OPTIONS = {
     "data": {"help": "folder of the stored tables, each as NAME.parquet"},
+    "saved": {
+        "action": "store_true",
+        "default": False,
+        "help": "draw no holdout: DATA is the output of `split`, or holds files named train.csv and validation.csv",
+    },
+    "cutoff": {"type": datetime.fromisoformat, "help": "train on events logged before this time, UTC by default"},
     "output": {"help": "folder that the job writes to, and resumes from"},
     "archives": {"help": "folder of zip files that hold ratings.dat and movies.dat"},
     "rating_files": {"help": "text files of user::movie::rating::time lines"},
@@ -211,7 +232,7 @@ _OPTIONS = {
     "fraction": {"type": float, "default": HOLDOUT_FRACTION, "help": "share of the ratings to hold out"},
     "lambdas": {"type": _lambdas, "default": SHRUNK, "metavar": "USER,GUK", "help": "shrinkage of both effects"},
     "grid": {"type": float, "nargs": "+", "default": DEFAULT_GRID, "help": "lambdas to try"},
-    "file_format": {"choices": TABLE_FORMATS, "default": "parquet"},
+    "file_format": {"choices": SPLIT_WRITERS, "default": "parquet"},
     "frozen_model": {"default": None, "help": "saved model for forecast and monitor; OUTPUT/model if not given"},
     "every": {"default": None, "help": "time between batches, such as '1 minute'; without it, stop when caught up"},
     "parameter": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},

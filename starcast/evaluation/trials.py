@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.metrics import or_zero, shrunk_mean
 from starcast.functions.ratings import CELL_KEY, MISSING_TEXT, genre_key
-from starcast.models.additive import Lambdas
+from starcast.models.additive import AdditiveModel, Lambdas, model_of_movie_totals, with_cell_effects
 from starcast.operators.splits import Split
 from starcast.toolkit.joins import lookup
 from starcast.toolkit.scratch import materialize
@@ -55,12 +55,21 @@ class Trial:
         """Aggregate: a side's error with the terms up to `stage`. Null without rows or a fit."""
         return F.sqrt(F.try_divide(F.sum(self.squared_error(side, lambdas, stage)), self.n(side)))
 
+    def effects(self, lambdas: Lambdas) -> tuple[Column, Column]:
+        """A cell's `uf` and `gf`."""
+        uf = shrunk_mean(self["user_sum"], self["user_n"], lambdas.user)
+        return uf, shrunk_mean(self["train_sum"] - self["train_n"] * uf, self["train_n"], lambdas.guk)
+
+    def largest_residual(self, lambdas: Lambdas) -> Column:
+        """The highest residual among a cell's held-out ratings; null if it has none."""
+        uf, gf = self.effects(lambdas)
+        return self["test_highest"] - uf - gf
+
     def squared_error(self, side: str, lambdas: Lambdas, stage: str = "gf") -> Column:
         """The summed squared error of a cell's ratings on one side; null if it has none."""
         if stage == "br":
             return self[f"{side}_baseline"]
-        uf = shrunk_mean(self["user_sum"], self["user_n"], lambdas.user)
-        gf = shrunk_mean(self["train_sum"] - self["train_n"] * uf, self["train_n"], lambdas.guk)
+        uf, gf = self.effects(lambdas)
         personal = {"mf": F.lit(0.0), "uf": uf, "gf": uf + gf}[stage]
         n, total = self[f"{side}_n"], self[f"{side}_sum"]
         mean = F.try_divide(total, n)
@@ -69,35 +78,56 @@ class Trial:
 
 @dataclass(frozen=True)
 class SplitCells:
-    """The cells of a single split, the trial that reads them, and the name of each side's set."""
+    """The cells of a single split, the trial that reads them, the name of each side's set, and the movies' sums."""
 
     rows: DataFrame
     trial: Trial
     datasets: Mapping[str, str]
+    per_movie: DataFrame
 
     @classmethod
     def of(cls, split: Split, movies: DataFrame | None) -> SplitCells:
         """Reduce a split to cells; see `trial_cells`."""
-        trial = Trial(split.held_out)
-        return cls(trial_cells(split.rows, movies, [trial]), trial, {TRAIN: split.train_name, TEST: split.test_name})
+        trial, datasets = Trial(split.held_out), {TRAIN: split.train_name, TEST: split.test_name}
+        if split.movie_totals is None:
+            per_movie = _movie_sums(split.rows, [trial])
+        else:
+            per_movie = materialize(split.movie_totals.toDF("movie_id", *map(trial.name, ("movie_n", "movie_total"))))
+        return cls(_cells(split.rows, movies, [trial], per_movie), trial, datasets, per_movie)
 
     def once(self) -> SplitCells:
         """Compute the cells now, for several figures to share."""
         return replace(self, rows=materialize(self.rows))
 
+    def movie_model(self) -> AdditiveModel:
+        """The model `br + mf` of the training side."""
+        return model_of_movie_totals(self.per_movie.toDF("movie_id", "n", "total").filter(F.col("n") > 0))
+
+    def model(self, lambdas: Lambdas) -> AdditiveModel:
+        """The standard model of the training side, from the very sums that its errors are measured on."""
+        sums = self.rows.select(*CELL_KEY, self.trial["train_n"].alias("n"), self.trial["train_sum"].alias("total"))
+        return with_cell_effects(self.movie_model(), sums.filter(F.col("n") > 0), lambdas)
+
 
 def trial_cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial]) -> DataFrame:
     """Reduce valid ratings to cells. Further trials add columns, but no scans, joins or shuffles.
 
-    Without a catalog each user has a single cell, which is enough for the stages before `gf`.
+    Without a catalog the ratings' own `genres` count. If they have none, each user has a single
+    cell, which is enough for the stages before `gf`.
     """
-    movie_sums = {}
+    return _cells(ratings, movies, trials, _movie_sums(ratings, trials))
+
+
+def _movie_sums(ratings: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    sums = {}
     for trial in trials:
-        movie_sums[trial.name("movie_n")] = F.count_if(~trial.held_out)
-        movie_sums[trial.name("movie_total")] = F.sum(F.when(~trial.held_out, F.col("rating")))
-    per_movie = materialize(ratings.groupBy("movie_id").agg(*_aliased(movie_sums)))
-    overall = per_movie.agg(*(F.sum(name).alias(name) for name in movie_sums)).first()
+        sums[trial.name("movie_n")] = F.count_if(~trial.held_out)
+        sums[trial.name("movie_total")] = F.sum(F.when(~trial.held_out, F.col("rating")))
+    return materialize(ratings.groupBy("movie_id").agg(*_aliased(sums)))
+
 
+def _cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], per_movie: DataFrame) -> DataFrame:
+    overall = per_movie.agg(*(F.sum(name).alias(name) for name in per_movie.columns[1:])).first()
     means, levels = {}, {}
     for trial in trials:
         n, total = overall[trial.name("movie_n")], overall[trial.name("movie_total")]
@@ -107,7 +137,7 @@ def trial_cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[T
     tables = [per_movie.select("movie_id", *_aliased(levels))]
     if movies is not None:
         tables.append(movies.select("movie_id", "genres"))
-    cell_genres = F.lit(MISSING_TEXT) if movies is None else genre_key()
+    cell_genres = F.lit(MISSING_TEXT) if movies is None and "genres" not in ratings.columns else genre_key()
     return sum_cells(lookup(ratings, "movie_id", *tables).withColumns({**means, "genre_key": cell_genres}), trials)
 
 
@@ -128,6 +158,7 @@ def sum_cells(rows: DataFrame, trials: Sequence[Trial], by: Sequence[str] = ())
             cell_sums[trial.name(f"{side}_n")] = F.count_if(member)
             for figure, value in summed.items():
                 cell_sums[trial.name(f"{side}_{figure}")] = F.sum(F.when(member, value))
+        cell_sums[trial.name("test_highest")] = F.max(F.when(trial.held_out, deviation))
         user_sums[trial.name("user_n")] = F.sum(trial["train_n"]).over(user)
         user_sums[trial.name("user_sum")] = F.sum(trial["train_sum"]).over(user)
     return rows.groupBy(*by, *CELL_KEY).agg(*_aliased(cell_sums)).withColumns(user_sums)

@@ -31,19 +31,21 @@ class RefreshedModel:
 
     Each batch of ratings is recorded under the next generation number, and each saved model is
     labelled with the last generation that it has learned. A run that stopped between the two is
-    therefore completed by the next one, and no event counts twice.
+    therefore completed by the next one, and no event counts twice. One new rating moves nearly
+    every coefficient, so batches are taken in cheaply and the coefficients are derived on publishing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.model_folder = f"{folder}/model"
+        self._models = Versions(spark, self.model_folder)
         self._evidence = Table(spark, f"{folder}/ratings")
         self._catalog = Table(spark, f"{folder}/movies")
 
     @scratch_scope()
     def start_from(self, ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> None:
         """Fit and save the model of these valid ratings, unless one has been saved already."""
-        if not Versions(self.spark, self.model_folder).exist():
+        if not self._models.exist():
             stored = ratings.withColumns({"event_id": F.lit(None).cast("long"), "generation": F.lit(0)})
             self._evidence.replace(stored.select(*_EVIDENCE))
             self._catalog.replace(movies.select("movie_id", "genres"))
@@ -53,20 +55,28 @@ class RefreshedModel:
         """The newest saved model. It stays readable after later refreshes."""
         return AdditiveModel.load(self.spark, self.model_folder)
 
+    def take_in(self, feed: DataFrame, batch: str | int) -> None:
+        """Record the valid ratings of a batch of the feed. This reads and writes nothing but the batch."""
+        numbered = feed_ratings(feed).withColumn("generation", F.lit(self._learned() + 1))
+        self._evidence.append(numbered.select(*_EVIDENCE), batch)
+
     @scratch_scope()
-    def refresh(self, feed: DataFrame, batch: str | int) -> None:
-        """Learn the valid ratings of a batch of the feed, apart from events that are known already."""
-        generation = F.col("generation")
-        learned = int(Versions(self.spark, self.model_folder).newest().label)
-        known = self._evidence.read().filter(generation > 0).select("event_id")
-        fresh = feed_ratings(feed).join(known, "event_id", "left_anti").withColumn("generation", F.lit(learned + 1))
-        self._evidence.append(fresh.select(*_EVIDENCE), batch)
-
-        evidence = self._evidence.read()
-        earlier, new = evidence.filter(generation <= learned), evidence.filter(generation > learned)
+    def publish(self) -> None:
+        """Save a model that has also learned every event taken in since the last one, each event once."""
+        learned, generation, evidence = self._learned(), F.col("generation"), self._evidence.read()
+        earlier, recent = evidence.filter(generation <= learned), evidence.filter(generation > learned)
+        known = earlier.filter(generation > 0).select("event_id")
+        new = materialize(recent.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti"))
         if not new.isEmpty():
-            model = add_ratings(self.load(), earlier, new, self._catalog.read())
-            model.save(self.model_folder, label=str(learned + 1))
+            add_ratings(self.load(), earlier, new, self._catalog.read()).save(self.model_folder, label=str(learned + 1))
+
+    def refresh(self, feed: DataFrame, batch: str | int) -> None:
+        """Take a batch in and publish at once."""
+        self.take_in(feed, batch)
+        self.publish()
+
+    def _learned(self) -> int:
+        return int(self._models.newest().label)
 
 
 def add_ratings(model: AdditiveModel, earlier: DataFrame, new: DataFrame, movies: DataFrame) -> AdditiveModel:

@@ -6,19 +6,18 @@ from collections.abc import Callable
 from dataclasses import asdict
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.evaluation.diagnostics import most_underestimated
 from starcast.evaluation.errors import errors_by_stage, final_errors, overfit_gaps
-from starcast.evaluation.trials import SplitCells
+from starcast.evaluation.trials import TEST, SplitCells
 from starcast.evaluation.tuning import ErrorSurface
+from starcast.jobs.splitting import Holdout
 from starcast.jobs.workspace import Workspace
-from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas, fit_standard_model
+from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas
 from starcast.operators.profiles import column_profile
-from starcast.operators.splits import HOLDOUT_SEED, Split, holdout_split, tuning_split
+from starcast.operators.splits import Split, tuning_split
 from starcast.session import run_together
-from starcast.sources.inputs import Inputs
 from starcast.toolkit.reshape import stack
 from starcast.toolkit.scratch import scratch_scope
 
@@ -27,27 +26,25 @@ Sections = dict[str, Callable[[], DataFrame]]
 
 
 @scratch_scope()
-def write_report(
-    spark: SparkSession, data_dir: str, output: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
-) -> DataFrame:
+def write_report(holdout: Holdout, output: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Write and return the table `figures`, with one row per `section`, `item` and `dataset`.
 
     Both splits are saved once for all sections, and a restart skips the sections that are done.
     """
-    inputs = Inputs(spark, data_dir)
-    work = Workspace(spark, output, {"data": data_dir, "seed": seed, "lambdas": asdict(lambdas)})
-    outer = work.split("train", "validation", lambda: holdout_split(inputs.valid_ratings(), seed=seed))
-    inner = work.split("inner_train", "inner_test", lambda: tuning_split(outer.train))
+    spark, movies = holdout.spark, holdout.movies
+    work = Workspace(spark, output, {**holdout.origin, "lambdas": asdict(lambdas)})
+    outer = work.split("splits", holdout.split)
+    inner = cache(lambda: work.split("inner_splits", lambda: tuning_split(outer.train)))
 
     def write(sections: Sections) -> DataFrame:
         tables = {name: work.table(f"sections/{name}", build) for name, build in sections.items()}
         return stack([table.select(F.lit(name).alias("section"), "*") for name, table in tables.items()])
 
-    groups = [*_result_sections(outer, inputs.movies(), lambdas), *_tuning_sections(inner, inputs.movies(), lambdas)]
+    groups = [*_result_sections(outer, movies, lambdas), _tuning_sections(inner, movies, lambdas)]
     return work.table("figures", lambda: stack(run_together(spark, write, groups)))
 
 
-def _result_sections(outer: Split, movies: DataFrame, lambdas: Lambdas) -> list[Sections]:
+def _result_sections(outer: Split, movies: DataFrame | None, lambdas: Lambdas) -> list[Sections]:
     cells = cache(lambda: SplitCells.of(outer, movies).once())
     return [
         {"profile": lambda: _profile(outer.train, movies)},
@@ -58,34 +55,37 @@ def _result_sections(outer: Split, movies: DataFrame, lambdas: Lambdas) -> list[
     ]
 
 
-def _tuning_sections(inner: Split, movies: DataFrame, lambdas: Lambdas) -> list[Sections]:
+def _tuning_sections(inner: Callable[[], Split], movies: DataFrame | None, lambdas: Lambdas) -> Sections:
     """Diagnosis and tuning are given the inner split only, so they cannot read the validation set."""
-    cells = cache(lambda: SplitCells.of(inner, movies).once())
+    cells = cache(lambda: SplitCells.of(inner(), movies).once())
     surface = cache(lambda: ErrorSurface(cells()))
 
     def overfit() -> DataFrame:
-        gaps = overfit_gaps(cells()).toDF("stage", inner.train_name, inner.test_name, "gap")
-        return _figures(gaps.unpivot("stage", [inner.train_name, inner.test_name], "dataset", "rmse"), F.col("stage"))
+        names = [inner().train_name, inner().test_name]
+        gaps = overfit_gaps(cells()).toDF("stage", *names, "gap")
+        return _figures(gaps.unpivot("stage", names, "dataset", "rmse"), F.col("stage"))
 
-    def largest_residual() -> DataFrame:
-        worst = most_underestimated(fit_standard_model(inner.train, movies, UNSHRUNK), inner.test, movies, k=1)
-        return _figures(worst.withColumn("dataset", F.lit(inner.test_name)), F.lit("largest"), "resid")
-
-    def curve(points: DataFrame) -> DataFrame:
-        return _figures(points.withColumn("dataset", F.lit(inner.test_name)), F.col("reg_param"))
+    def on_test(rows: DataFrame, item: Column, figure: str = "rmse") -> DataFrame:
+        return _figures(rows.withColumn("dataset", F.lit(inner().test_name)), item, figure)
 
-    return [
-        {"residual": largest_residual},
-        {
-            "overfit": overfit,
-            "sweep_uf": lambda: curve(surface().user_curve()),
-            "sweep_gf": lambda: curve(surface().guk_curve(lambda_user=lambdas.user)),
-        },
-    ]
-
-
-def _profile(train: DataFrame, movies: DataFrame) -> DataFrame:
-    columns = column_profile(train.select("user_id", "movie_id"), movies.select("movie_id", "genres"))
+    def largest_residual() -> DataFrame:
+        trial = cells().trial
+        worst = cells().rows.agg(F.max(trial.largest_residual(UNSHRUNK)).alias("resid"), trial.n(TEST).alias("n"))
+        return on_test(worst.filter(F.col("n") > 0), F.lit("largest"), "resid")
+
+    return {
+        "residual": largest_residual,
+        "overfit": overfit,
+        "sweep_uf": lambda: on_test(surface().user_curve(), F.col("reg_param")),
+        "sweep_gf": lambda: on_test(surface().guk_curve(lambda_user=lambdas.user), F.col("reg_param")),
+    }
+
+
+def _profile(train: DataFrame, movies: DataFrame | None) -> DataFrame:
+    if movies is None:
+        columns = column_profile(train.select("user_id", "movie_id", "genres"), None)
+    else:
+        columns = column_profile(train.select("user_id", "movie_id"), movies.select("movie_id", "genres"))
     counts = F.explode(F.create_map(F.lit("rows"), "n_rows", "column_name", "n_distinct")).alias("name", "count")
     return _figures(columns.select(counts, F.lit("train").alias("dataset")).distinct(), F.col("name"), "count")
 

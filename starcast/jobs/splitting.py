@@ -1,18 +1,28 @@
-"""Saving the training and validation sets, so that later runs skip their preparation."""
+"""Saving the training and validation sets, and working from saved ones, so that later runs skip their preparation."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.functions.ratings import is_valid_rating, user_genre_key
-from starcast.jobs.workspace import write_split
+from starcast.functions.metrics import or_zero
+from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating, user_genre_key
+from starcast.jobs.workspace import read_split, write_split
 from starcast.operators.enrich import with_catalog
 from starcast.operators.splits import HOLDOUT_FRACTION, HOLDOUT_SEED, Split, holdout_split
-from starcast.sources.csv_files import SPLIT_COLUMNS, CsvTable
-from starcast.sources.tables import Table
+from starcast.sources.csv_files import SPLIT_COLUMNS, parse_labelled_csv
+from starcast.sources.delimited import OK, Parsed, read_lines
+from starcast.sources.inputs import Inputs
+from starcast.sources.tables import Table, Versions
 from starcast.toolkit.scratch import scratch_scope
+from starcast.toolkit.sizing import spread_if_small
 
-TABLE_FORMATS = {"parquet": Table, "csv": CsvTable}
+# The files in which the older tool saves each set.
+_EXPORT_NAMES = ("train.csv", "validation.csv")
 
 
 @scratch_scope()
@@ -24,25 +34,96 @@ def save_holdout(
     seed: int = HOLDOUT_SEED,
     file_format: str = "parquet",
 ) -> Split:
-    """Set `invalid` ratings aside, write `train` and `validation`, and return both as read back.
+    """Set `invalid` ratings aside, write `train` and `validation` under `splits`, and return both as read back.
 
-    The sets have their movies' titles and genres, and replace any that were saved there before.
+    The sets have their movies' titles and genres, and together replace any that were saved there before.
     """
-    spark = ratings.sparkSession
-    Table(spark, f"{output}/invalid").replace(ratings.filter(~is_valid_rating()))
+    Table(ratings.sparkSession, f"{output}/invalid").replace(ratings.filter(~is_valid_rating()))
     split = holdout_split(ratings.filter(is_valid_rating()), fraction, seed)
     described = split.with_rows(with_catalog(split.rows, movies).select("dataset", *SPLIT_COLUMNS))
-    return _with_guk(write_split(described, *_tables(spark, output, file_format)))
+    return _with_guk(write_split(described, f"{output}/splits", file_format))
 
 
-def load_holdout(spark: SparkSession, folder: str, file_format: str = "parquet") -> Split:
+def load_holdout(spark: SparkSession, folder: str) -> Split:
     """The sets that `save_holdout` wrote, with their `guk`."""
-    return _with_guk(Split.of(*(table.read() for table in _tables(spark, folder, file_format))))
-
-
-def _tables(spark: SparkSession, folder: str, file_format: str) -> list[Table]:
-    return [TABLE_FORMATS[file_format](spark, f"{folder}/{name}") for name in ("train", "validation")]
+    return _with_guk(read_split(spark, f"{folder}/splits"))
 
 
 def _with_guk(split: Split) -> Split:
     return split.with_rows(split.rows.withColumn("guk", user_genre_key()))
+
+
+@dataclass(frozen=True)
+class Holdout:
+    """Where a job gets its training and validation sets. Without a catalog of `movies`, rows have their own genres.
+
+    `origin` tells one source from another, and nothing is read before `split` is called.
+    """
+
+    spark: SparkSession
+    origin: dict[str, Any]
+    split: Callable[[], Split]
+    movies: DataFrame | None = None
+
+    @classmethod
+    def drawn(cls, inputs: Inputs, seed: int = HOLDOUT_SEED) -> Holdout:
+        """A new draw from the stored ratings."""
+        origin = {"data": inputs.folder, "seed": seed}
+        return cls(inputs.spark, origin, lambda: holdout_split(inputs.valid_ratings(), seed=seed), inputs.movies())
+
+    @classmethod
+    def saved(cls, spark: SparkSession, folder: str, quarantine: str | None = None) -> Holdout:
+        """The sets in a folder that `save_holdout` wrote, or that holds the older tool's exports."""
+        own = Versions(spark, f"{folder}/splits")
+        if own.folder.names():
+            return cls(spark, {"splits": own.newest().path}, lambda: read_split(spark, own.folder.path))
+        return cls.exported(read_lines(spark, folder), folder, quarantine)
+
+    @classmethod
+    def exported(cls, lines: DataFrame, origin: str, quarantine: str | None = None) -> Holdout:
+        """The valid ratings in the lines of the older tool's exports, all folders pooled, just as they were split."""
+
+        def read() -> Split:
+            return Split(exported_ratings(lines, quarantine).drop("folder", "title"))
+
+        return cls(lines.sparkSession, {"exports": origin}, read)
+
+
+def exported_ratings(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """The valid ratings of the older tool's train and validation files, with their `folder` and `dataset`.
+
+    Other files are ignored. Rejected lines and invalid ratings go to the table `quarantine`, if one is named.
+    """
+    file = F.substring_index("file_name", "/", -1)
+    records = parse_labelled_csv(spread_if_small(lines).filter(file.isin(*_EXPORT_NAMES))).rows
+    status = F.when((F.col("status") == OK) & ~is_valid_rating(), "invalid_rating").otherwise(F.col("status"))
+    parsed = Parsed(records.withColumn("status", status), SPLIT_COLUMNS)
+    if quarantine:
+        parsed = parsed.once()
+        Table(lines.sparkSession, quarantine).replace(parsed.rejected)
+    folder = F.left("file_name", F.length("file_name") - F.length(file) - 1)
+    dataset = F.substring_index(file, ".", 1)
+    return parsed.accepted.select(folder.alias("folder"), dataset.alias("dataset"), *SPLIT_COLUMNS)
+
+
+def audit_splits(ratings: DataFrame) -> DataFrame:
+    """Per `folder`: the sizes of its sets, and its validation rows whose user or movie is unseen or that leak.
+
+    One scan counts both sets per user, per movie and per rating, so nothing is joined.
+    """
+    levels = {"user": ["user_id"], "movie": ["movie_id"], "rating": RATING_COLUMNS}
+    level = F.when(F.grouping("movie_id") == 1, "user").when(F.grouping("user_id") == 1, "movie").otherwise("rating")
+    counts = ratings.groupingSets([["folder", *keys] for keys in levels.values()], "folder", *RATING_COLUMNS).agg(
+        level.alias("level"), *(F.count_if(F.col("dataset") == name).alias(name) for name in ("train", "validation"))
+    )
+    is_trained = F.col("train") > 0
+    figures = {
+        "n_train": ("rating", F.col("train")),
+        "n_validation": ("rating", F.col("validation")),
+        "n_unseen_user": ("user", F.when(~is_trained, F.col("validation"))),
+        "n_unseen_movie": ("movie", F.when(~is_trained, F.col("validation"))),
+        "n_leaked": ("rating", F.when(is_trained, F.col("validation"))),
+    }
+    sums = [or_zero(F.sum(F.when(F.col("level") == of, n))).alias(name) for name, (of, n) in figures.items()]
+    share = (F.col("n_validation") / (F.col("n_train") + F.col("n_validation"))).alias("validation_share")
+    return counts.groupBy("folder").agg(*sums).select("folder", *[*figures][:2], share, *[*figures][2:])

@@ -13,11 +13,12 @@ from starcast.evaluation.errors import final_errors, overfit_gaps
 from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import DEFAULT_GRID, ErrorSurface, best_reg_param
 from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating
+from starcast.jobs.splitting import Holdout
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, AdditiveModel, Lambdas, fit_standard_model
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
 from starcast.session import run_together
-from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Unpacked, empty_archives, read_archives, unpack
+from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder, Unpacked, unpack
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings
 from starcast.sources.inputs import once_per
 from starcast.sources.tables import Table
@@ -30,27 +31,29 @@ def train_from_archives(
 ) -> DataFrame:
     """From a folder of zip files to saved splits, a saved model, and its error on both sets.
 
-    Where archives disagree about a movie, the one whose path sorts last wins.
+    Where archives disagree about a movie, the one whose path sorts last wins. A run can be resumed
+    only while the folder holds the same files.
     """
-    work = Workspace(spark, output, {"archives": archives, "seed": seed, "lambdas": asdict(lambdas)})
-    unpacked = Unpacked(work.table("text", lambda: unpack(read_archives(spark, archives), "archive").blocks), "archive")
+    files = ArchiveFolder(spark, archives)
+    settings = {"archives": archives, "fingerprint": files.fingerprint(), "seed": seed, "lambdas": asdict(lambdas)}
+    work = Workspace(spark, output, settings)
+    unpacked = Unpacked(work.table("text", lambda: unpack(files.read(), "archive").blocks), "archive")
     rating_lines = cache(parse_ratings(unpacked.lines(RATINGS_MEMBER)).once)
     movie_lines = parse_movies(unpacked.lines(MOVIES_MEMBER))
     ratings = work.table("ratings", lambda: rating_lines().accepted.select(*RATING_COLUMNS))
     small_stages = {
         "movies": lambda: latest_entries(movie_lines.accepted, ["archive", "member_name", "line_no"]),
-        "quarantine/archives": lambda: unpacked.damaged().unionByName(empty_archives(spark, archives)),
+        "quarantine/archives": lambda: unpacked.damaged().unionByName(files.unreadable()),
         "quarantine/rating_lines": lambda: rating_lines().rejected,
         "quarantine/movie_lines": lambda: movie_lines.rejected,
     }
     movies, *_ = run_together(spark, lambda stage: work.table(*stage), small_stages.items())
 
-    split = work.split("train", "validation", lambda: holdout_split(ratings, seed=seed))
-    last_stages = [
-        lambda: work.model("model", lambda: fit_standard_model(split.train, movies, lambdas)),
-        lambda: work.table("errors", lambda: final_errors(SplitCells.of(split, movies), lambdas)),
-    ]
-    return run_together(spark, lambda stage: stage(), last_stages)[-1]
+    split = work.split("splits", lambda: holdout_split(ratings, seed=seed))
+    cells = cache(lambda: SplitCells.of(split, movies).once())
+    errors = work.table("errors", lambda: final_errors(cells(), lambdas))
+    work.model("model", lambda: cells().model(lambdas))
+    return errors
 
 
 @scratch_scope()
@@ -61,22 +64,19 @@ def fit_and_save(ratings: DataFrame, movies: DataFrame, model_folder: str, lambd
 
 
 @scratch_scope()
-def tune_and_save(
-    ratings: DataFrame, movies: DataFrame, output: str, grid: Sequence[float] = DEFAULT_GRID, seed: int = HOLDOUT_SEED
-) -> DataFrame:
+def tune_and_save(holdout: Holdout, output: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
     """Choose the lambdas one after the other on the inner split, then refit and measure once.
 
     Writes `curves/uf`, `curves/gf`, the `model` and the one-row `summary`, which is returned.
     """
-    spark = ratings.sparkSession
-    split = holdout_split(ratings.filter(is_valid_rating()), seed=seed)
+    spark, split, movies = holdout.spark, holdout.split(), holdout.movies
     surface = ErrorSurface(SplitCells.of(tuning_split(split.train), movies))
     lambda_user = best_reg_param(Table(spark, f"{output}/curves/uf").replace(surface.user_curve(grid)))
     lambda_guk = best_reg_param(Table(spark, f"{output}/curves/gf").replace(surface.guk_curve(grid, lambda_user)))
 
-    lambdas = Lambdas(lambda_user, lambda_guk)
-    fit_standard_model(split.train, movies, lambdas).save(f"{output}/model")
-    summary = overfit_gaps(SplitCells.of(split, movies), lambdas, ["gf"]).select(
+    lambdas, cells = Lambdas(lambda_user, lambda_guk), SplitCells.of(split, movies).once()
+    cells.model(lambdas).save(f"{output}/model")
+    summary = overfit_gaps(cells, lambdas, ["gf"]).select(
         F.lit(lambda_user).alias("lambda_user"),
         F.lit(lambda_guk).alias("lambda_guk"),
         "train_rmse",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models.additive import AdditiveModel
 from starcast.operators.splits import Split
 from starcast.session import run_together
+from starcast.sources.csv_files import read_csv, write_csv
 from starcast.sources.tables import Table, Versions
 from starcast.toolkit.files import Folder
 
+SPLIT_WRITERS = {"parquet": lambda rows, path: rows.write.parquet(path), "csv": write_csv}
+
 
 class Workspace:
     """Keeps each stage's result under its name, so that a restart skips the finished ones.
@@ -38,12 +42,12 @@ class Workspace:
         """A stage that gives a table."""
         return Table(self.spark, self.path(stage)).read_or_build(build)
 
-    def split(self, train_name: str, test_name: str, build: Callable[[], Split]) -> Split:
-        """A stage that gives two sets, kept as `splits/<name>`."""
-        train, test = (Table(self.spark, self.path(f"splits/{name}")) for name in (train_name, test_name))
-        if not (train.exists() and test.exists()):
-            return write_split(build(), train, test)
-        return Split.of(train.read(), test.read(), train_name, test_name)
+    def split(self, stage: str, build: Callable[[], Split]) -> Split:
+        """A stage that gives two sets."""
+        if Versions(self.spark, self.path(stage)).exist():
+            return read_split(self.spark, self.path(stage))
+        split = build()
+        return replace(write_split(split, self.path(stage)), movie_totals=split.movie_totals)
 
     def model(self, stage: str, fit: Callable[[], AdditiveModel]) -> AdditiveModel:
         """A stage that gives a saved model."""
@@ -52,8 +56,27 @@ class Workspace:
         return AdditiveModel.load(self.spark, self.path(stage))
 
 
-def write_split(split: Split, train: Table, test: Table) -> Split:
-    """Replace two tables with the sets of a split, and return it as read back."""
-    sets = {train: split.train, test: split.test}
-    written = run_together(train.spark, lambda table: table.replace(sets[table]), sets)
-    return Split.of(*written, split.train_name, split.test_name)
+def write_split(split: Split, folder: str, file_format: str = "parquet") -> Split:
+    """Save a split as the folder's newest, one subfolder per set, and return it as read back.
+
+    Both sets count from the same moment. A reader never gets the training rows of one split with
+    the held-out rows of another, which would overlap.
+    """
+    spark, sets = split.rows.sparkSession, {split.train_name: split.train, split.test_name: split.test}
+    write = SPLIT_WRITERS[file_format]
+    with Versions(spark, folder).add() as target:
+        run_together(spark, lambda name: write(sets[name], f"{target.path}/{name}"), sets)
+        target.write_json("split.json", {"sets": [*sets], "format": file_format, "schema": split.train.schema.toDDL()})
+    return read_split(spark, folder)
+
+
+def read_split(spark: SparkSession, folder: str) -> Split:
+    """The newest split that `write_split` saved in a folder."""
+    source = Folder(spark, Versions(spark, folder).newest().path)
+    saved = source.read_json("split.json")
+
+    def read(path: str) -> DataFrame:
+        is_csv = saved["format"] == "csv"
+        return read_csv(spark, [path], saved["schema"]) if is_csv else spark.read.schema(saved["schema"]).parquet(path)
+
+    return Split.of(*(read(f"{source.path}/{name}") for name in saved["sets"]), *saved["sets"])

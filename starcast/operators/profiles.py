@@ -18,16 +18,17 @@ from starcast.toolkit.scratch import materialize
 _SKETCH_BITS = 14
 
 
-def column_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def column_profile(ratings: DataFrame, movies: DataFrame | None) -> DataFrame:
     """Type, nulls and exact distinct values (null being one) of each column of ratings plus catalog.
 
     A catalog column has one value per movie, so it is counted over movies and its long texts are
     never attached to the ratings.
     """
     weight = F.col("weight")
-    rated_movies = ratings.groupBy("movie_id").agg(F.count("*").alias("weight")).join(movies, "movie_id", "left")
     sources = dict.fromkeys(ratings.columns, ratings.withColumn("weight", F.lit(1)))
-    sources |= dict.fromkeys(movies.columns, materialize(rated_movies))
+    if movies is not None:
+        rated_movies = ratings.groupBy("movie_id").agg(F.count("*").alias("weight")).join(movies, "movie_id", "left")
+        sources |= dict.fromkeys(movies.columns, materialize(rated_movies))
     profiles = [
         source.groupBy(name)
         .agg(F.sum(weight).alias("weight"))

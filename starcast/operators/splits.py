@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, groupby
@@ -13,9 +14,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import RATING_COLUMNS, hashed_uniform, rating_digest
+from starcast.functions.ratings import RATING_COLUMNS, genre_key, hashed_uniform, rating_digest
 from starcast.toolkit.joins import Lookup
-from starcast.toolkit.ordering import values_at_ranks
+from starcast.toolkit.ordering import RankedValue, ranks_in_histogram, values_at_ranks
 from starcast.toolkit.reshape import repeat_rows, stack
 from starcast.toolkit.scratch import materialize
 from starcast.toolkit.sizing import measured, spread_if_small
@@ -27,18 +28,21 @@ TUNING_FRACTION, TUNING_SEED = 0.3, 42
 _QUARTILES = (Fraction(1, 4), Fraction(2, 4), Fraction(3, 4))
 _STRATA = (1, 2, 3, 4)
 _APPROXIMATE_ACCURACY = 1_000
-_BALANCED_DEVIATIONS = 4.5
 # Rows are bucketed by the leading hex digits of their digest, so a stratum has at most 4,096 buckets.
 _BUCKET_DIGITS = 3
 
 
 @dataclass(frozen=True)
 class Split:
-    """Ratings whose `dataset` column holds one of two names: rows to fit on, and rows held out."""
+    """Ratings whose `dataset` column holds one of two names: rows to fit on, and rows held out.
+
+    `movie_totals`, where making the split gave them, are each movie's `n` and `total` of training ratings.
+    """
 
     rows: DataFrame
     train_name: str = "train"
     test_name: str = "validation"
+    movie_totals: DataFrame | None = None
 
     @classmethod
     def of(
@@ -51,7 +55,7 @@ class Split:
 
     def with_rows(self, rows: DataFrame) -> Split:
         """The same split over rows that derive from its own."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, movie_totals=None)
 
     @property
     def held_out(self) -> Column:
@@ -104,30 +108,52 @@ def repair_holdout(draw: DataFrame) -> Split:
     """
     moves_back = F.col("user_unseen") | F.col("movie_unseen")
     dataset = F.when(moves_back, "train").otherwise("validation").alias("dataset")
-    judged = materialize(flag_unseen(draw).select(dataset, *RATING_COLUMNS))
+    evidence = _undrawn_totals(draw)
+    judged = materialize(_flag_unseen(draw, evidence).select(dataset, *RATING_COLUMNS))
     undrawn = draw.filter(~F.col("drawn")).select(F.lit("train").alias("dataset"), *RATING_COLUMNS)
-    return Split(undrawn.unionByName(judged))
+    returned = judged.filter(F.col("dataset") == "train").select("movie_id", F.lit(1), "rating")
+    totals = evidence.dropna(subset="movie_id").select("movie_id", "n", "total").union(returned)
+    totals = totals.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return Split(undrawn.unionByName(judged), movie_totals=totals)
 
 
 def tuning_split(
     train: DataFrame, by: str = "movie_id", fraction: float = TUNING_FRACTION, seed: int = TUNING_SEED
 ) -> Split:
-    """Split a training set again, so that tuning leaves the validation set alone. Nothing moves back."""
+    """Split a training set again, so that tuning leaves the validation set alone. Nothing moves back.
+
+    Rows that have their own `genres`, as saved ones do, keep them.
+    """
     dataset = F.when(F.col("drawn"), "inner_test").otherwise("inner_train").alias("dataset")
-    rows = stratified_draw(train, by, fraction, seed).select(dataset, *RATING_COLUMNS)
+    columns = [*RATING_COLUMNS, *{"genres"}.intersection(train.columns)]
+    rows = stratified_draw(train, by, fraction, seed, columns).select(dataset, *columns)
     return Split(rows, "inner_train", "inner_test")
 
 
 def flag_unseen(draw: DataFrame) -> DataFrame:
     """The drawn rows, with `user_unseen` and `movie_unseen`: whether that key has no undrawn row."""
+    return _flag_unseen(draw, _undrawn_totals(draw))
+
+
+def _undrawn_totals(draw: DataFrame) -> DataFrame:
+    """From one scan, `n` and `total` of the undrawn ratings: for every movie, and for the users who have none."""
+    rows = draw.select("user_id", "movie_id", F.when(~F.col("drawn"), F.col("rating")).alias("undrawn"))
+    groups = rows.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id")
+    totals = groups.agg(F.count("undrawn").alias("n"), F.sum("undrawn").alias("total"))
+    return materialize(totals.filter(F.col("movie_id").isNotNull() | (F.col("n") == 0)))
+
+
+def _flag_unseen(draw: DataFrame, evidence: DataFrame) -> DataFrame:
     drawn = flagged = draw.filter("drawn").select(*RATING_COLUMNS)
     for key, flag in (("user_id", "user_unseen"), ("movie_id", "movie_unseen")):
-        unseen = draw.groupBy(key).agg(F.bool_and("drawn").alias(flag)).filter(flag)
+        unseen = evidence.filter(F.col(key).isNotNull() & (F.col("n") == 0)).select(key, F.lit(True).alias(flag))
         flagged = Lookup(drawn, key)(flagged, measured(unseen)).fillna(False, flag)
     return flagged
 
 
-def stratified_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
+def stratified_draw(
+    ratings: DataFrame, by: str, fraction: float, seed: int, columns: Sequence[str] = RATING_COLUMNS
+) -> DataFrame:
     """Mark as `drawn` exactly ceil(fraction * n) valid ratings in each quartile range of column `by`.
 
     Those with the lowest seeded digest are drawn, so the draw is a comparison with one cutoff per
@@ -136,47 +162,37 @@ def stratified_draw(ratings: DataFrame, by: str, fraction: float, seed: int) ->
     _check_fraction(fraction)
     digest, bucket = rating_digest(seed), F.col("bucket")
     leading_digits = F.conv(F.substring(digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
-    hashed = materialize(spread_if_small(ratings.select(*RATING_COLUMNS)).withColumn("bucket", leading_digits))
-    rows = hashed.withColumn("stratum", _stratum(by, _quartile_cuts(hashed, by)))
+    hashed = materialize(spread_if_small(ratings.select(*columns)).withColumn("bucket", leading_digits))
+    rows, histogram = _stratified(hashed, by)
 
-    cutoffs = _cutoffs(rows, digest, _boundaries(rows, Fraction(str(fraction))))
+    cutoffs = _cutoffs(rows, digest, _boundaries(histogram, Fraction(str(fraction))))
     last_bucket = _per_stratum({stratum: cutoff.bucket for stratum, cutoff in cutoffs.items()})
     last_digest = _per_stratum({stratum: cutoff.digest for stratum, cutoff in cutoffs.items()})
     drawn = F.when(bucket == last_bucket, digest <= last_digest).otherwise(bucket < last_bucket)
-    decided = [*RATING_COLUMNS, "stratum", drawn.alias("drawn")]
+    decided = [*columns, "stratum", drawn.alias("drawn")]
 
     divided = {stratum: cutoff for stratum, cutoff in cutoffs.items() if cutoff.quota < cutoff.copies}
     if not divided:
         return rows.select(decided)
     is_divided = F.col("stratum").isin(list(divided)) & (bucket == last_bucket) & (digest == last_digest)
-    return rows.filter(~is_divided).select(decided).unionByName(_divide_copies(rows.filter(is_divided), divided))
+    copies = _divide_copies(rows.filter(is_divided).select(*columns, "stratum"), divided)
+    return rows.filter(~is_divided).select(decided).unionByName(copies)
 
 
 def approximate_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
     """Mark about `fraction` of valid ratings as `drawn`, and give their approximate quartile of `by`.
 
-    A row's seeded hash decides, so nothing is shuffled or written. Copies of a row share their hash,
-    though. Only if they unbalance the draw are they counted and drawn in proportion instead.
+    A row's seeded hash decides, so no other rating has a say in it. Copies of a row share their
+    hash, so they are counted and drawn in proportion.
     """
     _check_fraction(fraction)
     quartiles = F.percentile_approx(by, [float(share) for share in _QUARTILES], _APPROXIMATE_ACCURACY)
     rows = ratings.select(*RATING_COLUMNS, _stratum(by, ratings.agg(quartiles).first()[0] or []).alias("stratum"))
     chance = hashed_uniform(F.lit(seed), *RATING_COLUMNS)
-    draw = rows.withColumn("drawn", chance < fraction)
-    if _is_balanced(draw, fraction):
-        return draw
     copies = repeat_rows(rows.groupBy(rows.columns).count(), F.col("count"), "copy")
     return copies.select(*rows.columns, (F.col("copy") - 1 + chance < F.col("count") * fraction).alias("drawn"))
 
 
-def _is_balanced(draw: DataFrame, fraction: float) -> bool:
-    """Whether every stratum and every rating has as many drawn rows as chance allows."""
-    n = F.count("*")
-    allowed = _BALANCED_DEVIATIONS * F.sqrt(n * fraction * (1 - fraction))
-    groups = draw.groupingSets([["stratum"], ["rating"]], "stratum", "rating")
-    return groups.agg((F.abs(F.count_if("drawn") - n * fraction) > allowed).alias("is_off")).filter("is_off").isEmpty()
-
-
 def _check_fraction(fraction: float) -> None:
     if not 0 < fraction < 1:
         raise ValueError(f"The fraction to hold out must lie between 0 and 1, not {fraction}")
@@ -186,13 +202,37 @@ def _stratum(by: str, cuts: Sequence[float]) -> Column:
     return sum(((F.col(by) > cut).cast("int") for cut in cuts), F.lit(1))
 
 
-def _quartile_cuts(ratings: DataFrame, by: str) -> list[float]:
+def _stratified(hashed: DataFrame, by: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """The rows with their `stratum`, and the number of rows per stratum and bucket.
+
+    Valid ratings have ten values, so for them a single histogram gives the quartiles as well.
+    """
+
+    def histogram(rows: DataFrame, name: str) -> list[tuple]:
+        return list(zip(*(column.to_numpy().tolist() for column in rows.groupBy(name, "bucket").count().toArrow())))
+
+    if by != "rating":
+        rows = hashed.withColumn("stratum", _stratum(by, _quartile_cuts(values_at_ranks(hashed, by, _quartile_ranks))))
+        return rows, histogram(rows, "stratum")
+    counts, per_rating, per_bucket = histogram(hashed, by), Counter(), Counter()
+    for rating, _, n in counts:
+        per_rating[rating] += n
+    cuts = _quartile_cuts(ranks_in_histogram(per_rating.items(), _quartile_ranks))
+    for rating, bucket, n in counts:
+        per_bucket[1 + bisect_left(cuts, rating), bucket] += n
+    return hashed.withColumn("stratum", _stratum(by, cuts)), [(*key, n) for key, n in per_bucket.items()]
+
+
+def _quartile_ranks(n: int) -> list[int]:
+    return [int(share * (n - 1)) + 1 for share in _QUARTILES]
+
+
+def _quartile_cuts(found: Sequence[RankedValue]) -> list[float]:
     """Values that separate the rows just as the distinct interpolated quartiles do.
 
     No row lies between a quartile and the value just below it, so that value serves, and 64-bit
     ids are never turned into doubles. A quartile that equals the minimum cuts nothing off.
     """
-    found = values_at_ranks(ratings, by, lambda n: [int(share * (n - 1)) + 1 for share in _QUARTILES])
     return sorted(
         {
             each.value
@@ -202,11 +242,10 @@ def _quartile_cuts(ratings: DataFrame, by: str) -> list[float]:
     )
 
 
-def _boundaries(rows: DataFrame, share: Fraction) -> dict[int, _Boundary]:
+def _boundaries(histogram: Iterable[tuple[int, int, int]], share: Fraction) -> dict[int, _Boundary]:
     """Where the quota of each stratum runs out, read off a histogram of its buckets."""
-    histogram = rows.groupBy("stratum", "bucket").count().toArrow().to_pydict()
     boundaries = {}
-    for stratum, entries in groupby(sorted(zip(*histogram.values())), key=itemgetter(0)):
+    for stratum, entries in groupby(sorted(histogram), key=itemgetter(0)):
         _, buckets, sizes = zip(*entries)
         ends = [0, *accumulate(sizes)]
         quota = math.ceil(share * ends[-1])
@@ -228,11 +267,12 @@ def _cutoffs(rows: DataFrame, digest: Column, boundaries: Mapping[int, _Boundary
 
 
 def _divide_copies(rows: DataFrame, cutoffs: Mapping[int, _Cutoff]) -> DataFrame:
-    """Draw some of the identical rows at each cutoff. Nothing tells them apart, so they are numbered anew."""
-    copies = _per_stratum({stratum: cutoff.copies for stratum, cutoff in cutoffs.items()})
+    """Draw some of the equal ratings at each cutoff. They are numbered anew, by their genres if they have any."""
     quota = _per_stratum({stratum: cutoff.quota for stratum, cutoff in cutoffs.items()})
-    numbered = repeat_rows(rows.select(*RATING_COLUMNS, "stratum").distinct(), copies, "copy")
-    return materialize(numbered.select(*RATING_COLUMNS, "stratum", (F.col("copy") <= quota).alias("drawn")))
+    order = [genre_key(), "genres"] if "genres" in rows.columns else ["stratum"]
+    earlier = F.sum("count").over(Window.partitionBy("stratum").orderBy(*order)) - F.col("count")
+    numbered = repeat_rows(rows.groupBy(rows.columns).count().withColumn("earlier", earlier), F.col("count"), "copy")
+    return materialize(numbered.select(*rows.columns, (F.col("earlier") + F.col("copy") <= quota).alias("drawn")))
 
 
 def _per_stratum(values: Mapping[int, int | str]) -> Column:

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.evaluation import errors
-from starcast.evaluation.diagnostics import TERM_COLUMNS
+from starcast.evaluation.inspection import TERM_COLUMNS
 from starcast.evaluation.trials import SplitCells
 from starcast.functions.metrics import TARGET_RMSE, is_missing, rmse
-from starcast.functions.ratings import RATING_COLUMNS
+from starcast.functions.ratings import RATING_COLUMNS, user_genre_key
 from starcast.jobs.report import write_report
+from starcast.jobs.splitting import Holdout
 from starcast.jobs.training import train_from_archives
 from starcast.models.additive import SHRUNK, Lambdas, fit_effects, fit_standard_model
-from starcast.operators.enrich import with_catalog
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
 from starcast.sources import replay
 from starcast.sources.inputs import Inputs
-from starcast.toolkit.scratch import materialize, scratch_folder
+from starcast.toolkit.joins import Lookup
+from starcast.toolkit.scratch import leaves_only_result, scratch_folder
 
 
+@leaves_only_result
 def final_model_rmse(
     spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
 ) -> DataFrame:
@@ -41,14 +43,23 @@ def analysis_report(
     spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEED, lambdas: Lambdas = SHRUNK
 ) -> DataFrame:
     """All figures of the study: profile, staged errors, overfitting, tuning curves and final error."""
-    return write_report(spark, data_dir, scratch_folder(spark, "report"), seed, lambdas)
+    return write_report(Holdout.drawn(Inputs(spark, data_dir), seed), scratch_folder(spark, "report"), lambdas)
 
 
+def report_from_saved_splits(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """All figures of the study for the sets that the older tool saved, without drawing a holdout."""
+    inputs, output, table = Inputs(spark, data_dir), scratch_folder(spark, "report"), "saved_split_lines"
+    holdout = Holdout.exported(inputs.table(table), inputs.path(table), f"{output}/quarantine")
+    return write_report(holdout, output, lambdas)
+
+
+@leaves_only_result
 def rmse_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error as the unshrunk effects are added one at a time."""
     return errors.errors_by_stage(_holdout_cells(Inputs(spark, data_dir)))
 
 
+@leaves_only_result
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between training and test error at each unshrunk stage, on the inner split."""
     inputs = Inputs(spark, data_dir)
@@ -56,6 +67,7 @@ def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.overfit_gaps(SplitCells.of(inner, inputs.movies()))
 
 
+@leaves_only_result
 def error_summary(
     spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK, target: float = TARGET_RMSE
 ) -> DataFrame:
@@ -63,13 +75,14 @@ def error_summary(
     return errors.judge_against_target(_holdout_cells(Inputs(spark, data_dir)), lambdas, target)
 
 
+@leaves_only_result
 def score_validation_rows(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Every validation rating with its forecast and what each effect contributed."""
     inputs = Inputs(spark, data_dir)
     split, movies = holdout_split(inputs.valid_ratings()), inputs.movies()
     scored = fit_standard_model(split.train, movies, lambdas).score(split.test, movies)
-    described = with_catalog(materialize(scored.drop("genre_key")), movies)
-    return described.select(*RATING_COLUMNS, "title", "genres", "guk", *TERM_COLUMNS)
+    described = Lookup(split.test, "movie_id")(scored, movies)
+    return described.select(*RATING_COLUMNS, "title", "genres", user_genre_key().alias("guk"), *TERM_COLUMNS)
 
 
 def baseline_rmse_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +114,14 @@ def holdout_seed_stability(spark: SparkSession, data_dir: str, seeds: Sequence[i
     return errors.seed_stability(inputs.valid_ratings(), inputs.movies(), seeds)
 
 
+@leaves_only_result
 def yearly_backtest(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """The error of forecasting each year from earlier years only, as the model would be used."""
     inputs = Inputs(spark, data_dir)
     return errors.backtest_by_year(inputs.valid_ratings(), inputs.movies(), lambdas)
 
 
+@leaves_only_result
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """A confidence interval around the validation error."""
     return errors.bootstrap_interval(_holdout_cells(Inputs(spark, data_dir)), confidence=confidence)

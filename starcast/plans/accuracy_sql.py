@@ -1,6 +1,6 @@
 """Plain SQL for the accuracy queries. Every figure comes from a separate fit and scored rows."""
 
-from starcast.plans import diagnosis_sql, exploration_sql, tuning_sql
+from starcast.plans import diagnosis_sql, exploration_sql, holdouts_sql, tuning_sql
 from starcast.plans.common_sql import (
     HOLDOUT,
     IN_CALENDAR,
@@ -137,3 +137,5 @@ UNION ALL SELECT 'sweep_uf', reg_param::VARCHAR, 'inner_test', rmse FROM ({tunin
 UNION ALL SELECT 'sweep_gf', reg_param::VARCHAR, 'inner_test', rmse FROM ({tuning_sql.SWEEP_USER_GENRE_LAMBDA})
 UNION ALL SELECT 'final', 'rmse', dataset, rmse FROM ({FINAL_MODEL_RMSE})""",
 )
+
+REPORT_FROM_SAVED_SPLITS = ANALYSIS_REPORT.replace(HOLDOUT, holdouts_sql.SAVED_SETS)

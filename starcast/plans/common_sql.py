@@ -43,7 +43,7 @@ def draw(name: str, source: str, by: str, tenths: int, seed: int) -> str:
 {name}_ranges AS (SELECT *, (SELECT count(*) FROM {name}_cuts WHERE cut < {by}) AS cuts_below FROM {source}),
 {name} AS MATERIALIZED (
     SELECT * EXCLUDE (cuts_below), dense_rank() OVER (ORDER BY cuts_below)::INT AS stratum,
-        row_number() OVER (PARTITION BY cuts_below ORDER BY {digest(seed)})
+        row_number() OVER (PARTITION BY cuts_below ORDER BY {digest(seed)}, guk)
             <= (count(*) OVER (PARTITION BY cuts_below) * {tenths} + 9) // 10 AS drawn
     FROM {name}_ranges)"""
 

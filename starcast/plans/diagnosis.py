@@ -5,24 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.evaluation import diagnostics
-from starcast.models.additive import UNSHRUNK, AdditiveModel, fit_standard_model
-from starcast.operators.splits import Split, holdout_split, tuning_split
+from starcast.evaluation.inspection import TERM_COLUMNS, Inspector
+from starcast.functions.ratings import RATING_COLUMNS
+from starcast.models.additive import AdditiveModel, fit_standard_model
+from starcast.operators.enrich import with_catalog
+from starcast.operators.splits import holdout_split, tuning_split
 from starcast.sources.inputs import Inputs
+from starcast.toolkit.scratch import leaves_only_result
 
 
+@leaves_only_result
 def top_residuals(spark: SparkSession, data_dir: str, rows: int = 6) -> DataFrame:
     """The inner test ratings that the unshrunk model underestimates most."""
-    inputs = Inputs(spark, data_dir)
-    model, inner = _unshrunk_inner_model(inputs)
-    return diagnostics.most_underestimated(model, inner.test, inputs.movies(), rows)
+    worst = _inner_inspector(Inputs(spark, data_dir)).most_underestimated(rows)
+    return worst.select("place", *RATING_COLUMNS, "guk", *TERM_COLUMNS)
+
+
+@leaves_only_result
+def residual_drilldown(spark: SparkSession, data_dir: str, guk: str | None = None) -> DataFrame:
+    """The training and test ratings behind one user-genre key, by default that of the worst residual."""
+    inspector = _inner_inspector(Inputs(spark, data_dir))
+    rows = inspector.of_keys(inspector.most_underestimated(1) if guk is None else guk)
+    return rows.select("dataset", *RATING_COLUMNS, "guk", *TERM_COLUMNS)
 
 
-def residual_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test ratings behind the user and genre string of the worst residual."""
+@leaves_only_result
+def inspect_chosen_keys(spark: SparkSession, data_dir: str, guks: DataFrame | str | None = None) -> DataFrame:
+    """The scored training and test ratings of one key or a table of keys, by default those that requests ask about."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.behind_worst_residual(*_unshrunk_inner_model(inputs), inputs.movies())
+    if guks is None:
+        guks = with_catalog(inputs.table("score_requests").dropna(subset="user_id"), inputs.movies())
+    rows = _inner_inspector(inputs).of_keys(guks)
+    return rows.select("dataset", *RATING_COLUMNS, "title", "guk", "n_train", *TERM_COLUMNS)
 
 
+@leaves_only_result
 def error_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many validation ratings fall within one, two and three times the error."""
     inputs = Inputs(spark, data_dir)
@@ -71,9 +88,8 @@ def movie_drift(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> Dat
     return diagnostics.drifting_movies(model, model.score(inputs.feed_ratings(), inputs.movies()), z_limit)
 
 
-def _unshrunk_inner_model(inputs: Inputs) -> tuple[AdditiveModel, Split]:
-    inner = tuning_split(holdout_split(inputs.valid_ratings()).train)
-    return fit_standard_model(inner.train, inputs.movies(), UNSHRUNK), inner
+def _inner_inspector(inputs: Inputs) -> Inspector:
+    return Inspector(tuning_split(holdout_split(inputs.valid_ratings()).train), inputs.movies())
 
 
 def _stored_model(inputs: Inputs) -> AdditiveModel:

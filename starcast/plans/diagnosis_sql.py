@@ -4,6 +4,7 @@ from starcast.plans.common_sql import (
     HOLDOUT,
     INNER,
     RATING,
+    REQUESTS,
     RMSE,
     SCORED_FEED,
     SINGLE_GENRES,
@@ -25,6 +26,15 @@ RESIDUAL_DRILLDOWN = statement(
     _WORST, f"SELECT dataset, {RATING}, guk, {TERMS} FROM scored WHERE guk = (SELECT guk FROM worst WHERE place = 1)"
 )
 
+INSPECT_CHOSEN_KEYS = statement(
+    _WORST,
+    REQUESTS,
+    f"""
+SELECT dataset, {RATING}, title, guk, count(*) FILTER (dataset = 'inner_train') OVER (PARTITION BY guk) AS n_train,
+    {TERMS}
+FROM scored LEFT JOIN movies USING (movie_id) WHERE guk IN (SELECT guk FROM requests WHERE user_id IS NOT NULL)""",
+)
+
 ERROR_BAND_COVERAGE = statement(
     HOLDOUT,
     fit("train"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import CELL_KEY, user_genre_key
+from starcast.jobs import publishing
 from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
 from starcast.jobs.training import fit_and_save
 from starcast.models.additive import (
@@ -60,10 +63,17 @@ def refresh_model(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK)
     saved.start_from(inputs.valid_ratings(), inputs.movies(), lambdas)
     before = saved.load()
     for name, batch in replay.as_logged_batches(inputs.table("rating_feed")):
-        saved.refresh(batch, name)
+        saved.take_in(batch, name)
+    saved.publish()
     return coefficient_changes(before, saved.load())
 
 
+def retrain_and_publish(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-22") -> DataFrame:
+    """The serving model and one retrained up to a cutoff, judged on later ratings, and which is published."""
+    folder = scratch_folder(spark, "model")
+    return publishing.retrain_and_publish(Inputs(spark, data_dir), folder, datetime.fromisoformat(cutoff))
+
+
 def backfit_effects(spark: SparkSession, data_dir: str, passes: int = 10, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Every coefficient after the first fitting pass and after repeated ones."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,18 @@
 """Plain SQL for the coefficient tables."""
 
-from starcast.plans.common_sql import FEED, RATING, STORED, coefficients, fit, standard, statement, union
+from starcast.plans.common_sql import (
+    CURRENT_RATINGS,
+    FEED,
+    RATING,
+    STORED,
+    coefficients,
+    described,
+    error_of,
+    fit,
+    standard,
+    statement,
+    union,
+)
 
 
 def _backfitting_step(step: int) -> str:
@@ -59,3 +71,21 @@ JOIN (SELECT {key}, any_value({effect}) AS coefficient FROM step_30 GROUP BY {ke
         for effect, key, _ in standard()
     ),
 )
+
+_BEFORE_CUTOFF = "epoch_us(logged_at) < epoch_us(TIMESTAMP '2025-01-22')"
+
+RETRAIN_AND_PUBLISH = statement(
+    STORED,
+    FEED,
+    CURRENT_RATINGS.replace("rating_feed", f"(SELECT * FROM rating_feed WHERE {_BEFORE_CUTOFF})"),
+    described("corrected", "current_ratings"),
+    f"trial AS (SELECT * FROM feed WHERE NOT {_BEFORE_CUTOFF})",
+    f"""models AS MATERIALIZED (
+    SELECT 'serving' AS model_name, (SELECT count(*) FROM stored) AS n_train, {error_of("stored", "trial")} AS rmse
+    UNION ALL SELECT 'candidate', (SELECT count(*) FROM corrected), {error_of("corrected", "trial")})""",
+    """
+SELECT model_name, n_train, (SELECT count(*) FROM trial) AS n_trial, rmse,
+    model_name = (SELECT if(count(rmse) = 2, first(model_name ORDER BY round(rmse, 9), model_name DESC), 'serving')
+        FROM models) AS published
+FROM models""",
+)

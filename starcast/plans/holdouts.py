@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS
-from starcast.jobs.splitting import save_holdout
+from starcast.jobs.splitting import audit_splits, exported_ratings, save_holdout
 from starcast.operators import splits
 from starcast.operators.splits import HOLDOUT_FRACTION, HOLDOUT_SEED, TUNING_FRACTION, TUNING_SEED
 from starcast.sources.inputs import Inputs
-from starcast.toolkit.scratch import scratch_folder
+from starcast.toolkit.scratch import leaves_only_result, scratch_folder
 
 
 def holdout_split(
@@ -27,6 +27,12 @@ def save_and_reload_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_holdout(inputs.table("ratings"), inputs.movies(), output, file_format="csv").rows
 
 
+def audit_saved_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each split that the older tool saved: its share held out, its unseen keys and its leaked ratings."""
+    return audit_splits(exported_ratings(Inputs(spark, data_dir).table("saved_split_lines")))
+
+
+@leaves_only_result
 def holdout_repair_audit(
     spark: SparkSession, data_dir: str, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED
 ) -> DataFrame:

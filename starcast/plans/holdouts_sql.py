@@ -1,11 +1,34 @@
 """Plain SQL for the holdout queries."""
 
-from starcast.plans.common_sql import HOLDOUT, INNER, RATING, statement
+from starcast.plans.common_sql import HOLDOUT, INNER, IS_VALID, RATING, statement
+from starcast.plans.ingestion_sql import LOAD_SAVED_SPLITS
+
+# Stands in for HOLDOUT where the sets are those that the older tool saved.
+SAVED_SETS = f"""
+split AS MATERIALIZED (
+    SELECT string_split(file_name, '/')[-1][:-5] AS dataset, regexp_extract(file_name, '(?s)^(.*)/', 1) AS folder, *
+    FROM ({LOAD_SAVED_SPLITS})
+    WHERE {IS_VALID} AND string_split(file_name, '/')[-1] IN ('train.csv', 'validation.csv')),
+train AS (SELECT * EXCLUDE (dataset) FROM split WHERE dataset = 'train'),
+validation AS (SELECT * EXCLUDE (dataset) FROM split WHERE dataset = 'validation')"""
 
 HOLDOUT_SPLIT = statement(HOLDOUT, "SELECT * FROM split")
 
 SAVE_AND_RELOAD_SPLITS = HOLDOUT_SPLIT
 
+AUDIT_SAVED_SPLITS = statement(
+    SAVED_SETS,
+    f"""
+SELECT folder, count(*) FILTER (dataset = 'train') AS n_train, count(*) - n_train AS n_validation,
+    n_validation / count(*) AS validation_share,
+    (SELECT count(*) FROM validation v ANTI JOIN train USING (folder, user_id) WHERE v.folder = s.folder)
+        AS n_unseen_user,
+    (SELECT count(*) FROM validation v ANTI JOIN train USING (folder, movie_id) WHERE v.folder = s.folder)
+        AS n_unseen_movie,
+    (SELECT count(*) FROM validation v SEMI JOIN train USING (folder, {RATING}) WHERE v.folder = s.folder) AS n_leaked
+FROM split s GROUP BY folder""",
+)
+
 HOLDOUT_REPAIR_AUDIT = statement(
     HOLDOUT,
     f"""

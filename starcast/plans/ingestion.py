@@ -15,7 +15,7 @@ from starcast.jobs.loading import (
     validate_log,
 )
 from starcast.sources import replay
-from starcast.sources.delimited import MOVIE_COLUMNS, parse_movies, parse_ratings, read_lines
+from starcast.sources.delimited import MOVIE_COLUMNS, parse_movies, parse_ratings
 from starcast.sources.inputs import Inputs
 from starcast.toolkit.scratch import scratch_folder
 
@@ -44,7 +44,7 @@ def load_saved_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_text_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery, read as text files, as one typed table of ratings with title and genres."""
     inputs = Inputs(spark, data_dir)
-    lines = read_lines(spark, replay.as_text_files(inputs.table("rating_lines")), replay.LINE_ENDING)
+    lines = replay.through_text_files(inputs.table("rating_lines"))
     return ingest_delivery(lines, inputs.table("movie_lines"), scratch_folder(spark, "delivery"))
 
 

@@ -31,7 +31,7 @@ SELECT floor(2 * round(fcast_rating, 9))::INT AS band, count(*) AS n_requests, c
 FROM outcomes GROUP BY 1""",
 )
 
-RECOMMEND_TOP_MOVIES = statement(
+_CANDIDATES = (
     STORED,
     fit("stored"),
     """offered AS (
@@ -40,12 +40,38 @@ RECOMMEND_TOP_MOVIES = statement(
     FROM model_uf)""",
     described("candidates", "(SELECT * FROM offered ANTI JOIN stored USING (user_id, movie_id))"),
     score("candidates"),
+)
+
+RECOMMEND_TOP_MOVIES = statement(
+    *_CANDIDATES,
     """
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(fcast_rating, 9) DESC, movie_id)::INT AS place,
     movie_id, fcast_rating
 FROM scored QUALIFY place <= 10""",
 )
 
+RECOMMENDATION_HIT_RATE = statement(
+    *_CANDIDATES,
+    FEED,
+    """ranked AS (
+    SELECT strategy, user_id, movie_id, liked,
+        row_number() OVER (PARTITION BY strategy, user_id ORDER BY merit DESC, movie_id) <= 10 AS listed
+    FROM (
+        SELECT user_id, movie_id, liked, unnest(['forecast', 'popular']) AS strategy,
+            unnest([round(fcast_rating, 9), n]) AS merit
+        FROM scored JOIN model_mf USING (movie_id)
+        LEFT JOIN (SELECT DISTINCT user_id, movie_id, true AS liked FROM feed WHERE rating >= 4)
+            USING (user_id, movie_id))),
+judged AS (
+    SELECT strategy, count(*) AS likes, count(*) FILTER (listed) AS hits
+    FROM ranked WHERE liked GROUP BY strategy, user_id)""",
+    """
+SELECT strategy, count(likes) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits, avg((hits > 0)::INT) AS hit_rate,
+    avg(hits / likes) AS recall,
+    (SELECT count(DISTINCT movie_id) FROM ranked r WHERE listed AND r.strategy = s.strategy) AS n_movies
+FROM (SELECT unnest(['forecast', 'popular']) AS strategy) s LEFT JOIN judged USING (strategy) GROUP BY s.strategy""",
+)
+
 TOP_MOVIES_PER_GENRE = statement(
     STORED,
     """contenders AS (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.evaluation.diagnostics import TERM_COLUMNS
+from starcast.evaluation.inspection import TERM_COLUMNS
 from starcast.functions import metrics
 from starcast.functions.catalog import release_year
 from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating, user_genre_key
@@ -27,14 +27,13 @@ from starcast.operators import splits
 from starcast.operators.enrich import rows_of_guk, with_catalog
 from starcast.operators.profiles import busiest_guk, column_profile
 from starcast.sources import replay
-from starcast.sources.archives import RATINGS_MEMBER, read_archives, unpack
+from starcast.sources.archives import RATINGS_MEMBER, ArchiveFolder, unpack
 from starcast.sources.csv_files import SPLIT_COLUMNS, CsvTable, parse_labelled_csv
 from starcast.sources.delimited import (
     MOVIE_COLUMNS,
     movie_fields,
     parse_movies,
     parse_ratings,
-    read_lines,
     tab_separated,
 )
 from starcast.sources.inputs import Inputs
@@ -47,7 +46,7 @@ from starcast.toolkit.scratch import scratch_folder
 def scan_zip_member(spark: SparkSession, data_dir: str, member: str = RATINGS_MEMBER) -> DataFrame:
     """The lines of one member, read from a folder of zip files."""
     folder = replay.as_zip_files(Inputs(spark, data_dir).table("rating_archives"))
-    return unpack(read_archives(spark, folder), "archive", [member]).lines().select("raw_line")
+    return unpack(ArchiveFolder(spark, folder).read(), "archive", [member]).lines().select("raw_line")
 
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +251,7 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _from_text_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_lines(spark, replay.as_text_files(Inputs(spark, data_dir).table(table)), replay.LINE_ENDING)
+    return replay.through_text_files(Inputs(spark, data_dir).table(table))
 
 
 def _holdout_draw(spark: SparkSession, data_dir: str) -> DataFrame:

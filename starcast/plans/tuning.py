@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import DEFAULT_GRID, ErrorSurface, mark_best, movie_curve
 from starcast.evaluation.variance import challenge_lambdas, variance_components
+from starcast.jobs.splitting import Holdout
 from starcast.jobs.training import tune_and_save
 from starcast.models.additive import SHRUNK, Lambdas
 from starcast.operators.splits import Split, holdout_split, tuning_split
 from starcast.sources.inputs import Inputs
-from starcast.toolkit.scratch import scratch_folder
+from starcast.toolkit.scratch import leaves_only_result, scratch_folder
 
 
+@leaves_only_result
 def sweep_user_lambda(spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
     """The tuning curve of the user effect, without a genre term."""
     return ErrorSurface(SplitCells.of(_inner_split(Inputs(spark, data_dir)), movies=None)).user_curve(grid)
 
 
+@leaves_only_result
 def sweep_user_genre_lambda(
     spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID, lambda_user: float = SHRUNK.user
 ) -> DataFrame:
@@ -28,27 +31,32 @@ def sweep_user_genre_lambda(
     return _surface(Inputs(spark, data_dir)).guk_curve(grid, lambda_user)
 
 
+@leaves_only_result
 def sweep_movie_lambda(spark: SparkSession, data_dir: str, grid: Sequence[float] = (0, *DEFAULT_GRID)) -> DataFrame:
     """The tuning curve of the movie effect, which the standard model leaves unshrunk."""
     inputs = Inputs(spark, data_dir)
     return movie_curve(_inner_split(inputs), inputs.movies(), grid)
 
 
+@leaves_only_result
 def best_lambda(spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
     """The user and user-genre curves side by side, with the minimum of each marked."""
     return _surface(Inputs(spark, data_dir)).curves(grid)
 
 
+@leaves_only_result
 def lambda_grid_search(spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
     """The error of every combination of both lambdas, with the best marked."""
     return mark_best(_surface(Inputs(spark, data_dir)).grid(grid, grid))
 
 
+@leaves_only_result
 def refine_lambdas(spark: SparkSession, data_dir: str, largest: float = 100.0) -> DataFrame:
     """The best real-valued pair of lambdas, and its error."""
     return _surface(Inputs(spark, data_dir)).minimum(largest)
 
 
+@leaves_only_result
 def lambda_significance(
     spark: SparkSession, data_dir: str, grid: Sequence[float] = (2, 8), lambdas: Lambdas = SHRUNK
 ) -> DataFrame:
@@ -58,6 +66,7 @@ def lambda_significance(
     return challenge_lambdas(SplitCells.of(_inner_split(inputs), inputs.movies()), challengers, lambdas)
 
 
+@leaves_only_result
 def estimate_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance of users, user-genre keys and noise in the training set, and the lambdas that it implies."""
     inputs = Inputs(spark, data_dir)
@@ -66,8 +75,7 @@ def estimate_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_and_refit(spark: SparkSession, data_dir: str, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
     """The chosen lambdas, and the errors of the model refitted with them on the whole training set."""
-    inputs = Inputs(spark, data_dir)
-    return tune_and_save(inputs.table("ratings"), inputs.movies(), scratch_folder(spark, "tuned"), grid)
+    return tune_and_save(Holdout.drawn(Inputs(spark, data_dir)), scratch_folder(spark, "tuned"), grid)
 
 
 def _inner_split(inputs: Inputs) -> Split:

@@ -1,8 +1,9 @@
 """Text members of zip archives.
 
 Spark has no zip reader, so Python workers inflate the members. They hand back blocks of whole
-lines, which are spread over the cluster before the JVM splits and parses them. A very large
-archive therefore costs one task no more than its decompression.
+lines, which are spread over the cluster before the JVM splits and parses them. An archive's
+blocks are held back until its checksums are known to be right. Only one that inflates to more than
+HELD_BYTES is inflated twice instead, first to check it.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.session import small_frame
-
 RATINGS_MEMBER, MOVIES_MEMBER = "ratings.dat", "movies.dat"
 MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 BLOCK_SIZE = 1 << 20
+HELD_BYTES = 64 << 20
+_SIZE_SETTING, _LARGEST_VALUE = "spark.sql.sources.binaryFile.maxLength", 2_000_000_000
 _BLOCK_COLUMNS = "member_name string, first_line bigint, text string, damage string"
 _BLOCKS_PER_BATCH = 4_096
 # What `zipfile` and its decompressors raise on cut-off, corrupt, encrypted or unsupported input.
@@ -63,21 +64,34 @@ class Unpacked:
         return self.blocks.filter(F.col("damage").isNotNull()).select(self.key, F.col("damage").alias("reason"))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files under a folder as `archive` (the path) and `content`; each is at most 2 GiB."""
-    return _zip_files(spark, folder).select(F.col("path").alias("archive"), "content")
+class ArchiveFolder:
+    """The files under a folder whose names end in `.zip` in any case. Each is known by its path, as `archive`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
+        self._fits = F.col("length") <= min(_LARGEST_VALUE, int(spark.conf.get(_SIZE_SETTING)))
 
+    def read(self) -> DataFrame:
+        """Each `archive` with its `content`, apart from the `unreadable` ones."""
+        return self._files.filter(self._fits).select(F.col("path").alias("archive"), "content")
 
-def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files of length 0 as `archive` and `reason`. Spark lists them, but gives no row for them."""
-    files = _zip_files(spark, folder)
-    listed = small_frame(spark, [(path,) for path in files.inputFiles()], "archive string")
-    empty = listed.join(files.select(F.input_file_name().alias("archive")), "archive", "left_anti")
-    return empty.withColumn("reason", F.lit("The file is empty"))
+    def unreadable(self) -> DataFrame:
+        """Each `archive` that is empty or larger than one value in Spark can be, with the `reason`.
 
+        Spark gives no row for an empty file, so these are found in the listing that its reader holds anyway.
+        """
+        jvm = self._spark._jvm
+        paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
+        listed = self._spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        sized = self._files.select(F.input_file_name().alias("archive"), self._fits.alias("fits"))
+        reason = F.when(F.col("fits").isNull(), "The file is empty").when(~F.col("fits"), "The file is too large")
+        judged = DataFrame(listed, self._spark).toDF("archive").join(sized, "archive", "left")
+        return judged.select("archive", reason.alias("reason")).dropna()
 
-def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+    def fingerprint(self) -> int | None:
+        """A number that changes when an archive is added, removed or rewritten. No content is read."""
+        return self._files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def unpack(archives: DataFrame, key: str, members: Collection[str] = MEMBERS) -> Unpacked:
@@ -101,17 +115,22 @@ def unpack(archives: DataFrame, key: str, members: Collection[str] = MEMBERS) ->
     return Unpacked(archives.select(key, "content").mapInArrow(inflate, schema).hint("rebalance"), key)
 
 
-def _archive_blocks(content: bytes | None, wanted: frozenset[str]) -> Iterator[dict]:
+def _archive_blocks(content: bytes | None, wanted: frozenset[str]) -> Iterable[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         entries = {each.filename: each for each in archive.infolist() if each.filename.rpartition("/")[2] in wanted}
+        if sum(entry.file_size for entry in entries.values()) <= HELD_BYTES:
+            return list(_member_blocks(archive, entries))
         for entry in entries.values():
             with archive.open(entry) as member:
                 while member.read(BLOCK_SIZE):
                     pass
     except _DAMAGE as error:
-        yield {"damage": f"{type(error).__name__}: {error}"}
-        return
+        return [{"damage": f"{type(error).__name__}: {error}"}]
+    return _member_blocks(archive, entries)
+
+
+def _member_blocks(archive: zipfile.ZipFile, entries: dict[str, zipfile.ZipInfo]) -> Iterator[dict]:
     for name, entry in entries.items():
         with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as member:
             first_line = 1

@@ -11,6 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starcast.sources.delimited import read_lines
 from starcast.sources.inputs import Inputs, read_stream
 from starcast.toolkit.files import Folder
 from starcast.toolkit.scratch import scratch_folder
@@ -20,11 +21,18 @@ REPLAY_BATCHES = 3
 LINE_ENDING = "\n"
 
 
-def as_text_files(lines: DataFrame) -> str:
-    """Write stored lines as headerless text files in a new folder, and return its path."""
-    folder = scratch_folder(lines.sparkSession, "lines")
-    lines.select("raw_line").write.text(folder, lineSep=LINE_ENDING)
-    return folder
+def through_text_files(lines: DataFrame) -> DataFrame:
+    """Write stored lines as headerless text files and read them again, each with its `line_id` and `file_name`.
+
+    Its source stands before each line, which also keeps a byte-order mark from the start of a file,
+    where a reader would drop it. A line that holds a line ending cannot be written and goes around.
+    """
+    spark, breaks = lines.sparkSession, F.col("raw_line").contains(LINE_ENDING)
+    folder, labelled = scratch_folder(spark, "lines"), F.concat_ws(" ", "line_id", F.hex("file_name"), "raw_line")
+    lines.filter(~breaks).select(labelled).write.text(folder, lineSep=LINE_ENDING)
+    line_id, file_name, line = (F.split("raw_line", " ", 3)[at] for at in range(3))
+    read = read_lines(spark, folder, LINE_ENDING).select(line_id.cast("long"), F.unhex(file_name).cast("string"), line)
+    return lines.filter(breaks).select("line_id", "file_name", "raw_line").union(read)
 
 
 def as_zip_files(archives: DataFrame) -> str:

@@ -41,12 +41,12 @@ def values_at_ranks(rows: DataFrame, column: str, ranks: Callable[[int], Sequenc
 def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
     histogram = counts.limit(MAX_HISTOGRAM_ROWS + 1).toArrow()
     if len(histogram) <= MAX_HISTOGRAM_ROWS:
-        return _read_off(zip(*histogram.to_pydict().values()), ranks)
+        return ranks_in_histogram(zip(*histogram.to_pydict().values()), ranks)
 
     counts = materialize(counts)
     ranged = counts.repartitionByRange(_RANGES_PER_STEP, "value").withColumn("range", F.spark_partition_id())
     summary = ranged.groupBy("range").agg(F.min("value"), F.max("value"), F.sum("count")).collect()
-    ranges = _read_off((((low, high), size) for _, low, high, size in summary), ranks)
+    ranges = ranks_in_histogram((((low, high), size) for _, low, high, size in summary), ranks)
     kept, total = {each.value: each.copies for each in ranges}, ranges[0].total
     skipped = [each.below - sum(size for bounds, size in kept.items() if bounds < each.value) for each in ranges]
     remaining = counts.filter(reduce(or_, (F.col("value").between(*bounds) for bounds in kept)))
@@ -54,8 +54,9 @@ def _search(counts: DataFrame, ranks: Callable[[int], Sequence[int]]) -> list[Ra
     return [replace(each, below=each.below + rows, total=total) for each, rows in zip(found, skipped)]
 
 
-def _read_off(histogram: Iterable[tuple[Any, int]], ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
-    entries = sorted(histogram)
+def ranks_in_histogram(counts: Iterable[tuple[Any, int]], ranks: Callable[[int], Sequence[int]]) -> list[RankedValue]:
+    """Like `values_at_ranks`, from the number of rows of each value."""
+    entries = sorted(counts)
     if not entries:
         return []
     values, sizes = zip(*entries)
