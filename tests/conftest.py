@@ -30,16 +30,22 @@ def sql_comparisons(request):
     pool.shutdown(cancel_futures=True)
 
 
+def _generated_dir(name):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the generated data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _generated_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """A data set that is large enough for statistical claims."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from starcast.cli import main
@@ -60,6 +62,20 @@ def test_a_fitted_model_answers_requests(spark, run, tmp_path):
     assert not Table(spark, f"{tmp_path}/forecasts").read().isEmpty()
 
 
+def test_evaluation_and_tuning_work_from_a_saved_split(run):
+    run("split --data {data} --output {here}/saved")
+    assert run("evaluate --saved --data {here}/saved").count("validation") == 1
+    drawn, saved = (
+        run(f"tune {data} --output {{here}}/{len(data)}") for data in ("--data {data}", "--saved --data {here}/saved")
+    )
+    assert re.findall(r"\d\.\d{1,9}", drawn) == re.findall(r"\d\.\d{1,9}", saved) != []
+
+
+def test_retraining_leaves_a_model_to_serve(spark, run, tmp_path):
+    assert "candidate" in run("retrain --data {data} --model {here}/model --cutoff 2025-01-22T01:00+01:00")
+    assert AdditiveModel.load(spark, f"{tmp_path}/model").n
+
+
 def test_queries_take_parameters_and_can_be_saved(spark, run, tmp_path):
     run("query top_movies_per_genre --data {data} --parameter k=2 --save-to {here}/best")
     assert {row.place for row in Table(spark, f"{tmp_path}/best").read().collect()} == {1, 2}

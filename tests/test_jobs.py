@@ -1,19 +1,23 @@
 """Batch jobs: what they write, and that stopping or repeating them does no harm."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.jobs import loading, report, training
 from starcast.jobs.current_ratings import CurrentRatings
+from starcast.jobs.publishing import retrain_and_publish
 from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
 from starcast.jobs.segmenting import save_clusters
-from starcast.jobs.splitting import load_holdout, save_holdout
+from starcast.jobs.splitting import Holdout, load_holdout, save_holdout
+from starcast.jobs.workspace import read_split
 from starcast.models.additive import AdditiveModel, Lambdas
-from starcast.models.clusters import movie_clusters
+from starcast.models.clusters import RATING_DIMENSION, movie_clusters
 from starcast.plans import accuracy_sql, fitting_sql, ingestion_sql
 from starcast.sources.inputs import Inputs
 from starcast.sources.tables import Table
-from tests.datasets import logged, zipped
+from tests.datasets import logged, write_tables, zipped
 from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, stopped_before_commit
 
 
@@ -50,7 +54,7 @@ def test_training_from_archives_quarantines_and_resumes(spark, tmp_path):
     assert errors["train"].n + errors["validation"].n == 200
 
     model = AdditiveModel.load(spark, f"{output}/model")
-    validation, movies = (Table(spark, f"{output}/{name}").read() for name in ("splits/validation", "movies"))
+    validation, movies = read_split(spark, f"{output}/splits").test, Table(spark, f"{output}/movies").read()
     assert model.lambdas == Lambdas(2, 3)
     [(squared,)] = model.score(validation, movies).agg(F.avg(F.pow("resid", 2))).collect()
     assert errors["validation"].rmse == pytest.approx(squared**0.5)
@@ -60,13 +64,16 @@ def test_training_from_archives_quarantines_and_resumes(spark, tmp_path):
     assert_same_rows(damaged.select(F.substring_index("archive", "/", -1)), [("b.zip",), ("d.zip",)])
     with pytest.raises(ValueError, match="use a new folder"):
         run(seed=2)
+    (drop / "e.zip").write_bytes(zipped([("ratings.dat", lines)]))
+    with pytest.raises(ValueError, match="use a new folder"):
+        run()
 
 
 def test_a_restarted_report_redoes_only_the_unfinished_section(spark, awkward_dir, tmp_path):
     with stopped_before_commit("sweep_gf"), pytest.raises(Stopped):
-        report.write_report(spark, awkward_dir, str(tmp_path))
+        report.write_report(Holdout.drawn(Inputs(spark, awkward_dir)), str(tmp_path))
     finished = versions(tmp_path)
-    figures = report.write_report(spark, awkward_dir, str(tmp_path))
+    figures = report.write_report(Holdout.drawn(Inputs(spark, awkward_dir)), str(tmp_path))
     assert {path.parts[-3] for path in set(versions(tmp_path)) - set(finished)} == {"sweep_gf", "figures"}
     assert_matches_sql(figures, awkward_dir, accuracy_sql.ANALYSIS_REPORT)
 
@@ -152,14 +159,14 @@ def test_saving_splits_again_replaces_them(spark, inputs, tmp_path):
     ratings, movies = inputs.table("ratings"), inputs.movies()
     save_holdout(ratings, movies, str(tmp_path), 0.5, file_format="csv")
     second = save_holdout(ratings, movies, str(tmp_path), 0.2, seed=2, file_format="csv")
-    assert_same_rows(load_holdout(spark, str(tmp_path), "csv").rows, second.rows)
+    assert_same_rows(load_holdout(spark, str(tmp_path)).rows, second.rows)
     assert second.rows.count() + Table(spark, f"{tmp_path}/invalid").read().count() == ratings.count()
     headers = {path.read_text().partition("\n")[0] for path in tmp_path.rglob("*.csv")}
     assert headers == {"user_id,movie_id,rating,rated_at,title,genres"}
 
 
 def test_tuning_saves_its_curves_and_the_chosen_model(spark, inputs, tmp_path):
-    [summary] = training.tune_and_save(inputs.table("ratings"), inputs.movies(), str(tmp_path), [0.5, 20.0]).collect()
+    [summary] = training.tune_and_save(Holdout.drawn(inputs), str(tmp_path), [0.5, 20.0]).collect()
     curves = [Table(spark, f"{tmp_path}/curves/{effect}").read().orderBy("rmse").collect() for effect in ("uf", "gf")]
     assert [len(curve) for curve in curves] == [2, 2]
     assert summary[:2] == tuple(curve[0].reg_param for curve in curves)
@@ -169,6 +176,58 @@ def test_tuning_saves_its_curves_and_the_chosen_model(spark, inputs, tmp_path):
 def test_saved_centers_describe_the_members(spark, inputs, tmp_path):
     members = save_clusters(movie_clusters(inputs.valid_ratings(), inputs.movies(), k=3), str(tmp_path))
     centers = Table(spark, f"{tmp_path}/centers").read()
-    level = F.map_from_arrays("dimensions", "center")["mean_rating"]
+    index = Table(spark, f"{tmp_path}/dimensions").read().filter(F.col("name") == RATING_DIMENSION).first()["index"]
+    level = F.col("center")[index]
     expected = members.groupBy("cluster_id").agg(F.count("*"), F.avg("mean_rating"))
     assert_same_rows(centers.select("cluster_id", "size", level), expected)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_stopped_save_leaves_the_whole_earlier_split_for_later_runs(spark, inputs, tmp_path, file_format):
+    ratings, movies, folder = inputs.table("ratings"), inputs.movies(), f"{tmp_path}/saved"
+    first = rows_of(save_holdout(ratings, movies, folder, file_format=file_format).rows)
+    with stopped_before_commit("/splits"), pytest.raises(Stopped):
+        save_holdout(ratings, movies, folder, seed=2, file_format=file_format)
+    assert_same_rows(load_holdout(spark, folder).rows, first)
+    figures = report.write_report(Holdout.saved(spark, folder), f"{tmp_path}/report")
+    assert_matches_sql(figures, inputs.folder, accuracy_sql.ANALYSIS_REPORT)
+
+
+def test_exports_are_pooled_and_their_faults_quarantined(spark, tmp_path):
+    files = {
+        "a/train.csv": '"","userId"\n"1",1,2,3,4,"T","Epic"\n"2",1,2,9,4,"T","Epic"\n',
+        "b/validation.csv": '"1",5,2,3,4,"T",NA\n"2",cut off',
+        "b/notes.csv": '"1",6,2,3,4,"T","Epic"',
+    }
+    for name, text in files.items():
+        (tmp_path / "exports" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "exports" / name).write_text(text)
+    split = Holdout.saved(spark, f"{tmp_path}/exports", f"{tmp_path}/quarantine").split()
+    assert_same_rows(split.rows, [("train", 1, 2, 3.0, 4, "Epic"), ("validation", 5, 2, 3.0, 4, None)])
+    assert reasons(Table(spark, f"{tmp_path}/quarantine")) == {"invalid_rating": 1, "field_count": 1}
+
+
+def test_taking_a_batch_in_writes_only_that_batch(spark, inputs, tmp_path):
+    saved = RefreshedModel(spark, str(tmp_path))
+    saved.start_from(inputs.valid_ratings(), inputs.movies())
+    before = set(tmp_path.rglob("*.parquet"))
+    saved.take_in(inputs.table("rating_feed"), "all")
+    written = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before))
+    assert written.count() == inputs.feed_ratings().count()
+
+
+@pytest.mark.parametrize(("trial_rating", "winner", "served_mean"), [(5.0, "candidate", 4.0), (2.5, "serving", 1.0)])
+def test_a_retrained_model_is_served_only_if_it_is_better(spark, tmp_path, trial_rating, winner, served_mean):
+    feed = [(1, "rate", 1, 1, 4.0, 5, logged(0)), (2, "rate", 2, 1, trial_rating, 6, logged(86_400))]
+    inputs, folder = Inputs(
+        spark, write_tables(tmp_path, ratings=[(1, 1, 1.0, 0)], rating_feed=feed)
+    ), f"{tmp_path}/live"
+    with stopped_before_commit("/comparison"), pytest.raises(Stopped):
+        retrain_and_publish(inputs, folder, datetime(2025, 1, 2))
+    assert AdditiveModel.load(spark, folder).mean == 1.0
+    expected = [
+        (name, 1, 1, abs(trial_rating - mean), name == winner) for name, mean in (("serving", 1), ("candidate", 4))
+    ]
+    for _ in range(2):
+        assert_same_rows(retrain_and_publish(inputs, folder, datetime(2025, 1, 2)), expected)
+        assert AdditiveModel.load(spark, folder).mean == served_mean

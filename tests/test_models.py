@@ -6,8 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from starcast.evaluation.diagnostics import most_underestimated
 from starcast.evaluation.errors import errors_by_stage
+from starcast.evaluation.inspection import Inspector
 from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import ErrorSurface, mark_best
 from starcast.evaluation.variance import challenge_lambdas, variance_components
@@ -15,7 +15,7 @@ from starcast.functions.metrics import rmse
 from starcast.models.additive import SHRUNK, UNSHRUNK, AdditiveModel, Effect, Lambdas, fit_effects, fit_standard_model
 from starcast.models.estimator import AdditiveRegressor
 from starcast.models.factors import fit_factor_model
-from starcast.models.features import fit_feature_model
+from starcast.models.features import FeatureModel, fit_feature_model
 from starcast.models.joint import backfit
 from starcast.operators.enrich import with_genre_key
 from starcast.operators.splits import Split, tuning_split
@@ -81,7 +81,7 @@ def test_forecasts_and_errors_worked_out_by_hand(split, movies, lambdas, forecas
 
 
 def test_residuals_rank_by_sign_and_not_by_size(split, movies):
-    worst = most_underestimated(fit_standard_model(split.train, movies, UNSHRUNK), split.test, movies, k=2)
+    worst = Inspector(split, movies).most_underestimated(k=2)
     assert_same_rows(worst.select("place", "user_id", "resid"), [(1, 4, 5 / 6), (2, 5, 2 / 3)])
 
 
@@ -174,3 +174,15 @@ def test_the_forest_depends_on_the_ratings_and_not_on_their_layout(spark, sample
     ratings, movies, requests = inputs.valid_ratings(), inputs.movies(), inputs.requests()
     one, other = (fit_feature_model(rows, movies) for rows in (ratings, ratings.repartition(5)))
     assert_same_rows(one.forecast(requests, movies), other.forecast(requests, movies))
+
+
+def test_the_forest_finds_an_effect_of_one_genre_in_old_movies(spark, tmp_path):
+    genres = [f"Genre {number}" for number in range(100)]
+    catalog = [(at, f"Title ({1950 + at % 7 * 10})", genres[at % 100] + "|Noir" * (at % 3 == 0)) for at in range(6_300)]
+    rows = [(at, at, 5 if at % 3 == 0 and at % 7 < 3 else 3) for at in range(6_300)]
+    movies = frame(spark, "movies", catalog)
+    fit_feature_model(ratings_of(spark, rows[:6_000]), movies).save(str(tmp_path))
+    model = FeatureModel.load(spark, str(tmp_path))
+    assert sorted(model.forest.stages[0].vocabulary) == sorted([*genres, "Noir"])
+    unseen = model.forecast(ratings_of(spark, rows[6_000:]), movies).toPandas()
+    assert np.sqrt(np.mean((unseen.rating - unseen.fcast_rating) ** 2)) < unseen.rating.std() / 3

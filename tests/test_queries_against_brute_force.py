@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from starcast.functions.ratings import RATING_COLUMNS
-from starcast.operators import neighbors
+from starcast.operators import clustering, neighbors
 from starcast.plans import (
     accuracy,
     accuracy_sql,
@@ -36,6 +36,20 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def many_genres_dir(sample_dir, tmp_path_factory):
+    """The sample, with 5,000 further single genres spread over its most rated movies."""
+    ratings = brute_force.stored_ratings(sample_dir)
+    rare = {
+        movie: "".join(f"|{movie}-{at}" for at in range(100)) for movie in ratings.movie_id.value_counts().index[:50]
+    }
+    catalog = rows_of(run_sql(sample_dir, "SELECT * FROM movies"))
+    movies = [(movie, title, (genres or "") + rare.pop(movie, "")) for movie, title, genres in catalog]
+    movies += [(movie, "Title", genres) for movie, genres in rare.items()]
+    rows = ratings[list(RATING_COLUMNS)].itertuples(index=False)
+    return write_tables(tmp_path_factory.mktemp("genres"), ratings=rows, movies=movies)
+
+
 def archive_lines(data_dir):
     return brute_force.archive_lines(rows_of(run_sql(data_dir, "SELECT archive_id, content FROM rating_archives")))
 
@@ -213,6 +227,34 @@ def test_similar_users_are_mostly_the_true_nearest(spark, data_dir, monkeypatch,
     assert (found.distance <= found.user_id.map(fifth) + 1e-9).mean() >= 0.92
 
 
+def test_thousands_of_genres_change_no_guarantee(spark, many_genres_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "SEEDING_ROWS", 30)
+    ratings = brute_force.stored_ratings(many_genres_dir)
+    tastes = brute_force.taste_matrix(ratings)
+    assert tastes.shape[1] > 5_000
+    assert_good_clusters(segments.cluster_users(spark, many_genres_dir).toPandas(), tastes, 8, 1)
+    assert_good_clusters(
+        segments.cluster_movies(spark, many_genres_dir).toPandas(), brute_force.movie_matrix(ratings), 20, 1
+    )
+
+    _, spreads, directions = np.linalg.svd(tastes - tastes.mean(), full_matrices=False)
+    found = segments.genre_taste_components(spark, many_genres_dir).toPandas()
+    loadings = found.pivot(index="component", columns="genre", values="loading")[tastes.columns]
+    assert np.allclose(np.abs(loadings), np.abs(directions[:5]), rtol=0, atol=1e-7)
+    assert np.allclose(found.groupby("component").variance_share.first(), spreads[:5] ** 2 / (spreads**2).sum())
+
+    test_similar_users_are_mostly_the_true_nearest(spark, many_genres_dir, monkeypatch, leaf_size=12)
+    assert alternatives.clustered_effects_model(spark, many_genres_dir).count() == 4
+
+
+@pytest.mark.parametrize("query", [alternatives.latent_factor_forecasts, alternatives.feature_model_forecasts])
+def test_changing_feed_ratings_changes_no_forecast(spark, sample_dir, tmp_path, query):
+    tables = {name: rows_of(run_sql(sample_dir, f"SELECT * FROM {name}")) for name in ("ratings", "movies")}
+    feed = rows_of(run_sql(sample_dir, "SELECT * REPLACE (5.5 - rating AS rating) FROM rating_feed"))
+    changed = write_tables(tmp_path, **tables, rating_feed=feed)
+    assert_same_rows(query(spark, changed).drop("rating"), query(spark, sample_dir).drop("rating"))
+
+
 @pytest.mark.parametrize("query", [alternatives.latent_factor_forecasts, alternatives.feature_model_forecasts])
 def test_learned_models_forecast_new_ratings_about_as_well_as_offsets(spark, data_dir, query):
     feed, found = brute_force.scored_feed(data_dir), query(spark, data_dir).toPandas()

@@ -1,12 +1,15 @@
 """Recommendations, similarities, clusters and graphs in the cases that their shortcuts could get wrong."""
 
 import random
+from unittest import mock
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators import graph, neighbors, similarity
 from starcast.operators.clustering import k_means
+from starcast.operators.vectors import Vectors
 from starcast.plans import serving, serving_sql
 from starcast.session import small_frame
 from tests import brute_force
@@ -20,7 +23,8 @@ def links(spark, pairs):
 
 
 def vectors_of(spark, points):
-    return small_frame(spark, list(enumerate(points)), "user_id bigint, vector array<double>")
+    entries = [(user, str(index), value) for user, point in enumerate(points) for index, value in enumerate(point)]
+    return Vectors.of(small_frame(spark, entries, "user_id bigint, name string, value double"), ["user_id"])
 
 
 @pytest.mark.parametrize("genre_strings", [1, 4, 60])
@@ -34,9 +38,32 @@ def test_recommendations_are_exact_with_ties_and_long_rated_heads(spark, tmp_pat
     assert_matches_sql(serving.recommend_top_movies(spark, folder), folder, serving_sql.RECOMMEND_TOP_MOVIES)
 
 
+@pytest.mark.parametrize("genre_strings", [1, 3])
+def test_forecasts_that_differ_by_a_hair_tie_at_the_end_of_a_list(spark, tmp_path, genre_strings):
+    ratings = [(1, movie, 5.0, 0) for movie in range(3, 12)] * 20 + [(2, 20, 3.0, 0), (3, 3, 5.0, 0)]
+    ratings += [(1, 1, 4.0, 0)] * 50_000 + [(1, 2, 4.0, 0)] * 49_999 + [(1, 1, 4.5, 0), (1, 2, 4.5, 0)]
+    movies = [(movie, "Title", f"Genre {movie % genre_strings}") for movie in range(1, 12)]
+    found = serving.recommend_top_movies(spark, write_tables(tmp_path, ratings=ratings, movies=movies), k=9)
+    assert_matches_sql(found, str(tmp_path), f"SELECT * FROM ({serving_sql.RECOMMEND_TOP_MOVIES}) WHERE place < 10")
+    assert serving.recommend_top_movies(spark, str(tmp_path)).filter("user_id = 2 AND place = 10").first().movie_id == 1
+
+
+@pytest.mark.parametrize("blocks", [30, 300])
+def test_more_blocks_never_turn_the_product_into_pairs(spark, monkeypatch, blocks):
+    columns = {"user_id": F.col("id") % 50, "movie_id": F.col("id") % 997, "x": F.lit(1.0), "raters": F.lit(2)}
+    entries = spark.range(2_000).withColumns({**columns, "heavy_mask": F.lit(0), "block": F.col("id") % 997 % blocks})
+    activity = entries.groupBy("user_id").count()
+    assert similarity.block_factors(entries, activity).count() <= entries.count()
+    monkeypatch.setattr(similarity, "RATINGS_PER_CHUNK", 5)
+    sizes = F.max(F.size("right")), F.sum(F.size("left") * F.size("right"))
+    longest, products = similarity.block_factors(entries, activity).agg(*sizes).first()
+    assert longest < 20 and products == 50 * 40 * 40
+
+
 def test_similarities_are_exact_with_many_and_sharded_tiles(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 500)
     monkeypatch.setattr(similarity, "PRODUCTS_PER_STRIP", 100)
+    monkeypatch.setattr(similarity, "RATINGS_PER_CHUNK", 10)
     assert_matches_sql(serving.similar_movies(spark, sample_dir), sample_dir, serving_sql.SIMILAR_MOVIES)
 
 
@@ -61,20 +88,34 @@ def test_peeling_cascades_down_a_chain_and_spares_a_cycle(spark):
     assert graph.supported_core(ratings, 3).isEmpty()
 
 
+def test_a_long_cascade_is_peeled_in_one_step(spark):
+    ratings, _ = links(spark, [(user, user + step) for user in range(300) for step in (0, 1)])
+    with mock.patch.object(graph, "_peel", wraps=graph._peel) as peel:
+        assert graph.supported_core(ratings, 2).isEmpty()
+    assert peel.call_count == 1
+
+
+def test_peeling_in_many_shares_gives_the_same_core(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", 200)
+    chance = random.Random(0)
+    ratings, pairs = links(spark, [(chance.randrange(100), int(chance.paretovariate(0.4))) for _ in range(600)])
+    assert_same_rows(graph.supported_core(ratings, 3), brute_force.core(pairs, 3))
+
+
 def test_identical_users_do_not_form_one_large_leaf(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "LEAF_SIZE", 16)
-    found = neighbors.nearest_users(vectors_of(spark, [[0.0, 0.0]] * 300)).toPandas()
+    found = neighbors.nearest_users(vectors_of(spark, [[0.0, 0.0]] * 300).rows).toPandas()
     assert len(found) == 5 * 300 and not found.distance.any()
     assert (found.user_id - found.neighbor_id).abs().between(1, 15).all()
 
 
 def test_few_users_all_become_neighbors(spark):
-    found = neighbors.nearest_users(vectors_of(spark, [[0.0], [3.0], [4.0]]))
+    found = neighbors.nearest_users(vectors_of(spark, [[0.0], [3.0], [4.0]]).rows)
     assert rows_of(found.filter("user_id = 1").orderBy("place")) == [(1, 1, 2, 1.0), (1, 2, 0, 3.0)]
 
 
 @pytest.mark.parametrize("distinct", [1, 2, 3])
 def test_fewer_distinct_vectors_than_clusters(spark, distinct):
-    clusters = k_means(vectors_of(spark, [[float(at % distinct)] for at in range(12)]), ["x"], k=8, seed=1)
+    clusters = k_means(vectors_of(spark, [[float(at % distinct)] for at in range(12)]), k=8, seed=1)
     assert {row.distance for row in clusters.members.collect()} == {0.0}
     assert [row.size for row in clusters.centers.collect()] == [12 // distinct] * distinct

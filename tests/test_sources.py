@@ -4,6 +4,7 @@ import warnings
 import zipfile
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,13 +12,15 @@ from hypothesis import example, given, strategies
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starcast.plans import accuracy
 from starcast.session import small_frame
 from starcast.sources import archives, replay, tables
 from starcast.sources.csv_files import CsvTable, parse_labelled_csv
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings, read_lines
 from starcast.sources.inputs import Inputs
-from starcast.sources.tables import KeyedTable, Table
+from starcast.sources.tables import KeyedTable, PeriodTable, Table
 from starcast.toolkit import scratch
+from starcast.toolkit.files import Folder
 from tests import brute_force
 from tests.datasets import numbered, zipped
 from tests.helpers import FEW_EXAMPLES, assert_same_rows, frame, rows_of
@@ -95,7 +98,9 @@ def test_archive_lines_are_whole_wherever_a_block_ends(spark, monkeypatch, block
     assert_same_rows(unpack(spark, *contents).lines(), expected)
 
 
-def test_an_archive_counts_whole_or_is_listed_as_damaged(spark):
+@pytest.mark.parametrize("held_bytes", [archives.HELD_BYTES, 0])
+def test_an_archive_counts_whole_or_is_listed_as_damaged(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(archives, "HELD_BYTES", held_bytes)
     whole = zipped([("ratings.dat", b"good"), ("movies.dat", b"second"), ("notes.txt", b"third")], zipfile.ZIP_STORED)
     contents = [None, b"not a zip", whole[:-9], whole.replace(b"second", b"SECOND"), whole.replace(b"third", b"THIRD")]
     unpacked = unpack(spark, *contents)
@@ -111,6 +116,24 @@ def test_no_corrupt_byte_fails_the_job(spark):
     assert rows_of(lines.drop("archive_id").distinct()) == [("1::2::3::4", 20)]
 
 
+def test_every_zip_file_of_a_folder_is_read_or_named_with_a_reason(spark, settings, tmp_path):
+    small = zipped([("ratings.dat", b"line")])
+    for name, content in {
+        "a.zip": small, "B.ZIP": small, "large.zip": small * 2, "empty.Zip": b"", "c.txt": b""
+    }.items():
+        (tmp_path / name).write_bytes(content)
+    settings({"spark.sql.sources.binaryFile.maxLength": str(len(small))})
+    folder, name = archives.ArchiveFolder(spark, str(tmp_path)), F.substring_index("archive", "/", -1)
+    assert_same_rows(folder.read().select(name, "content"), [("a.zip", small), ("B.ZIP", small)])
+    unreadable = [("large.zip", "The file is too large"), ("empty.Zip", "The file is empty")]
+    assert_same_rows(folder.unreadable().select(name, "reason"), unreadable)
+
+
+def test_a_replay_through_text_changes_no_line_and_keeps_its_source(spark):
+    lines = numbered(["\ufeff1::2::3::4", "1::2::3::4\n5::6::3::4", "", " a\r", "1::2::3::4"], "a b\n/é.dat")
+    assert_same_rows(replay.through_text_files(frame(spark, "rating_lines", lines)), lines)
+
+
 def test_schema_check_names_every_fault(spark, tmp_path):
     mistyped = small_frame(spark, [], "user_id bigint, movie_id string, rating double")
     mistyped.write.parquet(f"{tmp_path}/ratings.parquet")
@@ -148,6 +171,44 @@ def test_a_batch_is_taken_once_even_after_compaction(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_an_append_costs_the_same_after_thousands_of_batches(spark, tmp_path):
+    def calls_after(n_batches):
+        for number in range(1, n_batches):
+            (tmp_path / f"{n_batches}/{number:06d}-batch-{number}/_COMMITTED").mkdir(parents=True)
+        table = Table(spark, f"{tmp_path}/{n_batches}")
+        table.replace(spark.range(1))
+        with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as looks:
+            with mock.patch.object(Folder, "names", side_effect=AssertionError("listed again")):
+                table.append(spark.range(1), "new")
+                table.append(spark.range(1), 2)
+        assert table.read().count() == 2
+        return looks.call_count
+
+    assert calls_after(3) == calls_after(3_000)
+
+
+def test_batches_are_merged_and_readers_notice_new_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_MERGE", 3)
+    writer, reader = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    writer.replace(spark.range(1))
+    for batch in [*range(1, 11), 4]:
+        assert reader.exists()
+        writer.append(spark.range(batch, batch + 1), batch)
+    assert_same_rows(reader.read(), spark.range(11))
+    assert len({Path(path).parent for path in reader.read().inputFiles()}) == 3
+
+
+def test_only_the_files_of_wanted_periods_are_opened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_MERGE", 3)
+    table = PeriodTable(spark, str(tmp_path))
+    for batch in range(4):
+        table.append(spark.range(-batch, batch).toDF("period"), batch)
+    wanted = table.read_periods([-1, 2])
+    assert_same_rows(wanted, [(-1,), (-1,), (-1,), (2,)])
+    assert spark.read.parquet(*wanted.inputFiles()).count() == 4
+    assert table.read_periods([9]).isEmpty() and table.read().count() == 12
+
+
 @pytest.mark.parametrize("pending", [tables.MAX_PENDING_UPSERTS, 1])
 def test_the_newest_upsert_of_a_key_wins(spark, tmp_path, monkeypatch, pending):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", pending)
@@ -177,6 +238,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark, tmp_p
     assert set(shared.glob("*")) == before and theirs.count() == 3
 
 
+@pytest.mark.parametrize("query", [accuracy.final_model_rmse, accuracy.holdout_seed_stability])
+def test_no_copy_of_the_ratings_outlives_its_query(spark, sample_dir, query):
+    shared = Path(urlparse(scratch.scratch_folder(spark, "anything")).path).parent
+    before = set(shared.rglob("*.parquet"))
+    result = query(spark, sample_dir)
+    assert spark.read.parquet(*map(str, set(shared.rglob("*.parquet")) - before)).count() == result.count()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -73,13 +73,23 @@ def test_splits_do_not_depend_on_row_order_partitions_or_search_depth(spark, awk
     assert Counter(rows_of(splits.tuning_split(ratings, seed=43).rows)) != Counter(exact)
 
 
-def test_the_approximate_draw_shuffles_only_when_copies_unbalance_it(spark, sample_dir, awkward_dir):
-    plain, with_copies = (
-        splits.approximate_draw(Inputs(spark, folder).valid_ratings(), "rated_at", 0.1, 1)
-        for folder in (sample_dir, awkward_dir)
-    )
-    assert "Exchange" not in physical_plan(plain)
+def test_the_approximate_draw_takes_copies_in_proportion_whatever_else_there_is(spark, awkward_dir):
+    with_copies = splits.approximate_draw(Inputs(spark, awkward_dir).valid_ratings(), "rated_at", 0.1, 1)
     assert with_copies.filter("drawn AND user_id = 5 AND rated_at = 1600000000").count() == 90
+    repeated = [(user, 1, 3.0, user) for user in range(500)] * 2
+    alone, beside_a_flood = (
+        splits.approximate_draw(
+            frame(spark, "ratings", rows), "rated_at", 0.1, 1
+        ).filter("movie_id = 1").drop("stratum")
+        for rows in (repeated, repeated + [(0, 2, 5.0, 0)] * 300)
+    )
+    assert_same_rows(alone, beside_a_flood)
+
+
+def test_equal_saved_ratings_are_drawn_in_the_order_of_their_genres(spark):
+    genres = F.explode(F.lit(["Spy", None, "Epic", "Spy", "Spy", "Western", "Western", "Western", "Western"]))
+    inner = splits.tuning_split(frame(spark, "ratings", [(1, 2, 3.0, 4)]).withColumn("genres", genres))
+    assert_same_rows(inner.test.select("genres"), [("Epic",), (None,), ("Spy",)])
 
 
 def test_repair_is_decided_once_against_the_undrawn_rows(spark):
