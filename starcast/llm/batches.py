@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
@@ -16,7 +17,10 @@ Value = TypeVar("Value")
 
 
 def map_slices(
-    column: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    column: Column | str,
+    kernel: Callable[[pa.Array], pa.Array],
+    returns: DataType | str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply `kernel` to a string or binary column in slices of whole values. Null reaches it as empty."""
 

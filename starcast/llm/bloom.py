@@ -47,7 +47,9 @@ class BlockedBloomFilter:
         return probed.filter(possible).select("row.*"), probed.filter(~possible).select("row.*")
 
 
-def bloom_lookup(rows: DataFrame, keys: Sequence[str], table: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+def bloom_lookup(
+    rows: DataFrame, keys: Sequence[str], table: DataFrame, max_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
     """Left join a stored table that has one row per key, such that only the possible hits can be shuffled.
 
     The exact hash join removes the filter's false positives, and salts keys that many rows share.

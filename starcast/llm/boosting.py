@@ -21,8 +21,10 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, is_true: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
-        """Minimize the log loss by Newton steps, finding splits in histograms (Friedman 2001; Chen and Guestrin 2016)."""
+    def fit(
+        cls, rows: np.ndarray, is_true: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3
+    ) -> BoostedTrees:
+        """Minimize the log loss by Newton steps, finding splits in histograms (Chen and Guestrin 2016)."""
         n_features, n_leaves = rows.shape[1], 1 << depth
         edges = np.array([_bin_edges(column) for column in rows.T])
         bins = np.column_stack([np.searchsorted(*each) for each in zip(edges, rows.T)])

@@ -71,7 +71,8 @@ class CharNetwork(NamedTuple):
         peaks, sums = np.zeros((2, len(bounds) - 1, _FILTERS), self.filters.dtype)
         for start in range(0, bounds[-1], _POSITIONS_PER_STEP):
             _, activations = self._convolve(windows[start : start + _POSITIONS_PER_STEP])
-            parts = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, start + len(activations)))
+            end = start + len(activations)
+            parts = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
             firsts = (bounds[parts] - start).clip(min=0)
             peaks[parts] = np.maximum(peaks[parts], np.maximum.reduceat(activations, firsts))
             sums[parts] += np.add.reduceat(activations, firsts)

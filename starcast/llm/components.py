@@ -52,7 +52,8 @@ def _stars(links: DataFrame, seed: int) -> DataFrame:
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.concatenate(batch.columns)
-            _, first, numbers = np.unique(mix(ends.view(np.uint64) + np.uint64(seed)), return_index=True, return_inverse=True)
+            priorities = mix(ends.view(np.uint64) + np.uint64(seed))
+            _, first, numbers = np.unique(priorities, return_index=True, return_inverse=True)
             nodes = ends[first]
             yield pa.record_batch({"node": nodes, "root": nodes[local_roots(len(nodes), *np.split(numbers, 2))]})
 

@@ -16,15 +16,16 @@ from starcast.llm.spans import MAX_TRAINING_CANDIDATES, Span, SpanScanner
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "password", "token", "private_key")
 
-_ASSIGNMENT = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ASSIGNMENT = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""")
 _SHORTEST_ASSIGNED = 8
 _KEY_PATTERNS = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
+_TELLING_NAME = r"(?i:key|pass|pwd|secret|token|auth|credential)\w{0,24}"
 # The first group of each pattern is the candidate.
 _GENERATORS = [
-    ("password", re.compile(r"""(?i:key|pass|pwd|secret|token|auth|credential)\w{0,24}["']? {0,4}[:=]>? {0,4}["']?([^\s"']{6,})""")),
+    ("password", re.compile(_TELLING_NAME + r"""["']? {0,4}[:=]>? {0,4}["']?([^\s"']{6,})""")),
     ("password", re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")),
     ("token", re.compile(r"(?<![\w+/-])([\w+/-]{16,}+(?:\.[\w+/-]{6,}+)*+={0,2})", re.A)),
-    ("private_key", re.compile(r"(-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\w+/=\s]++-----END [A-Z ]{0,40}-----)", re.A)),
+    ("private_key", re.compile(r"(-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\w+/=\s]++-----END [A-Z ]{0,40}-----)")),
 ]
 _NOT_A_WORD = re.compile("[0-9]|[a-z][A-Z]")
 
@@ -63,7 +64,9 @@ class SecretScanner(SpanScanner):
 
     @staticmethod
     def rule_spans(text: str) -> Iterator[Span]:
-        yield from (Span("assign", *each.span()) for each in _ASSIGNMENT.finditer(text) if len(each[1]) >= _SHORTEST_ASSIGNED)
+        for match in _ASSIGNMENT.finditer(text):
+            if len(match[1]) >= _SHORTEST_ASSIGNED:
+                yield Span("assign", *match.span())
         for kind, pattern in _KEY_PATTERNS.items():
             yield from (Span(kind, *each.span()) for each in pattern.finditer(text))
 

@@ -34,10 +34,10 @@ _CLOSED_BY_SIBLING = set("a dd dt li option td th tr".split())
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 # Words by which classes, ids and roles commonly name the parts of a page around its article.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Names such as `has-sidebar` or `tag-social` describe the article and do not name a part of the page.
 _DESCRIBING = ("has-", "has_", "with-", "no-", "tag-", "category-")
@@ -115,7 +115,8 @@ def _zone(name: str, attributes: dict[str, str], outer: int) -> int:
     names = {name}
     if attributes:
         labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-        names |= {part.lower() for label in labels if not label.startswith(_DESCRIBING) for part in _NAME_PARTS.findall(label)}
+        naming = " ".join(label for label in labels if not label.startswith(_DESCRIBING))
+        names.update(part.lower() for part in _NAME_PARTS.findall(naming))
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return FURNITURE
     if not names.isdisjoint(_FURNITURE_NAMES) or ("header" in names and outer < MAIN):

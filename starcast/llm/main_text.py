@@ -90,7 +90,9 @@ def extract_main_text(
     return extracted.select(row.alias("row")).select("row.*")
 
 
-def _deal(pages: DataFrame, keys: tuple, rules: TemplateRules, shard_bytes: int, html: str) -> tuple[DataFrame, DataFrame]:
+def _deal(
+    pages: DataFrame, keys: tuple, rules: TemplateRules, shard_bytes: int, html: str
+) -> tuple[DataFrame, DataFrame]:
     """The parsed pages with their shard, and for each host its numbers of distinct pages and of shards.
 
     The copies of a page share a shard. If they would fill one, they are spread over shards with
@@ -156,7 +158,9 @@ def _count(shard: pa.Table, candidates: pa.Table, rules: TemplateRules) -> pa.Ta
     return _run_counts(shard, candidates["run"].to_numpy()[runs], n_pages)
 
 
-def _occurrences(tokens: np.ndarray, bounds: np.ndarray, runs: pa.Table, rules: TemplateRules) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(
+    tokens: np.ndarray, bounds: np.ndarray, runs: pa.Table, rules: TemplateRules
+) -> tuple[np.ndarray, np.ndarray]:
     """Where any of `runs` starts among the tokens, and which one."""
     starts, _ = window_starts(bounds, rules.run_tokens)
     found = pc.index_in(window_hashes(tokens, starts, rules.run_tokens), runs["run"]).fill_null(-1).to_numpy()

@@ -45,7 +45,8 @@ def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings:
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    (asked, n_blocks), (stored, n_shards) = _dealt(queries, "block", shard_postings), _dealt(corpus, "shard", shard_postings)
+    asked, n_blocks = _dealt(queries, "block", shard_postings)
+    stored, n_shards = _dealt(corpus, "shard", shard_postings)
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         index, hits = InvertedIndex(shard), [np.zeros((0, len(_HIT_COLUMNS)), np.int64)]
@@ -68,7 +69,8 @@ def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings:
 
 def _dealt(vectors: DataFrame, name: str, shard_postings: int) -> tuple[DataFrame, int]:
     """Number the rows, so that copies part, and deal them into shards; also gives the number of shards."""
-    typed = vectors.select(F.col("id").cast("long"), *(F.col(each).cast("array<long>") for each in ("terms", "weights")))
+    lists = (F.col(each).cast("array<long>") for each in ("terms", "weights"))
+    typed = vectors.select(F.col("id").cast("long"), *lists)
     rows = materialize(typed.dropna().withColumn("serial", F.monotonically_increasing_id()))
     postings = rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
     count = math.ceil(postings / shard_postings)

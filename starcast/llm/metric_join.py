@@ -26,7 +26,9 @@ MEMBER_WEIGHT = 1_024
 _MEMBER = ["region", "node", "copies", "weight", "marks", "shingles"]
 
 
-def metric_join(members: DataFrame, similarity: Similarity, count_links: bool, task_weight: int = TASK_WEIGHT) -> DataFrame:
+def metric_join(
+    members: DataFrame, similarity: Similarity, count_links: bool, task_weight: int = TASK_WEIGHT
+) -> DataFrame:
     """Join the members of each region. Rows tie a `node` to a `root` in its component and add to its `n_links`.
 
     A region that is too heavy for one task is split by pivots, level by level. One that does not
@@ -76,10 +78,9 @@ def _split(members: DataFrame, similarity: Similarity, count_links: bool, task_w
     n_strips = F.ceil(F.col("region_weight") / task_weight)
     rows = members.select(*_MEMBER, "region_weight")
     strips = rows.withColumn("strip", F.pmod(F.xxhash64("node"), n_strips))
-    candidates = top_per_group(rows, ["region"], [F.xxhash64("region", "node"), "node"], PIVOT_CANDIDATES).select(
-        F.col("region").alias("region"), F.explode(F.sequence(F.lit(0), n_strips - 1)).alias("strip"),
-        F.col("node").alias("node"), F.col("shingles").alias("shingles"),
-    )
+    sample = top_per_group(rows, ["region"], [F.xxhash64("region", "node"), "node"], PIVOT_CANDIDATES)
+    copies = sample.select("region", F.explode(F.sequence(F.lit(0), n_strips - 1)), "node", "shingles")
+    candidates = copies.toDF("region", "strip", "node", "shingles")
 
     def assign(strip: pa.Table, drawn: pa.Table) -> pa.Table:
         drawn, parts = drawn.sort_by("node"), []
@@ -95,7 +96,8 @@ def _split(members: DataFrame, similarity: Similarity, count_links: bool, task_w
         return pa.concat_tables(parts)
 
     schema = f"{strips.schema.toDDL()}, pivot long, guest boolean, near boolean"
-    dealt = _grouped(strips, "region", "strip").cogroup(_grouped(candidates, "region", "strip")).applyInArrow(assign, schema)
+    together = _grouped(strips, "region", "strip").cogroup(_grouped(candidates, "region", "strip"))
+    dealt = together.applyInArrow(assign, schema)
     is_unmarked = (F.size("marks") == 0) & ~F.col("guest")
     return (
         dealt.withColumn("inner", F.col("near") & (is_unmarked if count_links else F.lit(True)))

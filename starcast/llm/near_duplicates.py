@@ -68,7 +68,9 @@ def _row(key: str, text: str) -> Column:
     return F.struct(F.isnull(key).alias("no_id"), F.col(key).alias("id"), F.xxhash64(text).alias("text")).alias("row")
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool, task_weight: int, key: str, text: str) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, similarity: Similarity, count_links: bool, task_weight: int, key: str, text: str
+) -> DataFrame:
     """Each `row` with its `n_shingles`, `n_links`, whether it is `in_group`, and the `first` row of its component."""
     texts = docs.select(_row(key, text), F.col(text).alias("text"))
     rows, nodes = _distinct_sets(texts, similarity)

@@ -79,9 +79,10 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = PIECES_P
     an error, and no pieces give no rows.
     """
     sizes = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("length", "loss_tokens")]
-    rows = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"), *sizes))
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(pieces.select(F.struct("*").alias("row"), serial, *sizes))
     is_full = (F.col("length") == limits.tokens) & (F.col("loss_tokens") <= limits.loss_tokens)
-    alone = rows.filter(is_full).select("row", F.col("serial").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    alone = rows.filter(is_full).select("row", "serial", F.lit(0).cast("long")).toDF("row", "sequence_id", "offset")
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("serial")

@@ -112,8 +112,11 @@ def _number_candidates(text: str) -> Iterator[Span]:
 
 
 def _character_class(text: str, at: int) -> int:
+    """How likely the character is to continue a number: 0 for a space or no character, up to 4 for a digit."""
     character = text[at] if 0 <= at < len(text) else " "
-    return 0 if character.isspace() else 4 if character.isdigit() else 2 if character.isalpha() else 3 if character in "-./+()_" else 1
+    if character.isalnum():
+        return 4 if character.isdigit() else 2
+    return 3 if character in "-./+()_" else int(not character.isspace())
 
 
 def _cue_distance(kind: str | None, text: str, start: int) -> int:
@@ -175,12 +178,13 @@ class PersonalDataScanner(SpanScanner):
         kind, start, end = span
         value = text[start:end]
         groups = [len(group) for group in _DIGIT_GROUPS.findall(value)] or [0]
-        shape = [min(len(value), 64), min(sum(groups), 32), len(groups), groups[0], groups[-1], min(groups), max(groups)]
+        kinds = [kind == each for each in KINDS]
+        shape = [len(value), sum(groups), len(groups), groups[0], groups[-1], min(groups), max(groups)]
         signs = [*map(value.count, " -./:+@("), value.count("(") - value.count(")"), len(set(value) & set(" -./"))]
         content = [_is_valid(kind, value), "0123456789".find(value.lstrip("+(")[:1])]
         neighbors = [_character_class(text, at) for at in (start - 2, start - 1, end, end + 1)]
         cues = [_cue_distance(kind, text, start), _cue_distance(None, text, start)]
-        return [float(each) for each in (*(kind == each for each in KINDS), *shape, *signs, *content, *neighbors, *cues)]
+        return [float(each) for each in (*kinds, *shape, *signs, *content, *neighbors, *cues)]
 
     def probabilities(self, described: list[Sequence[float]]) -> np.ndarray:
         return self.calibration(self.trees.scores(np.array(described)))

@@ -68,9 +68,9 @@ def findings_report(docs: DataFrame, scanner: SpanScanner, rule_kinds: Sequence[
         return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     by_rule = F.filter("found", lambda span: span.by_rule)
-    return docs.select("doc_id", scanner.find("text").alias("found")).select(
-        "doc_id", *map(counted, rule_kinds), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed("found").alias("spans")
-    )
+    digest, spans = F.sha2(listed(by_rule), 256).alias("base_sha256"), listed("found").alias("spans")
+    scanned = docs.select("doc_id", scanner.find("text").alias("found"))
+    return scanned.select("doc_id", *map(counted, rule_kinds), digest, spans)
 
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all rules keep it."""
     docs, m = corpus_table(spark, sf_dir, "documents"), text_measures
     measures = m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words
-    judged = docs.select("doc_id", Cascade.tuned(docs).judge("text", measures).alias("verdict")).select("doc_id", "verdict.*")
-    words = F.col("n_words")
+    verdict, words = Cascade.tuned(docs).judge("text", measures), F.col("n_words")
+    judged = docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     return judged.select("doc_id", *(each.__name__ for each in measures), base_failed.alias("base_failed"), "kept")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -11,16 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from starcast.llm.batches import map_slices, objects
 
 MAX_TRAINING_CANDIDATES = 20_000
 HELD_OUT_ONE_IN = 4
 _CANDIDATES_PER_STEP = 2_048
-_FINDINGS = "array<struct<kind: string, start: long, end: long, by_rule: boolean, probability: double>>"
-_FINDINGS_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_(), "probability": pa.float64()})
-)
+_FINDING = "kind string, start long, end long, by_rule boolean, probability double"
+_EXAMPLE = "key long, held_out boolean, kind string, start long, end long, features array<double>, is_true boolean"
 
 
 class Span(NamedTuple):
@@ -76,7 +76,8 @@ class SpanScanner:
         threshold the likeliest come first, on a tie the earliest and longest; one is added unless
         it overlaps an added one or lies within the rule spans.
         """
-        return map_slices(text, lambda texts: pa.array(self._scan(texts), _FINDINGS_TYPE), _FINDINGS)
+        findings = ArrayType(StructType.fromDDL(_FINDING))
+        return map_slices(text, lambda texts: pa.array(self._scan(texts), to_arrow_type(findings)), findings)
 
     def redact(self, text: Column | str, placeholder: str = "[{kind}]") -> Column:
         """The text with each run of overlapping findings replaced by `placeholder`. Null stays null."""
@@ -92,7 +93,7 @@ class SpanScanner:
         triggered = pc.indices_nonzero(pc.match_substring_regex(texts, self.trigger))
         suspects = dict(zip(objects(triggered), objects(texts.take(triggered))))
         ruled = {at: set(self.rule_spans(text)) for at, text in suspects.items()}
-        proposed = ((at, span) for at, text in suspects.items() for span in sorted(ruled[at].union(self.candidates(text))))
+        proposed = ((at, span) for at in suspects for span in chain(sorted(ruled[at]), self.candidates(suspects[at])))
         believed: dict[int, dict[Span, float]] = {at: {} for at in suspects}
         while step := list(islice(proposed, _CANDIDATES_PER_STEP)):
             chances = self.probabilities([self.describe(suspects[at], span) for at, span in step])
@@ -136,8 +137,8 @@ class SpanScanner:
         texts = labelled.dropna(subset="text").select(
             "text", "spans", key.alias("key"), (key % HELD_OUT_ONE_IN == 0).alias("held_out")
         )
-        schema = "key long, held_out boolean, kind string, start long, end long, features array<double>, is_true boolean"
-        sample = texts.mapInArrow(propose, schema).orderBy(F.xxhash64("key", *Span._fields)).limit(max_candidates).toArrow()
+        draw = F.xxhash64("key", *Span._fields)
+        sample = texts.mapInArrow(propose, _EXAMPLE).orderBy(draw).limit(max_candidates).toArrow()
         if len(sample.group_by(["held_out", "is_true"]).aggregate([])) < 4:
             raise ValueError("Too few labelled texts: training and calibration each need true and false candidates.")
         return sample

@@ -10,7 +10,7 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like `materialize`. Nothing reads the step's shuffles again, but Spark would keep them until a garbage collection."""
+    """Like `materialize`, after which Spark would keep the shuffle files until it happens to collect garbage."""
     settings = frame.sparkSession.conf
     earlier = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")

@@ -52,8 +52,8 @@ class _Dice(Random):
         return "".join(self.choice(digits.get(sign, sign)) for sign in self.pick(shapes))
 
     def word(self, most_syllables: int = 4) -> str:
-        sounds = [self.run("bcdfghlmnprstvwz", 0, 2) + self.choice("aeiou") for _ in range(self.randint(1, most_syllables))]
-        return "".join(sounds) + self.run("dnrst", 0, 1)
+        syllables = (self.run("bcdfghlmnprstvwz", 0, 2) + vowel for vowel in self.run("aeiou", 1, most_syllables))
+        return "".join(syllables) + self.run("dnrst", 0, 1)
 
     def filler(self) -> str:
         words = [self.word() + self.pick("|||||||||,|.|é|.\n|!!|***|###") for _ in range(self.choice([0, 2, 5, 6, 7]))]
@@ -79,7 +79,8 @@ class _Dice(Random):
 
     def email(self, at: str = "@", dot: str = ".") -> str:
         name = self.word(7) + self.choice(["", self.number(".##|##"), f".{self.word()}"])
-        return name + at + dot.join([self.word() + self.number("|#"), "example", self.pick("com|org|net")][self.randint(0, 1) :])
+        labels = [self.word() + self.number("|#"), "example", self.pick("com|org|net")]
+        return name + at + dot.join(labels[self.randint(0, 1) :])
 
     def quad(self, highest: int = 255) -> str:
         return ".".join(str(self.randint(0, highest)) for _ in range(4))
@@ -87,7 +88,7 @@ class _Dice(Random):
     def token(self) -> str:
         prefix = self.choice(["", "", self.run(string.ascii_lowercase, 2, 4) + self.pick("_|-|_live_")])
         dotted = ".".join(self.run(_ALPHANUMERIC + "-_", 20, 40) for _ in range(3))
-        body = self.run(self.choice([_ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_", _ALPHANUMERIC.lower()]), 20, 56)
+        body = self.run(self.choice([_ALPHANUMERIC + self.pick("|+/|-_")] * 3 + [_ALPHANUMERIC.lower()]), 20, 56)
         return self.choice([prefix + body] * 5 + [f"{body}==", f"eyJ{dotted}"])
 
     def password(self) -> str:
@@ -96,65 +97,72 @@ class _Dice(Random):
 
 
 def _personal_plant(dice: _Dice) -> _Plant:
-    thing = dice.pick("order |invoice no. |serial |tracking |ref |SKU |part no ")
+    thing = dice.pick("|||||||order |invoice no. |serial |tracking |ref |SKU |part no ")
     call = dice.pick("phone: |Tel. |call |call me on |mobile |fax |Telefon: |téléphone : |teléfono |phone number is ")
+    birth = dice.pick("born |born on |date of birth: |DOB |geboren am |née le |nacido el ")
+    identity = dice.pick("SSN: |social security number |tax id ")
     date = dice.number("0N/1#/19##|1#.0N.19##|19##-0N-2#|N/N/200#|20##-0N-1#|2#-0N-19##")
     plain_phone = dice.number("N##N######|N## N## ####|0## #######|0### ######|0## #### ####|N## ### ###")
+    world_phone = dice.number("+1 (###) ###-####|+N# ## #### ####|+N# N## #######|+N##########|+1-N##-###-####")
+    amount = dice.number("N ### ### ###|N##.###.###|N######.##|#.#########|19##-20## (##)")
+    ipv6 = dice.pick("2001:db8:0:|2001::|fe80::") + ":".join(dice.run(_HEX, 1, 4) for _ in range(5))
+    disguise = dice.pick(" [at] |(at)|[AT]| @ "), dice.pick(".| [dot] |(dot)")
     makers = [
         lambda: _Plant("email", dice.pick("|||email: |contact "), dice.email()),
-        lambda: _Plant("email", dice.pick("||write to "), dice.email(dice.pick(" [at] |(at)|[AT]| @ "), dice.pick(".| [dot] |(dot)"))),
+        lambda: _Plant("email", dice.pick("||write to "), dice.email(*disguise)),
         lambda: _Plant("email", dice.pick("|email "), dice.email(" at ", " dot ")),
         lambda: _Plant("ip", dice.pick("||||IP |client "), dice.quad()),
-        lambda: _Plant("ip", dice.pick("|host "), dice.pick("2001:db8:0:|2001::|fe80::") + ":".join(dice.run(_HEX, 1, 4) for _ in range(5))),
+        lambda: _Plant("ip", dice.pick("|host "), ipv6),
         lambda: _Plant("card", dice.pick("||||card |Visa: "), dice.card(valid=True)),
-        lambda: _Plant("phone", dice.choice(["", "", call]), dice.number("+1 (###) ###-####|+N# ## #### ####|+N# N## #######|+N##########|+1-N##-###-####")),
+        lambda: _Plant("phone", dice.choice(["", "", call]), world_phone),
         lambda: _Plant("phone", dice.choice(["", call]), dice.number("(N##) N##-####|N##-N##-####|N##.N##.####")),
         lambda: _Plant("phone", call, dice.choice([plain_phone, plain_phone, dice.number("0N ## ## ## ##")])),
         lambda: _Plant("iban", dice.pick("|IBAN |account "), dice.iban(valid=True)),
-        lambda: _Plant("national_id", dice.pick("|SSN "), dice.number("1##-N#-N###|4##-#N-##N#|5##-N#-#N##|0N#-#N-###N")),
-        lambda: _Plant("national_id", dice.pick("SSN: |social security number |tax id "), dice.number("2##N#N###|3## N# N###")),
-        lambda: _Plant("birth_date", dice.pick("born |born on |date of birth: |DOB |geboren am |née le |nacido el "), date),
+        lambda: _Plant("national_id", dice.pick("|SSN "), dice.number("1##-N#-N###|4##-#N-##N#|0N#-#N-###N")),
+        lambda: _Plant("national_id", identity, dice.number("2##N#N###|3## N# N###")),
+        lambda: _Plant("birth_date", birth, date),
         lambda: _Plant(None, dice.pick("||on |since |updated "), date + dice.number("|| 1#:N#:0#")),
-        lambda: _Plant(None, dice.choice(["", "", thing]), dice.card(valid=False)),
-        lambda: _Plant(None, dice.choice(["", thing]), dice.iban(valid=False)),
-        lambda: _Plant(None, dice.choice(["", thing]), dice.choice([plain_phone, dice.run(string.digits, 9, 13)])),
+        lambda: _Plant(None, thing, dice.card(valid=False)),
+        lambda: _Plant(None, thing, dice.iban(valid=False)),
+        lambda: _Plant(None, thing, dice.choice([plain_phone, dice.run(string.digits, 9, 13)])),
         lambda: _Plant(None, dice.pick("version |release |build |section "), dice.quad(20) + dice.number("|.#")),
         lambda: _Plant(None, "", dice.number("9##.##.#.##|##.3##.##.#|#.#.##.7##|1#:0#:2#|N#:1#:0#")),
         lambda: _Plant(None, dice.pick("|ISBN "), dice.number("978-#-###-#####-#|#-###-#####-#")),
-        lambda: _Plant(None, dice.pick("|total |$"), dice.number("N ### ### ###|N##.###.###|N######.##|#.#########|19##-20## (##)")),
-        lambda: _Plant(None, "", " ".join(dice.number("#|##|##|###|#.#|##.##|19##") for _ in range(dice.randint(3, 7)))),
+        lambda: _Plant(None, dice.pick("|total |$"), amount),
+        lambda: _Plant(None, "", " ".join(dice.number("#|##|###|#.#|##.##|19##") for _ in range(dice.randint(3, 7)))),
     ]
     return dice.choice(makers)()
 
 
 def _secret_plant(dice: _Dice) -> _Plant:
     quote = dice.pick("||\"|'")
-    sets = dice.pick("=|=| = |: |\": ") + quote
-    secret_name = dice.pick("password|passwd|pwd|db_pass|secret|client_secret|token|api_key|apiKey|auth|SECRET_KEY|PASSWORD") + sets
-    other_name = dice.pick("sort_key|key|keyword|author|token_type|tokenizer|passenger|keyboard|auth_method|passage") + sets
+    sets = dice.pick('=|=| = |: |": ') + quote
+    secret_name = dice.pick("password|passwd|pwd|db_pass|secret|client_secret|token|api_key|apiKey|auth|SECRET_KEY")
+    other_name = dice.pick("sort_key|key|keyword|author|token_type|tokenizer|passenger|keyboard|auth_method|passage")
     login, host = f"{dice.pick('postgres|https|redis|amqp|ftp|mysql')}://{dice.word()}:", f"@{dice.word()}.example.com/"
-    placeholder = dice.pick("${%s}|<%s>|{{%s}}|$%s|os.environ[%s]|********|xxxxxxxx|[REDACTED]|required|getpass()|self.%s")
-    placeholder = placeholder.replace("%s", dice.pick("PASSWORD|API_KEY|password|your-token|DB_PASS|secret"))
+    stand_in = dice.pick("${%s}|<%s>|{{%s}}|$%s|os.environ[%s]|********|xxxxxxxx|[REDACTED]|required|getpass()|self.%s")
+    stand_in = stand_in.replace("%s", dice.pick("PASSWORD|API_KEY|password|your-token|DB_PASS|secret"))
     label = f"{dice.pick('|RSA |EC |OPENSSH ')}PRIVATE KEY-----"
     key_lines = "\n".join(dice.run(_ALPHANUMERIC + "+/", 64) for _ in range(dice.randint(1, 3)))
+    number = dice.number("+1 (###) ###-####|20##-0N-1#T1#-N#-0#")
     makers = [
         lambda: _Plant("token", dice.pick("|||Bearer |use key |Authorization: Bearer "), dice.token()),
-        lambda: _Plant("token", secret_name, dice.token(), quote),
-        lambda: _Plant("password", secret_name, dice.password(), quote),
+        lambda: _Plant("token", secret_name + sets, dice.token(), quote),
+        lambda: _Plant("password", secret_name + sets, dice.password(), quote),
         lambda: _Plant("password", login, dice.password(), host),
         lambda: dice.choice(
             [
                 _Plant("access", "", "AKIA" + dice.run(string.ascii_uppercase + string.digits, 16)),
-                _Plant("hex", dice.choice(["", secret_name]), dice.run(_HEX, 32, 64), quote),
+                _Plant("hex", dice.choice(["", secret_name + sets]), dice.run(_HEX, 32, 64), quote),
                 _Plant("private_key", "", f"-----BEGIN {label}\n{key_lines}\n-----END {label}"),
             ]
         ),
-        lambda: dice.choice([_Plant(None, secret_name, placeholder, quote), _Plant(None, login, placeholder, host)]),
-        lambda: _Plant(None, other_name, dice.choice([dice.identifier(), dice.word(6), dice.word(6).title()]), quote),
-        lambda: _Plant(None, dice.pick("||def |https://example.com/|/usr/"), dice.identifier(), dice.pick("||()|.html")),
+        lambda: dice.choice([_Plant(None, secret_name + sets, stand_in, quote), _Plant(None, login, stand_in, host)]),
+        lambda: _Plant(None, other_name + sets, dice.choice([dice.identifier(), dice.word(6), dice.word(6).title()])),
+        lambda: _Plant(None, dice.pick("||def |https://example.com/|/usr/"), dice.identifier(), dice.pick("||()|.htm")),
         lambda: _Plant(None, "", dice.choice([dice.identifier(), dice.word(9) + dice.word(9).title(), dice.email()])),
         lambda: _Plant(None, "", dice.choice([dice.card(True), dice.run(string.digits, 16, 24), dice.iban(True)])),
-        lambda: _Plant(None, "", dice.choice([str(uuid.UUID(int=dice.getrandbits(128))), dice.quad(), dice.number("+1 (###) ###-####|20##-0N-1#T1#-N#-0#")])),
+        lambda: _Plant(None, "", dice.choice([str(uuid.UUID(int=dice.getrandbits(128))), dice.quad(), number])),
     ]
     return dice.choice(makers)()
 

@@ -48,7 +48,9 @@ def rule_spans(text, rules):
 def findings_row(doc_id, text, rules):
     spans = rule_spans(text, rules)
     listed = ",".join(":".join(map(str, span)) for span in spans)
-    return (doc_id, *(sum(span[0] == kind for span in spans) for kind in rules), hashlib.sha256(listed.encode()).hexdigest())
+    return (
+        doc_id, *(sum(span[0] == kind for span in spans) for kind in rules), hashlib.sha256(listed.encode()).hexdigest()
+    )
 
 
 def text_counts(text):
@@ -75,7 +77,9 @@ def similarity_components(rows, width, percent):
     partners = []
     for at, each in enumerate(sets):
         common = Counter(other for shingle in each for other in holders[shingle] if other != at)
-        partners.append({other for other, n in common.items() if 100 * n >= percent * (len(each) + len(sets[other]) - n)})
+        partners.append(
+            {other for other, n in common.items() if 100 * n >= percent * (len(each) + len(sets[other]) - n)}
+        )
     result = []
     for at, (key, _) in enumerate(rows):
         reached, edge = {at}, {at}
@@ -90,7 +94,9 @@ def top_k(queries, corpus, k):
     """(query, rank, id, score) for rows of (id, {term: weight})."""
     found = []
     for own_id, asked in queries:
-        scored = [(-sum(asked[term] * held.get(term, 0) for term in asked), key) for key, held in corpus if key != own_id]
+        scored = [
+            (-sum(asked[term] * held.get(term, 0) for term in asked), key) for key, held in corpus if key != own_id
+        ]
         found += [(own_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return found
 

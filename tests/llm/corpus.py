@@ -37,7 +37,14 @@ def odd_rows():
         "same line\n\nsame line\n \n \nsame line \n" * 30,
     ]
     rows = [(at, text, "xx", "test", len(text or "")) for at, text in enumerate(texts)]
-    return [*rows, rows[10], rows[10], (10, prose(3, 90), None, None, None), (None, prose(4, 70), "xx", None, 1), (None,) * 5]
+    return [
+        *rows,
+        rows[10],
+        rows[10],
+        (10, prose(3, 90), None, None, None),
+        (None, prose(4, 70), "xx", None, 1),
+        (None,) * 5,
+    ]
 
 
 def documents(spark, texts):

@@ -37,7 +37,9 @@ def encode(ranks):
 
 def report(rows, encode):
     digests = [(key, encode(text), (text or "").encode()) for key, text in rows]
-    return bag((key, len(ids) // 4, *(hashlib.sha256(each).hexdigest() for each in (ids, data))) for key, ids, data in digests)
+    return bag(
+        (key, len(ids) // 4, *(hashlib.sha256(each).hexdigest() for each in (ids, data))) for key, ids, data in digests
+    )
 
 
 def test_documents_get_the_ids_of_tiktoken(spark, larger_dir, sample_documents, encode):
@@ -59,7 +61,11 @@ def test_decoding_undoes_encoding_beside_other_columns(spark, odd_documents, ran
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\x1c\x85\u00a0\u2003\u3000'stlé漢1.😀") | st.text(st.characters(max_codepoint=0x7FF)), min_size=1))
+@given(
+    st.lists(
+        st.text(" \n\t\x1c\x85\u00a0\u2003\u3000'stlé漢1.😀") | st.text(st.characters(max_codepoint=0x7FF)), min_size=1
+    )
+)
 def test_any_batch_of_texts_gets_the_ids_of_tiktoken(vocabulary, encode, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
 

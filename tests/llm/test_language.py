@@ -31,9 +31,13 @@ def test_held_out_documents_get_their_language(spark, larger_dir, sample_documen
 
 def test_held_out_labels_and_the_layout_change_no_prediction(spark, sample_dir, tmp_path):
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = corpus_table(spark, sample_dir, "documents").withColumn("lang", F.when(is_held_out, "zz").otherwise(F.col("lang")))
+    docs = corpus_table(spark, sample_dir, "documents").withColumn(
+        "lang", F.when(is_held_out, "zz").otherwise(F.col("lang"))
+    )
     docs.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(predicted_languages(spark, str(tmp_path)).collect()) == sorted(predicted_languages(spark, sample_dir).collect())
+    assert sorted(
+        predicted_languages(spark, str(tmp_path)).collect()
+    ) == sorted(predicted_languages(spark, sample_dir).collect())
 
 
 def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors(monkeypatch):
@@ -63,7 +67,9 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_only_wanted_and_recognized_texts_are_kept(spark, model, sample_documents):
     english, german = (next(doc["text"] for doc in sample_documents if doc["lang"] == lang) for lang in ("en", "de"))
-    docs = with_clashing_columns(documents(spark, [english, german, "съешь ещё этих мягких булок", "12 34", None, english]))
+    docs = with_clashing_columns(
+        documents(spark, [english, german, "съешь ещё этих мягких булок", "12 34", None, english])
+    )
     kept = keep_identified(docs, model).collect()
     assert sorted(row.doc_id for row in kept) == [0, 1, 5]
     assert_clashing_columns_survive(kept)

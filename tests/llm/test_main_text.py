@@ -35,7 +35,9 @@ def unmarked_page(host, body):
 def test_generated_pages_give_their_articles(spark, larger_dir, empty_corpus_dir):
     expected = []
     for page in pq.read_table(f"{larger_dir}/pages.parquet").to_pylist():
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.S)[1].replace("<b>", ""))
+        blocks = re.split(
+            "</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.S)[1].replace("<b>", "")
+        )
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     result = page_texts(spark, larger_dir)
@@ -55,7 +57,9 @@ def test_a_site_wide_notice_inside_articles_goes_but_copied_articles_stay(spark)
     notice, story = prose("notice", 15), prose("story", 60)
     pages = [("https://a.example/", f"<article><p>{prose(n, 60)}<p>{notice}</article>") for n in range(6)]
     mirrors = [("https://b.example/", f"<article><p>{story}<p>view {n}</article>") for n in range(6)]
-    assert extracted(spark, pages + mirrors) == [prose(n, 60) for n in range(6)] + [f"{story}\nview {n}" for n in range(6)]
+    assert extracted(spark, pages + mirrors) == [prose(n, 60) for n in range(6)] + [
+        f"{story}\nview {n}" for n in range(6)
+    ]
 
 
 def test_splitting_a_host_and_spreading_its_copies_change_nothing(spark, no_broadcast):
@@ -79,7 +83,8 @@ def test_odd_pages(spark):
         ('<title>t</title><header>top</header><p title="a>b">kept<div hidden>no</div><form>no</form>', "kept"),
         (
             "<form><div class='has-sidebar'><article><header><h1>Title</h1></header><p>One <span class=ad>buy</span>"
-            "two<div id='reader-comments'><article>me too</article></div><ul><li>a<li>b</ul></article>more</div></form>",
+            "two<div id='reader-comments'><article>me too</article></div>"
+            "<ul><li>a<li>b</ul></article>more</div></form>",
             "Title\nOne two\na\nb",
         ),
     ] * 2

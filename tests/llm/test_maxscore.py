@@ -20,8 +20,13 @@ DENSE = st.lists(st.integers(-4, 4), min_size=8, max_size=8).map(lambda weights:
 
 
 def index_of(corpus):
-    lists = [pa.array([list(part(vector)) for _, vector in corpus], pa.list_(pa.int64())) for part in (dict.keys, dict.values)]
-    return InvertedIndex(pa.table([pa.array([key for key, _ in corpus], pa.int64()), *lists], ["id", "terms", "weights"]))
+    lists = [
+        pa.array([list(part(vector)) for _, vector in corpus], pa.list_(pa.int64()))
+        for part in (dict.keys, dict.values)
+    ]
+    return InvertedIndex(
+        pa.table([pa.array([key for key, _ in corpus], pa.int64()), *lists], ["id", "terms", "weights"])
+    )
 
 
 def search(index, own_id, query, k):
@@ -30,7 +35,9 @@ def search(index, own_id, query, k):
 
 
 def test_embeddings_find_their_exact_neighbors(spark, larger_dir, empty_corpus_dir):
-    corpus = quantized(zip(*pq.read_table(f"{larger_dir}/embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values()))
+    corpus = quantized(
+        zip(*pq.read_table(f"{larger_dir}/embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values())
+    )
     queries = [each for each in corpus if each[0] % 50 == 0]
     assert bag(nearest_embeddings(spark, larger_dir).collect()) == bag(top_k(queries, corpus, 5))
     assert nearest_embeddings(spark, empty_corpus_dir).count() == 0
@@ -40,7 +47,9 @@ def test_embeddings_find_their_exact_neighbors(spark, larger_dir, empty_corpus_d
 def test_odd_vectors_ties_and_copies_in_any_number_of_shards(spark, shard_postings):
     dice = random.Random(0)
     rows = [(key, [dice.randint(-3, 3) / 4 for _ in range(5)]) for key in range(-5, 30)] + [(40, [1.0] * 5)] * 9
-    rows += [(50, None), (51, [0.5, None]), (52, [math.nan]), (53, [-math.inf]), (54, []), (55, [-0.001]), (None, [9.0])]
+    rows += [
+        (50, None), (51, [0.5, None]), (52, [math.nan]), (53, [-math.inf]), (54, []), (55, [-0.001]), (None, [9.0])
+    ]
     vectors = quantized_vectors(with_clashing_columns(frame(spark, rows, "key long, id array<float>")), "key", "id")
     found = top_k_search(with_clashing_columns(vectors), vectors, 4, shard_postings)
     assert bag(found.collect()) == bag(top_k(quantized(rows), quantized(rows), 4))

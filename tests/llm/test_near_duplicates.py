@@ -13,7 +13,15 @@ from starcast.llm.queries import jaccard_components
 from starcast.llm.shingles import Similarity
 from starcast.llm.voronoi import cells, join_region
 from tests.llm import brute_force
-from tests.llm.corpus import assert_clashing_columns_survive, bag, documents, frame, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    bag,
+    documents,
+    frame,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 
 def crowded_texts():
@@ -46,13 +54,25 @@ def test_odd_rows_and_an_empty_table(spark, odd_corpus_dir, empty_corpus_dir):
 def test_regions_too_heavy_for_one_task_lose_no_link(spark, no_broadcast, count_links):
     texts = crowded_texts()
     found = similarity_components(documents(spark, texts), Similarity(4, 85), count_links, task_weight=20_000).collect()
-    assert bag(found) == bag(row[: len(found[0])] for row in brute_force.similarity_components(list(enumerate(texts)), 4, 85))
+    assert bag(found) == bag(
+        row[: len(found[0])] for row in brute_force.similarity_components(list(enumerate(texts)), 4, 85)
+    )
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     words = prose(0, 104).split()
     whole, at_threshold, below = " ".join(words), " ".join(words[:84]), " ".join(words[-83:])
-    rows = [(5, whole), (3, at_threshold), (3, at_threshold), (None, whole), (4, below), (3, "other"), (7, None), (7, None), (8, "")]
+    rows = [
+        (5, whole),
+        (3, at_threshold),
+        (3, at_threshold),
+        (None, whole),
+        (4, below),
+        (3, "other"),
+        (7, None),
+        (7, None),
+        (8, ""),
+    ]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, rows, "doc_id long, text string"))).collect()
     assert bag(row[:2] for row in kept) == bag([rows[1], *rows[4:]])
     assert_clashing_columns_survive(kept)
@@ -62,16 +82,23 @@ RANGES = st.tuples(st.integers(0, 40), st.integers(1, 25)).map(lambda each: set(
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(RANGES | st.sets(st.integers(0, 8), min_size=1), min_size=1, max_size=40), st.sampled_from([30, 60, 85, 100]))
+@given(
+    st.lists(RANGES | st.sets(st.integers(0, 8), min_size=1), min_size=1, max_size=40),
+    st.sampled_from([30, 60, 85, 100]),
+)
 def test_recursive_cells_find_exactly_the_links(sets, percent):
-    linked = join_region([np.array(sorted(each)) for each in sets], ~np.eye(len(sets), dtype=bool), Similarity(1, percent))
+    linked = join_region(
+        [np.array(sorted(each)) for each in sets], ~np.eye(len(sets), dtype=bool), Similarity(1, percent)
+    )
     expected = [[100 * len(a & b) >= percent * len(a | b) for b in sets] for a in sets]
     assert (linked | np.eye(len(sets), dtype=bool)).tolist() == expected
 
 
 def test_only_sets_near_a_boundary_are_replicated():
     sets = [np.arange(start, start + 100) for start in (0, 5, 33, 37, 70, 200, 205, 900)]
-    found = [dict(zip(cell.members.tolist(), cell.is_guest)) for cell in cells(sets, [sets[0], sets[5]], Similarity(1, 85))]
+    found = [
+        dict(zip(cell.members.tolist(), cell.is_guest)) for cell in cells(sets, [sets[0], sets[5]], Similarity(1, 85))
+    ]
     assert found == [{0: False, 1: False, 2: False, 3: True}, {5: False, 6: False}, {3: False, 4: False, 7: False}]
 
 

@@ -42,7 +42,9 @@ def assert_holds_every_id_once(pieces, rows, encode):
     for doc_id, text in rows:
         ids = np.array([*encode(text), 0], "<u4")
         for start in range(0, len(ids), 1024):
-            expected[doc_id, start, len(ids[start : start + 1024]), zlib.crc32(ids[start : start + 1024]), len(ids)] += 1
+            expected[
+                doc_id, start, len(ids[start : start + 1024]), zlib.crc32(ids[start : start + 1024]), len(ids)
+            ] += 1
     assert Counter(tuple(piece[:5]) for piece in pieces) == expected
     assert all(sum(piece.length for piece in sequence) <= 1024 for sequence in sequences_of(pieces))
 
@@ -54,7 +56,9 @@ def test_documents_are_packed_with_little_padding(spark, larger_dir, sample_docu
 
 
 def test_odd_and_repeated_rows_are_all_packed(spark, odd_corpus_dir, empty_corpus_dir, encode):
-    assert_holds_every_id_once(packed_documents(spark, odd_corpus_dir).collect(), [row[:2] for row in odd_rows()], encode)
+    assert_holds_every_id_once(
+        packed_documents(spark, odd_corpus_dir).collect(), [row[:2] for row in odd_rows()], encode
+    )
     assert packed_documents(spark, empty_corpus_dir).count() == 0
 
 

@@ -4,7 +4,15 @@ import hashlib
 
 import corpus_pipeline
 from starcast.toolkit.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_survive, bag, frame, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    assert_clashing_columns_survive,
+    bag,
+    frame,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, sample_dir):

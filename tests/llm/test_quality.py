@@ -28,7 +28,9 @@ def test_counts_are_exact_and_verdicts_follow_the_labels(spark, larger_dir, samp
     assert bag(row[:-1] for row in rows) == expected_rows((doc["doc_id"], doc["text"]) for doc in sample_documents)
     assert not any(row.kept and row.base_failed for row in rows)
     labels = {each["doc_id"]: each["quality"] for each in pq.read_table(f"{larger_dir}/labels.parquet").to_pylist()}
-    junk, clean = ([row.kept for row in rows if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1))
+    junk, clean = (
+        [row.kept for row in rows if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1)
+    )
     assert np.mean(clean) > 0.99 and np.mean(junk) < 0.05
 
 
@@ -42,12 +44,16 @@ def test_odd_rows_and_an_empty_table(spark, odd_corpus_dir, empty_corpus_dir):
 @given(TEXTS)
 def test_measures_of_any_batch(texts):
     measures = m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words
-    assert list(zip(*(measure(pa.array(["skipped", *texts])[1:]) for measure in measures))) == list(map(text_counts, texts))
+    assert list(
+        zip(*(measure(pa.array(["skipped", *texts])[1:]) for measure in measures))
+    ) == list(map(text_counts, texts))
     assert (m.n_letter_words(pa.array(texts)) <= m.n_words(pa.array(texts))).all()
 
 
 def test_every_byte_of_a_word_counts_in_its_hash():
-    text = " ".join("a" * before + middle + "a" * after for before in range(70) for middle in "b\0" for after in (0, 1, 9))
+    text = " ".join(
+        "a" * before + middle + "a" * after for before in range(70) for middle in "b\0" for after in (0, 1, 9)
+    )
     hashes, _ = word_hashes(pa.array([text, text]))
     assert len(set(hashes)) == len(WORD.findall(text))
 
@@ -92,6 +98,8 @@ def test_a_rejected_text_reaches_no_later_rule(spark):
         return texts[m.n_words] > 1
 
     cascade = Cascade((Rule("empty", lambda texts: texts[m.n_words] == 0), Rule("wordy", expects_words)))
-    kept = cascade.keep(with_clashing_columns(documents(spark, [None, "", "one", "one", "one two"]).coalesce(1))).collect()
+    kept = cascade.keep(
+        with_clashing_columns(documents(spark, [None, "", "one", "one", "one two"]).coalesce(1))
+    ).collect()
     assert sorted(row.doc_id for row in kept) == [2, 3]
     assert_clashing_columns_survive(kept)

@@ -38,7 +38,9 @@ def redacted(spark, scanner, texts):
     return [row.text for row in sorted(rows)]
 
 
-@pytest.mark.parametrize(("query", "rules"), [(personal_data_findings, PERSONAL_RULES), (secret_findings, SECRET_RULES)])
+@pytest.mark.parametrize(
+    ("query", "rules"), [(personal_data_findings, PERSONAL_RULES), (secret_findings, SECRET_RULES)]
+)
 def test_rule_spans_are_exact_and_stay_and_prose_is_left_alone(spark, larger_dir, sample_documents, query, rules):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents}
     rows = query(spark, larger_dir).collect()
@@ -57,7 +59,11 @@ def test_odd_rows_and_an_empty_table(request, odd_documents, name, rules):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a_@.-+( 0", "b.c", "1.", "255.", "256", "4111 1111 ", "11111111", "٣", "+1 202 555 0100"])))
+@given(
+    st.lists(
+        st.sampled_from([*"a_@.-+( 0", "b.c", "1.", "255.", "256", "4111 1111 ", "11111111", "٣", "+1 202 555 0100"])
+    )
+)
 def test_personal_rules_on_any_text(parts):
     text = "".join(parts)
     assert sorted(PersonalDataScanner.rule_spans(text)) == sorted(rule_spans(text, PERSONAL_RULES))
@@ -65,7 +71,9 @@ def test_personal_rules_on_any_text(parts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"=: \"'é\n", "toKen", "to\u212aen", "API_key", "AKIA", "ABCD1234", "0123456789abcdef"])))
+@given(
+    st.lists(st.sampled_from([*"=: \"'é\n", "toKen", "to\u212aen", "API_key", "AKIA", "ABCD1234", "0123456789abcdef"]))
+)
 def test_secret_rules_on_any_text(parts):
     assert sorted(SecretScanner.rule_spans("".join(parts))) == sorted(rule_spans("".join(parts), SECRET_RULES))
 
@@ -91,7 +99,9 @@ def test_the_network_uses_the_candidate_and_its_context(spark, secret):
         "then db_pass = 'Tr0ub4dor&3x' follows": "then db_pass = '[PASSWORD]' follows",
         f"token = {hashlib.sha1(b'made up').hexdigest()} ends": "[ASSIGN] ends",
     }
-    harmless = ["set password: ${DB_PASSWORD} first", "call getDefaultRequestHandler2() next", "the author: Somebody", "", None]
+    harmless = [
+        "set password: ${DB_PASSWORD} first", "call getDefaultRequestHandler2() next", "the author: Somebody", "", None
+    ]
     assert redacted(spark, secret, [*cases, *harmless]) == [*cases.values(), *harmless]
 
 
@@ -137,7 +147,9 @@ def test_the_networks_gradients_match_finite_differences(monkeypatch):
     monkeypatch.setattr(char_network, "_POSITIONS_PER_STEP", 7)
     random = np.random.default_rng(0)
     network = CharNetwork(*(weights.astype(float) for weights in CharNetwork.untrained(random)))
-    examples, truth = [symbols_around(f"key = {TOKEN} é", 6, 42), symbols_around("plain words", 0, 5)], np.array([True, False])
+    examples, truth = [
+        symbols_around(f"key = {TOKEN} é", 6, 42), symbols_around("plain words", 0, 5)
+    ], np.array([True, False])
 
     def loss(weights):
         return np.logaddexp(0, np.where(truth, -1, 1) * weights.scores(examples)).mean()

@@ -7,7 +7,9 @@ from starcast.llm.urls import UrlRule, canonical_url, judge_urls
 from tests.helpers import physical_plan
 from tests.llm.corpus import assert_clashing_columns_survive, bag, frame, with_clashing_columns
 
-RULES = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/en/1"), UrlRule("allow", "example.org", "/en/1")]
+RULES = [
+    UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/en/1"), UrlRule("allow", "example.org", "/en/1")
+]
 
 
 def urls(spark, values):
@@ -40,7 +42,9 @@ def test_spellings_of_one_page_have_one_canonical_form(spark):
         "http://user@WWW.Example.com.:80//a/?c=2&utm_medium=x&b=1#part",
         "https://example.com:443/a/index.html?b=1&&c=2&fbclid",
     ]
-    assert {row[0] for row in urls(spark, spellings).select(canonical_url("url")).collect()} == {"example.com/a?b=1&c=2"}
+    assert {
+        row[0] for row in urls(spark, spellings).select(canonical_url("url")).collect()
+    } == {"example.com/a?b=1&c=2"}
 
 
 def test_empty_tables(spark):
