@@ -49,6 +49,7 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 STANDARD_RULES = (
     Rule("too_short", lambda texts: texts[m.n_words] < MIN_WORDS),
     Rule("repetitive", lambda texts: 100 * texts[m.n_repeat_words] > MAX_REPEAT_PERCENT * texts[m.n_words]),
+    Rule("stuttering", lambda texts: texts[m.n_echo_words] > 0.2 * texts[m.n_words]),
     Rule("many_symbols", lambda texts: texts[m.n_symbols] > 0.1 * texts[m.n_words]),
     Rule("repeated_lines", lambda texts: texts[m.n_dup_lines] > 0.5 * texts[m.n_lines]),
     Rule("short_words", lambda texts: texts[m.word_chars] < 2 * texts[m.n_words]),

@@ -52,6 +52,13 @@ def n_repeat_words(texts: pa.Array) -> np.ndarray:
     return range_sums(covered(len(hashes), repeated, REPEAT_WINDOW), bounds)
 
 
+def n_echo_words(texts: pa.Array) -> np.ndarray:
+    """Words that equal the word before them."""
+    hashes, bounds = word_hashes(texts)
+    firsts, pair_bounds = window_starts(bounds, 2)
+    return range_sums(hashes[firsts] == hashes[firsts + 1], pair_bounds)
+
+
 def n_letter_words(texts: pa.Array) -> np.ndarray:
     """Words that hold a letter of some script."""
     data, offsets = raw(texts)

@@ -64,6 +64,7 @@ def test_each_rule_catches_its_kind_of_junk_in_any_order(spark):
         None: " ".join(words),
         "too_short": " ".join(words[:49]),
         "repetitive": " ".join(words[:30] * 2),
+        "stuttering": " ".join(f"{word} {word}" for word in words),
         "many_symbols": " ".join(f"{word}#" for word in words),
         "repeated_lines": " ".join(words) + "".join(f"\n{a}\n{b}" for a in "abc" for b in "defg"),
         "short_words": " ".join(word[0] for word in words),
