@@ -16,7 +16,7 @@ from starcast.llm.language import LanguageModel
 from starcast.llm.main_text import extract_main_text
 from starcast.llm.maxscore import quantized_vectors, top_k_search
 from starcast.llm.near_duplicates import similarity_components
-from starcast.llm.packing import Limits, cut, document_examples, pack
+from starcast.llm.packing import cut, document_examples, pack
 from starcast.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, Cascade
 from starcast.llm.shingles import Similarity
 from starcast.llm.spans import SpanScanner
@@ -34,16 +34,17 @@ def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing_layout(corpus_table(spark, sf_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in sequences of 1,024 tokens. A checksum stands in for its ids."""
+    pieces = document_pieces(corpus_table(spark, sf_dir, "documents"), tokenizer_dir)
+    return pack(pieces.drop("ids")).drop("loss_tokens")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
-    """Encode, cut and pack documents. A checksum stands in for each piece's ids, which are then never shuffled."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents encoded and cut for packing, with each piece's `ids` and their checksum."""
     tokenizer = JsonTokenizer(docs.sparkSession, vocabulary_file(PACKING_VOCABULARY, tokenizer_dir))
-    pieces = cut(document_examples(docs.select("doc_id", "text"), tokenizer.encode, END_OF_DOCUMENT), limits)
+    pieces = cut(document_examples(docs.select("doc_id", "text"), tokenizer.encode, END_OF_DOCUMENT))
     checksum, total = F.crc32("ids").alias("ids_crc32"), F.col("example_tokens").alias("doc_tokens")
-    return pack(pieces.select("doc_id", "start", "length", checksum, total, "loss_tokens"), limits).drop("loss_tokens")
+    return pieces.select("doc_id", "start", "length", checksum, total, "loss_tokens", "ids")
 
 
 def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

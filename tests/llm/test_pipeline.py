@@ -2,6 +2,8 @@
 
 import hashlib
 
+import numpy as np
+
 import corpus_pipeline
 from starcast.toolkit.scratch import materialize
 from tests.llm.corpus import (
@@ -38,9 +40,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, sample_dir):
     assert bag([piece.doc_id] for piece in kept["packing"] if piece.start == 0) == ids("secret_scan")
 
 
-def test_most_generated_documents_reach_a_sequence(spark, sample_dir):
-    pieces = corpus_pipeline.run(spark, sample_dir)
-    assert 120 < pieces.select("doc_id").distinct().count() < 190
+def test_most_generated_documents_reach_a_full_sequence(spark, sample_dir, tmp_path):
+    corpus_pipeline.main([sample_dir, f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    ids = np.concatenate([np.frombuffer(row.ids, "<u4")[: row.n_tokens] for row in sequences])
+    assert 120 < np.count_nonzero(ids == 0) < 190 and len(ids) > 0.97 * 1024 * len(sequences)
 
 
 def test_no_documents_give_no_pieces(spark, empty_corpus_dir):
