@@ -6,16 +6,21 @@ shared folder and read again, so the loss of an executor never repeats a finishe
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.credentials import SecretScanner
 from starcast.llm.language import LanguageModel, keep_identified
 from starcast.llm.near_duplicates import drop_near_duplicates
+from starcast.llm.packing import assemble, pack
 from starcast.llm.quality import Cascade
-from starcast.llm.queries import corpus_table, packing_layout
+from starcast.llm.queries import END_OF_DOCUMENT, corpus_table, document_pieces
 from starcast.llm.shingles import Similarity
 from starcast.llm.starter_labels import secret_labels
+from starcast.session import build_session
 from starcast.toolkit.scratch import materialize, release
 
 
@@ -44,8 +49,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all tokens out in sequences of 1,024: one row per piece. A null text is its closing token alone."""
-    return packing_layout(docs)
+    """Lay all tokens out in sequences of 1,024: one row per piece, with its `ids`. Null is one closing token."""
+    return pack(document_pieces(docs))
 
 
 STAGES = [
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write one row per padded sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    arguments = parser.parse_args(argv)
+    assemble(run(build_session(), arguments.data), pad_id=END_OF_DOCUMENT).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
