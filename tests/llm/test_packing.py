@@ -10,7 +10,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starcast.llm.packing import Limits, assemble, cut, document_examples, dot_product_packing, instruction_examples, pack
+from starcast.llm.packing import (
+    Limits,
+    assemble,
+    cut,
+    document_examples,
+    dot_product_packing,
+    instruction_examples,
+    pack,
+)
 from starcast.llm.queries import PACKING_VOCABULARY, packed_documents
 from starcast.llm.tokens import JsonTokenizer, vocabulary_file
 from tests.llm.corpus import assert_clashing_columns_survive, documents, frame, odd_rows, prose, with_clashing_columns
