@@ -28,6 +28,7 @@ _WORDS_PER_CALL = 256
 # First bytes of UTF-8 characters among which there is white space, besides the ASCII controls.
 _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _STARTS_VISIBLE = ~np.isin(np.arange(256), _MAY_START_SPACE)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -43,24 +44,26 @@ def token_count(ids: Column | str) -> Column:
 
 
 def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Encode texts by passing each distinct word of the batch, with its leading space, to `encode_words` once.
-
-    Texts are cut before a space that a visible character follows. No pre-token of byte-level BPE
-    reaches across such a place, so the ids are those of the whole text.
-    """
+    """Encode texts by passing each distinct word of the batch to `encode_words` once; see `_word_breaks`."""
     data, offsets = raw(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[_spaces_before_words(data, offsets)] = cuts[offsets] = True
+    cuts = _word_breaks(data, offsets)
+    cuts[offsets] = True
     starts = np.flatnonzero(cuts)
     words = from_raw(data, starts).dictionary_encode()
     return join_ranges(encode_words(words.dictionary).take(words.indices), np.searchsorted(starts, offsets))
 
 
-def _spaces_before_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    is_space = data == 0x20
-    is_space[offsets[offsets > 0] - 1] = False
-    spaces = np.flatnonzero(is_space)
-    return spaces[_STARTS_VISIBLE[data[spaces + 1]]]
+def _word_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no pre-token of byte-level BPE reaches across, so that cutting there changes no id.
+
+    They lie before the last white space ahead of a visible character, and between a letter and a sign.
+    """
+    before_word = (data == ord(" ")) | (data == ord("\n"))
+    before_word[offsets[offsets > 0] - 1] = False
+    spaces, signs = np.flatnonzero(before_word), 1 + np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[spaces[_STARTS_VISIBLE[data[spaces + 1]]]] = breaks[signs[_IS_LETTER[data[signs - 1]]]] = True
+    return breaks
 
 
 class WordMemory:
@@ -124,7 +127,7 @@ class _WordEncoder:
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         data, offsets = raw(pa.array(words, pa.binary()))
-        opens_call = ~np.isin(offsets, _spaces_before_words(data, offsets))
+        opens_call = ~_word_breaks(data, offsets)[offsets]
         opens_call[::_WORDS_PER_CALL] = True
         lines = objects(from_raw(data, offsets[opens_call]).cast(pa.string()))
         encoded = (self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
