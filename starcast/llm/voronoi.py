@@ -16,7 +16,6 @@ import numpy as np
 from starcast.llm.shingles import Similarity, overlaps
 
 PIVOT_CANDIDATES = 32
-_LEAF_SETS = 3
 # A cell is split again only if it is this much smaller than the region that it came from.
 MUST_SHRINK_TO = 0.8
 ROUNDING = 1e-9
@@ -66,10 +65,8 @@ def cells(sets: Sequence[np.ndarray], candidates: Sequence[np.ndarray], similari
 
 def join_region(sets: Sequence[np.ndarray], wanted: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Which of the `wanted` pairs link, as a symmetric matrix. Cells are split again while that pays."""
-    if len(sets) <= _LEAF_SETS:
-        return _compare(sets, wanted, similarity)
     linked = np.zeros_like(wanted)
-    for cell in cells(sets, sets[: min(PIVOT_CANDIDATES, len(sets) // 2)], similarity):
+    for cell in cells(sets, sets[: min(PIVOT_CANDIDATES, (len(sets) + 1) // 2)], similarity):
         pairs = np.ix_(cell.members, cell.members)
         if (open_pairs := wanted[pairs] & ~np.outer(cell.is_guest, cell.is_guest)).any():
             join = join_region if len(cell.members) <= MUST_SHRINK_TO * len(sets) else _compare
