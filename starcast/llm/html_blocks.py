@@ -39,6 +39,7 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Names such as `has-sidebar` or `tag-social` describe the article and do not name a part of the page.
 _DESCRIBING = ("has-", "has_", "with-", "no-", "tag-", "category-")
 
@@ -101,7 +102,7 @@ def page_blocks(page: str) -> list[Block]:
 def _opened(name: str, attributes: str, position: int, parent: _Element) -> _Element:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     zone = _zone(name, values, parent.zone)
-    container = position if name in _CONTAINERS and parent.zone != ARTICLE else parent.container
+    container = position if name == "article" or (name in _CONTAINERS and parent.zone != ARTICLE) else parent.container
     return _Element(name, name if name in _BREAKS else parent.block_tag, zone, container, parent.in_link or name == "a")
 
 
@@ -119,7 +120,8 @@ def _zone(name: str, attributes: dict[str, str], outer: int) -> int:
         names.update(part.lower() for part in _NAME_PARTS.findall(naming))
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return FURNITURE
-    if not names.isdisjoint(_FURNITURE_NAMES) or ("header" in names and outer < MAIN):
+    heads_the_site = "header" in names and outer < MAIN and names.isdisjoint(_ARTICLE_NAMES)
+    if heads_the_site or not names.isdisjoint(_FURNITURE_NAMES):
         return FURNITURE
     return ARTICLE if name == "article" else FORM if name == "form" else outer
 

@@ -24,7 +24,8 @@ from starcast.toolkit.sizing import shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 _LAYOUT_TYPE = np.dtype([("zone", "i1"), ("container", "<i4"), ("mostly_links", "?")])
-_COVERED_SHARE = 0.8
+_COVERED_SHARE, _SCRAP_SHARE = 0.8, 0.25
+_HEADINGS = ("<h1>", "<h2>")
 _PAGE, _ROW_BYTES = ["host", "digest"], 100
 
 
@@ -201,14 +202,18 @@ def _extract(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Ta
 
 
 def _main_text(blocks: list[_JudgedBlock]) -> str:
+    """The text of the likeliest zone: its body without what is site-wide, and what is unique around it."""
     zone = max([PLAIN, *(block.zone for block in blocks)])
     blocks = [block for block in blocks if block.zone == zone and (zone == ARTICLE or not block.mostly_links)]
+    if not blocks:
+        return ""
     unique, own, total = Counter(), Counter(), Counter()
     for block in blocks:
         unique[block.container] += block.n_tokens * (not block.is_repeated)
         own[block.container] += block.n_tokens * (not block.is_site_wide)
         total[block.container] += block.n_tokens
-    body = max(total, key=lambda container: (unique[container], own[container], total[container]), default=None)
+    titled = {block.container for block in blocks if zone == ARTICLE and block.line.startswith(_HEADINGS[0])}
+    body = max(total, key=lambda each: (each in titled, unique[each], own[each], total[each]))
     # Where most pages of a host carry one article, that article is not the template.
     is_copy = 2 * own[body] < total[body] if zone == ARTICLE else not own[body]
 
@@ -217,4 +222,15 @@ def _main_text(blocks: list[_JudgedBlock]) -> str:
             return is_copy or not block.is_site_wide
         return zone != ARTICLE and not block.is_repeated
 
-    return "\n".join(block.line.partition(" ")[2] for block in blocks if stays(block))
+    return "\n".join(block.line.partition(" ")[2] for block in _trimmed(blocks, body, unique) if stays(block))
+
+
+def _trimmed(blocks: list[_JudgedBlock], body: int, unique: Counter) -> list[_JudgedBlock]:
+    """Where one wrapper holds most of the unique text, leave out the scraps around it, but not its headings."""
+    if 2 * unique[body] <= unique.total() or sum(block.container == body for block in blocks) < 2:
+        return blocks
+    substantial = [at for at, block in enumerate(blocks) if unique[block.container] >= _SCRAP_SHARE * unique[body]]
+    first = substantial[0]
+    while first and blocks[first - 1].line.startswith(_HEADINGS):
+        first -= 1
+    return blocks[first : substantial[-1] + 1]

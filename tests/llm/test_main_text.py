@@ -71,6 +71,19 @@ def test_splitting_a_host_and_spreading_its_copies_change_nothing(spark, no_broa
         assert extracted(spark, pages + pages[:1] * 100, shard_bytes=shard_bytes) == expected + expected[:1] * 100
 
 
+def test_unique_scraps_go_only_around_a_wrapper_that_holds_the_article(spark):
+    first, second, scrap = prose(1, 50), prose(2, 50), prose(3, 8)
+    cases = {
+        f"<div>{scrap}</div><h1>Title</h1><div><p>{first}<div>quote</div><p>{second}</div><div>{scrap}</div>": (
+            f"Title\n{first}\nquote\n{second}"
+        ),
+        f"<div>{scrap}</div><div>{first}</div>": f"{scrap}\n{first}",
+        f"<article><h1>Title</h1><p>{scrap}<article>{first}</article></article>": f"Title\n{scrap}",
+        f"<div class=site-header>Site</div><div class=post-header>Title</div><p>{first}": f"Title\n{first}",
+    }
+    assert extracted(spark, [(f"https://{at}.example/", page) for at, page in enumerate(cases)]) == [*cases.values()]
+
+
 def test_odd_pages(spark):
     long_text = prose(0, 60_000)
     cases = [
