@@ -27,7 +27,7 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 
 def merge_stars(stars: DataFrame) -> DataFrame:
-    """One `root` per component for each `node` of stored stars, in which every root is also a node.
+    """One `root` per component for each `node` of stored stars, which are sets of nodes named by a `root`.
 
     A node in several stars links their roots. Tasks reduce those links to stars again, in a graph
     that shrinks by a constant factor in expectation, until no node has two roots.

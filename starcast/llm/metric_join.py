@@ -60,11 +60,12 @@ def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def _heavy_regions(level: DataFrame, task_weight: int) -> DataFrame:
-    weight = F.sum("weight")
+    weight, inner_weight = F.sum("weight"), F.sum(F.col("weight") * F.col("inner").cast("int"))
+    has_shrunk = F.coalesce(weight <= MUST_SHRINK_TO * F.max("parent_weight"), F.lit(True))
     regions = level.groupBy("region").agg(
         weight.alias("region_weight"),
-        F.sum(F.col("weight") * F.col("inner").cast("int")).alias("inner_weight"),
-        F.coalesce(weight <= MUST_SHRINK_TO * F.max("parent_weight"), F.lit(True)).alias("can_split"),
+        inner_weight.alias("inner_weight"),
+        (has_shrunk & (2 * inner_weight < weight)).alias("can_split"),
     )
     return stage(regions.filter(F.col("region_weight") > task_weight))
 

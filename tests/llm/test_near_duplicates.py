@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starcast.llm import metric_join
 from starcast.llm.components import merge_stars
 from starcast.llm.near_duplicates import drop_near_duplicates, similarity_components
 from starcast.llm.queries import jaccard_components
@@ -59,6 +60,16 @@ def test_regions_too_heavy_for_one_task_lose_no_link(spark, no_broadcast, count_
     )
 
 
+def test_the_triangle_inequality_links_a_tight_crowd_without_comparing_its_members(spark, monkeypatch):
+    def refuse(region, similarity):
+        raise AssertionError("compared")
+
+    monkeypatch.setattr(metric_join, "_join", refuse)
+    crowd = documents(spark, [f"{prose(0, 200)} copy{number}" for number in range(300)])
+    found = similarity_components(crowd, task_weight=20_000).drop("doc_id")
+    assert bag(found.collect()) == {(197, 0, 299): 300}
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     words = prose(0, 104).split()
     whole, at_threshold, below = " ".join(words), " ".join(words[:84]), " ".join(words[-83:])
