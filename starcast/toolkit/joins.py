@@ -82,7 +82,7 @@ class Lookup:
         return {key: math.ceil(_SALTS_PER_PARTITION * filled) for key, filled in hot.items()}
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._probe.schema))
+        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._probe.schema.toNullable()))
 
 
 class RepeatedLookup(Lookup):

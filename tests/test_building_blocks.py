@@ -32,6 +32,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
     assert_same_rows(joined, skewed.join(table, "key", how))
 
 
+def test_a_struct_key_can_be_salted_against_a_stored_table(spark, skewed, no_broadcast, tmp_path):
+    rows = skewed.select(F.struct(F.isnull("key").alias("missing")).alias("key"))
+    rows.distinct().write.parquet(f"{tmp_path}/table")
+    assert lookup(rows, "key", spark.read.parquet(f"{tmp_path}/table"), how="inner").count() == 30_000
+
+
 def test_a_lookup_spreads_hot_keys_that_a_plain_join_does_not(spark, skewed, no_broadcast, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     table = spark.range(500).select(F.col("id").alias("key"), F.col("id").alias("value"))
