@@ -12,10 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Value = TypeVar("Value")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to BATCH_BYTES, unless it has a limit of its own.
+
+    A batch is held several times over outside the heap, which at Spark's default size adds up to
+    hundreds of megabytes for each executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_slices(
     column: Column | str,
     kernel: Callable[[pa.Array], pa.Array],
@@ -30,6 +42,7 @@ def map_slices(
             for start, stop in runs(raw(values)[1], slice_bytes):
                 yield kernel(values[start:stop])
 
+    use_small_batches(SparkSession.active())
     # The mark only keeps Spark from running the kernel once more for every use of its result.
     return F.arrow_udf(run, returns).asNondeterministic()(column)
 

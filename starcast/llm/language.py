@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import bounds_of, map_slices, objects, owners, range_sums, raw, record, runs
+from starcast.llm.batches import (
+    bounds_of,
+    map_slices,
+    objects,
+    owners,
+    range_sums,
+    raw,
+    record,
+    runs,
+    use_small_batches,
+)
 
 UNDETERMINED = "und"
 # More than there are living languages; it bounds what is collected and sent to the tasks.
@@ -125,6 +135,7 @@ class LanguageModel:
             if learned := {name: vector for name, vector in totals.items() if vector.any()}:
                 yield pa.record_batch({"lang": list(learned), "vector": list(learned.values())})
 
+        use_small_batches(docs.sparkSession)
         labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
         sums = (
             labelled.mapInArrow(bundle_by_language, "lang string, vector array<double>")

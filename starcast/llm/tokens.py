@@ -18,10 +18,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starcast.llm.batches import PerWorker, bounds_of, from_raw, join_ranges, map_slices, objects, raw
+from starcast.llm.batches import BATCH_BYTES, PerWorker, bounds_of, from_raw, join_ranges, map_slices, objects, raw
 
 ID_TYPE, ID_BYTES = "<u4", 4
-ENCODING_SLICE_BYTES = 4 << 20
+# A whole batch at a time, because a larger slice repeats more of its words.
+ENCODING_SLICE_BYTES = 2 * BATCH_BYTES
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 32
 _WORDS_PER_CALL = 256
 

@@ -89,6 +89,11 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_a_row_repeated_thousands_of_times_stays_once(spark, no_broadcast):
+    rows = [(1, prose(1, 20))] * 3_000 + [(2, prose(2, 20))]
+    assert bag(drop_near_duplicates(frame(spark, rows, "doc_id long, text string")).collect()) == bag(rows[-2:])
+
+
 RANGES = st.tuples(st.integers(0, 40), st.integers(1, 25)).map(lambda each: set(range(each[0], sum(each))))
 
 
