@@ -177,6 +177,11 @@ class _JudgedBlock(NamedTuple):
     container: int
     mostly_links: bool
 
+    @property
+    def weight(self) -> float:
+        """How much the block speaks for its container being the body. Repeated text may be a copied article."""
+        return 0 if self.is_site_wide else self.n_tokens / 4 if self.is_repeated else self.n_tokens
+
 
 def _extract(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Table:
     shard = shard.filter(shard["row"].is_valid())
@@ -207,13 +212,13 @@ def _main_text(blocks: list[_JudgedBlock]) -> str:
     blocks = [block for block in blocks if block.zone == zone and (zone == ARTICLE or not block.mostly_links)]
     if not blocks:
         return ""
-    unique, own, total = Counter(), Counter(), Counter()
+    weight, own, total = Counter(), Counter(), Counter()
     for block in blocks:
-        unique[block.container] += block.n_tokens * (not block.is_repeated)
+        weight[block.container] += block.weight
         own[block.container] += block.n_tokens * (not block.is_site_wide)
         total[block.container] += block.n_tokens
     titled = {block.container for block in blocks if zone == ARTICLE and block.line.startswith(_HEADINGS[0])}
-    body = max(total, key=lambda each: (each in titled, unique[each], own[each], total[each]))
+    body = max(total, key=lambda each: (each in titled, weight[each], total[each]))
     # Where most pages of a host carry one article, that article is not the template.
     is_copy = 2 * own[body] < total[body] if zone == ARTICLE else not own[body]
 
@@ -222,14 +227,14 @@ def _main_text(blocks: list[_JudgedBlock]) -> str:
             return is_copy or not block.is_site_wide
         return zone != ARTICLE and not block.is_repeated
 
-    return "\n".join(block.line.partition(" ")[2] for block in _trimmed(blocks, body, unique) if stays(block))
+    return "\n".join(block.line.partition(" ")[2] for block in _trimmed(blocks, body, weight) if stays(block))
 
 
-def _trimmed(blocks: list[_JudgedBlock], body: int, unique: Counter) -> list[_JudgedBlock]:
+def _trimmed(blocks: list[_JudgedBlock], body: int, weight: Counter) -> list[_JudgedBlock]:
     """Where one wrapper holds most of the unique text, leave out the scraps around it, but not its headings."""
-    if 2 * unique[body] <= unique.total() or sum(block.container == body for block in blocks) < 2:
+    if 2 * weight[body] <= weight.total() or sum(block.container == body for block in blocks) < 2:
         return blocks
-    substantial = [at for at, block in enumerate(blocks) if unique[block.container] >= _SCRAP_SHARE * unique[body]]
+    substantial = [at for at, block in enumerate(blocks) if weight[block.container] >= _SCRAP_SHARE * weight[body]]
     first = substantial[0]
     while first and blocks[first - 1].line.startswith(_HEADINGS):
         first -= 1

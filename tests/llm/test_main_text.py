@@ -53,6 +53,14 @@ def test_a_template_is_found_by_repetition_alone_and_only_on_its_host(spark):
     assert extracted(spark, [*pages, ("https://b.example/", f"<p>{elsewhere}")]) == [*bodies, elsewhere]
 
 
+def test_an_unmarked_article_that_a_host_carries_twice_stays(spark):
+    story = f"{prose(0, 60)}\n{prose(1, 60)}"
+    pages = [unmarked_page("a.example", f"{story}</div><div>seen {n} times".replace("\n", "<br>")) for n in range(2)]
+    assert extracted(
+        spark, [*pages, *(unmarked_page("a.example", prose(n, 40)) for n in range(5, 9))]
+    )[:2] == [story] * 2
+
+
 def test_a_site_wide_notice_inside_articles_goes_but_copied_articles_stay(spark):
     notice, story = prose("notice", 15), prose("story", 60)
     pages = [("https://a.example/", f"<article><p>{prose(n, 60)}<p>{notice}</article>") for n in range(6)]
