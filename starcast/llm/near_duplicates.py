@@ -16,7 +16,7 @@ from starcast.llm.neighborhoods import neighborhoods, private_counts, probes
 from starcast.llm.shingles import Similarity, as_lists, shingle_sets
 from starcast.llm.staging import stage
 from starcast.toolkit.joins import lookup
-from starcast.toolkit.scratch import release
+from starcast.toolkit.scratch import leaves_only_result, release
 
 # The two halves of the 128-bit digest of a shingle set.
 _SET = ["digest", "check"]
@@ -68,6 +68,7 @@ def _row(key: str, text: str) -> Column:
     return F.struct(F.isnull(key).alias("no_id"), F.col(key).alias("id"), F.xxhash64(text).alias("text")).alias("row")
 
 
+@leaves_only_result
 def _grouped_rows(
     docs: DataFrame, similarity: Similarity, count_links: bool, task_weight: int, key: str, text: str
 ) -> DataFrame:
