@@ -21,7 +21,7 @@ from starcast.llm.queries import END_OF_DOCUMENT, corpus_table, document_pieces
 from starcast.llm.shingles import Similarity
 from starcast.llm.starter_labels import secret_labels
 from starcast.session import build_session
-from starcast.toolkit.scratch import materialize, release
+from starcast.toolkit.scratch import leaves_only_result, release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` of a folder. No documents give no pieces."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, leaves_only_result(stage)(spark, docs, sf_dir)
         release(earlier)
     return docs
 
