@@ -1,6 +1,7 @@
 """Comparing results, and reading them into Python."""
 
 import math
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -40,8 +41,8 @@ def frame(spark, table, rows):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
