@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import base64
+import re
 import struct
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
 from starcast.llm.batches import PerWorker, bounds_of, from_raw, join_ranges, map_slices, objects, raw, record
 from starcast.llm.perfect_hash import MinimalPerfectHash
 from starcast.llm.tokens import ENCODING_SLICE_BYTES, ID_BYTES, ID_TYPE, WordMemory, encode_by_words
 
-# The pre-tokens of GPT-2: contractions, runs of letters, digits or other signs with one space before, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The characters with Unicode's White_Space property, as the inside of a character class.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 class BytePairCodec:
@@ -73,7 +75,7 @@ class Vocabulary:
         self._id_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
         tokens = {rank: token for token, rank in ranks.items()}
         self._token_of_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _pre_token_pattern().findall
         self._memory = WordMemory()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -107,6 +109,25 @@ class Vocabulary:
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in merged]
 
 
+def _pre_token_pattern() -> re.Pattern[str]:
+    """The pre-tokens of GPT-2: contractions, runs of letters, digits or signs with one space before, and white space.
+
+    Libraries differ in their version of Unicode, and so in what they take for a letter or a digit.
+    The classes are spelled out from Arrow's tables, which agree with those of tiktoken.
+    """
+    letter, digit, space = _class_of(pc.utf8_is_alpha), _class_of(pc.utf8_is_numeric), _WHITE_SPACE
+    runs = f" ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|{runs}|[{space}]+(?![^{space}])|[{space}]+")
+
+
+def _class_of(is_member: Callable[[pa.Array], pa.Array]) -> str:
+    """The characters that pass a test, as the ranges of a character class."""
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
+    members = points[pc.indices_nonzero(is_member(pa.array(points.view("<U1"))))]
+    ranges = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+    return "".join(f"{chr(each[0])}-{chr(each[-1])}" for each in ranges)
+
+
 def merge_bytes(data: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Join neighboring parts, lowest rank first and leftmost on a tie, until no two form a token.
 

@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.llm.bpe import SPLIT_PATTERN, BytePairCodec, Vocabulary, merge_bytes, read_ranks
+from starcast.llm.bpe import BytePairCodec, Vocabulary, merge_bytes, read_ranks
 from starcast.llm.perfect_hash import MinimalPerfectHash
 from starcast.llm.queries import MULTILINGUAL_RANKS, token_round_trip
 from starcast.llm.tokens import vocabulary_file
@@ -17,6 +17,8 @@ from tests.helpers import physical_plan
 from tests.llm.corpus import assert_clashing_columns_survive, bag, odd_rows, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+# The published pattern of the rank files' pre-tokens.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -61,15 +63,19 @@ def test_decoding_undoes_encoding_beside_other_columns(spark, odd_documents, ran
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.text(" \n\t\x1c\x85\u00a0\u2003\u3000'stlé漢1.😀") | st.text(st.characters(max_codepoint=0x7FF)), min_size=1
-    )
-)
+@given(st.lists(st.text(" \n\t\x1c\x85\u00a0\u2003\u3000'stlé漢1.😀") | st.text(), min_size=1))
 def test_any_batch_of_texts_gets_the_ids_of_tiktoken(vocabulary, encode, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_by_tiktoken(vocabulary, encode):
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    # A sign takes the apostrophe after it, whereas a letter or digit leaves the contraction whole.
+    texts = [f"a{chr(point)}'s 1{chr(point)}1" for point in points]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [hex(point) for point, text, ids in zip(points, texts, found) if ids != encode(text)] == []
+
+
 def test_a_whole_pre_token_wins_even_if_no_merges_lead_to_it():
     ranks = {**BYTES, b"abc": 300}
     assert merge_bytes(b"abc", ranks) == list(b"abc")
