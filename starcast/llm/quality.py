@@ -86,9 +86,11 @@ class Cascade:
 
     @classmethod
     def tuned(
-        cls, docs: DataFrame, rules: Sequence[
-            Rule
-        ] = STANDARD_RULES, sample_size: int = SAMPLE_DOCUMENTS, text: str = "text"
+        cls,
+        docs: DataFrame,
+        rules: Sequence[Rule] = STANDARD_RULES,
+        sample_size: int = SAMPLE_DOCUMENTS,
+        text: str = "text",
     ) -> Cascade:
         """Order rules by rejections per second on a sample, cheapest first on a tie; as given if it is empty."""
         profile = rule_profile(docs, rules, sample_size, text).collect()
