@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from starcast.llm.batches import bounds_of, map_slices, objects, owners, range_sums, record
 from starcast.llm.html_blocks import ARTICLE, PLAIN, page_blocks
+from starcast.llm.staging import group_in_tasks, total
 from starcast.llm.suffix_array import shared_runs
 from starcast.llm.urls import url_host
 from starcast.llm.words import covered, window_hashes, window_starts, word_hashes
 from starcast.toolkit.joins import Lookup
 from starcast.toolkit.scratch import materialize, release
-from starcast.toolkit.sizing import shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 _LAYOUT_TYPE = np.dtype([("zone", "i1"), ("container", "<i4"), ("mostly_links", "?")])
@@ -65,7 +65,7 @@ def extract_main_text(
     """
     keys = url_host(url).alias("host"), F.xxhash64(html).alias("digest")
     sharded, hosts = _deal(pages, keys, rules, shard_bytes, html)
-    shards = sharded.repartition(shuffle_partitions(pages.sparkSession), "host", "shard").groupBy("host", "shard")
+    shards = group_in_tasks(sharded, ["host", "shard"], total(hosts, "n_bytes") / shard_bytes)
 
     def in_every_shard(runs: DataFrame) -> GroupedData:
         copies = runs.withColumn("shard", F.explode(F.sequence(-F.col("n_copy_shards"), F.col("n_shards") - 1)))
@@ -73,7 +73,7 @@ def extract_main_text(
 
     def summed(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("host", "run").agg(F.sum("n").alias("n"))
-        return Lookup(pages.select(*keys), "host")(totals, hosts, how="inner")
+        return Lookup(pages.select(*keys), "host")(totals, hosts.drop("n_bytes"), how="inner")
 
     counts, least = "host string, run long, n long", F.col("n_pages") * rules.repeated_share
     # A shard reports how often a run occurs beyond once, so that sum plus the shards bounds its true count.
@@ -94,7 +94,7 @@ def extract_main_text(
 def _deal(
     pages: DataFrame, keys: tuple, rules: TemplateRules, shard_bytes: int, html: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The parsed pages with their shard, and for each host its numbers of distinct pages and of shards.
+    """The parsed pages with their shard, and for each host its numbers of distinct pages, bytes and shards.
 
     The copies of a page share a shard. If they would fill one, they are spread over shards with
     negative numbers, which only apply the template, and a stand-in without a row is counted for them.
@@ -109,6 +109,7 @@ def _deal(
     hosts = materialize(
         distinct.groupBy("host").agg(
             F.count("*").alias("n_pages"),
+            F.sum("total").alias("n_bytes"),
             F.greatest(F.least(n_shards, most_shards), F.lit(1)).alias("n_shards"),
             F.ceil(F.sum(F.when(is_flood, F.col("total")).otherwise(0)) / shard_bytes).alias("n_copy_shards"),
         )
@@ -212,15 +213,15 @@ def _main_text(blocks: list[_JudgedBlock]) -> str:
     blocks = [block for block in blocks if block.zone == zone and (zone == ARTICLE or not block.mostly_links)]
     if not blocks:
         return ""
-    weight, own, total = Counter(), Counter(), Counter()
+    weight, own, size = Counter(), Counter(), Counter()
     for block in blocks:
         weight[block.container] += block.weight
         own[block.container] += block.n_tokens * (not block.is_site_wide)
-        total[block.container] += block.n_tokens
+        size[block.container] += block.n_tokens
     titled = {block.container for block in blocks if zone == ARTICLE and block.line.startswith(_HEADINGS[0])}
-    body = max(total, key=lambda each: (each in titled, weight[each], total[each]))
+    body = max(size, key=lambda each: (each in titled, weight[each], size[each]))
     # Where most pages of a host carry one article, that article is not the template.
-    is_copy = 2 * own[body] < total[body] if zone == ARTICLE else not own[body]
+    is_copy = 2 * own[body] < size[body] if zone == ARTICLE else not own[body]
 
     def stays(block: _JudgedBlock) -> bool:
         if block.container == body:

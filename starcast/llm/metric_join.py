@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.components import local_roots
 from starcast.llm.shingles import Similarity, as_sets, overlaps
-from starcast.llm.staging import stage
+from starcast.llm.staging import group_in_tasks, stage, total
 from starcast.llm.voronoi import MUST_SHRINK_TO, PIVOT_CANDIDATES, ROUNDING, cells, join_region
 from starcast.toolkit.joins import lookup
 from starcast.toolkit.ordering import top_per_group
 from starcast.toolkit.reshape import stack
-from starcast.toolkit.sizing import shuffle_partitions
 
 # What one task joins in memory. A member weighs its shingles and MEMBER_WEIGHT, which bounds the members too.
 TASK_WEIGHT = 3 << 19
@@ -42,23 +41,19 @@ def metric_join(
     while not (heavy := _heavy_regions(level, task_weight)).isEmpty():
         sized = lookup(level, "region", heavy)
         ready += [sized.filter(F.col("region_weight").isNull()), _tiles(sized.filter(~F.col("can_split")), task_weight)]
-        if heavy.filter(F.col("can_split")).isEmpty():
+        if not (loads := total(heavy.filter("can_split"), "region_weight") / task_weight):
             break
-        level = stage(_split(sized.filter(F.col("can_split")), similarity, count_links, task_weight))
+        level = stage(_split(sized.filter("can_split"), similarity, count_links, task_weight, loads))
         found.append(_inner_links(level))
     else:
         ready.append(level)
 
-    regions = _grouped(stack([each.select(_MEMBER) for each in ready]), "region")
+    placed = stack([each.select(_MEMBER) for each in ready])
+    regions = group_in_tasks(placed, ["region"], total(placed, "weight") / task_weight)
     joined = regions.applyInArrow(lambda region: _join(region, similarity), "node long, root long, n_links long")
     return stack([joined, *found])
 
 
-def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
-    # A fixed number of partitions keeps Spark from merging regions, whose bytes are few beside their work.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
-
-
 def _heavy_regions(level: DataFrame, task_weight: int) -> DataFrame:
     weight, inner_weight = F.sum("weight"), F.sum(F.col("weight") * F.col("inner").cast("int"))
     has_shrunk = F.coalesce(weight <= MUST_SHRINK_TO * F.max("parent_weight"), F.lit(True))
@@ -74,7 +69,7 @@ def _marked(name: Column, applies: Column) -> Column:
     return F.when(applies, F.array_append("marks", F.xxhash64("region", name))).otherwise(F.col("marks"))
 
 
-def _split(members: DataFrame, similarity: Similarity, count_links: bool, task_weight: int) -> DataFrame:
+def _split(members: DataFrame, similarity: Similarity, count_links: bool, task_weight: int, loads: float) -> DataFrame:
     """Deal heavy regions into cells. Each strip of a region gets the same candidates, and so picks the same pivots."""
     n_strips = F.ceil(F.col("region_weight") / task_weight)
     rows = members.select(*_MEMBER, "region_weight")
@@ -97,8 +92,8 @@ def _split(members: DataFrame, similarity: Similarity, count_links: bool, task_w
         return pa.concat_tables(parts)
 
     schema = f"{strips.schema.toDDL()}, pivot long, guest boolean, near boolean"
-    together = _grouped(strips, "region", "strip").cogroup(_grouped(candidates, "region", "strip"))
-    dealt = together.applyInArrow(assign, schema)
+    by_strip, offered = (group_in_tasks(each, ["region", "strip"], loads) for each in (strips, candidates))
+    dealt = by_strip.cogroup(offered).applyInArrow(assign, schema)
     is_unmarked = (F.size("marks") == 0) & ~F.col("guest")
     return (
         dealt.withColumn("inner", F.col("near") & (is_unmarked if count_links else F.lit(True)))

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import bounds_of
+from starcast.llm.staging import group_in_tasks
 from starcast.llm.tokens import ID_BYTES, token_count
 from starcast.toolkit.scratch import materialize
-from starcast.toolkit.sizing import shuffle_partitions
 
 PIECES_PER_POOL = 2_048
 
@@ -91,9 +91,8 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = PIECES_P
         return pa.table({"row": pool["row"], "sequence_id": pc.take(pool["serial"], openers), "offset": offsets})
 
     rest = rows.filter(~is_full)
-    pooled = rest.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(max(1, math.ceil(rest.count() / pool_size)))))
-    # A fixed number of partitions keeps Spark from merging pools, whose bytes are few beside their work.
-    pools = pooled.repartition(shuffle_partitions(rows.sparkSession), "pool").groupBy("pool")
+    n_pools = max(1, math.ceil(rest.count() / pool_size))
+    pools = group_in_tasks(rest.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(n_pools))), ["pool"], n_pools)
     placed = alone.unionByName(pools.applyInArrow(pack_pool, alone.schema))
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")

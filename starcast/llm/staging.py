@@ -1,14 +1,36 @@
-"""Writing out a step of a long job such that its shuffle files go at once."""
+"""The steps of a long job: how many tasks they get, and writing them out such that their shuffle files go at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from starcast.toolkit.scratch import materialize
+from starcast.toolkit.sizing import shuffle_partitions
 
+LOADS_PER_TASK = 8
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def group_in_tasks(rows: DataFrame, keys: Sequence[str], loads: float) -> GroupedData:
+    """Group rows for a kernel. They amount to `loads` times the most that the kernel is meant to take at once.
+
+    The tasks grow in number with the data, so neither a task's sort nor the work lost with an
+    executor does. Naming their number also keeps Spark from merging groups, whose bytes are few
+    beside their work.
+    """
+    n_tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(loads / LOADS_PER_TASK))
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
+def total(rows: DataFrame, amount: Column | str) -> int:
+    """The sum of whole numbers over all rows; 0 if there are none."""
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Like `materialize`, after which Spark would keep the shuffle files until it happens to collect garbage."""
     settings = frame.sparkSession.conf
