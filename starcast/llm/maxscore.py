@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import bounds_of, owners
+from starcast.llm.staging import group_in_tasks, stage, total
 from starcast.toolkit.ordering import top_per_group
-from starcast.toolkit.scratch import materialize
-from starcast.toolkit.sizing import shuffle_partitions
+from starcast.toolkit.reshape import stack
+from starcast.toolkit.scratch import leaves_only_result, materialize
 
 POSTINGS_PER_SHARD = 1 << 19
 _HIT_COLUMNS = ["query", "query_id", "id", "score"]
@@ -32,12 +33,15 @@ def quantized_vectors(rows: DataFrame, key: str, vector: str, scale: int = 256)
     )
 
 
+@leaves_only_result
 def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings: int = POSTINGS_PER_SHARD) -> DataFrame:
     """Each query's `k` highest inner products, or all if fewer: `query_id`, `rank` from 1, `id` and `score`.
 
     Both tables hold sparse vectors: an `id`, distinct whole `terms` and whole `weights` of either
-    sign. Both are dealt into shards of about `shard_postings` terms. Every shard of queries
-    searches every shard of the corpus, and only their top lists are merged.
+    sign. The queries are dealt into blocks and the corpus into shards, each of about
+    `shard_postings` terms. One block at a time searches all shards side by side, and only their top
+    lists are merged. So however many queries there are, the shuffle files on disk hold about
+    twice the corpus.
 
     A query never finds its own id. Ties go to the smaller id, and a row without a common term
     scores 0. Rows with a null in these columns take no part. Repeated rows are each searched and
@@ -47,6 +51,12 @@ def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings:
         raise ValueError("k must be at least 1.")
     asked, n_blocks = _dealt(queries, "block", shard_postings)
     stored, n_shards = _dealt(corpus, "shard", shard_postings)
+    blocks = (asked.filter(F.col("block") == block) for block in range(n_blocks))
+    return stack([stage(_search_all_shards(block, stored, n_shards, k)) for block in blocks])
+
+
+def _search_all_shards(queries: DataFrame, corpus: DataFrame, n_shards: int, k: int) -> DataFrame:
+    """Send one block of queries to every shard, and merge the shards' top lists."""
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         index, hits = InvertedIndex(shard), [np.zeros((0, len(_HIT_COLUMNS)), np.int64)]
@@ -56,13 +66,9 @@ def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings:
             hits.append(np.column_stack(np.broadcast_arrays(serial, own_id, ids, scores)))
         return pa.table(list(np.concatenate(hits).T), _HIT_COLUMNS)
 
-    def tiled(rows: DataFrame, other: str, count: int):
-        copies = rows.withColumn(other, F.explode(F.sequence(_long(0), _long(count - 1))))
-        # A fixed number of partitions keeps Spark from merging tiles, whose bytes are few beside their work.
-        return copies.repartition(shuffle_partitions(rows.sparkSession), "block", "shard").groupBy("block", "shard")
-
-    tiles = tiled(asked, "shard", n_shards).cogroup(tiled(stored, "block", n_blocks))
-    hits = tiles.applyInArrow(search_shard, ", ".join(f"{name} long" for name in _HIT_COLUMNS))
+    copies = queries.withColumn("shard", F.explode(F.sequence(_long(0), _long(n_shards - 1))))
+    asking, shards = (group_in_tasks(each, ["shard"], n_shards) for each in (copies, corpus))
+    hits = asking.cogroup(shards).applyInArrow(search_shard, ", ".join(f"{name} long" for name in _HIT_COLUMNS))
     best = top_per_group(hits, ["query"], [F.desc("score"), "id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "id", "score")
 
@@ -72,8 +78,7 @@ def _dealt(vectors: DataFrame, name: str, shard_postings: int) -> tuple[DataFram
     lists = (F.col(each).cast("array<long>") for each in ("terms", "weights"))
     typed = vectors.select(F.col("id").cast("long"), *lists)
     rows = materialize(typed.dropna().withColumn("serial", F.monotonically_increasing_id()))
-    postings = rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
-    count = math.ceil(postings / shard_postings)
+    count = max(1, math.ceil(total(rows, F.size("terms") + 1) / shard_postings))
     return rows.withColumn(name, F.pmod(F.xxhash64("serial"), _long(count))), count
 
 

@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starcast.llm import maxscore
 from starcast.llm.maxscore import InvertedIndex, quantized_vectors, top_k_search
 from starcast.llm.queries import nearest_embeddings
+from starcast.llm.staging import group_in_tasks
 from tests.llm.brute_force import quantized, top_k
 from tests.llm.corpus import bag, frame, with_clashing_columns
 
@@ -55,6 +57,19 @@ def test_odd_vectors_ties_and_copies_in_any_number_of_shards(spark, shard_postin
     assert bag(found.collect()) == bag(top_k(quantized(rows), quantized(rows), 4))
 
 
+def test_no_shuffle_grows_with_the_number_of_queries(spark, monkeypatch):
+    shuffled = []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return group_in_tasks(rows, *arguments)
+
+    monkeypatch.setattr(maxscore, "group_in_tasks", counting)
+    vectors = spark.range(400).selectExpr("id", "array(0) AS terms", "array(id) AS weights")
+    assert top_k_search(vectors, vectors, 1, shard_postings=200).count() == 400
+    assert max(shuffled) < 1.5 * 400
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(SPARSE, max_size=25) | st.lists(DENSE, max_size=25), SPARSE, st.integers(1, 6))
 def test_any_shard_gives_its_exact_top_list(vectors, query, k):
