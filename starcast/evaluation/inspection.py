@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.evaluation.trials import SplitCells
 from starcast.functions.metrics import COMPARED_DECIMALS, comparable, residual
 from starcast.functions.ratings import CELL_KEY, genre_key, user_genre_key
-from starcast.models.additive import UNSHRUNK, Lambdas
+from starcast.models.additive import SHRUNK, UNSHRUNK, AdditiveModel, Lambdas
 from starcast.operators.enrich import with_catalog
 from starcast.operators.splits import Split
 from starcast.session import small_frame
@@ -55,9 +55,22 @@ class Inspector:
     def _explain(self, ratings: DataFrame, cells: DataFrame) -> DataFrame:
         cells = measured(cells.drop("worst"))
         of_users = materialize(lookup(ratings, "user_id", cells.select("user_id").distinct(), how="left_semi"))
-        described = self._movie_model.score(with_catalog(of_users, self._movies)).withColumn("genre_key", genre_key())
-        return (
-            Lookup(of_users, CELL_KEY)(described, cells, how="inner")
-            .withColumn("fcast_rating", F.col("fcast_rating") + F.col("uf") + F.col("gf"))
-            .withColumn("resid", residual())
-        )
+        return _with_terms(of_users, self._movies, self._movie_model, cells)
+
+
+def explain_held_out(split: Split, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """Every held-out rating with its catalog columns and TERM_COLUMNS. Only the cells that have one are stored."""
+    cells = SplitCells.of(split, movies)
+    uf, gf = cells.trial.effects(lambdas)
+    needed = cells.rows.filter(cells.trial["test_n"] > 0).select(*CELL_KEY, uf.alias("uf"), gf.alias("gf"))
+    return _with_terms(split.test, movies, cells.movie_model(), materialize(needed))
+
+
+def _with_terms(ratings: DataFrame, movies: DataFrame, movie_model: AdditiveModel, cells: DataFrame) -> DataFrame:
+    """Score the ratings of some cells, which bring their `uf` and `gf`."""
+    described = movie_model.score(with_catalog(ratings, movies)).withColumn("genre_key", genre_key())
+    return (
+        Lookup(ratings, CELL_KEY)(described, cells, how="inner")
+        .withColumn("fcast_rating", F.col("fcast_rating") + F.col("uf") + F.col("gf"))
+        .withColumn("resid", residual())
+    )

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.evaluation import errors
-from starcast.evaluation.inspection import TERM_COLUMNS
+from starcast.evaluation.inspection import TERM_COLUMNS, explain_held_out
 from starcast.evaluation.trials import SplitCells
 from starcast.functions.metrics import TARGET_RMSE, is_missing, rmse
-from starcast.functions.ratings import RATING_COLUMNS, user_genre_key
+from starcast.functions.ratings import RATING_COLUMNS
 from starcast.jobs.report import write_report
 from starcast.jobs.splitting import Holdout
 from starcast.jobs.training import train_from_archives
-from starcast.models.additive import SHRUNK, Lambdas, fit_effects, fit_standard_model
+from starcast.models.additive import SHRUNK, Lambdas, fit_effects
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
 from starcast.sources import replay
 from starcast.sources.inputs import Inputs
-from starcast.toolkit.joins import Lookup
 from starcast.toolkit.scratch import leaves_only_result, scratch_folder
 
 
@@ -79,10 +78,8 @@ def error_summary(
 def score_validation_rows(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Every validation rating with its forecast and what each effect contributed."""
     inputs = Inputs(spark, data_dir)
-    split, movies = holdout_split(inputs.valid_ratings()), inputs.movies()
-    scored = fit_standard_model(split.train, movies, lambdas).score(split.test, movies)
-    described = Lookup(split.test, "movie_id")(scored, movies)
-    return described.select(*RATING_COLUMNS, "title", "genres", user_genre_key().alias("guk"), *TERM_COLUMNS)
+    scored = explain_held_out(holdout_split(inputs.valid_ratings()), inputs.movies(), lambdas)
+    return scored.select(*RATING_COLUMNS, "title", "genres", "guk", *TERM_COLUMNS)
 
 
 def baseline_rmse_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
