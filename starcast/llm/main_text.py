@@ -222,6 +222,8 @@ def _main_text(blocks: list[_JudgedBlock]) -> str:
     body = max(size, key=lambda each: (each in titled, weight[each], size[each]))
     # Where most pages of a host carry one article, that article is not the template.
     is_copy = 2 * own[body] < size[body] if zone == ARTICLE else not own[body]
+    # Once the body is chosen, all that stays of it counts in full against the scraps around it.
+    weight[body] = size[body] if is_copy else own[body]
 
     def stays(block: _JudgedBlock) -> bool:
         if block.container == body:

@@ -56,9 +56,14 @@ def test_a_template_is_found_by_repetition_alone_and_only_on_its_host(spark):
 def test_an_unmarked_article_that_a_host_carries_twice_stays(spark):
     story = f"{prose(0, 60)}\n{prose(1, 60)}"
     pages = [unmarked_page("a.example", f"{story}</div><div>seen {n} times".replace("\n", "<br>")) for n in range(2)]
-    assert extracted(
-        spark, [*pages, *(unmarked_page("a.example", prose(n, 40)) for n in range(5, 9))]
-    )[:2] == [story] * 2
+    others = [unmarked_page("a.example", prose(n, 40)) for n in range(5, 9)]
+    assert extracted(spark, pages + others)[:2] == [story] * 2
+
+
+def test_a_copied_article_sheds_the_same_scraps_as_a_unique_one(spark):
+    stories = [f"{prose(n, 60)}\n{prose(n + 1, 60)}" for n in (0, 0, 2, 4, 6, 8)]
+    bodies = [f"{story}</div><div>{prose(f'teaser {at}', 12)}" for at, story in enumerate(stories)]
+    assert extracted(spark, [unmarked_page("a.example", body.replace("\n", "<br>")) for body in bodies]) == stories
 
 
 def test_a_site_wide_notice_inside_articles_goes_but_copied_articles_stay(spark):
