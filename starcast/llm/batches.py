@@ -41,12 +41,19 @@ def map_slices(
             values = batch.fill_null("")
             for start, stop in runs(raw(values)[1], slice_bytes):
                 yield kernel(values[start:stop])
+        _return_freed_memory()
 
     use_small_batches(SparkSession.active())
     # The mark only keeps Spark from running the kernel once more for every use of its result.
     return F.arrow_udf(run, returns).asNondeterministic()(column)
 
 
+def _return_freed_memory() -> None:
+    """Spark reuses its Python workers, so what their allocators hold on to would burden every later job."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def runs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of values that span at most `limit`. A larger value is a range of its own."""
     start = 0
