@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,18 +27,19 @@ _LAYOUT_TYPE = np.dtype([("zone", "i1"), ("container", "<i4"), ("mostly_links",
 _COVERED_SHARE, _SCRAP_SHARE = 0.8, 0.25
 _HEADINGS = ("<h1>", "<h2>")
 _PAGE, _ROW_BYTES = ["host", "digest"], 100
+_PARCELS = "host string, sender long, receiver long, runs array<long>, counts array<int>"
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When a run of `run_tokens` tokens, which are words and the tags that open blocks, belongs to a host's template.
 
-    It is repeated if it is on `repeated_share` of the host's distinct pages and on two at least.
+    It is repeated if it is on `repeated_pages` of the host's distinct pages, however many the host has.
     It is site-wide if it is on `site_wide_share` of them and on `site_wide_pages` at least.
     """
 
     run_tokens: int = 8
-    repeated_share: float = 0.05
+    repeated_pages: int = 2
     site_wide_share: float = 0.7
     site_wide_pages: int = 5
 
@@ -57,30 +58,19 @@ def extract_main_text(
     because articles quote and copy each other. What the markup names as a menu, advert, form or
     comment goes as well, since it may differ on every page.
 
-    A large host is split into shards of about `shard_bytes`. Their suffix arrays propose runs,
-    which are then counted on all its pages, so every shard applies the same template.
+    A large host is split into shards of about `shard_bytes`. The counts of all their runs are added
+    up by hash, and each shard learns the totals of its own runs, so the split changes no result.
 
     Null or empty html gives an empty text, and pages without a host are one host. Copies of a page
     count once and each keep their row. An empty table gives no rows.
     """
     keys = url_host(url).alias("host"), F.xxhash64(html).alias("digest")
-    sharded, hosts = _deal(pages, keys, rules, shard_bytes, html)
-    shards = group_in_tasks(sharded, ["host", "shard"], total(hosts, "n_bytes") / shard_bytes)
-
-    def in_every_shard(runs: DataFrame) -> GroupedData:
-        copies = runs.withColumn("shard", F.explode(F.sequence(-F.col("n_copy_shards"), F.col("n_shards") - 1)))
-        return copies.groupBy("host", "shard")
-
-    def summed(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("host", "run").agg(F.sum("n").alias("n"))
-        return Lookup(pages.select(*keys), "host")(totals, hosts.drop("n_bytes"), how="inner")
-
-    counts, least = "host string, run long, n long", F.col("n_pages") * rules.repeated_share
-    # A shard reports how often a run occurs beyond once, so that sum plus the shards bounds its true count.
-    proposed = summed(shards.applyInArrow(lambda shard: _propose(shard, rules), counts))
-    candidates = in_every_shard(proposed.filter(F.col("n") + F.col("n_shards") >= least))
-    counted = summed(shards.cogroup(candidates).applyInArrow(lambda shard, runs: _count(shard, runs, rules), counts))
-    template = in_every_shard(counted.filter(F.col("n") >= least))
+    sharded, hosts = _deal(pages, keys, shard_bytes, html)
+    loads = total(hosts, "n_bytes") / shard_bytes
+    shards = group_in_tasks(sharded, ["host", "shard"], loads)
+    counts = shards.applyInArrow(lambda shard: _count(shard, rules), _PARCELS)
+    buckets = group_in_tasks(counts, ["host", "receiver"], loads)
+    template = buckets.applyInArrow(lambda bucket: _add_up(bucket, rules), _PARCELS).groupBy("host", "receiver")
 
     added = StructType.fromDDL("text string, n_blocks long, n_template_blocks long")
     schema = StructType([sharded.schema["row"], *added])
@@ -91,11 +81,11 @@ def extract_main_text(
     return extracted.select(row.alias("row")).select("row.*")
 
 
-def _deal(
-    pages: DataFrame, keys: tuple, rules: TemplateRules, shard_bytes: int, html: str
-) -> tuple[DataFrame, DataFrame]:
+def _deal(pages: DataFrame, keys: tuple, shard_bytes: int, html: str) -> tuple[DataFrame, DataFrame]:
     """The parsed pages with their shard, and for each host its numbers of distinct pages, bytes and shards.
 
+    Only the pages of a host that is split carry its `n_pages`.
+
     The copies of a page share a shard. If they would fill one, they are spread over shards with
     negative numbers, which only apply the template, and a stand-in without a row is counted for them.
     """
@@ -104,13 +94,11 @@ def _deal(
     distinct = materialize(keyed.groupBy(*_PAGE).agg(F.max(size).alias("size"), F.sum(size).alias("total")))
     is_flood = F.col("total") - F.col("size") > shard_bytes
     n_shards = F.ceil(F.sum(F.when(is_flood, F.col("size")).otherwise(F.col("total"))) / shard_bytes)
-    # With no more shards than this, a run that no shard holds twice is too rare to matter.
-    most_shards = F.floor(F.count("*") * rules.repeated_share / 2)
     hosts = materialize(
         distinct.groupBy("host").agg(
             F.count("*").alias("n_pages"),
             F.sum("total").alias("n_bytes"),
-            F.greatest(F.least(n_shards, most_shards), F.lit(1)).alias("n_shards"),
+            n_shards.alias("n_shards"),
             F.ceil(F.sum(F.when(is_flood, F.col("total")).otherwise(0)) / shard_bytes).alias("n_copy_shards"),
         )
     )
@@ -124,7 +112,8 @@ def _deal(
     copy_shard = -1 - F.pmod(F.xxhash64(F.col("row").cast("string"), F.spark_partition_id()), "n_copy_shards")
     shard = F.when(F.col("is_flood"), copy_shard).otherwise(F.pmod("digest", F.coalesce("n_shards", F.lit(1))))
     outline = map_slices("html", _outlines, "tokens string, layout binary").alias("outline")
-    return rows.select(*_PAGE, "row", shard.alias("shard"), outline).select(*_PAGE, "row", "shard", "outline.*"), hosts
+    kept = [*_PAGE, "row", "n_pages", "n_shards"]
+    return rows.select(*kept, shard.alias("shard"), outline).select(*kept, "shard", "outline.*"), hosts
 
 
 def _outlines(pages: pa.Array) -> pa.Array:
@@ -135,37 +124,70 @@ def _outlines(pages: pa.Array) -> pa.Array:
     return record(tokens=pa.array(tokens, pa.string()), layout=pa.array(layouts, pa.binary()))
 
 
-def _voters(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_pages(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated tokens of a shard's distinct pages, and their bounds."""
-    voting = shard.filter(pc.field("shard") >= 0)
-    _, distinct = np.unique(voting["digest"].to_numpy(), return_index=True)
-    return word_hashes(voting["tokens"].take(distinct).combine_chunks())
+    _, distinct = np.unique(shard["digest"].to_numpy(), return_index=True)
+    return word_hashes(shard["tokens"].take(distinct).combine_chunks())
 
 
-def _run_counts(shard: pa.Table, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
-    return pa.table({"host": shard["host"].take(np.zeros(len(runs), int)), "run": runs, "n": counts})
+def _count(shard: pa.Table, rules: TemplateRules) -> pa.Table:
+    """Send every run of a split host to the bucket of its hash, with the number of pages that hold it here.
 
-
-def _propose(shard: pa.Table, rules: TemplateRules) -> pa.Table:
-    tokens, bounds = _voters(shard)
-    starts, n_pages = shared_runs(tokens, bounds, rules.run_tokens)
-    return _run_counts(shard, window_hashes(tokens, starts, rules.run_tokens), n_pages - 1)
-
-
-def _count(shard: pa.Table, candidates: pa.Table, rules: TemplateRules) -> pa.Table:
-    tokens, bounds = _voters(shard)
-    starts, found = _occurrences(tokens, bounds, candidates, rules)
-    once_per_page = np.unique(found * len(bounds) + owners(bounds)[starts]) // len(bounds)
-    runs, n_pages = np.unique(once_per_page, return_counts=True)
-    return _run_counts(shard, candidates["run"].to_numpy()[runs], n_pages)
+    A run that is on one page here may be on another one elsewhere. Shards of copies count 0.
+    """
+    if not shard["n_pages"][0].is_valid:
+        return _parcels(shard, "shard", *np.zeros((3, 0), np.int64))
+    tokens, bounds = _distinct_pages(shard)
+    runs = np.sort(window_hashes(tokens, window_starts(bounds, rules.run_tokens)[0], rules.run_tokens))
+    runs = np.delete(runs, np.flatnonzero(runs[1:] == runs[:-1]))
+    counts = np.zeros(len(runs), np.int64)
+    if shard["shard"][0].as_py() >= 0:
+        starts, n_pages = shared_runs(tokens, bounds, rules.run_tokens)
+        counts += 1
+        counts[np.searchsorted(runs, window_hashes(tokens, starts, rules.run_tokens))] = n_pages
+    return _parcels(shard, "shard", runs % shard["n_shards"][0].as_py(), runs, counts)
+
+
+def _add_up(bucket: pa.Table, rules: TemplateRules) -> pa.Table:
+    """Return the total of each repeated run to the shards that hold it."""
+    runs, counts = _contents(bucket)
+    senders = np.repeat(bucket["sender"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
+    _, which = np.unique(runs, return_inverse=True)
+    totals = np.bincount(which, counts)[which]
+    repeated = totals >= rules.repeated_pages
+    return _parcels(bucket, "receiver", senders[repeated], runs[repeated], totals[repeated])
+
+
+def _parcels(group: pa.Table, key: str, receivers: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row of runs and counts for each receiver, from the group that the column `key` numbers."""
+    order = np.argsort(receivers, kind="stable")
+    numbers, sizes = np.unique(receivers, return_counts=True)
+    first, bounds = np.zeros(len(numbers), int), pa.array(bounds_of(sizes), pa.int32())
+    address = {"host": group["host"].take(first), "sender": group[key].take(first), "receiver": numbers}
+    runs, counts = (pa.ListArray.from_arrays(bounds, each[order]) for each in (runs, counts.astype(np.int32)))
+    return pa.table({**address, "runs": runs, "counts": counts})
+
+
+def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(parcels["runs"]).to_numpy(), pc.list_flatten(parcels["counts"]).to_numpy()
+
+
+def _template(shard: pa.Table, totals: pa.Table, rules: TemplateRules) -> tuple[np.ndarray, np.ndarray, int]:
+    """A shard's repeated runs, on how many of the host's distinct pages each is, and how many of those there are."""
+    if shard["n_pages"][0].is_valid:
+        return *_contents(totals), shard["n_pages"][0].as_py()
+    tokens, bounds = _distinct_pages(shard)
+    starts, counts = shared_runs(tokens, bounds, rules.run_tokens)
+    repeated = counts >= rules.repeated_pages
+    return window_hashes(tokens, starts[repeated], rules.run_tokens), counts[repeated], len(bounds) - 1
 
 
 def _occurrences(
-    tokens: np.ndarray, bounds: np.ndarray, runs: pa.Table, rules: TemplateRules
+    tokens: np.ndarray, bounds: np.ndarray, runs: np.ndarray, rules: TemplateRules
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where any of `runs` starts among the tokens, and which one."""
     starts, _ = window_starts(bounds, rules.run_tokens)
-    found = pc.index_in(window_hashes(tokens, starts, rules.run_tokens), runs["run"]).fill_null(-1).to_numpy()
+    found = pc.index_in(window_hashes(tokens, starts, rules.run_tokens), pa.array(runs)).fill_null(-1).to_numpy()
     return starts[found >= 0], found[found >= 0].astype(np.int64)
 
 
@@ -184,13 +206,13 @@ class _JudgedBlock(NamedTuple):
         return 0 if self.is_site_wide else self.n_tokens / 4 if self.is_repeated else self.n_tokens
 
 
-def _extract(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Table:
+def _extract(shard: pa.Table, totals: pa.Table, rules: TemplateRules) -> pa.Table:
+    runs, holders, n_pages = _template(shard, totals, rules)
     shard = shard.filter(shard["row"].is_valid())
     streams = shard["tokens"].combine_chunks()
     tokens, bounds = word_hashes(streams)
-    starts, found = _occurrences(tokens, bounds, template, rules)
-    least = np.maximum(template["n_pages"].to_numpy() * rules.site_wide_share, rules.site_wide_pages)
-    site_wide_starts = starts[(template["n"].to_numpy() >= least)[found]]
+    starts, found = _occurrences(tokens, bounds, runs, rules)
+    site_wide_starts = starts[holders[found] >= max(n_pages * rules.site_wide_share, rules.site_wide_pages)]
 
     lines, layouts = "".join(objects(streams)).split("\n")[:-1], objects(shard["layout"])
     sizes = np.array([line.count(" ") + 1 for line in lines], np.int64)

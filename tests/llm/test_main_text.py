@@ -79,11 +79,19 @@ def test_splitting_a_host_and_spreading_its_copies_change_nothing(spark, no_broa
     advert, rarer = prose("advert", 12), prose("rarer", 12)
     extras = [advert] * 10 + [rarer] * 9 + [""] * 181
     pages = [unmarked_page("a.example", f"{prose(n, 30)}</div><div>{extra}") for n, extra in enumerate(extras)]
-    expected = [prose(n, 30) + (f"\n{rarer}" if extra == rarer else "") for n, extra in enumerate(extras)]
+    expected = [prose(n, 30) for n in range(len(extras))]
     for shard_bytes in (5_000, 10**9):
         assert extracted(spark, pages + pages[:1] * 100, shard_bytes=shard_bytes) == expected + expected[:1] * 100
 
 
+@pytest.mark.parametrize("shard_bytes", [2_000, 10**9])
+def test_unrelated_pages_do_not_hide_what_two_pages_repeat(spark, shard_bytes):
+    bodies = [f"{prose(n, 30)}</div><div>{prose(f'advert {n // 2}', 12)}" for n in range(10)]
+    pages = [unmarked_page("a.example", body) for body in [*bodies, *(prose(n, 30) for n in range(10, 200))]]
+    for n_pages in (10, 200):
+        assert extracted(spark, pages[:n_pages], shard_bytes=shard_bytes) == [prose(n, 30) for n in range(n_pages)]
+
+
 def test_unique_scraps_go_only_around_a_wrapper_that_holds_the_article(spark):
     first, second, scrap = prose(1, 50), prose(2, 50), prose(3, 8)
     cases = {
