@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,7 @@ class TemplateRules:
     """When a run of `run_tokens` tokens, which are words and the tags that open blocks, belongs to a host's template.
 
     It is repeated if it is on `repeated_pages` of the host's distinct pages, however many the host has.
+    It is common if it is on `common_pages` of them, and so more than one page quoting another.
     It is site-wide if it is on `site_wide_share` of them and on `site_wide_pages` at least.
     """
 
@@ -42,6 +44,7 @@ class TemplateRules:
     repeated_pages: int = 2
     site_wide_share: float = 0.7
     site_wide_pages: int = 5
+    common_pages: int = 3
 
 
 def extract_main_text(
@@ -55,8 +58,9 @@ def extract_main_text(
 
     A suffix array over a host's pages finds the runs that they share. Blocks that repeated runs
     cover are removed. In the part of a page with the most unique text, only site-wide runs count,
-    because articles quote and copy each other. What the markup names as a menu, advert, form or
-    comment goes as well, since it may differ on every page.
+    because articles quote and copy each other; unless it is marked as an article, it also sheds
+    repeated blocks at its start and end. What the markup names as a menu, advert, form or comment
+    goes as well, since it may differ on every page.
 
     A large host is split into shards of about `shard_bytes`. The counts of all their runs are added
     up by hash, and each shard learns the totals of its own runs, so the split changes no result.
@@ -195,6 +199,7 @@ class _JudgedBlock(NamedTuple):
     line: str
     n_tokens: int
     is_repeated: bool
+    is_common: bool
     is_site_wide: bool
     zone: int
     container: int
@@ -212,16 +217,17 @@ def _extract(shard: pa.Table, totals: pa.Table, rules: TemplateRules) -> pa.Tabl
     streams = shard["tokens"].combine_chunks()
     tokens, bounds = word_hashes(streams)
     starts, found = _occurrences(tokens, bounds, runs, rules)
+    common_starts = starts[holders[found] >= rules.common_pages]
     site_wide_starts = starts[holders[found] >= max(n_pages * rules.site_wide_share, rules.site_wide_pages)]
 
     lines, layouts = "".join(objects(streams)).split("\n")[:-1], objects(shard["layout"])
     sizes = np.array([line.count(" ") + 1 for line in lines], np.int64)
-    is_repeated, is_site_wide = (
+    is_repeated, is_common, is_site_wide = (
         range_sums(covered(len(tokens), each, rules.run_tokens), bounds_of(sizes)) >= _COVERED_SHARE * sizes
-        for each in (starts, site_wide_starts)
+        for each in (starts, common_starts, site_wide_starts)
     )
     layout = np.frombuffer(b"".join(layouts), _LAYOUT_TYPE)
-    facts = sizes, is_repeated, is_site_wide, *(layout[name] for name in _LAYOUT_TYPE.names)
+    facts = sizes, is_repeated, is_common, is_site_wide, *(layout[name] for name in _LAYOUT_TYPE.names)
     blocks = list(map(_JudgedBlock, lines, *(each.tolist() for each in facts)))
     pages = bounds_of([len(each) // _LAYOUT_TYPE.itemsize for each in layouts])
     texts = [_main_text(blocks[start:end]) for start, end in zip(pages, pages[1:])]
@@ -252,15 +258,31 @@ def _main_text(blocks: list[_JudgedBlock]) -> str:
             return is_copy or not block.is_site_wide
         return zone != ARTICLE and not block.is_repeated
 
-    return "\n".join(block.line.partition(" ")[2] for block in _trimmed(blocks, body, weight) if stays(block))
+    places = range(len(blocks))
+    margins = set() if zone == ARTICLE else {*_margin(blocks, places, body), *_margin(blocks, places[::-1], body)}
+    kept = (blocks[at] for at in places[_trimmed(blocks, body, weight)] if at not in margins)
+    return "\n".join(block.line.partition(" ")[2] for block in kept if stays(block))
 
 
-def _trimmed(blocks: list[_JudgedBlock], body: int, weight: Counter) -> list[_JudgedBlock]:
+def _margin(blocks: list[_JudgedBlock], places: range, body: int) -> list[int]:
+    """The places of the template with which the body begins, when the page is read in the order of `places`.
+
+    Where a wrapper ends the body before the page ends, these blocks must be common. If they are as
+    long as the body's unique text, they are a copied article and stay.
+    """
+    inside = [at for at in places if blocks[at].container == body]
+    is_wrapped = inside[0] != places[0]
+    margin = list(takewhile(lambda at: blocks[at].is_common if is_wrapped else blocks[at].is_repeated, inside))
+    unique = sum(blocks[at].n_tokens for at in inside if not blocks[at].is_repeated)
+    return margin if sum(blocks[at].n_tokens for at in margin if not blocks[at].is_site_wide) < unique else []
+
+
+def _trimmed(blocks: list[_JudgedBlock], body: int, weight: Counter) -> slice:
     """Where one wrapper holds most of the unique text, leave out the scraps around it, but not its headings."""
     if 2 * weight[body] <= weight.total() or sum(block.container == body for block in blocks) < 2:
-        return blocks
+        return slice(None)
     substantial = [at for at, block in enumerate(blocks) if weight[block.container] >= _SCRAP_SHARE * weight[body]]
     first = substantial[0]
     while first and blocks[first - 1].line.startswith(_HEADINGS):
         first -= 1
-    return blocks[first : substantial[-1] + 1]
+    return slice(first, substantial[-1] + 1)

@@ -92,6 +92,20 @@ def test_unrelated_pages_do_not_hide_what_two_pages_repeat(spark, shard_bytes):
         assert extracted(spark, pages[:n_pages], shard_bytes=shard_bytes) == [prose(n, 30) for n in range(n_pages)]
 
 
+def test_a_body_sheds_repeated_blocks_at_its_ends_but_not_quotes_or_a_copied_article(spark):
+    top, quote, story = prose("top", 10), prose("quote", 12), prose("story", 80)
+    cases = []
+    for n in range(12):
+        foot, text = prose(f"foot {n % 4}", 15), f"{prose(n, 30)}\n{quote if n < 3 else n}\n{prose(n + 50, 30)}"
+        cases.append((("https://flat.example/", f"<p>{text}<p>{foot}"), text))
+        cases.append((unmarked_page("wrapped.example", f"<p>{text}<p>{foot}"), text))
+    for n in range(2):
+        cases.append((("https://small.example/", f"<p>{top}<p>{prose(n, 40)}<p>{quote}"), prose(n, 40)))
+        cases.append((("https://copies.example/", f"<p>{story}<p>{n} views"), f"{story}\n{n} views"))
+    pages = [(url, page.replace("\n", "<p>")) for (url, page), _ in cases]
+    assert extracted(spark, pages) == [text for _, text in cases]
+
+
 def test_unique_scraps_go_only_around_a_wrapper_that_holds_the_article(spark):
     first, second, scrap = prose(1, 50), prose(2, 50), prose(3, 8)
     cases = {
