@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 # Where a block stands, from the least to the most likely place for the main text.
 FURNITURE, FORM, PLAIN, MAIN, ARTICLE = range(5)
+NO_SECTION = -1
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)"""
@@ -45,13 +46,17 @@ _DESCRIBING = ("has-", "has_", "with-", "no-", "tag-", "category-")
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries. Blocks of one article or wrapper share their `container`."""
+    """A run of text between two block boundaries. Blocks of one article or wrapper share their `container`.
+
+    Blocks in sibling sections share `section_of`, the container that holds those. It is NO_SECTION for all others.
+    """
 
     tag: str
     text: str
     zone: int
     container: int
     mostly_links: bool
+    section_of: int
 
 
 class _Element(NamedTuple):
@@ -60,6 +65,7 @@ class _Element(NamedTuple):
     zone: int
     container: int
     in_link: bool
+    section_of: int
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -70,7 +76,7 @@ def page_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[tuple[str, _Element]] = []
-    path, is_open, done = [_Element("", "body", PLAIN, 0, False)], Counter(), 0
+    path, is_open, done = [_Element("", "body", PLAIN, 0, False, NO_SECTION)], Counter(), 0
 
     def close(name: str) -> None:
         while is_open[name]:
@@ -103,7 +109,9 @@ def _opened(name: str, attributes: str, position: int, parent: _Element) -> _Ele
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     zone = _zone(name, values, parent.zone)
     container = position if name == "article" or (name in _CONTAINERS and parent.zone != ARTICLE) else parent.container
-    return _Element(name, name if name in _BREAKS else parent.block_tag, zone, container, parent.in_link or name == "a")
+    section_of = parent.container if name == "section" and parent.section_of == NO_SECTION else parent.section_of
+    block_tag = name if name in _BREAKS else parent.block_tag
+    return _Element(name, block_tag, zone, container, parent.in_link or name == "a", section_of)
 
 
 def _zone(name: str, attributes: dict[str, str], outer: int) -> int:
@@ -134,7 +142,7 @@ def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
     kept = [(text, element) for text, element in pieces if element.zone == lead.zone]
     text = " ".join("".join(_decoded(text) for text, _ in kept).split())
     mostly_links = 2 * sum(len(text.strip()) for text, element in kept if element.in_link) > len(text)
-    return [Block(lead.block_tag, text, lead.zone, lead.container, mostly_links)] if text else []
+    return [Block(lead.block_tag, text, lead.zone, lead.container, mostly_links, lead.section_of)] if text else []
 
 
 def _decoded(text: str) -> str:

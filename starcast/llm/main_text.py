@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.llm.batches import bounds_of, map_slices, objects, owners, range_sums, record
-from starcast.llm.html_blocks import ARTICLE, PLAIN, page_blocks
+from starcast.llm.html_blocks import ARTICLE, MAIN, NO_SECTION, PLAIN, page_blocks
 from starcast.llm.staging import group_in_tasks, total
 from starcast.llm.suffix_array import shared_runs
 from starcast.llm.urls import url_host
@@ -24,7 +24,7 @@ from starcast.toolkit.joins import Lookup
 from starcast.toolkit.scratch import materialize, release
 
 SHARD_BYTES = 4 << 20
-_LAYOUT_TYPE = np.dtype([("zone", "i1"), ("container", "<i4"), ("mostly_links", "?")])
+_LAYOUT_TYPE = np.dtype([("zone", "i1"), ("container", "<i4"), ("mostly_links", "?"), ("section_of", "<i4")])
 _COVERED_SHARE, _SCRAP_SHARE = 0.8, 0.25
 _HEADINGS = ("<h1>", "<h2>")
 _PAGE, _ROW_BYTES = ["host", "digest"], 100
@@ -204,6 +204,7 @@ class _JudgedBlock(NamedTuple):
     zone: int
     container: int
     mostly_links: bool
+    section_of: int
 
     @property
     def weight(self) -> float:
@@ -278,10 +279,18 @@ def _margin(blocks: list[_JudgedBlock], places: range, body: int) -> list[int]:
 
 
 def _trimmed(blocks: list[_JudgedBlock], body: int, weight: Counter) -> slice:
-    """Where one wrapper holds most of the unique text, leave out the scraps around it, but not its headings."""
+    """Where one wrapper holds most of the unique text, leave out the scraps around it, but not its headings.
+
+    What the markup joins to the body, as the page's main part or as a sibling section, is no scrap.
+    """
     if 2 * weight[body] <= weight.total() or sum(block.container == body for block in blocks) < 2:
         return slice(None)
-    substantial = [at for at, block in enumerate(blocks) if weight[block.container] >= _SCRAP_SHARE * weight[body]]
+    sections = {block.section_of for block in blocks if block.container == body} - {NO_SECTION}
+    substantial = [
+        at
+        for at, block in enumerate(blocks)
+        if block.zone == MAIN or block.section_of in sections or weight[block.container] >= _SCRAP_SHARE * weight[body]
+    ]
     first = substantial[0]
     while first and blocks[first - 1].line.startswith(_HEADINGS):
         first -= 1

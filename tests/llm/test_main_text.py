@@ -119,6 +119,19 @@ def test_unique_scraps_go_only_around_a_wrapper_that_holds_the_article(spark):
     assert extracted(spark, [(f"https://{at}.example/", page) for at, page in enumerate(cases)]) == [*cases.values()]
 
 
+def test_a_short_lead_and_conclusion_stay_in_the_main_part_and_in_sibling_sections(spark):
+    lead, first, second, end = parts = prose(1, 40), prose(2, 200), prose(3, 200), prose(4, 60)
+    sections = f"<section><p>{lead}</section><section><p>{first}<p>{second}</section><section><p>{end}</section>"
+    pages = [
+        f"<main>{sections}</main>",
+        f"<main>{sections.replace('section>', 'div>')}</main>",
+        f"<div>{prose(5, 8)}</div><div>{sections}</div><div><section>{prose(6, 8)}</section></div>",
+        sections.replace("<section>", "<section><div>"),
+    ]
+    texts = extracted(spark, [(f"https://{at}.example/", page) for at, page in enumerate(pages)])
+    assert texts == ["\n".join(parts)] * len(pages)
+
+
 def test_odd_pages(spark):
     long_text = prose(0, 60_000)
     cases = [
