@@ -27,7 +27,7 @@ _RULE_PATTERNS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-_DISGUISE = r"(?i:[\[(](?:at|dot)[\])]| dot | @ )"
+_DISGUISE = r"(?i:[\[(](?:at|dot)[\])]| dot | @ | at [^\s.]+\.[^\s.])"
 # Each generator has a quick hint, without which it is not run.
 _GENERATORS = [
     ("email", re.compile(_DISGUISE), re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.I)),
@@ -57,6 +57,13 @@ _CUES = {
 # Words that announce a number which names a thing and not a person.
 _COUNTER_CUES = r"order|invoice|isbn|serial|tracking|version|release|build|section|ref\b|sku|total|price|part no"
 _CUE_PATTERNS = {kind: re.compile(rf"\b(?:{words})", re.I) for kind, words in {**_CUES, None: _COUNTER_CUES}.items()}
+_AT_SIGN, _DOT_SIGN = re.compile(f"{_AT}|@", re.I), re.compile(_DOT, re.I)
+# Words after which "at" leads to a place, so they are not the name of a mailbox.
+_BEFORE_A_PLACE = re.compile(
+    r"[a-z]{3,}(?:ed|ing|able)|us|me|him|her|them|it|is|are|or|and|out|up|here|more|online|live|found|looks?|works?"
+    r"|(?:web)?site|page|form|details|information",
+    re.I,
+)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -124,6 +131,15 @@ def _cue_distance(kind: str | None, text: str, start: int) -> int:
     return min((start - cue.end() for cue in cues), default=_CUE_REACH)
 
 
+def _address_signs(value: str) -> list[bool]:
+    """What tells an e-mail address from a phrase such as "hosted at example.org" or "lunch at 12.30"."""
+    name, host = _AT_SIGN.split(value, maxsplit=1)
+    ending = _DOT_SIGN.split(host)[-1]
+    is_plain = " at " in value.lower() and set(_DOT_SIGN.findall(host)) == {"."}
+    is_domain = ending.isalpha() and not ending.istitle()
+    return [is_plain, is_domain, name.isalpha(), any(map(str.isalpha, name)), bool(_BEFORE_A_PLACE.fullmatch(name))]
+
+
 @dataclass(frozen=True)
 class PersonalDataScanner(SpanScanner):
     """Finds and redacts e-mail and IP addresses, card, phone, account and social security numbers, and birth dates.
@@ -184,7 +200,8 @@ class PersonalDataScanner(SpanScanner):
         content = [_is_valid(kind, value), "0123456789".find(value.lstrip("+(")[:1])]
         neighbors = [_character_class(text, at) for at in (start - 2, start - 1, end, end + 1)]
         cues = [_cue_distance(kind, text, start), _cue_distance(None, text, start)]
-        return [float(each) for each in (*kinds, *shape, *signs, *content, *neighbors, *cues)]
+        address = _address_signs(value) if kind == "email" else [False] * 5
+        return [float(each) for each in (*kinds, *shape, *signs, *content, *neighbors, *cues, *address)]
 
     def probabilities(self, described: list[Sequence[float]]) -> np.ndarray:
         return self.calibration(self.trees.scores(np.array(described)))

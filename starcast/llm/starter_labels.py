@@ -107,10 +107,17 @@ def _personal_plant(dice: _Dice) -> _Plant:
     amount = dice.number("N ### ### ###|N##.###.###|N######.##|#.#########|19##-20## (##)")
     ipv6 = dice.pick("2001:db8:0:|2001::|fe80::") + ":".join(dice.run(_HEX, 1, 4) for _ in range(5))
     disguise = dice.pick(" [at] |(at)|[AT]| @ "), dice.pick(".| [dot] |(dot)")
+    mailbox = dice.word() + dice.choice([dice.number(".##|##"), dice.pick(".|.|_") + dice.word()])
+    at_host = dice.pick(" at | at | AT ") + dice.choice(["", f"{dice.word()}."]) + "example." + dice.pick("com|org|net")
+    write = dice.pick("email |e-mail: |contact |write to ")
+    placed = dice.pick("available|hosted|published|shopping|online|look|us|me|more|form|website")
+    at_time = " at " + dice.choice([dice.number("1#.N#|N.#0|N.#0pm"), f"{dice.word()}.{dice.word().title()}"])
     makers = [
         lambda: _Plant("email", dice.pick("|||email: |contact "), dice.email()),
         lambda: _Plant("email", dice.pick("||write to "), dice.email(*disguise)),
         lambda: _Plant("email", dice.pick("|email "), dice.email(" at ", " dot ")),
+        lambda: _Plant("email", dice.choice(["", "", write]), mailbox + at_host),
+        lambda: _Plant("email", write, dice.word() + at_host),
         lambda: _Plant("ip", dice.pick("||||IP |client "), dice.quad()),
         lambda: _Plant("ip", dice.pick("|host "), ipv6),
         lambda: _Plant("card", dice.pick("||||card |Visa: "), dice.card(valid=True)),
@@ -122,6 +129,9 @@ def _personal_plant(dice: _Dice) -> _Plant:
         lambda: _Plant("national_id", identity, dice.number("2##N#N###|3## N# N###")),
         lambda: _Plant("birth_date", birth, date),
         lambda: _Plant(None, dice.pick("||on |since |updated "), date + dice.number("|| 1#:N#:0#")),
+        lambda: _Plant(None, dice.choice(["", write]), placed + at_host),
+        lambda: _Plant(None, "", dice.choice([dice.word(), dice.word(), dice.number("20##|N#")]) + at_host),
+        lambda: _Plant(None, dice.choice(["", write]), dice.choice([dice.word(), mailbox, placed]) + at_time),
         lambda: _Plant(None, thing, dice.card(valid=False)),
         lambda: _Plant(None, thing, dice.iban(valid=False)),
         lambda: _Plant(None, thing, dice.choice([plain_phone, dice.run(string.digits, 9, 13)])),

@@ -4,6 +4,7 @@ import hashlib
 from base64 import b64encode
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,6 +93,24 @@ def test_the_trees_use_format_and_context(spark, personal):
     assert redacted(spark, personal, [*cases, *harmless]) == [*cases.values(), *harmless]
 
 
+def test_the_trees_judge_an_address_with_a_plain_at_that_stands_alone(spark, personal):
+    cases = {
+        "jane.doe at example.org": "[EMAIL]",
+        "ask jane_doe AT müller.example.org today": "ask [EMAIL] today",
+        "write to jane at example.org today": "write to [EMAIL] today",
+    }
+    harmless = ["it is available at example.org now", "contact us at example.org", "we have lunch at 12.30 today"]
+    assert redacted(spark, personal, [*cases, *harmless]) == [*cases.values(), *harmless]
+
+
+@pytest.mark.parametrize("at", [" at ", " AT ", " @ ", "[at]", " (at) "])
+@pytest.mark.parametrize("dot", [".", " dot ", "[dot]", " (DOT) "])
+def test_every_disguise_passes_the_trigger_and_is_proposed(at, dot):
+    text = f"jane.doe{at}example{dot}org"
+    assert pc.match_substring_regex(text, PersonalDataScanner.trigger).as_py()
+    assert ("email", 0, len(text)) in PersonalDataScanner.candidates(text)
+
+
 def test_the_network_uses_the_candidate_and_its_context(spark, secret):
     cases = {
         f"send Bearer {TOKEN} with it": "send Bearer [TOKEN] with it",
