@@ -26,7 +26,7 @@ from starcast.toolkit.scratch import leaves_only_result, release
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter or resemble none of the languages with which the corpus is labelled."""
-    return keep_identified(docs, LanguageModel.fit(docs))
+    return keep_identified(docs, LanguageModel.fit(docs).calibrated(docs))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

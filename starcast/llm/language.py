@@ -7,8 +7,9 @@ a language's prototype bundles its texts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import shake_128
 
 import numpy as np
@@ -36,6 +37,9 @@ _SLICE_BYTES, _SLICE_TEXTS = 256 << 10, 256
 _GRAMS_PER_STEP, _VECTORS_PER_STEP = 1 << 19, 256
 _TEXT_WEIGHT = 1 << 16
 _SPACE = 0x20
+# Each band of lengths has twice the letters of the one before it.
+_BANDS, _LEAST_BAND_TEXTS = 32, 10
+_LEAST_SHARE_OF_MEDIAN, _FAR_OUT_SPREADS = 0.5, 3
 
 
 @dataclass(frozen=True)
@@ -108,11 +112,15 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order, each with a prototype of length 1."""
+    """The languages in alphabetical order, each with a prototype of length 1.
+
+    Once calibrated, it has `least_scores`: for each language, what a text must reach in each band of lengths.
+    """
 
     space: ProfileSpace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    least_scores: np.ndarray | None = None
 
     @classmethod
     def fit(
@@ -175,11 +183,36 @@ class LanguageModel:
         """The cosine that unrelated profiles hardly reach: four standard deviations."""
         return 4 / self.space.dimensions**0.5
 
+    def calibrated(self, docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+        """Learn from all labelled rows which scores are too low for a text of a given language and length.
+
+        Languages of one script share many n-grams, so an unlearned one scores well above chance.
+        A score is too low if it is both under half the median and three interquartile ranges below it.
+        """
+        labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+        scored = labelled.select("lang", _band("text").alias("band"), self.predict("text")["score"].alias("score"))
+        # Rounding bounds the distinct values that an exact percentile has to hold.
+        quartiles = F.percentile(F.round("score", 3), [0.25, 0.5, 0.75])
+        bands = scored.filter(F.col("score") > 0).groupBy("lang", "band").agg(quartiles, F.count("*").alias("n"))
+        cuts: dict[str, dict[int, float]] = {}
+        for name, band, (low, median, high), _ in bands.filter(F.col("n") >= _LEAST_BAND_TEXTS).collect():
+            far_out = median - _FAR_OUT_SPREADS * (high - low)
+            cuts.setdefault(name, {})[band] = min(_LEAST_SHARE_OF_MEDIAN * median, far_out)
+        return replace(self, least_scores=np.array([_in_every_band(cuts.get(name, {})) for name in self.languages]))
+
+    def least_score(self, lang: Column, text: Column | str) -> Column:
+        """The score from which a text counts as written in the learned language `lang`; never below chance."""
+        if self.least_scores is None:
+            return F.lit(self.chance_score)
+        table = F.lit(json.dumps(dict(zip(self.languages, self.least_scores.tolist()))))
+        by_band = F.try_element_at(F.from_json(table, "map<string, array<double>>"), lang)
+        return F.greatest(F.get(by_band, _band(text)), F.lit(self.chance_score))
+
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, wanted: Iterable[str] | None = None, text: str = "text"
 ) -> DataFrame:
-    """The rows that match one of the `wanted` languages, by default any learned one, better than chance.
+    """The rows that match one of the `wanted` languages, by default any learned one, with its `least_score`.
 
     Null texts and texts without letters go. A model that learned no language rejects only those.
     """
@@ -187,7 +220,18 @@ def keep_identified(
         return docs.filter(F.col(text).rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("row"), model.predict(text).alias("guess"))
     is_wanted = F.col("guess.lang").isin(list(model.languages if wanted is None else wanted))
-    return judged.filter(is_wanted & (F.col("guess.score") >= model.chance_score)).select("row.*")
+    least = model.least_score(F.col("guess.lang"), F.col(f"row.{text}"))
+    return judged.filter(is_wanted & (F.col("guess.score") >= least)).select("row.*")
+
+
+def _band(text: Column | str) -> Column:
+    return F.floor(F.log2(F.length(F.regexp_replace(text, r"\P{L}+", "")) + 1)).cast("int")
+
+
+def _in_every_band(cuts: dict[int, float]) -> list[float]:
+    """A band with too few texts takes the nearest cut, lowered by the root of how much shorter its texts are."""
+    nearest = (min(sorted(cuts), key=lambda known: abs(known - band), default=band) for band in range(_BANDS))
+    return [cuts.get(known, 0.0) * 2 ** (min(band - known, 0) / 2) for band, known in enumerate(nearest)]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_languages
 from starcast.llm import language
 from starcast.llm.language import LanguageModel, ProfileSpace, keep_identified
 from starcast.llm.queries import corpus_table, predicted_languages
@@ -76,6 +77,29 @@ def test_only_wanted_and_recognized_texts_are_kept(spark, model, sample_document
     assert [row.doc_id for row in keep_identified(docs, model, wanted=["de"]).collect()] == [1]
 
 
+def test_unlearned_languages_of_the_same_script_go_and_clean_documents_stay(spark, larger_dir):
+    # Both paragraphs are made up for the test.
+    italian = (
+        "La mattina presto il mercato del paese si riempie di gente che viene dalle colline per vendere frutta, "
+        "verdura e formaggi. I bambini corrono tra le bancarelle mentre gli anziani parlano del tempo e della "
+        "prossima vendemmia. Verso mezzogiorno la piazza si svuota lentamente e nelle case si sente il profumo "
+        "del pranzo che qualcuno ha preparato con molta pazienza."
+    )
+    dutch = (
+        "Vroeg in de ochtend loopt de markt van het dorp vol met mensen die uit de polder komen om groente, fruit "
+        "en kaas te verkopen. De kinderen rennen tussen de kramen terwijl de ouderen over het weer en de volgende "
+        "oogst praten. Tegen de middag wordt het plein langzaam leeg en ruikt het in de huizen naar soep die "
+        "iemand met veel geduld heeft gekookt."
+    )
+    foreign = frame(spark, [(-1, italian, "fr"), (-2, dutch, None)], "doc_id long, text string, lang string")
+    docs = corpus_table(spark, larger_dir, "documents").select(foreign.columns).union(foreign)
+    clean = {row.doc_id for row in corpus_table(spark, larger_dir, "labels").filter("quality = 1").collect()}
+    above_chance = {row.doc_id for row in keep_identified(docs, LanguageModel.fit(docs)).collect()}
+    kept = {row.doc_id for row in identify_languages(spark, docs, larger_dir).collect()}
+    assert {-1, -2} <= above_chance - kept
+    assert clean and clean & above_chance <= kept
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = documents(spark, ["words", "12", None]).withColumn("lang", F.lit(None).cast("string"))
     model = LanguageModel.fit(docs)
