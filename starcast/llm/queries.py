@@ -12,24 +12,31 @@ from pyspark.sql import functions as F
 
 from starcast.llm import credentials, personal_data, text_measures
 from starcast.llm.bpe import BytePairCodec
+from starcast.llm.chat_template import ChatTemplate, format_reply_trees
 from starcast.llm.language import LanguageModel
 from starcast.llm.main_text import extract_main_text
 from starcast.llm.maxscore import quantized_vectors, top_k_search
+from starcast.llm.merkle import Manifest, fold_proof, leaf_hash
 from starcast.llm.near_duplicates import similarity_components
 from starcast.llm.packing import cut, document_examples, pack
 from starcast.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, Cascade
+from starcast.llm.reply_trees import as_reply_chains
 from starcast.llm.shingles import Similarity
 from starcast.llm.spans import SpanScanner
+from starcast.llm.staging import stage
 from starcast.llm.starter_labels import personal_data_labels, secret_labels
 from starcast.llm.tokens import JsonTokenizer, token_count, vocabulary_file
+from starcast.llm.whitening import Whitener
 from starcast.sources.inputs import Inputs
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """The table `documents`, `pages` or `embeddings` of a folder."""
+    """The table `documents`, `pages`, `embeddings` or `conversations` of a folder."""
     return spark.read.parquet(Inputs(spark, sf_dir).path(name))
 
 
@@ -121,3 +128,71 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     return judged.select("doc_id", *(each.__name__ for each in measures), base_failed.alias("base_failed"), "kept")
+
+
+def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format every conversation, and digest its turns and its learned text as they are read back from the result."""
+    formatted = format_reply_trees(as_reply_chains(turns), template=template)
+    read_back = formatted.select(
+        F.col("tree_id").alias("conv_id"),
+        template.turns_of("text").alias("turns"),
+        template.learned_text("text", "loss_spans").alias("learned"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 16) -> DataFrame:
+    """Each embedding, on a grid of whole numbers, whitened along the first components of the distinct grid points.
+
+    `deviation` is the exact squared distance from their mean, times the square of their number `n`;
+    it is null beyond 64 bits. A vector that is null, or has an entry that is null or beyond such a
+    grid, gives no rows.
+    """
+    on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * GRID_STEPS) + GRID_ORIGIN)
+    fits = F.forall("embedding", lambda c: F.abs(c.cast("double")) * GRID_STEPS < 2.0**63 - 2 * GRID_ORIGIN)
+    points = stage(corpus_table(spark, sf_dir, "embeddings").filter(fits).select("vec_id", on_grid.alias("x")))
+    distinct = stage(points.select("x").distinct())
+    model = Whitener.fit(distinct, "x", n_components)
+
+    totals = distinct.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.array(*(F.lit(total) for _, total in sorted(totals))).cast("array<long>")
+    n = F.lit(model.n).cast("long")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(x)), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda done, gap: F.try_add(done, F.try_multiply(gap, gap)))
+    whitened = points.select("vec_id", deviation.alias("deviation"), model.transform("x").alias("coordinates"))
+    return whitened.select("vec_id", "deviation", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(model.identity_error(distinct, "x")).alias("identity_error"),
+    )
+
+
+def manifest_audit(docs: DataFrame, presented_leaf: Column) -> DataFrame:
+    """The manifest of documents by language, and whether the leaf presented for each passes with its proof.
+
+    Where `presented_leaf` is null, the document's own is checked.
+    """
+    leaves = docs.select("doc_id", "lang", leaf_hash(DOCUMENT_FIELDS).alias("leaf"), presented_leaf.alias("presented"))
+    manifest = Manifest.of(leaves, "doc_id", "lang")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    return manifest.entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("presented", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

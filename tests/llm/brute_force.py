@@ -107,3 +107,85 @@ def quantized(rows):
         for key, vector in rows
         if key is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     ]
+
+
+def sha256(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def best_branches(messages, branches):
+    """(tree, branch, score, texts) for rows of (tree, id, parent, role, text, score), by walking every path."""
+    known, paths = {message[:2]: message for message in messages}, defaultdict(list)
+    for key in known.keys() - {(message[0], message[2]) for message in messages}:
+        path = [known[key]]
+        while (parent := known.get((key[0], path[0][2]))) and parent not in path:
+            path.insert(0, parent)
+        if not parent:
+            scores = [message[5] for message in path if message[5] is not None]
+            mean = sum(scores) / len(scores) if scores else None
+            paths[key[0]].append((math.inf if mean is None else -mean, -len(path), key[1], mean, path))
+    return [
+        (tree, branch, mean, tuple(message[4] for message in path))
+        for tree, found in paths.items()
+        for branch, (*_, mean, path) in enumerate(sorted(found)[:branches], 1)
+    ]
+
+
+def conversation_digests(rows):
+    """(id, turns, their digest, learned characters, their digest) for rows of (id, turn, role, text)."""
+    conversations = defaultdict(list)
+    for key, turn, role, text in rows:
+        conversations[key].append((math.inf if turn is None else turn, role or "", text or ""))
+    digests = []
+    for key, turns in conversations.items():
+        learned = "".join(text for _, role, text in sorted(turns) if role == "assistant")
+        lines = (f"{role}\n{text}\n" for _, role, text in sorted(turns))
+        digests.append((key, len(turns), sha256(*lines), len(learned), sha256(learned)))
+    return digests
+
+
+def leaf_hash(*fields):
+    return sha256(*("-" if each is None else f"{len(str(each).encode())}:{each}" for each in fields))
+
+
+def merkle_tree(hashes, fanout):
+    """The root, and for each leaf the (left, right) siblings on every level."""
+    nodes, proofs = [(each, [at]) for at, each in enumerate(hashes)], [[] for _ in hashes]
+    while len(nodes) > 1:
+        runs, nodes = [nodes[at : at + fanout] for at in range(0, len(nodes), fanout)], []
+        for run in runs:
+            digests = [digest for digest, _ in run]
+            for place, (_, leaves) in enumerate(run):
+                for leaf in leaves:
+                    proofs[leaf].append(("".join(digests[:place]), "".join(digests[place + 1 :])))
+            nodes.append((sha256(*digests), [leaf for _, leaves in run for leaf in leaves]))
+    return nodes[0][0], proofs
+
+
+def manifest(rows, fanout=2):
+    """The root, and (key, group, leaf, subroot, proof) for rows of (key, group, leaf)."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[2])):
+        groups[row[1] is not None, (row[1] or "").encode()].append(row)
+    trees = [(groups[name], *merkle_tree([row[2] for row in groups[name]], fanout)) for name in sorted(groups)]
+    root, upper = merkle_tree([subroot for _, subroot, _ in trees], fanout)
+    return root, [
+        (*row, subroot, (*proof, *above))
+        for (members, subroot, proofs), above in zip(trees, upper)
+        for row, proof in zip(members, proofs)
+    ]
+
+
+def manifest_audit(documents, is_tampered):
+    """The audit of rows of (id, text, lang, source, n_chars), of which some are shown with one more `n_chars`."""
+    leaves, presented = [], {}
+    for key, text, lang, source, n_chars in documents:
+        leaves.append((key, lang, leaf_hash(key, source, lang, n_chars, text)))
+        shown = None if n_chars is None else n_chars + is_tampered(key)
+        presented[leaves[-1][2]] = leaf_hash(key, source, lang, shown, text)
+    root, entries = manifest(leaves)
+    for key, _, leaf, subroot, proof in entries:
+        folded = presented[leaf]
+        for before, after in proof:
+            folded = sha256(before, folded, after)
+        yield key, leaf, subroot, root, sha256(*map("".join, proof)), folded, folded == root

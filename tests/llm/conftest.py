@@ -28,6 +28,6 @@ def odd_corpus_dir(odd_documents, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus_dir(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for name in ("documents", "pages", "embeddings"):
+    for name in ("documents", "pages", "embeddings", "conversations"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), f"{folder}/{name}.parquet")
     return str(folder)
