@@ -24,6 +24,7 @@ from starcast.models.additive import SHRUNK, Lambdas
 from starcast.operators.splits import HOLDOUT_FRACTION, HOLDOUT_SEED
 from starcast.plans.directory import named_queries
 from starcast.session import build_session
+from starcast.sources.archives import MEMBERS, ArchiveFolder
 from starcast.sources.delimited import follow_lines, read_lines
 from starcast.sources.inputs import SCHEMAS, Inputs, read_stream
 from starcast.sources.tables import Table
@@ -53,6 +54,11 @@ def train(spark: SparkSession, archives: str, output: str, seed: int, lambdas: L
     return training.train_from_archives(spark, archives, output, seed, lambdas)
 
 
+def unzip(spark: SparkSession, archives: str, members: list[str], output: str) -> DataFrame:
+    """Stream the named members out of a folder of zip files of any size, into a table of numbered lines."""
+    return loading.extract_folder(ArchiveFolder(spark, archives), output, members)
+
+
 def ingest(spark: SparkSession, rating_files: str, movie_files: str, output: str) -> DataFrame:
     """Load delimited rating and catalog files into one typed table."""
     return loading.ingest_delivery(read_lines(spark, rating_files), read_lines(spark, movie_files), output)
@@ -119,10 +125,10 @@ def retrain(spark: SparkSession, data: str, model: str, cutoff: datetime, lambda
     return retrain_and_publish(Inputs(spark, data), model, cutoff, lambdas)
 
 
-def fit(spark: SparkSession, data: str, model: str, lambdas: Lambdas) -> DataFrame:
+def fit(spark: SparkSession, data: str, model: str, lambdas: Lambdas, buckets: int | None) -> DataFrame:
     """Fit the model on all valid ratings and save it."""
     tables = Inputs(spark, data)
-    return training.fit_and_save(tables.table("ratings"), tables.movies(), model, lambdas).coefficients()
+    return training.fit_and_save(tables.table("ratings"), tables.movies(), model, lambdas, buckets).coefficients()
 
 
 def refresh(spark: SparkSession, data: str, feed: str, batch: str, output: str, lambdas: Lambdas) -> DataFrame:
@@ -195,6 +201,7 @@ _COMMANDS: Sequence[Callable[..., DataFrame]] = (
     refresh,
     retrain,
     forecast,
+    unzip,
     ingest,
     import_csv,
     validate,
@@ -220,6 +227,8 @@ _OPTIONS = {
     "cutoff": {"type": datetime.fromisoformat, "help": "train on events logged before this time, UTC by default"},
     "output": {"help": "folder that the job writes to, and resumes from"},
     "archives": {"help": "folder of zip files that hold ratings.dat and movies.dat"},
+    "members": {"nargs": "+", "default": MEMBERS, "metavar": "NAME", "help": "members to read, in any folder"},
+    "buckets": {"type": int, "default": None, "help": "buckets of the saved user tables; by default by their size"},
     "rating_files": {"help": "text files of user::movie::rating::time lines"},
     "movie_files": {"help": "text files of movie::title::genres lines"},
     "csv_files": {"help": "CSV files with row labels, and NA for missing values"},

@@ -42,7 +42,7 @@ class CurrentRatings:
             self.quarantine.append(checked.filter(F.col("reason").isNotNull()), batch)
             usable = checked.filter(F.col("reason").isNull())
             offered = materialize(_winners(usable.withColumn("rating", F.when(F.col("op") == "rate", F.col("rating")))))
-            held = self.table.read_matching(offered.select(_PAIR)).select(*_PAIR, F.struct(*_PRECEDENCE).alias("held"))
+            held = self.table.read(offered.select(_PAIR)).select(*_PAIR, F.struct(*_PRECEDENCE).alias("held"))
             winning = offered.join(held, _PAIR, "left").filter(
                 F.col("held").isNull() | (F.struct(*_PRECEDENCE) > F.col("held"))
             )

@@ -11,7 +11,7 @@ from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating, user_gen
 from starcast.operators.enrich import with_catalog
 from starcast.operators.profiles import quality_checks, rating_faults
 from starcast.session import run_together
-from starcast.sources.archives import MEMBERS, Unpacked, unpack
+from starcast.sources.archives import MEMBERS, ArchiveFolder, Unpacked, unpack
 from starcast.sources.csv_files import SPLIT_COLUMNS, parse_labelled_csv
 from starcast.sources.delimited import MOVIE_COLUMNS, latest_entries, parse_movies, parse_ratings
 from starcast.sources.inputs import Inputs
@@ -43,6 +43,14 @@ def extract_archives(archives: DataFrame, output: str, members: Collection[str]
     return unpacked.lines()
 
 
+@scratch_scope()
+def extract_folder(archives: ArchiveFolder, output: str, members: Collection[str] = MEMBERS) -> DataFrame:
+    """Write the `lines` of the named members and a `quarantine` of damaged archives; return the lines."""
+    unpacked = archives.unpack(members)
+    tables = {"lines": unpacked.lines(), "quarantine": unpacked.damaged()}
+    return _replace_all(unpacked.blocks.sparkSession, output, tables)["lines"]
+
+
 @scratch_scope()
 def ingest_delivery(rating_lines: DataFrame, movie_lines: DataFrame, output: str) -> DataFrame:
     """Write a delivery as one typed table, `ratings`, with title and genres; return it as read back."""

@@ -16,9 +16,10 @@ from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating
 from starcast.jobs.splitting import Holdout
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, AdditiveModel, Lambdas, fit_standard_model
+from starcast.models.history import effects_before_each_rating
 from starcast.operators.splits import HOLDOUT_SEED, holdout_split, tuning_split
 from starcast.session import run_together
-from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder, Unpacked, unpack
+from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, ArchiveFolder
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings
 from starcast.sources.inputs import once_per
 from starcast.sources.tables import Table
@@ -37,13 +38,13 @@ def train_from_archives(
     files = ArchiveFolder(spark, archives)
     settings = {"archives": archives, "fingerprint": files.fingerprint(), "seed": seed, "lambdas": asdict(lambdas)}
     work = Workspace(spark, output, settings)
-    unpacked = Unpacked(work.table("text", lambda: unpack(files.read(), "archive").blocks), "archive")
+    unpacked = files.unpack(store=lambda blocks: work.table("text", lambda: blocks))
     rating_lines = cache(parse_ratings(unpacked.lines(RATINGS_MEMBER)).once)
     movie_lines = parse_movies(unpacked.lines(MOVIES_MEMBER))
     ratings = work.table("ratings", lambda: rating_lines().accepted.select(*RATING_COLUMNS))
     small_stages = {
         "movies": lambda: latest_entries(movie_lines.accepted, ["archive", "member_name", "line_no"]),
-        "quarantine/archives": lambda: unpacked.damaged().unionByName(files.unreadable()),
+        "quarantine/archives": unpacked.damaged,
         "quarantine/rating_lines": lambda: rating_lines().rejected,
         "quarantine/movie_lines": lambda: movie_lines.rejected,
     }
@@ -57,9 +58,11 @@ def train_from_archives(
 
 
 @scratch_scope()
-def fit_and_save(ratings: DataFrame, movies: DataFrame, model_folder: str, lambdas: Lambdas = SHRUNK) -> AdditiveModel:
+def fit_and_save(
+    ratings: DataFrame, movies: DataFrame, model_folder: str, lambdas: Lambdas = SHRUNK, n_buckets: int | None = None
+) -> AdditiveModel:
     """Fit the standard model on the valid ratings, save it, and return it as loaded again."""
-    fit_standard_model(ratings.filter(is_valid_rating()), movies, lambdas).save(model_folder)
+    fit_standard_model(ratings.filter(is_valid_rating()), movies, lambdas).save(model_folder, n_buckets=n_buckets)
     return AdditiveModel.load(ratings.sparkSession, model_folder)
 
 
@@ -85,6 +88,13 @@ def tune_and_save(holdout: Holdout, output: str, grid: Sequence[float] = DEFAULT
     return Table(spark, f"{output}/summary").replace(summary)
 
 
+@scratch_scope()
+def write_training_table(ratings: DataFrame, movies: DataFrame, output: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """Write `features`: each valid rating with the terms that were known just before it. Return it as read back."""
+    features = effects_before_each_rating(ratings.filter(is_valid_rating()), movies, lambdas)
+    return Table(ratings.sparkSession, f"{output}/features").replace(features)
+
+
 def answer_requests(model_folder: str, requests: DataFrame, movies: DataFrame, output: str) -> DataFrame:
     """Write each request's forecast and its terms (null if unseen); return them as read back."""
     spark = requests.sparkSession

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from starcast.functions.metrics import is_missing, or_zero, residual, shrunk_mean
 from starcast.functions.ratings import CELL_KEY, genre_key
 from starcast.session import run_together, small_frame
+from starcast.sources.buckets import read_bucketed, write_bucketed
 from starcast.sources.tables import Versions
 from starcast.toolkit.files import Folder
-from starcast.toolkit.joins import Lookup, lookup
+from starcast.toolkit.joins import BucketedLookup, Lookup, lookup
 from starcast.toolkit.reshape import stack
 from starcast.toolkit.scratch import materialize
 
@@ -66,13 +67,17 @@ UNSHRUNK = Lambdas(0.0, 0.0)
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. An effect's table holds its keys, the row count `n` and its coefficient."""
+    """A fitted model. An effect's table holds its keys, the row count `n` and its coefficient.
+
+    In a loaded model, the tables of the effects that are named in `bucketed` are joined where they lie.
+    """
 
     spark: SparkSession
     n: int
     mean: float | None
     effects: tuple[Effect, ...] = ()
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    bucketed: frozenset[str] = frozenset()
 
     @classmethod
     def of_totals(cls, totals: DataFrame) -> AdditiveModel:
@@ -118,7 +123,8 @@ class AdditiveModel:
             by_movie = [movies.select("movie_id", "genres"), *coefficients.pop(("movie_id",), [])]
             joined = lookup(rows, "movie_id", *by_movie).withColumn("genre_key", genre_key())
         for keys, tables in coefficients.items():
-            joined = Lookup(rows if set(keys) & set(rows.columns) else joined, keys)(joined, *tables)
+            kind = BucketedLookup if all(table.columns[-1] in self.bucketed for table in tables) else Lookup
+            joined = kind(rows if set(keys) & set(rows.columns) else joined, keys)(joined, *tables)
         terms = [effect.name for effect in self.effects]
         kept = [*rows.columns, *(["genre_key"] if movies is not None else [])]
         return joined.select(*kept, self.br.alias("br"), *terms).withColumn("fcast_rating", self.forecast_column())
@@ -154,12 +160,22 @@ class AdditiveModel:
         ]
         return stack([mean, *(table.toDF(*mean.columns) for table in effects)])
 
-    def save(self, folder: str, label: str = "fitted") -> None:
-        """Save as the folder's newest model. Until all of it is written, loads get the one before."""
+    def save(self, folder: str, label: str = "fitted", n_buckets: int | None = None) -> None:
+        """Save as the folder's newest model. Until all of it is written, loads get the one before.
+
+        The tables of personal effects grow with the ratings, so they are saved in buckets of their keys.
+        """
+
+        def write(effect: Effect) -> dict:
+            table, path = self.tables[effect.name], f"{target.path}/{effect.name}"
+            if "user_id" not in effect.keys:
+                table.write.parquet(path)
+                return asdict(effect)
+            layout = {"n_buckets": write_bucketed(table, path, effect.keys, n_buckets), "schema": table.schema.toDDL()}
+            return {**asdict(effect), "layout": layout}
+
         with Versions(self.spark, folder).add(label) as target:
-            names = [effect.name for effect in self.effects]
-            run_together(self.spark, lambda name: self.tables[name].write.parquet(f"{target.path}/{name}"), names)
-            effects = [asdict(effect) for effect in self.effects]
+            effects = run_together(self.spark, write, self.effects)
             target.write_json("model.json", {"n": self.n, "mean": self.mean, "effects": effects})
 
     @classmethod
@@ -167,9 +183,14 @@ class AdditiveModel:
         """The newest model saved in a folder."""
         source = Folder(spark, Versions(spark, folder).newest().path)
         saved = source.read_json("model.json")
-        effects = tuple(Effect(each["name"], tuple(each["keys"]), each["shrinkage"]) for each in saved["effects"])
-        tables = {effect.name: spark.read.parquet(f"{source.path}/{effect.name}") for effect in effects}
-        return cls(spark, saved["n"], saved["mean"], effects, tables)
+        bucketed = frozenset(each["name"] for each in saved["effects"] if "layout" in each)
+        model = cls(spark, saved["n"], saved["mean"], bucketed=bucketed)
+        for each in saved["effects"]:
+            effect, path = Effect(each["name"], tuple(each["keys"]), each["shrinkage"]), f"{source.path}/{each['name']}"
+            layout = each.get("layout")
+            table = read_bucketed(spark, path, effect.keys, **layout) if layout else spark.read.parquet(path)
+            model = model.with_effect(effect, table)
+        return model
 
 
 def fit_effects(ratings: DataFrame, effects: Sequence[Effect]) -> AdditiveModel:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import CELL_KEY, user_genre_key
 from starcast.jobs import publishing
 from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
-from starcast.jobs.training import fit_and_save
+from starcast.jobs.training import fit_and_save, write_training_table
 from starcast.models.additive import (
     SHRUNK,
     Lambdas,
@@ -57,6 +57,12 @@ def user_genre_effects(spark: SparkSession, data_dir: str, lambdas: Lambdas = SH
     return fitted.select(user_genre_key("genre_key").alias("guk"), "user_id", "n", "gf_raw", "gf")
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
+    """A training table without leaks: each rating with the mean and the effects that were known just before it."""
+    inputs = Inputs(spark, data_dir)
+    return write_training_table(inputs.table("ratings"), inputs.movies(), scratch_folder(spark, "features"), lambdas)
+
+
 def refresh_model(spark: SparkSession, data_dir: str, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Every coefficient after the saved model has learned the feed in batches, beside its old value."""
     inputs, saved = Inputs(spark, data_dir), RefreshedModel(spark, scratch_folder(spark, "refreshed"))

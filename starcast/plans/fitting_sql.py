@@ -89,3 +89,20 @@ SELECT model_name, n_train, (SELECT count(*) FROM trial) AS n_trial, rmse,
         FROM models) AS published
 FROM models""",
 )
+
+_PAST = "ORDER BY rated_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+POINT_IN_TIME_FEATURES = statement(
+    STORED,
+    f"""of_movie AS (
+    SELECT *, count(*) OVER movie AS n_movie, avg(rating) OVER ({_PAST}) AS br,
+        coalesce(avg(rating) OVER movie - br, 0) AS mf
+    FROM stored WINDOW movie AS (PARTITION BY movie_id {_PAST}))""",
+    f"""of_user AS (
+    SELECT *, count(*) OVER past AS n_user, coalesce(sum(rating - br - mf) OVER past, 0) / (5 + n_user) AS uf
+    FROM of_movie WINDOW past AS (PARTITION BY user_id {_PAST}))""",
+    f"""of_cell AS (
+    SELECT *, count(*) OVER past AS n_guk, coalesce(sum(rating - br - mf - uf) OVER past, 0) / (5 + n_guk) AS gf
+    FROM of_user WINDOW past AS (PARTITION BY guk {_PAST}))""",
+    "SELECT user_id, movie_id, rating, rated_at, n_movie, n_user, n_guk, br, mf, uf, gf FROM of_cell",
+)

@@ -15,6 +15,7 @@ from starcast.jobs.loading import (
     validate_log,
 )
 from starcast.sources import replay
+from starcast.sources.archives import ArchiveFolder
 from starcast.sources.delimited import MOVIE_COLUMNS, parse_movies, parse_ratings
 from starcast.sources.inputs import Inputs
 from starcast.toolkit.scratch import scratch_folder
@@ -25,6 +26,13 @@ def archive_member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_archives(Inputs(spark, data_dir).table("rating_archives"), scratch_folder(spark, "archives"))
 
 
+def archive_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and checksum of every member of every zip file, read without inflating any."""
+    folder = replay.as_zip_files(Inputs(spark, data_dir).table("rating_archives"))
+    entries = ArchiveFolder(spark, folder).directory()
+    return entries.select(replay.archive_id("archive").alias("archive_id"), "*").drop("archive")
+
+
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered rating line as typed values, with a status that says why it is rejected."""
     parsed = parse_ratings(Inputs(spark, data_dir).table("rating_lines"))

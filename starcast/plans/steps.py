@@ -13,6 +13,7 @@ from starcast.evaluation.inspection import TERM_COLUMNS
 from starcast.functions import metrics
 from starcast.functions.catalog import release_year
 from starcast.functions.ratings import RATING_COLUMNS, is_valid_rating, user_genre_key
+from starcast.jobs.training import fit_and_save
 from starcast.models.additive import (
     SHRUNK,
     AdditiveModel,
@@ -27,7 +28,7 @@ from starcast.operators import splits
 from starcast.operators.enrich import rows_of_guk, with_catalog
 from starcast.operators.profiles import busiest_guk, column_profile
 from starcast.sources import replay
-from starcast.sources.archives import RATINGS_MEMBER, ArchiveFolder, unpack
+from starcast.sources.archives import RATINGS_MEMBER, ArchiveFolder
 from starcast.sources.csv_files import SPLIT_COLUMNS, CsvTable, parse_labelled_csv
 from starcast.sources.delimited import (
     MOVIE_COLUMNS,
@@ -46,7 +47,7 @@ from starcast.toolkit.scratch import scratch_folder
 def scan_zip_member(spark: SparkSession, data_dir: str, member: str = RATINGS_MEMBER) -> DataFrame:
     """The lines of one member, read from a folder of zip files."""
     folder = replay.as_zip_files(Inputs(spark, data_dir).table("rating_archives"))
-    return unpack(ArchiveFolder(spark, folder).read(), "archive", [member]).lines().select("raw_line")
+    return ArchiveFolder(spark, folder).unpack([member]).lines().select("raw_line")
 
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,4 +261,4 @@ def _holdout_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_model(inputs: Inputs) -> AdditiveModel:
-    return fit_standard_model(inputs.valid_ratings(), inputs.movies())
+    return fit_and_save(inputs.table("ratings"), inputs.movies(), scratch_folder(inputs.spark, "model"))

@@ -1,9 +1,8 @@
 """Text members of zip archives.
 
 Spark has no zip reader, so Python workers inflate the members. They hand back blocks of whole
-lines, which are spread over the cluster before the JVM splits and parses them. An archive's
-blocks are held back until its checksums are known to be right. Only one that inflates to more than
-HELD_BYTES is inflated twice instead, first to check it.
+lines, which the JVM splits and parses. Archives in a folder are streamed from their paths, so they
+may have any size: a task holds about a megabyte of text, or one line if that is longer.
 """
 
 from __future__ import annotations
@@ -13,8 +12,10 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.toolkit.files import Folder, WorkerFiles
+from starcast.toolkit.joins import lookup
+from starcast.toolkit.scratch import materialize, release
+
 RATINGS_MEMBER, MOVIES_MEMBER = "ratings.dat", "movies.dat"
 MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
-BLOCK_SIZE = 1 << 20
+# Spark reads stored blocks thousands at a time, so they are kept small.
+BLOCK_SIZE = 16 << 10
 HELD_BYTES = 64 << 20
-_SIZE_SETTING, _LARGEST_VALUE = "spark.sql.sources.binaryFile.maxLength", 2_000_000_000
+# About how much text one task inflates. Opening an archive counts as OPENING_BYTES more.
+TASK_BYTES, OPENING_BYTES = 128 << 20, 64 << 10
 _BLOCK_COLUMNS = "member_name string, first_line bigint, text string, damage string"
-_BLOCKS_PER_BATCH = 4_096
+_ENTRY_COLUMNS = "member_name string, size bigint, packed_size bigint, crc32 bigint, damage string"
+_ROWS_PER_BATCH, _BYTES_PER_BATCH = 4_096, 1 << 20
 # What `zipfile` and its decompressors raise on cut-off, corrupt, encrypted or unsupported input.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -65,33 +73,74 @@ class Unpacked:
 
 
 class ArchiveFolder:
-    """The files under a folder whose names end in `.zip` in any case. Each is known by its path, as `archive`."""
+    """The files under a folder whose names end in `.zip` in any case. Each is known by its address, as `archive`.
+
+    Workers read only the directory at a file's end and the members that are asked for. On a file
+    system that they cannot open, Spark hands them each file whole, and fails the job on one above 2 GB.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark, self._folder = spark, Folder(spark, folder)
         self._files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-        self._fits = F.col("length") <= min(_LARGEST_VALUE, int(spark.conf.get(_SIZE_SETTING)))
 
-    def read(self) -> DataFrame:
-        """Each `archive` with its `content`, apart from the `unreadable` ones."""
-        return self._files.filter(self._fits).select(F.col("path").alias("archive"), "content")
+    def fingerprint(self) -> int | None:
+        """A number that changes when an archive is added, removed or rewritten. No content is read."""
+        return self._files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
-    def unreadable(self) -> DataFrame:
-        """Each `archive` that is empty or larger than one value in Spark can be, with the `reason`.
+    def directory(self) -> DataFrame:
+        """Each `member_name` of each `archive`, with the `size`, `packed_size` and `crc32` that its entry states.
 
-        Spark gives no row for an empty file, so these are found in the listing that its reader holds anyway.
+        Of one name held twice the last counts. An archive without a readable directory has one row with the `damage`.
         """
+        return self._opened(self._addresses(), _entries, _ENTRY_COLUMNS)
+
+    def unpack(self, members: Collection[str] = MEMBERS, store: Callable[..., DataFrame] = materialize) -> Unpacked:
+        """Read the members with these names, by the rules of `unpack`. Each is inflated once.
+
+        The directories tell how much text there is, and so how many tasks to use. The members of a
+        large archive go to different tasks. Their blocks are written by `store` as they come, and
+        those of an archive that turns out to be damaged are left out afterwards.
+        """
+        is_damaged, is_wanted = F.isnotnull("damage"), F.substring_index("member_name", "/", -1).isin(list(members))
+        entries = materialize(self.directory().filter(is_damaged | is_wanted))
+        # A stated size is not yet checked, and no member can use more than one task.
+        work = F.least("size", F.lit(TASK_BYTES)) + OPENING_BYTES
+        n_members, n_bytes = entries.agg(F.count("size"), F.sum(F.when(~is_damaged, work))).first()
+        n_tasks = max((n_bytes or 0) // TASK_BYTES + 1, min(n_members, self._spark.sparkContext.defaultParallelism))
+        share = F.when(F.col("size") > OPENING_BYTES, F.col("member_name"))
+        shares = entries.filter(~is_damaged).groupBy("archive", share).agg(F.collect_list("member_name").alias("names"))
+        dealt = shares.select("archive", "names").repartition(n_tasks)
+        blocks = store(self._opened(dealt, _blocks_or_damage, _BLOCK_COLUMNS))
+
+        faults = entries.unionByName(blocks, allowMissingColumns=True).filter(is_damaged)
+        damaged = materialize(faults.groupBy("archive").agg(F.min("damage").alias("damage")))
+        release(entries)
+        intact = lookup(blocks, "archive", damaged.select("archive"), how="left_anti")
+        return Unpacked(intact.unionByName(damaged, allowMissingColumns=True), "archive")
+
+    @cached_property
+    def _storage(self) -> WorkerFiles | None:
+        return WorkerFiles.reaching(self._folder)
+
+    def _addresses(self) -> DataFrame:
+        """Spark gives no row for an empty file, so the addresses come from the listing that its reader holds anyway."""
         jvm = self._spark._jvm
         paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._files._jdf.inputFiles())
         listed = self._spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-        sized = self._files.select(F.input_file_name().alias("archive"), self._fits.alias("fits"))
-        reason = F.when(F.col("fits").isNull(), "The file is empty").when(~F.col("fits"), "The file is too large")
-        judged = DataFrame(listed, self._spark).toDF("archive").join(sized, "archive", "left")
-        return judged.select("archive", reason.alias("reason")).dropna()
+        return DataFrame(listed, self._spark).toDF("archive")
 
-    def fingerprint(self) -> int | None:
-        """A number that changes when an archive is added, removed or rewritten. No content is read."""
-        return self._files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    def _opened(self, rows: DataFrame, read: Callable[..., Iterable[dict]], columns: str) -> DataFrame:
+        """What `read` makes of each row's open `archive` and its further columns."""
+        if not (storage := self._storage):
+            contents = self._files.select(F.input_file_name().alias("archive"), "content")
+            whole = rows.join(contents, "archive", "left").select("archive", "content", *rows.columns[1:])
+            return _expanded(whole, lambda content, *more: read(io.BytesIO(content or b""), *more), columns)
+
+        def stream(address: str, *more: object) -> Iterator[dict]:
+            with storage.open(address) as file:
+                yield from read(file, *more)
+
+        return _expanded(rows.select("archive", F.col("archive").alias("address"), *rows.columns[1:]), stream, columns)
 
 
 def unpack(archives: DataFrame, key: str, members: Collection[str] = MEMBERS) -> Unpacked:
@@ -100,22 +149,33 @@ def unpack(archives: DataFrame, key: str, members: Collection[str] = MEMBERS) ->
     An archive counts whole or not at all: if a wanted member fails its checksum, none is used.
     Text is read as UTF-8 with U+FFFD for invalid bytes, and lines end at LF, CRLF or CR.
     """
-    schema = StructType([archives.schema[key], *StructType.fromDDL(_BLOCK_COLUMNS)])
-    arrow_schema, wanted = to_arrow_schema(schema), frozenset(members)
-
-    def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (
-            {key: identifier.as_py(), **block}
-            for batch in batches
-            for identifier, content in zip(*batch.columns)
-            for block in _archive_blocks(content.as_py(), wanted)
-        )
-        return _in_batches(blocks, arrow_schema)
+    wanted = frozenset(members)
+    blocks = _expanded(archives.select(key, "content"), lambda each: _checked_blocks(each, wanted), _BLOCK_COLUMNS)
+    return Unpacked(blocks.hint("rebalance"), key)
 
-    return Unpacked(archives.select(key, "content").mapInArrow(inflate, schema).hint("rebalance"), key)
 
+def _entries(file: BinaryIO) -> list[dict]:
+    try:
+        found = {each.filename: each for each in zipfile.ZipFile(file).infolist()}
+        if any(max(each.file_size, each.compress_size) >> 63 for each in found.values()):
+            raise zipfile.BadZipFile("A member has an impossible size")
+    except _DAMAGE as error:
+        return [_damage(error)]
+    return [
+        {"member_name": name, "size": each.file_size, "packed_size": each.compress_size, "crc32": each.CRC}
+        for name, each in found.items()
+    ]
 
-def _archive_blocks(content: bytes | None, wanted: frozenset[str]) -> Iterable[dict]:
+
+def _blocks_or_damage(file: BinaryIO, names: Iterable[str]) -> Iterator[dict]:
+    try:
+        yield from _member_blocks(zipfile.ZipFile(file), names)
+    except _DAMAGE as error:
+        yield _damage(error)
+
+
+def _checked_blocks(content: bytes | None, wanted: frozenset[str]) -> Iterable[dict]:
+    """Blocks are held back until the checksums are right. More than HELD_BYTES are inflated twice instead."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         entries = {each.filename: each for each in archive.infolist() if each.filename.rpartition("/")[2] in wanted}
@@ -126,26 +186,39 @@ def _archive_blocks(content: bytes | None, wanted: frozenset[str]) -> Iterable[d
                 while member.read(BLOCK_SIZE):
                     pass
     except _DAMAGE as error:
-        return [{"damage": f"{type(error).__name__}: {error}"}]
+        return [_damage(error)]
     return _member_blocks(archive, entries)
 
 
-def _member_blocks(archive: zipfile.ZipFile, entries: dict[str, zipfile.ZipInfo]) -> Iterator[dict]:
-    for name, entry in entries.items():
-        with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as member:
+def _member_blocks(archive: zipfile.ZipFile, names: Iterable[str]) -> Iterator[dict]:
+    for name in names:
+        with io.TextIOWrapper(archive.open(name), encoding="utf-8", errors="replace") as member:
             first_line = 1
             while text := member.read(BLOCK_SIZE) + member.readline():
                 yield {"member_name": name, "first_line": first_line, "text": text.removesuffix("\n")}
                 first_line += text.count("\n")
 
 
-def _in_batches(blocks: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for block in blocks:
-        pending.append(block)
-        size += len(block.get("text", ""))
-        if size >= BLOCK_SIZE or len(pending) >= _BLOCKS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
+def _damage(error: Exception) -> dict:
+    return {"damage": f"{type(error).__name__}: {error}"}
+
+
+def _expanded(rows: DataFrame, expand: Callable[..., Iterable[dict]], columns: str) -> DataFrame:
+    """Each row's first column beside the records that `expand` makes of its others, in batches of bounded size."""
+    key = rows.schema[0]
+    schema = StructType([key, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for identifier, *values in (row for batch in batches for row in zip(*batch.columns)):
+            for record in expand(*(value.as_py() for value in values)):
+                pending.append({key.name: identifier.as_py(), **record})
+                size += len(record.get("text", ""))
+                if size >= _BYTES_PER_BATCH or len(pending) >= _ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                    pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    return rows.mapInArrow(run, schema)

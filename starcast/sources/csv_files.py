@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.functions.ratings import MISSING_TEXT, RATING_COLUMNS
 from starcast.functions.text import scientific_decimal, scientific_integer
@@ -35,14 +36,11 @@ _LABELLED_HEADER = r'\A""(?:,|\z)'
 class CsvTable(Table):
     """A table kept as CSV files with headers. Any text comes back unchanged; null and '' stay apart."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = SPLIT_SCHEMA):
-        super().__init__(spark, path, schema)
-
     def _write(self, rows: DataFrame, path: str) -> None:
         write_csv(rows, path)
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        return read_csv(self.spark, paths, self._schema)
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        return read_csv(self.spark, [path], schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -50,7 +48,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="append")
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: str = SPLIT_SCHEMA) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str = SPLIT_SCHEMA) -> DataFrame:
     """Read what `write_csv` wrote."""
     # Null is written as nothing and '' as two quotes. Spark reads both as null unless it is
     # given some other null marker, so it gets one that no text contains.

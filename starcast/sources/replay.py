@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.sources.delimited import read_lines
 from starcast.sources.inputs import Inputs, read_stream
-from starcast.toolkit.files import Folder
+from starcast.toolkit.files import Folder, WorkerFiles
 from starcast.toolkit.scratch import scratch_folder
 from starcast.toolkit.sizing import files_for
 
@@ -40,19 +39,22 @@ def as_zip_files(archives: DataFrame) -> str:
     spark = archives.sparkSession
     folder = Folder(spark, scratch_folder(spark, "archives"))
     folder.create()
-    # Spark cannot write bare binary files. Arrow can, but knows Hadoop's s3a under the name s3.
-    address = folder.uri.replace("s3a://", "s3://")
+    # Spark cannot write bare binary files.
+    address, storage = folder.uri, WorkerFiles(folder.uri)
 
     def write(rows: Iterable[Row]) -> None:
-        system, path = FileSystem.from_uri(address)
         for archive_id, content in rows:
-            with system.open_output_stream(f"{path}/{archive_id + (1 << 63):016x}_{archive_id}.zip") as file:
-                file.write(content or b"")
+            storage.write(f"{address}/{archive_id + (1 << 63):016x}_{archive_id}.zip", content or b"")
 
     archives.select("archive_id", "content").foreachPartition(write)
     return folder.path
 
 
+def archive_id(address: str) -> Column:
+    """The id of the archive that `as_zip_files` wrote to an address."""
+    return F.regexp_extract(address, r"_(-?[0-9]+)\.zip\z", 1).cast("long")
+
+
 def as_stream(inputs: Inputs, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land a stored table as files and read it as a stream of several batches, in no special order."""
     rows, folder = inputs.table(name), scratch_folder(inputs.spark, name)

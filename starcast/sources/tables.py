@@ -1,15 +1,20 @@
 """Output tables that a stopped job cannot leave half written.
 
-Plain Parquet has no transactions, so every write goes to a new numbered subfolder and counts only
-once its marker file exists. Nothing is overwritten or deleted: readers of an older version are
-not disturbed, and superseded versions are left to the storage's retention rules. A table has one
-writer at a time.
+A table is an ordinary partitioned Parquet folder, with one partition for each write. Parquet has
+no transactions, so a write counts only once its one marker file exists. Nothing is overwritten or
+deleted: readers are not disturbed, and superseded versions are left to the storage's retention
+rules. A table has one writer at a time.
+
+    000002-full/_write=base/...          what the table was last replaced with
+    000002-full/_COMMITTED               its marker
+    000002-full/_write=batch-7@3f2a/...  an attempt to append batch 7
+    _batches/batch-7/000002-full@3f2a    its marker
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -19,17 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.toolkit.files import Folder
+from starcast.toolkit.joins import with_changes
 
 MAX_PENDING_UPSERTS = 100
-BATCHES_PER_MERGE = 16
-_MARKER, _CLAIMS = "_COMMITTED", "_claims"
-_FULL, _MERGED = "full", "merged"
-_SLOTS = 256
+_MARKER, _SCHEMA = "_COMMITTED", "_schema.json"
+_WRITE, _BASE, _STEP = "_write", "base", "_step"
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write."""
+    """One write of a whole output."""
 
     number: int
     label: str
@@ -37,153 +41,129 @@ class Version:
 
 
 class Versions:
-    """The numbered subfolders `000001-<label>`, `000002-<label>`, ... of one folder.
-
-    The folder is listed once. Every write first claims its number, so from then on a look at the
-    next claim shows whether the listing still holds, however long the history is.
-    """
+    """The numbered subfolders `000001-<label>`, `000002-<label>`, ... of one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
-        self._known: dict[str | None, list[Version]] = {}
-        self._finished: set[int] = set()
-
-    def newest_first(self, label: str | None = None) -> Iterator[Version]:
-        """The finished writes, or those of them with a given label."""
-        return filter(self._is_finished, reversed(self._attempts(label)))
-
-    def before(self, number: int) -> Version | None:
-        """The last finished write with a lower number."""
-        attempts = self._known[None]
-        earlier = range(bisect_left(attempts, number, key=lambda version: version.number))
-        return next(filter(self._is_finished, map(attempts.__getitem__, reversed(earlier))), None)
 
     def exist(self, label: str | None = None) -> bool:
         """Whether any write, or one with a given label, has finished."""
-        return any(self.newest_first(label))
+        return any(label in (None, version.label) for version in self._newest_first())
 
-    def newest(self, label: str | None = None) -> Version:
-        """The last finished write, or the last with a given label."""
-        for version in self.newest_first(label):
+    def newest(self) -> Version:
+        """The last finished write."""
+        for version in self._newest_first():
             return version
-        raise FileNotFoundError(f"No {label or 'version'} has been written to {self.folder.path}")
+        raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
 
     @contextmanager
-    def add(self, label: str = _FULL) -> Iterator[Folder]:
+    def add(self, label: str = "full") -> Iterator[Folder]:
         """Give a new, empty folder to write into, which counts if the block ends without an error."""
-        number = _next_number(self._attempts())
-        name = f"{number:06d}-{label}"
-        target = self.folder / name
-        (self.folder / f"{_CLAIMS}/{number}").create()
+        number = max((version.number for version in self._attempts()), default=0) + 1
+        target = self.folder / f"{number:06d}-{label}"
         target.create()
-        self._remember(name)
         yield target
         target.touch(_MARKER)
 
-    def _attempts(self, label: str | None = None) -> list[Version]:
-        if not self._known or self.folder.has(f"{_CLAIMS}/{_next_number(self._known[None])}"):
-            self._known = {None: []}
-            numbers = {name: name.partition("-")[0] for name in self.folder.names()}
-            for _, name in sorted((int(number), name) for name, number in numbers.items() if number.isdecimal()):
-                self._remember(name)
-        return self._known.get(label, [])
-
-    def _remember(self, name: str) -> None:
-        number, _, label = name.partition("-")
-        for key in (None, label):
-            self._known.setdefault(key, []).append(Version(int(number), label, f"{self.folder.path}/{name}"))
-
-    def _is_finished(self, version: Version) -> bool:
-        if version.number not in self._finished and self.folder.has(f"{version.path.rpartition('/')[2]}/{_MARKER}"):
-            self._finished.add(version.number)
-        return version.number in self._finished
+    def _attempts(self) -> Iterator[Version]:
+        for name in self.folder.names():
+            number, _, label = name.partition("-")
+            if number.isdecimal():
+                yield Version(int(number), label, f"{self.folder.path}/{name}")
 
-
-def _next_number(attempts: Sequence[Version]) -> int:
-    return attempts[-1].number + 1 if attempts else 1
+    def _newest_first(self) -> Iterator[Version]:
+        attempts = sorted(self._attempts(), reverse=True)
+        return (version for version in attempts if Folder(self.folder.spark, version.path).has(_MARKER))
 
 
 class Table:
     """A Parquet table with one schema: its last full version and the batches appended since.
 
-    Whenever BATCHES_PER_MERGE batches, or as many merges of one size, have piled up, they are
-    written again as one. So the folders to read grow with the logarithm of the batches.
+    With `partition_by`, Spark skips the files that a filter on those columns rules out. An append
+    costs the same however many came before it; a read lists them all, until `compact` is run.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self._versions, self._schema = Versions(spark, path), schema
+        self._versions, self._partition_by = Versions(spark, path), list(partition_by)
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
+        """Whether the table has been started."""
         return self._versions.exist()
 
     def has_batch(self, batch: str | int) -> bool:
         """Whether a batch of this name has been appended."""
-        return self._versions.exist(_label(batch))
+        return bool(self._markers(_label(batch)).names())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its whole content. Return them as read back."""
-        self._schema = self._schema or rows.schema
-        with self._versions.add() as target:
-            self._write(rows, target.path)
-        return self._read([target.path])
+        with self._new_version(rows) as version:
+            self._write(rows, f"{version.path}/{_WRITE}={_BASE}")
+        return self.read()
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         """Add rows, unless a batch of this name is in the table already."""
-        self._schema = self._schema or rows.schema
-        if not self.has_batch(batch):
-            with self._versions.add(_label(batch)) as target:
-                self._write(rows, target.path)
-            self._tidy()
+        if self.has_batch(batch):
+            return
+        if not self.exists():
+            with self._new_version(rows):
+                pass
+        # A new folder for each attempt keeps what a stopped one has left out of the next.
+        version, label, attempt = self._current(), _label(batch), uuid.uuid4().hex
+        self._write(rows, f"{version.path}/{_WRITE}={label}@{attempt}")
+        self._markers(label).touch(f"{version.name}@{attempt}")
 
     def read(self) -> DataFrame:
         """The current content."""
-        return self._read(self._current_paths())
+        version = self._current()
+        return self._rows(version, [_BASE, *self._appended(version)])
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch added."""
-        return self._read([self._versions.newest(_label(batch)).path])
+        [marker] = self._markers(label := _label(batch)).names()
+        version, attempt = marker.split("@")
+        return self._rows(self._versions.folder / version, [f"{label}@{attempt}"])
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current content, which is built first if no earlier run has finished it."""
         return self.read() if self.exists() else self.replace(build())
 
     def compact(self) -> None:
-        """Fold the appended batches into a new full version. Their names stay known."""
-        self.replace(self.read())
-
-    def _tidy(self) -> None:
-        while True:
-            newest = [version for version in self._current()[-BATCHES_PER_MERGE:] if version.label != _FULL]
-            if len(newest) < BATCHES_PER_MERGE or _extent(newest[0])[0] > _extent(newest[-1])[0]:
-                return
-            with self._versions.add(f"{_MERGED}-{_extent(newest[-1])[0] + 1}-{_extent(newest[0])[1]}") as target:
-                self._write(self._read([version.path for version in newest]), target.path)
-
-    def _current(self) -> list[Version]:
-        current, version = [], self._versions.newest()
-        while version:
-            current.append(version)
-            version = None if version.label == _FULL else self._versions.before(_extent(version)[1])
-        return current[::-1]
-
-    def _current_paths(self) -> list[str]:
-        return [version.path for version in self._current()]
+        """Write the table again as one version with files of even size. The names of its batches stay known."""
+        self.replace(self.read().hint("rebalance", *self._partition_by))
+
+    def _current(self) -> Folder:
+        return Folder(self.spark, self._versions.newest().path)
+
+    def _markers(self, label: str) -> Folder:
+        return self._versions.folder / f"_batches/{label}"
+
+    @contextmanager
+    def _new_version(self, rows: DataFrame) -> Iterator[Folder]:
+        with self._versions.add() as version:
+            version.write_json(_SCHEMA, rows.schema.jsonValue())
+            yield version
+
+    def _appended(self, version: Folder) -> list[str]:
+        attempts = (name.removeprefix(f"{_WRITE}=").split("@") for name in version.names() if "@" in name)
+        return [f"{label}@{tag}" for label, tag in attempts if self._markers(label).has(f"{version.name}@{tag}")]
+
+    def _rows(self, version: Folder, writes: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.read_json(_SCHEMA))
+        stored = self._read(version.path, StructType([*schema]).add(_WRITE, "string"))
+        return stored.filter(F.col(_WRITE).isin(list(writes))).to(schema.toNullable())
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, mode="append")
+        rows.write.parquet(path, partitionBy=self._partition_by or None)
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*paths)
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null key, where a batch's rows replace the earlier ones.
+    """A table with one row per non-null key, to which each batch appends only the rows that it changes.
 
-    An upsert writes only the changed rows. Readers pay for that with a join against the changes,
-    so these are folded in whenever MAX_PENDING_UPSERTS have piled up.
+    It is compacted whenever MAX_PENDING_UPSERTS batches have piled up.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -192,57 +172,24 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: str | int) -> None:
         """Insert or replace rows, one per key, unless a batch of this name has been applied."""
-        self.append(rows, batch)
-
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._newest_rows(lambda rows: rows)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The newest rows that agree with some row of `wanted`, which holds key columns only."""
-        return self._newest_rows(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
-
-    def _tidy(self) -> None:
-        if len(self._current_paths()) > MAX_PENDING_UPSERTS:
+        step = len(self._appended(self._current())) + 1 if self.exists() else 1
+        self.append(rows.withColumn(_STEP, F.lit(step)), batch)
+        if step >= MAX_PENDING_UPSERTS:
             self.compact()
 
-    def _newest_rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        first, *later = self._current_paths()
-        base = self._read([first])
-        if not later:
-            return narrow(base).select(base.columns)
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]*/[^/]*\z", 1).cast("long")
-        values = F.struct(*(name for name in base.columns if name not in self.key))
-        changes = narrow(self._read(later).withColumn("_number", number))
-        newest = changes.groupBy(self.key).agg(F.max_by(values, "_number").alias("newest"))
-        untouched = narrow(base).join(changes, self.key, "left_anti")
-        return untouched.unionByName(newest.select(*self.key, "newest.*")).select(base.columns)
-
-
-class PeriodTable(Table):
-    """A table whose files are kept apart by the whole number `period`, in a fixed ring of subfolders."""
-
-    def read_periods(self, periods: Iterable[int]) -> DataFrame:
-        """The rows of these periods. The files of other subfolders are not opened."""
-        periods = list(periods)
-        wanted = {f"slot={period % _SLOTS}" for period in periods}
-        folders = (Folder(self.spark, path) for path in self._current_paths())
-        paths = [f"{folder.path}/{name}" for folder in folders for name in folder.names() if name in wanted]
-        return self._read(paths).filter(F.col("period").isin(periods)) if paths else self.read().limit(0)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        slotted = rows.withColumn("slot", F.pmod("period", F.lit(_SLOTS)))
-        slotted.write.parquet(path, mode="append", partitionBy="slot")
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
-
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return super().replace(rows.withColumn(_STEP, F.lit(0)))
 
-def _extent(version: Version) -> tuple[int, int]:
-    """How many times a version's rows have been merged, and the number of the first write that it covers."""
-    kind, *numbers = version.label.split("-")
-    return (int(numbers[0]), int(numbers[1])) if kind == _MERGED else (0, version.number)
+    def read_batch(self, batch: str | int) -> DataFrame:
+        return super().read_batch(batch).drop(_STEP)
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of the keys that agree with some row of `wanted` in its key columns."""
+        version = self._current()
+        parts = [self._rows(version, writes) for writes in ([_BASE], self._appended(version))]
+        if wanted is not None:
+            parts = [rows.join(wanted, wanted.columns, "left_semi").select(rows.columns) for rows in parts]
+        return with_changes(*parts, self.key, _STEP).drop(_STEP)
 
 
 def _label(batch: str | int) -> str:

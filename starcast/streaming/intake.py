@@ -12,7 +12,7 @@ from starcast.operators.outcomes import new_answers
 from starcast.operators.splits import HOLDOUT_SEED, Split
 from starcast.sources.delimited import Parsed, parse_ratings
 from starcast.sources.inputs import feed_ratings, once_per
-from starcast.sources.tables import PeriodTable, Table
+from starcast.sources.tables import Table
 from starcast.streaming.job import StreamingJob
 from starcast.toolkit.joins import lookup
 from starcast.toolkit.scratch import materialize
@@ -95,7 +95,7 @@ class OutcomeMatcher(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: int = WEEK):
         super().__init__(spark, folder)
         self.outcomes = Table(spark, f"{folder}/outcomes")
-        self.arrivals = PeriodTable(spark, f"{folder}/arrivals")
+        self.arrivals = Table(spark, f"{folder}/arrivals", partition_by=["period"])
         self._horizon = horizon
 
     def prepare(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
@@ -119,4 +119,4 @@ class OutcomeMatcher(StreamingJob):
         found = rows.select(F.explode(F.array(period - 1, period, period + 1))).distinct().take(MAX_LISTED_PERIODS + 1)
         if len(found) > MAX_LISTED_PERIODS:
             return self.arrivals.read()
-        return self.arrivals.read_periods(number for (number,) in found if number is not None)
+        return self.arrivals.read().filter(period.isin([number for (number,) in found]))

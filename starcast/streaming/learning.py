@@ -48,7 +48,7 @@ class MovieEffectUpdater(StreamingJob):
             (F.count("rating") - F.count("replaced_rating")).alias("n"),
             F.sum(or_zero("rating") - or_zero("replaced_rating")).alias("total"),
         )
-        before = self.movies.read_matching(shifts.select("movie_id"))
+        before = self.movies.read(shifts.select("movie_id"))
         self.movies.upsert(add_up(before.unionByName(shifts), ["movie_id"]), batch)
 
     def read(self) -> DataFrame:
@@ -75,7 +75,7 @@ class UserEffectUpdater(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         added = self._deviations(rows)
-        before = self.cells.read_matching(rows.select("user_id").distinct()).select(added.columns)
+        before = self.cells.read(rows.select("user_id").distinct()).select(added.columns)
         self.cells.upsert(self._fit(before.unionByName(added), updated=True), batch)
 
     def read(self) -> DataFrame:

@@ -60,7 +60,7 @@ class ErrorMonitor(StreamingJob):
         terms = {"n": F.lit(1), "n_late": is_late.cast("int"), "total": resid, "squares": resid * resid}
         added = self._model.score(rows, self._movies).withColumns(terms).select("rating_day", *terms)
         if self.days.exists():
-            added = added.unionByName(self.days.read_matching(rows.select("rating_day").distinct()))
+            added = added.unionByName(self.days.read(rows.select("rating_day").distinct()))
         self.days.upsert(added.groupBy("rating_day").agg(*(F.sum(name).alias(name) for name in terms)), batch)
 
     def read(self) -> DataFrame:

@@ -1,13 +1,24 @@
-"""Small-file operations on whatever file system Spark can reach: HDFS, object stores or local."""
+"""Files on whatever file system Spark can reach: HDFS, object stores or local."""
 
 from __future__ import annotations
 
+import io
 import json
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+from typing import Any, BinaryIO
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
+# The schemes that Arrow knows under another name than Hadoop.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READ_AHEAD = 1 << 20
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system."""
@@ -21,9 +32,19 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def full_path(self) -> str:
+        """The path from the root, with the scheme of the file system."""
+        return self._system.makeQualified(self._location).toString()
+
     @property
     def uri(self) -> str:
-        """The full address, with the scheme of the file system."""
+        """The full path as an address, in which special characters are escaped."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
 
     def create(self) -> None:
@@ -62,3 +83,74 @@ class Folder:
 
     def _entry(self, name: str) -> JavaObject:
         return self._location.suffix(f"/{name}")
+
+
+class StorageError(Exception):
+    """The storage failed to deliver a file. It is no OSError, which decompressors raise for a fault in the file."""
+
+
+class WorkerFiles:
+    """The file system of an address as Python workers reach it, which is through Arrow. It travels with a task."""
+
+    def __init__(self, address: str):
+        parts = urlsplit(address)
+        self._root = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/"
+
+    @classmethod
+    def reaching(cls, folder: Folder) -> WorkerFiles | None:
+        """The file system of a folder; None if Arrow lacks the connector or the credentials to see the folder."""
+        try:
+            system, path = cls(folder.uri)._locate(folder.uri)
+            return cls(folder.uri) if system.get_file_info(path).type != FileType.NotFound else None
+        except (pa.ArrowException, OSError):
+            return None
+
+    @contextmanager
+    def open(self, address: str) -> Iterator[BinaryIO]:
+        """A file for reading at any position. Only what is asked for is fetched, a megabyte at a time."""
+        system, path = self._locate(address)
+        with system.open_input_file(path) as file:
+            yield io.BufferedReader(_RangeReader(file), _READ_AHEAD)
+
+    def write(self, address: str, content: bytes) -> None:
+        """Write a file whole."""
+        system, path = self._locate(address)
+        with system.open_output_stream(path, compression=None) as file:
+            file.write(content)
+
+    @cached_property
+    def _connection(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self._root)
+
+    def _locate(self, address: str) -> tuple[FileSystem, str]:
+        system, root = self._connection
+        return system, root.rstrip("/") + unquote(urlsplit(address).path)
+
+
+class _RangeReader(io.RawIOBase):
+    """Keeps a wrong position, which a corrupt file can ask for, apart from a failure of the storage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (position := offset + (0, self._position, self._size)[whence]) < 0:
+            raise OSError("The position lies before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(error) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from starcast.toolkit.reshape import repeat_rows
 from starcast.toolkit.scratch import materialize
-from starcast.toolkit.sizing import fits_broadcast, shuffle_partitions
+from starcast.toolkit.sizing import fits_broadcast, measured, shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
 ROWS_PER_STRIP = 500
 _PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 12
-_SALT = "_salt"
+_SALT, _STORED, _HOT = "_salt", "_stored", "_hot"
 
 
 class Lookup:
@@ -47,7 +47,7 @@ class Lookup:
         if large:
             rows = self._salted(rows)
         for table in large:
-            rows = rows.join(self._copied(table), self._join_keys, how)
+            rows = rows.join(self._copied(self._asked_for(table)), self._join_keys, how)
         return rows.drop(_SALT)
 
     @property
@@ -59,9 +59,12 @@ class Lookup:
         # apart copies of one row.
         return rows.withColumn(_SALT, F.spark_partition_id() % self._salts()) if self._hot_keys else rows
 
-    def _copied(self, table: DataFrame) -> DataFrame:
+    def _asked_for(self, table: DataFrame) -> DataFrame:
         if fits_broadcast(self._probe):
-            table = table.join(F.broadcast(self._probe.distinct()), self._probe.columns, "left_semi")
+            return table.join(F.broadcast(self._probe.distinct()), self._probe.columns, "left_semi")
+        return table
+
+    def _copied(self, table: DataFrame) -> DataFrame:
         every_salt = F.explode(F.sequence(F.lit(0), self._salts() - 1))
         return table.withColumn(_SALT, every_salt) if self._hot_keys else table
 
@@ -115,6 +118,36 @@ class RepeatedLookup(Lookup):
         return self._laid_out
 
 
+class BucketedLookup(Lookup):
+    """For tables that are saved in buckets of the keys: the rows go to the buckets, and the table stays put.
+
+    A bucket cannot be salted. So the rows of hot keys pass through all buckets evenly without
+    matching, and get their values from a copy of the few table rows that they can match. The first
+    key that the probe has must be a number or text.
+    """
+
+    def __call__(self, rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
+        for table in tables:
+            in_place = how == "left" and not fits_broadcast(table)
+            rows = self._join_in_place(rows, table) if in_place else super().__call__(rows, table, how=how)
+        return rows
+
+    def _join_in_place(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        values = [name for name in table.columns if name not in self._keys]
+        is_hot, spread = self._key_hash().isin(list(self._hot_keys)), self._probe.columns[0]
+        # Each key takes the table's type, since a cast on the saved side would hide its buckets.
+        routes = {key: F.col(key).try_cast(table.schema[key].dataType) for key in self._keys}
+        routes[spread] = F.when(is_hot, F.col(_SALT).try_cast(table.schema[spread].dataType)).otherwise(routes[spread])
+        stored = self._asked_for(table).select(*self._keys, F.struct(*values))
+        stored = stored.toDF(*(_STORED + key for key in self._keys), _STORED)
+        matches = [~is_hot, *(route == F.col(_STORED + key) for key, route in routes.items())]
+        joined, found = rows.withColumn(_SALT, F.spark_partition_id()).join(stored, matches, "left"), F.col(_STORED)
+        if self._hot_keys:
+            hot = measured(table.filter(is_hot).select(*self._keys, F.struct(*values).alias(_HOT)))
+            joined, found = super().__call__(joined, hot), F.coalesce(found, _HOT)
+        return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
+
+
 def lookup(rows: DataFrame, keys: str | Sequence[str], *tables: DataFrame, how: str = "left") -> DataFrame:
     """Join tables that have one row per key to `rows`; see `Lookup`."""
     return Lookup(rows, keys)(rows, *tables, how=how)
@@ -127,6 +160,13 @@ def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     return lookup(rows.withColumn("_values", values), "_values", unwanted, how="left_anti").select(rows.columns)
 
 
+def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Rows with one row per key after inserts and updates. Of a key's changes, the highest in `order` wins."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    newest = changes.groupBy(*keys).agg(F.max_by(values, order).alias("newest")).select(*keys, "newest.*")
+    return rows.join(changes, list(keys), "left_anti").unionByName(newest).select(rows.columns)
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two tables of distinct rows that may both hold a key many times.
 

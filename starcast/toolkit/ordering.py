@@ -80,6 +80,29 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     return ranged.join(offsets, "_range").select(*rows.columns, position)
 
 
+def with_earlier_sums(rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """Add `earlier_<amount>`: its sum over the key's rows that come before in `order`, in which they must not tie.
+
+    The rows are cut into even ranges of key and order, so a hot key spans many. Each range sums on
+    its own. Only its first key can have begun before it, and gets what the earlier ranges carry over.
+    """
+    key, ranges = F.struct(F.lit(0), *keys), Window.orderBy("_range")
+    ranged = materialize(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+    sums = ranged.groupBy("_range", *keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    # One row per shuffle partition, which bounds the next two windows and the broadcast.
+    last = sums.groupBy("_range").agg(F.max(F.struct(key.alias("key"), *amounts)).alias("last"))
+    so_far = [F.sum(F.col("last")[name]).over(ranges.partitionBy("last.key")).alias(name) for name in amounts]
+    carried = last.select("_range", F.struct("last.key", *so_far).alias("_carried"))
+    carried = F.broadcast(carried.withColumn("_carried", F.lag("_carried").over(ranges)))
+
+    before = Window.partitionBy("_range", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    begun = F.when(F.col("_carried.key") == key, F.col("_carried"))
+    earlier = {
+        f"earlier_{name}": F.zeroifnull(begun[name]) + F.zeroifnull(F.sum(name).over(before)) for name in amounts
+    }
+    return ranged.join(carried, "_range").withColumns(earlier).select(*rows.columns, *earlier)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, with their `place` from 1.
 

@@ -21,11 +21,11 @@ class Stopped(Exception):
 
 
 def stopped_before_commit(table, label=""):
-    """Within the block, a job stops after writing a version of this table, just before it would count."""
+    """Within the block, a job stops after writing a version or batch of this table, just before it would count."""
     touch = Folder.touch
 
     def touch_or_stop(folder, name):
-        parent, _, version = folder.path.rpartition("/")
+        parent, _, version = folder.path.replace("/_batches/", "/").rpartition("/")
         if parent.endswith(table) and version.endswith(label):
             raise Stopped(folder.path)
         touch(folder, name)

@@ -37,6 +37,7 @@ def test_every_query_is_listed_with_its_purpose(run):
     [
         ("train --archives {here} --seed 3 --lambdas 1,2", "validation"),
         ("ingest --rating-files {here}/ratings.dat --movie-files {here}/movies.dat", "Alpha (1990)"),
+        ("unzip --archives {here} --members ratings.dat", "0::0::1::0"),
         ("import-csv --csv-files {here}/old.csv", "2000000000"),
         ("validate --data {data}", "repeated_pair"),
         ("append --data {data} --rating-files {here}/ratings.dat --batch one", "delivery"),
@@ -56,7 +57,7 @@ def test_jobs_write_their_output_folder(run, tmp_path, command, shown):
 
 
 def test_a_fitted_model_answers_requests(spark, run, tmp_path):
-    run("fit --data {data} --model {here}/model --lambdas 2,8")
+    run("fit --data {data} --model {here}/model --lambdas 2,8 --buckets 3")
     assert AdditiveModel.load(spark, f"{tmp_path}/model").lambdas == Lambdas(2, 8)
     run("forecast --data {data} --model {here}/model --requests {data}/score_requests.parquet --output {here}")
     assert not Table(spark, f"{tmp_path}/forecasts").read().isEmpty()

@@ -18,12 +18,12 @@ from starcast.sources import archives, replay, tables
 from starcast.sources.csv_files import CsvTable, parse_labelled_csv
 from starcast.sources.delimited import latest_entries, parse_movies, parse_ratings, read_lines
 from starcast.sources.inputs import Inputs
-from starcast.sources.tables import KeyedTable, PeriodTable, Table
+from starcast.sources.tables import KeyedTable, Table
 from starcast.toolkit import scratch
 from starcast.toolkit.files import Folder
 from tests import brute_force
 from tests.datasets import numbered, zipped
-from tests.helpers import FEW_EXAMPLES, assert_same_rows, frame, rows_of
+from tests.helpers import FEW_EXAMPLES, Stopped, assert_same_rows, frame, physical_plan, rows_of, stopped_before_commit
 
 
 def unpack(spark, *contents, **options):
@@ -77,7 +77,7 @@ def test_labelled_csv_says_why_it_rejects_a_line(spark):
 @example([None, "", "NA", '""', '"', "\\", " ", "\r", "\r\n", "\n", "null", "title", "x" * 100_000])
 def test_csv_round_trip_changes_no_text(spark, texts):
     rows, columns = [*zip(texts, reversed(texts)), (None, None)], "title string, genres string"
-    table = CsvTable(spark, scratch.scratch_folder(spark, "csv"), columns)
+    table = CsvTable(spark, scratch.scratch_folder(spark, "csv"))
     assert_same_rows(table.replace(small_frame(spark, rows, columns).coalesce(2)), rows)
 
 
@@ -116,19 +116,6 @@ def test_no_corrupt_byte_fails_the_job(spark):
     assert rows_of(lines.drop("archive_id").distinct()) == [("1::2::3::4", 20)]
 
 
-def test_every_zip_file_of_a_folder_is_read_or_named_with_a_reason(spark, settings, tmp_path):
-    small = zipped([("ratings.dat", b"line")])
-    for name, content in {
-        "a.zip": small, "B.ZIP": small, "large.zip": small * 2, "empty.Zip": b"", "c.txt": b""
-    }.items():
-        (tmp_path / name).write_bytes(content)
-    settings({"spark.sql.sources.binaryFile.maxLength": str(len(small))})
-    folder, name = archives.ArchiveFolder(spark, str(tmp_path)), F.substring_index("archive", "/", -1)
-    assert_same_rows(folder.read().select(name, "content"), [("a.zip", small), ("B.ZIP", small)])
-    unreadable = [("large.zip", "The file is too large"), ("empty.Zip", "The file is empty")]
-    assert_same_rows(folder.unreadable().select(name, "reason"), unreadable)
-
-
 def test_a_replay_through_text_changes_no_line_and_keeps_its_source(spark):
     lines = numbered(["\ufeff1::2::3::4", "1::2::3::4\n5::6::3::4", "", " a\r", "1::2::3::4"], "a b\n/é.dat")
     assert_same_rows(replay.through_text_files(frame(spark, "rating_lines", lines)), lines)
@@ -173,40 +160,49 @@ def test_a_batch_is_taken_once_even_after_compaction(spark, tmp_path):
 
 def test_an_append_costs_the_same_after_thousands_of_batches(spark, tmp_path):
     def calls_after(n_batches):
-        for number in range(1, n_batches):
-            (tmp_path / f"{n_batches}/{number:06d}-batch-{number}/_COMMITTED").mkdir(parents=True)
-        table = Table(spark, f"{tmp_path}/{n_batches}")
+        table, listed, names = Table(spark, f"{tmp_path}/{n_batches}"), [], Folder.names
         table.replace(spark.range(1))
+        for number in range(1, n_batches):
+            for entry in (f"000001-full/_write=batch-{number}@0", f"_batches/batch-{number}/000001-full@0"):
+                (tmp_path / f"{n_batches}/{entry}").mkdir(parents=True)
         with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as looks:
-            with mock.patch.object(Folder, "names", side_effect=AssertionError("listed again")):
+            with mock.patch.object(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder)):
                 table.append(spark.range(1), "new")
                 table.append(spark.range(1), 2)
         assert table.read().count() == 2
-        return looks.call_count
+        return looks.call_count, len(listed)
 
     assert calls_after(3) == calls_after(3_000)
 
 
-def test_batches_are_merged_and_readers_notice_new_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "BATCHES_PER_MERGE", 3)
+def test_readers_notice_new_batches_and_one_rewrite_compacts_them(spark, tmp_path):
     writer, reader = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
-    writer.replace(spark.range(1))
+    first = writer.replace(spark.range(1))
     for batch in [*range(1, 11), 4]:
         assert reader.exists()
         writer.append(spark.range(batch, batch + 1), batch)
     assert_same_rows(reader.read(), spark.range(11))
-    assert len({Path(path).parent for path in reader.read().inputFiles()}) == 3
-
-
-def test_only_the_files_of_wanted_periods_are_opened(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "BATCHES_PER_MERGE", 3)
-    table = PeriodTable(spark, str(tmp_path))
-    for batch in range(4):
-        table.append(spark.range(-batch, batch).toDF("period"), batch)
-    wanted = table.read_periods([-1, 2])
-    assert_same_rows(wanted, [(-1,), (-1,), (-1,), (2,)])
-    assert spark.read.parquet(*wanted.inputFiles()).count() == 4
-    assert table.read_periods([9]).isEmpty() and table.read().count() == 12
+    writer.compact()
+    assert_same_rows(reader.read(), spark.range(11))
+    assert len(reader.read().inputFiles()) == 1
+    assert rows_of(first) == [(0,)] and rows_of(reader.read_batch(4)) == [(4,)]
+
+
+def test_spark_opens_only_the_files_of_wanted_partitions_and_committed_writes(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", partition_by=["period"])
+    batches = [spark.range(-batch, batch).selectExpr("id AS period", "2 * id AS value") for batch in range(4)]
+    with stopped_before_commit("table", "batch-3"), pytest.raises(Stopped):
+        table.append(batches[3], 3)
+    stopped = list(tmp_path.rglob("*.parquet"))
+    for batch, rows in enumerate(batches):
+        table.append(rows, batch)
+    assert table.read().count() == 12 and table.read_batch(0).isEmpty()
+    for path in [*stopped, *tmp_path.rglob("period=0/*.parquet")]:
+        path.write_text("corrupted for the test")
+    wanted = table.read().filter(F.col("period").isin(-1, 2))
+    assert stopped and "PartitionFilters: []" not in physical_plan(wanted)
+    assert_same_rows(wanted, [(-1, -2)] * 3 + [(2, 4)])
+    assert table.read().filter("period = 9").isEmpty()
 
 
 @pytest.mark.parametrize("pending", [tables.MAX_PENDING_UPSERTS, 1])
@@ -218,7 +214,7 @@ def test_the_newest_upsert_of_a_key_wins(spark, tmp_path, monkeypatch, pending):
     table.upsert(small_frame(spark, [(None, 1, 2)], columns), "a")
     expected = [("kept", 1, 1), (None, 1, 2), ("old", 2, 1), ("added", 3, 1)]
     assert_same_rows(table.read(), expected)
-    assert_same_rows(table.read_matching(small_frame(spark, [(1,)], "a int")), expected[:2])
+    assert_same_rows(table.read(small_frame(spark, [(1,)], "a int")), expected[:2])
     table.compact()
     assert_same_rows(table.read(), expected)
 
