@@ -83,6 +83,16 @@ def join_ranges(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     return from_raw(data, offsets[bounds])
 
 
+def compressed(data: bytes) -> bytes:
+    """Bytes packed with Zstandard, which leaves text a third smaller than the codec of Spark's shuffles does."""
+    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+
+
+def expanded(packed: bytes) -> bytes:
+    """The inverse of `compressed`."""
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+
+
 def objects(values: pa.Array | pa.ChunkedArray) -> list:
     """Strings or bytes as Python objects; several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False).tolist()

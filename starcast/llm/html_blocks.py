@@ -5,10 +5,14 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Where a block stands, from the least to the most likely place for the main text.
-FURNITURE, FORM, PLAIN, MAIN, ARTICLE = range(5)
+FURNITURE, PLAIN, MAIN, ARTICLE = range(N_ZONES := 4)
+# How plainly a class, id or role names furniture: in passing, as in `reader-comments`, or with all its words.
+WEAK, FIRM, WHOLE = range(3)
 NO_SECTION = -1
 
 _MARKUP = re.compile(
@@ -31,6 +35,8 @@ _BREAKS = _CONTAINERS | set(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li menu ol p pre "
     "summary table th tr ul".split()
 )
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("article blockquote figure p pre section table".split())
 _CLOSED_BY_SIBLING = set("a dd dt li option td th tr".split())
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 # Words by which classes, ids and roles commonly name the parts of a page around its article.
@@ -45,6 +51,15 @@ _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _DESCRIBING = ("has-", "has_", "with-", "no-", "tag-", "category-")
 
 
+@dataclass(frozen=True, eq=False)
+class Hint:
+    """An element whose name suggests that it is furniture, within the `outer` one that does so too."""
+
+    position: int
+    strength: int
+    outer: Hint | None
+
+
 class Block(NamedTuple):
     """A run of text between two block boundaries. Blocks of one article or wrapper share their `container`.
 
@@ -53,19 +68,42 @@ class Block(NamedTuple):
 
     tag: str
     text: str
+    n_tokens: int
+    mostly_links: bool
     zone: int
     container: int
-    mostly_links: bool
     section_of: int
+    in_main: bool
+    is_nested: bool
+    hint: Hint | None
+
+    @property
+    def tokens(self) -> str:
+        """The tag and the words, with a space between each two."""
+        return f"<{self.tag}> {self.text}"
+
+    @property
+    def is_declared(self) -> bool:
+        """Whether the markup puts the block in an article or in the page's main part."""
+        return self.zone >= MAIN
 
 
 class _Element(NamedTuple):
-    name: str
-    block_tag: str
-    zone: int
-    container: int
-    in_link: bool
-    section_of: int
+    name: str = ""
+    block_tag: str = "body"
+    in_link: bool = False
+    n_firm_hints: int = 0
+    zone: int = PLAIN
+    container: int = 0
+    section_of: int = NO_SECTION
+    in_main: bool = False
+    is_nested: bool = False
+    hint: Hint | None = None
+
+    @property
+    def remoteness(self) -> tuple[bool, int]:
+        """How far the markup sets the element apart from the main text."""
+        return self.zone == FURNITURE, self.n_firm_hints
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -76,7 +114,7 @@ def page_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[tuple[str, _Element]] = []
-    path, is_open, done = [_Element("", "body", PLAIN, 0, False, NO_SECTION)], Counter(), 0
+    path, is_open, done = [_Element()], Counter(), 0
 
     def close(name: str) -> None:
         while is_open[name]:
@@ -107,42 +145,66 @@ def page_blocks(page: str) -> list[Block]:
 
 def _opened(name: str, attributes: str, position: int, parent: _Element) -> _Element:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    zone = _zone(name, values, parent.zone)
-    container = position if name == "article" or (name in _CONTAINERS and parent.zone != ARTICLE) else parent.container
-    section_of = parent.container if name == "section" and parent.section_of == NO_SECTION else parent.section_of
-    block_tag = name if name in _BREAKS else parent.block_tag
-    return _Element(name, block_tag, zone, container, parent.in_link or name == "a", section_of)
-
-
-def _zone(name: str, attributes: dict[str, str], outer: int) -> int:
-    if name in ("html", "body"):
-        return outer
-    if name == "main" or attributes.get("role") == "main":
-        return max(outer, MAIN)
-    if outer == FURNITURE or name in _FURNITURE_TAGS:
-        return FURNITURE
-    names = {name}
-    if attributes:
-        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-        naming = " ".join(label for label in labels if not label.startswith(_DESCRIBING))
-        names.update(part.lower() for part in _NAME_PARTS.findall(naming))
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-            return FURNITURE
-    heads_the_site = "header" in names and outer < MAIN and names.isdisjoint(_ARTICLE_NAMES)
-    if heads_the_site or not names.isdisjoint(_FURNITURE_NAMES):
-        return FURNITURE
-    return ARTICLE if name == "article" else FORM if name == "form" else outer
+    zone, hint, n_firm_hints = parent.zone, parent.hint, parent.n_firm_hints
+    if is_main := name == "main" or values.get("role") == "main":
+        zone, hint, n_firm_hints = max(zone, MAIN), None, 0
+    elif name not in ("html", "body") and zone != FURNITURE:
+        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        zone = FURNITURE if is_hidden or name in _FURNITURE_TAGS else ARTICLE if name == "article" else zone
+        if strengths := list(_strengths(name, values, parent.zone)):
+            hint, n_firm_hints = Hint(position, max(strengths), hint), n_firm_hints + (max(strengths) > WEAK)
+    is_container = name == "article" or (name in _CONTAINERS and parent.zone != ARTICLE)
+    return _Element(
+        name,
+        name if name in _BREAKS else parent.block_tag,
+        parent.in_link or name == "a",
+        n_firm_hints,
+        zone,
+        position if is_container else parent.container,
+        parent.container if name == "section" and parent.section_of == NO_SECTION else parent.section_of,
+        parent.in_main or is_main,
+        parent.is_nested or (name == "article" and parent.zone == ARTICLE),
+        hint,
+    )
+
+
+def _strengths(name: str, attributes: dict[str, str], outer: int) -> Iterator[int]:
+    """The strength of each of an element's names that has a word for furniture.
+
+    A compound is what its last word says: `reader-comments` are comments, but `comments-open` are
+    not. The id of a heading or a section is an anchor, which is made from whatever its text is about.
+    """
+    if name == "form":
+        yield WHOLE
+    labels = [(key, label) for key in ("class", "id", "role") for label in attributes.get(key, "").split()]
+    if not labels and name != "header":
+        return
+    named = [(key, _words(label)) for key, label in [("tag", name), *labels] if not label.startswith(_DESCRIBING)]
+    heads_the_site = outer < MAIN and all(_ARTICLE_NAMES.isdisjoint(words) for _, words in named)
+    for key, words in named:
+        fits = [word in _FURNITURE_NAMES or (word == "header" and heads_the_site) for word in words]
+        if not any(fits):
+            continue
+        if key == "id" and name in (_HEADINGS if all(fits) else _PROSE):
+            yield WEAK
+        else:
+            yield WHOLE if all(fits) else FIRM if fits[-1] or (outer < MAIN and name not in _PROSE) else WEAK
+
+
+def _words(label: str) -> list[str]:
+    return [part.lower() for part in _NAME_PARTS.findall(label)]
 
 
 def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
     """The block of these pieces of text, if they show any. Inline furniture is left out of other text."""
     if not (shown := [element for text, element in pieces if text.strip()]):
         return []
-    lead = max(shown, key=lambda element: element.zone)
-    kept = [(text, element) for text, element in pieces if element.zone == lead.zone]
-    text = " ".join("".join(_decoded(text) for text, _ in kept).split())
+    lead = min(shown, key=lambda element: element.remoteness)
+    kept = [(text, element) for text, element in pieces if element.remoteness == lead.remoteness]
+    text = " ".join(words := "".join(_decoded(text) for text, _ in kept).split())
     mostly_links = 2 * sum(len(text.strip()) for text, element in kept if element.in_link) > len(text)
-    return [Block(lead.block_tag, text, lead.zone, lead.container, mostly_links, lead.section_of)] if text else []
+    place = lead.zone, lead.container, lead.section_of, lead.in_main, lead.is_nested, lead.hint
+    return [Block(lead.block_tag, text, len(words) + 1, mostly_links, *place)] if text else []
 
 
 def _decoded(text: str) -> str:

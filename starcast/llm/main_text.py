@@ -3,48 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
 from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starcast.llm.batches import bounds_of, map_slices, objects, owners, range_sums, record
-from starcast.llm.html_blocks import ARTICLE, MAIN, NO_SECTION, PLAIN, page_blocks
-from starcast.llm.staging import group_in_tasks, total
-from starcast.llm.suffix_array import shared_runs
+from starcast.llm.batches import bounds_of, compressed, expanded, map_slices, objects
+from starcast.llm.html_blocks import ARTICLE, FURNITURE, NO_SECTION, WEAK, WHOLE, Block, Hint, page_blocks
+from starcast.llm.repeats import COMMON, FIXED, PAGE, REPEATED, SHARD_BYTES, UNIQUE, TemplateRules, repeated_runs
 from starcast.llm.urls import url_host
-from starcast.llm.words import covered, window_hashes, window_starts, word_hashes
 from starcast.toolkit.joins import Lookup
-from starcast.toolkit.scratch import materialize, release
 
-SHARD_BYTES = 4 << 20
-_LAYOUT_TYPE = np.dtype([("zone", "i1"), ("container", "<i4"), ("mostly_links", "?"), ("section_of", "<i4")])
-_COVERED_SHARE, _SCRAP_SHARE = 0.8, 0.25
-_HEADINGS = ("<h1>", "<h2>")
-_PAGE, _ROW_BYTES = ["host", "digest"], 100
-_PARCELS = "host string, sender long, receiver long, runs array<long>, counts array<int>"
-
-
-@dataclass(frozen=True)
-class TemplateRules:
-    """When a run of `run_tokens` tokens, which are words and the tags that open blocks, belongs to a host's template.
-
-    It is repeated if it is on `repeated_pages` of the host's distinct pages, however many the host has.
-    It is common if it is on `common_pages` of them, and so more than one page quoting another.
-    It is site-wide if it is on `site_wide_share` of them and on `site_wide_pages` at least.
-    """
-
-    run_tokens: int = 8
-    repeated_pages: int = 2
-    site_wide_share: float = 0.7
-    site_wide_pages: int = 5
-    common_pages: int = 3
+_COVERED_SHARE, _SCRAP_SHARE, _DECLARED_SHARE = 0.8, 0.25, 0.1
+# How much a token of each level speaks for its part of a page. Repeated text may be a copied article.
+_WEIGHTS = {UNIQUE: 1, REPEATED: 0.25, COMMON: 0.25, FIXED: 0.001}
 
 
 def extract_main_text(
@@ -56,229 +34,166 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace each page's `html` with its main `text`, its `n_blocks` and its `n_template_blocks`.
 
-    A suffix array over a host's pages finds the runs that they share. Blocks that repeated runs
-    cover are removed. In the part of a page with the most unique text, only site-wide runs count,
-    because articles quote and copy each other; unless it is marked as an article, it also sheds
-    repeated blocks at its start and end. What the markup names as a menu, advert, form or comment
-    goes as well, since it may differ on every page.
-
-    A large host is split into shards of about `shard_bytes`. The counts of all their runs are added
-    up by hash, and each shard learns the totals of its own runs, so the split changes no result.
+    A suffix array over a host's pages finds the runs that they share, and `main_text` removes the
+    blocks that those cover. Tasks take about `shard_bytes` of a host at a time, which changes no result.
 
-    Null or empty html gives an empty text, and pages without a host are one host. Copies of a page
-    count once and each keep their row. An empty table gives no rows.
+    Null or empty html gives an empty text, and a page of any length is read whole. Pages without a
+    host are one host. Copies of a page count once and each keep their row. Parts of a page that are
+    equally likely to be its body both stay. An empty table gives no rows.
     """
-    keys = url_host(url).alias("host"), F.xxhash64(html).alias("digest")
-    sharded, hosts = _deal(pages, keys, shard_bytes, html)
-    loads = total(hosts, "n_bytes") / shard_bytes
-    shards = group_in_tasks(sharded, ["host", "shard"], loads)
-    counts = shards.applyInArrow(lambda shard: _count(shard, rules), _PARCELS)
-    buckets = group_in_tasks(counts, ["host", "receiver"], loads)
-    template = buckets.applyInArrow(lambda bucket: _add_up(bucket, rules), _PARCELS).groupBy("host", "receiver")
+    keys = F.xxhash64(url_host(url)).alias("host"), F.xxhash64(html).alias("digest")
+    keyed = pages.select(F.struct("*").dropFields(html).alias("row"), *keys, F.col(html).alias("html"))
+    # Should the repeats be too many to broadcast, the pages cross the shuffle in under half their size.
+    packed = keyed.withColumn("html", map_slices("html", lambda each: pa.array(map(compressed, _utf8(each))), "binary"))
+    joined = Lookup(keyed, PAGE)(packed, repeated_runs(keyed.drop("row"), rules, shard_bytes))
 
     added = StructType.fromDDL("text string, n_blocks long, n_template_blocks long")
-    schema = StructType([sharded.schema["row"], *added])
-    extracted = shards.cogroup(template).applyInArrow(lambda shard, runs: _extract(shard, runs, rules), schema)
-    row = F.col("row")
+
+    def extract(packed_pages: pa.Array, repeats: pa.Array) -> pa.Array:
+        found = zip(objects(packed_pages), repeats.to_pylist())
+        rows = [_extracted(expanded(page).decode(), runs or [], rules.run_tokens) for page, runs in found]
+        return pa.array(rows, to_arrow_type(added))
+
+    row, result = F.col("row"), F.arrow_udf(extract, added).asNondeterministic()("html", "repeats")
     for name in added.names:
-        row = row.withField(name, F.col(name))
-    return extracted.select(row.alias("row")).select("row.*")
+        row = row.withField(name, F.col("result")[name])
+    return joined.select("row", result.alias("result")).select(row.alias("row")).select("row.*")
+
+
+def _utf8(texts: pa.Array) -> list[bytes]:
+    return objects(texts.cast(pa.large_binary()))
+
+
+def _extracted(page: str, repeats: Iterable[dict], run_tokens: int) -> tuple[str, int, int]:
+    blocks = page_blocks(page)
+    run_levels = np.zeros(sum(block.n_tokens for block in blocks), np.uint8)
+    for each in repeats:
+        run_levels[each["start"] :][: len(each["levels"])] = np.frombuffer(each["levels"].encode(), np.uint8) - ord("0")
+    levels = _block_levels(blocks, run_levels, run_tokens) if blocks else []
+    return main_text(blocks, levels), len(blocks), np.count_nonzero(levels)
+
+
+def _block_levels(blocks: list[Block], run_levels: np.ndarray, length: int) -> list[int]:
+    """The highest level whose runs cover most of each block. A run that leaves its container has no slot in it."""
+    sizes = np.array([block.n_tokens for block in blocks])
+    container = np.repeat([block.container for block in blocks], sizes)
+    run_levels = np.where(container == np.roll(container, 1 - length), run_levels, np.minimum(run_levels, COMMON))
+    cover = run_levels.copy()
+    for step in range(1, length):
+        np.maximum(cover[step:], run_levels[:-step], out=cover[step:])
+    n_covered = np.add.reduceat(cover[:, None] >= [REPEATED, COMMON, FIXED], bounds_of(sizes)[:-1], dtype=int)
+    return (n_covered >= _COVERED_SHARE * sizes[:, None]).sum(axis=1).tolist()
 
 
-def _deal(pages: DataFrame, keys: tuple, shard_bytes: int, html: str) -> tuple[DataFrame, DataFrame]:
-    """The parsed pages with their shard, and for each host its numbers of distinct pages, bytes and shards.
+class _Judged(NamedTuple):
+    block: Block
+    level: int
+    weight: float
 
-    Only the pages of a host that is split carry its `n_pages`.
 
-    The copies of a page share a shard. If they would fill one, they are spread over shards with
-    negative numbers, which only apply the template, and a stand-in without a row is counted for them.
+def main_text(blocks: list[Block], levels: list[int]) -> str:
+    """The main text of one page, given how surely each of its blocks is template.
+
+    The body is the part with the most unique text. Around it, every repeated block goes. Within it
+    only FIXED ones do, because articles quote and copy each other; unless it is marked as an article,
+    it also sheds repeated blocks at its start and end. What the markup names as a menu, advert, form
+    or comment goes as well, since it may differ on every page.
     """
-    keyed = pages.select(F.struct("*").dropFields(html).alias("row"), *keys, F.col(html).alias("html"))
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _ROW_BYTES
-    distinct = materialize(keyed.groupBy(*_PAGE).agg(F.max(size).alias("size"), F.sum(size).alias("total")))
-    is_flood = F.col("total") - F.col("size") > shard_bytes
-    n_shards = F.ceil(F.sum(F.when(is_flood, F.col("size")).otherwise(F.col("total"))) / shard_bytes)
-    hosts = materialize(
-        distinct.groupBy("host").agg(
-            F.count("*").alias("n_pages"),
-            F.sum("total").alias("n_bytes"),
-            n_shards.alias("n_shards"),
-            F.ceil(F.sum(F.when(is_flood, F.col("total")).otherwise(0)) / shard_bytes).alias("n_copy_shards"),
-        )
-    )
-    floods = materialize(distinct.filter(is_flood).select(*_PAGE, F.lit(True).alias("is_flood")))
-    split_hosts = materialize(hosts.filter(F.col("n_shards") + F.col("n_copy_shards") > 1))
-    release(distinct)
-
-    by_page = Lookup(keyed, _PAGE)
-    stand_ins = by_page(keyed.drop("row"), floods, how="left_semi").dropDuplicates(_PAGE)
-    rows = Lookup(keyed, "host")(by_page(keyed, floods).unionByName(stand_ins, allowMissingColumns=True), split_hosts)
-    copy_shard = -1 - F.pmod(F.xxhash64(F.col("row").cast("string"), F.spark_partition_id()), "n_copy_shards")
-    shard = F.when(F.col("is_flood"), copy_shard).otherwise(F.pmod("digest", F.coalesce("n_shards", F.lit(1))))
-    outline = map_slices("html", _outlines, "tokens string, layout binary").alias("outline")
-    kept = [*_PAGE, "row", "n_pages", "n_shards"]
-    return rows.select(*kept, shard.alias("shard"), outline).select(*kept, "shard", "outline.*"), hosts
-
-
-def _outlines(pages: pa.Array) -> pa.Array:
-    """Each page's token stream, one line per block, and the blocks' places in the markup."""
-    parsed = [page_blocks(page) for page in objects(pages)]
-    tokens = ["".join(f"<{block.tag}> {block.text}\n" for block in blocks) for blocks in parsed]
-    layouts = [np.array([block[2:] for block in blocks], _LAYOUT_TYPE).tobytes() for blocks in parsed]
-    return record(tokens=pa.array(tokens, pa.string()), layout=pa.array(layouts, pa.binary()))
-
-
-def _distinct_pages(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The concatenated tokens of a shard's distinct pages, and their bounds."""
-    _, distinct = np.unique(shard["digest"].to_numpy(), return_index=True)
-    return word_hashes(shard["tokens"].take(distinct).combine_chunks())
-
-
-def _count(shard: pa.Table, rules: TemplateRules) -> pa.Table:
-    """Send every run of a split host to the bucket of its hash, with the number of pages that hold it here.
-
-    A run that is on one page here may be on another one elsewhere. Shards of copies count 0.
+    judged = [
+        _Judged(block, level, _WEIGHTS[level] * block.n_tokens)
+        for block, level in zip(blocks, levels)
+        if block.zone == ARTICLE or not (block.zone == FURNITURE or block.mostly_links)
+    ]
+    judged, is_article = _likeliest_zone(_without_named_parts(judged))
+    kept = [] if not judged else _of_articles(judged) if is_article else _around_body(judged)
+    return "\n".join(each.block.text for each in kept)
+
+
+def _without_named_parts(judged: list[_Judged]) -> list[_Judged]:
+    """Follow the hints of the markup as far as the unique text bears them out.
+
+    A weak hint needs an element that is mostly repeats or links. No part of a name removes the element
+    with most of the page's weight, and a whole name does so only if the title or article is elsewhere.
     """
-    if not shard["n_pages"][0].is_valid:
-        return _parcels(shard, "shard", *np.zeros((3, 0), np.int64))
-    tokens, bounds = _distinct_pages(shard)
-    runs = np.sort(window_hashes(tokens, window_starts(bounds, rules.run_tokens)[0], rules.run_tokens))
-    runs = np.delete(runs, np.flatnonzero(runs[1:] == runs[:-1]))
-    counts = np.zeros(len(runs), np.int64)
-    if shard["shard"][0].as_py() >= 0:
-        starts, n_pages = shared_runs(tokens, bounds, rules.run_tokens)
-        counts += 1
-        counts[np.searchsorted(runs, window_hashes(tokens, starts, rules.run_tokens))] = n_pages
-    return _parcels(shard, "shard", runs % shard["n_shards"][0].as_py(), runs, counts)
-
-
-def _add_up(bucket: pa.Table, rules: TemplateRules) -> pa.Table:
-    """Return the total of each repeated run to the shards that hold it."""
-    runs, counts = _contents(bucket)
-    senders = np.repeat(bucket["sender"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
-    _, which = np.unique(runs, return_inverse=True)
-    totals = np.bincount(which, counts)[which]
-    repeated = totals >= rules.repeated_pages
-    return _parcels(bucket, "receiver", senders[repeated], runs[repeated], totals[repeated])
-
-
-def _parcels(group: pa.Table, key: str, receivers: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row of runs and counts for each receiver, from the group that the column `key` numbers."""
-    order = np.argsort(receivers, kind="stable")
-    numbers, sizes = np.unique(receivers, return_counts=True)
-    first, bounds = np.zeros(len(numbers), int), pa.array(bounds_of(sizes), pa.int32())
-    address = {"host": group["host"].take(first), "sender": group[key].take(first), "receiver": numbers}
-    runs, counts = (pa.ListArray.from_arrays(bounds, each[order]) for each in (runs, counts.astype(np.int32)))
-    return pa.table({**address, "runs": runs, "counts": counts})
-
-
-def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_flatten(parcels["runs"]).to_numpy(), pc.list_flatten(parcels["counts"]).to_numpy()
-
-
-def _template(shard: pa.Table, totals: pa.Table, rules: TemplateRules) -> tuple[np.ndarray, np.ndarray, int]:
-    """A shard's repeated runs, on how many of the host's distinct pages each is, and how many of those there are."""
-    if shard["n_pages"][0].is_valid:
-        return *_contents(totals), shard["n_pages"][0].as_py()
-    tokens, bounds = _distinct_pages(shard)
-    starts, counts = shared_runs(tokens, bounds, rules.run_tokens)
-    repeated = counts >= rules.repeated_pages
-    return window_hashes(tokens, starts[repeated], rules.run_tokens), counts[repeated], len(bounds) - 1
-
-
-def _occurrences(
-    tokens: np.ndarray, bounds: np.ndarray, runs: np.ndarray, rules: TemplateRules
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where any of `runs` starts among the tokens, and which one."""
-    starts, _ = window_starts(bounds, rules.run_tokens)
-    found = pc.index_in(window_hashes(tokens, starts, rules.run_tokens), pa.array(runs)).fill_null(-1).to_numpy()
-    return starts[found >= 0], found[found >= 0].astype(np.int64)
-
-
-class _JudgedBlock(NamedTuple):
-    line: str
-    n_tokens: int
-    is_repeated: bool
-    is_common: bool
-    is_site_wide: bool
-    zone: int
-    container: int
-    mostly_links: bool
-    section_of: int
-
-    @property
-    def weight(self) -> float:
-        """How much the block speaks for its container being the body. Repeated text may be a copied article."""
-        return 0 if self.is_site_wide else self.n_tokens / 4 if self.is_repeated else self.n_tokens
-
-
-def _extract(shard: pa.Table, totals: pa.Table, rules: TemplateRules) -> pa.Table:
-    runs, holders, n_pages = _template(shard, totals, rules)
-    shard = shard.filter(shard["row"].is_valid())
-    streams = shard["tokens"].combine_chunks()
-    tokens, bounds = word_hashes(streams)
-    starts, found = _occurrences(tokens, bounds, runs, rules)
-    common_starts = starts[holders[found] >= rules.common_pages]
-    site_wide_starts = starts[holders[found] >= max(n_pages * rules.site_wide_share, rules.site_wide_pages)]
-
-    lines, layouts = "".join(objects(streams)).split("\n")[:-1], objects(shard["layout"])
-    sizes = np.array([line.count(" ") + 1 for line in lines], np.int64)
-    is_repeated, is_common, is_site_wide = (
-        range_sums(covered(len(tokens), each, rules.run_tokens), bounds_of(sizes)) >= _COVERED_SHARE * sizes
-        for each in (starts, common_starts, site_wide_starts)
-    )
-    layout = np.frombuffer(b"".join(layouts), _LAYOUT_TYPE)
-    facts = sizes, is_repeated, is_common, is_site_wide, *(layout[name] for name in _LAYOUT_TYPE.names)
-    blocks = list(map(_JudgedBlock, lines, *(each.tolist() for each in facts)))
-    pages = bounds_of([len(each) // _LAYOUT_TYPE.itemsize for each in layouts])
-    texts = [_main_text(blocks[start:end]) for start, end in zip(pages, pages[1:])]
-    counts = {"n_blocks": np.diff(pages), "n_template_blocks": range_sums(is_repeated, pages)}
-    return pa.table({"row": shard["row"], "text": pa.array(texts, pa.string()), **counts})
-
-
-def _main_text(blocks: list[_JudgedBlock]) -> str:
-    """The text of the likeliest zone: its body without what is site-wide, and what is unique around it."""
-    zone = max([PLAIN, *(block.zone for block in blocks)])
-    blocks = [block for block in blocks if block.zone == zone and (zone == ARTICLE or not block.mostly_links)]
-    if not blocks:
-        return ""
-    weight, own, size = Counter(), Counter(), Counter()
-    for block in blocks:
-        weight[block.container] += block.weight
-        own[block.container] += block.n_tokens * (not block.is_site_wide)
-        size[block.container] += block.n_tokens
-    titled = {block.container for block in blocks if zone == ARTICLE and block.line.startswith(_HEADINGS[0])}
-    body = max(size, key=lambda each: (each in titled, weight[each], size[each]))
-    # Where most pages of a host carry one article, that article is not the template.
-    is_copy = 2 * own[body] < size[body] if zone == ARTICLE else not own[body]
+    titles = [each for each in judged if each.block.tag == "h1"] or [each for each in judged if each.block.is_declared]
+    # Each hinted element's weight, its unique prose less its other text, and whether it holds the first title.
+    held: dict[Hint, np.ndarray] = {}
+    for each in judged:
+        hint, is_prose = each.block.hint, each.level == UNIQUE and not each.block.mostly_links
+        while hint and hint not in held:
+            held[hint], hint = np.zeros(3), hint.outer
+        if each.block.hint:
+            is_first_title = bool(titles) and each is titles[0]
+            held[each.block.hint] += each.weight, each.block.n_tokens * (1 if is_prose else -1), is_first_title
+    outer_first = sorted(held, key=lambda hint: hint.position)
+    for hint in filter(lambda hint: hint.outer, reversed(outer_first)):
+        held[hint.outer] += held[hint]
+    removed, half = set(), _weight(judged) / 2
+    for hint in outer_first:
+        weight, prose_surplus, has_title = held[hint]
+        is_body = weight > half and (has_title or hint.strength != WHOLE)
+        if hint.outer in removed or not (is_body or hint.strength == WEAK and prose_surplus > 0):
+            removed.add(hint)
+    return [each for each in judged if each.block.hint not in removed]
+
+
+def _likeliest_zone(judged: list[_Judged]) -> tuple[list[_Judged], bool]:
+    """Narrow a page to its main part, and then to its articles, where these hold enough of its weight."""
+    main = [each for each in judged if each.block.in_main]
+    if is_main := bool(main) and _weight(main) >= _DECLARED_SHARE * _weight(judged):
+        judged = main
+    articles, rest = ([each for each in judged if (each.block.zone == ARTICLE) == flag] for flag in (True, False))
+    has_the_title = _is_titled(articles) and not _is_titled(rest)
+    share = _weight(articles) / _weight(judged) if articles else 0
+    if share >= (_DECLARED_SHARE if has_the_title else 1 - _SCRAP_SHARE if is_main else _SCRAP_SHARE):
+        return articles, True
+    return (rest if share < _SCRAP_SHARE and not has_the_title else judged), False
+
+
+def _of_articles(judged: list[_Judged]) -> list[_Judged]:
+    """The titled or else heaviest article, and those beside it that are no scraps. A nested one is a comment."""
+    parts = _by_container(judged)
+    body = max(parts.values(), key=lambda part: (_is_titled(part), _weight(part)))
+    least = _SCRAP_SHARE * _weight(body)
+    chosen = [part for part in parts.values() if part is body or not part[0].block.is_nested and _weight(part) >= least]
+    # Where many pages of a host carry one article, that article is not the template.
+    is_copy = {part[0].block.container: 2 * _size(part, below=FIXED) < _size(part) for part in chosen}
+    inside = (each for each in judged if each.block.container in is_copy)
+    return [each for each in inside if each.level < FIXED or is_copy[each.block.container]]
+
+
+def _around_body(judged: list[_Judged]) -> list[_Judged]:
+    """The heaviest container without its template, and what is unique around it."""
+    parts = _by_container(judged)
+    weight = Counter({container: _weight(part) for container, part in parts.items()})
+    body = max(weight, key=weight.get)
+    own = _size(parts[body], below=FIXED)
     # Once the body is chosen, all that stays of it counts in full against the scraps around it.
-    weight[body] = size[body] if is_copy else own[body]
+    weight[body] = own or _size(parts[body])
 
-    def stays(block: _JudgedBlock) -> bool:
-        if block.container == body:
-            return is_copy or not block.is_site_wide
-        return zone != ARTICLE and not block.is_repeated
+    def stays(each: _Judged) -> bool:
+        return each.level < FIXED or not own if each.block.container == body else each.level == UNIQUE
 
-    places = range(len(blocks))
-    margins = set() if zone == ARTICLE else {*_margin(blocks, places, body), *_margin(blocks, places[::-1], body)}
-    kept = (blocks[at] for at in places[_trimmed(blocks, body, weight)] if at not in margins)
-    return "\n".join(block.line.partition(" ")[2] for block in kept if stays(block))
+    places = range(len(judged))
+    margins = {*_margin(judged, places, body), *_margin(judged, places[::-1], body)}
+    substantial = places[_trimmed([each.block for each in judged], body, weight)]
+    return [judged[at] for at in substantial if at not in margins and stays(judged[at])]
 
 
-def _margin(blocks: list[_JudgedBlock], places: range, body: int) -> list[int]:
+def _margin(judged: list[_Judged], places: range, body: int) -> list[int]:
     """The places of the template with which the body begins, when the page is read in the order of `places`.
 
     Where a wrapper ends the body before the page ends, these blocks must be common. If they are as
     long as the body's unique text, they are a copied article and stay.
     """
-    inside = [at for at in places if blocks[at].container == body]
-    is_wrapped = inside[0] != places[0]
-    margin = list(takewhile(lambda at: blocks[at].is_common if is_wrapped else blocks[at].is_repeated, inside))
-    unique = sum(blocks[at].n_tokens for at in inside if not blocks[at].is_repeated)
-    return margin if sum(blocks[at].n_tokens for at in margin if not blocks[at].is_site_wide) < unique else []
+    inside = [at for at in places if judged[at].block.container == body]
+    least = COMMON if inside[0] != places[0] else REPEATED
+    margin = list(takewhile(lambda at: judged[at].level >= least, inside))
+    unique = _size((judged[at] for at in inside), below=REPEATED)
+    return margin if _size((judged[at] for at in margin), below=FIXED) < unique else []
 
 
-def _trimmed(blocks: list[_JudgedBlock], body: int, weight: Counter) -> slice:
+def _trimmed(blocks: list[Block], body: int, weight: Counter) -> slice:
     """Where one wrapper holds most of the unique text, leave out the scraps around it, but not its headings.
 
     What the markup joins to the body, as the page's main part or as a sibling section, is no scrap.
@@ -289,9 +204,28 @@ def _trimmed(blocks: list[_JudgedBlock], body: int, weight: Counter) -> slice:
     substantial = [
         at
         for at, block in enumerate(blocks)
-        if block.zone == MAIN or block.section_of in sections or weight[block.container] >= _SCRAP_SHARE * weight[body]
+        if block.is_declared or block.section_of in sections or weight[block.container] >= _SCRAP_SHARE * weight[body]
     ]
     first = substantial[0]
-    while first and blocks[first - 1].line.startswith(_HEADINGS):
+    while first and blocks[first - 1].tag in ("h1", "h2"):
         first -= 1
     return slice(first, substantial[-1] + 1)
+
+
+def _by_container(judged: list[_Judged]) -> dict[int, list[_Judged]]:
+    parts: dict[int, list[_Judged]] = {}
+    for each in judged:
+        parts.setdefault(each.block.container, []).append(each)
+    return parts
+
+
+def _weight(judged: Iterable[_Judged]) -> float:
+    return sum(each.weight for each in judged)
+
+
+def _size(judged: Iterable[_Judged], below: int = FIXED + 1) -> int:
+    return sum(each.block.n_tokens for each in judged if each.level < below)
+
+
+def _is_titled(judged: Iterable[_Judged]) -> bool:
+    return any(each.block.tag == "h1" for each in judged)

@@ -1,45 +1,46 @@
-"""Finding the token runs that several pages share, with a suffix array over all of them."""
+"""A suffix array with its LCP array over concatenated token streams, and the repeats that they show."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from starcast.llm.batches import owners
+from starcast.llm.words import window_starts
 
 
-def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in the order of their first `depth` symbols, and the rank of that prefix along the array.
+def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all suffixes in their order, and how many symbols each has in common with the one before it.
 
-    Prefix doubling (Manber and Myers 1993) sorts by twice as many symbols in each pass. Neighbors
-    with the same rank have a common prefix of at least `depth`.
+    Prefix doubling (Manber and Myers 1993) ranks twice as many symbols in each pass, until all ranks
+    differ. Going back through those ranks gives the binary digits of each common length.
     """
     order, ranks = _ranked(symbols)
-    done = 1
-    while done < depth:
-        step, rank_at = min(done, depth - done), np.empty_like(ranks)
-        rank_at[order] = ranks
-        keys = rank_at * (len(symbols) + 1)
-        keys[:-step] += rank_at[step:]
-        (order, ranks), done = _ranked(keys), done + step
-    return order, ranks
+    passes = []
+    while ranks.max() < len(symbols):
+        keys, step = ranks[:-1] * np.int64(len(ranks)), 1 << len(passes)
+        keys[:-step] += ranks[step:-1]
+        passes.append(ranks)
+        order, ranks = _ranked(keys)
+    common = np.zeros(len(symbols), np.int64)
+    for power, ranks in reversed(list(enumerate(passes))):
+        common[1:] += (ranks[order[1:] + common[1:]] == ranks[order[:-1] + common[1:]]) << power
+    return order, common
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    ordered, is_new = keys[order], np.ones(len(keys), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
-    return order, np.cumsum(is_new)
+    """The order of the keys, and the dense rank of each from 1. A last 0 stands for the end."""
+    order, is_new, ranks = np.argsort(keys), np.ones(len(keys), bool), np.zeros(len(keys) + 1, np.int32)
+    is_new[1:] = np.diff(keys[order]) != 0
+    ranks[order] = np.cumsum(is_new)
+    return order, ranks
 
 
-def shared_runs(tokens: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """One start of each run of `length` tokens that two or more pages hold, and on how many pages it is.
+def repeat_intervals(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """For each run of `length` tokens within a stream, in order, the number of its interval of the suffix array.
 
-    `tokens` are the concatenated pages. A longer repeat comes as all its runs, which cover it exactly.
+    An interval ends where neighbors have less than `length` in common, so it holds all places of one
+    run. A longer repeat lies in an interval at each of its starts, and these cover it in full.
     """
-    order, ranks = suffix_array(tokens, length)
-    page = owners(bounds)[order]
-    repeated = (np.bincount(ranks)[ranks] > 1) & (order + length <= bounds[page + 1])
-    order, ranks, page = order[repeated], ranks[repeated], page[repeated]
-    _, once_per_page = np.unique(ranks * len(bounds) + page, return_index=True)
-    _, first, n_pages = np.unique(ranks[once_per_page], return_index=True, return_counts=True)
-    return order[once_per_page[first[n_pages > 1]]], n_pages[n_pages > 1]
+    order, common = suffix_array(tokens)
+    intervals = np.empty(len(tokens), np.int64)
+    intervals[order] = np.cumsum(common < length)
+    return intervals[window_starts(bounds, length)[0]]

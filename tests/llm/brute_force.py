@@ -189,3 +189,29 @@ def manifest_audit(documents, is_tampered):
         for before, after in proof:
             folded = sha256(before, folded, after)
         yield key, leaf, subroot, root, sha256(*map("".join, proof)), folded, folded == root
+
+
+def template_levels(pages, length=8):
+    """For the distinct pages of one host, as lists of blocks: 0 to 3 for each block, by looking up every run."""
+    places, streams = defaultdict(list), []
+    for number, blocks in enumerate(pages):
+        homes = [(block.container, block.hint) for block in blocks]
+        streams.append(stream := [(token, at) for at, block in enumerate(blocks) for token in block.tokens.split(" ")])
+        for start in range(len(stream) - length + 1):
+            run, (at, *_) = zip(*stream[start : start + length])
+            slots = [(blocks[at].zone, side.count(homes[at])) for side in (homes[:at], homes[at:])]
+            places[run].append((number, start, slots))
+    covers = [[0] * len(stream) for stream in streams]
+    for found in places.values():
+        n_pages = len({number for number, _, _ in found})
+        for number, start, slots in found if n_pages > 1 else []:
+            alike = [[other for other, _, its in found if its[side] == slots[side]] for side in (0, 1)]
+            first, last = (pages[number][streams[number][at][1]].container for at in (start, start + length - 1))
+            is_fixed = first == last and any(len(set(each)) >= 5 and len(each) >= 0.95 * len(found) for each in alike)
+            for at in range(start, start + length):
+                covers[number][at] = max(covers[number][at], 3 if is_fixed else min(n_pages - 1, 2))
+    by_block = [[[] for _ in blocks] for blocks in pages]
+    for blocks, stream, cover in zip(by_block, streams, covers):
+        for (_, at), level in zip(stream, cover):
+            blocks[at].append(level)
+    return [[sorted(block)[-math.ceil(0.8 * len(block))] for block in blocks] for blocks in by_block]

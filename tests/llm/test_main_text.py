@@ -3,6 +3,8 @@
 import html
 import re
 from collections import defaultdict
+from os.path import commonprefix
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,9 +14,10 @@ from hypothesis import strategies as st
 
 from starcast.llm.batches import bounds_of
 from starcast.llm.html_blocks import page_blocks
-from starcast.llm.main_text import extract_main_text
+from starcast.llm.main_text import extract_main_text, main_text
 from starcast.llm.queries import page_texts
-from starcast.llm.suffix_array import shared_runs
+from starcast.llm.suffix_array import repeat_intervals, suffix_array
+from tests.llm import brute_force
 from tests.llm.corpus import assert_clashing_columns_survive, bag, frame, prose, with_clashing_columns
 
 
@@ -132,6 +135,53 @@ def test_a_short_lead_and_conclusion_stay_in_the_main_part_and_in_sibling_sectio
     assert texts == ["\n".join(parts)] * len(pages)
 
 
+def test_no_name_or_teaser_takes_away_a_unique_article(spark):
+    first, second, comments = prose(1, 200), prose(2, 200), prose(3, 2_000)
+    body, whole = f"<p>{first}<p>{second}", f"{first}\n{second}"
+    cases = {
+        f'<article class="post comments-open">{body}</article>': whole,
+        f'<div class="content-sidebar-wrap"><article>{body}</article><div class=sidebar>Links</div></div>': whole,
+        f"<main>{body}</main><article>Read this next</article>": whole,
+        f"<main>{body}<article>Read this next</article></main>": whole,
+        f"<main><article>{first}</article><article>{second}</article></main>": whole,
+        f'<article><p>{first}<section id="related-work"><p>{second}</section></article>': whole,
+        f'<article><h2 id="market-share">Share</h2>{body}</article>': f"Share\n{whole}",
+        f"<div>{first}</div><div>{second}</div>": whole,
+        f"<form><div class=widget><h1>Title</h1>{body}</div></form>": f"Title\n{whole}",
+        f"<article>{body}<section id=comments>{comments}</section></article>": whole,
+        f"<div class=sidebar-left>{prose(4, 150)}</div><div>{body}</div>": whole,
+    }
+    assert extracted(spark, [(f"https://{at}.example/", page) for at, page in enumerate(cases)]) == [*cases.values()]
+
+
+def test_a_notice_in_one_slot_goes_on_a_host_of_any_size_and_a_stock_sentence_stays(spark):
+    notice, stock, cases = prose("notice", 15), prose("stock", 15), []
+    for host, n_pages in (("small", 60), ("larger", 90), ("huge", 900)):
+        for n in range(n_pages):
+            blocks = [prose(f"{n} {at}", 25) for at in range(2 + n % 3)]
+            blocks.insert(1 + n % 4, stock)
+            shown = [blocks[0], notice, *blocks[1:]] if n < 60 else blocks
+            cases.append(((f"https://{host}.example/", f"<article><p>{'<p>'.join(shown)}"), "\n".join(blocks)))
+    assert extracted(spark, [page for page, _ in cases], shard_bytes=20_000) == [text for _, text in cases]
+
+
+def test_without_hints_the_generated_pages_lose_what_brute_force_finds_repeated(spark, larger_dir):
+    hosts = defaultdict(list)
+    for page in pq.read_table(f"{larger_dir}/pages.parquet").to_pylist():
+        flat = re.sub("</?(article|nav|footer|div|ul)[^>]*>", "<p>", re.sub("</?a( [^>]*)?>", "", page["html"]))
+        # On two hosts, there are enough pages for the menus, adverts and footers to recur.
+        host = f"{page['page_id'] % 2}.example"
+        hosts[host].append((f"https://{host}/", flat.replace(urlsplit(page["url"]).netloc, host)))
+    expected, unfiltered = [], []
+    for pages in hosts.values():
+        blocks = [page_blocks(page) for _, page in pages]
+        expected += map(main_text, blocks, brute_force.template_levels(blocks))
+        unfiltered += [main_text(each, [0] * len(each)) for each in blocks]
+    assert sum(map(str.__ne__, expected, unfiltered)) > 0.7 * len(expected)
+    for shard_bytes in (5_000, 10**9):
+        assert extracted(spark, sum(hosts.values(), []), shard_bytes=shard_bytes) == expected
+
+
 def test_odd_pages(spark):
     long_text = prose(0, 60_000)
     cases = [
@@ -157,14 +207,19 @@ def test_hostile_markup_is_read_in_linear_time(unit):
     assert page_blocks(f"first<p>&#{unit * 50_000}")[0].text == "first"
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2), max_size=60))
+def test_the_suffix_array_and_its_common_lengths_are_those_of_sorting(symbols):
+    order, common = suffix_array(np.array(symbols, np.uint64))
+    suffixes = sorted(symbols[at:] for at in range(len(symbols)))
+    assert [symbols[at:] for at in order] == suffixes
+    assert common.tolist() == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=25), max_size=6), st.integers(1, 7))
-def test_the_suffix_array_finds_every_run_that_pages_share(pages, length):
-    holders = defaultdict(set)
-    for number, page in enumerate(pages):
-        for start in range(len(page) - length + 1):
-            holders[tuple(page[start : start + length])].add(number)
+def test_each_interval_of_the_suffix_array_holds_all_places_of_one_run(pages, length):
+    runs = [tuple(page[start : start + length]) for page in pages for start in range(len(page) - length + 1)]
     tokens = np.array([token for page in pages for token in page], np.uint64)
-    found = zip(*shared_runs(tokens, bounds_of([len(page) for page in pages]), length))
-    expected = [(run, len(numbers)) for run, numbers in holders.items() if len(numbers) > 1]
-    assert bag((tuple(tokens[start : start + length]), n) for start, n in found) == bag(expected)
+    intervals = repeat_intervals(tokens, bounds_of([len(page) for page in pages]), length).tolist()
+    assert len(set(runs)) == len(set(intervals)) == len(set(zip(runs, intervals, strict=True)))
