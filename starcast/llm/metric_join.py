@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.components import local_roots
+from starcast.llm.crowds import split_crowds, tiled_weight
 from starcast.llm.shingles import Similarity, as_sets, overlaps
 from starcast.llm.staging import group_in_tasks, stage, total
 from starcast.llm.voronoi import MUST_SHRINK_TO, PIVOT_CANDIDATES, ROUNDING, cells, join_region
@@ -22,6 +23,8 @@ from starcast.toolkit.reshape import stack
 # What one task joins in memory. A member weighs its shingles and MEMBER_WEIGHT, which bounds the members too.
 TASK_WEIGHT = 3 << 19
 MEMBER_WEIGHT = 1_024
+# A crowd is tiled at once if that shuffles it no more often than this.
+FEW_TILES = 4
 _MEMBER = ["region", "node", "copies", "weight", "marks", "shingles"]
 
 
@@ -33,18 +36,31 @@ def metric_join(
     A region that is too heavy for one task is split by pivots, level by level. One that does not
     shrink, such as a crowd of near copies, is cut into tiles. Its members next to the pivot are
     `inner`: the triangle inequality ties them together, so they meet only the others. Without
-    `count_links` more members are inner, and `n_links` is incomplete.
+    `count_links`, `n_links` is incomplete: more members are inner, and a large crowd is split by what
+    its members have changed instead of being tiled.
     """
     weighed = members.withColumn("weight", (F.size("shingles") + MEMBER_WEIGHT).cast("long"))
     level = weighed.select(*_MEMBER, F.lit(False).alias("inner"), F.lit(None).cast("long").alias("parent_weight"))
     level, ready, found = stage(level), [], []
     while not (heavy := _heavy_regions(level, task_weight)).isEmpty():
         sized = lookup(level, "region", heavy)
-        ready += [sized.filter(F.col("region_weight").isNull()), _tiles(sized.filter(~F.col("can_split")), task_weight)]
-        if not (loads := total(heavy.filter("can_split"), "region_weight") / task_weight):
+        is_crowd = ~F.col("can_split") & F.lit(not count_links) & F.col("has_many_tiles")
+        tiled, deeper = sized.filter(~F.col("can_split") & ~is_crowd), []
+        if not count_links and not heavy.filter(is_crowd).isEmpty():
+            crowds = sized.filter(is_crowd).select(level.columns)
+            stars, parts, whole = split_crowds(crowds, similarity, task_weight)
+            found.append(stars.withColumn("n_links", F.lit(0).cast("long")))
+            deeper.append(_as_crowds(parts))
+            whole = _as_crowds(whole)
+            tiled = tiled.unionByName(lookup(whole, "region", _heavy_regions(whole, task_weight)))
+        ready += [sized.filter(F.col("region_weight").isNull()), _tiles(tiled, task_weight)]
+        if loads := total(heavy.filter("can_split"), "region_weight") / task_weight:
+            dealt = stage(_split(sized.filter("can_split"), similarity, count_links, task_weight, loads))
+            found.append(_inner_links(dealt))
+            deeper.append(dealt.drop("pivot"))
+        if not deeper:
             break
-        level = stage(_split(sized.filter("can_split"), similarity, count_links, task_weight, loads))
-        found.append(_inner_links(level))
+        level = stack(deeper)
     else:
         ready.append(level)
 
@@ -61,6 +77,7 @@ def _heavy_regions(level: DataFrame, task_weight: int) -> DataFrame:
         weight.alias("region_weight"),
         inner_weight.alias("inner_weight"),
         (has_shrunk & (2 * inner_weight < weight)).alias("can_split"),
+        (tiled_weight(weight, inner_weight, task_weight) > FEW_TILES * weight).alias("has_many_tiles"),
     )
     return stage(regions.filter(F.col("region_weight") > task_weight))
 
@@ -69,6 +86,12 @@ def _marked(name: Column, applies: Column) -> Column:
     return F.when(applies, F.array_append("marks", F.xxhash64("region", name))).otherwise(F.col("marks"))
 
 
+def _as_crowds(members: DataFrame) -> DataFrame:
+    """Mark the inner members. Without a weight to have shrunk from, a region is not given pivots again."""
+    changes = {"marks": _marked(F.lit("inner"), F.col("inner")), "parent_weight": F.lit(0).cast("long")}
+    return stage(members.withColumns(changes))
+
+
 def _split(members: DataFrame, similarity: Similarity, count_links: bool, task_weight: int, loads: float) -> DataFrame:
     """Deal heavy regions into cells. Each strip of a region gets the same candidates, and so picks the same pivots."""
     n_strips = F.ceil(F.col("region_weight") / task_weight)

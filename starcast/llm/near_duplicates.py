@@ -34,11 +34,12 @@ def similarity_components(
 
     Rows with equal sets become one node. Exact screens set aside the nodes that cannot link, and
     the metric join finds every link among the others; no pair ever becomes a row. Shingles are
-    compared as 64-bit hashes. Leaving `n_links` out spares most comparisons in a crowd of near copies.
+    compared as 64-bit hashes. Counting links takes work in proportion to the square of a loose
+    crowd of near copies; finding components alone does not.
 
-    A null text, or one without words, has no shingles and links with nothing. Repeated rows link
-    with each other and each keep their row. Keys need not be unique. A null key is never a
-    component's id unless it has no other. An empty table gives no rows.
+    A null text, or one without words, has no shingles and links with nothing, and a long one is
+    shingled whole. Repeated rows link with each other and each keep their row. Keys need not be unique.
+    A null key is never a component's id unless it has no other. An empty table gives no rows.
     """
     rows = _grouped_rows(docs, similarity, count_links, task_weight, key, text)
     links = ["n_links"] if count_links else []

@@ -81,9 +81,9 @@ def findings_report(docs: DataFrame, scanner: SpanScanner, rule_kinds: Sequence[
     return scanned.select("doc_id", *map(counted, rule_kinds), digest, spans)
 
 
-def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group and number of links at 85% similarity of 4-word shingles."""
-    return similarity_components(corpus_table(spark, sf_dir, "documents"), Similarity(words=4, percent=85))
+def jaccard_components(spark: SparkSession, sf_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's group at 85% similarity of 4-word shingles, and if asked its number of links."""
+    return similarity_components(corpus_table(spark, sf_dir, "documents"), Similarity(words=4, percent=85), count_links)
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -42,12 +42,14 @@ def crowded_texts():
 
 def test_generated_documents(spark, larger_dir, sample_documents):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_documents]
-    assert bag(jaccard_components(spark, larger_dir).collect()) == bag(brute_force.similarity_components(rows, 4, 85))
+    expected = brute_force.similarity_components(rows, 4, 85)
+    assert bag(jaccard_components(spark, larger_dir, count_links=True).collect()) == bag(expected)
+    assert bag(jaccard_components(spark, larger_dir).collect()) == bag(row[:3] for row in expected)
 
 
 def test_odd_rows_and_an_empty_table(spark, odd_corpus_dir, empty_corpus_dir):
     expected = brute_force.similarity_components([row[:2] for row in odd_rows()], 4, 85)
-    assert bag(jaccard_components(spark, odd_corpus_dir).collect()) == bag(expected)
+    assert bag(jaccard_components(spark, odd_corpus_dir, count_links=True).collect()) == bag(expected)
     assert jaccard_components(spark, empty_corpus_dir).count() == 0
 
 
