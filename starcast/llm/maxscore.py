@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import bounds_of, owners
 from starcast.llm.staging import group_in_tasks, stage, total
 from starcast.toolkit.ordering import top_per_group
-from starcast.toolkit.reshape import stack
-from starcast.toolkit.scratch import leaves_only_result, materialize
+from starcast.toolkit.scratch import leaves_only_result, materialize, release
 
 POSTINGS_PER_SHARD = 1 << 19
+MAX_LANES = 64
+_NO_FLOOR = -(1 << 62)
 _HIT_COLUMNS = ["query", "query_id", "id", "score"]
 
 
@@ -37,53 +41,79 @@ def quantized_vectors(rows: DataFrame, key: str, vector: str, scale: int = 256)
 def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings: int = POSTINGS_PER_SHARD) -> DataFrame:
     """Each query's `k` highest inner products, or all if fewer: `query_id`, `rank` from 1, `id` and `score`.
 
-    Both tables hold sparse vectors: an `id`, distinct whole `terms` and whole `weights` of either
-    sign. The queries are dealt into blocks and the corpus into shards, each of about
-    `shard_postings` terms. One block at a time searches all shards side by side, and only their top
-    lists are merged. So however many queries there are, the shuffle files on disk hold about
-    twice the corpus.
+    Both tables hold sparse vectors of any length: an `id`, distinct whole `terms` and whole `weights`
+    of either sign. To search one corpus several times, keep its `ShardedIndex`.
 
     A query never finds its own id. Ties go to the smaller id, and a row without a common term
     scores 0. Rows with a null in these columns take no part. Repeated rows are each searched and
     each found, and an empty table gives no rows. Scores beyond 64 bits are an error.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-    asked, n_blocks = _dealt(queries, "block", shard_postings)
-    stored, n_shards = _dealt(corpus, "shard", shard_postings)
-    blocks = (asked.filter(F.col("block") == block) for block in range(n_blocks))
-    return stack([stage(_search_all_shards(block, stored, n_shards, k)) for block in blocks])
-
-
-def _search_all_shards(queries: DataFrame, corpus: DataFrame, n_shards: int, k: int) -> DataFrame:
-    """Send one block of queries to every shard, and merge the shards' top lists."""
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        index, hits = InvertedIndex(shard), [np.zeros((0, len(_HIT_COLUMNS)), np.int64)]
-        terms, weights, bounds = _flat(block)
-        for serial, own_id, start, end in zip(block["serial"].to_numpy(), block["id"].to_numpy(), bounds, bounds[1:]):
-            ids, scores = index.search(terms[start:end], weights[start:end], k, own_id)
-            hits.append(np.column_stack(np.broadcast_arrays(serial, own_id, ids, scores)))
-        return pa.table(list(np.concatenate(hits).T), _HIT_COLUMNS)
-
-    copies = queries.withColumn("shard", F.explode(F.sequence(_long(0), _long(n_shards - 1))))
-    asking, shards = (group_in_tasks(each, ["shard"], n_shards) for each in (copies, corpus))
-    hits = asking.cogroup(shards).applyInArrow(search_shard, ", ".join(f"{name} long" for name in _HIT_COLUMNS))
-    best = top_per_group(hits, ["query"], [F.desc("score"), "id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "id", "score")
-
-
-def _dealt(vectors: DataFrame, name: str, shard_postings: int) -> tuple[DataFrame, int]:
-    """Number the rows, so that copies part, and deal them into shards; also gives the number of shards."""
+    return ShardedIndex.of(corpus, shard_postings).search(queries, k, shard_postings)
+
+
+@dataclass(frozen=True)
+class ShardedIndex:
+    """A stored table with the inverted index of one shard of a corpus in each row."""
+
+    shards: DataFrame
+
+    @classmethod
+    def of(cls, corpus: DataFrame, shard_postings: int = POSTINGS_PER_SHARD) -> ShardedIndex:
+        """Index a corpus. This is the only time that it is shuffled."""
+        return cls(_packed(corpus, shard_postings, lambda shard: InvertedIndex.of(shard).arrays).select("packed"))
+
+    def search(self, queries: DataFrame, k: int, block_postings: int = POSTINGS_PER_SHARD) -> DataFrame:
+        """As `top_k_search`, in one job however many queries there are.
+
+        A task holds one block of queries and streams one lane of the stored shards past it. Each
+        query carries its top list along, whose last score lets later shards skip more. Only the
+        lists of the MAX_LANES lanes are shuffled.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1.")
+        blocks = _packed(queries, block_postings, lambda block: (block["serial"], block["id"], *_flat(block)))
+        blocks = blocks.repartitionById((blocks.agg(F.max("part")).first()[0] or 0) + 1, "part")
+        lanes = self.shards.toDF("shard").coalesce(MAX_LANES)
+        visits = lanes.join(blocks.hint("shuffle_replicate_nl")).select("shard", "packed")
+        hits = visits.mapInArrow(lambda batches: _search_lane(batches, k), " long, ".join(_HIT_COLUMNS) + " long")
+        best = top_per_group(hits, ["query"], [F.desc("score"), "id"], k)
+        return best.select("query_id", F.col("place").alias("rank"), "id", "score")
+
+
+def _packed(vectors: DataFrame, postings: int, arrays_of: Callable[[pa.Table], Iterable]) -> DataFrame:
+    """Deal vectors into parts of about `postings` terms, and store each part's arrays as one value."""
+
+    def pack(part: pa.Table) -> pa.Table:
+        np.savez_compressed(file := io.BytesIO(), *arrays_of(part))
+        return pa.table({"part": part["part"][:1], "packed": [file.getvalue()]})
+
     lists = (F.col(each).cast("array<long>") for each in ("terms", "weights"))
     typed = vectors.select(F.col("id").cast("long"), *lists)
+    # Numbering the rows lets copies part.
     rows = materialize(typed.dropna().withColumn("serial", F.monotonically_increasing_id()))
-    count = max(1, math.ceil(total(rows, F.size("terms") + 1) / shard_postings))
-    return rows.withColumn(name, F.pmod(F.xxhash64("serial"), _long(count))), count
+    count = max(1, math.ceil(total(rows, F.size("terms") + 1) / postings))
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("serial"), F.lit(count)).cast("int"))
+    parts = stage(group_in_tasks(dealt, ["part"], count).applyInArrow(pack, "part int, packed binary"))
+    release(rows)
+    return parts
+
 
+def _unpacked(packed: pa.Scalar) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(packed.as_py())).values())
 
-def _long(number: int) -> Column:
-    return F.lit(number).cast("long")
+
+def _search_lane(visits: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The top list of each query over the shards that its block meets in this task."""
+    best: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for shard, block in (row for batch in visits for row in zip(batch["shard"], batch["packed"])):
+        index, (serials, ids, terms, weights, bounds) = InvertedIndex(*_unpacked(shard)), _unpacked(block)
+        for serial, own_id, start, end in zip(serials.tolist(), ids.tolist(), bounds, bounds[1:]):
+            held = best.get((serial, own_id), [])
+            floor = -held[-1][0] if len(held) == k else _NO_FLOOR
+            found, scores = index.search(terms[start:end], weights[start:end], k, own_id, floor)
+            best[serial, own_id] = sorted([*held, *zip((-scores).tolist(), found.tolist())])[:k]
+    hits = [(*query, found, -score) for query, held in best.items() for score, found in held]
+    yield pa.record_batch(list(np.array(hits, np.int64).reshape(-1, len(_HIT_COLUMNS)).T), _HIT_COLUMNS)
 
 
 def _flat(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,20 +124,27 @@ def _flat(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class InvertedIndex:
     """The postings of one shard: for each term the rows that hold it, in the order of their ids."""
 
-    def __init__(self, shard: pa.Table):
-        shard = shard.sort_by("id")
-        terms, weights, bounds = _flat(shard)
-        order = np.argsort(terms, kind="stable")
-        self._ids, self._rows, self._weights = shard["id"].to_numpy(), owners(bounds)[order], weights[order]
-        self._terms, sizes = np.unique(terms, return_counts=True)
-        self._bounds = bounds_of(sizes)
+    def __init__(self, ids: np.ndarray, terms: np.ndarray, bounds: np.ndarray, gaps: np.ndarray, weights: np.ndarray):
+        self.arrays = ids, terms, bounds, gaps, weights
+        self._ids, self._terms, self._bounds, self._rows, self._weights = ids, terms, bounds, np.cumsum(gaps), weights
         self._keys = owners(self._bounds) * len(self._ids) + self._rows
         self._lowest = np.minimum.reduceat(self._weights, self._bounds[:-1]).clip(max=0)
         self._highest = np.maximum.reduceat(self._weights, self._bounds[:-1]).clip(min=0)
         self.postings_read = 0
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the `k` best rows but those of `own_id`.
+    @classmethod
+    def of(cls, shard: pa.Table) -> InvertedIndex:
+        """Invert rows of `id`, `terms` and `weights`. A posting keeps the gap to the row before, which packs well."""
+        shard = shard.sort_by("id")
+        terms, weights, bounds = _flat(shard)
+        order, (distinct, sizes) = np.argsort(terms, kind="stable"), np.unique(terms, return_counts=True)
+        gaps = np.diff(owners(bounds)[order], prepend=0)
+        return cls(shard["id"].to_numpy(), distinct, bounds_of(sizes), gaps, weights[order])
+
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, own_id: int, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the `k` best rows but those of `own_id`. Rows that score below `floor` may be missing.
 
         Terms are ordered by the most that they can add to a score. Those with the first half of that
         bound are traversed and their best rows scored in full, which gives a threshold. The last
@@ -121,7 +158,7 @@ class InvertedIndex:
         if n_first < len(lists):
             leaders = rows[np.argpartition(scores[rows], -(count := min(2 * k, len(rows))))[-count:]]
             rest = weights[n_first:] @ self._probe(lists[n_first:, None], leaders, 0, len(self._keys))
-            threshold = np.sort(scores[leaders] + rest)[-k]
+            threshold = max(np.sort(scores[leaders] + rest)[-k], floor)
             n_essential = max(n_first, np.count_nonzero(still_possible >= threshold))
             self._traverse(lists[n_first:n_essential], weights[n_first:n_essential], scores)
             for each, weight, gain in zip(lists[n_essential:], weights[n_essential:], still_possible[n_essential:]):

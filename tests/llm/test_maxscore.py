@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm import maxscore
-from starcast.llm.maxscore import InvertedIndex, quantized_vectors, top_k_search
+from starcast.llm.maxscore import InvertedIndex, ShardedIndex, quantized_vectors, top_k_search
 from starcast.llm.queries import nearest_embeddings
 from starcast.llm.staging import group_in_tasks
+from tests.helpers import physical_plan
 from tests.llm.brute_force import quantized, top_k
 from tests.llm.corpus import bag, frame, with_clashing_columns
 
@@ -26,7 +28,7 @@ def index_of(corpus):
         pa.array([list(part(vector)) for _, vector in corpus], pa.list_(pa.int64()))
         for part in (dict.keys, dict.values)
     ]
-    return InvertedIndex(
+    return InvertedIndex.of(
         pa.table([pa.array([key for key, _ in corpus], pa.int64()), *lists], ["id", "terms", "weights"])
     )
 
@@ -70,6 +72,22 @@ def test_no_shuffle_grows_with_the_number_of_queries(spark, monkeypatch):
     assert max(shuffled) < 1.5 * 400
 
 
+def test_more_blocks_of_queries_add_no_job_and_never_shuffle_or_rebuild_the_index(spark, monkeypatch):
+    dice, context = random.Random(1), spark.sparkContext
+    rows = [(key, [dice.randint(-3, 3) / 4 for _ in range(7)]) for key in range(160)]
+    vectors = quantized_vectors(frame(spark, rows, "key long, vector array<float>"), "key", "vector")
+    index, n_jobs = ShardedIndex.of(vectors, shard_postings=100), {}
+    monkeypatch.setattr(maxscore, "MAX_LANES", 2)
+    for n_blocks in (1, 16):
+        context.setJobGroup(f"{n_blocks} blocks", "")
+        found = index.search(vectors, 3, block_postings=160 * 8 // n_blocks)
+        assert re.search(r"Coalesce 2\n(.*(Project|ColumnarToRow).*\n)*.*FileScan", physical_plan(found))
+        assert bag(found.collect()) == bag(top_k(quantized(rows), quantized(rows), 3))
+        n_jobs[n_blocks] = len(context.statusTracker().getJobIdsForGroup(f"{n_blocks} blocks"))
+    context.setJobGroup("", "")
+    assert 0 < n_jobs[16] <= n_jobs[1] + 1
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(SPARSE, max_size=25) | st.lists(DENSE, max_size=25), SPARSE, st.integers(1, 6))
 def test_any_shard_gives_its_exact_top_list(vectors, query, k):
