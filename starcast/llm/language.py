@@ -7,9 +7,9 @@ a language's prototype bundles its texts.
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from hashlib import shake_128
 
 import numpy as np
@@ -29,16 +29,19 @@ from starcast.llm.batches import (
     runs,
     use_small_batches,
 )
+from starcast.toolkit.joins import lookup
+from starcast.toolkit.ordering import with_position
+from starcast.toolkit.scratch import materialize, release
 
 UNDETERMINED = "und"
-# More than there are living languages; it bounds what is collected and sent to the tasks.
-MAX_LANGUAGES = 8_192
+# This many prototypes at a time are collected and sent to the tasks.
+LANGUAGES_PER_BLOCK = 1_024
 _SLICE_BYTES, _SLICE_TEXTS = 256 << 10, 256
 _GRAMS_PER_STEP, _VECTORS_PER_STEP = 1 << 19, 256
 _TEXT_WEIGHT = 1 << 16
 _SPACE = 0x20
-# Each band of lengths has twice the letters of the one before it.
-_BANDS, _LEAST_BAND_TEXTS = 32, 10
+# Each band of lengths has twice the letters of the one before it, and lends its texts this share of a say next door.
+_BANDS, _NEIGHBOR_SHARE = 32, 1 / 8
 _LEAST_SHARE_OF_MEDIAN, _FAR_OUT_SPREADS = 0.5, 3
 
 
@@ -112,24 +115,20 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order, each with a prototype of length 1.
-
-    Once calibrated, it has `least_scores`: for each language, what a text must reach in each band of lengths.
-    """
+    """A table of `prototypes`: each `lang` with its bundled `vector` and its `position` in alphabetical order."""
 
     space: ProfileSpace
-    languages: tuple[str, ...]
-    prototypes: np.ndarray
-    least_scores: np.ndarray | None = None
+    prototypes: DataFrame
+    n_languages: int
 
     @classmethod
     def fit(
         cls, docs: DataFrame, space: ProfileSpace = ProfileSpace(), text: str = "text", lang: str = "lang"
     ) -> LanguageModel:
-        """Learn from all rows that have a language and a letter. Long and short texts weigh about alike.
+        """Learn any number of languages from all rows that have one and a letter. Repeated rows each count.
 
-        Each task bundles its own texts, so it shuffles one vector per language. The sums are whole
-        numbers and do not depend on the order of the rows.
+        Long and short texts weigh about alike. Each task bundles its own texts before it shuffles them.
+        The sums are whole numbers and do not depend on the order of the rows.
         """
 
         def bundle_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,42 +139,65 @@ class LanguageModel:
                 sums = space.bundle(objects(part["text"]), names.indices.to_numpy(), weights)
                 for name, vector in zip(objects(names.dictionary), sums):
                     totals[name] = totals.get(name, 0) + vector
-            if learned := {name: vector for name, vector in totals.items() if vector.any()}:
-                yield pa.record_batch({"lang": list(learned), "vector": list(learned.values())})
+                if len(totals) >= LANGUAGES_PER_BLOCK:
+                    yield from _learned(totals)
+                    totals = {}
+            yield from _learned(totals)
 
         use_small_batches(docs.sparkSession)
         labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-        sums = (
+        bundles = materialize(
             labelled.mapInArrow(bundle_by_language, "lang string, vector array<double>")
             .select("lang", F.posexplode("vector"))
             .groupBy("lang", "pos")
             .agg(F.sum("col").alias("total"))
             .groupBy("lang")
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("vector"))
         )
-        bundles = dict(sorted(sums.limit(MAX_LANGUAGES + 1).collect()))
-        if len(bundles) > MAX_LANGUAGES:
-            raise ValueError(f"Column {lang} has over {MAX_LANGUAGES} values, so it cannot hold languages.")
-        return cls(space, tuple(bundles), _unit(np.array(list(bundles.values())).reshape(-1, space.dimensions)))
+        prototypes = materialize(with_position(bundles, ["lang"]))
+        release(bundles)
+        return cls(space, prototypes, prototypes.count())
 
-    def predict(self, text: Column | str) -> Column:
-        """The `lang` whose prototype is nearest to the whole text, and their cosine as a `score` from 0 to 1.
+    def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add a `guess` to every row: the `lang` whose prototype is nearest to the whole text, and their cosine.
 
-        A tie goes to the language that sorts first. A null text, or one without a letter, gets
-        `und` and 0, as does every text if no language was learned.
+        That `score` is 0 to 1. A tie goes to the language that sorts first. A null text, or one without
+        a letter, gets `und` and 0, as does every text if no language was learned. Repeated rows fare
+        alike, and an empty table gives no rows.
         """
-        names = pa.array([UNDETERMINED, *self.languages])
+        guessed = F.col("row").withField("guess", F.col("guess")).alias("row")
+        return self._guessed(docs, text).select(guessed).select("row.*")
+
+    def _guessed(self, docs: DataFrame, text: str) -> DataFrame:
+        """Each `row` with its `guess`. The texts pass one block of prototypes at a time, and are stored in between."""
+        nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(-math.inf).alias("cosine"))
+        better = F.when(F.col("new.cosine") > F.col("best.cosine"), F.col("new")).otherwise(F.col("best"))
+        rows = stored = docs.select(F.struct("*").alias("row"), nothing.alias("best"))
+        for first in range(0, self.n_languages, LANGUAGES_PER_BLOCK):
+            if first:
+                earlier, stored = stored, materialize(rows)
+                release(earlier)
+            scored = stored.withColumn("new", self._nearest_in_block(F.col("row")[text], first))
+            rows = scored.select("row", better.alias("best"))
+        score = F.greatest("best.cosine", F.lit(0.0)).alias("score")
+        return rows.select("row", F.struct("best.lang", score).alias("guess"))
+
+    def _nearest_in_block(self, text: Column, first: int) -> Column:
+        block = self.prototypes.filter(F.col("position").between(first + 1, first + LANGUAGES_PER_BLOCK))
+        block, space = block.toArrow().sort_by("position"), self.space
+        names = block["lang"].combine_chunks()
+        prototypes = _unit(pc.list_flatten(block["vector"]).to_numpy().reshape(-1, space.dimensions))
 
         def nearest(texts: pa.Array) -> pa.Array:
-            profiles = self.space.bundle(objects(texts), np.arange(len(texts)), np.ones(len(texts), np.float32))
-            no_letters = np.where(profiles.any(axis=1), -np.inf, 0)
-            cosines = np.column_stack([no_letters, _unit(profiles.astype(float)) @ self.prototypes.T])
-            return record(lang=names.take(cosines.argmax(axis=1)), score=cosines.max(axis=1).clip(0, 1).round(12))
+            profiles = space.bundle(objects(texts), np.arange(len(texts)), np.ones(len(texts), np.float32))
+            cosines = (_unit(profiles.astype(float)) @ prototypes.T).round(12)
+            best = np.where(profiles.any(axis=1), cosines.max(axis=1), -np.inf)
+            return record(lang=names.take(cosines.argmax(axis=1)), cosine=best)
 
         return map_slices(
             text,
             lambda texts: pa.concat_arrays([nearest(texts[each]) for each in _slices(texts)]),
-            "lang string, score double",
+            "lang string, cosine double",
         )
 
     @property
@@ -183,55 +205,61 @@ class LanguageModel:
         """The cosine that unrelated profiles hardly reach: four standard deviations."""
         return 4 / self.space.dimensions**0.5
 
-    def calibrated(self, docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-        """Learn from all labelled rows which scores are too low for a text of a given language and length.
-
-        Languages of one script share many n-grams, so an unlearned one scores well above chance.
-        A score is too low if it is both under half the median and three interquartile ranges below it.
-        """
-        labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-        scored = labelled.select("lang", _band("text").alias("band"), self.predict("text")["score"].alias("score"))
-        # Rounding bounds the distinct values that an exact percentile has to hold.
-        quartiles = F.percentile(F.round("score", 3), [0.25, 0.5, 0.75])
-        bands = scored.filter(F.col("score") > 0).groupBy("lang", "band").agg(quartiles, F.count("*").alias("n"))
-        cuts: dict[str, dict[int, float]] = {}
-        for name, band, (low, median, high), _ in bands.filter(F.col("n") >= _LEAST_BAND_TEXTS).collect():
-            far_out = median - _FAR_OUT_SPREADS * (high - low)
-            cuts.setdefault(name, {})[band] = min(_LEAST_SHARE_OF_MEDIAN * median, far_out)
-        return replace(self, least_scores=np.array([_in_every_band(cuts.get(name, {})) for name in self.languages]))
-
-    def least_score(self, lang: Column, text: Column | str) -> Column:
-        """The score from which a text counts as written in the learned language `lang`; never below chance."""
-        if self.least_scores is None:
-            return F.lit(self.chance_score)
-        table = F.lit(json.dumps(dict(zip(self.languages, self.least_scores.tolist()))))
-        by_band = F.try_element_at(F.from_json(table, "map<string, array<double>>"), lang)
-        return F.greatest(F.get(by_band, _band(text)), F.lit(self.chance_score))
-
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, wanted: Iterable[str] | None = None, text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Iterable[str] | None = None,
+    text: str = "text",
+    labels: str | None = None,
 ) -> DataFrame:
-    """The rows that match one of the `wanted` languages, by default any learned one, with its `least_score`.
+    """The rows that match one of the `wanted` languages, by default any learned one, better than by chance.
+
+    Languages of one script share many n-grams, so an unlearned one scores well above chance. Given a
+    column of `labels`, a row must also reach the cut that the labelled rows set for its language and
+    length. Each text is scored once either way.
 
     Null texts and texts without letters go. A model that learned no language rejects only those.
+    Repeated rows fare alike, and an empty table gives no rows.
     """
-    if not model.languages:
+    if not model.n_languages:
         return docs.filter(F.col(text).rlike(r"\p{L}"))
-    judged = docs.select(F.struct("*").alias("row"), model.predict(text).alias("guess"))
-    is_wanted = F.col("guess.lang").isin(list(model.languages if wanted is None else wanted))
-    least = model.least_score(F.col("guess.lang"), F.col(f"row.{text}"))
-    return judged.filter(is_wanted & (F.col("guess.score") >= least)).select("row.*")
+    judged = model._guessed(docs, text).select("row", "guess.*")
+    is_kept = F.col("score") >= model.chance_score
+    if wanted is not None:
+        is_kept &= F.col("lang").isin(list(wanted))
+    if labels:
+        judged = materialize(judged.withColumn("band", _band(F.col("row")[text])))
+        labelled = judged.select(F.col("row")[labels].alias("lang"), "band", "score").dropna()
+        judged = lookup(judged, ["lang", "band"], materialize(_cuts(labelled)))
+        is_kept &= F.col("score") >= F.zeroifnull("cut")
+    return judged.filter(is_kept).select("row.*")
+
+
+def _cuts(labelled: DataFrame) -> DataFrame:
+    """For each `lang` and `band`, the `cut`: a score under half the median and three interquartile ranges below it.
+
+    It is a mean over all bands of the language, by their texts and their nearness, and one more text
+    that votes for 0. So a thin band leans on its neighbors, and a thin language is hardly cut. The
+    cut of a longer band is lowered by the root of how much longer its texts are.
+    """
+    # Rounding bounds the distinct values that an exact percentile has to hold.
+    quartiles = F.percentile(F.round("score", 3), [0.25, 0.5, 0.75]).alias("quartiles")
+    bands = labelled.filter(F.col("score") > 0).groupBy("lang", F.col("band").alias("known"))
+    votes = bands.agg(quartiles, F.count("*").alias("n")).withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
+    (low, median, high), distance = (F.col("quartiles")[at] for at in range(3)), F.col("band") - F.col("known")
+    own = F.least(_LEAST_SHARE_OF_MEDIAN * median, median - _FAR_OUT_SPREADS * (high - low))
+    say, lowered = F.col("n") * F.pow(_NEIGHBOR_SHARE, F.abs(distance)), F.pow(2, F.least(distance, F.lit(0)) / 2)
+    return votes.groupBy("lang", "band").agg(F.round(F.sum(say * own * lowered) / (F.sum(say) + 1), 9).alias("cut"))
 
 
-def _band(text: Column | str) -> Column:
-    return F.floor(F.log2(F.length(F.regexp_replace(text, r"\P{L}+", "")) + 1)).cast("int")
+def _learned(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if learned := {name: vector for name, vector in totals.items() if vector.any()}:
+        yield pa.record_batch({"lang": list(learned), "vector": list(learned.values())})
 
 
-def _in_every_band(cuts: dict[int, float]) -> list[float]:
-    """A band with too few texts takes the nearest cut, lowered by the root of how much shorter its texts are."""
-    nearest = (min(sorted(cuts), key=lambda known: abs(known - band), default=band) for band in range(_BANDS))
-    return [cuts.get(known, 0.0) * 2 ** (min(band - known, 0) / 2) for band, known in enumerate(nearest)]
+def _band(text: Column | str) -> Column:
+    return F.floor(F.log2(F.length(F.regexp_replace(text, r"\P{L}+", "")) + 1)).cast("int")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -102,9 +102,8 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen the held-out third."""
     docs = corpus_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    guess = LanguageModel.fit(docs.filter(~held_out)).predict("text")
-    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    guessed = LanguageModel.fit(docs.filter(~held_out)).identify(docs.select("doc_id", "text"))
+    return guessed.select("doc_id", held_out.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

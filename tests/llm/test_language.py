@@ -10,7 +10,7 @@ from corpus_pipeline import identify_languages
 from starcast.llm import language
 from starcast.llm.language import LanguageModel, ProfileSpace, keep_identified
 from starcast.llm.queries import corpus_table, predicted_languages
-from tests.llm.corpus import assert_clashing_columns_survive, documents, frame, odd_rows, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, documents, frame, odd_rows, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,29 @@ def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors(monkeypatch):
     assert (profile("AÑb, 12 ba\nc") == expected).all()
 
 
+def test_ten_thousand_labels_give_the_predictions_of_brute_force(spark):
+    space, texts = ProfileSpace(dimensions=32), [prose(at % 9_000, 3) for at in range(10_500)]
+    rows = [(text, f"{at % 10_000:04d}") for at, text in enumerate(texts)]
+    letters = dict(zip(map(chr, range(128)), space._letter_vectors(np.arange(128)).astype(int)))
+    first, second = ({letter: np.roll(vector, by) for letter, vector in letters.items()} for by in (2, 1))
+
+    def plain_profile(text):
+        return sum(first[a] * second[b] * letters[c] for a, b, c in zip(f" {text}", text, f"{text[1:]} "))
+
+    prototypes = np.zeros((10_000, space.dimensions))
+    for text, label in rows:
+        prototypes[int(label)] += np.ceil(2**16 / (len(text) + 1)) * plain_profile(text)
+    asked = texts[::70] + [prose(f"new {at}", 5) for at in range(20)]
+    profiles = np.array([plain_profile(text) for text in asked])
+    cosines = profiles @ prototypes.T / np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(prototypes, axis=1))
+
+    model = LanguageModel.fit(frame(spark, rows, "text string, lang string"), space)
+    guesses = [row.guess for row in sorted(model.identify(documents(spark, asked)).collect())]
+    assert model.n_languages == 10_000 > language.LANGUAGES_PER_BLOCK
+    assert [int(guess.lang) for guess in guesses] == cosines.round(12).argmax(axis=1).tolist()
+    assert [guess.score for guess in guesses] == pytest.approx(cosines.max(axis=1))
+
+
 def test_odd_rows_and_an_empty_table(spark, odd_corpus_dir, empty_corpus_dir):
     rows = predicted_languages(spark, odd_corpus_dir).collect()
     without_letters = [row for row in odd_rows() if not any(map(str.isalpha, row[1] or ""))]
@@ -62,8 +85,8 @@ def test_odd_rows_and_an_empty_table(spark, odd_corpus_dir, empty_corpus_dir):
 def test_a_tie_goes_to_the_first_language(spark):
     twins = frame(spark, [("same words", "bb"), ("same words", "aa"), ("123", "00")], "text string, lang string")
     model = LanguageModel.fit(twins)
-    assert model.languages == ("aa", "bb")
-    assert tuple(twins.select(model.predict(F.lit("same words"))).first()[0]) == ("aa", 1.0)
+    assert sorted(model.prototypes.select("position", "lang").collect()) == [(1, "aa"), (2, "bb")]
+    assert model.identify(twins).filter("lang = 'bb'").first().guess == ("aa", 1.0)
 
 
 def test_only_wanted_and_recognized_texts_are_kept(spark, model, sample_documents):
@@ -103,5 +126,5 @@ def test_unlearned_languages_of_the_same_script_go_and_clean_documents_stay(spar
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = documents(spark, ["words", "12", None]).withColumn("lang", F.lit(None).cast("string"))
     model = LanguageModel.fit(docs)
-    assert {tuple(row[0]) for row in docs.select(model.predict("text")).collect()} == {("und", 0)}
+    assert {tuple(row.guess) for row in model.identify(docs).collect()} == {("und", 0)}
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [0]

@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     DOCUMENTS,
     assert_clashing_columns_survive,
     bag,
+    documents,
     frame,
     odd_rows,
     prose,
@@ -47,5 +48,11 @@ def test_most_generated_documents_reach_a_full_sequence(spark, sample_dir, tmp_p
     assert 120 < np.count_nonzero(ids == 0) < 190 and len(ids) > 0.97 * 1024 * len(sequences)
 
 
+def test_secrets_are_redacted_in_a_table_without_lengths(spark, sample_dir):
+    docs = documents(spark, ["password = madeUpForTheTest1", None, ""])
+    redacted = corpus_pipeline.redact_secrets(spark, docs, sample_dir)
+    assert sorted(redacted.collect()) == [(0, "[REDACTED]"), (1, None), (2, "")]
+
+
 def test_no_documents_give_no_pieces(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).count() == 0
