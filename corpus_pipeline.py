@@ -25,31 +25,48 @@ from starcast.toolkit.scratch import leaves_only_result, release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter or resemble none of the languages with which the corpus is labelled."""
-    return keep_identified(docs, LanguageModel.fit(docs).calibrated(docs))
+    """Drop documents that are null, have no letter or resemble none of the languages with which the corpus is labelled.
+
+    Each text is judged whole, with or without a label. Repeated rows fare alike, and no rows give none.
+    """
+    return keep_identified(docs, LanguageModel.fit(docs), labels="lang")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a quality rule rejects, which null and empty ones are."""
+    """Drop documents that a quality rule rejects, which null and empty ones are.
+
+    Each text is judged whole. Repeated rows fare alike, and no rows give none.
+    """
     return Cascade.tuned(docs).keep(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their 5-word shingles, repeated rows included, keep the one with the lowest id."""
+    """Of documents linked by 80% of their 5-word shingles, repeated rows included, keep the one with the lowest id.
+
+    Texts are compared whole. Null and empty ones link with nothing and all stay, and no rows give none.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets with a placeholder and correct `n_chars`. Every row stays, and clean ones stay as they are."""
+    """Replace the secrets in each whole text with a placeholder, and correct `n_chars` if there is such a column.
+
+    Every row stays, repeats too. Null, empty and clean texts stay as they are, and no rows give none.
+    """
     scanner = SecretScanner.fit(secret_labels(spark))
     scanned = docs.select(F.struct("*").alias("doc"), scanner.redact("text", "[REDACTED]").alias("text"))
-    redacted = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    redacted = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        redacted = redacted.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     doc = F.when(F.col("text") != F.col("doc.text"), redacted).otherwise(F.col("doc"))
     return scanned.select(doc.alias("doc")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all tokens out in sequences of 1,024: one row per piece, with its `ids`. Null is one closing token."""
+    """Lay all tokens out in sequences of 1,024: one row per piece, with its `ids` and of its document only `doc_id`.
+
+    A null or empty text is one closing token, and a long one is cut. Repeated rows are each packed; no rows give none.
+    """
     return pack(document_pieces(docs))
 
 
