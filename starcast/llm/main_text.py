@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starcast.llm.batches import bounds_of, compressed, expanded, map_slices, objects
+from starcast.llm.batches import bounds_of, compressed, expanded, map_slices, objects, owners
 from starcast.llm.html_blocks import ARTICLE, FURNITURE, NO_SECTION, WEAK, WHOLE, Block, Hint, page_blocks
 from starcast.llm.repeats import COMMON, FIXED, PAGE, REPEATED, SHARD_BYTES, UNIQUE, TemplateRules, repeated_runs
 from starcast.llm.urls import url_host
@@ -74,10 +74,10 @@ def _extracted(page: str, repeats: Iterable[dict], run_tokens: int) -> tuple[str
 
 
 def _block_levels(blocks: list[Block], run_levels: np.ndarray, length: int) -> list[int]:
-    """The highest level whose runs cover most of each block. A run that leaves its container has no slot in it."""
+    """The highest level whose runs cover most of each block. A run over two blocks says nothing about either's slot."""
     sizes = np.array([block.n_tokens for block in blocks])
-    container = np.repeat([block.container for block in blocks], sizes)
-    run_levels = np.where(container == np.roll(container, 1 - length), run_levels, np.minimum(run_levels, COMMON))
+    block_at = owners(bounds_of(sizes))
+    run_levels = np.where(block_at == np.roll(block_at, 1 - length), run_levels, np.minimum(run_levels, COMMON))
     cover = run_levels.copy()
     for step in range(1, length):
         np.maximum(cover[step:], run_levels[:-step], out=cover[step:])
@@ -156,10 +156,10 @@ def _of_articles(judged: list[_Judged]) -> list[_Judged]:
     body = max(parts.values(), key=lambda part: (_is_titled(part), _weight(part)))
     least = _SCRAP_SHARE * _weight(body)
     chosen = [part for part in parts.values() if part is body or not part[0].block.is_nested and _weight(part) >= least]
-    # Where many pages of a host carry one article, that article is not the template.
-    is_copy = {part[0].block.container: 2 * _size(part, below=FIXED) < _size(part) for part in chosen}
+    # Where many pages of a host carry one article, that article is not the template. Nor is a title.
+    is_copy = {part[0].block.container: 2 * _size(part, below=COMMON) < _size(part) for part in chosen}
     inside = (each for each in judged if each.block.container in is_copy)
-    return [each for each in inside if each.level < FIXED or is_copy[each.block.container]]
+    return [each for each in inside if each.level < FIXED or each.block.tag == "h1" or is_copy[each.block.container]]
 
 
 def _around_body(judged: list[_Judged]) -> list[_Judged]:

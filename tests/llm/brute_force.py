@@ -206,7 +206,7 @@ def template_levels(pages, length=8):
         n_pages = len({number for number, _, _ in found})
         for number, start, slots in found if n_pages > 1 else []:
             alike = [[other for other, _, its in found if its[side] == slots[side]] for side in (0, 1)]
-            first, last = (pages[number][streams[number][at][1]].container for at in (start, start + length - 1))
+            first, last = (streams[number][at][1] for at in (start, start + length - 1))
             is_fixed = first == last and any(len(set(each)) >= 5 and len(each) >= 0.95 * len(found) for each in alike)
             for at in range(start, start + length):
                 covers[number][at] = max(covers[number][at], 3 if is_fixed else min(n_pages - 1, 2))
