@@ -121,8 +121,9 @@ class Table:
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch added."""
         [marker] = self._markers(label := _label(batch)).names()
-        version, attempt = marker.split("@")
-        return self._rows(self._versions.folder / version, [f"{label}@{attempt}"])
+        name, attempt = marker.split("@")
+        schema = _schema(version := self._versions.folder / name)
+        return self._read(f"{version.path}/{_WRITE}={label}@{attempt}", schema).to(schema)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current content, which is built first if no earlier run has finished it."""
@@ -149,9 +150,9 @@ class Table:
         return [f"{label}@{tag}" for label, tag in attempts if self._markers(label).has(f"{version.name}@{tag}")]
 
     def _rows(self, version: Folder, writes: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.read_json(_SCHEMA))
+        schema = _schema(version)
         stored = self._read(version.path, StructType([*schema]).add(_WRITE, "string"))
-        return stored.filter(F.col(_WRITE).isin(list(writes))).to(schema.toNullable())
+        return stored.filter(F.col(_WRITE).isin(list(writes))).to(schema)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=self._partition_by or None)
@@ -192,6 +193,10 @@ class KeyedTable(Table):
         return with_changes(*parts, self.key, _STEP).drop(_STEP)
 
 
+def _schema(version: Folder) -> StructType:
+    return StructType.fromJson(version.read_json(_SCHEMA)).toNullable()
+
+
 def _label(batch: str | int) -> str:
     """A batch name in characters that are safe in any path. Different names never share a label."""
     return "batch-" + quote(str(batch), safe="").replace("%", "+")
