@@ -9,7 +9,7 @@ import math
 
 import pytest
 
-from starcast.plans import accuracy, alternatives, diagnosis, serving
+from starcast.plans import accuracy, alternatives, diagnosis, holdouts, serving
 from tests.datasets import NEW_YEAR, logged, write_tables
 from tests.helpers import assert_same_rows
 
@@ -86,3 +86,29 @@ def test_a_neighbor_passes_on_the_users_own_rating(spark, tmp_path):
     feed = [(movie, "rate", 10, movie, 3.0, 0, logged(0)) for movie in (2, 3, 5)]
     found = alternatives.neighbor_forecasts(spark, write_tables(tmp_path, ratings=ratings, rating_feed=feed))
     assert_same_rows(found, [(2, 3.0, 1, 1.0), (3, 3.0, 0, 2.0), (5, 3.0, 0, 124 / 32)])
+
+
+def test_the_best_rated_movie_hits_where_the_most_rated_one_misses(spark, tmp_path):
+    # All but user 99 have rated every well-known movie. Movie 1 is the best of them, and movie 2 the most rated.
+    stars = (1, 5.0), (2, 2.0), (2, 2.0), (3, 3.0)
+    ratings = [(user, movie, rating, 0) for user in range(50) for movie, rating in stars] + [(99, 9, 3.0, 0)]
+    feed = [(movie, "rate", 99, movie, rating, 0, logged(0)) for movie, rating in ((1, 4.0), (2, 3.5), (3, 5.0))]
+    folder = write_tables(tmp_path, ratings=ratings, movies=MOVIES, rating_feed=feed)
+    expected = [("forecast", 1, 1, 1.0, 0.5, 1), ("popular", 1, 0, 0.0, 0.0, 1)]
+    assert_same_rows(serving.recommendation_hit_rate(spark, folder, k=1), expected)
+
+
+def test_the_audit_judges_each_folder_alone(spark, tmp_path):
+    files = {"a/train": ["1,1,4,7"], "a/validation": ["1,1,4,7", "1,1,4,8", "2,1,4,7", "2,2,4,7", "1,1,9,7"]}
+    records = [(name, each) for name, values in {**files, "validation": ["1,1,4,7"]}.items() for each in values]
+    lines = [(at, f"{name}.csv", f'"{at}",{values},"T","G"') for at, (name, values) in enumerate(records)]
+    expected = [("a", 1, 4, 0.8, 2, 1, 1), ("", 0, 1, 1.0, 1, 1, 0)]
+    assert_same_rows(holdouts.audit_saved_splits(spark, write_tables(tmp_path, saved_split_lines=lines)), expected)
+
+
+def test_a_chosen_key_shows_its_inner_sets_and_no_validation_rating(spark, tmp_path):
+    # Of twenty ratings, two are held out, and six of the other eighteen are drawn for the inner test.
+    folder = write_tables(tmp_path, ratings=RATINGS[:1] * 20, movies=MOVIES)
+    row = (*RATINGS[0], "One (1960)", "1 Epic|Spy", 12, 5.0, 0.0, 0.0, 0.0, 5.0, 0.0)
+    expected = [("inner_train", *row)] * 12 + [("inner_test", *row)] * 6
+    assert_same_rows(diagnosis.inspect_chosen_keys(spark, folder, "1 Epic|Spy"), expected)
