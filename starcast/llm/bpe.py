@@ -42,7 +42,7 @@ class BytePairCodec:
         return cls(spark, read_ranks(path))
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of each whole text, as one binary value."""
+        """The ids of each whole text, as one binary value. Repeated rows get equal ids, and no rows give none."""
         return map_slices(text, lambda texts: self._vocabulary.get().encode(texts), "binary", ENCODING_SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:

@@ -7,18 +7,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.llm import credentials, personal_data, text_measures
 from starcast.llm.bpe import BytePairCodec
-from starcast.llm.chat_template import ChatTemplate, format_reply_trees
+from starcast.llm.chat_template import LEARNED_ROLE, ChatTemplate, format_reply_trees
 from starcast.llm.language import LanguageModel
 from starcast.llm.main_text import extract_main_text
 from starcast.llm.maxscore import quantized_vectors, top_k_search
 from starcast.llm.merkle import Manifest, fold_proof, leaf_hash
 from starcast.llm.near_duplicates import similarity_components
-from starcast.llm.packing import cut, document_examples, pack
+from starcast.llm.packing import Limits, cut, document_examples, instruction_examples, pack
 from starcast.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, Cascade
 from starcast.llm.reply_trees import as_reply_chains
 from starcast.llm.shingles import Similarity
@@ -31,6 +31,7 @@ from starcast.sources.inputs import Inputs
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+INSTRUCTION_LIMITS = Limits(tokens=1024, segments=8, loss_tokens=512)
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
@@ -54,6 +55,18 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.select("doc_id", "start", "length", checksum, total, "loss_tokens", "ids")
 
 
+def packed_conversations(
+    spark: SparkSession, sf_dir: str, limits: Limits = INSTRUCTION_LIMITS, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each reply, after the turn that it answers, lies in sequences of which only half may bear a loss."""
+    tokenizer = JsonTokenizer(spark, vocabulary_file(PACKING_VOCABULARY, tokenizer_dir))
+    prompt = F.lag("text").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    turns = as_reply_chains(corpus_table(spark, sf_dir, "conversations")).withColumn("prompt", prompt)
+    replies = turns.filter(F.col("role") == LEARNED_ROLE).withColumnsRenamed({"tree_id": "conv_id", "text": "response"})
+    pieces = cut(instruction_examples(replies, tokenizer.encode, END_OF_DOCUMENT), limits)
+    return pack(pieces.select("conv_id", "message_id", "start", "length", "loss_tokens"), limits)
+
+
 def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The personal data in each document."""
     scanner = personal_data.PersonalDataScanner.fit(personal_data_labels(spark))

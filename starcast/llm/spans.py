@@ -74,7 +74,8 @@ class SpanScanner:
 
         A null or empty text has none. Rule spans all stay. Of the other candidates over their
         threshold the likeliest come first, on a tie the earliest and longest; one is added unless
-        it overlaps an added one or lies within the rule spans.
+        it overlaps an added one or lies within the rule spans. Each row is scanned alone, so repeated
+        rows fare alike and an empty table gives none.
         """
         findings = ArrayType(StructType.fromDDL(_FINDING))
         return map_slices(text, lambda texts: pa.array(self._scan(texts), to_arrow_type(findings)), findings)

@@ -215,3 +215,29 @@ def template_levels(pages, length=8):
         for (_, at), level in zip(stream, cover):
             blocks[at].append(level)
     return [[sorted(block)[-math.ceil(0.8 * len(block))] for block in blocks] for blocks in by_block]
+
+
+def dot_product_places(items, capacity):
+    """For each item, the item that opens its bin and its offset there."""
+    weights = [sum(column) / len(items) / limit**3 for column, limit in zip(zip(*items), capacity)]
+    left, places = sorted(range(len(items)), key=items.__getitem__), {}
+    while left:
+        room, opener = capacity, None
+        while fitting := [at for at in left if all(map(int.__le__, items[at], room))]:
+            best = max(fitting, key=lambda at: sum(map(math.prod, zip(weights, items[at], room))))
+            opener = best if opener is None else opener
+            places[best], room = (opener, capacity[0] - room[0]), list(map(int.__sub__, room, items[best]))
+            left.remove(best)
+    return [places[at] for at in range(len(items))]
+
+
+def url_verdict(url, rules, is_listed):
+    """(host, path, rule, verdict) under rules of (verdict, host, path)."""
+    host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    host = host.translate(_LOWER)
+    fitting = [
+        (len(domain + prefix), domain + prefix, verdict)
+        for verdict, domain, prefix in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    return host, path, *max(fitting, default=(0, None, "block" if is_listed else "allow"))[1:]

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,8 +20,9 @@ from starcast.llm.packing import (
     instruction_examples,
     pack,
 )
-from starcast.llm.queries import PACKING_VOCABULARY, packed_documents
+from starcast.llm.queries import PACKING_VOCABULARY, packed_conversations, packed_documents
 from starcast.llm.tokens import JsonTokenizer, vocabulary_file
+from tests.llm import brute_force
 from tests.llm.corpus import assert_clashing_columns_survive, documents, frame, odd_rows, prose, with_clashing_columns
 
 
@@ -89,6 +91,22 @@ def test_instruction_data_keeps_all_three_limits_and_can_be_read_back(spark, tok
     assert with_loss == Counter(token for _, response in pairs for token in [*encode(response), 7])
 
 
+def test_conversations_are_packed_under_a_loss_limit_that_binds(spark, larger_dir, encode):
+    pieces = packed_conversations(spark, larger_dir).collect()
+    sums = np.array([np.sum([(p.length, 1, p.loss_tokens) for p in each], axis=0) for each in sequences_of(pieces)])
+    turns = pq.read_table(f"{larger_dir}/conversations.parquet").to_pylist()
+    assert sums[:, 2].sum() == sum(len(encode(turn["text"])) + 1 for turn in turns if turn["role"] == "assistant")
+    assert (sums <= [1024, 8, 512]).all()
+    assert sums[:, 2].mean() / 512 > max(0.9, sums[:, 0].mean() / 1024)
+
+
+@given(st.lists(st.tuples(st.integers(0, 16), st.just(1), st.integers(0, 8)), min_size=16, max_size=16))
+def test_every_item_is_placed_as_by_trying_all_dot_products(items):
+    # With powers of two throughout, the floating-point scores are exact and ties are true ties.
+    openers, offsets = dot_product_packing(np.array(items), np.array([16, 4, 8]))
+    assert list(zip(openers, offsets)) == brute_force.dot_product_places(items, (16, 4, 8))
+
+
 def test_the_heuristic_pairs_items_that_complement_each_other():
     demands = np.array([[30, 1, 25]] * 20 + [[70, 1, 5]] * 20)
     openers, _ = dot_product_packing(demands, np.array([100, 8, 30]))

@@ -1,10 +1,14 @@
 """URL rules, canonical forms and the Bloom filter before the exact join."""
 
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starcast.llm.bloom import BlockedBloomFilter
 from starcast.llm.urls import UrlRule, canonical_url, judge_urls
 from tests.helpers import physical_plan
+from tests.llm import brute_force
 from tests.llm.corpus import assert_clashing_columns_survive, bag, frame, with_clashing_columns
 
 RULES = [
@@ -36,6 +40,28 @@ def test_rules_come_before_the_list_and_the_longest_wins(spark):
     assert_clashing_columns_survive(rows)
 
 
+def test_generated_pages_against_a_list_that_spells_them_differently(spark, larger_dir):
+    rules = [
+        ("allow", "org", "/"),
+        ("block", "example.org", "/es/"),
+        ("block", "example.org", "/en/1"),
+        ("allow", "com", "/fr/"),
+        ("block", "com", "/de/"),
+    ]
+
+    def page_of(url):
+        parts = urlsplit(url)
+        query = "&".join(each for each in parts.query.split("&") if not each.startswith(("utm_", "ref=")))
+        return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), query
+
+    pages = pq.read_table(f"{larger_dir}/pages.parquet")["url"].to_pylist()
+    unwanted = set(map(page_of, pages[::3]))
+    listed = [f"http://WWW.{host.upper()}:80/{path}/?utm_medium=list&{query}#top" for host, path, query in unwanted]
+    judged = judge_urls(urls(spark, pages), urls(spark, listed), [UrlRule(*each) for each in rules]).collect()
+    expected = [brute_force.url_verdict(url, rules, page_of(url) in unwanted) for url in pages]
+    assert bag((row.host, row.path, row.rule, row.verdict) for row in judged) == bag(expected)
+
+
 def test_spellings_of_one_page_have_one_canonical_form(spark):
     spellings = [
         "https://example.com/a?b=1&c=2",
