@@ -90,7 +90,12 @@ def compressed(data: bytes) -> bytes:
 
 def expanded(packed: bytes) -> bytes:
     """The inverse of `compressed`."""
-    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+    return pa.decompress(packed[4:], expanded_size(packed), "zstd", asbytes=True)
+
+
+def expanded_size(packed: bytes) -> int:
+    """How many bytes `expanded` will give."""
+    return int.from_bytes(packed[:4])
 
 
 def objects(values: pa.Array | pa.ChunkedArray) -> list:

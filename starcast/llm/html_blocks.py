@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -46,6 +46,8 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_TELLING_TAGS = _CONTAINERS | _FURNITURE_TAGS
+_TELLING_ATTRIBUTES = re.compile("class|id|role|style", re.I)
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Names such as `has-sidebar` or `tag-social` describe the article and do not name a part of the page.
 _DESCRIBING = ("has-", "has_", "with-", "no-", "tag-", "category-")
@@ -88,10 +90,10 @@ class Block(NamedTuple):
         return self.zone >= MAIN
 
 
-class _Element(NamedTuple):
-    name: str = ""
-    block_tag: str = "body"
-    in_link: bool = False
+class _Place(NamedTuple):
+    """What an element passes on to its text. The first two fields say how far that is from the main text."""
+
+    is_furniture: bool = False
     n_firm_hints: int = 0
     zone: int = PLAIN
     container: int = 0
@@ -100,10 +102,12 @@ class _Element(NamedTuple):
     is_nested: bool = False
     hint: Hint | None = None
 
-    @property
-    def remoteness(self) -> tuple[bool, int]:
-        """How far the markup sets the element apart from the main text."""
-        return self.zone == FURNITURE, self.n_firm_hints
+
+class _Element(NamedTuple):
+    name: str
+    block_tag: str
+    in_link: bool
+    place: _Place
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -114,7 +118,7 @@ def page_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[tuple[str, _Element]] = []
-    path, is_open, done = [_Element()], Counter(), 0
+    path, is_open, done = [_Element("", "body", False, _Place())], defaultdict(int), 0
 
     def close(name: str) -> None:
         while is_open[name]:
@@ -144,28 +148,27 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def _opened(name: str, attributes: str, position: int, parent: _Element) -> _Element:
-    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    zone, hint, n_firm_hints = parent.zone, parent.hint, parent.n_firm_hints
-    if is_main := name == "main" or values.get("role") == "main":
-        zone, hint, n_firm_hints = max(zone, MAIN), None, 0
+    is_described, place = attributes and _TELLING_ATTRIBUTES.search(attributes), parent.place
+    if is_described or name in _TELLING_TAGS:
+        found = _ATTRIBUTE.findall(attributes) if is_described else ()
+        place = _placed(name, {key.lower(): "".join(value) for key, *value in found}, position, place)
+    return _Element(name, name if name in _BREAKS else parent.block_tag, parent.in_link or name == "a", place)
+
+
+def _placed(name: str, attributes: dict[str, str], position: int, parent: _Place) -> _Place:
+    _, n_firm_hints, zone, container, section_of, in_main, is_nested, hint = parent
+    if name == "main" or attributes.get("role") == "main":
+        zone, hint, n_firm_hints, in_main = max(zone, MAIN), None, 0, True
     elif name not in ("html", "body") and zone != FURNITURE:
-        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         zone = FURNITURE if is_hidden or name in _FURNITURE_TAGS else ARTICLE if name == "article" else zone
-        if strengths := list(_strengths(name, values, parent.zone)):
+        if strengths := list(_strengths(name, attributes, parent.zone)):
             hint, n_firm_hints = Hint(position, max(strengths), hint), n_firm_hints + (max(strengths) > WEAK)
-    is_container = name == "article" or (name in _CONTAINERS and parent.zone != ARTICLE)
-    return _Element(
-        name,
-        name if name in _BREAKS else parent.block_tag,
-        parent.in_link or name == "a",
-        n_firm_hints,
-        zone,
-        position if is_container else parent.container,
-        parent.container if name == "section" and parent.section_of == NO_SECTION else parent.section_of,
-        parent.in_main or is_main,
-        parent.is_nested or (name == "article" and parent.zone == ARTICLE),
-        hint,
-    )
+    if name == "section" and section_of == NO_SECTION:
+        section_of = container
+    if name == "article" or (name in _CONTAINERS and parent.zone != ARTICLE):
+        container, is_nested = position, is_nested or parent.zone == ARTICLE
+    return _Place(zone == FURNITURE, n_firm_hints, zone, container, section_of, in_main, is_nested, hint)
 
 
 def _strengths(name: str, attributes: dict[str, str], outer: int) -> Iterator[int]:
@@ -197,14 +200,16 @@ def _words(label: str) -> list[str]:
 
 def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
     """The block of these pieces of text, if they show any. Inline furniture is left out of other text."""
-    if not (shown := [element for text, element in pieces if text.strip()]):
-        return []
-    lead = min(shown, key=lambda element: element.remoteness)
-    kept = [(text, element) for text, element in pieces if element.remoteness == lead.remoteness]
-    text = " ".join(words := "".join(_decoded(text) for text, _ in kept).split())
-    mostly_links = 2 * sum(len(text.strip()) for text, element in kept if element.in_link) > len(text)
-    place = lead.zone, lead.container, lead.section_of, lead.in_main, lead.is_nested, lead.hint
-    return [Block(lead.block_tag, text, len(words) + 1, mostly_links, *place)] if text else []
+    if len(pieces) > 1:
+        shown = (element for text, element in pieces if text.strip())
+        lead = min(shown, key=lambda element: element.place[:2], default=pieces[0][1])
+        kept = [(text, element) for text, element in pieces if element.place[:2] == lead.place[:2]]
+        words = "".join([_decoded(text) for text, _ in kept]).split()
+        mostly_links = 2 * sum(len(text.strip()) for text, element in kept if element.in_link) > len(" ".join(words))
+    else:
+        [(text, lead)] = pieces
+        words, mostly_links = _decoded(text).split(), lead.in_link
+    return [Block(lead.block_tag, " ".join(words), len(words) + 1, mostly_links, *lead.place[2:])] if words else []
 
 
 def _decoded(text: str) -> str:

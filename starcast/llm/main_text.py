@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
-from itertools import takewhile
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starcast.llm.batches import bounds_of, compressed, expanded, map_slices, objects, owners
+from starcast.llm.batches import (
+    SLICE_BYTES,
+    bounds_of,
+    compressed,
+    expanded,
+    expanded_size,
+    map_slices,
+    objects,
+    owners,
+    range_sums,
+    raw,
+    record,
+    runs,
+)
 from starcast.llm.html_blocks import ARTICLE, FURNITURE, NO_SECTION, WEAK, WHOLE, Block, Hint, page_blocks
 from starcast.llm.repeats import COMMON, FIXED, PAGE, REPEATED, SHARD_BYTES, UNIQUE, TemplateRules, repeated_runs
 from starcast.llm.urls import url_host
@@ -44,45 +57,47 @@ def extract_main_text(
     keys = F.xxhash64(url_host(url)).alias("host"), F.xxhash64(html).alias("digest")
     keyed = pages.select(F.struct("*").dropFields(html).alias("row"), *keys, F.col(html).alias("html"))
     # Should the repeats be too many to broadcast, the pages cross the shuffle in under half their size.
-    packed = keyed.withColumn("html", map_slices("html", lambda each: pa.array(map(compressed, _utf8(each))), "binary"))
+    packed = keyed.withColumn("html", map_slices("html", _compress, "binary"))
     joined = Lookup(keyed, PAGE)(packed, repeated_runs(keyed.drop("row"), rules, shard_bytes))
 
-    added = StructType.fromDDL("text string, n_blocks long, n_template_blocks long")
-
-    def extract(packed_pages: pa.Array, repeats: pa.Array) -> pa.Array:
-        found = zip(objects(packed_pages), repeats.to_pylist())
-        rows = [_extracted(expanded(page).decode(), runs or [], rules.run_tokens) for page, runs in found]
-        return pa.array(rows, to_arrow_type(added))
+    def extract(htmls: pa.Array, repeats: pa.Array) -> pa.Array:
+        slices = (slice(*each) for each in runs(bounds_of(list(map(expanded_size, objects(htmls)))), SLICE_BYTES))
+        return pa.concat_arrays([_extracted(htmls[each], repeats[each], rules.run_tokens) for each in slices])
 
+    added = StructType.fromDDL("text string, n_blocks long, n_template_blocks long")
     row, result = F.col("row"), F.arrow_udf(extract, added).asNondeterministic()("html", "repeats")
     for name in added.names:
         row = row.withField(name, F.col("result")[name])
     return joined.select("row", result.alias("result")).select(row.alias("row")).select("row.*")
 
 
-def _utf8(texts: pa.Array) -> list[bytes]:
-    return objects(texts.cast(pa.large_binary()))
+def _compress(pages: pa.Array) -> pa.Array:
+    return pa.array(map(compressed, objects(pages.cast(pa.large_binary()))), pa.binary())
 
 
-def _extracted(page: str, repeats: Iterable[dict], run_tokens: int) -> tuple[str, int, int]:
-    blocks = page_blocks(page)
-    run_levels = np.zeros(sum(block.n_tokens for block in blocks), np.uint8)
-    for each in repeats:
-        run_levels[each["start"] :][: len(each["levels"])] = np.frombuffer(each["levels"].encode(), np.uint8) - ord("0")
-    levels = _block_levels(blocks, run_levels, run_tokens) if blocks else []
-    return main_text(blocks, levels), len(blocks), np.count_nonzero(levels)
+def _extracted(packed: pa.Array, repeats: pa.Array, run_tokens: int) -> pa.Array:
+    pages = [page_blocks(expanded(each).decode()) for each in objects(packed)]
+    firsts = bounds_of([len(blocks) for blocks in pages])
+    bounds = bounds_of([block.n_tokens for blocks in pages for block in blocks])
+    levels = _block_levels(bounds, firsts, repeats, run_tokens)
+    texts = [main_text(blocks, each.tolist()) for blocks, each in zip(pages, np.split(levels, firsts[1:]))]
+    counts = {"n_blocks": np.diff(firsts), "n_template_blocks": range_sums(levels > UNIQUE, firsts)}
+    return record(text=pa.array(texts, pa.string()), **counts)
 
 
-def _block_levels(blocks: list[Block], run_levels: np.ndarray, length: int) -> list[int]:
-    """The highest level whose runs cover most of each block. A run over two blocks says nothing about either's slot."""
-    sizes = np.array([block.n_tokens for block in blocks])
-    block_at = owners(bounds_of(sizes))
-    run_levels = np.where(block_at == np.roll(block_at, 1 - length), run_levels, np.minimum(run_levels, COMMON))
-    cover = run_levels.copy()
-    for step in range(1, length):
-        np.maximum(cover[step:], run_levels[:-step], out=cover[step:])
-    n_covered = np.add.reduceat(cover[:, None] >= [REPEATED, COMMON, FIXED], bounds_of(sizes)[:-1], dtype=int)
-    return (n_covered >= _COVERED_SHARE * sizes[:, None]).sum(axis=1).tolist()
+def _block_levels(bounds: np.ndarray, firsts: np.ndarray, repeats: pa.Array, length: int) -> np.ndarray:
+    """The highest level whose runs cover most of each block. `firsts` are the pages' bounds among the blocks."""
+    found, cover = pc.list_flatten(repeats), np.zeros(bounds[-1], np.uint8)
+    digits, offsets = raw(found.field("levels"))
+    page_start = bounds[firsts[pc.list_parent_indices(repeats).to_numpy()]]
+    starts = (page_start + found.field("start").to_numpy() - offsets[:-1])[owners(offsets)] + np.arange(len(digits))
+    # A run over two blocks says nothing about the slot of either.
+    is_inside = starts + length <= bounds[np.searchsorted(bounds, starts, "right")]
+    levels = np.minimum(digits - ord("0"), np.where(is_inside, FIXED, COMMON))
+    for step in range(length):
+        cover[starts + step] = np.maximum(cover[starts + step], levels)
+    least = _COVERED_SHARE * np.diff(bounds)
+    return sum(range_sums(cover >= level, bounds) >= least for level in (REPEATED, COMMON, FIXED))
 
 
 class _Judged(NamedTuple):
@@ -115,28 +130,33 @@ def _without_named_parts(judged: list[_Judged]) -> list[_Judged]:
     A weak hint needs an element that is mostly repeats or links. No part of a name removes the element
     with most of the page's weight, and a whole name does so only if the title or article is elsewhere.
     """
-    titles = [each for each in judged if each.block.tag == "h1"] or [each for each in judged if each.block.is_declared]
-    # Each hinted element's weight, its unique prose less its other text, and whether it holds the first title.
-    held: dict[Hint, np.ndarray] = {}
-    for each in judged:
-        hint, is_prose = each.block.hint, each.level == UNIQUE and not each.block.mostly_links
-        while hint and hint not in held:
-            held[hint], hint = np.zeros(3), hint.outer
-        if each.block.hint:
-            is_first_title = bool(titles) and each is titles[0]
-            held[each.block.hint] += each.weight, each.block.n_tokens * (1 if is_prose else -1), is_first_title
-    outer_first = sorted(held, key=lambda hint: hint.position)
-    for hint in filter(lambda hint: hint.outer, reversed(outer_first)):
-        held[hint.outer] += held[hint]
-    removed, half = set(), _weight(judged) / 2
+    weights, prose_surplus, titled = defaultdict(float), defaultdict(int), set(_hints_around_title(judged))
+    for block, level, weight in judged:
+        if hint := block.hint:
+            weights[hint] += weight
+            prose_surplus[hint] += block.n_tokens if level == UNIQUE and not block.mostly_links else -block.n_tokens
+            while (hint := hint.outer) and hint not in weights:
+                weights[hint] = 0
+    outer_first, removed, half = sorted(weights, key=lambda hint: hint.position), set(), _weight(judged) / 2
+    for hint in reversed(outer_first):
+        weights[hint.outer] += weights[hint]
+        prose_surplus[hint.outer] += prose_surplus[hint]
     for hint in outer_first:
-        weight, prose_surplus, has_title = held[hint]
-        is_body = weight > half and (has_title or hint.strength != WHOLE)
-        if hint.outer in removed or not (is_body or hint.strength == WEAK and prose_surplus > 0):
+        is_body = weights[hint] > half and (hint in titled or hint.strength != WHOLE)
+        if hint.outer in removed or not (is_body or (hint.strength == WEAK and prose_surplus[hint] > 0)):
             removed.add(hint)
     return [each for each in judged if each.block.hint not in removed]
 
 
+def _hints_around_title(judged: list[_Judged]) -> Iterator[Hint]:
+    """The hinted elements that hold the first title, or without one the first block of an article or main part."""
+    titles = (each.block.hint for each in judged if each.block.tag == "h1")
+    hint = next(chain(titles, (each.block.hint for each in judged if each.block.is_declared)), None)
+    while hint:
+        yield hint
+        hint = hint.outer
+
+
 def _likeliest_zone(judged: list[_Judged]) -> tuple[list[_Judged], bool]:
     """Narrow a page to its main part, and then to its articles, where these hold enough of its weight."""
     main = [each for each in judged if each.block.in_main]
@@ -220,7 +240,7 @@ def _by_container(judged: list[_Judged]) -> dict[int, list[_Judged]]:
 
 
 def _weight(judged: Iterable[_Judged]) -> float:
-    return sum(each.weight for each in judged)
+    return sum([each.weight for each in judged])
 
 
 def _size(judged: Iterable[_Judged], below: int = FIXED + 1) -> int:

@@ -4,25 +4,29 @@ Most text is unique, so it is not worth sorting. A first pass with a few bits pe
 passages that may be repeated, and misses none. Equal passages become one, and the suffix array of a
 host is built over those. It is cut into parts by the first tokens of the suffixes, which keeps all
 places of a run in one part.
+
+Both steps are a round trip within a host: its shards send one parcel to each of its parts, each part
+answers the shards that wrote to it, and the shards draw their conclusions.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import bounds_of, compressed, expanded, from_raw, map_slices, objects, owners, raw, runs
+from starcast.llm.batches import bounds_of, compressed, expanded, from_raw, map_slices, objects, owners, range_sums, raw
 from starcast.llm.html_blocks import N_ZONES, Block, page_blocks
 from starcast.llm.staging import LOADS_PER_TASK, group_in_tasks, stage, total
 from starcast.llm.suffix_array import repeat_intervals
-from starcast.llm.words import mix, window_hashes, window_starts, word_hashes, word_spans
+from starcast.llm.words import window_hashes, window_starts, word_hashes, word_spans
 from starcast.toolkit.joins import Lookup, lookup
 from starcast.toolkit.scratch import leaves_only_result
 
@@ -30,12 +34,10 @@ SHARD_BYTES = 4 << 20
 UNIQUE, REPEATED, COMMON, FIXED = range(4)
 PAGE = ["host", "digest"]
 _PASSAGE = ["host", "passage"]
-_ROW_BYTES, _SHARDS_PER_BUCKET = 100, 8
+_ROW_BYTES = 100
 # A run's fingerprint is that of the least of this many shorter runs within it. Neighbors mostly share it.
 _CHOICES = 4
-_PARCELS = "host long, sender long, receiver long, fingerprints binary"
-_PIECES = "host long, passage long, offset long, levels string"
-_PLACES = "host long, digest long, start long, passage long, is_first boolean, text string, head int, tail int"
+_PARCELS = "host long, sender long, receiver long, content binary"
 
 
 @dataclass(frozen=True)
@@ -56,44 +58,51 @@ class TemplateRules:
     fixed_share: float = 0.95
 
 
-def block_slots(blocks: list[Block]) -> list[tuple[int, int]]:
-    """Two numbers for each block, which tell its zone and its distances from the start and the end of its container."""
-    sizes, seen, slots = Counter((block.container, block.hint) for block in blocks), Counter(), []
-    for block in blocks:
-        before = seen[home := (block.container, block.hint)]
-        slots.append((before * N_ZONES + block.zone, (sizes[home] - before) * N_ZONES + block.zone))
-        seen[home] += 1
-    return slots
-
-
 @leaves_only_result
 def repeated_runs(pages: DataFrame, rules: TemplateRules, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """For pages with `html`, a `host` and a `digest`, both numbers: the `repeats` of each distinct page that has any.
 
     A repeat has the `start` of its first run among the page's tokens, and one digit in `levels` for each run.
     """
-    places = stage(_possible_repeats(pages, rules, shard_bytes))
+    places = _round_trip(*_outlined(pages, shard_bytes), _Screening, rules, shard_bytes)
     described = (F.max(name).alias(name) for name in ("text", "head", "tail"))
     counts = F.count_if("is_first").alias("n_pages"), F.count("*").alias("n_places")
-    levels = stage(_judged(stage(places.groupBy(*_PASSAGE).agg(*described, *counts)), rules, shard_bytes))
+    passages = stage(places.groupBy(*_PASSAGE).agg(*described, *counts))
+    hosts = stage(passages.groupBy("host").agg(F.sum(F.octet_length("text")).alias("n_bytes")))
+    levels = _round_trip(lookup(passages, "host", hosts), hosts, _Sorting, rules, shard_bytes)
     found = lookup(places.select(*PAGE, "start", "passage"), _PASSAGE, levels, how="inner")
     return found.groupBy(*PAGE).agg(F.collect_list(F.struct("start", "levels")).alias("repeats"))
 
 
-def _possible_repeats(pages: DataFrame, rules: TemplateRules, shard_bytes: int) -> DataFrame:
-    """Shards send their fingerprints to the host's buckets, learn which were seen twice, and cut those passages out."""
-    sharded, n_bytes = _distinct_pages(pages, shard_bytes)
-    # A task gets two full shards, since their work is large beside their compressed bytes.
-    loads = LOADS_PER_TASK * n_bytes / (2 * shard_bytes)
-    shards = group_in_tasks(sharded, ["host", "shard"], loads)
-    sent = shards.applyInArrow(lambda shard: _Shard(shard, rules).parcels(), _PARCELS)
-    replies = group_in_tasks(sent, ["host", "receiver"], loads).applyInArrow(_seen_twice, _PARCELS)
+def _round_trip(
+    rows: DataFrame, hosts: DataFrame, step: type[_Screening | _Sorting], rules: TemplateRules, shard_bytes: int
+) -> DataFrame:
+    """Run one step. The rows and the table of hosts both have the `n_bytes` of each host."""
+
+    def parcels(group: pa.Table, key: str, contents: Mapping[int, bytes]) -> pa.Table:
+        address = group.select(["host", key]).take(np.zeros(len(contents), int)).columns
+        columns = [*address, pa.array(contents.keys(), pa.int64()), pa.array(contents.values(), pa.binary())]
+        return pa.table(columns, ["host", "sender", "receiver", "content"])
+
+    def opened(mail: pa.Table) -> dict[int, bytes]:
+        return dict(sorted(zip(objects(mail["sender"]), objects(mail["content"]))))
+
+    def answer(mail: pa.Table) -> pa.Table:
+        questions = opened(mail)
+        return parcels(mail, "receiver", dict(zip(questions, step.answer(list(questions.values()), rules))))
+
+    # A task gets two full shards, since their work is large beside their bytes.
+    loads, size = LOADS_PER_TASK * total(hosts, "n_bytes") / (2 * shard_bytes), F.col("n_bytes") / shard_bytes
+    dealing = {"shard": F.pmod(step.key, F.ceil(size)), "n_parts": step.n_parts(F.ceil(size), rules)}
+    shards = group_in_tasks(rows.withColumns(dealing).drop("n_bytes"), ["host", "shard"], loads)
+    sent = shards.applyInArrow(lambda shard: parcels(shard, "shard", step(shard, rules).ask()), _PARCELS)
+    replies = group_in_tasks(sent, ["host", "receiver"], loads).applyInArrow(answer, _PARCELS)
     answered = shards.cogroup(group_in_tasks(replies, ["host", "receiver"], loads))
-    return answered.applyInArrow(lambda shard, reply: _Shard(shard, rules).passages(reply), _PLACES)
+    return stage(answered.applyInArrow(lambda shard, mail: step(shard, rules).conclude(opened(mail)), step.columns))
 
 
-def _distinct_pages(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """The parsed pages with their `shard`, and their bytes. Copies that would fill a shard are thinned to one."""
+def _outlined(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The pages with their `outline`, and their hosts. Copies that would fill a shard are thinned to one."""
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + _ROW_BYTES
     distinct = stage(pages.groupBy(*PAGE).agg(F.max(size).alias("size"), F.sum(size).alias("total")))
     is_flood = F.col("total") - F.col("size") > shard_bytes
@@ -103,66 +112,88 @@ def _distinct_pages(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]
         by_page = Lookup(pages, PAGE)
         one_each = by_page(pages, floods, how="left_semi").dropDuplicates(PAGE)
         rows = by_page(pages, floods, how="left_anti").unionByName(one_each)
-    n_shards = F.ceil(F.col("n_bytes") / shard_bytes)
-    outline = map_slices("html", _outlines, "binary").alias("outline")
-    outlined = Lookup(pages, "host")(rows.select(*PAGE, outline), hosts)
-    dealing = F.pmod("digest", n_shards).alias("shard"), F.ceil(n_shards / _SHARDS_PER_BUCKET).alias("n_buckets")
-    return outlined.select(*PAGE, "outline", *dealing), total(hosts, "n_bytes")
+    # Only the hosts that fill several shards are looked up, which are few enough to broadcast on most crawls.
+    large = stage(hosts.filter(F.col("n_bytes") > shard_bytes))
+    outlined = rows.select(*PAGE, map_slices("html", _outlines, "binary").alias("outline"))
+    return Lookup(pages, "host")(outlined, large).fillna(1, "n_bytes"), hosts
 
 
 def _outlines(pages: pa.Array) -> pa.Array:
-    """Each page compressed: a line of its tokens, and then the size and the slots of every block."""
+    """Each page's tokens, and each block's size and slots: its zone with its distance from either end."""
 
     def outline(blocks: list[Block]) -> bytes:
-        layout = np.array([(block.n_tokens, *slots) for block, slots in zip(blocks, block_slots(blocks))], "<i4")
-        return compressed(" ".join(block.tokens for block in blocks).encode() + b"\n" + layout.tobytes())
+        homes, layout = defaultdict(list), [()] * len(blocks)
+        for at, block in enumerate(blocks):
+            homes[block.container, block.hint].append((at, block))
+        for members in homes.values():
+            for before, (at, block) in enumerate(members):
+                after = len(members) - before
+                layout[at] = block.n_tokens, before * N_ZONES + block.zone, after * N_ZONES + block.zone
+        return _packed([" ".join([block.tokens for block in blocks]).encode()], np.array(layout, np.int64))
 
     return pa.array([outline(page_blocks(page)) for page in objects(pages)], pa.binary())
 
 
-class _Shard:
-    """The distinct pages of a shard as one stream of tokens, with a fingerprint for every run."""
+class _Screening:
+    """The first pass, in a shard of pages. A run may be repeated if another page has its fingerprint."""
+
+    key = "digest"
+    columns = "host long, digest long, start long, passage long, is_first boolean, text string, head long, tail long"
 
-    def __init__(self, rows: pa.Table, rules: TemplateRules):
-        self._rows, self._length = rows, rules.run_tokens
-        self._digests, distinct = np.unique(rows["digest"].to_numpy(), return_index=True)
-        lines, layouts = zip(*(expanded(each).split(b"\n", 1) for each in objects(rows["outline"].take(distinct))))
-        self._texts, self._layout = pa.array(lines), np.frombuffer(b"".join(layouts), "<i4").reshape(-1, 3)
+    def __init__(self, pages: pa.Table, rules: TemplateRules):
+        self._host, self._length = pages["host"][0].as_py(), rules.run_tokens
+        self._digests, distinct = np.unique(pages["digest"].to_numpy(), return_index=True)
+        self._texts, self._layout, _ = _unpacked(objects(pages["outline"].take(distinct)), width=3)
         self._tokens, self._bounds = word_hashes(self._texts)
         self._starts, run_bounds = window_starts(self._bounds, self._length)
         self._page = owners(run_bounds)
 
         width = max(self._length - _CHOICES + 1, 1)
-        shorter = window_hashes(self._tokens, np.arange(len(self._tokens) - width + 1), width)
-        least = np.minimum.reduce([shorter[self._starts + step] for step in range(self._length - width + 1)])
-        # The bits above the 32 that are sent are the number of the bucket.
-        n_values = np.uint64(rows["n_buckets"][0].as_py() << 32)
-        self._fingerprints = (mix(least.view(np.uint64)) % n_values).view(np.int64)
-
-    def parcels(self) -> pa.Table:
-        """The fingerprints for each bucket: twice if several pages here hold them, and otherwise once."""
-        changes = _changes(self._fingerprints, self._page)
-        order = changes[np.argsort(self._fingerprints[changes], kind="stable")]
-        held = self._fingerprints[order[_changes(self._fingerprints[order], self._page[order])]]
-        held = np.delete(held, np.flatnonzero(held[2:] == held[:-2]))
-        return _parcels(self._rows, "shard", held >> 32, held)
-
-    def passages(self, replies: pa.Table) -> pa.Table:
+        least = window_hashes(self._tokens, slice(max(len(self._tokens) - width + 1, 0)), width)
+        for _ in range(self._length - width):
+            least = np.minimum(least[:-1], least[1:])
+        least = least[self._starts]
+        self._changes = _changes(least, self._page)
+        # The bits above the 32 that are sent are the number of the part.
+        self._fingerprints = least[self._changes] % (pages["n_parts"][0].as_py() << 32)
+
+    @staticmethod
+    def n_parts(n_shards: Column, rules: TemplateRules) -> Column:
+        """Fingerprints are so small that a part takes those of eight shards."""
+        return F.ceil(n_shards / 8)
+
+    def ask(self) -> dict[int, bytes]:
+        """The fingerprints for each part: twice if several pages here hold them, and otherwise once."""
+        order = np.argsort(self._fingerprints)
+        firsts, page = _changes(ordered := self._fingerprints[order]), self._page[self._changes[order]]
+        held = np.repeat(ordered[firsts], 1 + (np.minimum.reduceat(page, firsts) < np.maximum.reduceat(page, firsts)))
+        return {part: held[places].astype("<u4").tobytes() for part, places in _places(held >> 32).items()}
+
+    @staticmethod
+    def answer(questions: list[bytes], rules: TemplateRules) -> list[bytes]:
+        """Of each shard's fingerprints, those that came more than once."""
+        sent = np.frombuffer(b"".join(questions), "<u4")
+        ordered, cuts = np.sort(sent), bounds_of([len(each) // 4 for each in questions])[1:-1]
+        came_twice = _is_in(sent, ordered[1:][ordered[1:] == ordered[:-1]])
+        return [own[flags].tobytes() for own, flags in zip(np.split(sent, cuts), np.split(came_twice, cuts))]
+
+    def conclude(self, answers: Mapping[int, bytes]) -> pa.Table:
         """One row for each stretch of possibly repeated runs that start in one block. Equal texts are sent once.
 
         A passage `is_first` if its page has not held its runs before, so that counting those counts pages.
         """
-        buckets, fingerprints = _contents(replies)
-        possible = np.isin(self._fingerprints, buckets << 32 | fingerprints)
+        twice = [part << 32 | np.frombuffer(each, "<u4").astype(np.int64) for part, each in answers.items()]
+        possible = _is_in(self._fingerprints, np.concatenate([self._fingerprints[:0], *twice]))
+        possible = np.flatnonzero(np.repeat(possible, np.diff(self._changes, append=len(self._starts))))
         starts, page = self._starts[possible], self._page[possible]
         is_first = _is_first(window_hashes(self._tokens, starts, self._length) + page)
-        block = owners(bounds_of(self._layout[:, 0]))[starts]
+        block = np.searchsorted(np.cumsum(self._layout[:, 0]), starts, "right")
         heads, texts = _stretches(self._texts, starts, self._length, block, is_first)
         slots = self._layout[block[heads], 1:]
         digests = (xxhash.xxh3_64_digest(text + slot.tobytes()) for text, slot in zip(texts, slots))
         keys = np.frombuffer(b"".join(digests), "<i8")
         columns = {
-            "host": np.full(len(heads), self._rows["host"][0].as_py()),
+            "host": np.full(len(heads), self._host),
             "digest": self._digests[page[heads]],
             "start": starts[heads] - self._bounds[page[heads]],
             "passage": keys,
@@ -172,77 +203,67 @@ class _Shard:
         return pa.table({**columns, "head": slots[:, 0], "tail": slots[:, 1]})
 
 
-def _seen_twice(bucket: pa.Table) -> pa.Table:
-    """Return each fingerprint that came more than once to the shards that sent it."""
-    senders, fingerprints = _contents(bucket)
-    pairs = np.sort(fingerprints << 31 | senders)
-    is_twin = np.diff(pairs >> 31, prepend=-1, append=-1) == 0
-    pairs = np.unique(pairs[is_twin[1:] | is_twin[:-1]])
-    return _parcels(bucket, "receiver", pairs % (1 << 31), pairs >> 31)
-
-
-def _parcels(group: pa.Table, key: str, receivers: np.ndarray, fingerprints: np.ndarray) -> pa.Table:
-    """One row of 32-bit fingerprints for each receiver, from the group that the column `key` numbers."""
-    numbers, sizes = np.unique(receivers, return_counts=True)
-    data = fingerprints[np.argsort(receivers, kind="stable")].astype("<u4").view(np.uint8)
-    address = group.select(["host", key]).take(np.zeros(len(numbers), int)).columns
-    columns = *address, numbers, from_raw(data, 4 * bounds_of(sizes))
-    return pa.table(list(columns), ["host", "sender", "receiver", "fingerprints"])
-
-
-def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of each fingerprint, and the fingerprints."""
-    data, offsets = raw(parcels["fingerprints"].combine_chunks())
-    return np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // 4), data.view("<u4").astype(np.int64)
-
-
-def _judged(passages: DataFrame, rules: TemplateRules, part_bytes: int) -> DataFrame:
-    """The `levels` of the runs of each passage that really has a repeat."""
-    # At worst every run goes to another part than its neighbor, and takes all its tokens along.
-    n_bytes = F.sum(F.octet_length("text"))
-    n_parts = F.greatest(F.ceil((n_bytes - part_bytes) * rules.run_tokens / part_bytes), F.lit(0)) + 1
-    hosts = stage(passages.groupBy("host").agg(n_parts.alias("n_parts"), n_bytes.alias("n_bytes")))
-    loads = LOADS_PER_TASK * total(hosts, F.col("n_parts") - 1 + F.col("n_bytes") / part_bytes) / 2
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in runs(raw(batch["text"])[1], part_bytes // rules.run_tokens):
-                yield _excerpts(batch[start:stop], rules.run_tokens)
-
-    sized = lookup(passages, "host", hosts.drop("n_bytes"))
-    excerpts = sized.mapInArrow(cut, f"{sized.drop('text').schema.toDDL()}, text string, offset long, part long")
-    parts = group_in_tasks(excerpts.drop("n_parts"), ["host", "part"], loads)
-    pieces = parts.applyInArrow(lambda part: _levels(part, rules), _PIECES)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "levels"))).levels, "").alias("levels")
-    return pieces.groupBy(*_PASSAGE).agg(joined).filter(F.col("levels").rlike(f"[^{UNIQUE}]"))
-
-
-def _excerpts(passages: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Cut passages wherever the next run belongs to another `part` of the suffix array."""
-    tokens, bounds = word_hashes(passages["text"])
-    starts, run_bounds = window_starts(bounds, length)
-    row = owners(run_bounds)
-    part = window_hashes(tokens, starts, length) % passages["n_parts"].to_numpy()[row]
-    heads, texts = _stretches(passages["text"], starts, length, part)
-    kept = passages.drop_columns("text").take(row[heads])
-    added = {"text": pa.array(texts, pa.string()), "offset": heads - run_bounds[row[heads]], "part": part[heads]}
-    return pa.record_batch({**dict(zip(kept.column_names, kept.columns)), **added})
-
-
-def _levels(excerpts: pa.Table, rules: TemplateRules) -> pa.Table:
-    """Sort one part's suffixes, and judge each run by the pages and slots in its interval."""
-    tokens, bounds = word_hashes(excerpts["text"].combine_chunks())
-    _, run_bounds = window_starts(bounds, rules.run_tokens)
-    interval, row = repeat_intervals(tokens, bounds, rules.run_tokens), owners(run_bounds)
-    pages, places, *slots = (excerpts[name].to_numpy()[row] for name in ("n_pages", "n_places", "head", "tail"))
-    n_pages, n_places = (np.bincount(interval, each)[interval] for each in (pages, places))
-    levels = np.select([n_pages >= rules.common_pages, n_pages >= rules.repeated_pages], [COMMON, REPEATED], UNIQUE)
-    for slot in slots:
-        _, alike = np.unique(interval << 32 | slot, return_inverse=True)
-        pages_there, places_there = (np.bincount(alike, each)[alike] for each in (pages, places))
-        levels[(pages_there >= rules.fixed_pages) & (places_there >= rules.fixed_share * n_places)] = FIXED
-    digits = from_raw((levels + ord("0")).astype(np.uint8), run_bounds).cast(pa.string())
-    return excerpts.select([*_PASSAGE, "offset"]).append_column("levels", digits)
+class _Sorting:
+    """The exact pass, in a shard of distinct passages. Each part of the suffix array judges the runs that it holds."""
+
+    key = "passage"
+    columns = "host long, passage long, levels string"
+    _FACTS = "n_pages", "n_places", "head", "tail"
+
+    def __init__(self, passages: pa.Table, rules: TemplateRules):
+        self._passages, self._texts, self._length = passages, passages["text"].combine_chunks(), rules.run_tokens
+        tokens, bounds = word_hashes(self._texts)
+        self._starts, self._run_bounds = window_starts(bounds, self._length)
+        self._part = window_hashes(tokens, self._starts, self._length) % passages["n_parts"][0].as_py()
+
+    @staticmethod
+    def n_parts(n_shards: Column, rules: TemplateRules) -> Column:
+        """Once there are several parts, a run may go to another than its neighbor and takes all its tokens along."""
+        return (n_shards - 1) * rules.run_tokens + 1
+
+    def ask(self) -> dict[int, bytes]:
+        """For each part, the excerpts of the passages in which its suffixes start."""
+        heads, texts = _stretches(self._texts, self._starts, self._length, self._part)
+        facts = np.column_stack([self._passages[name] for name in self._FACTS])[owners(self._run_bounds)[heads]]
+        parts = _places(self._part[heads]).items()
+        return {part: _packed([texts[at] for at in places.tolist()], facts[places]) for part, places in parts}
+
+    @classmethod
+    def answer(cls, questions: list[bytes], rules: TemplateRules) -> list[bytes]:
+        """The level of each run that a shard has sent, by the pages and slots in its interval of the suffix array."""
+        texts, facts, sent_bounds = _unpacked(questions, len(cls._FACTS))
+        tokens, bounds = word_hashes(texts)
+        _, run_bounds = window_starts(bounds, rules.run_tokens)
+        interval = repeat_intervals(tokens, bounds, rules.run_tokens)
+        pages, places, *slots = facts[owners(run_bounds)].T
+        n_pages, n_places = (np.bincount(interval, each)[interval] for each in (pages, places))
+        levels = np.select([n_pages >= rules.common_pages, n_pages >= rules.repeated_pages], [COMMON, REPEATED], UNIQUE)
+        for slot in slots:
+            _, alike = np.unique(interval << 32 | slot, return_inverse=True)
+            pages_there, places_there = (np.bincount(alike, each)[alike] for each in (pages, places))
+            levels[(pages_there >= rules.fixed_pages) & (places_there >= rules.fixed_share * n_places)] = FIXED
+        return [each.tobytes() for each in np.split(levels.astype(np.uint8), run_bounds[sent_bounds[1:-1]])]
+
+    def conclude(self, answers: Mapping[int, bytes]) -> pa.Table:
+        """The levels of the runs of each passage that really has a repeat, as digits."""
+        levels = np.empty(len(self._part), np.uint8)
+        levels[np.argsort(self._part, kind="stable")] = np.frombuffer(b"".join(answers.values()), np.uint8)
+        digits = from_raw(levels + ord("0"), self._run_bounds).cast(pa.string())
+        judged = self._passages.select(_PASSAGE).append_column("levels", digits)
+        return judged.filter(range_sums(levels, self._run_bounds) > UNIQUE)
+
+
+def _packed(lines: list[bytes], numbers: np.ndarray) -> bytes:
+    """Lines of tokens and a table of numbers, compressed. The numbers go by byte planes, which are mostly empty."""
+    return compressed(b"\n".join(lines) + b"\t" + numbers.astype("<i8", order="C").view(np.uint8).T.tobytes())
+
+
+def _unpacked(values: list[bytes], width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lines and the numbers of all values together, and the bounds of each value among the lines."""
+    texts, planes = zip(*(expanded(each).split(b"\t", 1) for each in values))
+    lines = pc.split_pattern(pa.array(texts), "\n")
+    numbers = np.hstack([np.frombuffer(each, np.uint8).reshape(8 * width, -1) for each in planes])
+    return lines.values, numbers.T.copy().view("<i8"), lines.offsets.to_numpy()
 
 
 def _stretches(texts: pa.Array, starts: np.ndarray, length: int, *labels: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
@@ -256,10 +277,23 @@ def _stretches(texts: pa.Array, starts: np.ndarray, length: int, *labels: np.nda
 
 def _changes(*labels: np.ndarray) -> np.ndarray:
     """The first place, and those where any of the labels differs from the one before."""
-    return np.flatnonzero(np.any([(each != np.roll(each, 1)) | (np.arange(len(each)) == 0) for each in labels], axis=0))
+    is_new = np.ones(len(labels[0]), bool)
+    is_new[1:] = np.any([each[1:] != each[:-1] for each in labels], axis=0)
+    return np.flatnonzero(is_new)
+
+
+def _places(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each label occurs, in order."""
+    order = np.argsort(labels, kind="stable")
+    firsts = _changes(labels[order])
+    return dict(zip(labels[order[firsts]].tolist(), np.split(order, firsts[1:])))
 
 
 def _is_first(values: np.ndarray) -> np.ndarray:
     flags = np.zeros(len(values), bool)
     flags[np.unique(values, return_index=True)[1]] = True
     return flags
+
+
+def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)

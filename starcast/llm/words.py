@@ -59,7 +59,7 @@ def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     return np.arange(window_bounds[-1]) + np.repeat(bounds[:-1] - window_bounds[:-1], counts), window_bounds
 
 
-def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, starts: np.ndarray | slice, width: int) -> np.ndarray:
     """A signed 64-bit hash of the `width` words from each of `starts`."""
     folded = hashes[starts]
     for step in range(1, width):
