@@ -39,8 +39,8 @@ class CsvTable(Table):
     def _write(self, rows: DataFrame, path: str) -> None:
         write_csv(rows, path)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return read_csv(self.spark, [path], schema)
+    def _read(self, base: str, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return read_csv(self.spark, paths, schema, basePath=base)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -48,12 +48,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="append")
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str = SPLIT_SCHEMA) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str = SPLIT_SCHEMA, **more_options: str
+) -> DataFrame:
     """Read what `write_csv` wrote."""
     # Null is written as nothing and '' as two quotes. Spark reads both as null unless it is
     # given some other null marker, so it gets one that no text contains.
     options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.options(**_DIALECT, **options).csv(list(paths), schema)
+    return spark.read.options(**_DIALECT, **options, **more_options).csv(list(paths), schema)
 
 
 def parse_labelled_csv(lines: DataFrame) -> Parsed:

@@ -106,8 +106,8 @@ class Table:
         if self.has_batch(batch):
             return
         if not self.exists():
-            with self._new_version(rows):
-                pass
+            with self._new_version(rows) as empty:
+                (empty / f"{_WRITE}={_BASE}").create()
         # A new folder for each attempt keeps what a stopped one has left out of the next.
         version, label, attempt = self._current(), _label(batch), uuid.uuid4().hex
         self._write(rows, f"{version.path}/{_WRITE}={label}@{attempt}")
@@ -121,9 +121,8 @@ class Table:
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch added."""
         [marker] = self._markers(label := _label(batch)).names()
-        name, attempt = marker.split("@")
-        schema = _schema(version := self._versions.folder / name)
-        return self._read(f"{version.path}/{_WRITE}={label}@{attempt}", schema).to(schema)
+        version, attempt = marker.split("@")
+        return self._rows(self._versions.folder / version, [f"{label}@{attempt}"])
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current content, which is built first if no earlier run has finished it."""
@@ -150,15 +149,16 @@ class Table:
         return [f"{label}@{tag}" for label, tag in attempts if self._markers(label).has(f"{version.name}@{tag}")]
 
     def _rows(self, version: Folder, writes: Sequence[str]) -> DataFrame:
-        schema = _schema(version)
-        stored = self._read(version.path, StructType([*schema]).add(_WRITE, "string"))
-        return stored.filter(F.col(_WRITE).isin(list(writes))).to(schema)
+        """Naming the partitions of the writes, and not filtering for them, gives the optimizer their true size."""
+        schema = StructType.fromJson(version.read_json(_SCHEMA)).toNullable()
+        paths = [f"{version.path}/{_WRITE}={each}" for each in writes]
+        return self._read(version.path, paths, StructType([*schema]).add(_WRITE, "string")).to(schema)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=self._partition_by or None)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+    def _read(self, base: str, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
 
 class KeyedTable(Table):
@@ -193,10 +193,6 @@ class KeyedTable(Table):
         return with_changes(*parts, self.key, _STEP).drop(_STEP)
 
 
-def _schema(version: Folder) -> StructType:
-    return StructType.fromJson(version.read_json(_SCHEMA)).toNullable()
-
-
 def _label(batch: str | int) -> str:
     """A batch name in characters that are safe in any path. Different names never share a label."""
     return "batch-" + quote(str(batch), safe="").replace("%", "+")

@@ -134,7 +134,9 @@ class BucketedLookup(Lookup):
 
     def _join_in_place(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         values = [name for name in table.columns if name not in self._keys]
-        is_hot, spread = self._key_hash().isin(list(self._hot_keys)), self._probe.columns[0]
+        # Rows that could be broadcast crowd no task, and are not worth a second scan of the table.
+        hot_keys = [] if fits_broadcast(self._probe) else list(self._hot_keys)
+        is_hot, spread = self._key_hash().isin(hot_keys), self._probe.columns[0]
         # Each key takes the table's type, since a cast on the saved side would hide its buckets.
         routes = {key: F.col(key).try_cast(table.schema[key].dataType) for key in self._keys}
         routes[spread] = F.when(is_hot, F.col(_SALT).try_cast(table.schema[spread].dataType)).otherwise(routes[spread])
@@ -142,7 +144,7 @@ class BucketedLookup(Lookup):
         stored = stored.toDF(*(_STORED + key for key in self._keys), _STORED)
         matches = [~is_hot, *(route == F.col(_STORED + key) for key, route in routes.items())]
         joined, found = rows.withColumn(_SALT, F.spark_partition_id()).join(stored, matches, "left"), F.col(_STORED)
-        if self._hot_keys:
+        if hot_keys:
             hot = measured(table.filter(is_hot).select(*self._keys, F.struct(*values).alias(_HOT)))
             joined, found = super().__call__(joined, hot), F.coalesce(found, _HOT)
         return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
