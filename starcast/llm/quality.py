@@ -60,16 +60,21 @@ STANDARD_RULES = (
 
 
 def rule_profile(
-    docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, sample_size: int = SAMPLE_DOCUMENTS, text: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    sample_size: int = SAMPLE_DOCUMENTS,
+    text: str = "text",
+    report: Sequence[Measure] = (),
 ) -> DataFrame:
-    """Per `rule`, the `seconds` that it takes alone on a random sample and the `n_rejected` of its `n_texts`."""
+    """Per `rule`, the `n_rejected` of the `n_texts` of a random sample, and the `seconds` that it adds to `report`."""
 
     def try_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in (batch[0].fill_null("") for batch in batches):
             for start, stop in runs(raw(values)[1], SLICE_BYTES):
+                known = {measure: measure(values[start:stop]) for measure in report}
                 for rule in rules:
                     began = time.thread_time()
-                    n_rejected = int(rule.rejects(Texts(values[start:stop])).sum())
+                    n_rejected = int(rule.rejects(Texts(values[start:stop], dict(known))).sum())
                     trial = {"seconds": time.thread_time() - began, "n_rejected": n_rejected, "n_texts": stop - start}
                     yield pa.RecordBatch.from_pylist([{"rule": rule.name, **trial}])
 
@@ -91,9 +96,13 @@ class Cascade:
         rules: Sequence[Rule] = STANDARD_RULES,
         sample_size: int = SAMPLE_DOCUMENTS,
         text: str = "text",
+        report: Sequence[Measure] = (),
     ) -> Cascade:
-        """Order rules by rejections per second on a sample, cheapest first on a tie; as given if it is empty."""
-        profile = rule_profile(docs, rules, sample_size, text).collect()
+        """Order rules by rejections per second on a sample, cheapest first on a tie; as given if it is empty.
+
+        The measures that `judge` will `report` are computed anyway, so no rule is charged for them.
+        """
+        profile = rule_profile(docs, rules, sample_size, text, report).collect()
         places = {row.rule: (-row.n_rejected / max(row.seconds, 1e-9), row.seconds) for row in profile}
         return cls(tuple(sorted(rules, key=lambda rule: places.get(rule.name, ()))))
 

@@ -136,7 +136,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all rules keep it."""
     docs, m = corpus_table(spark, sf_dir, "documents"), text_measures
     measures = m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words
-    verdict, words = Cascade.tuned(docs).judge("text", measures), F.col("n_words")
+    verdict, words = Cascade.tuned(docs, report=measures).judge("text", measures), F.col("n_words")
     judged = docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     return judged.select("doc_id", *(each.__name__ for each in measures), base_failed.alias("base_failed"), "kept")

@@ -93,6 +93,25 @@ def test_rules_are_ordered_by_rejections_per_second(spark):
     assert [rule.name for rule in cascade.rules] == ["quick", "slow", "useless"]
 
 
+def test_of_tied_rules_the_one_whose_measure_is_reported_anyway_comes_first(spark):
+    def words_after(seconds, values):
+        began = time.thread_time()
+        while time.thread_time() < began + seconds:
+            pass
+        return m.n_words(values)
+
+    def costly(values):
+        return words_after(0.2, values)
+
+    rules = [
+        Rule("own work", lambda texts: words_after(0.05, texts.values) < 2),
+        Rule("reported", lambda texts: texts[costly] < 2),
+    ]
+    docs = documents(spark, ["one", "one two"])
+    firsts = [Cascade.tuned(docs, rules, report=report).rules[0].name for report in ([], [costly])]
+    assert firsts == ["own work", "reported"]
+
+
 def test_a_rejected_text_reaches_no_later_rule(spark):
     def expects_words(texts):
         assert texts[m.n_words].all()
