@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 # Where a block stands, from the least to the most likely place for the main text.
@@ -103,7 +104,8 @@ class _Place(NamedTuple):
     hint: Hint | None = None
 
 
-class _Element(NamedTuple):
+@dataclass
+class _Element:
     name: str
     block_tag: str
     in_link: bool
@@ -117,8 +119,8 @@ def page_blocks(page: str) -> list[Block]:
     tolerated, and the time is linear in the page's length.
     """
     blocks: list[Block] = []
-    pieces: list[tuple[str, _Element]] = []
-    path, is_open, done = [_Element("", "body", False, _Place())], defaultdict(int), 0
+    path, is_open, parts = [_Element("", "body", False, _Place())], defaultdict(int), _MARKUP.split(page)
+    pieces = [(parts[0], path[0])]
 
     def close(name: str) -> None:
         while is_open[name]:
@@ -126,25 +128,24 @@ def page_blocks(page: str) -> list[Block]:
             if closed == name:
                 break
 
-    for tag in _MARKUP.finditer(page):
-        if tag.start() > done:
-            pieces.append((page[done : tag.start()], path[-1]))
-        done = tag.end()
-        _, closing, name, attributes = tag.groups("")
-        name = name.lower()
-        if pieces and name in _BREAKS:
-            blocks += _block(pieces)
-            pieces = []
-        if closing:
-            close(name)
-        elif name and name not in _VOID and not (attributes.endswith("/") and name not in _BREAKS and name != "a"):
-            if name in _BREAKS and path[-1].block_tag == "p":
-                close("p")
-            if name in _CLOSED_BY_SIBLING and name in (path[-1].name, path[-1].block_tag):
+    # Each piece of markup gives its four groups and the text that follows it.
+    for position, closing, name, attributes, text in zip(count(1), parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        if name:
+            if (breaks := (name := name.lower()) in _BREAKS) and pieces:
+                blocks += _block(pieces)
+                pieces = []
+            if closing:
                 close(name)
-            path.append(_opened(name, attributes, done, path[-1]))
-            is_open[name] += 1
-    return blocks + _block([*pieces, (page[done:], path[-1])])
+            elif name not in _VOID and (breaks or name == "a" or not attributes.endswith("/")):
+                if breaks and path[-1].block_tag == "p":
+                    close("p")
+                if name in _CLOSED_BY_SIBLING and name in (path[-1].name, path[-1].block_tag):
+                    close(name)
+                path.append(_opened(name, attributes, position, path[-1]))
+                is_open[name] += 1
+        if text:
+            pieces.append((text, path[-1]))
+    return blocks + _block(pieces) if pieces else blocks
 
 
 def _opened(name: str, attributes: str, position: int, parent: _Element) -> _Element:
@@ -204,12 +205,18 @@ def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
         shown = (element for text, element in pieces if text.strip())
         lead = min(shown, key=lambda element: element.place[:2], default=pieces[0][1])
         kept = [(text, element) for text, element in pieces if element.place[:2] == lead.place[:2]]
-        words = "".join([_decoded(text) for text, _ in kept]).split()
-        mostly_links = 2 * sum(len(text.strip()) for text, element in kept if element.in_link) > len(" ".join(words))
+        text = _collapsed("".join([_decoded(text) for text, _ in kept]))
+        mostly_links = 2 * sum([len(text.strip()) for text, element in kept if element.in_link]) > len(text)
     else:
         [(text, lead)] = pieces
-        words, mostly_links = _decoded(text).split(), lead.in_link
-    return [Block(lead.block_tag, " ".join(words), len(words) + 1, mostly_links, *lead.place[2:])] if words else []
+        text, mostly_links = _collapsed(_decoded(text)), lead.in_link
+    return [Block._make((lead.block_tag, text, text.count(" ") + 2, mostly_links) + lead.place[2:])] if text else []
+
+
+def _collapsed(text: str) -> str:
+    """Every run of white space as one space. The space is the only printable one, so most texts need no splitting."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _decoded(text: str) -> str:

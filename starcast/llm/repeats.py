@@ -12,7 +12,7 @@ answers the shards that wrote to it, and the shards draw their conclusions.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import bounds_of, compressed, expanded, from_raw, map_slices, objects, owners, range_sums, raw
+from starcast.llm.batches import (
+    bounds_of,
+    compressed,
+    expanded,
+    from_raw,
+    map_slices,
+    objects,
+    owners,
+    range_sums,
+    raw,
+    runs,
+)
 from starcast.llm.html_blocks import N_ZONES, Block, page_blocks
 from starcast.llm.staging import LOADS_PER_TASK, group_in_tasks, stage, total
 from starcast.llm.suffix_array import repeat_intervals
@@ -35,6 +46,8 @@ UNIQUE, REPEATED, COMMON, FIXED = range(4)
 PAGE = ["host", "digest"]
 _PASSAGE = ["host", "passage"]
 _ROW_BYTES = 100
+# The arrays of this many compressed bytes stay in the processor's cache.
+_STREAM_BYTES = 128 << 10
 # A run's fingerprint is that of the least of this many shorter runs within it. Neighbors mostly share it.
 _CHOICES = 4
 _PARCELS = "host long, sender long, receiver long, content binary"
@@ -134,28 +147,57 @@ def _outlines(pages: pa.Array) -> pa.Array:
     return pa.array([outline(page_blocks(page)) for page in objects(pages)], pa.binary())
 
 
-class _Screening:
-    """The first pass, in a shard of pages. A run may be repeated if another page has its fingerprint."""
-
-    key = "digest"
-    columns = "host long, digest long, start long, passage long, is_first boolean, text string, head long, tail long"
+class _Stream:
+    """A few pages as one stream of tokens, with the fingerprint of each stretch of runs that share one."""
 
-    def __init__(self, pages: pa.Table, rules: TemplateRules):
-        self._host, self._length = pages["host"][0].as_py(), rules.run_tokens
-        self._digests, distinct = np.unique(pages["digest"].to_numpy(), return_index=True)
-        self._texts, self._layout, _ = _unpacked(objects(pages["outline"].take(distinct)), width=3)
+    def __init__(self, pages: pa.Table, length: int):
+        self._digests, self._length = pages["digest"].to_numpy(), length
+        self._texts, self._layout, _ = _unpacked(objects(pages["outline"]), width=3)
         self._tokens, self._bounds = word_hashes(self._texts)
-        self._starts, run_bounds = window_starts(self._bounds, self._length)
+        self._starts, run_bounds = window_starts(self._bounds, length)
         self._page = owners(run_bounds)
 
-        width = max(self._length - _CHOICES + 1, 1)
+        width = max(length - _CHOICES + 1, 1)
         least = window_hashes(self._tokens, slice(max(len(self._tokens) - width + 1, 0)), width)
-        for _ in range(self._length - width):
+        for _ in range(length - width):
             least = np.minimum(least[:-1], least[1:])
         least = least[self._starts]
         self._changes = _changes(least, self._page)
         # The bits above the 32 that are sent are the number of the part.
-        self._fingerprints = least[self._changes] % (pages["n_parts"][0].as_py() << 32)
+        self.fingerprints = least[self._changes] % (pages["n_parts"][0].as_py() << 32)
+        self.holders = self._digests[self._page[self._changes]]
+
+    def passages(self, came_twice: np.ndarray) -> pa.Table:
+        """One row for each stretch of runs with these fingerprints that start in one slot.
+
+        A passage `is_first` if its page has not held its runs before, so that counting those counts pages.
+        """
+        possible = np.repeat(_is_in(self.fingerprints, came_twice), np.diff(self._changes, append=len(self._starts)))
+        starts, page, sizes = self._starts[possible], self._page[possible], self._layout[:, :1]
+        is_first = _is_first(window_hashes(self._tokens, starts, self._length) + page)
+        # A block that is shorter than a run needs no slot, so a menu is one passage.
+        slots = (self._layout[:, 1:] * (sizes >= self._length))[np.searchsorted(np.cumsum(sizes), starts, "right")]
+        heads, texts = _stretches(self._texts, starts, self._length, is_first, *slots.T)
+        keys = (xxhash.xxh3_64_digest(text + slot.tobytes()) for text, slot in zip(texts, slots[heads]))
+        columns = {
+            "digest": self._digests[page[heads]],
+            "start": starts[heads] - self._bounds[page[heads]],
+            "passage": np.frombuffer(b"".join(keys), "<i8"),
+            "is_first": is_first[heads],
+            "head": slots[heads, 0],
+            "tail": slots[heads, 1],
+        }
+        return pa.table({**columns, "text": pa.array(texts, pa.string())})
+
+
+class _Screening:
+    """The first pass, in a shard of pages. A run may be repeated if another page has its fingerprint."""
+
+    key = "digest"
+    columns = "digest long, start long, passage long, is_first boolean, head long, tail long, text string, host long"
+
+    def __init__(self, pages: pa.Table, rules: TemplateRules):
+        self._pages, self._length = pages.filter(_is_first(pages["digest"].to_numpy())), rules.run_tokens
 
     @staticmethod
     def n_parts(n_shards: Column, rules: TemplateRules) -> Column:
@@ -164,8 +206,9 @@ class _Screening:
 
     def ask(self) -> dict[int, bytes]:
         """The fingerprints for each part: twice if several pages here hold them, and otherwise once."""
-        order = np.argsort(self._fingerprints)
-        firsts, page = _changes(ordered := self._fingerprints[order]), self._page[self._changes[order]]
+        fingerprints, holders = np.hstack([(each.fingerprints, each.holders) for each in self._streams()])
+        order = np.argsort(fingerprints)
+        firsts, page = _changes(ordered := fingerprints[order]), holders[order]
         held = np.repeat(ordered[firsts], 1 + (np.minimum.reduceat(page, firsts) < np.maximum.reduceat(page, firsts)))
         return {part: held[places].astype("<u4").tobytes() for part, places in _places(held >> 32).items()}
 
@@ -178,29 +221,17 @@ class _Screening:
         return [own[flags].tobytes() for own, flags in zip(np.split(sent, cuts), np.split(came_twice, cuts))]
 
     def conclude(self, answers: Mapping[int, bytes]) -> pa.Table:
-        """One row for each stretch of possibly repeated runs that start in one block. Equal texts are sent once.
-
-        A passage `is_first` if its page has not held its runs before, so that counting those counts pages.
-        """
+        """The passages that may be repeated. Of equal ones, only the first carries the text."""
         twice = [part << 32 | np.frombuffer(each, "<u4").astype(np.int64) for part, each in answers.items()]
-        possible = _is_in(self._fingerprints, np.concatenate([self._fingerprints[:0], *twice]))
-        possible = np.flatnonzero(np.repeat(possible, np.diff(self._changes, append=len(self._starts))))
-        starts, page = self._starts[possible], self._page[possible]
-        is_first = _is_first(window_hashes(self._tokens, starts, self._length) + page)
-        block = np.searchsorted(np.cumsum(self._layout[:, 0]), starts, "right")
-        heads, texts = _stretches(self._texts, starts, self._length, block, is_first)
-        slots = self._layout[block[heads], 1:]
-        digests = (xxhash.xxh3_64_digest(text + slot.tobytes()) for text, slot in zip(texts, slots))
-        keys = np.frombuffer(b"".join(digests), "<i8")
-        columns = {
-            "host": np.full(len(heads), self._host),
-            "digest": self._digests[page[heads]],
-            "start": starts[heads] - self._bounds[page[heads]],
-            "passage": keys,
-            "is_first": is_first[heads],
-            "text": pa.array(texts, pa.string(), mask=~_is_first(keys)),
-        }
-        return pa.table({**columns, "head": slots[:, 0], "tail": slots[:, 1]})
+        came_twice = np.concatenate([np.zeros(0, np.int64), *twice])
+        found = pa.concat_tables([each.passages(came_twice) for each in self._streams()])
+        texts = pc.if_else(_is_first(found["passage"].to_numpy()), found["text"], None)
+        host = self._pages["host"].take(np.zeros(len(found), int))
+        return found.drop_columns("text").append_column("text", texts).append_column("host", host).combine_chunks()
+
+    def _streams(self) -> Iterator[_Stream]:
+        for start, stop in runs(bounds_of(pc.binary_length(self._pages["outline"]).to_numpy()), _STREAM_BYTES):
+            yield _Stream(self._pages[start:stop], self._length)
 
 
 class _Sorting:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from starcast.llm.batches import owners
 from starcast.llm.words import window_starts
 
 
@@ -40,7 +41,8 @@ def repeat_intervals(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.
     An interval ends where neighbors have less than `length` in common, so it holds all places of one
     run. A longer repeat lies in an interval at each of its starts, and these cover it in full.
     """
-    order, common = suffix_array(tokens)
-    intervals = np.empty(len(tokens), np.int64)
+    # A symbol of its own after each stream keeps common prefixes, and so the passes, within the longest stream.
+    order, common = suffix_array(np.insert(tokens, bounds[1:], ~np.arange(len(bounds) - 1, dtype=np.uint64)))
+    intervals, (starts, run_bounds) = np.empty(len(order), np.int64), window_starts(bounds, length)
     intervals[order] = np.cumsum(common < length)
-    return intervals[window_starts(bounds, length)[0]]
+    return intervals[starts + owners(run_bounds)]
