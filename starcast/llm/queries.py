@@ -26,7 +26,7 @@ from starcast.llm.spans import SpanScanner
 from starcast.llm.staging import stage
 from starcast.llm.starter_labels import personal_data_labels, secret_labels
 from starcast.llm.tokens import JsonTokenizer, token_count, vocabulary_file
-from starcast.llm.whitening import Whitener
+from starcast.llm.whitening import Whitener, is_usable
 from starcast.sources.inputs import Inputs
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
@@ -170,7 +170,7 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str, n_components: int = 16
     grid, gives no rows.
     """
     on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * GRID_STEPS) + GRID_ORIGIN)
-    fits = F.forall("embedding", lambda c: F.abs(c.cast("double")) * GRID_STEPS < 2.0**63 - 2 * GRID_ORIGIN)
+    fits = is_usable("embedding", (2.0**63 - 2 * GRID_ORIGIN) / GRID_STEPS)
     points = stage(corpus_table(spark, sf_dir, "embeddings").filter(fits).select("vec_id", on_grid.alias("x")))
     distinct = stage(points.select("x").distinct())
     model = Whitener.fit(distinct, "x", n_components)

@@ -118,9 +118,12 @@ class Whitener:
         return float(np.abs(_moments(whitened, np.zeros(len(identity)), identity)[1] - identity).max())
 
 
-def is_usable(vector: Column | str) -> Column:
-    """Whether a vector is there and has no entry that is null, not finite or beyond LARGEST_ENTRY."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) <= LARGEST_ENTRY), F.lit(False))
+def is_usable(vector: Column | str, largest: float = LARGEST_ENTRY) -> Column:
+    """Whether a vector is there and has no entry that is null, not finite or beyond `largest` in size."""
+    entries = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
+    # Unlike a lambda, these functions are compiled. A search that fails gives null if an entry is null.
+    is_whole = F.array_contains(entries, math.nan).eqNullSafe(False)
+    return is_whole & (F.greatest(F.array_max(entries), -F.array_min(entries), F.lit(0)) <= largest)
 
 
 def _usable_vectors(rows: DataFrame, vector: str) -> DataFrame:
