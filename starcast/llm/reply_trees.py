@@ -65,9 +65,10 @@ def _chosen_steps(nodes: DataFrame, branches: int) -> DataFrame:
     leaves = rooted.join(jumps[0].select(*_ABOVE).distinct().toDF(*_MESSAGE), _MESSAGE, "left_anti")
     scored = leaves.withColumn("score", F.try_divide("total", "n_scored"))
     best = top_per_group(scored, ["tree_id"], [F.desc_nulls_last("score"), F.desc("length"), "message_id"], branches)
-    steps = [stage(best.select(*_MESSAGE, F.col("place").alias("branch"), "score", F.lit(0).alias("height")))]
+    steps = [stage(best.select(*_MESSAGE, F.col("place").alias("branch"), "score", "length", F.lit(0).alias("height")))]
     for level, jump in enumerate(jumps[:-1]):
-        higher = lookup(stack(steps), _MESSAGE, jump.select(*_MESSAGE, "above"), how="inner")
+        unfinished = stack(steps).filter(F.col("length") > 2**level)
+        higher = lookup(unfinished, _MESSAGE, jump.select(*_MESSAGE, "above"), how="inner")
         moved = {"message_id": F.col("above"), "height": F.col("height") + 2**level}
         steps.append(stage(higher.withColumns(moved).drop("above")))
     return stack(steps)
