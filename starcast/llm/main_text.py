@@ -127,8 +127,8 @@ def main_text(blocks: list[Block], levels: list[int]) -> str:
 def _without_named_parts(judged: list[_Judged]) -> list[_Judged]:
     """Follow the hints of the markup as far as the unique text bears them out.
 
-    A weak hint needs an element that is mostly repeats or links. No part of a name removes the element
-    with most of the page's weight, and a whole name does so only if the title or article is elsewhere.
+    A weak hint needs an element that is mostly repeats or links. A whole name spares only the element
+    with the title and most of the page's weight. No part of a name removes the one with most of the rest.
     """
     weights, prose_surplus, titled = defaultdict(float), defaultdict(int), set(_hints_around_title(judged))
     for block, level, weight in judged:
@@ -137,13 +137,17 @@ def _without_named_parts(judged: list[_Judged]) -> list[_Judged]:
             prose_surplus[hint] += block.n_tokens if level == UNIQUE and not block.mostly_links else -block.n_tokens
             while (hint := hint.outer) and hint not in weights:
                 weights[hint] = 0
-    outer_first, removed, half = sorted(weights, key=lambda hint: hint.position), set(), _weight(judged) / 2
+    outer_first, removed, left = sorted(weights, key=lambda hint: hint.position), set(), _weight(judged)
     for hint in reversed(outer_first):
-        weights[hint.outer] += weights[hint]
-        prose_surplus[hint.outer] += prose_surplus[hint]
+        if hint.strength == WHOLE and hint not in titled:
+            removed.add(hint)
+            left -= weights[hint]
+        else:
+            weights[hint.outer] += weights[hint]
+            prose_surplus[hint.outer] += prose_surplus[hint]
     for hint in outer_first:
-        is_body = weights[hint] > half and (hint in titled or hint.strength != WHOLE)
-        if hint.outer in removed or not (is_body or (hint.strength == WEAK and prose_surplus[hint] > 0)):
+        stays = 2 * weights[hint] > left or (hint.strength == WEAK and prose_surplus[hint] > 0)
+        if hint.outer in removed or not stays:
             removed.add(hint)
     return [each for each in judged if each.block.hint not in removed]
 

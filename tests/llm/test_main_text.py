@@ -141,6 +141,7 @@ def test_no_name_or_teaser_takes_away_a_unique_article(spark):
     cases = {
         f'<article class="post comments-open">{body}</article>': whole,
         f'<div class="content-sidebar-wrap"><article>{body}</article><div class=sidebar>Links</div></div>': whole,
+        f"<div class=content-sidebar-wrap>{body}</div><div id=comments>{comments}</div>": whole,
         f"<main>{body}</main><article>Read this next</article>": whole,
         f"<main>{body}<article>Read this next</article></main>": whole,
         f"<main><article>{first}</article><article>{second}</article></main>": whole,
