@@ -30,7 +30,7 @@ from starcast.toolkit.scratch import materialize, release
 RATINGS_MEMBER, MOVIES_MEMBER = "ratings.dat", "movies.dat"
 MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 # Spark reads stored blocks thousands at a time, so they are kept small.
-BLOCK_SIZE = 16 << 10
+BLOCK_SIZE = 2 << 10
 HELD_BYTES = 64 << 20
 # About how much text one task inflates. Opening an archive counts as OPENING_BYTES more.
 TASK_BYTES, OPENING_BYTES = 128 << 20, 64 << 10
@@ -211,9 +211,10 @@ def _expanded(rows: DataFrame, expand: Callable[..., Iterable[dict]], columns: s
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for identifier, *values in (row for batch in batches for row in zip(*batch.columns)):
-            for record in expand(*(value.as_py() for value in values)):
-                pending.append({key.name: identifier.as_py(), **record})
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            identifier, *values = (value.as_py() for value in row)
+            for record in expand(*values):
+                pending.append({key.name: identifier, **record})
                 size += len(record.get("text", ""))
                 if size >= _BYTES_PER_BATCH or len(pending) >= _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, arrow_schema)
