@@ -36,16 +36,16 @@ _LABELLED_HEADER = r'\A""(?:,|\z)'
 class CsvTable(Table):
     """A table kept as CSV files with headers. Any text comes back unchanged; null and '' stay apart."""
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path)
+    def _write(self, rows: DataFrame, path: str, partition_by: list[str] | None) -> None:
+        write_csv(rows, path, partition_by)
 
     def _read(self, base: str, paths: Sequence[str], schema: StructType) -> DataFrame:
         return read_csv(self.spark, paths, schema, basePath=base)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to a folder, in the format of `CsvTable`."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="append")
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).save(path, "csv", "append", partition_by)
 
 
 def read_csv(

@@ -9,14 +9,17 @@ rules. A table has one writer at a time.
     000002-full/_COMMITTED               its marker
     000002-full/_write=batch-7@3f2a/...  an attempt to append batch 7
     _batches/batch-7/000002-full@3f2a    its marker
+
+A table's own partition columns come before the write, as in `000002-full/week=9/_write=base`.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,7 @@ from starcast.toolkit.files import Folder
 from starcast.toolkit.joins import with_changes
 
 MAX_PENDING_UPSERTS = 100
-_MARKER, _SCHEMA = "_COMMITTED", "_schema.json"
+_MARKER, _SCHEMA, _BATCHES = "_COMMITTED", "_schema.json", "_batches"
 _WRITE, _BASE, _STEP = "_write", "base", "_step"
 
 
@@ -80,7 +83,8 @@ class Table:
     """A Parquet table with one schema: its last full version and the batches appended since.
 
     With `partition_by`, Spark skips the files that a filter on those columns rules out. An append
-    costs the same however many came before it; a read lists them all, until `compact` is run.
+    costs the same however many came before it, and so does `read_partitions` however many went to
+    other partitions. A full read lists all batches, until `compact` is run.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -98,7 +102,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its whole content. Return them as read back."""
         with self._new_version(rows) as version:
-            self._write(rows, f"{version.path}/{_WRITE}={_BASE}")
+            self._store(rows, version, _BASE)
         return self.read()
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
@@ -110,19 +114,27 @@ class Table:
                 (empty / f"{_WRITE}={_BASE}").create()
         # A new folder for each attempt keeps what a stopped one has left out of the next.
         version, label, attempt = self._current(), _label(batch), uuid.uuid4().hex
-        self._write(rows, f"{version.path}/{_WRITE}={label}@{attempt}")
+        self._store(rows, version, f"{label}@{attempt}")
         self._markers(label).touch(f"{version.name}@{attempt}")
 
     def read(self) -> DataFrame:
         """The current content."""
         version = self._current()
-        return self._rows(version, [_BASE, *self._appended(version)])
+        return self._rows(version, self._committed(version, _writes_in(version)))
+
+    def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows whose first partition column holds one of these whole numbers. No other folder is listed."""
+        version = self._current()
+        partitions = (version / f"{self._partition_by[0]}={number:d}" for number in sorted(set(numbers)))
+        return self._rows(version, self._committed(version, (path for each in partitions for path in _writes_in(each))))
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one batch added."""
         [marker] = self._markers(label := _label(batch)).names()
-        version, attempt = marker.split("@")
-        return self._rows(self._versions.folder / version, [f"{label}@{attempt}"])
+        name, attempt = marker.split("@")
+        version, write = self._versions.folder / name, f"{_WRITE}={label}@{attempt}"
+        paths = [f"{version.path}/{write}"] if version.has(write) else _writes_in(version)
+        return self._rows(version, [path for path in paths if path.endswith(write)])
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current content, which is built first if no earlier run has finished it."""
@@ -136,7 +148,7 @@ class Table:
         return Folder(self.spark, self._versions.newest().path)
 
     def _markers(self, label: str) -> Folder:
-        return self._versions.folder / f"_batches/{label}"
+        return self._versions.folder / f"{_BATCHES}/{label}"
 
     @contextmanager
     def _new_version(self, rows: DataFrame) -> Iterator[Folder]:
@@ -144,18 +156,29 @@ class Table:
             version.write_json(_SCHEMA, rows.schema.jsonValue())
             yield version
 
-    def _appended(self, version: Folder) -> list[str]:
-        attempts = (name.removeprefix(f"{_WRITE}=").split("@") for name in version.names() if "@" in name)
-        return [f"{label}@{tag}" for label, tag in attempts if self._markers(label).has(f"{version.name}@{tag}")]
+    def _committed(self, version: Folder, paths: Iterable[str]) -> list[str]:
+        """Of the folders of a version's writes, those that count."""
+
+        @cache
+        def counts(write: str) -> bool:
+            label, _, attempt = write.partition("@")
+            return write == _BASE or self._versions.folder.has(f"{_BATCHES}/{label}/{version.name}@{attempt}")
+
+        return [path for path in paths if counts(path.rpartition("=")[2])]
 
-    def _rows(self, version: Folder, writes: Sequence[str]) -> DataFrame:
+    def _store(self, rows: DataFrame, version: Folder, write: str) -> None:
+        if self._partition_by:
+            self._write(rows.withColumn(_WRITE, F.lit(write)), version.path, [*self._partition_by, _WRITE])
+        else:
+            self._write(rows, f"{version.path}/{_WRITE}={write}", None)
+
+    def _rows(self, version: Folder, paths: Sequence[str]) -> DataFrame:
         """Naming the partitions of the writes, and not filtering for them, gives the optimizer their true size."""
         schema = StructType.fromJson(version.read_json(_SCHEMA)).toNullable()
-        paths = [f"{version.path}/{_WRITE}={each}" for each in writes]
         return self._read(version.path, paths, StructType([*schema]).add(_WRITE, "string")).to(schema)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, partitionBy=self._partition_by or None)
+    def _write(self, rows: DataFrame, path: str, partition_by: list[str] | None) -> None:
+        rows.write.parquet(path, mode="append", partitionBy=partition_by)
 
     def _read(self, base: str, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
@@ -173,7 +196,7 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: str | int) -> None:
         """Insert or replace rows, one per key, unless a batch of this name has been applied."""
-        step = len(self._appended(self._current())) + 1 if self.exists() else 1
+        step = len(self._base_and_batches(self._current())[1]) + 1 if self.exists() else 1
         self.append(rows.withColumn(_STEP, F.lit(step)), batch)
         if step >= MAX_PENDING_UPSERTS:
             self.compact()
@@ -187,11 +210,24 @@ class KeyedTable(Table):
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The newest row of every key, or of the keys that agree with some row of `wanted` in its key columns."""
         version = self._current()
-        parts = [self._rows(version, writes) for writes in ([_BASE], self._appended(version))]
+        parts = [self._rows(version, writes) for writes in self._base_and_batches(version)]
         if wanted is not None:
             parts = [rows.join(wanted, wanted.columns, "left_semi").select(rows.columns) for rows in parts]
         return with_changes(*parts, self.key, _STEP).drop(_STEP)
 
+    def _base_and_batches(self, version: Folder) -> tuple[list[str], list[str]]:
+        base = f"{version.path}/{_WRITE}={_BASE}"
+        return [base], [path for path in self._committed(version, _writes_in(version)) if path != base]
+
+
+def _writes_in(folder: Folder) -> Iterator[str]:
+    """The folders of all writes, finished or not, in a version or in one of its partitions."""
+    for name in folder.names():
+        if name.startswith(f"{_WRITE}="):
+            yield f"{folder.path}/{name}"
+        elif "=" in name:
+            yield from _writes_in(folder / name)
+
 
 def _label(batch: str | int) -> str:
     """A batch name in characters that are safe in any path. Different names never share a label."""

@@ -87,7 +87,8 @@ class OutcomeMatcher(StreamingJob):
     """Appends to `outcomes` each pair of a request and a rating that answers it, whichever comes first.
 
     Spark's join of two streams would keep all rows as state, and each user and movie in one task.
-    So `arrivals` keeps the rows instead, and a batch is joined with those that it can reach.
+    So `arrivals` keeps the rows instead, and a batch is joined with those that it can reach. It
+    lists only the periods next to its own, so its cost does not grow with the stream's history.
     """
 
     follows = ("score_requests", "rating_feed")
@@ -119,4 +120,4 @@ class OutcomeMatcher(StreamingJob):
         found = rows.select(F.explode(F.array(period - 1, period, period + 1))).distinct().take(MAX_LISTED_PERIODS + 1)
         if len(found) > MAX_LISTED_PERIODS:
             return self.arrivals.read()
-        return self.arrivals.read().filter(period.isin([number for (number,) in found]))
+        return self.arrivals.read_partitions(number for (number,) in found)

@@ -11,7 +11,7 @@ from typing import Any, BinaryIO
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
@@ -26,7 +26,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -55,7 +55,10 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._system.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        # The JVM hands the paths over as one text, since every call to it is a round trip.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        listed = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def has(self, name: str) -> bool:
         """Whether an entry of this name exists."""
@@ -84,6 +87,9 @@ class Folder:
     def _entry(self, name: str) -> JavaObject:
         return self._location.suffix(f"/{name}")
 
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self.spark._jvm._gateway_client)
+
 
 class StorageError(Exception):
     """The storage failed to deliver a file. It is no OSError, which decompressors raise for a fault in the file."""

@@ -135,6 +135,14 @@ def test_logged_batches_cover_the_feed_once(spark, awkward_dir):
     assert_same_rows([row for batch in batches.values() for row in rows_of(batch)], feed)
 
 
+def test_a_folder_lists_odd_names_and_nothing_when_empty_or_absent(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path)), [" a, b", "100%25", "_write=x@1", "line\nbreak", "q#?"]
+    assert folder.names() == (folder / "absent").names() == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert folder.names() == names
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
@@ -205,6 +213,38 @@ def test_spark_opens_only_the_files_of_wanted_partitions_and_committed_writes(sp
     assert table.read().filter("period = 9").isEmpty()
 
 
+def test_reading_recent_partitions_costs_the_same_after_thousands_of_older_batches(spark, tmp_path):
+    def calls_after(n_batches):
+        table, listed, names = Table(spark, f"{tmp_path}/{n_batches}/table", ["week"]), [], Folder.names
+        rows = spark.range(-1, 2).selectExpr("id AS week", "2 * id AS value")
+        table.replace(rows)
+        with stopped_before_commit("table", "batch-new"), pytest.raises(Stopped):
+            table.append(rows, "new")
+        table.append(rows, "new")
+        for number in range(5, n_batches):
+            (tmp_path / f"{n_batches}/table/000001-full/week=-{number}/_write=batch-{number}@0").mkdir(parents=True)
+        with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as looks:
+            with mock.patch.object(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder)):
+                recent = table.read_partitions([-1, 1, 1, 2])
+        assert_same_rows(recent, [(-1, -2), (1, 2)] * 2)
+        return looks.call_count, len(listed)
+
+    assert calls_after(6) == calls_after(3_000)
+
+
+@pytest.mark.parametrize("kind", [Table, CsvTable])
+def test_a_partitioned_table_reads_alike_when_empty_compacted_or_opened_without_its_columns(spark, tmp_path, kind):
+    table, values = kind(spark, str(tmp_path), ["week", "label"]), [(1, 7, "a=b/c"), (2, None, "100%"), (3, 7, None)]
+    rows = small_frame(spark, values, "value int, week long, label string")
+    assert table.replace(rows.limit(0)).isEmpty() and table.read_partitions([]).columns == rows.columns
+    table.append(rows, 1)
+    table.compact()
+    table.append(rows.filter("value = 1"), 2)
+    assert_same_rows(kind(spark, str(tmp_path)).read(), values + values[:1])
+    assert_same_rows(table.read_batch(1), values)
+    assert_same_rows(table.read_partitions([7]), values[::2] + values[:1])
+
+
 @pytest.mark.parametrize("pending", [tables.MAX_PENDING_UPSERTS, 1])
 def test_the_newest_upsert_of_a_key_wins(spark, tmp_path, monkeypatch, pending):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", pending)
