@@ -22,9 +22,10 @@ from starcast.session import small_frame
 from starcast.toolkit.joins import lookup
 from starcast.toolkit.ordering import top_per_group, with_position
 from starcast.toolkit.scratch import materialize, release
-from starcast.toolkit.sizing import shuffle_partitions
+from starcast.toolkit.sizing import tasks_for_work
 
 LEAF_SIZE = 2_048
+LEAVES_PER_TASK = 128
 _ORDERS_PER_PASS = 4
 _CODE_BITS = 56
 _PROBES = 512
@@ -49,10 +50,10 @@ def nearest_users(vectors: DataFrame, k: int = 5, recall: float = 0.95, seed: in
     best = small_frame(vectors.sparkSession, [], _PAIR_SCHEMA)
     for attempt in count():
         if attempt % 2:
-            leaves = _leaves_of_neighbors(best, n_users, k, attempt)
+            leaves, visits = _leaves_of_neighbors(best, n_users, k, attempt), 2 * k
         else:
-            leaves = _leaves_by_code(_coded(vectors, anchors, seed, attempt), n_users)
-        found = _search_leaves(leaves, vectors, k)
+            leaves, visits = _leaves_by_code(_coded(vectors, anchors, seed, attempt), n_users), _ORDERS_PER_PASS
+        found = _search_leaves(leaves, visits * n_users / LEAF_SIZE, vectors, k)
         previous, best = best, materialize(_nearest(found.unionByName(best.drop("place")), k))
         release(previous)
         reached = best.join(radii, "user_id").agg(F.avg(is_true)).first()[0]
@@ -111,8 +112,9 @@ def _leaves_of_neighbors(best: DataFrame, n_users: int, k: int, attempt: int) ->
     return circles.toDF("center", "user_id").select(leaf.alias("leaf"), "user_id").distinct()
 
 
-def _search_leaves(leaves: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    dealt = lookup(leaves, "user_id", vectors).repartition(shuffle_partitions(vectors.sparkSession), "leaf")
+def _search_leaves(leaves: DataFrame, n_leaves: float, vectors: DataFrame, k: int) -> DataFrame:
+    n_tasks = tasks_for_work(vectors.sparkSession, n_leaves, LEAVES_PER_TASK)
+    dealt = lookup(leaves, "user_id", vectors).repartition(n_tasks, "leaf")
     return dealt.groupBy("leaf").applyInArrow(lambda leaf: _closest_pairs(leaf, leaf, k), _PAIR_SCHEMA)
 
 

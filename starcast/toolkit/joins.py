@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from starcast.toolkit.reshape import repeat_rows
 from starcast.toolkit.scratch import materialize
-from starcast.toolkit.sizing import fits_broadcast, measured, shuffle_partitions
+from starcast.toolkit.sizing import fits_broadcast, measured, shuffle_partitions, tasks_for_work
 
 MAX_HOT_KEYS = 1_000
 ROWS_PER_STRIP = 500
+TILES_PER_TASK = 64
 _PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 12
 _SALT, _STORED, _HOT = "_salt", "_stored", "_hot"
@@ -180,15 +181,15 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     strips = [F.ceil(F.count_if(F.col("_side") == side) / ROWS_PER_STRIP).alias(f"_{side}_strips") for side in sides]
     counted = members[0].unionByName(members[1]).groupBy(*keys).agg(*strips)
     crowded = materialize(counted.filter(F.greatest("_left_strips", "_right_strips") > 1))
-    if crowded.isEmpty():
+    if (n_tiles := crowded.agg(F.sum(F.col("_left_strips") * F.col("_right_strips"))).first()[0]) is None:
         return left.join(right, list(keys))
-    tile = [*keys, "_left_strip", "_right_strip"]
+    tile, n_tasks = [*keys, "_left_strip", "_right_strip"], tasks_for_work(left.sparkSession, n_tiles, TILES_PER_TASK)
 
     def tiled(side: str, other: str) -> DataFrame:
         rows = lookup(sides[side], keys, crowded).fillna(1, ["_left_strips", "_right_strips"])
         own_strip = F.pmod(F.xxhash64(*sides[side].columns), f"_{side}_strips") + 1
         copies = repeat_rows(rows.withColumn(f"_{side}_strip", own_strip), F.col(f"_{other}_strips"), f"_{other}_strip")
         # A fixed number of partitions keeps Spark from merging tiles, whose input is small beside their output.
-        return copies.drop("_left_strips", "_right_strips").repartition(shuffle_partitions(left.sparkSession), *tile)
+        return copies.drop("_left_strips", "_right_strips").repartition(n_tasks, *tile)
 
     return tiled("left", "right").join(tiled("right", "left"), tile).drop("_left_strip", "_right_strip")

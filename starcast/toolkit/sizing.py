@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -56,6 +57,11 @@ def tasks_for(rows: DataFrame) -> int:
     return max(files_for(rows), min(cores, _size_in_bytes(rows) // _LEAST_BYTES_PER_TASK + 1))
 
 
+def tasks_for_work(spark: SparkSession, amount: float, per_task: float) -> int:
+    """How many tasks a shuffle needs whose work is large beside its bytes: more as it grows, and never too few."""
+    return max(shuffle_partitions(spark), math.ceil(amount / per_task))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return _sql_settings(spark).numShufflePartitions()

@@ -82,6 +82,15 @@ def test_a_tiled_join_equals_a_plain_join_and_spreads_a_crowded_key(spark, monke
     assert on_left * on_right < 400 or largest_partition_share(joined) < 1 / 3
 
 
+@pytest.mark.parametrize(("crowd", "n_tasks"), [(20, 8), (80, 16)])
+def test_more_tiles_get_more_tasks(spark, no_broadcast, monkeypatch, crowd, n_tasks):
+    monkeypatch.setattr(joins, "ROWS_PER_STRIP", 10)
+    monkeypatch.setattr(joins, "TILES_PER_TASK", 4)
+    left, right = (spark.range(crowd).selectExpr("id % 1 AS key", f"id AS {name}") for name in "ab")
+    planned = re.findall(r"_right_strip#\w+, (\d+)\)", physical_plan(joins.join_in_tiles(left, right, ["key"])))
+    assert set(planned) == {str(n_tasks)}
+
+
 def test_whole_rows_match_through_nulls(spark):
     rows = small_frame(spark, [(1, None), (1, "a"), (2, None), (2, None)], "id int, title string")
     assert_same_rows(without_rows(rows, rows.filter("id = 1 AND title IS NULL")), [(1, "a"), (2, None), (2, None)])

@@ -14,7 +14,7 @@ from starcast.plans import serving, serving_sql
 from starcast.session import small_frame
 from tests import brute_force
 from tests.datasets import write_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of
 
 
 def links(spark, pairs):
@@ -60,6 +60,15 @@ def test_more_blocks_never_turn_the_product_into_pairs(spark, monkeypatch, block
     assert longest < 20 and products == 50 * 40 * 40
 
 
+def test_more_blocks_and_leaves_get_more_tasks(spark, no_broadcast):
+    entries = spark.range(9).withColumns({name: F.col("id") for name in "user_id movie_id x heavy_mask raters".split()})
+    entries = entries.withColumns({"block": F.col("id"), "leaf": F.col("id")})
+    factors = similarity.block_factors(entries, entries.groupBy("user_id").count(), 13 * similarity.TILES_PER_TASK)
+    vectors = vectors_of(spark, [[1.0]]).rows
+    pairs = neighbors._search_leaves(entries.select("leaf", "user_id"), 13 * neighbors.LEAVES_PER_TASK, vectors, 1)
+    assert all(", 13), REPARTITION_BY_NUM" in physical_plan(each) for each in (factors, pairs))
+
+
 def test_similarities_are_exact_with_many_and_sharded_tiles(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 500)
     monkeypatch.setattr(similarity, "PRODUCTS_PER_STRIP", 100)
