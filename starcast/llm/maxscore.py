@@ -20,14 +20,18 @@ from starcast.toolkit.scratch import leaves_only_result, materialize, release
 
 POSTINGS_PER_SHARD = 1 << 19
 MAX_LANES = 64
-_NO_FLOOR = -(1 << 62)
+LARGEST_SCORE = (1 << 63) - 1
+# Sums below this size, and their differences, are safe in 64 bits.
+_SAFE_SCORE = 1 << 62
+_NO_FLOOR = -_SAFE_SCORE
 _HIT_COLUMNS = ["query", "query_id", "id", "score"]
 
 
 def quantized_vectors(rows: DataFrame, key: str, vector: str, scale: int = 256) -> DataFrame:
     """Dense vectors as `id`, `terms` and `weights`: position i is a term of weight floor(scale * x).
 
-    A vector that is null or holds a null or non-finite component is left out.
+    A vector that is null or holds a null or non-finite component is left out. A weight beyond 64
+    bits counts as the nearest one within them.
     """
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     return rows.filter(is_finite).select(
@@ -46,7 +50,8 @@ def top_k_search(queries: DataFrame, corpus: DataFrame, k: int, shard_postings:
 
     A query never finds its own id. Ties go to the smaller id, and a row without a common term
     scores 0. Rows with a null in these columns take no part. Repeated rows are each searched and
-    each found, and an empty table gives no rows. Scores beyond 64 bits are an error.
+    each found, and an empty table gives no rows. Scores are exact however large their terms are; one
+    that is itself beyond LARGEST_SCORE in size counts as that, also in ties.
     """
     return ShardedIndex.of(corpus, shard_postings).search(queries, k, shard_postings)
 
@@ -151,8 +156,12 @@ class InvertedIndex:
         terms, which together stay below it, are not essential: they are only probed, and only for
         rows that can still reach it.
         """
-        lists, weights, still_possible = self._plan(terms, weights)
+        useful = np.isin(terms, self._terms, assume_unique=True) & (weights != 0)
+        lists, weights = np.searchsorted(self._terms, terms[useful]), weights[useful]
         scores, rows = np.zeros(len(self._ids), np.int64), np.flatnonzero(self._ids != own_id)
+        if np.abs(weights.astype(float)) @ (self._highest[lists].astype(float) - self._lowest[lists]) >= _SAFE_SCORE:
+            return self._best(rows, self._wide_scores(lists, weights), k)
+        lists, weights, still_possible = self._plan(lists, weights)
         n_first = np.count_nonzero(2 * still_possible > still_possible[:1]) if len(rows) > k else len(lists)
         self._traverse(lists[:n_first], weights[:n_first], scores)
         if n_first < len(lists):
@@ -165,17 +174,27 @@ class InvertedIndex:
                 rows = rows[scores[rows] >= threshold - gain]
                 scores[rows] += weight * self._probe(each, rows, self._bounds[each], self._bounds[each + 1])
             rows = rows[scores[rows] >= threshold]
+        return self._best(rows, scores, k)
+
+    def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         best = rows[np.argsort(-scores[rows], kind="stable")[:k]]
         return self._ids[best], scores[best]
 
-    def _plan(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _wide_scores(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """All scores, where the bounds are too large to skip by. Only rows that may overflow use Python's integers."""
+        by_term, scores = np.zeros(len(self._terms), np.int64), np.zeros(len(self._ids), np.int64)
+        by_term[lists] = weights
+        factors = np.repeat(by_term, np.diff(self._bounds))
+        is_wide = np.bincount(self._rows, np.abs(factors.astype(float) * self._weights))[self._rows] >= _SAFE_SCORE
+        np.add.at(scores, self._rows[~is_wide], factors[~is_wide] * self._weights[~is_wide])
+        exact = scores.astype(object)
+        np.add.at(exact, self._rows[is_wide], factors[is_wide].astype(object) * self._weights[is_wide].astype(object))
+        self.postings_read += len(factors)
+        return exact.clip(-LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+
+    def _plan(self, lists: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A query's posting lists and weights by falling bound, and the sum of the bounds from each one on."""
-        useful = np.isin(terms, self._terms, assume_unique=True) & (weights != 0)
-        lists, weights = np.searchsorted(self._terms, terms[useful]), weights[useful]
-        lowest, highest = self._lowest[lists], self._highest[lists]
-        if np.abs(weights.astype(float)) @ (highest.astype(float) - lowest) >= 2.0**62:
-            raise OverflowError("The weights are too large for scores of 64 bits.")
-        gains = np.maximum(weights * lowest, weights * highest)
+        gains = np.maximum(weights * self._lowest[lists], weights * self._highest[lists])
         order = np.argsort(-gains, kind="stable")
         return lists[order], weights[order], np.cumsum(gains[order][::-1])[::-1]
 

@@ -91,12 +91,13 @@ def similarity_components(rows, width, percent):
 
 
 def top_k(queries, corpus, k):
-    """(query, rank, id, score) for rows of (id, {term: weight})."""
+    """(query, rank, id, score) for rows of (id, {term: weight}), with scores held to 64 bits."""
     found = []
     for own_id, asked in queries:
         scored = [
             (-sum(asked[term] * held.get(term, 0) for term in asked), key) for key, held in corpus if key != own_id
         ]
+        scored = [(max(1 - 2**63, min(score, 2**63 - 1)), key) for score, key in scored]
         found += [(own_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return found
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm import maxscore
-from starcast.llm.maxscore import InvertedIndex, ShardedIndex, quantized_vectors, top_k_search
+from starcast.llm.maxscore import LARGEST_SCORE, InvertedIndex, ShardedIndex, quantized_vectors, top_k_search
 from starcast.llm.queries import nearest_embeddings
 from starcast.llm.staging import group_in_tasks
 from tests.helpers import physical_plan
@@ -20,6 +20,7 @@ from tests.llm.brute_force import quantized, top_k
 from tests.llm.corpus import bag, frame, with_clashing_columns
 
 SPARSE = st.dictionaries(st.integers(0, 11), st.integers(-4, 4))
+HUGE = st.dictionaries(st.integers(0, 3), st.sampled_from([1, -3, 2**31, -(2**31), 2**61, 2**63 - 1, -(2**63)]))
 DENSE = st.lists(st.integers(-4, 4), min_size=8, max_size=8).map(lambda weights: dict(enumerate(weights)))
 
 
@@ -102,6 +103,22 @@ def test_common_terms_are_only_probed():
     assert index.postings_read < 200
 
 
-def test_scores_that_cannot_be_held_are_an_error():
-    with pytest.raises(OverflowError):
-        search(index_of([(1, {0: 2**40})]), 0, {0: 2**40}, 1)
+def test_huge_terms_cancel_exactly_and_scores_beyond_64_bits_count_as_the_largest():
+    corpus = [(1, {0: 2**40}), (2, {0: 2**50}), (3, {0: 2**50, 1: -(2**50), 2: 7}), (4, {1: -(2**40)}), (5, {2: 8})]
+    found = search(index_of(corpus), 0, {0: 2**40, 1: 2**40, 2: 1}, 5)
+    assert [hit[2:] for hit in found] == [(1, LARGEST_SCORE), (2, LARGEST_SCORE), (5, 8), (3, 7), (4, -LARGEST_SCORE)]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(HUGE, max_size=12), HUGE, st.integers(1, 6))
+def test_weights_of_any_size_give_the_exact_top_list(vectors, query, k):
+    corpus = list(enumerate(vectors))
+    assert search(index_of(corpus), 3, query, k) == top_k([(3, query)], corpus, k)
+
+
+def test_huge_and_long_vectors_take_part_like_any_other(spark):
+    dice = random.Random(2)
+    rows = [(key, [dice.randint(-3, 3) / 4 for _ in range(3)]) for key in range(20)]
+    rows += [(20, [3e38]), (21, [-3e38]), (22, [0.0, 1e9, -1e9]), (23, [0.5] * 5_000)]
+    vectors = quantized_vectors(frame(spark, rows, "key long, vector array<double>"), "key", "vector")
+    assert bag(top_k_search(vectors, vectors, 3, 2_000).collect()) == bag(top_k(quantized(rows), quantized(rows), 3))
