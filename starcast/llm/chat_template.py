@@ -94,13 +94,22 @@ class ChatTemplate:
         ]
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate(), learn_once: bool = False
+) -> DataFrame:
     """Each of the `best_branches` as one conversation: `tree_id`, `branch`, `score`, `text` and `loss_spans`.
 
     Turns keep their order whatever their roles are. Empty turns stay, and long ones are not cut.
+
+    Branches of a tree begin alike, so a reply near the root would be learned once for each. With
+    `learn_once` it bears a loss only in the best branch that holds it, and is context in the others.
     """
     paths = best_branches(messages, branches).withColumn("formatted", template.format("turns"))
-    return paths.select("tree_id", "branch", "score", "formatted.*")
+    spans = F.col("formatted.loss_spans")
+    if learn_once:
+        n_learned = F.size(F.filter(F.slice("turns", 1, F.col("n_shared")), lambda turn: turn.role == LEARNED_ROLE))
+        spans = F.slice(spans, n_learned + 1, F.size(spans))
+    return paths.select("tree_id", "branch", "score", "formatted.text", spans.alias("loss_spans"))
 
 
 def _unescape(text: str) -> str:

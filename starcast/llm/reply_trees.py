@@ -21,7 +21,9 @@ _MESSAGE, _ABOVE = ["tree_id", "message_id"], ["tree_id", "above"]
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The best `branches` paths of each tree: `tree_id`, `branch` from 1, `score` and `turns` of `role` and `text`.
+    """The best `branches` paths of each tree: `tree_id`, `branch` from 1, `score`, `turns` and `n_shared`.
+
+    Each turn has a `role` and a `text`. The first `n_shared` of them are in a better branch as well.
 
     A message has a `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns
     are not read. A path scores the mean of its messages' scores, leaving out null and NaN. Paths
@@ -44,7 +46,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     once = F.filter("said", lambda each, at: ~each.message_id.eqNullSafe(F.get("said", at - 1).message_id))
     texts = chosen.groupBy("tree_id").agg(said).select("tree_id", once.alias("said"))
     turns = F.transform("places", lambda place: F.element_at("said", place).dropFields("message_id"))
-    return texts.join(stage(_routes(steps)), "tree_id").select("tree_id", "branch", "score", turns.alias("turns"))
+    routed = texts.join(stage(_routes(steps)), "tree_id")
+    return routed.select("tree_id", "branch", "score", turns.alias("turns"), "n_shared")
 
 
 def as_reply_chains(turns: DataFrame, conversation: str = "conv_id", order: str = "turn") -> DataFrame:
@@ -92,6 +95,10 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, Sequence[DataFrame]]:
 
 def _routes(steps: DataFrame) -> DataFrame:
     """Each branch as the `places` of its messages, from the root down, among the chosen messages of its tree."""
-    placed = steps.withColumn("place", F.dense_rank().over(Window.partitionBy("tree_id").orderBy("message_id")))
+    by_id = Window.partitionBy("tree_id").orderBy("message_id")
+    is_shared = F.col("branch") > F.min("branch").over(by_id.rangeBetween(Window.currentRow, Window.currentRow))
+    placed = steps.withColumns({"place": F.dense_rank().over(by_id), "is_shared": is_shared})
     places = F.sort_array(F.collect_list(F.struct("height", "place")), asc=False)["place"]
-    return placed.groupBy("tree_id", "branch").agg(F.max("score").alias("score"), places.alias("places"))
+    return placed.groupBy("tree_id", "branch").agg(
+        F.max("score").alias("score"), places.alias("places"), F.count_if("is_shared").cast("int").alias("n_shared")
+    )

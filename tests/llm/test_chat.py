@@ -73,6 +73,23 @@ def test_the_best_branch_is_formatted_with_a_mask_over_the_replies(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == [r"[\INST]\\"]
 
 
+def test_a_reply_that_branches_share_can_be_learned_once(spark):
+    messages = [
+        ("t", "a", None, "user", "Question", None),
+        ("t", "b", "a", "assistant", "Shared", None),
+        ("t", "c", "b", "user", "Go on", None),
+        ("t", "d", "c", "assistant", "Best", 4.0),
+        ("t", "e", "c", "assistant", "Second", 3.0),
+        ("t", "f", "b", "user", "Unanswered", 2.0),
+        ("t", "g", "a", "assistant", "Shared", 1.0),
+        ("other", "b", None, "assistant", "Alone", None),
+    ]
+    rows = format_reply_trees(frame(spark, messages, MESSAGES.replace("long", "string")), 4, learn_once=True).collect()
+    learned = [[row.text[start:end] for start, end in row.loss_spans] for row in sorted(rows)]
+    assert learned == [["Alone"], ["Shared", "Best"], ["Second"], [], ["Shared"]]
+    assert all("Shared" in row.text for row in rows if row.tree_id == "t")
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | HOSTILE, HOSTILE), max_size=30))
 def test_no_text_or_role_can_forge_a_turn(spark, turns):
