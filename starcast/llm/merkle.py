@@ -12,11 +12,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.staging import stage
-from starcast.toolkit.joins import Lookup, lookup
+from starcast.sources.tables import Versions
+from starcast.toolkit.files import Folder
+from starcast.toolkit.joins import Lookup, lookup, without_rows
 from starcast.toolkit.ordering import with_position
 from starcast.toolkit.reshape import stack
 from starcast.toolkit.scratch import release
@@ -24,6 +26,7 @@ from starcast.toolkit.scratch import release
 # Levels are built and searched in bands. This bounds the nodes that meet in a group or share a join key.
 BAND_NODES = 64
 _BUCKET = ["tree", "level", "bucket"]
+_ROOT_FILE, _TABLES = "root.json", ("subroots", "entries")
 _PROOF = "array<struct<before string, after string>>"
 
 
@@ -91,6 +94,42 @@ class Manifest:
         found = lookup(hashed, "leaf", stage(proven.distinct().withColumn("hit", F.lit(True))))
         return found.select(F.col("row").withField("verified", F.isnotnull("hit")).alias("row")).select("row.*")
 
+    def changes_since(self, earlier: Manifest, key: str, group: str, leaf: str = "leaf") -> DataFrame:
+        """Each `group` and `key` whose leaves differ from an earlier manifest's, with `n_added` and `n_removed`.
+
+        An edited row counts in both, and a row that is repeated more or less often in one. Nulls match
+        nulls. The entries of a group whose subroot has stayed the same are not compared.
+        """
+
+        def unsettled(manifest: Manifest, other: Manifest, sign: int) -> DataFrame:
+            rows = manifest.entries.select(group, "subroot", key, leaf).toDF("group", "subroot", "key", "leaf")
+            return without_rows(rows, other.subroots.select("group", "subroot")).withColumn("sign", F.lit(sign))
+
+        signed = stack([unsettled(self, earlier, 1), unsettled(earlier, self, -1)]).fillna("", "leaf")
+        net = F.col("net")
+        differing = signed.groupBy("group", "key", "leaf").agg(F.sum("sign").alias("net")).filter(net != 0)
+        added, removed = (F.sum(F.greatest(each, _long(0))) for each in (net, -net))
+        return differing.groupBy("group", "key").agg(added.alias("n_added"), removed.alias("n_removed"))
+
+    def save(self, folder: str) -> None:
+        """Save as the folder's newest manifest. Until all of it is written, loads get the one before."""
+        with Versions(self.entries.sparkSession, folder).add("manifest") as version:
+            for name in _TABLES:
+                getattr(self, name).write.parquet(f"{version.path}/{name}")
+            version.write_json(_ROOT_FILE, self.root)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, trusted_root: str | None = None) -> Manifest:
+        """The newest manifest saved in a folder. It is an error if its root is not the `trusted_root`, if given.
+
+        Whoever can alter the rows can often alter this folder too. With a root that was published
+        elsewhere, `verify` trusts nothing in it, since every stored proof has to lead to that root.
+        """
+        source = Folder(spark, Versions(spark, folder).newest().path)
+        if trusted_root not in (None, root := source.read_json(_ROOT_FILE)):
+            raise ValueError(f"The manifest in {folder} has the root {root}, not {trusted_root}.")
+        return cls(root, *(spark.read.parquet(f"{source.path}/{name}") for name in _TABLES))
+
 
 class _Forest:
     """The Merkle trees over `leaves`, which have a `tree`, its `size`, their rank in it as `first`, and a `hash`."""

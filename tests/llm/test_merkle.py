@@ -1,11 +1,14 @@
 """The Merkle manifest, against trees that are built node by node. The tampering is made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import merkle
 from starcast.llm.merkle import Manifest, leaf_hash
 from starcast.llm.queries import corpus_table, manifest_audit
+from tests.helpers import Stopped, stopped_before_commit
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_survive, bag, frame, odd_rows, with_clashing_columns
 
@@ -42,6 +45,44 @@ def test_a_lone_leaf_is_the_root_and_only_its_row_verifies(spark):
     assert bag(manifest.verify(rows, leaf).collect()) == bag((*row, row.text == "a") for row in rows.collect())
 
 
+def plain_manifest(spark, leaves):
+    """A manifest whose trees are built node by node."""
+    root, entries = brute_force.manifest(leaves)
+    subroots = [(name, n, subroot) for (name, subroot), n in bag(row[1::2] for row in entries).items()]
+    columns = f"{LEAVES}, subroot string, proof array<struct<before string, after string>>"
+    proved = frame(spark, [(*row[:4], list(row[4])) for row in entries], columns)
+    return Manifest(root, frame(spark, subroots, "group string, size long, subroot string"), proved)
+
+
+def test_changes_name_added_removed_edited_moved_and_repeated_rows(spark):
+    same = [(1, "same", "a"), (2, "same", "b"), (3, None, "c"), (4, None, "twice")]
+    before = plain_manifest(spark, [*same, (None, None, "old"), (5, None, "gone"), (6, "from", "moved")])
+    after = plain_manifest(spark, [*same, (None, None, "new"), (4, None, "twice"), (6, "to", "moved")])
+    expected = [(None, None, 1, 1), (None, 5, 0, 1), (None, 4, 1, 0), ("from", 6, 0, 1), ("to", 6, 1, 0)]
+    assert bag(after.changes_since(before, "key", "group").collect()) == bag(expected)
+    # Equal subroots settle their groups, so even entries that are missing go unseen.
+    assert after.changes_since(replace(after, entries=after.entries.limit(0)), "key", "group").isEmpty()
+
+
+def test_a_saved_manifest_verifies_rows_against_a_published_root(spark, tmp_path):
+    leaves, folder = [(1, "g", "a"), (2, "g", "b")], f"{tmp_path}/manifest"
+    built = Manifest.of(with_clashing_columns(frame(spark, leaves, LEAVES)), "key", "group")
+    forged = plain_manifest(spark, [leaves[0], (2, "g", "forged")])
+    built.save(folder)
+    with stopped_before_commit("manifest"), pytest.raises(Stopped):
+        forged.save(folder)
+    loaded, rows = Manifest.load(spark, folder, built.root), forged.entries.select("leaf")
+    assert dict(loaded.verify(rows, F.col("leaf")).collect()) == {"a": True, "forged": False}
+    assert forged.changes_since(loaded, "key", "group").collect() == [("g", 2, 1, 1)]
+    assert_clashing_columns_survive(loaded.entries.collect())
+
+    forged.save(folder)
+    with pytest.raises(ValueError, match="has the root"):
+        Manifest.load(spark, folder, built.root)
+    replace(forged, root=built.root).save(folder)
+    assert Manifest.load(spark, folder, built.root).verify(rows, F.col("leaf")).filter("verified").isEmpty()
+
+
 def test_no_documents_give_no_entries(spark, empty_corpus_dir):
     assert manifest_audit(corpus_table(spark, empty_corpus_dir, "documents"), F.lit("")).count() == 0
     with pytest.raises(ValueError, match="two children"):
