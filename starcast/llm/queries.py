@@ -26,6 +26,7 @@ from starcast.llm.spans import SpanScanner
 from starcast.llm.staging import stage
 from starcast.llm.starter_labels import personal_data_labels, secret_labels
 from starcast.llm.tokens import JsonTokenizer, token_count, vocabulary_file
+from starcast.llm.urls import UrlRule, judge_urls
 from starcast.llm.whitening import Whitener, is_usable
 from starcast.sources.inputs import Inputs
 
@@ -34,6 +35,13 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 INSTRUCTION_LIMITS = Limits(tokens=1024, segments=8, loss_tokens=512)
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -67,15 +75,23 @@ def packed_conversations(
     return pack(pieces.select("conv_id", "message_id", "start", "length", "loss_tokens"), limits)
 
 
-def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The personal data in each document."""
-    scanner = personal_data.PersonalDataScanner.fit(personal_data_labels(spark))
+def url_report(pages: DataFrame, block_list: DataFrame, rules: Sequence[UrlRule] = URL_RULES) -> DataFrame:
+    """Each page's host, path, deciding rule and verdict, and whether a table of unwanted URLs lists it."""
+    judged = judge_urls(pages.select("page_id", "url"), block_list, rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def personal_data_findings(spark: SparkSession, sf_dir: str, model_folder: str | None = None) -> DataFrame:
+    """The personal data in each document, by a saved scanner or else by one fitted on the starter labels."""
+    kind = personal_data.PersonalDataScanner
+    scanner = kind.load(spark, model_folder) if model_folder else kind.fit(personal_data_labels(spark))
     return findings_report(corpus_table(spark, sf_dir, "documents"), scanner, personal_data.RULE_KINDS)
 
 
-def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in each document."""
-    scanner = credentials.SecretScanner.fit(secret_labels(spark))
+def secret_findings(spark: SparkSession, sf_dir: str, model_folder: str | None = None) -> DataFrame:
+    """The secrets in each document, by a saved scanner or else by one fitted on the starter labels."""
+    kind = credentials.SecretScanner
+    scanner = kind.load(spark, model_folder) if model_folder else kind.fit(secret_labels(spark))
     return findings_report(corpus_table(spark, sf_dir, "documents"), scanner, credentials.RULE_KINDS)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from starcast.llm.batches import map_slices, objects
+from starcast.llm.saving import Saveable
 
 MAX_TRAINING_CANDIDATES = 20_000
 HELD_OUT_ONE_IN = 4
@@ -31,7 +32,7 @@ class Span(NamedTuple):
     end: int
 
 
-class SpanScanner:
+class SpanScanner(Saveable):
     """Finds spans by fixed rules, and adds the further candidates that a trained model believes in.
 
     A subclass gives the rules, the candidates and the model. Its `trigger` is a pattern that every

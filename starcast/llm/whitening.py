@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.saving import Saveable
 from starcast.llm.secular import rank_one_update
 
 SPECTRA_PER_MERGE = 16
@@ -57,7 +58,7 @@ class Spectrum:
 
 
 @dataclass(frozen=True)
-class Whitener:
+class Whitener(Saveable):
     """The mean of `n` rows, and unit eigenvectors of their covariance as columns, by falling `variances`."""
 
     n: int

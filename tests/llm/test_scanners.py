@@ -177,3 +177,18 @@ def test_the_networks_gradients_match_finite_differences(monkeypatch):
         step = 1e-7 * random.normal(size=slope.shape)
         moved = network._replace(**{name: getattr(network, name) + step})
         assert loss(moved) - loss(network) == pytest.approx((slope * step).sum(), rel=1e-3)
+
+
+@pytest.mark.parametrize(("name", "query"), [("personal", personal_data_findings), ("secret", secret_findings)])
+def test_a_saved_scanner_finds_the_same_without_training_again(spark, request, monkeypatch, tmp_path, name, query):
+    fitted, folder = request.getfixturevalue(name), f"{tmp_path}/model"
+    docs = documents(spark, [f"Write to jane.doe@example.org or call (555) 010-0199, password={TOKEN}", None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    fitted.save(spark, folder)
+    monkeypatch.delattr(type(fitted), "fit")
+    before, after = docs.select(fitted.find("text"), type(fitted).load(spark, folder).find("text")).first()
+    assert before and before == after
+    listed = ",".join(f"{span.kind}:{span.start}:{span.end}" for span in before)
+    assert [row.spans for row in sorted(query(spark, str(tmp_path), folder).collect())] == [listed, ""]
+    with pytest.raises(ValueError, match="holds a"):
+        (SecretScanner if name == "personal" else PersonalDataScanner).load(spark, folder)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starcast.llm.bloom import BlockedBloomFilter
+from starcast.llm.queries import corpus_table, url_report
 from starcast.llm.urls import UrlRule, canonical_url, judge_urls
 from tests.helpers import physical_plan
 from tests.llm import brute_force
@@ -57,7 +58,7 @@ def test_generated_pages_against_a_list_that_spells_them_differently(spark, larg
     pages = pq.read_table(f"{larger_dir}/pages.parquet")["url"].to_pylist()
     unwanted = set(map(page_of, pages[::3]))
     listed = [f"http://WWW.{host.upper()}:80/{path}/?utm_medium=list&{query}#top" for host, path, query in unwanted]
-    judged = judge_urls(urls(spark, pages), urls(spark, listed), [UrlRule(*each) for each in rules]).collect()
+    judged = url_report(corpus_table(spark, larger_dir, "pages"), urls(spark, listed)).collect()
     expected = [brute_force.url_verdict(url, rules, page_of(url) in unwanted) for url in pages]
     assert bag((row.host, row.path, row.rule, row.verdict) for row in judged) == bag(expected)
 

@@ -88,3 +88,14 @@ def test_odd_vectors_tied_eigenvalues_and_directions_without_variance(spark):
 def test_no_variance_gives_no_components(spark, empty_corpus_dir, tmp_path):
     embeddings(spark, [[0.5, 0.25]] * 3).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert [whitened_embeddings(spark, folder).count() for folder in (empty_corpus_dir, str(tmp_path))] == [0, 0]
+
+
+@pytest.mark.parametrize("n_rows", [0, 9])
+def test_a_saved_whitener_is_loaded_to_the_last_digit(spark, tmp_path, n_rows):
+    table = embeddings(spark, np.random.default_rng(2).normal(size=(n_rows, 3)).tolist()).coalesce(1)
+    fitted = Whitener.fit(table)
+    fitted.save(spark, str(tmp_path))
+    loaded = Whitener.load(spark, str(tmp_path))
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(fitted).items())
+    pairs = table.select(fitted.transform("embedding"), loaded.transform("embedding")).collect()
+    assert len(pairs) == n_rows and all(before == after for before, after in pairs)
