@@ -105,12 +105,13 @@ class ArchiveFolder:
         entries = materialize(self.directory().filter(is_damaged | is_wanted))
         # A stated size is not yet checked, and no member can use more than one task.
         work = F.least("size", F.lit(TASK_BYTES)) + OPENING_BYTES
-        n_members, n_bytes = entries.agg(F.count("size"), F.sum(F.when(~is_damaged, work))).first()
-        n_tasks = max((n_bytes or 0) // TASK_BYTES + 1, min(n_members, self._spark.sparkContext.defaultParallelism))
+        sizes = F.count("size"), F.sum(F.when(~is_damaged, work)), F.max("size"), F.sum(F.col("size").cast("double"))
+        n_members, n_bytes, largest, total = (each or 0 for each in entries.agg(*sizes).first())
+        n_tasks = max(n_bytes // TASK_BYTES + 1, min(n_members, self._spark.sparkContext.defaultParallelism))
         share = F.when(F.col("size") > OPENING_BYTES, F.col("member_name"))
         shares = entries.filter(~is_damaged).groupBy("archive", share).agg(F.collect_list("member_name").alias("names"))
         dealt = shares.select("archive", "names").repartition(n_tasks)
-        blocks = store(self._opened(dealt, _blocks_or_damage, _BLOCK_COLUMNS))
+        blocks = store(_evened(self._opened(dealt, _blocks_or_damage, _BLOCK_COLUMNS), largest, total))
 
         faults = entries.unionByName(blocks, allowMissingColumns=True).filter(is_damaged)
         damaged = materialize(faults.groupBy("archive").agg(F.min("damage").alias("damage")))
@@ -154,6 +155,17 @@ def unpack(archives: DataFrame, key: str, members: Collection[str] = MEMBERS) ->
     return Unpacked(blocks.hint("rebalance"), key)
 
 
+def _evened(blocks: DataFrame, largest_member: int, total_bytes: float) -> DataFrame:
+    """Deal the blocks over all cores if one member is far more than a core's share, so that all of them parse it.
+
+    What a task has stored can be split only about every TASK_BYTES. Text that gives each core that
+    much is never shuffled, and neither is text that fits in one batch.
+    """
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    is_lopsided = min(largest_member, TASK_BYTES) > max(2 * total_bytes / cores, _BYTES_PER_BATCH)
+    return blocks.repartition(cores, "archive", "member_name", "first_line") if is_lopsided else blocks
+
+
 def _entries(file: BinaryIO) -> list[dict]:
     try:
         found = {each.filename: each for each in zipfile.ZipFile(file).infolist()}

@@ -5,7 +5,9 @@ import random
 import tracemalloc
 import zipfile
 from unittest import mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -94,6 +96,17 @@ def test_the_members_of_one_large_archive_go_to_several_tasks(spark, tmp_path):
     assert blocks.select("task").distinct().count() == min(8, spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("task_bytes", [archives.TASK_BYTES, 1 << 16])
+def test_a_lone_large_member_is_dealt_to_all_cores_unless_it_fills_them(spark, monkeypatch, tmp_path, task_bytes):
+    monkeypatch.setattr(archives, "TASK_BYTES", task_bytes)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    content = zipped([("ratings.dat", "\n".join(f"{at:040d}" for at in range(1, 40_001)))])
+    unpacked = folder_of(spark, tmp_path, {"one.zip": content}).unpack()
+    sizes = [pq.read_metadata(urlparse(each).path).num_rows for each in unpacked.blocks.inputFiles()]
+    assert sum(map(bool, sizes)) == (1 if task_bytes == 1 << 16 else 4)
+    assert unpacked.lines().filter(F.col("line_no") == F.col("raw_line").cast("long")).distinct().count() == 40_000
+
+
 def test_a_failing_storage_stops_the_job_and_is_not_taken_for_damage(spark, tmp_path):
     unsteady = mock.Mock(size=lambda: 1_000, read_at=mock.Mock(side_effect=OSError("connection reset")))
     with pytest.raises(StorageError):
