@@ -4,10 +4,13 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from starcast.evaluation.diagnostics import hit_rates
 from starcast.operators import similarity
 from starcast.sources.inputs import Inputs
 from tests.datasets import write_tables
+from tests.helpers import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +40,9 @@ def test_a_block_gets_only_the_heads_of_lists_in_a_few_bytes_each():
     sent = len(similarity._Entries.unpacked(parcels["right"]).ranks)
     assert len(parcels) == 20 and sent < 0.9 * 200 * 100 * 20 and parcels.nbytes < 4 * sent
     assert sum(similarity._tile_sums(parcels, 1)["n_common"].to_pylist()) == 200 * 100 * 99 // 2
+
+
+def test_the_lists_of_all_users_are_never_broadcast(inputs):
+    stored = inputs.valid_ratings()
+    listed = stored.select("user_id", F.lit(1).alias("movie_id"), F.lit(1).alias("place")).distinct()
+    assert "Broadcast" not in physical_plan(hit_rates({"alike": listed}, stored, stored, inputs.movies()))
