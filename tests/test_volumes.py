@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.diagnostics import hit_rates
 from starcast.operators import similarity
+from starcast.plans import serving, serving_sql
 from starcast.sources.inputs import Inputs
 from tests.datasets import write_tables
-from tests.helpers import physical_plan
+from tests.helpers import assert_matches_sql, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,14 @@ def test_the_lists_of_all_users_are_never_broadcast(inputs):
     stored = inputs.valid_ratings()
     listed = stored.select("user_id", F.lit(1).alias("movie_id"), F.lit(1).alias("place")).distinct()
     assert "Broadcast" not in physical_plan(hit_rates({"alike": listed}, stored, stored, inputs.movies()))
+
+
+def test_a_short_list_is_one_row_however_many_blocks_it_touches(spark):
+    columns = {"user_id": F.col("id") % 5, "movie_id": F.col("id"), "x": F.lit(1.0), "block": F.col("id")}
+    entries = spark.range(200).withColumns({**columns, "heavy_mask": F.lit(0), "raters": F.lit(1)})
+    assert similarity.block_factors(entries, entries.groupBy("user_id").count()).count() == 5
+
+
+def test_similarities_are_exact_over_many_parcels(spark, inputs, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    assert_matches_sql(serving.similar_movies(spark, inputs.folder), inputs.folder, serving_sql.SIMILAR_MOVIES)
