@@ -22,7 +22,7 @@ from starcast.session import run_together, small_frame
 from starcast.sources.buckets import read_bucketed, write_bucketed
 from starcast.sources.tables import Versions
 from starcast.toolkit.files import Folder
-from starcast.toolkit.joins import BucketedLookup, Lookup, lookup
+from starcast.toolkit.joins import BucketedLookup, Lookup, PerKey, lookup
 from starcast.toolkit.reshape import stack
 from starcast.toolkit.scratch import materialize
 
@@ -219,7 +219,7 @@ def fit_standard_model(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas =
     which lets new ratings be added later.
     """
     model = fit_movie_effects(ratings)
-    return with_cell_effects(model, add_up(movie_deviations(ratings, model, movies), CELL_KEY), lambdas)
+    return with_cell_effects(model, cell_deviations(ratings, model, movies), lambdas)
 
 
 def model_of_movie_totals(totals: DataFrame) -> AdditiveModel:
@@ -261,6 +261,11 @@ def movie_deviations(ratings: DataFrame, model: AdditiveModel, movies: DataFrame
     return lookup(ratings, "movie_id", *tables).withColumns(added)
 
 
+def cell_deviations(ratings: DataFrame, model: AdditiveModel, movies: DataFrame) -> DataFrame:
+    """The sums of `movie_deviations` per cell."""
+    return PerKey(ratings, "user_id")(movie_deviations(ratings, model, movies), lambda rows: add_up(rows, CELL_KEY))
+
+
 def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     """The count `n` and sum `total` of ratings per key. A missing rating stops the job."""
     rating = F.col("rating")

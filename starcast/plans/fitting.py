@@ -7,17 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import CELL_KEY, user_genre_key
+from starcast.functions.ratings import user_genre_key
 from starcast.jobs import publishing
 from starcast.jobs.refreshing import RefreshedModel, coefficient_changes
 from starcast.jobs.training import fit_and_save, write_training_table
 from starcast.models.additive import (
     SHRUNK,
     Lambdas,
-    add_up,
+    cell_deviations,
     fit_movie_effects,
     fit_user_effects,
-    movie_deviations,
     personal_effects,
     sum_over_user,
 )
@@ -51,7 +50,7 @@ def user_genre_effects(spark: SparkSession, data_dir: str, lambdas: Lambdas = SH
     """Each user's taste for each genre string, both raw and shrunk."""
     inputs = Inputs(spark, data_dir)
     ratings, n, total = inputs.valid_ratings(), F.col("n"), F.col("total")
-    cells = add_up(movie_deviations(ratings, fit_movie_effects(ratings), inputs.movies()), CELL_KEY)
+    cells = cell_deviations(ratings, fit_movie_effects(ratings), inputs.movies())
     gf_raw = total / n - sum_over_user(total) / sum_over_user(n)
     fitted = personal_effects(cells.withColumn("gf_raw", gf_raw), lambdas)
     return fitted.select(user_genre_key("genre_key").alias("guk"), "user_id", "n", "gf_raw", "gf")

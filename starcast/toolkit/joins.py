@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and sums that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from starcast.toolkit.scratch import materialize
 from starcast.toolkit.sizing import fits_broadcast, measured, shuffle_partitions, tasks_for_work
 
 MAX_HOT_KEYS = 1_000
+ROWS_PER_TASK = 500_000
 ROWS_PER_STRIP = 500
 TILES_PER_TASK = 64
 _PROBE_FRACTION = 0.01
@@ -21,22 +22,78 @@ _SALTS_PER_PARTITION = 12
 _SALT, _STORED, _HOT = "_salt", "_stored", "_hot"
 
 
-class Lookup:
+class _KeyedShuffle:
+    """What a sample of `probe` says about shuffling its rows by some keys.
+
+    The sample only steers where rows meet. It never changes a result.
+    """
+
+    def __init__(self, probe: DataFrame, keys: str | Sequence[str]):
+        self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._probe = probe.select(*(key for key in self._keys if key in probe.columns))
+
+    @cached_property
+    def _sample(self) -> tuple[int, dict[int, int]]:
+        """The number of sampled rows, in all and for the hash of each of the most frequent keys."""
+        sample = self._probe.select(self._key_hash().alias("key")).sample(_PROBE_FRACTION, seed=0)
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        return counts.pop(None, 0), counts
+
+    @cached_property
+    def _hot_keys(self) -> dict[int, int]:
+        """For the hash of each key that would fill half a partition, salts in proportion to its rows."""
+        total, counts = self._sample
+        partition = total / self._partitions
+        hot = {key: count / partition for key, count in counts.items() if count > partition / 2}
+        return {key: math.ceil(_SALTS_PER_PARTITION * filled) for key, filled in hot.items()}
+
+    @property
+    def _cores(self) -> int:
+        return self._probe.sparkSession.sparkContext.defaultParallelism
+
+    @property
+    def _partitions(self) -> int:
+        return max(shuffle_partitions(self._probe.sparkSession), self._tasks_needed())
+
+    def _tasks_needed(self, weight: float = 1) -> int:
+        return math.ceil(weight * self._sample[0] / _PROBE_FRACTION / ROWS_PER_TASK)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._probe.schema.toNullable()))
+
+
+class PerKey(_KeyedShuffle):
+    """Sums rows that derive from `probe` into groups within each key, in tasks of about ROWS_PER_TASK rows.
+
+    Where groups are small, summing before the shuffle saves nothing, and holds a whole input partition
+    in memory. So the rows are shuffled first, except those of hot keys. The result is partitioned
+    by the keys, and a window over them needs no further shuffle.
+    """
+
+    def __call__(self, rows: DataFrame, add_up: Callable[[DataFrame], DataFrame], weight: float = 1) -> DataFrame:
+        """The result of `add_up`, which groups by the keys and more, and in which a row costs as much as `weight`."""
+        if fits_broadcast(self._probe):
+            return add_up(rows)
+        n_tasks = max(self._tasks_needed(weight), self._cores)
+        if not self._hot_keys:
+            return add_up(rows.repartition(n_tasks, *self._keys))
+        is_hot = self._key_hash().isin(list(self._hot_keys))
+        others = add_up(rows.filter(~is_hot).repartition(n_tasks, *self._keys))
+        return others.unionByName(add_up(rows.filter(is_hot))).repartition(n_tasks, *self._keys)
+
+
+class Lookup(_KeyedShuffle):
     """Attaches tables with one row per key to rows that derive from `probe`.
 
     A table within `spark.sql.autoBroadcastJoinThreshold` is broadcast. Beyond that the join
     shuffles, and the rows of hot keys are salted over many partitions, each of which gets a copy of
     those keys' table rows. If the probe is within the limit, the table is first cut down to its
-    keys, so a small batch never shuffles a large table.
+    keys, so a small batch never shuffles a large table. The number of tasks grows with the rows.
 
     The probe stands in for rows that are costly to compute twice. It must have all their key
     values, in at least one of the key columns.
     """
 
-    def __init__(self, probe: DataFrame, keys: str | Sequence[str]):
-        self._keys = [keys] if isinstance(keys, str) else list(keys)
-        self._probe = probe.select(*(key for key in self._keys if key in probe.columns))
-
     def __call__(self, rows: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
         """Join each table to `rows`. `how` is left, inner, left_semi or left_anti."""
         large = []
@@ -46,15 +103,22 @@ class Lookup:
             else:
                 large.append(table)
         if large:
-            rows = self._salted(rows)
+            rows = self._laid_out(rows)
         for table in large:
-            rows = rows.join(self._copied(self._asked_for(table)), self._join_keys, how)
+            rows = rows.join(self._dealt(self._copied(self._asked_for(table))), self._join_keys, how)
         return rows.drop(_SALT)
 
     @property
     def _join_keys(self) -> list[str]:
         return [*self._keys, _SALT] if self._hot_keys else self._keys
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._dealt(self._salted(rows))
+
+    def _dealt(self, side: DataFrame) -> DataFrame:
+        # Left alone, Spark merges partitions by their compressed bytes, down to one for each core.
+        return side.repartition(self._partitions, *self._join_keys) if self._tasks_needed() > self._cores else side
+
     def _salted(self, rows: DataFrame) -> DataFrame:
         # The input partition is the same on a retry and, unlike a hash of the row, it also tells
         # apart copies of one row.
@@ -73,21 +137,6 @@ class Lookup:
         salts = F.create_map(*(F.lit(number) for entry in self._hot_keys.items() for number in entry))
         return F.when(self._key_hash().isin(list(self._hot_keys)), salts[self._key_hash()]).otherwise(1)
 
-    @cached_property
-    def _hot_keys(self) -> dict[int, int]:
-        """For the hash of each key that would fill half a partition, salts in proportion to its rows.
-
-        The sample only steers where rows are joined. It never changes a result.
-        """
-        sample = self._probe.select(self._key_hash().alias("key")).sample(_PROBE_FRACTION, seed=0)
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        partition = counts.pop(None, 0) / shuffle_partitions(self._probe.sparkSession)
-        hot = {key: count / partition for key, count in counts.items() if count > partition / 2}
-        return {key: math.ceil(_SALTS_PER_PARTITION * filled) for key, filled in hot.items()}
-
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in self._probe.schema.toNullable()))
-
 
 class RepeatedLookup(Lookup):
     """For loops that attach a new table to the same rows in every step; use it in a `with` block.
@@ -99,24 +148,24 @@ class RepeatedLookup(Lookup):
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
         super().__init__(rows, keys)
         self._rows = rows
-        self._laid_out: DataFrame | None = None
+        self._cached: DataFrame | None = None
 
     def __enter__(self) -> RepeatedLookup:
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._laid_out is not None:
-            self._laid_out.unpersist()
+        if self._cached is not None:
+            self._cached.unpersist()
 
     def attach(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join a table to the rows."""
         return self(self._rows, table, how=how)
 
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        if self._laid_out is None:
-            partitioned = super()._salted(rows).repartition(shuffle_partitions(rows.sparkSession), *self._join_keys)
-            self._laid_out = partitioned.sortWithinPartitions(*self._join_keys).persist()
-        return self._laid_out
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if self._cached is None:
+            partitioned = self._salted(rows).repartition(self._partitions, *self._join_keys)
+            self._cached = partitioned.sortWithinPartitions(*self._join_keys).persist()
+        return self._cached
 
 
 class BucketedLookup(Lookup):

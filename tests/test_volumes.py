@@ -1,6 +1,7 @@
 """What the rating queries shuffle, broadcast and give to one task. All ratings here are made up for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.diagnostics import hit_rates
 from starcast.operators import similarity
-from starcast.plans import serving, serving_sql
+from starcast.plans import fitting, fitting_sql, serving, serving_sql
 from starcast.sources.inputs import Inputs
+from starcast.toolkit import joins
 from tests.datasets import write_tables
 from tests.helpers import assert_matches_sql, physical_plan
 
@@ -58,3 +60,26 @@ def test_a_short_list_is_one_row_however_many_blocks_it_touches(spark):
 def test_similarities_are_exact_over_many_parcels(spark, inputs, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     assert_matches_sql(serving.similar_movies(spark, inputs.folder), inputs.folder, serving_sql.SIMILAR_MOVIES)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, no_broadcast):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+
+
+def task_counts(result, key):
+    """The numbers of tasks that a plan fixes for its shuffles by a key."""
+    shuffles = re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM", physical_plan(result))
+    return sorted(set(map(int, shuffles)))
+
+
+def test_more_rows_get_more_tasks_in_a_lookup(spark, small_tasks):
+    table = spark.range(10).toDF("key")
+    [few], [many] = (task_counts(joins.lookup(spark.range(n).toDF("key"), "key", table), "key") for n in (10**5, 10**6))
+    assert 8 * few < many < 12 * few
+
+
+def test_effects_are_exact_when_users_are_dealt_over_tasks(spark, inputs, small_tasks):
+    found = fitting.user_genre_effects(spark, inputs.folder)
+    assert task_counts(found, "user_id")[0] > 15
+    assert_matches_sql(found, inputs.folder, fitting_sql.USER_GENRE_EFFECTS)
