@@ -122,8 +122,9 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = S
     rows = rows.withColumn("test_year", F.explode("years")).filter(test_year >= year).join(overall, "test_year")
     trial = Trial(year == test_year)
     levels = {trial.name("br"): F.col("br"), trial.name("level"): F.coalesce("mean", "br")}
+    rows = lookup(rows, ["movie_id", "test_year"], per_movie)
     errors = (
-        sum_cells(lookup(rows, ["movie_id", "test_year"], per_movie).withColumns(levels), [trial], by=["test_year"])
+        sum_cells(dated, rows, lambda part: part.withColumns(levels), [trial], by=["test_year"])
         .groupBy("test_year")
         .agg(
             trial.n(TEST).alias("n_test"),

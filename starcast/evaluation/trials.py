@@ -8,7 +8,7 @@ movie, and the large user and cell coefficient tables are never joined back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,7 @@ from starcast.functions.metrics import or_zero, shrunk_mean
 from starcast.functions.ratings import CELL_KEY, MISSING_TEXT, genre_key
 from starcast.models.additive import AdditiveModel, Lambdas, model_of_movie_totals, with_cell_effects
 from starcast.operators.splits import Split
-from starcast.toolkit.joins import lookup
+from starcast.toolkit.joins import PerKey, lookup
 from starcast.toolkit.scratch import materialize
 
 STAGES = ("br", "mf", "uf", "gf")
@@ -138,11 +138,22 @@ def _cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial]
     if movies is not None:
         tables.append(movies.select("movie_id", "genres"))
     cell_genres = F.lit(MISSING_TEXT) if movies is None and "genres" not in ratings.columns else genre_key()
-    return sum_cells(lookup(ratings, "movie_id", *tables).withColumns({**means, "genre_key": cell_genres}), trials)
+    rows = lookup(ratings, "movie_id", *tables).withColumn("genre_key", cell_genres)
+    return sum_cells(ratings, rows, lambda part: part.withColumns(means), trials)
 
 
-def sum_cells(rows: DataFrame, trials: Sequence[Trial], by: Sequence[str] = ()) -> DataFrame:
-    """The cells of ratings that carry each trial's `br` and `level` (br + mf), apart for each `by`."""
+def sum_cells(
+    ratings: DataFrame,
+    rows: DataFrame,
+    with_levels: Callable[[DataFrame], DataFrame],
+    trials: Sequence[Trial],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The cells of `rows` that derive from `ratings`, apart for each `by`.
+
+    After `with_levels` they carry each trial's `br` and `level` (br + mf). It is applied once the
+    rows have met by user, so what it adds is not shuffled.
+    """
     cell_sums, user_sums = {}, {}
     user = Window.partitionBy(*by, "user_id")
     for trial in trials:
@@ -161,7 +172,13 @@ def sum_cells(rows: DataFrame, trials: Sequence[Trial], by: Sequence[str] = ())
         cell_sums[trial.name("test_highest")] = F.max(F.when(trial.held_out, deviation))
         user_sums[trial.name("user_n")] = F.sum(trial["train_n"]).over(user)
         user_sums[trial.name("user_sum")] = F.sum(trial["train_sum"]).over(user)
-    return rows.groupBy(*by, *CELL_KEY).agg(*_aliased(cell_sums)).withColumns(user_sums)
+
+    def add_up(part: DataFrame) -> DataFrame:
+        return with_levels(part).groupBy(*by, *CELL_KEY).agg(*_aliased(cell_sums))
+
+    # A cell's key takes about as much memory as the sums of one trial.
+    weight = (1 + len(trials)) / 2 * (1 + len(by))
+    return PerKey(ratings, "user_id")(rows, add_up, weight).withColumns(user_sums)
 
 
 def _aliased(columns: dict[str, Column]) -> list[Column]:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.evaluation.diagnostics import hit_rates
+from starcast.evaluation.trials import SplitCells
 from starcast.operators import similarity
+from starcast.operators.splits import Split
 from starcast.plans import fitting, fitting_sql, serving, serving_sql
 from starcast.sources.inputs import Inputs
 from starcast.toolkit import joins
@@ -83,3 +85,12 @@ def test_effects_are_exact_when_users_are_dealt_over_tasks(spark, inputs, small_
     found = fitting.user_genre_effects(spark, inputs.folder)
     assert task_counts(found, "user_id")[0] > 15
     assert_matches_sql(found, inputs.folder, fitting_sql.USER_GENRE_EFFECTS)
+
+
+def halves(inputs):
+    ratings = inputs.valid_ratings()
+    return Split.of(ratings.filter("rated_at % 7 > 2"), ratings.filter("rated_at % 7 <= 2"))
+
+
+def test_the_tasks_of_a_split_follow_its_ratings(inputs, small_tasks):
+    assert task_counts(SplitCells.of(halves(inputs), inputs.movies()).rows, "user_id")[0] > 15
