@@ -9,19 +9,29 @@ from pyspark.sql import functions as F
 
 from starcast.functions.catalog import release_year
 from starcast.functions.dates import in_calendar, utc_date
-from starcast.functions.ratings import genre_key, pair_fold
-from starcast.models.additive import SHRUNK, AdditiveModel, Effect, Lambdas, fit_effects, fit_standard_model
+from starcast.functions.metrics import shrunk_mean
+from starcast.functions.ratings import CELL_KEY, genre_key, pair_fold
+from starcast.models.additive import (
+    SHRUNK,
+    AdditiveModel,
+    Effect,
+    Lambdas,
+    fit_effects,
+    fit_standard_model,
+    sum_over_user,
+)
 from starcast.models.clusters import genre_clusters, movie_clusters, user_clusters
 from starcast.operators.clustering import Clusters
 from starcast.operators.enrich import with_genre_key
 from starcast.operators.splits import Split
 from starcast.session import run_together
-from starcast.toolkit.joins import Lookup, lookup
+from starcast.toolkit.joins import Lookup, PerKey, lookup
 from starcast.toolkit.reshape import stack, tabulate
 from starcast.toolkit.scratch import materialize
 from starcast.toolkit.sizing import spread_if_small
 
 _NO_CLUSTER = -1
+_PERSONAL_KEYS = (("user_id",), CELL_KEY)
 # No difference of two four-digit years is this large.
 _UNKNOWN_AGE = 10_000
 
@@ -29,19 +39,48 @@ _UNKNOWN_AGE = 10_000
 def compare_variants(split: Split, movies: DataFrame, variants: Sequence[Sequence[Effect]]) -> DataFrame:
     """Fit each ordered list of effects; give its `variant_name`, `train_rmse` and `test_rmse`.
 
-    A list that is the beginning of another needs no fit of its own.
+    The effects of users and cells that end a list follow from the cells' sums, and so do its errors.
+    Lists that differ only in such an ending share every scan, join and shuffle.
     """
     keyed = split.with_rows(materialize(with_genre_key(spread_if_small(split.rows), movies)))
-    served: dict[tuple[Effect, ...], list[Sequence[Effect]]] = {}
-    for variant in sorted(map(tuple, variants), key=len, reverse=True):
-        longer = next((other for other in served if other[: len(variant)] == variant), variant)
-        served.setdefault(longer, []).append(variant)
-
-    def measure(effects: tuple[Effect, ...]) -> DataFrame:
-        stages = {",".join(effect.name for effect in variant): variant[-1].name for variant in served[effects]}
-        return _staged_errors(fit_effects(keyed.train, effects), keyed, stages)
-
-    return stack(run_together(movies.sparkSession, measure, served)).withColumnRenamed("stage", "variant_name")
+    endings: dict[tuple[Effect, ...], dict[tuple[Effect, ...], str]] = {}
+    for variant in map(tuple, variants):
+        cut = max((at for at, effect in enumerate(variant, 1) if effect.keys not in _PERSONAL_KEYS), default=0)
+        endings.setdefault(variant[:cut], {})[variant[cut:]] = ",".join(effect.name for effect in variant)
+
+    def measure(leading: tuple[Effect, ...]) -> DataFrame:
+        model = fit_effects(keyed.train, leading[:1])
+        # One at a time, since sums by the keys of several would be nearly as many as the ratings.
+        for effect in leading[1:]:
+            model = model.extend(keyed.train, [effect])
+        return _errors_of_endings(model, keyed, endings[leading])
+
+    return stack(run_together(movies.sparkSession, measure, endings))
+
+
+def _errors_of_endings(model: AdditiveModel, split: Split, endings: Mapping[tuple[Effect, ...], str]) -> DataFrame:
+    """Both sets' errors when each named list of personal effects is fitted on what the model leaves."""
+    sides, resid, sums = {"train": ~split.held_out, "test": split.held_out}, F.col("resid"), []
+    for side, member in sides.items():
+        terms = {"n": F.lit(1), "total": resid, "squares": resid * resid}
+        sums += [F.sum(F.when(member, term)).alias(f"{side}_{name}") for name, term in terms.items()]
+    cells = PerKey(split.rows, "user_id")(model.score(split.rows), lambda rows: rows.groupBy(*CELL_KEY).agg(*sums))
+
+    def error(side: str, personal: Column) -> Column:
+        n, total = F.col(f"{side}_n"), F.col(f"{side}_total")
+        squared = F.abs(F.col(f"{side}_squares") - total * total / n) + n * F.pow(total / n - personal, 2)
+        return F.sqrt(F.sum(squared) / F.sum(n))
+
+    figures = []
+    for index, (effects, name) in enumerate(endings.items()):
+        column, personal = f"personal_{index}", F.lit(0.0)
+        for effect in effects:
+            left = F.col("train_total") - F.col("train_n") * personal, F.col("train_n")
+            total, n = left if effect.keys == CELL_KEY else map(sum_over_user, left)
+            cells = cells.withColumn(column, personal + shrunk_mean(total, n, effect.shrinkage))
+            personal = F.col(column)
+        figures.append({"variant_name": name} | {f"{side}_rmse": error(side, personal) for side in sides})
+    return tabulate(cells, figures)
 
 
 def time_effect_gains(

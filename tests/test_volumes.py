@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.diagnostics import hit_rates
 from starcast.evaluation.trials import SplitCells
+from starcast.evaluation.variants import compare_variants
+from starcast.models.additive import SHRUNK, fit_effects
 from starcast.operators import similarity
+from starcast.operators.enrich import with_genre_key
 from starcast.operators.splits import Split
 from starcast.plans import fitting, fitting_sql, serving, serving_sql
 from starcast.sources.inputs import Inputs
 from starcast.toolkit import joins
 from tests.datasets import write_tables
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +97,15 @@ def halves(inputs):
 
 def test_the_tasks_of_a_split_follow_its_ratings(inputs, small_tasks):
     assert task_counts(SplitCells.of(halves(inputs), inputs.movies()).rows, "user_id")[0] > 15
+
+
+def test_orders_share_their_joins_and_equal_separate_fits(inputs):
+    (mf, uf, gf), split, movies = SHRUNK.effects(), halves(inputs), inputs.movies()
+    plan = physical_plan(compare_variants(split, movies, [[mf, uf, gf], [mf, gf, uf], [mf]]))
+    assert plan.count("Join") == 1
+    sets, expected = [with_genre_key(rows, movies) for rows in (split.train, split.test)], []
+    variants = {"gf,mf,uf": [gf, mf, uf], "gf,uf": [gf, uf]}
+    for name, effects in variants.items():
+        model = fit_effects(sets[0], effects)
+        expected.append((name, *(model.score(rows).selectExpr("sqrt(avg(resid * resid))").first()[0] for rows in sets)))
+    assert_same_rows(compare_variants(split, movies, list(variants.values())), expected)
