@@ -118,9 +118,14 @@ def trial_cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[T
     return _cells(ratings, movies, trials, _movie_sums(ratings, trials))
 
 
+def _first_alike(trial: Trial, trials: Sequence[Trial]) -> Trial:
+    """The trial whose movie sums serve this one too, because it holds out the same rows."""
+    return next(other for other in trials if other.held_out is trial.held_out)
+
+
 def _movie_sums(ratings: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     sums = {}
-    for trial in trials:
+    for trial in (_first_alike(trial, trials) for trial in trials):
         sums[trial.name("movie_n")] = F.count_if(~trial.held_out)
         sums[trial.name("movie_total")] = F.sum(F.when(~trial.held_out, F.col("rating")))
     return materialize(ratings.groupBy("movie_id").agg(*_aliased(sums)))
@@ -128,18 +133,19 @@ def _movie_sums(ratings: DataFrame, trials: Sequence[Trial]) -> DataFrame:
 
 def _cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial], per_movie: DataFrame) -> DataFrame:
     overall = per_movie.agg(*(F.sum(name).alias(name) for name in per_movie.columns[1:])).first()
-    means, levels = {}, {}
+    levels = {}
     for trial in trials:
-        n, total = overall[trial.name("movie_n")], overall[trial.name("movie_total")]
-        br = means[trial.name("br")] = F.lit(total / n if n else None).cast("double")
-        surplus = trial["movie_total"] - trial["movie_n"] * br
-        levels[trial.name("level")] = br + shrunk_mean(surplus, trial["movie_n"], trial.lambda_movie)
-    tables = [per_movie.select("movie_id", *_aliased(levels))]
+        sums = _first_alike(trial, trials)
+        n, total = overall[sums.name("movie_n")], overall[sums.name("movie_total")]
+        br = levels[trial.name("br")] = F.lit(total / n if n else None).cast("double")
+        surplus = sums["movie_total"] - sums["movie_n"] * br
+        levels[trial.name("level")] = br + shrunk_mean(surplus, sums["movie_n"], trial.lambda_movie)
+    tables = [per_movie]
     if movies is not None:
         tables.append(movies.select("movie_id", "genres"))
     cell_genres = F.lit(MISSING_TEXT) if movies is None and "genres" not in ratings.columns else genre_key()
     rows = lookup(ratings, "movie_id", *tables).withColumn("genre_key", cell_genres)
-    return sum_cells(ratings, rows, lambda part: part.withColumns(means), trials)
+    return sum_cells(ratings, rows, lambda part: part.withColumns(levels), trials)
 
 
 def sum_cells(

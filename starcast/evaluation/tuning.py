@@ -112,7 +112,8 @@ def best_reg_param(curve: DataFrame) -> float:
 
 def movie_curve(split: Split, movies: DataFrame, grid: Sequence[float], lambdas: Lambdas = SHRUNK) -> DataFrame:
     """The held-out `rmse` for each `reg_param` of the movie effect; `uf` and `gf` follow each `mf`."""
-    trials = [Trial(split.held_out, label, value) for label, value in enumerate(_checked(grid))]
+    held_out = split.held_out
+    trials = [Trial(held_out, label, value) for label, value in enumerate(_checked(grid))]
     figures = [{"reg_param": trial.lambda_movie, "rmse": trial.rmse(TEST, lambdas)} for trial in trials]
     return tabulate(trial_cells(split.rows, movies, trials), figures)
 

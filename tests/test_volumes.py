@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.diagnostics import hit_rates
 from starcast.evaluation.trials import SplitCells
+from starcast.evaluation.tuning import movie_curve
 from starcast.evaluation.variants import compare_variants
 from starcast.models.additive import SHRUNK, fit_effects
 from starcast.operators import similarity
@@ -109,3 +110,10 @@ def test_orders_share_their_joins_and_equal_separate_fits(inputs):
         model = fit_effects(sets[0], effects)
         expected.append((name, *(model.score(rows).selectExpr("sqrt(avg(resid * resid))").first()[0] for rows in sets)))
     assert_same_rows(compare_variants(split, movies, list(variants.values())), expected)
+
+
+def test_a_longer_movie_grid_shuffles_no_wider_ratings(inputs, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 0)
+    plan = physical_plan(movie_curve(halves(inputs), inputs.movies(), range(4)))
+    shuffled = plan.split("Exchange hashpartitioning(user_id", 1)[1]
+    assert not re.search(r"_[123]#", shuffled)
