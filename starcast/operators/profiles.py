@@ -10,7 +10,7 @@ from starcast.functions.dates import in_calendar, utc_date
 from starcast.functions.metrics import or_zero
 from starcast.functions.ratings import CELL_KEY, RATING_COLUMNS, genre_key, is_valid_rating, on_scale, user_genre_key
 from starcast.operators.enrich import with_genre_key
-from starcast.toolkit.joins import lookup
+from starcast.toolkit.joins import PerKey, lookup
 from starcast.toolkit.reshape import stack, tabulate
 from starcast.toolkit.scratch import materialize
 
@@ -112,8 +112,8 @@ def support_histogram(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def busiest_guk(ratings: DataFrame, movies: DataFrame) -> str | None:
     """The user-genre key with the most ratings; of several, the lowest in code point order."""
-    cells = with_genre_key(ratings, movies).groupBy(*CELL_KEY).count().withColumn("guk", user_genre_key("genre_key"))
-    busiest = cells.orderBy(F.desc("count"), "guk").first()
+    cells = PerKey(ratings, "user_id")(with_genre_key(ratings, movies), lambda rows: rows.groupBy(*CELL_KEY).count())
+    busiest = cells.withColumn("guk", user_genre_key("genre_key")).orderBy(F.desc("count"), "guk").first()
     return busiest and busiest.guk
 
 

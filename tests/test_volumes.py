@@ -14,6 +14,7 @@ from starcast.evaluation.variants import compare_variants
 from starcast.models.additive import SHRUNK, fit_effects
 from starcast.operators import similarity
 from starcast.operators.enrich import with_genre_key
+from starcast.operators.profiles import busiest_guk
 from starcast.operators.splits import Split
 from starcast.plans import fitting, fitting_sql, serving, serving_sql
 from starcast.sources.inputs import Inputs
@@ -117,3 +118,10 @@ def test_a_longer_movie_grid_shuffles_no_wider_ratings(inputs, no_broadcast, mon
     plan = physical_plan(movie_curve(halves(inputs), inputs.movies(), range(4)))
     shuffled = plan.split("Exchange hashpartitioning(user_id", 1)[1]
     assert not re.search(r"_[123]#", shuffled)
+
+
+def test_the_busiest_key_is_counted_in_tasks_that_follow_the_ratings(inputs, small_tasks, monkeypatch):
+    ratings, searched = inputs.valid_ratings(), []
+    monkeypatch.setattr(type(ratings), "first", lambda rows: searched.append(rows) or rows.head())
+    assert busiest_guk(ratings, inputs.movies()).startswith("0 ")
+    assert task_counts(searched[-1], "user_id")[0] > 15
