@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from starcast.evaluation.trials import STAGES, TEST, TRAIN, SplitCells, Trial, sum_cells, trial_cells
 from starcast.functions.dates import in_calendar, utc_date
 from starcast.functions.metrics import TARGET_RMSE
-from starcast.functions.ratings import hashed_uniform, pair_fold
+from starcast.functions.ratings import genre_key, hashed_uniform, pair_fold
 from starcast.models.additive import SHRUNK, UNSHRUNK, Lambdas, add_up, rating_totals
-from starcast.operators.enrich import with_genre_key
 from starcast.operators.splits import HOLDOUT_FRACTION, holdout_split
 from starcast.session import run_together
 from starcast.toolkit.joins import Lookup, lookup
@@ -106,7 +105,8 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = S
     """Forecast each UTC year's ratings with a model that was fitted on all earlier years.
 
     Movie means build up from yearly sums. Personal effects matter only for the users who rate in
-    a year, so a rating is repeated for its own user's later years and not for every year.
+    a year, so a rating is repeated for its own user's later years and not for every year. It
+    travels as one row with its movie's mean for each of them, and is repeated after the last shuffle.
     """
     year, test_year = F.col("year"), F.col("test_year")
     dated = ratings.filter(in_calendar()).select("user_id", "movie_id", "rating", F.year(utc_date()).alias("year"))
@@ -115,16 +115,22 @@ def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = S
     # The calendar has 8,030 years, which bounds every list, window and broadcast of years here.
     years = [row.year for row in movie_years.select("year").distinct().collect()]
     overall = F.broadcast(_totals_before(add_up(movie_years, ["year"]), years).toDF("test_year", "n_train", "br"))
-    per_movie = _totals_before(movie_years, years, "movie_id").drop("n")
-    user_years = materialize(dated.groupBy("user_id").agg(F.collect_set("year").alias("years")))
+    by_year = F.map_from_entries(F.collect_list(F.struct("test_year", "mean"))).alias("means")
+    per_movie = materialize(_totals_before(movie_years, years, "movie_id").groupBy("movie_id").agg(by_year))
+    user_years = materialize(dated.groupBy("user_id").agg(F.sort_array(F.collect_set("year")).alias("years")))
 
-    rows = Lookup(dated, "user_id")(with_genre_key(dated, movies), user_years)
-    rows = rows.withColumn("test_year", F.explode("years")).filter(test_year >= year).join(overall, "test_year")
+    rows = lookup(dated, "user_id", user_years).withColumn("years", F.filter("years", lambda each: each >= year))
+    rows = Lookup(dated, "movie_id")(rows, movies.select("movie_id", "genres"), per_movie)
+    rows = rows.withColumns({"genre_key": genre_key(), "means": F.transform("years", lambda at: F.col("means")[at])})
     trial = Trial(year == test_year)
-    levels = {trial.name("br"): F.col("br"), trial.name("level"): F.coalesce("mean", "br")}
-    rows = lookup(rows, ["movie_id", "test_year"], per_movie)
+
+    def with_levels(part: DataFrame) -> DataFrame:
+        repeated = part.select("*", F.inline(F.arrays_zip("years", "means")).alias("test_year", "mean"))
+        levels = {trial.name("br"): F.col("br"), trial.name("level"): F.coalesce("mean", "br")}
+        return repeated.join(overall, "test_year").withColumns(levels)
+
     errors = (
-        sum_cells(dated, rows, lambda part: part.withColumns(levels), [trial], by=["test_year"])
+        sum_cells(dated, rows, with_levels, [trial], by=["test_year"])
         .groupBy("test_year")
         .agg(
             trial.n(TEST).alias("n_test"),

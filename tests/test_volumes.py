@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.evaluation.diagnostics import hit_rates
+from starcast.evaluation.errors import backtest_by_year
 from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import movie_curve
 from starcast.evaluation.variants import compare_variants
@@ -16,7 +17,7 @@ from starcast.operators import similarity
 from starcast.operators.enrich import with_genre_key
 from starcast.operators.profiles import busiest_guk
 from starcast.operators.splits import Split
-from starcast.plans import fitting, fitting_sql, serving, serving_sql
+from starcast.plans import accuracy_sql, fitting, fitting_sql, serving, serving_sql
 from starcast.sources.inputs import Inputs
 from starcast.toolkit import joins
 from tests.datasets import write_tables
@@ -125,3 +126,10 @@ def test_the_busiest_key_is_counted_in_tasks_that_follow_the_ratings(inputs, sma
     monkeypatch.setattr(type(ratings), "first", lambda rows: searched.append(rows) or rows.head())
     assert busiest_guk(ratings, inputs.movies()).startswith("0 ")
     assert task_counts(searched[-1], "user_id")[0] > 15
+
+
+def test_a_backtest_repeats_ratings_after_their_last_shuffle(inputs, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 0)
+    found = backtest_by_year(inputs.valid_ratings(), inputs.movies())
+    assert "Generate" not in physical_plan(found).split("Exchange hashpartitioning(movie_id", 1)[1]
+    assert_matches_sql(found, inputs.folder, accuracy_sql.YEARLY_BACKTEST)
