@@ -133,3 +133,19 @@ def test_a_backtest_repeats_ratings_after_their_last_shuffle(inputs, no_broadcas
     found = backtest_by_year(inputs.valid_ratings(), inputs.movies())
     assert "Generate" not in physical_plan(found).split("Exchange hashpartitioning(movie_id", 1)[1]
     assert_matches_sql(found, inputs.folder, accuracy_sql.YEARLY_BACKTEST)
+
+
+def test_several_tiles_share_one_copy_of_the_heads(spark, inputs, monkeypatch):
+    dealt, block_factors = [], similarity.block_factors
+
+    def count_blocks(entries, activity, tiles):
+        dealt.append((entries.select("block").distinct().count(), tiles))
+        return block_factors(entries, activity, tiles)
+
+    monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 1_000)
+    monkeypatch.setattr(similarity, "_LARGEST_MOVIE_SHARE", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(similarity, "block_factors", count_blocks)
+    assert_matches_sql(serving.similar_movies(spark, inputs.folder), inputs.folder, serving_sql.SIMILAR_MOVIES)
+    [(blocks, tiles)] = dealt
+    assert blocks < tiles / 4
