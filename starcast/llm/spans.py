@@ -140,6 +140,8 @@ class SpanScanner(Saveable):
             "text", "spans", key.alias("key"), (key % HELD_OUT_ONE_IN == 0).alias("held_out")
         )
         draw = F.xxhash64("key", *Span._fields)
+        # Texts that come from Python would otherwise start a second worker for each core, which Spark then keeps.
+        texts = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
         sample = texts.mapInArrow(propose, _EXAMPLE).orderBy(draw).limit(max_candidates).toArrow()
         if len(sample.group_by(["held_out", "is_true"]).aggregate([])) < 4:
             raise ValueError("Too few labelled texts: training and calibration each need true and false candidates.")

@@ -9,11 +9,12 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Sequence
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ ID_TYPE, ID_BYTES = "<u4", 4
 # A whole batch at a time, because a larger slice repeats more of its words.
 ENCODING_SLICE_BYTES = 2 * BATCH_BYTES
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 32
+_SLOTS = 1 << 20
 _WORDS_PER_CALL = 256
 
 # First bytes of UTF-8 characters among which there is white space, besides the ASCII controls.
@@ -68,20 +70,35 @@ def _word_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class WordMemory:
-    """Remembers the ids of a bounded number of short words; those seen first are mostly the frequent ones."""
+    """Remembers the ids of a bounded number of short words; those seen first are mostly the frequent ones.
+
+    Every worker keeps one, so they lie in two Arrow arrays and not in a Python object each. A word's
+    hash picks the slot that holds its position. The first word to reach a slot keeps it.
+    """
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+        self._slots = np.zeros(_SLOTS, np.int32)
+        # Free slots point to the empty word, which has no ids.
+        self._words = self._ids = pa.array([b""], pa.binary())
 
     def ids(self, words: Sequence[bytes], encode: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
         """The ids of `words`, of which only the unknown ones go to `encode`."""
-        found = list(map(self._known.get, words))
-        new_words = [word for word, ids in zip(words, found) if ids is None]
-        new_ids = encode(new_words)
-        short = ((word, ids) for word, ids in zip(new_words, new_ids) if len(word) <= _LONGEST_REMEMBERED)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        fresh = iter(new_ids)
-        return pa.array([next(fresh) if ids is None else ids for ids in found], pa.binary())
+        asked, slots = pa.array(words, pa.binary()), np.fromiter(map(hash, words), np.int64, len(words)) % _SLOTS
+        at = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(at), asked).to_numpy(zero_copy_only=False))
+        new_words = asked.take(unknown)
+        new_ids = pa.array(encode(objects(new_words)), pa.binary())
+        order = np.arange(len(words))
+        order[unknown] = len(words) + np.arange(len(unknown))
+        self._remember(new_words, new_ids, slots[unknown])
+        return pa.concat_arrays([self._ids.take(at), new_ids]).take(order)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        fitting = np.flatnonzero((np.diff(raw(words)[1]) <= _LONGEST_REMEMBERED) & (self._slots[slots] == 0))
+        if len(kept := fitting[: _REMEMBERED_WORDS - len(self._words)]):
+            self._slots[slots[kept]] = len(self._words) + np.arange(len(kept))
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
 
 
 class JsonTokenizer:
@@ -96,7 +113,7 @@ class JsonTokenizer:
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text; none for a null or empty one."""
         encoder = self._encoder
-        return map_slices(text, lambda texts: encode_by_words(texts, encoder.get()), "binary", ENCODING_SLICE_BYTES)
+        return map_slices(text, lambda texts: encode_by_words(texts, encoder.get()), "binary")
 
 
 def _keeps_words_apart(definition: dict) -> bool:
