@@ -4,6 +4,9 @@ Each pass deals users into leaves of bounded size, and a task searches one leaf.
 take turns. In one, planes halfway between random pairs of users give each vector a code whose first
 bits tend to agree for close vectors, and leaves are cut from the order of the codes. In the other,
 the neighbors found for a user meet each other (Dong, Charikar and Li 2011).
+
+Every pass ships the vectors again, and the passes needed rise with the number of leaves in an order.
+So more users first make those leaves larger, up to a bound, and only then more numerous.
 """
 
 from __future__ import annotations
@@ -27,6 +30,12 @@ from starcast.toolkit.sizing import tasks_for_work
 LEAF_SIZE = 2_048
 LEAVES_PER_TASK = 128
 _ORDERS_PER_PASS = 4
+_LEAVES_PER_ORDER = 16
+_MOST_GROWTH = 32
+_USERS_PER_STRIP = 64
+_CANDIDATES_PER_ROW = 512
+# A dimension that fewer of the candidates use is cheaper to multiply entry by entry.
+_DENSE_SHARE = 1 / 16
 _CODE_BITS = 56
 _PROBES = 512
 _SAME_DISTANCE = 1e-9
@@ -98,8 +107,9 @@ def _coded(vectors: DataFrame, anchors: pa.Table, seed: int, attempt: int) -> Da
 
 
 def _leaves_by_code(coded: DataFrame, n_users: int) -> DataFrame:
+    size = min(max(LEAF_SIZE, math.ceil(n_users / _LEAVES_PER_ORDER)), _MOST_GROWTH * LEAF_SIZE)
     # Every order takes up exactly n_users positions, so no leaf straddles two of them.
-    scaled = (F.col("position") - 1).cast("decimal(20)") * math.ceil(n_users / LEAF_SIZE)
+    scaled = (F.col("position") - 1).cast("decimal(20)") * math.ceil(n_users / size)
     leaf = F.call_function("div", scaled, F.lit(max(n_users, 1)))
     return with_position(coded, ["code", "user_id"]).select(leaf.alias("leaf"), "user_id")
 
@@ -123,10 +133,49 @@ def _closest_pairs(users: pa.Table, others: pa.Table, k: int) -> pa.Table:
     others = others.sort_by("user_id")
     points, candidates = SparseRows.of(users["vector"]), SparseRows.of(others["vector"])
     taken = min(k + 1, len(candidates))
-    remoteness = candidates.squared_norms() - 2 * points.inner_products(candidates)
-    at_other = np.argpartition(remoteness, taken - 1, axis=1)[:, :taken].ravel()
+    at_other = np.concatenate([_lowest(strip, taken) for strip in _remoteness(points, candidates)]).ravel()
     at_user = np.repeat(np.arange(len(points)), taken)
     user_ids, other_ids = users["user_id"].to_numpy()[at_user], others["user_id"].to_numpy()[at_other]
-    distances = points.take(at_user).distances(candidates.take(at_other))
+    parts = np.array_split(np.arange(len(at_user)), math.ceil(len(points) / LEAF_SIZE))
+    distances = np.concatenate([points.take(at_user[at]).distances(candidates.take(at_other[at])) for at in parts])
     pairs = pa.table({"user_id": user_ids, "neighbor_id": other_ids, "distance": distances})
     return pairs.filter(user_ids != other_ids)
+
+
+def _remoteness(points: SparseRows, candidates: SparseRows) -> Iterator[np.ndarray]:
+    """For a few points at a time, their squared distance from every candidate, less their own squared norm."""
+    dimensions, uses = np.unique(candidates.indices, return_counts=True)
+    common = dimensions[uses >= _DENSE_SHARE * len(candidates)]
+    left = np.column_stack([points.dense(common), np.ones(len(points))])
+    right = np.vstack([-2 * candidates.dense(common).T, candidates.squared_norms()])
+
+    rare = np.flatnonzero(~np.isin(candidates.indices, common))
+    rare = rare[np.argsort(candidates.indices[rare], kind="stable")]
+    first, last = (np.searchsorted(candidates.indices[rare], points.indices, side) for side in ("left", "right"))
+    rows, holders, values = points.rows, candidates.rows[rare], -2 * candidates.values[rare]
+    room = np.empty((_USERS_PER_STRIP, len(candidates)))
+    for start in range(0, len(points), _USERS_PER_STRIP):
+        stop = min(start + _USERS_PER_STRIP, len(points))
+        strip = np.matmul(left[start:stop], right, out=room[: stop - start])
+        entries = np.arange(*np.searchsorted(rows, [start, stop]))
+        counts = last[entries] - first[entries]
+        own = np.repeat(entries, counts)
+        met = np.arange(len(own)) + np.repeat(last[entries] - np.cumsum(counts), counts)
+        np.add.at(strip.ravel(), (rows[own] - start) * len(candidates) + holders[met], points.values[own] * values[met])
+        yield strip
+
+
+def _lowest(values: np.ndarray, k: int) -> np.ndarray:
+    """The columns of the `k` lowest values in each row.
+
+    A long row is folded first. Its lowest values lie in the `k` stacks with the lowest minimum, or in the rest.
+    """
+    layers, width = values.shape[1] // _CANDIDATES_PER_ROW, _CANDIDATES_PER_ROW
+    if layers < 2 or k >= width:
+        return np.argpartition(values, k - 1, axis=1)[:, :k].copy()
+    minima = values[:, : layers * width].reshape(len(values), layers, width).min(axis=1)
+    stacks = np.argpartition(minima, k - 1, axis=1)[:, :k, None] + width * np.arange(layers)
+    rest = np.tile(np.arange(layers * width, values.shape[1]), (len(values), 1))
+    columns = np.hstack([stacks.reshape(len(values), -1), rest])
+    best = np.argpartition(np.take_along_axis(values, columns, axis=1), k - 1, axis=1)[:, :k]
+    return np.take_along_axis(columns, best, axis=1)
