@@ -268,10 +268,14 @@ def cell_deviations(ratings: DataFrame, model: AdditiveModel, movies: DataFrame)
 
 def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     """The count `n` and sum `total` of ratings per key. A missing rating stops the job."""
+    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(checked_rating()).alias("total"))
+
+
+def checked_rating() -> Column:
+    """The rating. A missing one stops the job."""
     rating = F.col("rating")
     refusal = F.raise_error("Cannot fit on a missing rating; set invalid ratings aside first.")
-    checked = F.when(is_missing(rating), refusal).otherwise(rating)
-    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(checked).alias("total"))
+    return F.when(is_missing(rating), refusal).otherwise(rating)
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

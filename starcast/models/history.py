@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.metrics import or_zero, shrunk_mean
-from starcast.functions.ratings import CELL_KEY, RATING_COLUMNS
-from starcast.models.additive import SHRUNK, Lambdas, add_up, rating_totals
-from starcast.operators.enrich import with_genre_key
+from starcast.functions.ratings import RATING_COLUMNS, genre_key
+from starcast.models.additive import SHRUNK, Lambdas, checked_rating
 from starcast.session import run_together
-from starcast.toolkit.joins import Lookup, lookup
-from starcast.toolkit.ordering import with_earlier_sums
 from starcast.toolkit.scratch import materialize
+from starcast.toolkit.timeline import Timeline, with_periods
 
-_TIME, _SUMS = "rated_at", ["n", "total"]
+_TIME = "rated_at"
 
 
 def effects_before_each_rating(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:
@@ -24,27 +22,25 @@ def effects_before_each_rating(ratings: DataFrame, movies: DataFrame, lambdas: L
     rating adds the residual that it left under its own terms, so later ratings never change a row.
     One without a `br` adds 0 but is counted. An effect without a past is 0.
 
-    Ratings are summed per key and second first, and no key's history has to fit in a task.
+    The ratings are shuffled by time, by movie and by user, and take their terms along. No key's
+    history has to fit in a task.
     """
-    n, total, by_movie, by_user = F.col("earlier_n"), F.col("earlier_total"), ["movie_id", _TIME], ["user_id", _TIME]
-    seconds = materialize(rating_totals(ratings, *by_movie))
-    overall, of_movie = run_together(
-        ratings.sparkSession,
-        lambda each: with_earlier_sums(*each, _TIME, _SUMS),
-        [(add_up(seconds, [_TIME]), []), (with_genre_key(seconds, movies), ["movie_id"])],
+    overall, by_movie, by_user = run_together(
+        ratings.sparkSession, lambda key: Timeline(ratings, _TIME, key), [None, "movie_id", "user_id"]
     )
-    of_movie = Lookup(seconds, _TIME)(of_movie, overall.select(_TIME, F.try_divide(total, n).alias("br")))
-    mf = or_zero(F.try_divide(total, n) - F.col("br")).alias("mf")
-    of_movie = of_movie.select(*by_movie, "genre_key", n.alias("n_movie"), "br", mf)
-    rated = materialize(lookup(ratings.select(*RATING_COLUMNS), by_movie, of_movie))
-
-    residuals = rated.withColumns({"n": F.lit(1), "total": or_zero(F.col("rating") - F.col("br") - F.col("mf"))})
-    cells = materialize(add_up(residuals, [*CELL_KEY, _TIME]))
-    of_user = with_earlier_sums(add_up(cells, by_user), ["user_id"], _TIME, _SUMS)
-    of_user = of_user.select(*by_user, n.alias("n_user"), shrunk_mean(total, n, lambdas.user).alias("uf"))
-    left = lookup(cells, by_user, of_user).withColumn("total", F.col("total") - F.col("n") * F.col("uf"))
-    of_cell = with_earlier_sums(left, CELL_KEY, _TIME, _SUMS).select(
-        *CELL_KEY, _TIME, "n_user", n.alias("n_guk"), "uf", shrunk_mean(total, n, lambdas.guk).alias("gf")
-    )
-    features = lookup(rated, [*CELL_KEY, _TIME], of_cell)
+    placed, one, total = with_periods(ratings.select(*RATING_COLUMNS), _TIME), F.lit(1), F.col("total")
+    rows = overall.with_past(overall.gathered(placed), {"n": one, "total": checked_rating()}, source=placed)
+    rows = rows.withColumn("br", F.try_divide(total, "n")).drop("n", "total")
+
+    rows = by_movie.gathered(rows, movies.select("movie_id", "genres"), source=ratings)
+    rows = by_movie.with_past(rows, {"n_movie": one, "total": F.col("rating")}, source=placed)
+    mf = or_zero(F.try_divide(total, "n_movie") - F.col("br"))
+    rows = rows.withColumns({"mf": mf, "genre_key": genre_key()}).drop("total", "genres")
+
+    left = or_zero(F.col("rating") - F.col("br") - F.col("mf"))
+    rows = by_user.gathered(materialize(rows) if by_user.has_hot_keys else rows)
+    rows = by_user.with_past(rows, {"n_user": one, "total": left})
+    rows = rows.withColumn("uf", shrunk_mean(total, F.col("n_user"), lambdas.user)).drop("total")
+    rows = by_user.with_past(rows, {"n_guk": one, "total": left - F.col("uf")}, by=["genre_key"])
+    features = rows.withColumn("gf", shrunk_mean(total, F.col("n_guk"), lambdas.guk))
     return features.select(*RATING_COLUMNS, "n_movie", "n_user", "n_guk", "br", "mf", "uf", "gf")

@@ -74,13 +74,20 @@ class PerKey(_KeyedShuffle):
         """The result of `add_up`, which groups by the keys and more, and in which a row costs as much as `weight`."""
         if fits_broadcast(self._probe):
             return add_up(rows)
-        n_tasks = max(self._tasks_needed(weight), self._cores)
-        if not self._hot_keys:
+        n_tasks, is_hot = self.n_tasks(weight), self.is_hot()
+        if is_hot is None:
             return add_up(rows.repartition(n_tasks, *self._keys))
-        is_hot = self._key_hash().isin(list(self._hot_keys))
         others = add_up(rows.filter(~is_hot).repartition(n_tasks, *self._keys))
         return others.unionByName(add_up(rows.filter(is_hot))).repartition(n_tasks, *self._keys)
 
+    def n_tasks(self, weight: float = 1) -> int:
+        """How many tasks the rows need."""
+        return max(self._tasks_needed(weight), self._cores)
+
+    def is_hot(self) -> Column | None:
+        """Whether a row's key would crowd a task; None if no key would."""
+        return self._key_hash().isin(list(self._hot_keys)) if self._hot_keys else None
+
 
 class Lookup(_KeyedShuffle):
     """Attaches tables with one row per key to rows that derive from `probe`.

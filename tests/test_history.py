@@ -1,12 +1,20 @@
 """Running sums, and the effects that were known before each rating."""
 
+import random
+import re
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starcast.models.history import effects_before_each_rating
 from starcast.plans.fitting import point_in_time_features
+from starcast.plans.fitting_sql import POINT_IN_TIME_FEATURES
+from starcast.sources.inputs import Inputs
+from starcast.toolkit import joins
 from starcast.toolkit.ordering import with_earlier_sums
 from tests.datasets import write_tables
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 
 
 def test_running_sums_carry_a_hot_key_over_many_ranges(spark, settings):
@@ -29,3 +37,36 @@ def test_a_worked_history(spark, tmp_path):
         (*third, 1, 3, 3, 2.0, 2.0, -6 / 8, -6 / 8),
     ]
     assert_same_rows(point_in_time_features(spark, folder), expected)
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """Made-up ratings in which one user, one movie and one second each hold a third."""
+    chance = random.Random(4)
+
+    def key(n_values):
+        return 0 if chance.random() < 1 / 3 else chance.randrange(-n_values, n_values)
+
+    ratings = [(key(200), key(40), chance.randint(1, 10) / 2, key(2_000)) for _ in range(6_000)]
+    movies = [(movie, "Title", f"Genre {movie % 5}") for movie in range(-30, 30)]
+    return Inputs(spark, write_tables(tmp_path_factory.mktemp("crowded"), ratings=ratings, movies=movies))
+
+
+def test_a_history_shuffles_the_ratings_three_times(crowded, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 0)
+    found = effects_before_each_rating(crowded.valid_ratings(), crowded.movies())
+    # One of the shuffles by movie is the catalog's.
+    shuffles = re.findall(r"Exchange \w+partitioning\((\w+)", physical_plan(found))
+    assert sorted(shuffles) == ["_hot_period", "movie_id", "movie_id", "user_id"]
+    assert_matches_sql(found, crowded.folder, POINT_IN_TIME_FEATURES)
+
+
+def test_crowded_users_movies_and_seconds_are_exact(crowded, no_broadcast):
+    found = effects_before_each_rating(crowded.valid_ratings(), crowded.movies())
+    assert_matches_sql(found, crowded.folder, POINT_IN_TIME_FEATURES)
+
+
+def test_the_earliest_and_latest_possible_seconds_have_their_place(spark, tmp_path):
+    times = [-(2**63), -(2**63), 1 - 2**63, 2**63 - 1]
+    found = point_in_time_features(spark, write_tables(tmp_path, ratings=[(1, 1, 4.0, time) for time in times]))
+    assert_same_rows(found.select("rated_at", "n_movie", "n_guk"), [(at, n, n) for at, n in zip(times, (0, 0, 2, 3))])
