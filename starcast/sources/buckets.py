@@ -7,6 +7,7 @@ entry touches no file, and any later session can open the folder again.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,8 +15,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.toolkit.files import Folder
-from starcast.toolkit.sizing import files_for, tasks_for
+from starcast.toolkit.sizing import files_for, fits_broadcast, tasks_for
 
+# One task sorts a bucket when it is written and when it is joined, and compressed bytes say little about that memory.
+ROWS_PER_BUCKET = 500_000
 # The task of a bucket also takes its share of the rows that are looked up, so a bucket is smaller than a file.
 _BUCKETS_PER_FILE = 4
 _MOST_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
@@ -24,8 +27,7 @@ _MOST_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int | None = None) -> int:
     """Write a new folder with one sorted file per bucket. Return their number, which by default follows the size."""
     spark = rows.sparkSession
-    most = int(spark.conf.get(_MOST_BUCKETS_SETTING))
-    n_buckets = n_buckets or min(most, max(tasks_for(rows), _BUCKETS_PER_FILE * (files_for(rows) - 1)))
+    n_buckets = n_buckets or min(int(spark.conf.get(_MOST_BUCKETS_SETTING)), _buckets_for(rows))
     writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, "parquet", path=Folder(spark, path).full_path)
@@ -42,6 +44,11 @@ def read_bucketed(spark: SparkSession, path: str, keys: Sequence[str], n_buckets
         return spark.table(name)
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    by_bytes = max(tasks_for(rows), _BUCKETS_PER_FILE * (files_for(rows) - 1))
+    return by_bytes if fits_broadcast(rows) else max(by_bytes, math.ceil(rows.count() / ROWS_PER_BUCKET))
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"starcast_{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from starcast.plans import steps
 from starcast.sources.buckets import read_bucketed, write_bucketed
 from starcast.sources.inputs import Inputs
 from starcast.toolkit.joins import BucketedLookup
+from starcast.toolkit.scratch import materialize
 from tests.helpers import assert_same_rows, physical_plan
 from tests.test_building_blocks import largest_partition_share
 
@@ -63,3 +64,13 @@ def test_one_key_reads_one_bucket_and_an_empty_table_can_be_saved(spark, setting
     found = saved(spark, spark.range(99).toDF("key"), tmp_path / "full", 5).filter("key = 42")
     assert "SelectedBucketsCount: 1 out of 5" in physical_plan(found) and found.count() == 1
     assert saved(spark, spark.range(0).toDF("key"), tmp_path / "empty", 5).isEmpty()
+
+
+def rows_in_largest_bucket(table):
+    return table.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
+def test_buckets_follow_the_rows_of_a_table_that_compresses_well(spark, no_broadcast, tmp_path):
+    table = materialize(spark.range(0, 1_200_000, numPartitions=1).selectExpr("id DIV 1000 AS key"))
+    loaded = read_bucketed(spark, f"{tmp_path}/t", ["key"], write_bucketed(table, f"{tmp_path}/t", ["key"]), "key long")
+    assert rows_in_largest_bucket(loaded) < 500_000 and loaded.count() == 1_200_000
