@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.models.additive import AdditiveModel, fit_standard_model
-from starcast.plans import steps
+from starcast.plans import steps, streams, streams_sql
+from starcast.sources import buckets
 from starcast.sources.buckets import read_bucketed, write_bucketed
 from starcast.sources.inputs import Inputs
 from starcast.toolkit.joins import BucketedLookup
 from starcast.toolkit.scratch import materialize
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 from tests.test_building_blocks import largest_partition_share
 
 
@@ -74,3 +75,15 @@ def test_buckets_follow_the_rows_of_a_table_that_compresses_well(spark, no_broad
     table = materialize(spark.range(0, 1_200_000, numPartitions=1).selectExpr("id DIV 1000 AS key"))
     loaded = read_bucketed(spark, f"{tmp_path}/t", ["key"], write_bucketed(table, f"{tmp_path}/t", ["key"]), "key long")
     assert rows_in_largest_bucket(loaded) < 500_000 and loaded.count() == 1_200_000
+
+
+@pytest.fixture
+def small_buckets(monkeypatch, no_broadcast):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 200)
+
+
+def test_a_stream_is_answered_exactly_from_buckets_of_few_rows(spark, sample_dir, small_buckets, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    answers = streams.stream_forecast_requests(spark, sample_dir)
+    assert_matches_sql(answers, sample_dir, streams_sql.STREAM_FORECAST_REQUESTS)
+    assert rows_in_largest_bucket(AdditiveModel.load(spark, f"{tmp_path}/model").tables["gf"]) < 300
