@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.jobs.splitting import Holdout
+from starcast.jobs.training import tune_and_save
 from starcast.models.additive import AdditiveModel, fit_standard_model
-from starcast.plans import steps, streams, streams_sql
+from starcast.plans import steps, streams, streams_sql, tuning_sql
 from starcast.sources import buckets
 from starcast.sources.buckets import read_bucketed, write_bucketed
 from starcast.sources.inputs import Inputs
@@ -87,3 +89,9 @@ def test_a_stream_is_answered_exactly_from_buckets_of_few_rows(spark, sample_dir
     answers = streams.stream_forecast_requests(spark, sample_dir)
     assert_matches_sql(answers, sample_dir, streams_sql.STREAM_FORECAST_REQUESTS)
     assert rows_in_largest_bucket(AdditiveModel.load(spark, f"{tmp_path}/model").tables["gf"]) < 300
+
+
+def test_a_tuned_model_is_saved_in_buckets_of_few_rows(spark, sample_dir, small_buckets, tmp_path):
+    summary = tune_and_save(Holdout.drawn(Inputs(spark, sample_dir)), str(tmp_path))
+    assert_matches_sql(summary, sample_dir, tuning_sql.TUNE_AND_REFIT)
+    assert rows_in_largest_bucket(AdditiveModel.load(spark, f"{tmp_path}/model").tables["gf"]) < 300
