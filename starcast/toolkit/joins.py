@@ -19,6 +19,7 @@ ROWS_PER_STRIP = 500
 TILES_PER_TASK = 64
 _PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 12
+_ROUTES_TO_BUCKETS = 1 << 15
 _SALT, _STORED, _HOT = "_salt", "_stored", "_hot"
 
 
@@ -127,9 +128,7 @@ class Lookup(_KeyedShuffle):
         return side.repartition(self._partitions, *self._join_keys) if self._tasks_needed() > self._cores else side
 
     def _salted(self, rows: DataFrame) -> DataFrame:
-        # The input partition is the same on a retry and, unlike a hash of the row, it also tells
-        # apart copies of one row.
-        return rows.withColumn(_SALT, F.spark_partition_id() % self._salts()) if self._hot_keys else rows
+        return _with_salt(rows, self._salts()) if self._hot_keys else rows
 
     def _asked_for(self, table: DataFrame) -> DataFrame:
         if fits_broadcast(self._probe):
@@ -200,13 +199,25 @@ class BucketedLookup(Lookup):
         stored = self._asked_for(table).select(*self._keys, F.struct(*values))
         stored = stored.toDF(*(_STORED + key for key in self._keys), _STORED)
         matches = [~is_hot, *(route == F.col(_STORED + key) for key, route in routes.items())]
-        joined, found = rows.withColumn(_SALT, F.spark_partition_id()).join(stored, matches, "left"), F.col(_STORED)
+        joined, found = _with_salt(rows, F.lit(_ROUTES_TO_BUCKETS)).join(stored, matches, "left"), F.col(_STORED)
         if hot_keys:
             hot = measured(table.filter(is_hot).select(*self._keys, F.struct(*values).alias(_HOT)))
             joined, found = super().__call__(joined, hot), F.coalesce(found, _HOT)
         return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
 
 
+def _with_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """Give each row a number below `salts` that is the same on a retry.
+
+    A hash of its whole numbers, such as ids and times, spreads the rows of a key that lie together in one
+    input partition, and the partition tells apart copies of one row. Doubles are left out of the hash,
+    since the last digits of a sum can differ on a retry.
+    """
+    numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint") and rows.columns.count(name) == 1]
+    scattered = F.hash(F.lit(0), *numbers).cast("long") + F.spark_partition_id()
+    return rows.withColumn(_SALT, F.pmod(scattered, salts).cast("int"))
+
+
 def lookup(rows: DataFrame, keys: str | Sequence[str], *tables: DataFrame, how: str = "left") -> DataFrame:
     """Join tables that have one row per key to `rows`; see `Lookup`."""
     return Lookup(rows, keys)(rows, *tables, how=how)

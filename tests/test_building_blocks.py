@@ -45,6 +45,15 @@ def test_a_lookup_spreads_hot_keys_that_a_plain_join_does_not(spark, skewed, no_
     assert largest_partition_share(lookup(skewed, "key", table)) < 1 / 5
 
 
+def test_a_lookup_spreads_a_hot_key_whose_rows_lie_together(spark, no_broadcast, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(-10_000, 10_000, numPartitions=2).selectExpr("greatest(id, 0) AS key", "id")
+    table = spark.range(500).selectExpr("id AS key", "-id AS value")
+    joined, plain = lookup(rows, "key", table), rows.join(table, "key", "left")
+    assert_same_rows(joined, plain)
+    assert largest_partition_share(plain) > 1 / 2 and largest_partition_share(joined) < 1 / 4
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark, skewed, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10000"})
     small, large = (spark.range(size).toDF("key") for size in (100, 100_000))

@@ -62,6 +62,15 @@ def test_hot_and_null_keys_are_spread_over_the_buckets(spark, settings, tmp_path
     assert largest_partition_share(plain) > 1 / 3 and largest_partition_share(joined) < 1 / 4
 
 
+def test_a_hot_key_whose_rows_lie_together_is_spread_over_the_buckets(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20000"})
+    table = saved(spark, spark.range(50_000).selectExpr("id AS key", "1 - id AS value"), tmp_path / "table", 8)
+    rows = spark.range(-10_000, 10_000, numPartitions=2).selectExpr("greatest(id, 0) AS key", "id")
+    joined, plain = BucketedLookup(rows, "key")(rows, table), rows.join(table, "key", "left")
+    assert_same_rows(joined, plain)
+    assert largest_partition_share(plain) > 1 / 2 and largest_partition_share(joined) < 1 / 4
+
+
 def test_one_key_reads_one_bucket_and_an_empty_table_can_be_saved(spark, settings, tmp_path):
     settings({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
     found = saved(spark, spark.range(99).toDF("key"), tmp_path / "full", 5).filter("key = 42")
