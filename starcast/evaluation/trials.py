@@ -106,7 +106,8 @@ class SplitCells:
     def model(self, lambdas: Lambdas) -> AdditiveModel:
         """The standard model of the training side, from the very sums that its errors are measured on."""
         sums = self.rows.select(*CELL_KEY, self.trial["train_n"].alias("n"), self.trial["train_sum"].alias("total"))
-        return with_cell_effects(self.movie_model(), sums.filter(F.col("n") > 0), lambdas)
+        trained = sums.filter(F.col("n") > 0)
+        return with_cell_effects(self.movie_model(), PerKey(trained, "user_id").dealt(trained), lambdas)
 
 
 def trial_cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[Trial]) -> DataFrame:

@@ -19,7 +19,7 @@ from starcast.models.additive import (
 from starcast.operators.enrich import with_genre_key
 from starcast.sources.inputs import feed_ratings
 from starcast.sources.tables import Table, Versions
-from starcast.toolkit.joins import lookup
+from starcast.toolkit.joins import PerKey, lookup
 from starcast.toolkit.reshape import stack
 from starcast.toolkit.scratch import materialize, scratch_scope
 
@@ -101,7 +101,9 @@ def add_ratings(model: AdditiveModel, earlier: DataFrame, new: DataFrame, movies
         )
         for rows, n, level in ((earlier, 0, "old_mean"), (new, 1, "rating"))
     ]
-    cells = add_up(stack([model.tables["gf"].drop("gf"), *changes]), CELL_KEY)
+    saved = model.tables["gf"].drop("gf")
+    users = stack([rows.select("user_id") for rows in (saved, earlier, new)])
+    cells = PerKey(users, "user_id")(stack([saved, *changes]), lambda rows: add_up(rows, CELL_KEY))
     return with_cell_effects(model_of_movie_totals(after), cells, model.lambdas)
 
 

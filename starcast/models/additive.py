@@ -230,7 +230,10 @@ def model_of_movie_totals(totals: DataFrame) -> AdditiveModel:
 
 
 def with_cell_effects(model: AdditiveModel, cells: DataFrame, lambdas: Lambdas) -> AdditiveModel:
-    """Add `uf` and `gf` to a model, from each cell's count `n` and sum `total` of residuals."""
+    """Add `uf` and `gf` to a model, from each cell's count `n` and sum `total` of residuals.
+
+    A task sorts all its cells, so they should come as `PerKey` lays them out by user.
+    """
     _, user_effect, cell_effect = lambdas.effects()
     is_first = F.row_number().over(Window.partitionBy("user_id").orderBy("genre_key")) == 1
     fitted = materialize(personal_effects(cells.withColumn("is_first", is_first), lambdas))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS, genre_key, hashed_uniform, rating_digest
-from starcast.toolkit.joins import Lookup
+from starcast.toolkit.joins import Lookup, PerKey
 from starcast.toolkit.ordering import RankedValue, ranks_in_histogram, values_at_ranks
 from starcast.toolkit.reshape import repeat_rows, stack
 from starcast.toolkit.scratch import materialize
@@ -136,11 +136,15 @@ def flag_unseen(draw: DataFrame) -> DataFrame:
 
 
 def _undrawn_totals(draw: DataFrame) -> DataFrame:
-    """From one scan, `n` and `total` of the undrawn ratings: for every movie, and for the users who have none."""
-    rows = draw.select("user_id", "movie_id", F.when(~F.col("drawn"), F.col("rating")).alias("undrawn"))
-    groups = rows.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id")
-    totals = groups.agg(F.count("undrawn").alias("n"), F.sum("undrawn").alias("total"))
-    return materialize(totals.filter(F.col("movie_id").isNotNull() | (F.col("n") == 0)))
+    """`n` and `total` of the undrawn ratings: for every movie, and for the users who have none.
+
+    There can be almost as many users as ratings, so they are counted in tasks that are sized by rows.
+    """
+    undrawn = ~F.col("drawn")
+    n = F.count_if(undrawn).alias("n")
+    movies = draw.groupBy("movie_id").agg(n, F.sum(F.when(undrawn, F.col("rating"))).alias("total"))
+    users = PerKey(draw, "user_id")(draw, lambda rows: rows.groupBy("user_id").agg(n))
+    return materialize(users.filter(F.col("n") == 0).unionByName(movies, allowMissingColumns=True))
 
 
 def _flag_unseen(draw: DataFrame, evidence: DataFrame) -> DataFrame:

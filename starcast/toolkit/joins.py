@@ -81,6 +81,10 @@ class PerKey(_KeyedShuffle):
         others = add_up(rows.filter(~is_hot).repartition(n_tasks, *self._keys))
         return others.unionByName(add_up(rows.filter(is_hot))).repartition(n_tasks, *self._keys)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Rows of which no key has many, laid out for a window over the keys."""
+        return rows if fits_broadcast(self._probe) else rows.repartition(self.n_tasks(), *self._keys)
+
     def n_tasks(self, weight: float = 1) -> int:
         """How many tasks the rows need."""
         return max(self._tasks_needed(weight), self._cores)

@@ -12,8 +12,9 @@ from starcast.evaluation.errors import backtest_by_year
 from starcast.evaluation.trials import SplitCells
 from starcast.evaluation.tuning import movie_curve
 from starcast.evaluation.variants import compare_variants
-from starcast.models.additive import SHRUNK, fit_effects
-from starcast.operators import similarity
+from starcast.jobs import refreshing
+from starcast.models.additive import SHRUNK, fit_effects, fit_standard_model
+from starcast.operators import similarity, splits
 from starcast.operators.enrich import with_genre_key
 from starcast.operators.profiles import busiest_guk
 from starcast.operators.splits import Split
@@ -149,3 +150,39 @@ def test_several_tiles_share_one_copy_of_the_heads(spark, inputs, monkeypatch):
     assert_matches_sql(serving.similar_movies(spark, inputs.folder), inputs.folder, serving_sql.SIMILAR_MOVIES)
     [(blocks, tiles)] = dealt
     assert blocks < tiles / 4
+
+
+def test_a_holdout_counts_its_users_in_tasks_that_follow_the_ratings(inputs, small_tasks, monkeypatch):
+    written, materialize = [], splits.materialize
+    monkeypatch.setattr(splits, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    draw = inputs.valid_ratings().withColumn("drawn", F.expr("rated_at % 7 > 2 OR movie_id = 3"))
+    rows = draw.collect()
+    users, movies = ({row[key] for row in rows if not row.drawn} for key in ("user_id", "movie_id"))
+    expected = [(*row[:4], row.user_id not in users, row.movie_id not in movies) for row in rows if row.drawn]
+    assert_same_rows(splits.flag_unseen(draw).select(*draw.columns[:4], "user_unseen", "movie_unseen"), expected)
+    assert max(task_counts(written[0], "user_id"), default=0) > 15
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch, no_broadcast):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 30)
+
+
+def most_cells_of_one_task(model):
+    return model.tables["gf"].groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_refit_sorts_its_cells_in_tasks_that_follow_their_number(inputs, tiny_tasks):
+    split, movies = halves(inputs), inputs.movies()
+    model = SplitCells.of(split, movies).once().model(SHRUNK)
+    expected = fit_effects(with_genre_key(split.train, movies), SHRUNK.effects())
+    assert_same_rows(model.coefficients(), expected.coefficients())
+    assert most_cells_of_one_task(model) < 100
+
+
+def test_a_refresh_sorts_its_cells_in_tasks_that_follow_their_number(inputs, small_tasks):
+    split, movies = halves(inputs), inputs.movies()
+    before = fit_standard_model(split.train, movies)
+    model = refreshing.add_ratings(before, split.train, split.test, movies)
+    assert_same_rows(model.coefficients(), fit_standard_model(inputs.valid_ratings(), movies).coefficients())
+    assert most_cells_of_one_task(model) < 100
