holdout_seed_stability: let all seeds share one pass over the ratings

Symptom: Each seed hashed, counted, repaired, joined and summed its own copy of the ratings, so every scan and shuffle ran five times.
Evidence: On 5 million ratings the query read 266.9 million rows in 150 stages, 92 of them scans, and shuffled 717 MB; its largest task took 159 MB.
Fix: The draw, its repair and the cell sums take several seeds and give each its own columns. Up to eight seeds go in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2382 -> 1419 s, shuffle 9.16 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 23.73 -> 6.48 GB, longest task 13 -> 28 s, peak JVM execution memory of a task 176 -> 185 MB; at 6 GB of input CPU 12850 -> 6413 s, shuffle 57.94 -> 25.89 GB, spill 11.96 -> 0.00 GB, read 161.08 -> 42.11 GB, longest task 19 -> 36 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 2777 -> 1438 s, shuffle 9.99 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 30.90 -> 8.24 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 101 -> 185 MB.

@@ -21,6 +21,8 @@ from starcast.toolkit.reshape import stack, tabulate
 from starcast.toolkit.scratch import leaves_only_result, materialize
 from starcast.toolkit.sizing import spread_if_small
 
+# Each seed adds columns to the sums, and Spark compiles no stage that has more than 100.
+SEEDS_PER_PASS = 8
 _BOOTSTRAP_GROUPS = 4_096
 _LARGEST_BOOTSTRAP_WEIGHT = 12
 
@@ -89,16 +91,22 @@ def seed_stability(
     lambdas: Lambdas = SHRUNK,
     target: float = TARGET_RMSE,
 ) -> DataFrame:
-    """Repeat the holdout and the fit for each seed, to see how much of the error is luck."""
+    """Repeat the holdout and the fit for each seed, to see how much of the error is luck.
 
-    @leaves_only_result
-    def measure(seed: int) -> DataFrame:
-        cells = SplitCells.of(holdout_split(ratings, fraction, seed), movies)
-        trial = cells.trial
-        figures = {"n_train": trial.n(TRAIN), "n_validation": trial.n(TEST), "rmse": trial.rmse(TEST, lambdas)}
-        return tabulate(cells.rows, [{"seed": seed, **figures}])
+    Up to SEEDS_PER_PASS seeds share their scans and shuffles.
+    """
 
-    return stack(run_together(ratings.sparkSession, measure, seeds)).withColumn("meets_target", F.col("rmse") < target)
+    @leaves_only_result
+    def measure(group: tuple[int, ...]) -> DataFrame:
+        cells = SplitCells.of(holdout_split(ratings, fraction, group), movies)
+        figures = [
+            {"seed": seed, "n_train": trial.n(TRAIN), "n_validation": trial.n(TEST), "rmse": trial.rmse(TEST, lambdas)}
+            for seed, trial in zip(group, cells.trials)
+        ]
+        return tabulate(cells.rows, figures)
+
+    groups = [tuple(seeds)[at : at + SEEDS_PER_PASS] for at in range(0, len(seeds), SEEDS_PER_PASS)]
+    return stack(run_together(ratings.sparkSession, measure, groups)).withColumn("meets_target", F.col("rmse") < target)
 
 
 def backtest_by_year(ratings: DataFrame, movies: DataFrame, lambdas: Lambdas = SHRUNK) -> DataFrame:

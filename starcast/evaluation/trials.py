@@ -78,22 +78,28 @@ class Trial:
 
 @dataclass(frozen=True)
 class SplitCells:
-    """The cells of a single split, the trial that reads them, the name of each side's set, and the movies' sums."""
+    """The cells of a split, each draw's trial that reads them, the name of each side's set, and the movies' sums."""
 
     rows: DataFrame
-    trial: Trial
+    trials: Sequence[Trial]
     datasets: Mapping[str, str]
     per_movie: DataFrame
 
     @classmethod
     def of(cls, split: Split, movies: DataFrame | None) -> SplitCells:
         """Reduce a split to cells; see `trial_cells`."""
-        trial, datasets = Trial(split.held_out), {TRAIN: split.train_name, TEST: split.test_name}
+        (rows, trials), datasets = _as_trials(split), {TRAIN: split.train_name, TEST: split.test_name}
         if split.movie_totals is None:
-            per_movie = _movie_sums(split.rows, [trial])
+            per_movie = _movie_sums(rows, trials)
         else:
-            per_movie = materialize(split.movie_totals.toDF("movie_id", *map(trial.name, ("movie_n", "movie_total"))))
-        return cls(_cells(split.rows, movies, [trial], per_movie), trial, datasets, per_movie)
+            names = [trial.name(figure) for trial in trials for figure in ("movie_n", "movie_total")]
+            per_movie = materialize(split.movie_totals.toDF("movie_id", *names))
+        return cls(_cells(rows, movies, trials, per_movie), trials, datasets, per_movie)
+
+    @property
+    def trial(self) -> Trial:
+        """The trial of the first draw, which for most splits is the only one."""
+        return self.trials[0]
 
     def once(self) -> SplitCells:
         """Compute the cells now, for several figures to share."""
@@ -101,7 +107,8 @@ class SplitCells:
 
     def movie_model(self) -> AdditiveModel:
         """The model `br + mf` of the training side."""
-        return model_of_movie_totals(self.per_movie.toDF("movie_id", "n", "total").filter(F.col("n") > 0))
+        sums = self.per_movie.select("movie_id", self.trial["movie_n"], self.trial["movie_total"])
+        return model_of_movie_totals(sums.toDF("movie_id", "n", "total").filter(F.col("n") > 0))
 
     def model(self, lambdas: Lambdas) -> AdditiveModel:
         """The standard model of the training side, from the very sums that its errors are measured on."""
@@ -119,6 +126,19 @@ def trial_cells(ratings: DataFrame, movies: DataFrame | None, trials: Sequence[T
     return _cells(ratings, movies, trials, _movie_sums(ratings, trials))
 
 
+def _as_trials(split: Split) -> tuple[DataFrame, list[Trial]]:
+    """A split's rows, and a trial for each draw.
+
+    Few draws hold out any one row, so a list of their numbers is narrower to shuffle and sort than a column for each.
+    """
+    if len(split.draws) == 1:
+        return split.rows, [Trial(split.held_out)]
+    numbers = {draw: F.lit(str(draw.number)) for draw in split.draws}
+    listed = F.concat_ws(",", *(F.when(draw["dataset"] == split.test_name, number) for draw, number in numbers.items()))
+    trials = [Trial(F.find_in_set(number, "held_out_by") > 0, draw.number) for draw, number in numbers.items()]
+    return split.rows.withColumn("held_out_by", listed), trials
+
+
 def _first_alike(trial: Trial, trials: Sequence[Trial]) -> Trial:
     """The trial whose movie sums serve this one too, because it holds out the same rows."""
     return next(other for other in trials if other.held_out is trial.held_out)

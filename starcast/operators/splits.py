@@ -8,8 +8,9 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import accumulate, groupby
-from operator import itemgetter
+from functools import reduce
+from itertools import accumulate, count, groupby, takewhile
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,22 @@ _STRATA = (1, 2, 3, 4)
 _APPROXIMATE_ACCURACY = 1_000
 # Rows are bucketed by the leading hex digits of their digest, so a stratum has at most 4,096 buckets.
 _BUCKET_DIGITS = 3
+# The number of a draw, and one of its strata.
+_DrawStratum = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Draw:
+    """One of several draws from the same rows. The first has plain column names; the others add their number."""
+
+    number: int = 0
+
+    def name(self, column: str) -> str:
+        """The name of one of this draw's columns."""
+        return f"{column}_{self.number}" if self.number else column
+
+    def __getitem__(self, column: str) -> Column:
+        return F.col(self.name(column))
 
 
 @dataclass(frozen=True)
@@ -37,12 +54,14 @@ class Split:
     """Ratings whose `dataset` column holds one of two names: rows to fit on, and rows held out.
 
     `movie_totals`, where making the split gave them, are each movie's `n` and `total` of training ratings.
+    Each of several `draws` has its own `dataset`, `n` and `total`; `train` and `test` are the sets of the first.
     """
 
     rows: DataFrame
     train_name: str = "train"
     test_name: str = "validation"
     movie_totals: DataFrame | None = None
+    draws: tuple[Draw, ...] = (Draw(),)
 
     @classmethod
     def of(
@@ -90,13 +109,14 @@ class _Cutoff:
     copies: int
     quota: int
 
-    @property
-    def bucket(self) -> int:
-        return int(self.digest[:_BUCKET_DIGITS], 16)
 
+def holdout_split(
+    ratings: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int | tuple[int, ...] = HOLDOUT_SEED
+) -> Split:
+    """Hold out a share of valid ratings for validation, stratified by rating and then repaired.
 
-def holdout_split(ratings: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED) -> Split:
-    """Hold out a share of valid ratings for validation, stratified by rating and then repaired."""
+    A tuple of seeds gives a draw for each. Further draws add columns, but no scans or shuffles of the ratings.
+    """
     return repair_holdout(stratified_draw(ratings, "rating", fraction, seed))
 
 
@@ -106,15 +126,19 @@ def repair_holdout(draw: DataFrame) -> Split:
     Those go back to training, because a model cannot be judged on a key that it has never seen.
     This is decided once: rows that move back do not make a key seen.
     """
-    moves_back = F.col("user_unseen") | F.col("movie_unseen")
-    dataset = F.when(moves_back, "train").otherwise("validation").alias("dataset")
-    evidence = _undrawn_totals(draw)
-    judged = materialize(_flag_unseen(draw, evidence).select(dataset, *RATING_COLUMNS))
-    undrawn = draw.filter(~F.col("drawn")).select(F.lit("train").alias("dataset"), *RATING_COLUMNS)
-    returned = judged.filter(F.col("dataset") == "train").select("movie_id", F.lit(1), "rating")
-    totals = evidence.dropna(subset="movie_id").select("movie_id", "n", "total").union(returned)
-    totals = totals.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    return Split(undrawn.unionByName(judged), movie_totals=totals)
+    draws, evidence, datasets, returned = _draws(draw), _undrawn_totals(draw), {}, {}
+    for each in draws:
+        moves_back = each["drawn"] & (each["user_unseen"] | each["movie_unseen"])
+        datasets[each.name("dataset")] = F.when(each["drawn"] & ~moves_back, "validation").otherwise("train")
+        returned[each.name("n")] = moves_back.cast("int")
+        returned[each.name("total")] = F.when(moves_back, F.col("rating"))
+    columns = [*datasets, *RATING_COLUMNS]
+    judged = materialize(_flag_unseen(draw, evidence).withColumns(datasets | returned).select(*columns, *returned))
+    undrawn = draw.filter(~_any(each["drawn"] for each in draws)).withColumns(dict.fromkeys(datasets, F.lit("train")))
+    moved = judged.filter(_any(each["n"] > 0 for each in draws)).select("movie_id", *returned)
+    totals = evidence.dropna(subset="movie_id").select(moved.columns).union(moved)
+    totals = totals.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in returned))
+    return Split(undrawn.select(columns).union(judged.select(columns)), movie_totals=totals, draws=draws)
 
 
 def tuning_split(
@@ -132,55 +156,64 @@ def tuning_split(
 
 def flag_unseen(draw: DataFrame) -> DataFrame:
     """The drawn rows, with `user_unseen` and `movie_unseen`: whether that key has no undrawn row."""
-    return _flag_unseen(draw, _undrawn_totals(draw))
+    return _flag_unseen(draw, _undrawn_totals(draw)).drop("drawn")
 
 
 def _undrawn_totals(draw: DataFrame) -> DataFrame:
-    """`n` and `total` of the undrawn ratings: for every movie, and for the users who have none.
+    """Each draw's `n` and `total` of undrawn ratings: for every movie, and for the users whom some draw leaves none.
 
     There can be almost as many users as ratings, so they are counted in tasks that are sized by rows.
     """
-    undrawn = ~F.col("drawn")
-    n = F.count_if(undrawn).alias("n")
-    movies = draw.groupBy("movie_id").agg(n, F.sum(F.when(undrawn, F.col("rating"))).alias("total"))
-    users = PerKey(draw, "user_id")(draw, lambda rows: rows.groupBy("user_id").agg(n))
-    return materialize(users.filter(F.col("n") == 0).unionByName(movies, allowMissingColumns=True))
+    draws = _draws(draw)
+    counts = [F.count_if(~each["drawn"]).alias(each.name("n")) for each in draws]
+    totals = [F.sum(F.when(~each["drawn"], F.col("rating"))).alias(each.name("total")) for each in draws]
+    movies = draw.groupBy("movie_id").agg(*counts, *totals)
+    # A user's entry takes about as much memory as eight counts.
+    weight = (7 + len(draws)) / 8
+    users = PerKey(draw, "user_id")(draw, lambda rows: rows.groupBy("user_id").agg(*counts), weight)
+    unseen = users.filter(_any(each["n"] == 0 for each in draws))
+    return materialize(unseen.unionByName(movies, allowMissingColumns=True))
 
 
 def _flag_unseen(draw: DataFrame, evidence: DataFrame) -> DataFrame:
-    drawn = flagged = draw.filter("drawn").select(*RATING_COLUMNS)
+    draws = _draws(draw)
+    marks = [each["drawn"] for each in draws]
+    drawn = flagged = draw.filter(_any(marks)).select(*RATING_COLUMNS, *marks)
     for key, flag in (("user_id", "user_unseen"), ("movie_id", "movie_unseen")):
-        unseen = evidence.filter(F.col(key).isNotNull() & (F.col("n") == 0)).select(key, F.lit(True).alias(flag))
-        flagged = Lookup(drawn, key)(flagged, measured(unseen)).fillna(False, flag)
+        flags = {each.name(flag): each["n"] == 0 for each in draws}
+        unseen = evidence.filter(F.col(key).isNotNull() & _any(flags.values())).withColumns(flags).select(key, *flags)
+        flagged = Lookup(drawn, key)(flagged, measured(unseen)).fillna(False, list(flags))
     return flagged
 
 
 def stratified_draw(
-    ratings: DataFrame, by: str, fraction: float, seed: int, columns: Sequence[str] = RATING_COLUMNS
+    ratings: DataFrame, by: str, fraction: float, seed: int | tuple[int, ...], columns: Sequence[str] = RATING_COLUMNS
 ) -> DataFrame:
     """Mark as `drawn` exactly ceil(fraction * n) valid ratings in each quartile range of column `by`.
 
     Those with the lowest seeded digest are drawn, so the draw is a comparison with one cutoff per
-    stratum. The ratings are hashed once to find the cutoffs, and neither sorted nor shuffled.
+    stratum. The ratings are hashed once to find the cutoffs, and neither sorted nor shuffled, except
+    for the few that share a cutoff's bucket. A tuple of seeds gives a column for each; see `Draw`.
     """
     _check_fraction(fraction)
-    digest, bucket = rating_digest(seed), F.col("bucket")
-    leading_digits = F.conv(F.substring(digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
-    hashed = materialize(spread_if_small(ratings.select(*columns)).withColumn("bucket", leading_digits))
-    rows, histogram = _stratified(hashed, by)
-
-    cutoffs = _cutoffs(rows, digest, _boundaries(histogram, Fraction(str(fraction))))
-    last_bucket = _per_stratum({stratum: cutoff.bucket for stratum, cutoff in cutoffs.items()})
-    last_digest = _per_stratum({stratum: cutoff.digest for stratum, cutoff in cutoffs.items()})
-    drawn = F.when(bucket == last_bucket, digest <= last_digest).otherwise(bucket < last_bucket)
-    decided = [*columns, "stratum", drawn.alias("drawn")]
-
-    divided = {stratum: cutoff for stratum, cutoff in cutoffs.items() if cutoff.quota < cutoff.copies}
-    if not divided:
-        return rows.select(decided)
-    is_divided = F.col("stratum").isin(list(divided)) & (bucket == last_bucket) & (digest == last_digest)
-    copies = _divide_copies(rows.filter(is_divided).select(*columns, "stratum"), divided)
-    return rows.filter(~is_divided).select(decided).unionByName(copies)
+    seeds = seed if isinstance(seed, tuple) else (seed,)
+    digests = {Draw(number): rating_digest(each) for number, each in enumerate(seeds)}
+    buckets = {draw.name("bucket"): _bucket(digest) for draw, digest in digests.items()}
+    hashed = materialize(spread_if_small(ratings.select(*columns)).withColumns(buckets))
+    rows, histogram = _stratified(hashed, by, list(buckets))
+
+    boundaries = _boundaries(histogram, Fraction(str(fraction)))
+    below = {draw.name("drawn"): draw["bucket"] < _per_stratum(boundaries, draw, "bucket") for draw in digests}
+    is_close = _any(_in_boundary(boundaries, draw) for draw in digests)
+    close = rows.filter(is_close) if len(seeds) == 1 else materialize(rows.filter(is_close))
+    cutoffs, decided = _cutoffs(close, digests, boundaries), [*columns, "stratum", *below]
+
+    if len(seeds) == 1 and all(cutoff.quota == cutoff.copies for cutoff in cutoffs.values()):
+        up_to_cutoff = digests[Draw()] <= _per_stratum(cutoffs, Draw(), "digest")
+        return rows.withColumn("drawn", F.when(is_close, up_to_cutoff).otherwise(below["drawn"])).select(decided)
+    # With the close rows settled apart, no later scan has to compare digests for each seed.
+    settled = _divide_copies(close, digests, cutoffs)
+    return rows.filter(~is_close).withColumns(below).select(decided).union(settled.select(decided))
 
 
 def approximate_draw(ratings: DataFrame, by: str, fraction: float, seed: int) -> DataFrame:
@@ -202,28 +235,45 @@ def _check_fraction(fraction: float) -> None:
         raise ValueError(f"The fraction to hold out must lie between 0 and 1, not {fraction}")
 
 
+def _draws(rows: DataFrame) -> tuple[Draw, ...]:
+    return tuple(takewhile(lambda draw: draw.name("drawn") in rows.columns, map(Draw, count())))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
+def _bucket(digest: Column) -> Column:
+    return F.conv(F.substring(digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
+
+
 def _stratum(by: str, cuts: Sequence[float]) -> Column:
     return sum(((F.col(by) > cut).cast("int") for cut in cuts), F.lit(1))
 
 
-def _stratified(hashed: DataFrame, by: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
-    """The rows with their `stratum`, and the number of rows per stratum and bucket.
+def _stratified(
+    hashed: DataFrame, by: str, buckets: Sequence[str]
+) -> tuple[DataFrame, list[tuple[_DrawStratum, int, int]]]:
+    """The rows with their `stratum`, and the number of rows per draw, stratum and bucket.
 
     Valid ratings have ten values, so for them a single histogram gives the quartiles as well.
     """
 
     def histogram(rows: DataFrame, name: str) -> list[tuple]:
-        return list(zip(*(column.to_numpy().tolist() for column in rows.groupBy(name, "bucket").count().toArrow())))
+        per_draw = rows.select(name, F.posexplode(F.array(*buckets)).alias("draw", "bucket"))
+        counted = per_draw.groupBy("draw", name, "bucket").count()
+        return list(zip(*(column.to_numpy().tolist() for column in counted.toArrow())))
 
     if by != "rating":
         rows = hashed.withColumn("stratum", _stratum(by, _quartile_cuts(values_at_ranks(hashed, by, _quartile_ranks))))
-        return rows, histogram(rows, "stratum")
+        return rows, [((draw, stratum), bucket, n) for draw, stratum, bucket, n in histogram(rows, "stratum")]
     counts, per_rating, per_bucket = histogram(hashed, by), Counter(), Counter()
-    for rating, _, n in counts:
-        per_rating[rating] += n
+    for draw, rating, _, n in counts:
+        if draw == 0:
+            per_rating[rating] += n
     cuts = _quartile_cuts(ranks_in_histogram(per_rating.items(), _quartile_ranks))
-    for rating, bucket, n in counts:
-        per_bucket[1 + bisect_left(cuts, rating), bucket] += n
+    for draw, rating, bucket, n in counts:
+        per_bucket[(draw, 1 + bisect_left(cuts, rating)), bucket] += n
     return hashed.withColumn("stratum", _stratum(by, cuts)), [(*key, n) for key, n in per_bucket.items()]
 
 
@@ -246,7 +296,7 @@ def _quartile_cuts(found: Sequence[RankedValue]) -> list[float]:
     )
 
 
-def _boundaries(histogram: Iterable[tuple[int, int, int]], share: Fraction) -> dict[int, _Boundary]:
+def _boundaries(histogram: Iterable[tuple[_DrawStratum, int, int]], share: Fraction) -> dict[_DrawStratum, _Boundary]:
     """Where the quota of each stratum runs out, read off a histogram of its buckets."""
     boundaries = {}
     for stratum, entries in groupby(sorted(histogram), key=itemgetter(0)):
@@ -258,26 +308,43 @@ def _boundaries(histogram: Iterable[tuple[int, int, int]], share: Fraction) -> d
     return boundaries
 
 
-def _cutoffs(rows: DataFrame, digest: Column, boundaries: Mapping[int, _Boundary]) -> dict[int, _Cutoff]:
-    """The cutoff of each stratum, from one search of the boundary buckets lined up by stratum and digest."""
-    inside = F.col("bucket") == _per_stratum({stratum: each.bucket for stratum, each in boundaries.items()})
-    lined_up = rows.filter(inside).select(F.concat_ws(":", "stratum", digest).alias("key"))
+def _in_boundary(boundaries: Mapping[_DrawStratum, _Boundary], draw: Draw) -> Column:
+    return draw["bucket"] == _per_stratum(boundaries, draw, "bucket")
+
+
+def _cutoffs(
+    rows: DataFrame, digests: Mapping[Draw, Column], boundaries: Mapping[_DrawStratum, _Boundary]
+) -> dict[_DrawStratum, _Cutoff]:
+    """The cutoff of each stratum, from one search of the boundary buckets lined up by draw, stratum and digest."""
+    keys = [
+        F.when(_in_boundary(boundaries, draw), F.concat_ws(":", F.lit(f"{draw.number:06d}"), "stratum", digest))
+        for draw, digest in digests.items()
+    ]
+    lined_up = rows.select(F.explode(F.array(*keys)).alias("key")).dropna()
     starts = accumulate((each.rows for each in boundaries.values()), initial=0)
     ranks = [start + each.quota for start, each in zip(starts, boundaries.values())]
     return {
-        stratum: _Cutoff(last.value.partition(":")[2], last.copies, rank - last.below)
+        stratum: _Cutoff(last.value.rpartition(":")[2], last.copies, rank - last.below)
         for stratum, rank, last in zip(boundaries, ranks, values_at_ranks(lined_up, "key", lambda _: ranks))
     }
 
 
-def _divide_copies(rows: DataFrame, cutoffs: Mapping[int, _Cutoff]) -> DataFrame:
-    """Draw some of the equal ratings at each cutoff. They are numbered anew, by their genres if they have any."""
-    quota = _per_stratum({stratum: cutoff.quota for stratum, cutoff in cutoffs.items()})
+def _divide_copies(
+    rows: DataFrame, digests: Mapping[Draw, Column], cutoffs: Mapping[_DrawStratum, _Cutoff]
+) -> DataFrame:
+    """Draw the rows below each cutoff, and some of the equal ones at it. Those are numbered anew, by any genres."""
+    drawn = {}
+    for draw, digest in digests.items():
+        last, quota = (_per_stratum(cutoffs, draw, field) for field in ("digest", "quota"))
+        in_quota = F.col("earlier") + F.col("copy") <= quota
+        drawn[draw.name("drawn")] = F.when(digest == last, in_quota).otherwise(digest < last)
     order = [genre_key(), "genres"] if "genres" in rows.columns else ["stratum"]
-    earlier = F.sum("count").over(Window.partitionBy("stratum").orderBy(*order)) - F.col("count")
+    earlier = F.sum("count").over(Window.partitionBy(*RATING_COLUMNS).orderBy(*order)) - F.col("count")
     numbered = repeat_rows(rows.groupBy(rows.columns).count().withColumn("earlier", earlier), F.col("count"), "copy")
-    return materialize(numbered.select(*rows.columns, (F.col("earlier") + F.col("copy") <= quota).alias("drawn")))
+    return materialize(numbered.withColumns(drawn).select(*rows.columns, *drawn))
 
 
-def _per_stratum(values: Mapping[int, int | str]) -> Column:
-    return F.get(F.lit([values.get(stratum) for stratum in _STRATA]), F.col("stratum") - 1)
+def _per_stratum(entries: Mapping[_DrawStratum, _Boundary | _Cutoff], draw: Draw, field: str) -> Column:
+    """A field of a draw's entry for each row's stratum."""
+    own = {stratum: getattr(entry, field) for (number, stratum), entry in entries.items() if number == draw.number}
+    return F.get(F.lit([own.get(stratum) for stratum in _STRATA]), F.col("stratum") - 1)
