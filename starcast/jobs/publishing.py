@@ -13,6 +13,7 @@ from starcast.jobs.current_ratings import CurrentRatings
 from starcast.jobs.workspace import Workspace
 from starcast.models.additive import SHRUNK, AdditiveModel, Lambdas, fit_standard_model
 from starcast.session import run_together, small_frame
+from starcast.sources.buckets import buckets_for_at_most
 from starcast.sources.inputs import Inputs, feed_ratings
 from starcast.sources.tables import Versions
 from starcast.toolkit.scratch import materialize, scratch_scope
@@ -20,6 +21,20 @@ from starcast.toolkit.scratch import materialize, scratch_scope
 _COMPARISON = "model_name string, n_train bigint, n_trial bigint, rmse double, published boolean"
 
 
+class _PresizedModel(AdditiveModel):
+    """A model whose buckets follow its number of ratings, which no table of it can exceed.
+
+    Saving it counts no table. A copy gets the buckets of its source, so it is written without a shuffle.
+    """
+
+    @classmethod
+    def of(cls, model: AdditiveModel) -> _PresizedModel:
+        return cls(**vars(model))
+
+    def save(self, folder: str, label: str = "fitted", n_buckets: int | None = None) -> None:
+        super().save(folder, label, n_buckets or buckets_for_at_most(self.spark, self.n, *self.tables.values()))
+
+
 @scratch_scope()
 def retrain_and_publish(inputs: Inputs, model_folder: str, cutoff: datetime, lambdas: Lambdas = SHRUNK) -> DataFrame:
     """Try a candidate against the folder's model, and make it the folder's model if its error is lower.
@@ -34,7 +49,7 @@ def retrain_and_publish(inputs: Inputs, model_folder: str, cutoff: datetime, lam
     name, is_later = f"{cutoff:%Y%m%dT%H%M%S.%f}", F.col("logged_at") >= F.lit(cutoff)
     served = Versions(spark, model_folder)
     if not served.exist():
-        fit_standard_model(inputs.valid_ratings(), movies, lambdas).save(model_folder)
+        _PresizedModel.of(fit_standard_model(inputs.valid_ratings(), movies, lambdas)).save(model_folder)
     work = Workspace(spark, f"{model_folder}/trials/{name}", {"data": inputs.folder, "lambdas": asdict(lambdas)})
 
     def fit_candidate() -> AdditiveModel:
@@ -43,11 +58,11 @@ def retrain_and_publish(inputs: Inputs, model_folder: str, cutoff: datetime, lam
         current.merge(feed.filter(~is_later), name)
         return fit_standard_model(materialize(current.read()), movies, lambdas)
 
-    serving = work.model("serving", lambda: AdditiveModel.load(spark, model_folder))
-    candidate = work.model("candidate", fit_candidate)
+    serving = work.model("serving", lambda: _PresizedModel.of(AdditiveModel.load(spark, model_folder)))
+    candidate = work.model("candidate", lambda: _PresizedModel.of(fit_candidate()))
     comparison = work.table("comparison", lambda: _compare(serving, candidate, feed.filter(is_later), movies))
     if comparison.filter("published").first().model_name == "candidate" and not served.exist(name):
-        candidate.save(model_folder, label=name)
+        _PresizedModel.of(candidate).save(model_folder, label=name)
     return comparison
 
 

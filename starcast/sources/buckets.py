@@ -44,6 +44,12 @@ def read_bucketed(spark: SparkSession, path: str, keys: Sequence[str], n_buckets
         return spark.table(name)
 
 
+def buckets_for_at_most(spark: SparkSession, n_rows: int, *tables: DataFrame) -> int:
+    """Enough buckets for any of these tables, which are known to have `n_rows` at most and so need no counting."""
+    wanted = max(1, math.ceil(n_rows / ROWS_PER_BUCKET), *map(tasks_for, tables))
+    return min(int(spark.conf.get(_MOST_BUCKETS_SETTING)), wanted)
+
+
 def _buckets_for(rows: DataFrame) -> int:
     by_bytes = max(tasks_for(rows), _BUCKETS_PER_FILE * (files_for(rows) - 1))
     return by_bytes if fits_broadcast(rows) else max(by_bytes, math.ceil(rows.count() / ROWS_PER_BUCKET))
